@@ -1,3 +1,11 @@
 """Features, models and forecasts for head-to-head football matches, built on Spark DataFrames."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in Python workers travel with their tasks, so executors need only
+# NumPy, pandas and PyArrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

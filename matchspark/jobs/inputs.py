@@ -1,4 +1,4 @@
-"""The raw inputs that the jobs share."""
+"""The inputs that several jobs share."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchspark.conventions import FEATURES
 from matchspark.operators.aliases import TeamAliases
 from matchspark.operators.ratings import RatingHistory
-from matchspark.sources.schemas import ELO_RATINGS, MATCH_RESULTS, TEAM_ALIASES, TEAM_RANKINGS
-from matchspark.sources.tables import read_stacked, read_table, table_path
+from matchspark.sources.schemas import ELO_RATINGS, MATCH_FEATURES, MATCH_RESULTS, TEAM_ALIASES, TEAM_RANKINGS
+from matchspark.sources.tables import holds_csv, read_stacked, read_table, table_path
+from matchspark.sources.workspace import materialize
 
 
 def read_aliases(spark: SparkSession, path: str | None) -> TeamAliases:
@@ -18,6 +20,13 @@ def read_aliases(spark: SparkSession, path: str | None) -> TeamAliases:
     return TeamAliases.from_table(read_table(spark, path, TEAM_ALIASES)) if path else TeamAliases()
 
 
+def read_features(spark: SparkSession, path: str, *extra: str) -> DataFrame:
+    """The columns of a feature table that models need, plus ``extra``, in a form cheap to read often."""
+    columns = ("match_id", "date", "home_score", "away_score", "result", *extra, *FEATURES)
+    features = read_table(spark, path, MATCH_FEATURES.requiring(*columns)).select(*columns)
+    return materialize(features) if holds_csv(spark, path) else features
+
+
 @dataclass(frozen=True)
 class RawInputs:
     """Paths of the results, the ranking files (oldest first), the Elo history and the aliases.

@@ -77,10 +77,11 @@ def with_sides(matches: DataFrame) -> DataFrame:
     return sides.withColumn("team", from_side(*TEAM_COLUMNS)).where(F.col("team").isNotNull())
 
 
-def appearances(matches: DataFrame) -> DataFrame:
-    """Each match as its teams saw it, with opponent, goals for and against, and points."""
+def appearances(matches: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Each match as its teams saw it: opponent, goals for and against, points and the ``keep`` columns."""
     goals_for, goals_against = from_side("home_score", "away_score"), from_side("away_score", "home_score")
     return with_sides(matches).select(
+        *keep,
         "match_id",
         "side",
         "date",

@@ -55,6 +55,11 @@ def read_stacked(spark: SparkSession, paths: Sequence[str], schema: TableSchema)
     return _with_row_id(stacked, schema)
 
 
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a CSV file or a folder of them."""
+    return path.lower().endswith(_CSV_SUFFIXES) or files.exists(spark, f"{path}/*.csv*")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -74,7 +79,7 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 def _read_checked(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
     if not files.exists(spark, path):
         raise InputError(f"{schema.name} not found at {path}.")
-    frame = read_csv(spark, path, schema) if _holds_csv(spark, path) else spark.read.parquet(path)
+    frame = read_csv(spark, path, schema) if holds_csv(spark, path) else spark.read.parquet(path)
     _require_columns(frame, schema, path)
     casts = {}
     for field in frame.schema:
@@ -90,10 +95,6 @@ def _read_checked(spark: SparkSession, path: str, schema: TableSchema) -> DataFr
     return frame.withColumns(casts) if casts else frame
 
 
-def _holds_csv(spark: SparkSession, path: str) -> bool:
-    return path.lower().endswith(_CSV_SUFFIXES) or files.exists(spark, f"{path}/*.csv*")
-
-
 def _require_columns(frame: DataFrame, schema: TableSchema, path: str) -> None:
     missing = [name for name in schema.required if name not in frame.columns]
     if missing:

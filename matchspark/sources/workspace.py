@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +44,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in executor memory for a loop. Lost blocks are read again from a checkpoint."""
+    held = materialize(frame).persist()
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
 def lookup_table(frame: DataFrame) -> DataFrame:
     """Store the small side of a join and broadcast it if its measured size allows.
 
