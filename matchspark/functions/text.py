@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +20,17 @@ def trim_whitespace(text: Column | str) -> Column:
     return F.regexp_replace(text, rf"\A{WHITE_SPACE}+|{WHITE_SPACE}+\z", "")
 
 
+def plain_words(name: Column | str) -> Column:
+    """The words of a name without case, accents, punctuation or invisible characters."""
+
+    @F.pandas_udf("string")
+    def decomposed(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFKD").str.casefold()
+
+    letters = F.regexp_replace(decomposed(name), r"[\p{M}\p{Cf}]", "")
+    return F.regexp_extract_all(letters, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether the whole text matches; unlike ``$``, a trailing line break does not pass."""
     return text.rlike(rf"\A(?:{pattern})\z")

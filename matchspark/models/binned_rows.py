@@ -21,9 +21,9 @@ from matchspark.models.trees import BIN_SLOTS, Tree, add_trees, to_bins
 from matchspark.sources.workspace import materialize
 
 _BLOCK_SCHEMA = "rows long, bins binary, targets binary, scores binary"
-_SUM_SCHEMA = "sums binary"
+_SUM_SCHEMA = "size long, sums binary"
 
-_BLOCK_ROWS = 30_000
+_BLOCK_ROWS = 2**16
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 25_000, 4_000_000
 
 # The number of partial sums that one task, or the final collection, adds up.
@@ -34,7 +34,12 @@ _STAGES_PER_REFRESH = 12
 
 # Derivatives are rounded to multiples of this, which makes their sums exact. The same rows then give
 # the same trees however they are partitioned.
-_RESOLUTION = 2.0**-20
+_RESOLUTION = 2.0**-14
+
+# A block's rows are counted in the fraction of its hessian sums. With hessians capped far above any
+# that goals or outcomes produce, both fit a double exactly.
+_ONE_ROW = 0.5 / _BLOCK_ROWS
+_MAX_HESSIAN = 63.0
 
 
 class _Block(NamedTuple):
@@ -81,12 +86,12 @@ class BinnedRows:
 
         leaves = [len(stage[0].leaf_values) for stage in growing]
         joint = self._total(self._blocks.mapInArrow(sum_blocks, _SUM_SCHEMA))
-        joint = joint.reshape(len(growing[0]), -1, self._features, *leaves, BIN_SLOTS)
+        joint = joint.reshape(-1, len(growing[0]), self._features, *leaves, BIN_SLOTS)
         if outdated is not None:
             outdated.unpersist()
         leaf_axes = range(3, 3 + len(growing))
         others = (tuple(other for other in leaf_axes if other != axis) for axis in leaf_axes)
-        return [np.moveaxis(joint.sum(axis=axes), 3, 1) for axes in others]
+        return [joint.sum(axis=axes).transpose(1, 3, 0, 2, 4) for axes in others]
 
     def _refresh_scores(self) -> DataFrame | None:
         """Cache blocks with current scores if they lag too far; returns the blocks they replace."""
@@ -106,32 +111,39 @@ class BinnedRows:
 
 
 def _joint_histogram(block: _Block, loss: Loss, growing: Sequence[Sequence[Tree]]) -> np.ndarray:
-    """Sums by output, statistic, feature, the combination of leaves a row reaches, and bin."""
+    """Sums by statistic, output, feature, the combination of leaves that a row reaches, and bin.
+
+    Scattering rows into bins is the cost of a fit, so a row's three statistics travel as one complex
+    number: the gradient in its real part, the hessian in its imaginary part, and a count below that.
+    """
     gradients, hessians = (np.rint(part / _RESOLUTION) for part in loss.derivatives(block.scores, block.targets))
+    statistics = np.empty(gradients.shape, np.complex128)
+    statistics.real, statistics.imag = gradients, np.minimum(hessians, _MAX_HESSIAN / _RESOLUTION)
+    statistics.imag += _ONE_ROW
     slots = math.prod(len(stage[0].leaf_values) for stage in growing) * BIN_SLOTS
-    sums = np.empty((len(gradients), 3, len(block.bins), slots))
+    sums = np.zeros((len(gradients), len(block.bins), slots), np.complex128)
     for output, trees in enumerate(zip(*growing)):
-        cell = np.uint16(0)
+        cell = np.uint8(0)
         for tree in trees:
             cell = cell * len(tree.leaf_values) + tree.leaves(block.bins)
-        first_slot = cell.astype(np.intp) * BIN_SLOTS
+        first_slot = cell.astype(np.uint16) * BIN_SLOTS
         for feature, bins in enumerate(block.bins):
-            slot = first_slot + bins
-            for statistic, weights in enumerate((gradients[output], hessians[output], None)):
-                sums[output, statistic, feature] = np.bincount(slot, weights, slots)
-    sums[:, :2] *= _RESOLUTION
-    return sums
+            np.add.at(sums[output, feature], (first_slot + bins).astype(np.intp), statistics[output])
+    whole = np.floor(sums.imag)
+    return np.stack([sums.real * _RESOLUTION, whole * _RESOLUTION, (sums.imag - whole) / _ONE_ROW])
 
 
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    pending = []
+    """The rows regrouped into tables of a block's size."""
+    pending = None
     for batch in batches:
-        pending.append(batch)
-        if sum(map(len, pending)) >= _BLOCK_ROWS:
-            yield pa.Table.from_batches(pending)
-            pending = []
+        arrived = pa.Table.from_batches([batch])
+        pending = arrived if pending is None else pa.concat_tables([pending, arrived])
+        while len(pending) >= _BLOCK_ROWS:
+            yield pending.slice(0, _BLOCK_ROWS)
+            pending = pending.slice(_BLOCK_ROWS)
     if pending:
-        yield pa.Table.from_batches(pending)
+        yield pending
 
 
 def _pack(block: _Block) -> pa.RecordBatch:
@@ -151,11 +163,13 @@ def _unpack(batches: Iterable[pa.RecordBatch], stages: Sequence[Sequence[Tree]])
 
 
 def _arrays(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (np.frombuffer(sums.as_buffer()) for batch in batches for sums in batch["sums"])
+    for batch in batches:
+        for size, sums in zip(*batch.columns):
+            yield np.frombuffer(pa.decompress(sums.as_buffer(), size.as_py()))
 
 
 def _added(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """One row with the sum of the arrays, or none if there are none."""
     total = sum(arrays)
     if isinstance(total, np.ndarray):
-        yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
+        yield pa.RecordBatch.from_pydict({"size": [total.nbytes], "sums": [pa.compress(total, asbytes=True)]})

@@ -25,9 +25,9 @@ class ClassLoss(NamedTuple):
 
     def derivatives(self, scores: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and second derivative of the loss in each raw score."""
-        codes, chances = targets[0].astype(np.intp), softmax(scores)
-        weights = np.take(self.class_weights, codes)
-        is_actual = codes == np.arange(len(scores))[:, None]
+        codes, chances = targets[0].astype(np.uint8), softmax(scores)
+        weights = np.array(self.class_weights, scores.dtype).take(codes)
+        is_actual = codes == np.arange(len(scores), dtype=np.uint8)[:, None]
         return weights * (chances - is_actual), weights * (chances * (1 - chances))
 
 
@@ -38,7 +38,7 @@ class PoissonLoss(NamedTuple):
 
     def derivatives(self, scores: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and second derivative of the loss in each raw score."""
-        means = np.exp(scores).astype(np.float64)
+        means = np.exp(scores)
         return means - targets, means
 
 

@@ -34,9 +34,10 @@ class Split(NamedTuple):
 
     def goes_right(self, bins: np.ndarray) -> np.ndarray:
         """Whether each row takes the right branch."""
-        values = bins[self.feature]
-        above = values > self.last_left_bin
-        return above & (values != MISSING_BIN) if self.missing_left else above
+        if self.missing_left:
+            # Adding one wraps the missing bin to 0, below every value.
+            return bins[self.feature] + np.uint8(1) > np.uint8(self.last_left_bin + 1)
+        return bins[self.feature] > np.uint8(self.last_left_bin)
 
 
 class Tree(NamedTuple):
@@ -58,7 +59,7 @@ class Tree(NamedTuple):
             for index, split in enumerate(self.splits[2**level - 1 : 2 ** (level + 1) - 1]):
                 if split is not None:
                     right |= (node == index) & split.goes_right(bins)
-            node = node + node + right
+            node = node + node + right.view(np.uint8)
         return node
 
     def deepened(self, histograms: np.ndarray, min_leaf_rows: int, learning_rate: float) -> Tree:
@@ -79,7 +80,7 @@ def add_trees(scores: np.ndarray, stages: Sequence[Sequence[Tree]], bins: np.nda
     scores = scores.copy()
     for stage in stages:
         for output, tree in enumerate(stage):
-            scores[output] += np.array(tree.leaf_values, dtype=scores.dtype).take(tree.leaves(bins))
+            scores[output] += np.array(tree.leaf_values, dtype=scores.dtype).take(tree.leaves(bins), mode="clip")
     return scores
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from matchspark.functions.numbers import finite_or_null
 from matchspark.functions.text import strip_whitespace
 from matchspark.operators.aliases import RANKING_STAGE, TeamAliases
 from matchspark.operators.asof import Direction, asof_join
+from matchspark.sources.workspace import lookup_table, materialize
 
 RATING_METRICS = ("fifa_points", "ranking", "elo", "change")
 COMPARED_RATINGS = ("elo", "ranking", "fifa_points")
@@ -84,6 +85,18 @@ class RatingHistory:
         """Clean both tables as they were delivered."""
         return cls(clean_rankings(rankings), clean_elo(elo), aliases)
 
+    def stored(self) -> RatingHistory:
+        """The same history, cleaned once and for all, for a job that consults it many times."""
+        return replace(self, rankings=materialize(self.rankings), elo=materialize(self.elo.drop("date_format", "date_text")))
+
+    def for_teams(self, days: DataFrame) -> RatingHistory:
+        """Only the history of these clean teams, so that a small lookup does not shuffle all of it."""
+        names = self.aliases.with_lookup_names(days.select("team"), "team")
+        wanted = lookup_table(names.select(F.explode(F.array("ranking_name", "final_name")).alias("team")).distinct())
+        return replace(
+            self, rankings=self.rankings.join(wanted, "team", "left_semi"), elo=self.elo.join(wanted, "team", "left_semi")
+        )
+
     def look_up(self, days: DataFrame, direction: Direction = Direction.NEAREST) -> DataFrame:
         """Add the ranking and Elo columns to distinct rows of clean ``team`` and ``date``."""
         return with_elo(with_ranking(days, self.rankings, self.aliases, direction), self.elo, self.aliases, direction)

@@ -61,3 +61,11 @@ def appearances(matches: str) -> str:
     )
     WHERE team IS NOT NULL
     """
+
+
+VALID_PROBABILITIES = "p_draw BETWEEN 0 AND 1 AND p_local BETWEEN 0 AND 1 AND p_away BETWEEN 0 AND 1"
+VALID_LAMBDAS = "lambda_local > 0 AND lambda_away > 0 AND isfinite(lambda_local) AND isfinite(lambda_away)"
+
+RESOLVED_PAIRINGS = f"""
+SELECT pair_id, {final_name("team_a")} AS team_a, {final_name("team_b")} AS team_b FROM pairings
+"""

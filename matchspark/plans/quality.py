@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchspark.jobs.ingest import check_inputs
 from matchspark.jobs.inputs import RawInputs
+from matchspark.operators.name_matching import suggest_aliases
 from matchspark.operators.pairings import unknown_teams
 from matchspark.operators.quality import coverage_by_year, lookahead_by_year, unmatched_names
 from matchspark.plans import folder
@@ -24,6 +25,13 @@ def unmatched_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched_names(folder.results(spark, data_dir), folder.ratings(spark, data_dir))
 
 
+def suggest_team_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alias entries that would link unmatched teams to their ranking and Elo spellings."""
+    inputs = RawInputs.in_folder(data_dir)
+    tables = inputs.read_results(spark), inputs.read_rankings(spark), inputs.read_elo(spark)
+    return suggest_aliases(*tables, folder.aliases(spark, data_dir))
+
+
 def unknown_pairing_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested team that is missing or has no match since 1993."""
     pairings = load(spark, data_dir, PAIRINGS)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from matchspark.errors import InputError
 from matchspark.sources import files
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# Commits sort by name, so a snapshot follows the change set of the same version that it absorbs.
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
 _VERSION, _DELETED = "_version", "_deleted"
 
 
@@ -19,8 +20,8 @@ class KeyedTable:
     """Rows with a unique, non-null key, kept as a snapshot and the change sets made since.
 
     An upsert writes only the changed rows, to a folder of its own, and then creates a marker in
-    ``_commits``. Readers go by the markers, so a job that stops midway leaves the old table. After
-    ``max_change_sets`` upserts the next one writes a new snapshot; folders older than the newest
+    ``_commits``. Readers go by the markers, so a job that stops midway leaves the old table. Every
+    ``max_change_sets`` upserts are folded into a new snapshot; folders older than the newest
     snapshot are no longer read and may be expired. There must be one writer at a time.
     """
 
@@ -53,7 +54,8 @@ class KeyedTable:
         if len(change_paths) > 1:
             newest_first = Window.partitionBy(*self._key).orderBy(F.desc(_VERSION))
             changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return self._apply(snapshot, changes.drop("_age", _VERSION))
+        untouched = snapshot.join(changes, self._key, "left_anti")
+        return untouched.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED, _VERSION, "_age"))
 
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None, version: int | None = None) -> None:
         """Replace or add ``rows`` and remove ``deleted_keys``, in one step.
@@ -72,14 +74,9 @@ class KeyedTable:
         if deleted_keys is not None:
             deletions = deleted_keys.select(*self._key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
+        self._commit(changes.withColumn(_VERSION, F.lit(version).cast("long")), version, _CHANGES)
         if len(self._live_commits()) > self._max_change_sets:
-            self._commit(self._apply(self.read(), changes), version, _SNAPSHOT)
-        else:
-            self._commit(changes.withColumn(_VERSION, F.lit(version).cast("long")), version, _CHANGES)
-
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, self._key, "left_anti")
-        return untouched.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED))
+            self._commit(self.read(), version, _SNAPSHOT)
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
