@@ -30,6 +30,9 @@ FEATURES = (
     "change_away",
 )
 
+# What fitting and evaluating a model reads of the feature table.
+MODEL_COLUMNS = ("match_id", "date", "home_score", "away_score", "result", *FEATURES)
+
 SEED = 45
 
 # World rankings begin in 1993, and with them the feature table. Older matches only feed form.

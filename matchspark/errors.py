@@ -2,4 +2,4 @@
 
 
 class InputError(ValueError):
-    """An input is missing or does not hold what the job needs."""
+    """An input or a setting is missing, or is not what the job needs."""

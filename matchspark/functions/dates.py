@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from matchspark.functions.text import matches_whole
 
-_YEAR = "(?!0000)[0-9]{4}"
-_ISO = _YEAR + "-[0-9]{2}-[0-9]{2}"
-_MONTH_FIRST = rf"(0?[1-9]|1[0-2])/([0-9]{{1,2}})/({_YEAR})"
-_DAY_FIRST = rf"([0-9]{{2}})/([0-9]{{1,2}})/({_YEAR})"
+_YEAR = "((?!0000)[0-9]{4})"
+_ISO = _YEAR + "-([0-9]{2})-([0-9]{2})"
+_MONTH_FIRST = "(0?[1-9]|1[0-2])/([0-9]{1,2})/" + _YEAR
+_DAY_FIRST = "([0-9]{2})/([0-9]{1,2})/" + _YEAR
+
+# Groups of the alternatives that did not match are empty, so one replacement serves all three.
+_ANY_TEXT = rf"(?s)\A(?:{_ISO}|{_MONTH_FIRST}|{_DAY_FIRST}|.*)\z"
+_YEAR_MONTH_DAY = "$1$6$9-$2$4$8-$3$5$7"
 
 _SECONDS_PER_DAY = 86_400
 
@@ -26,12 +30,7 @@ def parse_mixed_date(text: Column) -> Column:
     The format is chosen from the shape of the text, because trying parsers in turn costs an
     exception for every miss. A day comes first only if it cannot be a month.
     """
-    year_first = (
-        F.when(matches_whole(text, _ISO), text)
-        .when(matches_whole(text, _MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2"))
-        .when(matches_whole(text, _DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1"))
-    )
-    return year_first.try_cast("date")
+    return F.regexp_replace(text, _ANY_TEXT, _YEAR_MONTH_DAY).try_cast("date")
 
 
 def mixed_date_format(text: Column, parsed: Column) -> Column:

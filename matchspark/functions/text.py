@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The Unicode White_Space characters and the separators U+001C to U+001F. Java's \s is ASCII only.
-WHITE_SPACE = r"[\p{Z}\x09-\x0D\x1C-\x1F\x85]"
+WHITE_SPACE = r"[\p{IsWhite_Space}\x1C-\x1F]"
 
 
 def strip_whitespace(text: Column | str) -> Column:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchspark.errors import InputError
 from matchspark.jobs.ingest import quarantine_elo
-from matchspark.jobs.inputs import RawInputs
+from matchspark.jobs.inputs import RatingInputs, read_results
 from matchspark.operators.features import STANDARD, FeatureSpec, build_features
 from matchspark.operators.matches import MATCH_ORDER
-from matchspark.operators.updates import UNCHANGED, feature_changes, rebuild_affected_features, winning_updates
-from matchspark.sources.csv_files import read_csv, write_csv
+from matchspark.operators.updates import UNCHANGED, feature_changes, rebuild_affected_features
+from matchspark.session import run_together
+from matchspark.sources.csv_files import write_csv
 from matchspark.sources.keyed_table import KeyedTable
-from matchspark.sources.schemas import MATCH_FEATURES, RESULT_UPDATES
+from matchspark.sources.schemas import RESULT_UPDATES
 from matchspark.sources.tables import read_table, write_table
 from matchspark.sources.workspace import materialize
 
@@ -21,7 +25,8 @@ OUTPUT_FORMATS = ("csv", "parquet")
 
 def build_feature_table(
     spark: SparkSession,
-    inputs: RawInputs,
+    results_path: str,
+    rating_inputs: RatingInputs,
     output_path: str,
     spec: FeatureSpec = STANDARD,
     output_format: str = "csv",
@@ -33,30 +38,42 @@ def build_feature_table(
     Elo rows with an unreadable date go to ``quarantine_path``, by default beside the output.
     """
     if output_format not in OUTPUT_FORMATS:
-        raise ValueError(f"The output format must be one of {', '.join(OUTPUT_FORMATS)}, not {output_format}.")
-    matches, ratings = inputs.read_results(spark), inputs.read_ratings(spark)
-    quarantine_elo(ratings.elo, quarantine_path or f"{output_path.rstrip('/')}_unreadable_elo")
-    features = build_features(matches, ratings, spec)
-    if output_format == "parquet":
-        return write_table(features, output_path)
-    write_csv(features.orderBy(*MATCH_ORDER), output_path)
-    return read_csv(spark, output_path, MATCH_FEATURES)
+        raise InputError(f"The output format must be one of {', '.join(OUTPUT_FORMATS)}, not {output_format}.")
+    matches, ratings = read_results(spark, results_path), rating_inputs.read(spark)
+    quarantine_path = quarantine_path or f"{output_path.rstrip('/')}_unreadable_elo"
+
+    def build() -> DataFrame:
+        features = build_features(matches, ratings, spec)
+        if output_format == "parquet":
+            return write_table(features, output_path)
+        # A sort reads its input twice, the first time to sample it.
+        features = materialize(features)
+        write_csv(features.orderBy(*MATCH_ORDER), output_path)
+        return features
+
+    return run_together(build, partial(quarantine_elo, ratings.elo, quarantine_path))[0]
 
 
 def refresh_feature_table(
-    spark: SparkSession, inputs: RawInputs, updates_path: str, table_path: str, spec: FeatureSpec = STANDARD
+    spark: SparkSession,
+    results_path: str,
+    rating_inputs: RatingInputs,
+    updates_path: str,
+    table_path: str,
+    spec: FeatureSpec = STANDARD,
 ) -> DataFrame:
-    """Bring a stored feature table up to date with the log of all changes made to ``inputs``.
+    """Bring a stored feature table up to date with the log of all changes made to the results.
 
-    The table is first built from ``inputs`` if there is none. Only matches that a change can reach
-    are rebuilt, and only rows that differ are written; ``state`` tells what last happened to a row.
+    The table is first built from the unchanged results if there is none. Only matches that a change
+    can reach are rebuilt, and only rows that differ are written; ``state`` tells what last happened
+    to a row.
     """
-    matches, ratings = inputs.read_results(spark), inputs.read_ratings(spark)
-    winners = materialize(winning_updates(read_table(spark, updates_path, RESULT_UPDATES)))
+    matches, ratings = read_results(spark, results_path), rating_inputs.read(spark)
+    updates = read_table(spark, updates_path, RESULT_UPDATES)
     table = KeyedTable(spark, table_path, ["match_id"])
     if not table.exists():
         table.upsert(build_features(matches, ratings, spec).withColumn("state", F.lit(UNCHANGED)))
-    rebuilt = materialize(rebuild_affected_features(matches, winners, ratings, spec))
-    gone = winners.join(rebuilt, "match_id", "left_anti")
+    rebuilt = materialize(rebuild_affected_features(matches, updates, ratings, spec))
+    gone = updates.select("match_id").distinct().join(rebuilt, "match_id", "left_anti")
     table.upsert(feature_changes(table.read(), rebuilt), deleted_keys=gone)
     return table.read()

@@ -24,7 +24,7 @@ from matchspark.operators.qualification import qualification_chances
 from matchspark.operators.training import is_complete, temporal_split, usable_rows
 from matchspark.sources.csv_files import write_reports
 from matchspark.sources.schemas import MATCH_FEATURES, PAIRINGS, TEAM_GROUPS
-from matchspark.sources.tables import read_table, write_table
+from matchspark.sources.tables import literal_table, read_table, write_table
 from matchspark.sources.workspace import lookup_table, materialize
 
 
@@ -71,6 +71,17 @@ def answer_pairings(
     return forecasts
 
 
+def predict_pairing(
+    spark: SparkSession, model_path: str, features_path: str, team_a: str, team_b: str, aliases_path: str | None = None
+) -> DataFrame:
+    """The three outcomes of one match at a neutral venue, as percentages."""
+    forecaster = PairingForecaster.load(spark, model_path, features_path, aliases_path)
+    sheet = pairing_sheet(materialize(forecaster.forecast(literal_table(spark, [(1, team_a, team_b)], PAIRINGS))))
+    if sheet.isEmpty():
+        raise InputError(f"{team_a} or {team_b} has no match in the feature table.")
+    return sheet.drop("pair_id")
+
+
 def score_upcoming(
     spark: SparkSession,
     features_path: str,

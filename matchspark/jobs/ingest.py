@@ -7,11 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchspark.jobs.inputs import RawInputs
+from matchspark.jobs.inputs import RatingInputs, read_results
 from matchspark.operators.quality import input_defects
 from matchspark.operators.ratings import clean_elo
-from matchspark.operators.raw_lines import OK, missing_ranking_columns, parse_ranking_lines, parse_result_lines
+from matchspark.operators.raw_lines import (
+    OK,
+    missing_ranking_columns,
+    numbered_lines,
+    parse_ranking_lines,
+    parse_result_lines,
+)
 from matchspark.operators.updates import as_versions, current_matches, newer_versions, ranking_changes
+from matchspark.sources import files
 from matchspark.sources.csv_files import read_csv, write_csv
 from matchspark.sources.keyed_table import KeyedTable
 from matchspark.sources.schemas import (
@@ -21,19 +28,26 @@ from matchspark.sources.schemas import (
     RESULT_LINES,
     RESULT_UPDATES,
     TEAM_RANKINGS,
+    TableSchema,
 )
-from matchspark.sources.tables import read_stacked, read_table, write_table
+from matchspark.sources.tables import holds_csv, read_stacked, read_table, write_table
 from matchspark.sources.workspace import materialize
 
 
 def ingest_results(spark: SparkSession, lines_path: str, output_dir: str) -> DataFrame:
-    """Parse result lines into ``table`` and ``quarantine``, replacing both. Returns every line's fate."""
-    return _store_parsed(parse_result_lines(read_table(spark, lines_path, RESULT_LINES)), output_dir)
+    """Parse result files into ``table`` and ``quarantine``, replacing both, and return every line's fate.
+
+    ``lines_path`` holds the CSV files themselves or a Parquet table of their numbered lines.
+    """
+    return _store_parsed(parse_result_lines(_read_lines(spark, lines_path, RESULT_LINES)), output_dir)
 
 
 def ingest_rankings(spark: SparkSession, lines_path: str, output_dir: str) -> DataFrame:
-    """As :func:`ingest_results` for ranking lines; ``missing_columns`` lists the incomplete headers."""
-    lines = read_table(spark, lines_path, RANKING_LINES)
+    """Stack ranking files by column name into ``table`` and ``quarantine``, and return every line's fate.
+
+    ``lines_path`` is as for :func:`ingest_results`. ``missing_columns`` lists the incomplete headers.
+    """
+    lines = _read_lines(spark, lines_path, RANKING_LINES)
     write_csv(missing_ranking_columns(lines), f"{output_dir}/missing_columns")
     return _store_parsed(parse_ranking_lines(lines), output_dir)
 
@@ -54,7 +68,7 @@ def quarantine_elo(cleaned: DataFrame, path: str) -> None:
 
 def export_results(spark: SparkSession, results_path: str, output_path: str) -> DataFrame:
     """Write the matches as headed CSV in place of any earlier export, and read them back."""
-    write_csv(read_table(spark, results_path, MATCH_RESULTS), output_path)
+    write_csv(read_results(spark, results_path), output_path)
     return read_csv(spark, output_path, MATCH_RESULTS)
 
 
@@ -74,19 +88,25 @@ def merge_result_updates(spark: SparkSession, results_path: str, updates_path: s
     updates = read_table(spark, updates_path, RESULT_UPDATES)
     table = KeyedTable(spark, table_path, ["match_id"])
     if not table.exists():
-        table.upsert(as_versions(read_table(spark, results_path, MATCH_RESULTS)))
+        table.upsert(as_versions(read_results(spark, results_path)))
     table.upsert(newer_versions(table.read(), updates))
     return current_matches(table.read())
 
 
-def check_inputs(spark: SparkSession, inputs: RawInputs, report_path: str) -> DataFrame:
+def check_inputs(spark: SparkSession, results_path: str, rating_inputs: RatingInputs, report_path: str) -> DataFrame:
     """Check the columns and types of the raw inputs, then write and return the counts of defects."""
-    defects = input_defects(inputs.read_results(spark), inputs.read_rankings(spark), inputs.read_elo(spark))
-    report = materialize(defects)
+    matches = read_results(spark, results_path)
+    report = materialize(input_defects(matches, rating_inputs.read_rankings(spark), rating_inputs.read_elo(spark)))
     write_csv(report.orderBy("source", "check_name"), report_path)
     return report
 
 
+def _read_lines(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
+    if files.exists(spark, path) and holds_csv(spark, path):
+        return numbered_lines(spark.read.text(path))
+    return read_table(spark, path, schema)
+
+
 def _store_parsed(parsed: DataFrame, output_dir: str) -> DataFrame:
     lines = materialize(parsed)
     is_ok = F.col("status") == OK

@@ -7,11 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchspark.conventions import FEATURES
+from matchspark.conventions import MODEL_COLUMNS
 from matchspark.operators.aliases import TeamAliases
 from matchspark.operators.ratings import RatingHistory
 from matchspark.sources.schemas import ELO_RATINGS, MATCH_FEATURES, MATCH_RESULTS, TEAM_ALIASES, TEAM_RANKINGS
-from matchspark.sources.tables import holds_csv, read_stacked, read_table, table_path
+from matchspark.sources.tables import holds_csv, read_stacked, read_table
 from matchspark.sources.workspace import materialize
 
 
@@ -22,46 +22,33 @@ def read_aliases(spark: SparkSession, path: str | None) -> TeamAliases:
 
 def read_features(spark: SparkSession, path: str, *extra: str) -> DataFrame:
     """The columns of a feature table that models need, plus ``extra``, in a form cheap to read often."""
-    columns = ("match_id", "date", "home_score", "away_score", "result", *extra, *FEATURES)
+    columns = (*MODEL_COLUMNS, *extra)
     features = read_table(spark, path, MATCH_FEATURES.requiring(*columns)).select(*columns)
     return materialize(features) if holds_csv(spark, path) else features
 
 
+def read_results(spark: SparkSession, path: str) -> DataFrame:
+    """The matches as delivered."""
+    return read_table(spark, path, MATCH_RESULTS)
+
+
 @dataclass(frozen=True)
-class RawInputs:
-    """Paths of the results, the ranking files (oldest first), the Elo history and the aliases.
-
-    Each may be Parquet or headed CSV.
-    """
-
-    results: str
-    rankings: Sequence[str]
-    elo: str
-    aliases: str | None = None
-
-    @classmethod
-    def in_folder(cls, data_dir: str) -> RawInputs:
-        """The inputs under their usual names in a data folder."""
-        return cls(
-            results=table_path(data_dir, MATCH_RESULTS),
-            rankings=[table_path(data_dir, TEAM_RANKINGS)],
-            elo=table_path(data_dir, ELO_RATINGS),
-            aliases=table_path(data_dir, TEAM_ALIASES),
-        )
-
-    def read_results(self, spark: SparkSession) -> DataFrame:
-        """The matches as delivered."""
-        return read_table(spark, self.results, MATCH_RESULTS)
+class RatingInputs:
+    """Where the ranking files (oldest first), the Elo history and the aliases are, as Parquet or CSV."""
+
+    ranking_paths: Sequence[str]
+    elo_path: str
+    aliases_path: str | None = None
 
     def read_rankings(self, spark: SparkSession) -> DataFrame:
         """The ranking files as delivered, stacked by column name."""
-        return read_stacked(spark, self.rankings, TEAM_RANKINGS)
+        return read_stacked(spark, self.ranking_paths, TEAM_RANKINGS)
 
     def read_elo(self, spark: SparkSession) -> DataFrame:
         """The Elo history as delivered."""
-        return read_table(spark, self.elo, ELO_RATINGS)
+        return read_table(spark, self.elo_path, ELO_RATINGS)
 
-    def read_ratings(self, spark: SparkSession) -> RatingHistory:
-        """Rankings, Elo history and aliases, ready for lookups."""
-        aliases = read_aliases(spark, self.aliases)
+    def read(self, spark: SparkSession) -> RatingHistory:
+        """All three, ready for lookups."""
+        aliases = read_aliases(spark, self.aliases_path)
         return RatingHistory.from_raw(self.read_rankings(spark), self.read_elo(spark), aliases)

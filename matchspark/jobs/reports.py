@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchspark.jobs.inputs import read_aliases
+from matchspark.jobs.inputs import read_aliases, read_results
 from matchspark.operators.matches import resolved_matches
 from matchspark.operators.reports import (
     ESTABLISHED_MATCHES,
@@ -14,19 +14,17 @@ from matchspark.operators.reports import (
     scoring_rates,
 )
 from matchspark.sources.csv_files import write_reports
-from matchspark.sources.schemas import MATCH_RESULTS
-from matchspark.sources.tables import read_table
 
 
 def write_scoring_report(
     spark: SparkSession,
     results_path: str,
-    aliases_path: str | None,
     report_dir: str,
+    aliases_path: str | None = None,
     min_matches: int = ESTABLISHED_MATCHES,
 ) -> DataFrame:
     """Write the four tables of the descriptive report and return the teams' scoring rates."""
-    matches = read_table(spark, results_path, MATCH_RESULTS)
+    matches = read_results(spark, results_path)
     rates = scoring_rates(resolved_matches(matches, read_aliases(spark, aliases_path)), min_matches)
     write_reports(
         report_dir,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -28,7 +28,7 @@ from matchspark.functions.probabilities import (
 from matchspark.jobs.inputs import read_features
 from matchspark.models.boosted_model import BoostedModel
 from matchspark.models.boosting import PRODUCTION, BoostingSettings, fit_outcome_model
-from matchspark.models.candidates import CANDIDATES, Scorer
+from matchspark.models.candidates import Scorer, candidate_fits
 from matchspark.operators.matches import in_period
 from matchspark.operators.training import balanced_weights, class_sizes, class_weight, temporal_split, usable_rows
 from matchspark.session import run_together
@@ -54,19 +54,28 @@ def classification_reports(
     }
 
 
-def train_production_model(
+def save_production_model(
     spark: SparkSession,
     features_path: str,
     model_path: str,
     cutoff: date = TRAINING_CUTOFF,
     settings: BoostingSettings = PRODUCTION,
 ) -> DataFrame:
-    """Fit the class-balanced model on all complete matches before the cutoff and save it.
-
-    Returns the training rows as scored by the model that was read back.
-    """
+    """Fit the class-balanced model on all complete matches before the cutoff, and return those matches."""
     train = in_period(usable_rows(read_features(spark, features_path)), end=cutoff)
     fit_outcome_model(train, settings, balanced=True).save(spark, model_path)
+    return train
+
+
+def train_production_model(
+    spark: SparkSession,
+    features_path: str,
+    model_path: str,
+    cutoff: date = TRAINING_CUTOFF,
+    settings: BoostingSettings = PRODUCTION,
+) -> DataFrame:
+    """Fit and save the production model, read it back, and return its forecasts of the training rows."""
+    train = save_production_model(spark, features_path, model_path, cutoff, settings)
     weighted = train.withColumn("class_weight", class_weight(balanced_weights(class_sizes(train))))
     return predict(BoostedModel.load(spark, model_path), weighted, "match_id", "result", "class_weight")
 
@@ -117,7 +126,7 @@ def compare_models(
     report_dir: str,
     cutoff: date = COMPARISON_CUTOFF,
     end: date = TOURNAMENT_START,
-    candidates: Mapping[str, Callable[[DataFrame], Scorer]] = CANDIDATES,
+    settings: BoostingSettings = PRODUCTION,
 ) -> DataFrame:
     """Fit all candidates on the same rows and rank them by accuracy on the same later matches.
 
@@ -125,6 +134,7 @@ def compare_models(
     (``margin_12``). ``majority_accuracy`` is what always naming the commonest class would reach.
     """
     train, test = temporal_split(usable_rows(read_features(spark, features_path)), cutoff, end)
+    candidates = candidate_fits(settings)
     models = run_together(*(partial(fit, train) for fit in candidates.values()))
     scored = union_all(
         predict(model, test, "match_id", "result").withColumn("model", F.lit(name))

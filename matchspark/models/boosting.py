@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchspark.conventions import FEATURES, OUTCOMES, PROBABILITIES
+from matchspark.errors import InputError
 from matchspark.models.binned_rows import BinnedRows
 from matchspark.models.boosted_model import BoostedModel
 from matchspark.models.losses import ClassLoss, Loss, PoissonLoss
@@ -48,7 +49,7 @@ class BoostingSettings:
 
     def __post_init__(self) -> None:
         if not 1 <= self.depth <= MAX_DEPTH:
-            raise ValueError(f"The depth must be from 1 to {MAX_DEPTH}, not {self.depth}.")
+            raise InputError(f"The depth must be from 1 to {MAX_DEPTH}, not {self.depth}.")
 
 
 PRODUCTION = BoostingSettings()

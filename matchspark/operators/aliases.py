@@ -80,7 +80,11 @@ class TeamAliases:
 
     def resolve(self, frame: DataFrame, *columns: str) -> DataFrame:
         """Replace names as typed by final names."""
-        return self.finalize(frame.withColumns({name: strip_whitespace(name) for name in columns}), *columns)
+        for name in columns:
+            # Catalyst would copy the cleaning into every later filter on the name, many times over.
+            # It does not look through a generator, even one that yields a single row.
+            frame = frame.withColumn(name, F.explode(F.array(strip_whitespace(name))))
+        return self.finalize(frame, *columns)
 
 
 def team_name_map(matches: DataFrame, aliases: TeamAliases) -> DataFrame:

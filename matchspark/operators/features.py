@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from matchspark.conventions import ERA_START
+from matchspark.errors import InputError
 from matchspark.functions.text import column_named
 from matchspark.operators.asof import Direction
 from matchspark.operators.form import FORM_LENGTH, FORM_METRICS, LONG_FORM_LENGTH, daily_form, legacy_daily_form
@@ -42,7 +43,7 @@ class FeatureSpec:
 
     def __post_init__(self) -> None:
         if self.leak_free and self.legacy_form:
-            raise ValueError("Legacy form reads matches of the same day, so it cannot be leak-free.")
+            raise InputError("Legacy form reads matches of the same day, so it cannot be leak-free.")
 
 
 STANDARD = FeatureSpec()

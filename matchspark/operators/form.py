@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchspark.errors import InputError
 from matchspark.operators.matches import APPEARANCE_ORDER, appearances, attach_to_sides, with_differences
 from matchspark.operators.ordered import first_rows, with_position, with_previous, with_rolling_means
 
@@ -28,7 +29,7 @@ def daily_form(matches: DataFrame, length: int = FORM_LENGTH, played_only: bool
     set aside first. That bounds the per-team window by the calendar, however busy a team is.
     """
     if length < 1:
-        raise ValueError(f"Form needs a length of at least 1, not {length}.")
+        raise InputError(f"Form needs a length of at least 1, not {length}.")
     played = F.col("goals_for").isNotNull() & F.col("goals_against").isNotNull()
     latest_first = [F.desc("match_id"), F.desc("side")]
     rows = first_rows(
@@ -68,7 +69,7 @@ def legacy_form(matches: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
     The previous values are each team's own, but their rolling mean runs over all appearances in
     date order and so mixes teams.
     """
-    log = match_log(matches).drop("opponent", "appearance_no", *FORM_VALUES)
+    log = with_previous(appearances(matches).drop("opponent"), ["team"], APPEARANCE_ORDER, FORM_VALUES).drop(*FORM_VALUES)
     means = {metric: f"prev_{name}" for metric, name in zip(FORM_METRICS, FORM_VALUES)}
     rolled = with_rolling_means(with_position(log, APPEARANCE_ORDER), means, length)
     return rolled.select("match_id", "side", "date", "team", "position", *FORM_METRICS)

@@ -99,7 +99,11 @@ def team_days(matches: DataFrame) -> DataFrame:
 
 
 def attach_to_sides(matches: DataFrame, daily: DataFrame) -> DataFrame:
-    """Join values that are unique per ``team`` and ``date`` as ``<name>_local`` and ``<name>_away``."""
+    """Join values that are unique per ``team`` and ``date`` as ``<name>_local`` and ``<name>_away``.
+
+    ``daily`` has more rows than the matches, though Spark's estimate says fewer, so it is never
+    broadcast. It is shuffled once for both joins, and the date spreads a hot team over all tasks.
+    """
     values = [name for name in daily.columns if name not in ("team", "date")]
     for team, suffix in zip(TEAM_COLUMNS, ("local", "away")):
         side = daily.select(
@@ -108,7 +112,7 @@ def attach_to_sides(matches: DataFrame, daily: DataFrame) -> DataFrame:
             *(F.col(name).alias(f"{name}_{suffix}") for name in values),
         )
         same_team_and_day = (F.col(team) == F.col("_team")) & (F.col("date") == F.col("_date"))
-        matches = matches.join(side, same_team_and_day, "left").drop("_team", "_date")
+        matches = matches.join(side.hint("merge"), same_team_and_day, "left").drop("_team", "_date")
     return matches
 
 

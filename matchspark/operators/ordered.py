@@ -1,26 +1,26 @@
 """Positions, running totals and lags over sequences too long for one task.
 
 A window reads each of its partitions in a single task. These operators cut the ordered rows into
-slices of about equal size, however the keys are distributed, work within each slice, and carry a
-one-row summary of it into the slices that follow.
+slices of about equal size, however the keys are distributed, work within each slice, and carry
+only its total or its last rows into the slices that follow.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchspark.sources.workspace import lookup_table, materialize
 
-_SLICE = "_slice"
+_SLICE, _POSITION = "_slice", "_position"
 
 # monotonically_increasing_id holds the partition above this many bits and the row within it below.
 _ROW_BITS = 33
 
-_ROLLING_BLOCK_ROWS = 4096
+_BLOCK_ROWS = 4096
 
 
 def with_position(frame: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
@@ -36,6 +36,12 @@ def with_position(frame: DataFrame, order: Sequence[Column | str], name: str = "
     return numbered.withColumn(name, start + row_in_slice)
 
 
+def with_row_number(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number each group's rows from 1. ``by`` must not be null, and ``order`` must be total within it."""
+    placed = with_position(frame, [*by, *order], _POSITION)
+    return _numbered(placed, placed, by, name).drop(_POSITION)
+
+
 def with_running_totals(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
 ) -> DataFrame:
@@ -43,7 +49,8 @@ def with_running_totals(
 
     ``by`` and ``columns`` must not be null, and ``order`` must be total within ``by``.
     """
-    sliced = _slice(frame, [*by, *order])
+    # Range boundaries are sampled anew on each run, so the slices are stored before they are used.
+    sliced = materialize(frame.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
     whole = Window.partitionBy(*by)
     earlier_slices = whole.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -62,35 +69,21 @@ def with_running_totals(
 
 
 def with_previous(
-    frame: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str], number: str
+    frame: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str], number: str | None = None
 ) -> DataFrame:
-    """Add ``prev_<column>`` from the group's row just before, and ``number`` its rows from 1.
+    """Add ``prev_<column>`` from the group's row just before and, if asked, ``number`` its rows from 1.
 
-    ``by`` must not be null, and the ascending ``order`` must be total within it.
+    ``by`` must not be null, and ``order`` must be total within it.
     """
-    sliced = _slice(frame, [*by, *order])
-    slices = Window.partitionBy(*by).orderBy(_SLICE)
-    carried = (
-        sliced.groupBy(*by, _SLICE)
-        .agg(F.count("*").alias("_rows"), F.max_by(F.struct(*columns), F.struct(*order)).alias("_last"))
-        .select(
-            *by,
-            _SLICE,
-            (F.sum("_rows").over(slices) - F.col("_rows")).alias("_rows_before"),
-            F.lag("_last").over(slices).alias("_row_before"),
-        )
-    )
-    within = Window.partitionBy(*by, _SLICE).orderBy(*order)
-    row_no = F.row_number().over(within)
-    previous = {
-        f"prev_{name}": F.when(row_no == 1, F.col("_row_before")[name]).otherwise(F.lag(name).over(within))
-        for name in columns
-    }
-    return (
-        sliced.join(lookup_table(carried), [*by, _SLICE])
-        .withColumns({number: F.col("_rows_before") + row_no, **previous})
-        .drop(_SLICE, "_rows_before", "_row_before")
-    )
+    group = F.struct(*by)
+
+    def previous(block: WindowSpec) -> dict[str, Column]:
+        same_group = F.lag(group).over(block) == group
+        return {f"prev_{name}": F.when(same_group, F.lag(name).over(block)) for name in columns}
+
+    placed = with_position(frame, [*by, *order], _POSITION)
+    rows = _in_blocks(placed, _POSITION, 1, previous)
+    return (rows if number is None else _numbered(rows, placed, by, number)).drop(_POSITION)
 
 
 def with_rolling_means(
@@ -98,19 +91,13 @@ def with_rolling_means(
 ) -> DataFrame:
     """Add means, given as new name to source column, over the ``length`` rows ending at each row.
 
-    ``position`` is as :func:`with_position` gives it. Rows are worked on in blocks, and the last
-    rows of each block are lent to the next one.
+    ``position`` is as :func:`with_position` gives it.
     """
-    block_rows = max(_ROLLING_BLOCK_ROWS, length)
-    own_block = F.floor(F.col(position) / block_rows)
-    last_block_reached = F.floor((F.col(position) + length - 1) / block_rows)
-    recent = Window.partitionBy("_block").orderBy(position).rowsBetween(1 - length, 0)
-    return (
-        frame.withColumn("_block", F.explode(F.sequence(own_block, last_block_reached)))
-        .withColumns({name: F.avg(source).over(recent) for name, source in means.items()})
-        .where(F.col("_block") == own_block)
-        .drop("_block")
-    )
+
+    def rolling(block: WindowSpec) -> dict[str, Column]:
+        return {name: F.avg(source).over(block.rowsBetween(1 - length, 0)) for name, source in means.items()}
+
+    return _in_blocks(frame, position, length - 1, rolling)
 
 
 def first_rows(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
@@ -122,6 +109,20 @@ def first_rows(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str
     return frame.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
-def _slice(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    # Range boundaries are sampled anew on each run, so the slices are stored before they are used.
-    return materialize(frame.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+def _numbered(rows: DataFrame, placed: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    starts = lookup_table(placed.groupBy(*by).agg(F.min(_POSITION).alias("_start")))
+    return rows.join(starts, list(by)).withColumn(name, F.col(_POSITION) - F.col("_start") + 1).drop("_start")
+
+
+def _in_blocks(
+    frame: DataFrame, position: str, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]
+) -> DataFrame:
+    """Add window columns that look at most ``reach`` rows back. Each block borrows that many rows."""
+    block_rows = max(_BLOCK_ROWS, reach)
+    own_block, last_block_reached = F.floor(F.col(position) / block_rows), F.floor((F.col(position) + reach) / block_rows)
+    return (
+        frame.withColumn("_block", F.explode(F.sequence(own_block, last_block_reached)))
+        .withColumns(columns(Window.partitionBy("_block").orderBy(position)))
+        .where(F.col("_block") == own_block)
+        .drop("_block")
+    )

@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchspark.conventions import AWAY_WIN, DRAW, DRAW_POINTS, HOME_WIN, OUTCOMES, PROBABILITIES, WIN_POINTS
+from matchspark.conventions import DRAW_POINTS, LOSS_POINTS, OUTCOMES, PROBABILITIES, WIN_POINTS
 from matchspark.errors import InputError
 from matchspark.functions.numbers import sum_or_zero
-from matchspark.functions.outcomes import by_outcome, is_played
+from matchspark.functions.outcomes import is_played
 from matchspark.operators.groups import QUALIFYING_PLACES
 from matchspark.operators.matches import from_side, with_sides
 from matchspark.sources.workspace import lookup_table, materialize
@@ -51,7 +51,7 @@ def qualification_chances(
         raise InputError(f"A group has {fixtures} open fixtures; exact chances need at most {MAX_OPEN_FIXTURES}.")
 
     points = [f"_points_{seat}" for seat in range(1, seats + 1)]
-    tables = _final_tables(seated, _schedules(open_fixtures, seated, by), by, points, fixtures)
+    tables = _final_tables(seated, lookup_table(_schedules(open_fixtures, seated, by, seats)), by, points, fixtures)
     chances = (sum_or_zero(F.when(_teams_ahead(points, index) < places, F.col("_chance"))) for index in range(seats))
     by_seat = tables.groupBy(*by).agg(F.array(*chances).alias("_chances"))
     pct = F.least(100 * F.coalesce(F.get("_chances", F.col("_seat") - 1), F.lit(0.0)), F.lit(100.0))
@@ -95,13 +95,26 @@ def _with_seats(table: DataFrame, open_fixtures: DataFrame, by: Sequence[str], p
     )
 
 
-def _schedules(open_fixtures: DataFrame, seated: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's open fixtures, between seats, as one array."""
+def _schedules(open_fixtures: DataFrame, seated: DataFrame, by: Sequence[str], seats: int) -> DataFrame:
+    """Each group's open fixtures as one array; a fixture is the ``chance`` and ``gains`` of each outcome."""
     for side in ("home", "away"):
-        seats = seated.select(*by, F.col("team").alias(f"{side}_team"), F.col("_seat").alias(f"{side}_seat"))
-        open_fixtures = open_fixtures.join(seats, [*by, f"{side}_team"])
-    fixture = F.struct("home_seat", "away_seat", *PROBABILITIES)
-    return lookup_table(open_fixtures.groupBy(*by).agg(F.sort_array(F.collect_list(fixture)).alias("_schedule")))
+        seating = seated.select(*by, F.col("team").alias(f"{side}_team"), F.col("_seat").alias(f"{side}_seat"))
+        open_fixtures = open_fixtures.join(seating, [*by, f"{side}_team"])
+
+    def ending(chance: str, home_points: int, away_points: int) -> Column:
+        gains = F.transform(
+            F.sequence(F.lit(1), F.lit(seats)),
+            lambda seat: F.when(seat == F.col("home_seat"), home_points).when(seat == F.col("away_seat"), away_points),
+        )
+        return F.struct(F.col(chance).alias("chance"), gains.alias("gains"))
+
+    endings = F.array(
+        ending("p_draw", DRAW_POINTS, DRAW_POINTS),
+        ending("p_local", WIN_POINTS, LOSS_POINTS),
+        ending("p_away", LOSS_POINTS, WIN_POINTS),
+    )
+    fixture = F.struct(F.least("home_seat", "away_seat"), F.greatest("home_seat", "away_seat"), endings.alias("endings"))
+    return open_fixtures.groupBy(*by).agg(F.sort_array(F.collect_list(fixture))["endings"].alias("_schedule"))
 
 
 def _final_tables(
@@ -114,34 +127,20 @@ def _final_tables(
     tasks = seated.sparkSession.sparkContext.defaultParallelism
     start = (F.max(F.when(F.col("_seat") == seat, F.col("points"))).alias(name) for seat, name in enumerate(points, 1))
     tables = seated.groupBy(*by).agg(*start, F.lit(1.0).alias("_chance"))
-    merge_points = range(_UNMERGED_LAST_FIXTURES, fixtures - 1, _FIXTURES_PER_MERGE)
+    # A group with fewer fixtures has no ending at this index, and passes unchanged.
+    after = {name: F.col(name) + F.coalesce(F.col("_ending.gains")[index], F.lit(0)) for index, name in enumerate(points)}
+    after["_chance"] = F.col("_chance") * F.coalesce("_ending.chance", F.lit(1.0))
+    merge_points = range(_UNMERGED_LAST_FIXTURES, fixtures - _FIXTURES_PER_MERGE + 1, _FIXTURES_PER_MERGE)
     for left in range(fixtures, 0, -1):
         if left in merge_points:
             tables = tables.groupBy(*by, *points).agg(F.sum("_chance").alias("_chance"))
         if left in merge_points or left == fixtures:
             # Few bytes are about to become many rows, so the tasks must not be sized by bytes.
-            tables = tables.join(schedules, list(by), "left").repartition(tasks, *by, *points)
-        tables = _branch(tables, F.get("_schedule", left - 1), points)
+            tables = tables.join(schedules, list(by), "left").repartition(tasks)
+        tables = tables.withColumn("_ending", F.explode_outer(F.get("_schedule", left - 1))).withColumns(after)
     return tables
 
 
-def _branch(tables: DataFrame, fixture: Column, points: Sequence[str]) -> DataFrame:
-    """One row per outcome of the fixture; a group without this fixture passes unchanged."""
-    outcome, played = F.col("_outcome"), F.col("_fixture")
-    branches = tables.withColumn("_fixture", fixture).withColumn(
-        "_outcome", F.explode_outer(F.when(played.isNotNull(), F.lit(list(OUTCOMES))))
-    )
-
-    def gain(seat: int) -> Column:
-        at_home, away = played["home_seat"] == seat, played["away_seat"] == seat
-        wins = (at_home & (outcome == HOME_WIN)) | (away & (outcome == AWAY_WIN))
-        return F.when(wins, WIN_POINTS).when((at_home | away) & (outcome == DRAW), DRAW_POINTS).otherwise(0)
-
-    chance = F.coalesce(by_outcome(outcome, *(played[name] for name in PROBABILITIES)), F.lit(1.0))
-    after = {name: F.col(name) + gain(seat) for seat, name in enumerate(points, 1)}
-    return branches.withColumns({**after, "_chance": F.col("_chance") * chance}).drop("_fixture", "_outcome")
-
-
 def _teams_ahead(points: Sequence[str], index: int) -> Column:
     """How many seats finish above this one. Seats are in tie order, and empty ones are null."""
     own = F.col(points[index])

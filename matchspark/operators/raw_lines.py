@@ -15,6 +15,7 @@ from matchspark.functions.csv_lines import cell, split_fields, unquote
 from matchspark.functions.dates import parse_iso_date
 from matchspark.functions.numbers import parse_count, parse_decimal
 from matchspark.functions.text import matches_whole, strip_whitespace, trim_whitespace
+from matchspark.operators.ordered import with_row_number
 from matchspark.sources.schemas import MATCH_DETAILS
 from matchspark.sources.workspace import lookup_table
 
@@ -26,6 +27,17 @@ RANKING_FIELDS = ("rank_date", "country_full", "total_points", "rank")
 _HEADER_LINE = 1
 
 
+def numbered_lines(text: DataFrame) -> DataFrame:
+    """The input rows for what ``spark.read.text`` gives, even if a file is split among many tasks."""
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place_in_split"),
+        F.col("value").alias("line"),
+    )
+    return with_row_number(lines, ["file_name"], ["split", "place_in_split"], "line_no").select("file_name", "line_no", "line")
+
+
 def parse_result_lines(lines: DataFrame) -> DataFrame:
     """Typed matches from lines whose fields come in the fixed order of :data:`RESULT_FIELDS`."""
     fields = F.col("_fields")
@@ -38,7 +50,7 @@ def parse_result_lines(lines: DataFrame) -> DataFrame:
         "neutral": F.when(matches_whole(neutral, "(?i)true|false"), F.lower(neutral) == "true"),
     }
     status = (
-        F.when(~F.size(fields).eqNullSafe(len(RESULT_FIELDS)), "bad_fields")
+        F.when(~F.array_size(fields).eqNullSafe(len(RESULT_FIELDS)), "bad_fields")
         .when(F.col("_typed.date").isNull(), "bad_date")
         .when(_is_unreadable("home_score") | _is_unreadable("away_score"), "bad_score")
     )

@@ -8,12 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchspark.functions.text import column_named, strip_whitespace
+from matchspark.errors import InputError
+from matchspark.functions.outcomes import is_played
+from matchspark.functions.text import column_named
 from matchspark.operators.features import FeatureSpec, assemble_features, form_by_day
 from matchspark.operators.matches import TEAM_COLUMNS, clean_text, in_period, team_days, with_sides
 from matchspark.operators.ordered import first_rows
 from matchspark.operators.ratings import RatingHistory, clean_rankings
-from matchspark.sources.workspace import materialize
+from matchspark.sources.workspace import lookup_table, materialize
 
 KEPT, INSERTED, UPDATED, UNCHANGED = "kept", "inserted", "updated", "unchanged"
 
@@ -62,26 +64,30 @@ def apply_updates(matches: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def rebuild_affected_features(
-    matches: DataFrame, winners: DataFrame, ratings: RatingHistory, spec: FeatureSpec
+    matches: DataFrame, updates: DataFrame, ratings: RatingHistory, spec: FeatureSpec
 ) -> DataFrame:
-    """Fresh feature rows for the updated matches and for the later matches whose form they reach."""
+    """Fresh feature rows for the updated matches and for the later matches whose form they reach.
+
+    Only the history and the ratings of the teams involved are shuffled.
+    """
     if spec.legacy_form:
-        raise ValueError("Legacy form mixes teams, so any change calls for a full rebuild.")
-    merged = apply_updates(matches, winners)
+        raise InputError("Legacy form mixes teams, so any change calls for a full rebuild.")
+    merged = apply_updates(matches, materialize(winning_updates(updates)))
     sides = with_sides(clean_text(in_period(merged, spec.era_start)))
-    affected_ids = sides.join(_affected_team_days(matches, winners, spec), ["team", "date"], "left_semi")
-    teamless_ids = winners.select("match_id")
-    affected = materialize(merged.join(affected_ids.select("match_id").union(teamless_ids), "match_id", "left_semi"))
-    form = form_by_day(merged, spec).join(team_days(clean_text(affected)), ["team", "date"], "left_semi")
-    return assemble_features(affected, form, ratings, spec)
+    reached = sides.join(lookup_table(_affected_team_days(matches, updates, spec)), ["team", "date"], "left_semi")
+    affected_ids = lookup_table(reached.select("match_id").union(updates.select("match_id")))
+    affected = materialize(merged.join(affected_ids, "match_id", "left_semi").select(*map(column_named, matches.columns)))
+    days = lookup_table(team_days(clean_text(affected)))
+    form = form_by_day(merged, spec).join(lookup_table(days.select("team").distinct()), "team", "left_semi")
+    return assemble_features(affected, form.join(days, ["team", "date"], "left_semi"), ratings.for_teams(days), spec)
 
 
 def feature_changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The rebuilt rows that differ from the stored ones, with ``state`` inserted or updated."""
     row = F.struct(*map(column_named, rebuilt.columns))
-    before = stored.select("match_id", row.alias("_before"))
+    counterparts = stored.join(lookup_table(rebuilt.select("match_id")), "match_id", "left_semi")
     return (
-        rebuilt.join(before, "match_id", "left")
+        rebuilt.join(counterparts.select("match_id", row.alias("_before")), "match_id", "left")
         .where(~F.col("_before").eqNullSafe(row))
         .withColumn("state", F.when(F.col("_before").isNull(), INSERTED).otherwise(UPDATED))
         .drop("_before")
@@ -120,26 +126,32 @@ def ranking_changes(history: DataFrame | None, rankings: DataFrame) -> DataFrame
     )
 
 
-def _affected_team_days(matches: DataFrame, winners: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """The team days on which a match changed, and the days after them that its form can reach.
+def _affected_team_days(matches: DataFrame, updates: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The team days that any version of an updated match falls on, and the days its form can reach.
 
-    Every untouched day that counts towards form holds at least one appearance, so a change is out
-    of reach once ``form_length`` such days have passed.
+    A *steady* day is untouched and holds at least one appearance that counts towards form, so a
+    change is out of reach once ``form_length`` steady days have passed.
     """
-    is_changed = winners.select("match_id", F.lit(True).alias("changed"))
-    old_and_new = matches.join(is_changed, "match_id", "left").unionByName(
-        _shaped_like(winners.where(~F.col("withdrawn")), matches).withColumn("changed", F.lit(True))
-    )
-    counts = F.col("home_score").isNotNull() & F.col("away_score").isNotNull() if spec.leak_free else F.lit(True)
+    columns = ["match_id", "date", *TEAM_COLUMNS, "home_score", "away_score"]
+    versions = matches.join(updates, "match_id", "left_semi").select(columns).union(updates.select(columns))
+    touched = materialize(team_days(clean_text(versions)).withColumn("changed", F.lit(True)))
+    history = with_sides(clean_text(matches)).join(lookup_table(touched.select("team").distinct()), "team", "left_semi")
+    counts = is_played() if spec.leak_free else F.lit(True)
     days = (
-        with_sides(old_and_new.withColumns({name: strip_whitespace(name) for name in TEAM_COLUMNS}))
+        history.select("team", "date", counts.alias("counts"))
+        .unionByName(touched, allowMissingColumns=True)
         .groupBy("team", "date")
-        .agg((F.count("changed") > 0).alias("changed"), F.bool_or(counts).alias("counts"))
+        .agg((F.count("changed") > 0).alias("changed"), F.bool_or("counts").alias("counts"))
     )
+    changed, steady_days = F.col("changed"), F.col("steady_days")
     earlier = Window.partitionBy("team").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("steady_days", F.count_if(F.col("counts") & ~F.col("changed")).over(earlier))
-    steady_since_change = F.col("steady_days") - F.max(F.when(F.col("changed"), F.col("steady_days"))).over(earlier)
-    return days.withColumn("affected", F.col("changed") | (steady_since_change < spec.form_length)).where("affected")
+    steady_since_change = steady_days - F.max(F.when(changed, steady_days)).over(earlier)
+    return (
+        days.withColumn("steady_days", F.count_if(F.col("counts") & ~changed).over(earlier))
+        .withColumn("affected", changed | (steady_since_change < spec.form_length))
+        .where("affected")
+        .select("team", "date")
+    )
 
 
 def _shaped_like(frame: DataFrame, model: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from matchspark.functions.probabilities import has_expected_goals, likeliest_out
 from matchspark.functions.text import strip_whitespace
 from matchspark.operators.forecasts import (
     DECISION_RULES,
+    FORECAST_KEY,
     distinct_forecasts,
     settled_forecasts,
     with_decisions,
@@ -79,6 +80,11 @@ def goal_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return goals.goal_errors(_goal_forecasts(spark, data_dir), _BY_MODEL)
 
 
+def goal_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual minus expected goals for every forecast and side, to find the largest surprises."""
+    return goals.side_residuals(_goal_forecasts(spark, data_dir), FORECAST_KEY)
+
+
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual minus expected goals per forecaster and side, in 15 equal bins."""
     return goals.histogram(materialize(_goal_forecasts(spark, data_dir)), _BY_MODEL)
@@ -96,4 +102,4 @@ def _settled(spark: SparkSession, data_dir: str) -> DataFrame:
 def _goal_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     forecasts = distinct_forecasts(load(spark, data_dir, FORECAST_LOG).where(has_expected_goals()))
     settled = with_results(forecasts, folder.results(spark, data_dir).where(has_goal_counts()))
-    return settled.select("model", "home_score", "away_score", "lambda_local", "lambda_away")
+    return settled.select(*FORECAST_KEY, "home_score", "away_score", "lambda_local", "lambda_away")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchspark.conventions import ERA_START
 from matchspark.jobs.features import build_feature_table, refresh_feature_table
-from matchspark.jobs.inputs import RawInputs
 from matchspark.operators import matches
 from matchspark.operators.aliases import RANKING_STAGE, team_name_map
 from matchspark.operators.features import LEAK_FREE, LONG_FORM, STANDARD, FeatureSpec
@@ -36,10 +35,15 @@ def match_features_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written_features(spark, data_dir, LEAK_FREE, output_format="parquet")
 
 
+def match_features_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with the team-mixing form of old feature files, to feed models fitted on them."""
+    return _written_features(spark, data_dir, FeatureSpec(legacy_form=True), output_format="parquet")
+
+
 def refresh_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table after the result updates, with what happened to each row."""
-    inputs, updates = RawInputs.in_folder(data_dir), table_path(data_dir, RESULT_UPDATES)
-    return refresh_feature_table(spark, inputs, updates, new_folder(spark, "refreshed-features"))
+    inputs = folder.results_path(data_dir), folder.rating_inputs(data_dir), table_path(data_dir, RESULT_UPDATES)
+    return refresh_feature_table(spark, *inputs, new_folder(spark, "refreshed-features"))
 
 
 def label_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +98,8 @@ def match_elo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _written_features(spark: SparkSession, data_dir: str, spec: FeatureSpec, output_format: str = "csv") -> DataFrame:
     output_path = f"{new_folder(spark, 'features')}/table"
-    return build_feature_table(spark, RawInputs.in_folder(data_dir), output_path, spec, output_format)
+    inputs = folder.results_path(data_dir), folder.rating_inputs(data_dir)
+    return build_feature_table(spark, *inputs, output_path, spec, output_format)
 
 
 def _modern_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,3 +170,21 @@ SELECT match_id, side, team, row_number() OVER recent - 1 AS position,
 FROM ({TEAM_MATCH_LOG})
 WINDOW recent AS (ORDER BY date, match_id, side ROWS 2 PRECEDING)
 """
+
+_LEGACY_FORM_COLUMNS = ", ".join(
+    f"h.{name} AS {name}_local, a.{name} AS {name}_away, h.{name} - a.{name} AS diff_{name}"
+    for name in ("avg_goals_for", "avg_goals_against", "avg_points")
+)
+
+LEGACY_FEATURES = f"""
+WITH shared AS (
+    SELECT match_id, side, first(avg_goals_for) OVER day AS avg_goals_for,
+        first(avg_goals_against) OVER day AS avg_goals_against, first(avg_points) OVER day AS avg_points
+    FROM ({GLOBAL_FORM}) JOIN match_results USING (match_id)
+    WINDOW day AS (PARTITION BY team, date ORDER BY position)
+)
+SELECT features.* REPLACE ({_LEGACY_FORM_COLUMNS})
+FROM ({MATCH_FEATURES}) features
+LEFT JOIN shared h ON h.match_id = features.match_id AND h.side = 0
+LEFT JOIN shared a ON a.match_id = features.match_id AND a.side = 1
+"""

@@ -2,26 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from matchspark.jobs.inputs import RawInputs, read_aliases
+from matchspark.conventions import MODEL_COLUMNS
+from matchspark.jobs.inputs import RatingInputs, read_aliases, read_results
+from matchspark.jobs.training import save_production_model
 from matchspark.operators.aliases import TeamAliases
 from matchspark.operators.features import STANDARD, FeatureSpec, build_features
 from matchspark.operators.matches import resolved_matches
 from matchspark.operators.ratings import RatingHistory
-from matchspark.sources.schemas import MATCH_RESULTS, TEAM_ALIASES
-from matchspark.sources.tables import load, table_path, write_table
+from matchspark.sources.schemas import ELO_RATINGS, MATCH_RESULTS, TEAM_ALIASES, TEAM_RANKINGS
+from matchspark.sources.tables import table_path, write_table
 from matchspark.sources.workspace import new_folder
 
 
+def results_path(data_dir: str) -> str:
+    """Where the matches are."""
+    return table_path(data_dir, MATCH_RESULTS)
+
+
+def aliases_path(data_dir: str) -> str:
+    """Where the alias table is."""
+    return table_path(data_dir, TEAM_ALIASES)
+
+
+def rating_inputs(data_dir: str) -> RatingInputs:
+    """Where the rankings, the Elo history and the aliases are."""
+    return RatingInputs([table_path(data_dir, TEAM_RANKINGS)], table_path(data_dir, ELO_RATINGS), aliases_path(data_dir))
+
+
 def results(spark: SparkSession, data_dir: str) -> DataFrame:
     """All matches as delivered."""
-    return load(spark, data_dir, MATCH_RESULTS)
+    return read_results(spark, results_path(data_dir))
 
 
 def aliases(spark: SparkSession, data_dir: str) -> TeamAliases:
     """The folder's two name maps."""
-    return read_aliases(spark, table_path(data_dir, TEAM_ALIASES))
+    return read_aliases(spark, aliases_path(data_dir))
 
 
 def modern_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +50,7 @@ def modern_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings(spark: SparkSession, data_dir: str) -> RatingHistory:
     """The rankings and the Elo history, ready for lookups."""
-    return RawInputs.in_folder(data_dir).read_ratings(spark)
+    return rating_inputs(data_dir).read(spark)
 
 
 def features(spark: SparkSession, data_dir: str, spec: FeatureSpec = STANDARD) -> DataFrame:
@@ -39,8 +58,17 @@ def features(spark: SparkSession, data_dir: str, spec: FeatureSpec = STANDARD) -
     return build_features(results(spark, data_dir), ratings(spark, data_dir), spec)
 
 
-def stored_features(spark: SparkSession, data_dir: str, spec: FeatureSpec = STANDARD) -> str:
-    """Build the feature table for a job that reads it from a path, and return the path."""
+def stored_features(
+    spark: SparkSession, data_dir: str, spec: FeatureSpec = STANDARD, columns: Sequence[str] = MODEL_COLUMNS
+) -> str:
+    """Store the columns of the feature table that a job will read, and return the path."""
     path = new_folder(spark, "features")
-    write_table(features(spark, data_dir, spec), path)
+    write_table(features(spark, data_dir, spec).select(*columns), path)
     return path
+
+
+def production_model(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Store the whole feature table and train the production model on it; returns the two paths."""
+    model_path, features_path = new_folder(spark, "model"), stored_features(spark, data_dir, columns=["*"])
+    save_production_model(spark, features_path, model_path)
+    return model_path, features_path

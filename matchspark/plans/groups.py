@@ -12,7 +12,7 @@ from matchspark.operators.qualification import chances_by_forecaster, live_chanc
 from matchspark.plans import folder
 from matchspark.sources.schemas import FORECAST_LOG, TEAM_GROUPS
 from matchspark.sources.tables import load
-from matchspark.sources.workspace import materialize
+from matchspark.sources.workspace import lookup_table, materialize
 
 
 def group_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,5 +47,5 @@ def _fixtures_and_members(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 def _table_fixtures_and_forecasts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     fixtures, members = _fixtures_and_members(spark, data_dir)
     fixtures = materialize(fixtures)
-    log = load(spark, data_dir, FORECAST_LOG).join(fixtures, "match_id", "left_semi")
+    log = load(spark, data_dir, FORECAST_LOG).join(lookup_table(fixtures.select("match_id")), "match_id", "left_semi")
     return standings(fixtures, members), fixtures, normalized_forecasts(log)

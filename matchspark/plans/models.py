@@ -7,16 +7,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchspark.conventions import COMPARISON_CUTOFF, TOURNAMENT_START
+from matchspark.conventions import COMPARISON_CUTOFF, MODEL_COLUMNS, TOURNAMENT_START
 from matchspark.jobs import forecasting, goal_models, training
 from matchspark.jobs.inputs import read_features
 from matchspark.models.boosting import fit_outcome_model
 from matchspark.models.candidates import SMALL_LEAVES, Scorer, fit_logistic, fit_random_forest
 from matchspark.operators.features import LEAK_FREE, LONG_FORM, STANDARD
+from matchspark.operators.matches import TEAM_COLUMNS
 from matchspark.operators.training import temporal_split, usable_rows
-from matchspark.plans.folder import stored_features
+from matchspark.plans.folder import aliases_path, production_model, stored_features
 from matchspark.session import run_together
-from matchspark.sources.schemas import PAIRINGS, TEAM_ALIASES, TEAM_GROUPS
+from matchspark.sources.schemas import PAIRINGS, TEAM_GROUPS
 from matchspark.sources.tables import table_path
 from matchspark.sources.workspace import new_folder
 
@@ -81,21 +82,21 @@ def goal_model_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_upcoming_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast for every fixture from June 2026, however incomplete its features."""
-    return forecasting.score_upcoming(spark, stored_features(spark, data_dir), new_folder(spark, "upcoming"))
+    features_path = stored_features(spark, data_dir, columns=MODEL_COLUMNS + TEAM_COLUMNS)
+    return forecasting.score_upcoming(spark, features_path, new_folder(spark, "upcoming"))
 
 
 def forecast_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production model's neutral-venue forecast of every requested pairing."""
-    features_path, model_path = stored_features(spark, data_dir), new_folder(spark, "model")
-    training.train_production_model(spark, features_path, model_path)
-    pairings, aliases = table_path(data_dir, PAIRINGS), table_path(data_dir, TEAM_ALIASES)
+    model_path, features_path = production_model(spark, data_dir)
+    pairings, aliases = table_path(data_dir, PAIRINGS), aliases_path(data_dir)
     return forecasting.answer_pairings(spark, model_path, features_path, pairings, new_folder(spark, "pairings"), aliases)
 
 
 def group_qualification_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group member's chance of finishing in the top two, by the boosted candidate's forecasts."""
-    features_path = stored_features(spark, data_dir, LONG_FORM)
-    groups, aliases = table_path(data_dir, TEAM_GROUPS), table_path(data_dir, TEAM_ALIASES)
+    features_path = stored_features(spark, data_dir, LONG_FORM, MODEL_COLUMNS + TEAM_COLUMNS)
+    groups, aliases = table_path(data_dir, TEAM_GROUPS), aliases_path(data_dir)
     return forecasting.forecast_groups(spark, features_path, groups, new_folder(spark, "groups"), aliases)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchspark.jobs.ingest import check_inputs
-from matchspark.jobs.inputs import RawInputs
 from matchspark.operators.name_matching import suggest_aliases
 from matchspark.operators.pairings import unknown_teams
 from matchspark.operators.quality import coverage_by_year, lookahead_by_year, unmatched_names
@@ -17,7 +16,8 @@ from matchspark.sources.workspace import new_folder
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the results, rankings and Elo history fail each check."""
-    return check_inputs(spark, RawInputs.in_folder(data_dir), new_folder(spark, "input-quality"))
+    inputs = folder.results_path(data_dir), folder.rating_inputs(data_dir)
+    return check_inputs(spark, *inputs, new_folder(spark, "input-quality"))
 
 
 def unmatched_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +27,8 @@ def unmatched_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_team_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alias entries that would link unmatched teams to their ranking and Elo spellings."""
-    inputs = RawInputs.in_folder(data_dir)
-    tables = inputs.read_results(spark), inputs.read_rankings(spark), inputs.read_elo(spark)
+    inputs = folder.rating_inputs(data_dir)
+    tables = folder.results(spark, data_dir), inputs.read_rankings(spark), inputs.read_elo(spark)
     return suggest_aliases(*tables, folder.aliases(spark, data_dir))
 
 

@@ -12,15 +12,15 @@ from matchspark.operators.matches import in_period, label_matches
 from matchspark.operators.pairings import PAIRING_TEAMS, head_to_head
 from matchspark.operators.strength import adjusted_strength, fitted_elo
 from matchspark.plans import folder
-from matchspark.sources.schemas import MATCH_RESULTS, PAIRINGS, TEAM_ALIASES
-from matchspark.sources.tables import load, table_path
+from matchspark.sources.schemas import PAIRINGS
+from matchspark.sources.tables import load
 from matchspark.sources.workspace import new_folder
 
 
 def team_scoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goals scored and conceded per match by established teams, against the mean of such teams."""
-    results, aliases = table_path(data_dir, MATCH_RESULTS), table_path(data_dir, TEAM_ALIASES)
-    return write_scoring_report(spark, results, aliases, new_folder(spark, "scoring-report"))
+    report_dir = new_folder(spark, "scoring-report")
+    return write_scoring_report(spark, folder.results_path(data_dir), report_dir, folder.aliases_path(data_dir))
 
 
 def team_goal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,11 @@ def world_cup_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.editions(folder.results(spark, data_dir))
 
 
+def form_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every match since 1993 as a point: its differences in recent points and goals, and its outcome."""
+    return reports.form_points(folder.results(spark, data_dir))
+
+
 def form_outcome_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many matches of each outcome had each difference in recent points and goals."""
     return reports.form_grid(folder.results(spark, data_dir))

@@ -51,11 +51,16 @@ WHERE date >= DATE '1993-01-01' AND {clean("tournament")} = 'FIFAWorldCup'
 GROUP BY ALL
 """
 
-FORM_OUTCOME_GRID = f"""
-SELECT round(6 * diff_avg_points)::BIGINT AS points_sixths, round(6 * diff_avg_goals_for)::BIGINT AS goals_sixths,
-    {outcome()} AS result, count(*) AS n_matches
+FORM_SCATTER = f"""
+SELECT match_id, diff_avg_points, diff_avg_goals_for, {outcome()} AS result
 FROM ({MATCH_FORM}) JOIN match_results USING (match_id, date)
 WHERE date >= DATE '1993-01-01' AND diff_avg_points IS NOT NULL AND diff_avg_goals_for IS NOT NULL
+"""
+
+FORM_OUTCOME_GRID = f"""
+SELECT round(6 * diff_avg_points)::BIGINT AS points_sixths, round(6 * diff_avg_goals_for)::BIGINT AS goals_sixths,
+    result, count(*) AS n_matches
+FROM ({FORM_SCATTER})
 GROUP BY ALL
 """
 

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchspark.jobs.forecasting import PairingForecaster
-from matchspark.jobs.training import train_production_model
 from matchspark.plans import folder
 from matchspark.sources import schemas
-from matchspark.sources.tables import load, table_path
+from matchspark.sources.tables import table_path
 from matchspark.sources.workspace import new_folder
 from matchspark.streaming.feeds import Feed
 from matchspark.streaming.forecasts import answer_pairing_requests, monitor_forecasters
@@ -30,9 +28,9 @@ def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_group_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group tables after the feed of scores, corrections and withdrawals."""
-    feed, draw = _replay(spark, data_dir, schemas.RESULT_UPDATES), load(spark, data_dir, schemas.TEAM_GROUPS)
-    matches, aliases = folder.results(spark, data_dir), folder.aliases(spark, data_dir)
-    return track_group_standings(spark, feed, matches, draw, aliases, new_folder(spark, "live-standings")).finish()
+    feed, output_dir = _replay(spark, data_dir, schemas.RESULT_UPDATES), new_folder(spark, "live-standings")
+    results, groups = folder.results_path(data_dir), table_path(data_dir, schemas.TEAM_GROUPS)
+    return track_group_standings(spark, feed, results, groups, output_dir, folder.aliases_path(data_dir)).finish()
 
 
 def stream_latest_elo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,22 +42,21 @@ def stream_latest_elo(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match since 1993 with the ranking and Elo values that it was given on arrival."""
     feed = _replay(spark, data_dir, schemas.MATCH_RESULTS)
-    return rate_matches(spark, feed, folder.ratings(spark, data_dir), new_folder(spark, "rated-matches")).finish()
+    return rate_matches(spark, feed, folder.rating_inputs(data_dir), new_folder(spark, "rated-matches")).finish()
 
 
 def stream_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecaster's monthly accuracy and log loss, kept from the feed of forecasts."""
     feed = _replay(spark, data_dir, schemas.FORECAST_LOG)
-    return monitor_forecasters(spark, feed, folder.results(spark, data_dir), new_folder(spark, "live-metrics")).finish()
+    return monitor_forecasters(spark, feed, folder.results_path(data_dir), new_folder(spark, "live-metrics")).finish()
 
 
 def stream_pairing_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production model's answer to every request in the feed of pairings."""
-    features_path, model_path = folder.stored_features(spark, data_dir), new_folder(spark, "model")
-    train_production_model(spark, features_path, model_path)
-    forecaster = PairingForecaster.load(spark, model_path, features_path, table_path(data_dir, schemas.TEAM_ALIASES))
-    feed = _replay(spark, data_dir, schemas.PAIRINGS)
-    return answer_pairing_requests(spark, feed, forecaster, new_folder(spark, "answers")).finish()
+    model_path, features_path = folder.production_model(spark, data_dir)
+    feed, output_dir = _replay(spark, data_dir, schemas.PAIRINGS), new_folder(spark, "answers")
+    job = answer_pairing_requests(spark, feed, model_path, features_path, output_dir, folder.aliases_path(data_dir))
+    return job.finish()
 
 
 def _replay(spark: SparkSession, data_dir: str, schema: schemas.TableSchema) -> Feed:

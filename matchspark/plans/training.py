@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchspark.conventions import FEATURES, HOLDOUT_CUTOFF, TRAINING_CUTOFF
 from matchspark.functions.outcomes import is_played
+from matchspark.jobs.inputs import read_features
 from matchspark.models.trees import VALUE_BINS
 from matchspark.operators.matches import in_period
 from matchspark.operators.pairings import PAIRING_TEAMS, latest_snapshots, matchup_features
@@ -22,31 +23,29 @@ from matchspark.operators.training import (
 from matchspark.plans import folder
 from matchspark.sources.schemas import PAIRINGS
 from matchspark.sources.tables import load
-from matchspark.sources.workspace import lookup_table, materialize
+from matchspark.sources.workspace import lookup_table
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete matches with their ten features, split at 2024, training rows with class weights."""
-    usable = usable_rows(folder.features(spark, data_dir))
-    rows = materialize(usable.select("match_id", "date", "result", *feature_values()))
+    rows = usable_rows(_model_columns(spark, data_dir))
     trains = F.col("date") < HOLDOUT_CUTOFF
     weight = class_weight(balanced_weights(class_sizes(rows.where(trains))))
     split = F.when(trains, "train").otherwise("test")
     return rows.select(
-        "match_id", "date", split.alias("split"), "result", F.when(trains, weight).alias("class_weight"), *FEATURES
+        "match_id", "date", split.alias("split"), "result", F.when(trains, weight).alias("class_weight"), *feature_values()
     )
 
 
 def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match's features, with gaps filled by the medians of the matches played before 2024."""
-    trains = is_played() & (F.col("date") < HOLDOUT_CUTOFF)
-    rows = materialize(folder.features(spark, data_dir).select("match_id", *FEATURES, trains.alias("trains")))
-    return fill_with_medians(rows.drop("trains"), rows.where("trains"))
+    rows = _model_columns(spark, data_dir)
+    return fill_with_medians(rows.select("match_id", *FEATURES), in_period(rows, end=HOLDOUT_CUTOFF).where(is_played()))
 
 
 def feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate edges that cut each training feature into 255 bins of about equal size."""
-    train = in_period(usable_rows(folder.features(spark, data_dir)), end=TRAINING_CUTOFF)
+    train = in_period(usable_rows(_model_columns(spark, data_dir)), end=TRAINING_CUTOFF)
     return approximate_bin_edges(train, FEATURES, VALUE_BINS)
 
 
@@ -59,3 +58,7 @@ def pairing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features of every requested pairing of known teams, once with each team at home."""
     pairings = folder.aliases(spark, data_dir).resolve(load(spark, data_dir, PAIRINGS), *PAIRING_TEAMS)
     return matchup_features(pairings, lookup_table(team_snapshots(spark, data_dir)))
+
+
+def _model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_features(spark, folder.stored_features(spark, data_dir))

@@ -60,7 +60,7 @@ def _convert(text: Column, kind: DataType, label: str) -> Column:
     if isinstance(kind, StringType):
         return text
     if isinstance(kind, DateType):
-        value = F.coalesce(parse_mixed_date(trim_whitespace(text)), text.try_cast(kind))
+        value = F.when(text.contains("/"), parse_mixed_date(trim_whitespace(text))).otherwise(text.try_cast(kind))
     elif isinstance(kind, IntegralType):
         value = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text).try_cast(kind)
     else:

@@ -18,12 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether the path names a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)

@@ -34,12 +34,12 @@ class Feed:
     """A folder into which Parquet files are delivered.
 
     Attributes:
-        path: The folder.
+        feed_path: The folder.
         files_per_batch: The most files that one batch takes; all new ones if None.
         poll_seconds: How often to look for new files. If None, the job stops once it has caught up.
     """
 
-    path: str
+    feed_path: str
     files_per_batch: int | None = None
     poll_seconds: int | None = None
 
@@ -57,9 +57,10 @@ class Feed:
 
     def read(self, spark: SparkSession, schema: TableSchema) -> DataFrame:
         """The stream of the feed's rows, with the declared schema."""
-        if not files.exists(spark, self.path):
-            raise InputError(f"The feed of {schema.name} was not found at {self.path}.")
-        return spark.readStream.schema(schema.struct).option("maxFilesPerTrigger", self.files_per_batch or 2**31 - 1).parquet(self.path)
+        if not files.exists(spark, self.feed_path):
+            raise InputError(f"The feed of {schema.name} was not found at {self.feed_path}.")
+        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        return spark.readStream.schema(schema.struct).options(**limit).parquet(self.feed_path)
 
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str) -> StreamingQuery:
         """Pass every batch and its number to ``handle``, which may see its last batch again after a stop."""

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from matchspark.evaluation.classification import forecast_scores
 from matchspark.functions.dates import utc_month
 from matchspark.jobs.forecasting import PairingForecaster
+from matchspark.jobs.inputs import read_results
 from matchspark.operators.forecasts import settled_forecasts
 from matchspark.operators.pairings import NEUTRAL_PROBABILITIES, PAIRING_TEAMS
 from matchspark.sources.keyed_table import KeyedTable
@@ -14,16 +15,19 @@ from matchspark.sources.schemas import FORECAST_LOG, PAIRINGS
 from matchspark.streaming.feeds import Feed, RunningJob
 
 
-def monitor_forecasters(spark: SparkSession, feed: Feed, matches: DataFrame, output_dir: str) -> RunningJob:
+def monitor_forecasters(spark: SparkSession, feed: Feed, results_path: str, output_dir: str) -> RunningJob:
     """Keep accuracy and log loss per forecaster and UTC month of issue, judged by matches at rest."""
-    settled = settled_forecasts(feed.read(spark, FORECAST_LOG), matches)
+    settled = settled_forecasts(feed.read(spark, FORECAST_LOG), read_results(spark, results_path))
     scores = forecast_scores(settled, ["model", utc_month("issued_at").alias("month")]).drop("correct")
     table = KeyedTable(spark, f"{output_dir}/table", ["model", "month"])
     return RunningJob((feed.upsert_into(scores, table, output_dir),), table.read)
 
 
-def answer_pairing_requests(spark: SparkSession, feed: Feed, forecaster: PairingForecaster, output_dir: str) -> RunningJob:
+def answer_pairing_requests(
+    spark: SparkSession, feed: Feed, model_path: str, features_path: str, output_dir: str, aliases_path: str | None = None
+) -> RunningJob:
     """Append a neutral-venue forecast for each request. An unknown team gives a row, never an error."""
+    forecaster = PairingForecaster.load(spark, model_path, features_path, aliases_path)
     forecasts = forecaster.forecast(feed.read(spark, PAIRINGS))
     answers, path = forecasts.select("pair_id", *PAIRING_TEAMS, "known", *NEUTRAL_PROBABILITIES), f"{output_dir}/table"
     return RunningJob((feed.append_to(answers, path),), lambda: spark.read.schema(answers.schema).parquet(path))

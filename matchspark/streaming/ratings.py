@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchspark.conventions import ERA_START
+from matchspark.jobs.inputs import RatingInputs
 from matchspark.operators.matches import TEAM_COLUMNS, attach_to_sides, clean_text, in_period, team_days, with_differences
-from matchspark.operators.ratings import COMPARED_RATINGS, RatingHistory, clean_elo
+from matchspark.operators.ratings import COMPARED_RATINGS, clean_elo
 from matchspark.sources.keyed_table import KeyedTable
 from matchspark.sources.schemas import DERIVED_FEATURES, ELO_RATINGS, MATCH_RESULTS
 from matchspark.sources.tables import write_table
@@ -29,12 +30,12 @@ def track_latest_elo(spark: SparkSession, feed: Feed, output_dir: str) -> Runnin
     return RunningJob((feed.upsert_into(latest, table, output_dir), quarantine), table.read)
 
 
-def rate_matches(spark: SparkSession, feed: Feed, ratings: RatingHistory, output_dir: str) -> RunningJob:
+def rate_matches(spark: SparkSession, feed: Feed, ratings: RatingInputs, output_dir: str) -> RunningJob:
     """Append each modern match with the nearest ranking and Elo values of a history at rest.
 
     Every batch has a subfolder of its own, which a batch that is seen again replaces.
     """
-    history, path = ratings.stored(), f"{output_dir}/table"
+    history, path = ratings.read(spark).stored(), f"{output_dir}/table"
 
     def rate(matches: DataFrame, batch_no: int) -> None:
         fixtures = clean_text(in_period(matches, ERA_START).select("match_id", "date", *TEAM_COLUMNS))

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from matchspark.conventions import TOURNAMENT_START
 from matchspark.functions.outcomes import is_played
-from matchspark.operators.aliases import TeamAliases
+from matchspark.jobs.inputs import read_aliases, read_results
 from matchspark.operators.form import FORM_LENGTH, FORM_METRICS, FORM_VALUES
 from matchspark.operators.groups import assign_fixtures, group_members, standings
 from matchspark.operators.matches import APPEARANCE_ORDER, appearances, clean_text, in_period, resolved_matches, with_sides
 from matchspark.operators.ordered import first_rows
 from matchspark.operators.updates import UPDATE_ORDER, as_versions, current_matches, newer_versions
 from matchspark.sources.keyed_table import KeyedTable
-from matchspark.sources.schemas import MATCH_DETAILS, MATCH_RESULTS, RESULT_UPDATES
-from matchspark.sources.tables import union_all
+from matchspark.sources.schemas import MATCH_DETAILS, MATCH_RESULTS, RESULT_UPDATES, TEAM_GROUPS
+from matchspark.sources.tables import read_table, union_all
 from matchspark.sources.workspace import materialize
 from matchspark.streaming.feeds import Feed, RunningJob
 
@@ -65,10 +65,11 @@ def track_team_form(spark: SparkSession, feed: Feed, output_dir: str, length: in
 
 
 def track_group_standings(
-    spark: SparkSession, feed: Feed, matches: DataFrame, draw: DataFrame, aliases: TeamAliases, output_dir: str
+    spark: SparkSession, feed: Feed, results_path: str, groups_path: str, output_dir: str, aliases_path: str | None = None
 ) -> RunningJob:
-    """Keep the group tables current as updates to ``matches`` arrive; only touched groups are redone."""
-    members = materialize(group_members(draw, aliases))
+    """Keep the group tables current as updates to the results arrive; only touched groups are redone."""
+    aliases = read_aliases(spark, aliases_path)
+    members = materialize(group_members(read_table(spark, groups_path, TEAM_GROUPS), aliases))
     versions = KeyedTable(spark, f"{output_dir}/matches", ["match_id"])
     table = KeyedTable(spark, f"{output_dir}/table", ["group_name", "team"])
 
@@ -87,7 +88,7 @@ def track_group_standings(
         versions.upsert(changes)
 
     if not versions.exists():
-        initial = as_versions(in_period(matches, TOURNAMENT_START))
+        initial = as_versions(in_period(read_results(spark, results_path), TOURNAMENT_START))
         table.upsert(standings(assign_fixtures(tournament(initial), members), members))
         versions.upsert(initial)
     return RunningJob((feed.for_each_batch(feed.read(spark, RESULT_UPDATES), merge, output_dir),), table.read)
