@@ -46,7 +46,7 @@ def with_results(forecasts: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def settled_forecasts(log: DataFrame, matches: DataFrame) -> DataFrame:
-    """The distinct forecasts that have valid probabilities and a result to be judged by."""
+    """The distinct forecasts that have valid probabilities and a result to be measured against."""
     return with_results(distinct_forecasts(log.where(has_probabilities())), matches)
 
 

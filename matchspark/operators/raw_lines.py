@@ -54,7 +54,7 @@ def parse_result_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("_typed.date").isNull(), "bad_date")
         .when(_is_unreadable("home_score") | _is_unreadable("away_score"), "bad_score")
     )
-    return _judge(cells, {name: typed.get(name, F.col(name)) for name in RESULT_FIELDS}, status)
+    return _with_status(cells, {name: typed.get(name, F.col(name)) for name in RESULT_FIELDS}, status)
 
 
 def parse_ranking_lines(lines: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def parse_ranking_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("_typed.rank_date").isNull(), "bad_date")
         .when(_is_unreadable("rank") | _is_unreadable("total_points"), "bad_number")
     )
-    return _judge(cells, typed, status)
+    return _with_status(cells, typed, status)
 
 
 def missing_ranking_columns(lines: DataFrame) -> DataFrame:
@@ -104,9 +104,9 @@ def _is_unreadable(name: str) -> Column:
     return F.col(name).isNotNull() & F.col("_typed")[name].isNull()
 
 
-def _judge(cells: DataFrame, typed: Mapping[str, Column], fault: Column) -> DataFrame:
+def _with_status(cells: DataFrame, typed: Mapping[str, Column], fault: Column) -> DataFrame:
     """Give each line its status, and its typed values only if nothing is wrong with it."""
     values = F.struct(*(value.alias(name) for name, value in typed.items()))
-    judged = cells.withColumn("_typed", values).withColumn("status", F.coalesce(fault, F.lit(OK)))
+    checked = cells.withColumn("_typed", values).withColumn("status", F.coalesce(fault, F.lit(OK)))
     kept = (F.when(F.col("status") == OK, F.col("_typed")[name]).alias(name) for name in typed)
-    return judged.select("file_name", "line_no", "status", *kept, "line")
+    return checked.select("file_name", "line_no", "status", *kept, "line")

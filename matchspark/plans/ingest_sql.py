@@ -20,7 +20,7 @@ def _split(lines: str) -> str:
 
 
 PARSED_RESULT_LINES = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT file_name, line_no,
         CASE
             WHEN len(cells) IS DISTINCT FROM 8 THEN 'bad_fields'
@@ -36,7 +36,7 @@ WITH judged AS (
 SELECT file_name, line_no, status, kept[1]::DATE AS date, kept[2] AS home_team, kept[3] AS away_team,
     kept[4]::DOUBLE::INT AS home_score, kept[5]::DOUBLE::INT AS away_score, kept[6] AS tournament, kept[7] AS venue,
     CASE lower(kept[8]) WHEN 'true' THEN true WHEN 'false' THEN false END AS neutral
-FROM judged
+FROM checked
 """
 
 PARSED_RANKING_LINES = rf"""
@@ -47,7 +47,7 @@ headers AS (
     FROM split
     WHERE line_no = 1
 ),
-judged AS (
+checked AS (
     SELECT file_name, line_no,
         cells[list_position(names, 'rank_date')] AS day,
         cells[list_position(names, 'country_full')] AS country,
@@ -68,7 +68,7 @@ SELECT file_name, line_no, status,
     CASE WHEN status = 'ok' THEN {clean("country")} END AS country_full,
     CASE WHEN status = 'ok' THEN points END::DOUBLE AS total_points,
     CASE WHEN status = 'ok' THEN place END::DOUBLE::INT AS rank
-FROM judged
+FROM checked
 """
 
 TYPED_ELO_RATINGS = f"""

@@ -16,7 +16,7 @@ from matchspark.streaming.feeds import Feed, RunningJob
 
 
 def monitor_forecasters(spark: SparkSession, feed: Feed, results_path: str, output_dir: str) -> RunningJob:
-    """Keep accuracy and log loss per forecaster and UTC month of issue, judged by matches at rest."""
+    """Keep accuracy and log loss per forecaster and UTC month of issue, against results at rest."""
     settled = settled_forecasts(feed.read(spark, FORECAST_LOG), read_results(spark, results_path))
     scores = forecast_scores(settled, ["model", utc_month("issued_at").alias("month")]).drop("correct")
     table = KeyedTable(spark, f"{output_dir}/table", ["model", "month"])
