@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchspark.conventions import PROBABILITIES
+from matchspark.functions.numbers import array_literal
 from matchspark.operators.ordered import with_running_totals
 
 CHART_STEPS = 100
@@ -67,7 +68,7 @@ def compact_roc(forecasts: DataFrame, by: Sequence[str], steps: int = CHART_STEP
     are never sorted. The curve of those few points is then read off at each step.
     """
     curve = [*by, "outcome"]
-    midpoints = [(index + 0.5) / _SKETCH_POINTS for index in range(_SKETCH_POINTS)]
+    midpoints = array_literal((index + 0.5) / _SKETCH_POINTS for index in range(_SKETCH_POINTS))
     stand_ins = (
         one_against_rest(forecasts, by)
         .groupBy(*curve, "positive")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def parse_decimal(text: Column) -> Column:
     return F.when(matches_whole(text, r"[0-9]+(\.[0-9]+)?"), text.try_cast("double"))
 
 
+def array_literal(values: Iterable[float], kind: str = "double") -> Column:
+    """A constant array of numbers. ``lit`` would make a call to the JVM for each of them."""
+    return F.expr(f"CAST(split('{' '.join(map(repr, values))}', ' ') AS ARRAY<{kind}>)")
+
+
 def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:
     """``part / whole``, and 0 where there is nothing to divide by."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

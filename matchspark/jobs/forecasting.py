@@ -18,7 +18,7 @@ from matchspark.models.boosting import PRODUCTION, BoostingSettings, fit_outcome
 from matchspark.models.candidates import SMALL_LEAVES
 from matchspark.operators.aliases import TeamAliases
 from matchspark.operators.forecasts import outcome_sheet
-from matchspark.operators.groups import assign_fixtures, group_members, standings
+from matchspark.operators.groups import Groups
 from matchspark.operators.matches import TEAM_COLUMNS, in_period
 from matchspark.operators.pairings import NEUTRAL_PROBABILITIES, PAIRING_TEAMS, latest_snapshots, neutral_forecasts
 from matchspark.operators.qualification import qualification_chances
@@ -121,13 +121,13 @@ def forecast_groups(
 
     An unweighted model fitted before ``cutoff`` forecasts all fixtures, whether played or not.
     """
-    members = materialize(group_members(read_table(spark, groups_path, TEAM_GROUPS), read_aliases(spark, aliases_path)))
+    groups = Groups.from_draw(read_table(spark, groups_path, TEAM_GROUPS), read_aliases(spark, aliases_path))
     features = read_features(spark, features_path, *TEAM_COLUMNS)
     model = fit_outcome_model(in_period(usable_rows(features), end=cutoff), settings)
     tournament = in_period(features, start)
-    scored = model.score(assign_fixtures(tournament, members).join(tournament.select("match_id", *FEATURES), "match_id"))
+    scored = model.score(groups.fixtures(tournament).join(tournament.select("match_id", *FEATURES), "match_id"))
     fixtures = write_table(scored, f"{report_dir}/fixtures")
-    at_start = standings(fixtures, members).withColumn("points", F.lit(0))
+    at_start = groups.standings(fixtures).withColumn("points", F.lit(0))
     chances = materialize(
         qualification_chances(at_start, fixtures).select(
             "group_name", "team", F.col("open_fixtures").alias("fixtures"), "tie_order", "expected_points", "qualify_pct"

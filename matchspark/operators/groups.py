@@ -2,73 +2,95 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchspark.conventions import DRAW_POINTS, WIN_POINTS
 from matchspark.operators.aliases import TeamAliases
 from matchspark.operators.matches import MATCH_ORDER, TEAM_COLUMNS, appearances
-from matchspark.operators.ordered import first_rows
+from matchspark.operators.ordered import first_rows, with_row_number
+from matchspark.sources.workspace import lookup_table
 
 QUALIFYING_PLACES = 2
 
 FIXTURE_COLUMNS = ("date", *TEAM_COLUMNS, "home_score", "away_score")
 
+# Up to this size a group has at most half a million fixtures, which one task can number.
+_MAX_MEMBERS_PER_TASK = 1000
+
+
+@dataclass(frozen=True)
+class Groups:
+    """A group draw: each ``group_name`` and ``team`` once, and the size of the largest group."""
+
+    members: DataFrame
+    largest: int
+
+    @classmethod
+    def from_draw(cls, draw: DataFrame, aliases: TeamAliases) -> Groups:
+        """The groups of a draw whose names are as typed and whose rows may repeat."""
+        members = lookup_table(aliases.resolve(draw, "team").select("group_name", "team").distinct())
+        largest = members.groupBy("group_name").count().agg(F.max("count")).first()[0]
+        return cls(members, largest or 0)
+
+    def with_any_of(self, teams: DataFrame) -> Groups:
+        """Only the groups that hold at least one ``team`` of these rows."""
+        touched = self.members.join(teams, "team", "left_semi")
+        return replace(self, members=lookup_table(self.members.join(touched, "group_name", "left_semi")))
 
-def group_members(draw: DataFrame, aliases: TeamAliases) -> DataFrame:
-    """Each ``group_name`` and ``team`` of a draw once, under the team's final name."""
-    return aliases.resolve(draw, "team").select("group_name", "team").distinct()
-
-
-def assign_fixtures(matches: DataFrame, members: DataFrame) -> DataFrame:
-    """Each group's fixtures among the tournament's matches: the latest meeting of every two members.
-
-    A meeting's groups are searched from whichever team is in fewer, so a team that has many
-    meetings and many groups does not multiply the two.
-    """
-    pair = {"_first": F.least(*TEAM_COLUMNS), "_second": F.greatest(*TEAM_COLUMNS)}
-    meetings = matches.select("match_id", *FIXTURE_COLUMNS).where(F.col("home_team") != F.col("away_team"))
-    meetings = first_rows(meetings.withColumns(pair), list(pair), [F.desc(name) for name in MATCH_ORDER])
-    memberships = members.groupBy("team").count()
-    for team in TEAM_COLUMNS:
-        meetings = meetings.join(memberships.toDF(team, f"_{team}_groups"), team)
-    start_at_home = F.col("_home_team_groups") <= F.col("_away_team_groups")
-    home, away = map(F.col, TEAM_COLUMNS)
-    fixtures = (
-        meetings.withColumn("team", F.when(start_at_home, home).otherwise(away))
-        .join(members, "team")
-        .withColumn("team", F.when(start_at_home, away).otherwise(home))
-        .join(members, ["group_name", "team"], "left_semi")
-    )
-    number = F.row_number().over(Window.partitionBy("group_name").orderBy(*MATCH_ORDER))
-    return fixtures.select("group_name", "match_id", number.alias("fixture_no"), *FIXTURE_COLUMNS)
-
-
-def standings(fixtures: DataFrame, members: DataFrame) -> DataFrame:
-    """Every member's points from its played fixtures, and its position in the group.
-
-    Level teams are separated by ``tie_order``, not goals: the order in which they first appear
-    among the home teams of the fixture list, then among its away teams, and lastly by name.
-    """
-    scored, conceded = F.col("goals_for"), F.col("goals_against")
-    listed = F.when(F.col("match_id").isNotNull(), F.struct("side", *MATCH_ORDER))
-    records = (
-        appearances(fixtures, keep=["group_name"])
-        .unionByName(members, allowMissingColumns=True)
-        .groupBy("group_name", "team")
-        .agg(
-            F.count(scored == conceded).cast("int").alias("played"),
-            F.count_if(scored > conceded).cast("int").alias("wins"),
-            F.count_if(scored == conceded).cast("int").alias("draws"),
-            F.count_if(scored < conceded).cast("int").alias("losses"),
-            F.min(listed).alias("_first_listed"),
+    def fixtures(self, matches: DataFrame) -> DataFrame:
+        """Each group's fixtures among the tournament's matches: the latest meeting of every two members.
+
+        A meeting's groups are searched from whichever team is in fewer, so a team that has many
+        meetings and many groups does not multiply the two.
+        """
+        home, away = map(F.col, TEAM_COLUMNS)
+        pair = {"_first": F.least(home, away), "_second": F.greatest(home, away)}
+        meetings = matches.select("match_id", *FIXTURE_COLUMNS).where(home != away).withColumns(pair)
+        meetings = first_rows(meetings, list(pair), [F.desc(name) for name in MATCH_ORDER])
+        memberships = self.members.groupBy("team").count()
+        for team in TEAM_COLUMNS:
+            meetings = meetings.join(memberships.toDF(team, f"_{team}_groups"), team)
+        start_at_home = F.col("_home_team_groups") <= F.col("_away_team_groups")
+        fixtures = (
+            meetings.withColumn("team", F.when(start_at_home, home).otherwise(away))
+            .join(self.members, "team")
+            .withColumn("team", F.when(start_at_home, away).otherwise(home))
+            .join(self.members, ["group_name", "team"], "left_semi")
         )
-    )
-    group = Window.partitionBy("group_name")
-    return (
-        records.withColumn("points", WIN_POINTS * F.col("wins") + DRAW_POINTS * F.col("draws"))
-        .withColumn("tie_order", F.row_number().over(group.orderBy(F.asc_nulls_last("_first_listed"), "team")))
-        .withColumn("position", F.row_number().over(group.orderBy(F.desc("points"), "tie_order")))
-        .withColumn("qualified", F.col("position") <= QUALIFYING_PLACES)
-        .drop("_first_listed")
-    )
+        numbered = self._numbered(fixtures, MATCH_ORDER, "fixture_no")
+        return numbered.select("group_name", "match_id", "fixture_no", *FIXTURE_COLUMNS)
+
+    def standings(self, fixtures: DataFrame) -> DataFrame:
+        """Every member's points from its played fixtures, and its position in the group.
+
+        Level teams are separated by ``tie_order``, not goals: the order in which they first appear
+        among the home teams of the fixture list, then among its away teams, and lastly by name.
+        """
+        scored, conceded = F.col("goals_for"), F.col("goals_against")
+        counts = {
+            "played": F.count(scored == conceded),
+            "wins": F.count_if(scored > conceded),
+            "draws": F.count_if(scored == conceded),
+            "losses": F.count_if(scored < conceded),
+        }
+        counts["points"] = WIN_POINTS * counts["wins"] + DRAW_POINTS * counts["draws"]
+        listed = F.when(F.col("match_id").isNotNull(), F.struct("side", *MATCH_ORDER))
+        table = (
+            appearances(fixtures, keep=["group_name"])
+            .unionByName(self.members, allowMissingColumns=True)
+            .groupBy("group_name", "team")
+            .agg(*(count.cast("int").alias(name) for name, count in counts.items()), F.min(listed).alias("listed"))
+        )
+        table = self._numbered(table, [F.asc_nulls_last("listed"), "team"], "tie_order")
+        table = self._numbered(table, [F.desc("points"), "tie_order"], "position")
+        qualified = F.col("position") <= QUALIFYING_PLACES
+        return table.select("group_name", "team", *counts, "tie_order", "position", qualified.alias("qualified"))
+
+    def _numbered(self, rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+        if self.largest <= _MAX_MEMBERS_PER_TASK:
+            return rows.withColumn(name, F.row_number().over(Window.partitionBy("group_name").orderBy(*order)))
+        return with_row_number(rows, ["group_name"], order, name).withColumn(name, F.col(name).cast("int"))

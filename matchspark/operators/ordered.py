@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from matchspark.functions.numbers import array_literal
 from matchspark.sources.workspace import lookup_table, materialize
 
 _SLICE, _POSITION = "_slice", "_position"
@@ -32,8 +33,7 @@ def with_position(frame: DataFrame, order: Sequence[Column | str], name: str = "
     # One count per partition is collected.
     sizes = dict(numbered.groupBy(slice_no).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    start = F.lit(list(starts)).cast("array<bigint>")[slice_no]
-    return numbered.withColumn(name, start + row_in_slice)
+    return numbered.withColumn(name, array_literal(starts, "long")[slice_no] + row_in_slice)
 
 
 def with_row_number(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

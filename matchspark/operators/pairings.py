@@ -16,6 +16,7 @@ from matchspark.operators.aliases import TeamAliases
 from matchspark.operators.form import FORM_METRICS
 from matchspark.operators.matches import TEAM_COLUMNS, from_side, with_sides
 from matchspark.operators.ordered import first_rows
+from matchspark.sources.workspace import lookup_table
 
 PAIRING_TEAMS = ("team_a", "team_b")
 NEUTRAL_PROBABILITIES = ("p_draw", "p_a", "p_b")
@@ -75,7 +76,7 @@ def unknown_teams(raw_pairings: DataFrame, matches: DataFrame, aliases: TeamAlia
     """Every side of a pairing, as typed, whose team is missing or appears in none of the matches."""
     typed = F.create_map(F.lit("a"), "team_a", F.lit("b"), "team_b")
     sides = raw_pairings.select("pair_id", F.explode(typed).alias("side", "raw_name"))
-    known = with_sides(matches).select("team").distinct()
+    known = lookup_table(with_sides(matches).select("team").distinct())
     reason = F.when(F.col("team").isNull(), "missing").otherwise("unknown")
     return (
         aliases.resolve(sides.withColumn("team", F.col("raw_name")), "team")

@@ -1,8 +1,10 @@
 """Exact chances of finishing in a group's qualifying places.
 
 Rather than replaying a group thousands of times, every way in which its open fixtures can end is
-weighed by its probability. A row is one possible points table. It branches at each fixture, and
-rows that reach the same table are merged, which also spreads a large group over the cluster.
+weighed by its probability. A row is one possible points table, with a column for each *seat*: the
+teams still in the race, numbered in tie order. The row branches at each fixture. Every few fixtures,
+teams that can no longer qualify are blanked out and equal tables are merged, which keeps the rows
+few and spreads a large group over the cluster.
 """
 
 from __future__ import annotations
@@ -14,18 +16,16 @@ from pyspark.sql import functions as F
 
 from matchspark.conventions import DRAW_POINTS, LOSS_POINTS, OUTCOMES, PROBABILITIES, WIN_POINTS
 from matchspark.errors import InputError
-from matchspark.functions.numbers import sum_or_zero
 from matchspark.functions.outcomes import is_played
 from matchspark.operators.groups import QUALIFYING_PLACES
-from matchspark.operators.matches import from_side, with_sides
-from matchspark.sources.workspace import lookup_table, materialize
+from matchspark.operators.matches import TEAM_COLUMNS, from_side, with_sides
+from matchspark.operators.ordered import first_rows
+from matchspark.sources.workspace import lookup_table
 
 # The possible tables grow exponentially with the open fixtures. Eight teams meeting once have 28.
 MAX_OPEN_FIXTURES = 28
 
-# Tables are merged every few fixtures, except over the last ones, whose branches are only counted.
-_FIXTURES_PER_MERGE = 3
-_UNMERGED_LAST_FIXTURES = 6
+_FIXTURES_PER_MERGE = 5
 
 
 def qualification_chances(
@@ -35,114 +35,126 @@ def qualification_chances(
 
     Args:
         table: One row per ``by`` and ``team``, with its ``points`` so far and its ``tie_order``.
-        open_fixtures: ``by``, both teams and three probabilities that sum to 1; they end independently.
+        open_fixtures: ``by``, both teams and three probabilities that sum to 1. The fixtures end
+            independently. They are read twice.
         by: The columns that identify a group, and the forecaster if there are several.
         places: How many teams qualify.
 
     Raises:
         InputError: If a group has more than :data:`MAX_OPEN_FIXTURES` open fixtures.
     """
-    key = [*by, "team"]
-    open_fixtures = materialize(open_fixtures)
-    seated = materialize(_with_seats(table, open_fixtures, by, places))
-    sizes = seated.groupBy(*by).agg(F.max("_seat").alias("seats"), (F.sum("open_fixtures") / 2).cast("long").alias("fixtures"))
-    seats, fixtures = sizes.agg(F.coalesce(F.max("seats"), F.lit(1)), F.coalesce(F.max("fixtures"), F.lit(0))).first()
+    teams = lookup_table(_with_prospects(table, open_fixtures, by))
+    seated = _seated(teams, by, places)
+    sizes = seated.groupBy(*by).agg(F.count("*").alias("seats"), F.sum("open_fixtures").alias("sides"))
+    seats, sides = sizes.agg(F.max("seats"), F.max("sides")).first()
+    seats, fixtures = seats or 1, (sides or 0) // 2
     if fixtures > MAX_OPEN_FIXTURES:
         raise InputError(f"A group has {fixtures} open fixtures; exact chances need at most {MAX_OPEN_FIXTURES}.")
 
-    points = [f"_points_{seat}" for seat in range(1, seats + 1)]
-    tables = _final_tables(seated, lookup_table(_schedules(open_fixtures, seated, by, seats)), by, points, fixtures)
-    chances = (sum_or_zero(F.when(_teams_ahead(points, index) < places, F.col("_chance"))) for index in range(seats))
-    by_seat = tables.groupBy(*by).agg(F.array(*chances).alias("_chances"))
-    pct = F.least(100 * F.coalesce(F.get("_chances", F.col("_seat") - 1), F.lit(0.0)), F.lit(100.0))
-    rest = [name for name in table.columns if name not in key]
-    return seated.join(by_seat, list(by)).select(*key, *rest, "open_fixtures", "expected_points", pct.alias("qualify_pct"))
+    points = [f"points_{seat}" for seat in range(seats)]
+    schedules = lookup_table(_schedules(open_fixtures, seated, by, seats))
+    start = (F.max(F.when(F.col("seat") == seat, F.col("points"))).alias(name) for seat, name in enumerate(points))
+    tables = seated.groupBy(*by).agg(*start, F.lit(1.0).alias("chance"))
+    # Schedules are played from their ends, so small groups hardly branch before the last merge.
+    for unplayed in reversed(range(0, fixtures, _FIXTURES_PER_MERGE)):
+        tables = _played(tables, schedules, by, points, unplayed)
+        if unplayed:
+            tables = _merged(tables, by, points, places)
+
+    chances = (F.sum(F.when(_qualifies(points, seat, name, places), F.col("chance"))) for seat, name in enumerate(points))
+    by_seat = tables.groupBy(*by).agg(F.array(*chances).alias("chances"))
+    pct = (100 * F.col("chances")[F.col("seat")]).alias("qualify_pct")
+    by_team = seated.join(by_seat, list(by)).select(*by, "team", pct)
+    bounded = F.least(F.coalesce("qualify_pct", F.lit(0.0)), F.lit(100.0))
+    return teams.join(by_team, [*by, "team"], "left").withColumn("qualify_pct", bounded)
 
 
 def chances_by_forecaster(table: DataFrame, fixtures: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Chances before a ball is kicked, by each forecaster whose normalized forecasts cover a whole group."""
     by = ["model", "group_name"]
-    sized = fixtures.withColumn("_fixtures", F.count("*").over(Window.partitionBy("group_name")))
-    forecast = sized.join(forecasts, "match_id").withColumn("_forecasts", F.count("*").over(Window.partitionBy(*by)))
-    covered = materialize(forecast.where(F.col("_forecasts") == F.col("_fixtures")))
-    at_start = table.join(covered.select(*by).distinct(), "group_name").withColumn("points", F.lit(0))
-    return qualification_chances(at_start, covered, by)
+    forecast = lookup_table(fixtures.join(forecasts, "match_id"))
+    covered = forecast.groupBy(*by).count().join(fixtures.groupBy("group_name").count(), ["group_name", "count"])
+    at_start = table.join(covered.select(*by), "group_name").withColumn("points", F.lit(0))
+    return qualification_chances(at_start, forecast, by)
 
 
 def live_chances(table: DataFrame, fixtures: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Chances from the points so far; an open fixture follows the mean normalized forecast, or even odds."""
-    unplayed = fixtures.where(~is_played())
+    unplayed = fixtures.where(~is_played()).join(forecasts, "match_id", "left")
     means = (F.coalesce(F.avg(name), F.lit(1 / len(OUTCOMES))).alias(name) for name in PROBABILITIES)
-    consensus = unplayed.join(forecasts, "match_id", "left").groupBy("group_name", "home_team", "away_team").agg(*means)
-    return qualification_chances(table, consensus)
+    return qualification_chances(table, lookup_table(unplayed.groupBy("group_name", *TEAM_COLUMNS).agg(*means)))
+
+
+def _with_prospects(table: DataFrame, open_fixtures: DataFrame, by: Sequence[str]) -> DataFrame:
+    gain = F.sum(WIN_POINTS * from_side("p_local", "p_away") + DRAW_POINTS * F.col("p_draw")).alias("gain")
+    prospects = with_sides(open_fixtures).groupBy(*by, "team").agg(F.count("*").cast("int").alias("open_fixtures"), gain)
+    teams = table.join(prospects, [*by, "team"], "left").fillna(0, ["open_fixtures", "gain"])
+    return teams.withColumn("expected_points", F.col("points") + F.col("gain")).drop("gain")
 
 
-def _with_seats(table: DataFrame, open_fixtures: DataFrame, by: Sequence[str], places: int) -> DataFrame:
-    """Add ``expected_points`` and number, in tie order, the teams that can still qualify.
+def _seated(teams: DataFrame, by: Sequence[str], places: int) -> DataFrame:
+    """The teams in the race, with their ``seat`` from 0.
 
-    Among teams with nothing left to play only the best ``places`` can, so a group's seats are
-    bounded by its open fixtures however many members it has.
+    Among teams with nothing left to play only the best ``places`` can qualify, so a group's seats
+    are bounded by its open fixtures however many members it has.
     """
-    gain = WIN_POINTS * from_side("p_local", "p_away") + DRAW_POINTS * F.col("p_draw")
-    prospects = with_sides(open_fixtures).groupBy(*by, "team").agg(F.count("*").cast("int").alias("open_fixtures"), F.sum(gain).alias("_gain"))
-    teams = table.join(prospects, [*by, "team"], "left").fillna(0, ["open_fixtures", "_gain"])
-    group, still_plays = Window.partitionBy(*by), F.col("open_fixtures") > 0
-    place_among_finished = F.row_number().over(group.orderBy(still_plays, F.desc("points"), "tie_order"))
-    return (
-        teams.withColumn("_contends", still_plays | (place_among_finished <= places))
-        .withColumn("_seat", F.when(F.col("_contends"), F.count_if("_contends").over(group.orderBy("tie_order"))))
-        .withColumns({"_seat": F.col("_seat").cast("int"), "expected_points": F.col("points") + F.col("_gain")})
-    )
+    still_plays = F.col("open_fixtures") > 0
+    best_finished = first_rows(teams.where(~still_plays), by, [F.desc("points"), "tie_order"], places)
+    seat = F.row_number().over(Window.partitionBy(*by).orderBy("tie_order")) - 1
+    return teams.where(still_plays).union(best_finished).withColumn("seat", seat)
 
 
 def _schedules(open_fixtures: DataFrame, seated: DataFrame, by: Sequence[str], seats: int) -> DataFrame:
-    """Each group's open fixtures as one array; a fixture is the ``chance`` and ``gains`` of each outcome."""
+    """Each group's open fixtures as an array. A fixture has three endings: a chance and each seat's gain."""
     for side in ("home", "away"):
-        seating = seated.select(*by, F.col("team").alias(f"{side}_team"), F.col("_seat").alias(f"{side}_seat"))
+        seating = seated.select(*by, "team", "seat").toDF(*by, f"{side}_team", side)
         open_fixtures = open_fixtures.join(seating, [*by, f"{side}_team"])
 
     def ending(chance: str, home_points: int, away_points: int) -> Column:
-        gains = F.transform(
-            F.sequence(F.lit(1), F.lit(seats)),
-            lambda seat: F.when(seat == F.col("home_seat"), home_points).when(seat == F.col("away_seat"), away_points),
-        )
-        return F.struct(F.col(chance).alias("chance"), gains.alias("gains"))
+        def gain(seat: Column) -> Column:
+            return F.when(seat == F.col("home"), home_points).when(seat == F.col("away"), away_points).otherwise(0)
+
+        return F.struct(F.col(chance).alias("odds"), F.transform(F.lit(list(range(seats))), gain).alias("gains"))
 
     endings = F.array(
         ending("p_draw", DRAW_POINTS, DRAW_POINTS),
         ending("p_local", WIN_POINTS, LOSS_POINTS),
         ending("p_away", LOSS_POINTS, WIN_POINTS),
     )
-    fixture = F.struct(F.least("home_seat", "away_seat"), F.greatest("home_seat", "away_seat"), endings.alias("endings"))
-    return open_fixtures.groupBy(*by).agg(F.sort_array(F.collect_list(fixture))["endings"].alias("_schedule"))
+    # Seat by seat, since a team can be ruled out soonest once its own fixtures are over.
+    fixture = F.struct(F.sort_array(F.array("home", "away")).alias("seats"), endings.alias("endings"))
+    return open_fixtures.groupBy(*by).agg(F.sort_array(F.collect_list(fixture), asc=False).alias("schedule"))
 
 
-def _final_tables(
-    seated: DataFrame, schedules: DataFrame, by: Sequence[str], points: Sequence[str], fixtures: int
-) -> DataFrame:
-    """Every points table that a group can end with, one column per seat, with its ``_chance``.
+def _played(tables: DataFrame, schedules: DataFrame, by: Sequence[str], points: Sequence[str], unplayed: int) -> DataFrame:
+    """Branch at the next few fixtures, leaving the schedule's first ``unplayed``.
 
-    Fixtures are taken from the highest index down, so small groups only branch after the last merge.
+    ``to_play`` says how many of those each seat has. A group with no fixture left passes unchanged.
     """
-    tasks = seated.sparkSession.sparkContext.defaultParallelism
-    start = (F.max(F.when(F.col("_seat") == seat, F.col("points"))).alias(name) for seat, name in enumerate(points, 1))
-    tables = seated.groupBy(*by).agg(*start, F.lit(1.0).alias("_chance"))
-    # A group with fewer fixtures has no ending at this index, and passes unchanged.
-    after = {name: F.col(name) + F.coalesce(F.col("_ending.gains")[index], F.lit(0)) for index, name in enumerate(points)}
-    after["_chance"] = F.col("_chance") * F.coalesce("_ending.chance", F.lit(1.0))
-    merge_points = range(_UNMERGED_LAST_FIXTURES, fixtures - _FIXTURES_PER_MERGE + 1, _FIXTURES_PER_MERGE)
-    for left in range(fixtures, 0, -1):
-        if left in merge_points:
-            tables = tables.groupBy(*by, *points).agg(F.sum("_chance").alias("_chance"))
-        if left in merge_points or left == fixtures:
-            # Few bytes are about to become many rows, so the tasks must not be sized by bytes.
-            tables = tables.join(schedules, list(by), "left").repartition(tasks)
-        tables = tables.withColumn("_ending", F.explode_outer(F.get("_schedule", left - 1))).withColumns(after)
+    waiting = F.flatten(F.slice("schedule.seats", 1, unplayed))
+    to_play = F.transform(F.lit(list(range(len(points)))), lambda seat: F.size(waiting) - F.size(F.array_remove(waiting, seat)))
+    due = F.slice("schedule.endings", unplayed + 1, _FIXTURES_PER_MERGE)
+    tables = tables.join(schedules.select(*by, due.alias("due"), to_play.alias("to_play")), list(by), "left")
+    # Few bytes are about to become many rows, so the tasks must not be sized by bytes.
+    tables = tables.repartition(tables.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*by, *points))
+    after = {name: F.expr(f"{name} + coalesce(ending.gains[{seat}], 0)") for seat, name in enumerate(points)}
+    after["chance"] = F.expr("chance * coalesce(ending.odds, 1)")
+    for index in range(_FIXTURES_PER_MERGE):
+        tables = tables.withColumn("ending", F.explode_outer(F.get("due", index))).withColumns(after)
     return tables
 
 
-def _teams_ahead(points: Sequence[str], index: int) -> Column:
-    """How many seats finish above this one. Seats are in tie order, and empty ones are null."""
-    own = F.col(points[index])
-    ahead = [F.col(name) >= own for name in points[:index]] + [F.col(name) > own for name in points[index + 1 :]]
-    return sum((F.when(is_ahead, 1).otherwise(0) for is_ahead in ahead), F.lit(0))
+def _merged(tables: DataFrame, by: Sequence[str], points: Sequence[str], places: int) -> DataFrame:
+    """Blank the seats that would fall short even by winning all they have left, and add up equal tables."""
+    in_the_race = (
+        F.when(_qualifies(points, seat, f"{name} + {WIN_POINTS} * to_play[{seat}]", places), F.col(name)).alias(name)
+        for seat, name in enumerate(points)
+    )
+    return tables.groupBy(*by, *in_the_race).agg(F.sum("chance").alias("chance"))
+
+
+def _qualifies(points: Sequence[str], seat: int, total: str, places: int) -> Column:
+    """Whether a seat that is not blank would qualify with this SQL ``total``; lower seats win ties."""
+    ahead = [f"{name} >= {total}" for name in points[:seat]] + [f"{name} > {total}" for name in points[seat + 1 :]]
+    teams_ahead = " + ".join(f"if({condition}, 1, 0)" for condition in ahead) or "0"
+    return F.expr(f"{points[seat]} IS NOT NULL AND {teams_ahead} < {places}")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchspark.functions.numbers import array_literal
 from matchspark.operators.ordered import with_running_totals
 
 # The sketch's rank error is at most the number of rows divided by this.
@@ -34,7 +35,7 @@ def exact_bin_edges(frame: DataFrame, columns: Sequence[str], bins: int) -> dict
 
 def approximate_bin_edges(frame: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     """The ``edge`` near each ``k / bins`` quantile of each ``feature``, from one pass without a sort."""
-    fractions = [k / bins for k in range(1, bins)]
+    fractions = array_literal(k / bins for k in range(1, bins))
     sketches = (
         F.struct(
             F.lit(name).alias("feature"),

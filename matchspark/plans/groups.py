@@ -6,24 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchspark.conventions import TOURNAMENT_START
 from matchspark.operators.forecasts import normalized_forecasts
-from matchspark.operators.groups import assign_fixtures, group_members, standings
+from matchspark.operators.groups import Groups
 from matchspark.operators.matches import resolved_matches
 from matchspark.operators.qualification import chances_by_forecaster, live_chances
 from matchspark.plans import folder
 from matchspark.sources.schemas import FORECAST_LOG, TEAM_GROUPS
 from matchspark.sources.tables import load
-from matchspark.sources.workspace import lookup_table, materialize
+from matchspark.sources.workspace import lookup_table
 
 
 def group_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's numbered fixtures: the latest meeting of every two members since May 2026."""
-    fixtures, _ = _fixtures_and_members(spark, data_dir)
+    _, fixtures = _groups_and_fixtures(spark, data_dir)
     return fixtures
 
 
 def group_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points table of every group from the results so far."""
-    return standings(*_fixtures_and_members(spark, data_dir))
+    groups, fixtures = _groups_and_fixtures(spark, data_dir)
+    return groups.standings(fixtures)
 
 
 def qualification_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +39,14 @@ def live_qualification_probabilities(spark: SparkSession, data_dir: str) -> Data
     return chances.select("group_name", "team", "points", "expected_points", "qualify_pct")
 
 
-def _fixtures_and_members(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _groups_and_fixtures(spark: SparkSession, data_dir: str) -> tuple[Groups, DataFrame]:
     aliases = folder.aliases(spark, data_dir)
-    members = group_members(load(spark, data_dir, TEAM_GROUPS), aliases)
-    return assign_fixtures(resolved_matches(folder.results(spark, data_dir), aliases, TOURNAMENT_START), members), members
+    groups = Groups.from_draw(load(spark, data_dir, TEAM_GROUPS), aliases)
+    return groups, groups.fixtures(resolved_matches(folder.results(spark, data_dir), aliases, TOURNAMENT_START))
 
 
 def _table_fixtures_and_forecasts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    fixtures, members = _fixtures_and_members(spark, data_dir)
-    fixtures = materialize(fixtures)
-    log = load(spark, data_dir, FORECAST_LOG).join(lookup_table(fixtures.select("match_id")), "match_id", "left_semi")
-    return standings(fixtures, members), fixtures, normalized_forecasts(log)
+    groups, fixtures = _groups_and_fixtures(spark, data_dir)
+    fixtures = lookup_table(fixtures)
+    log = load(spark, data_dir, FORECAST_LOG).join(fixtures, "match_id", "left_semi")
+    return groups.standings(fixtures), fixtures, normalized_forecasts(log)

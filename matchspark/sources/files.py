@@ -14,8 +14,7 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at this path, or matches it as a pattern."""
-    file_system, location = _locate(spark, path)
-    return bool(file_system.globStatus(location))
+    return count_files(spark, path) > 0
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -32,7 +31,19 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def count_files(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a pattern."""
+    file_system, location = _locate(spark, pattern)
+    return len(file_system.globStatus(location) or ())
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which either exists or does not; fails if it is already there."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller has made in this run, under a unique name."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

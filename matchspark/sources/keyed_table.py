@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,8 +22,8 @@ class KeyedTable:
 
     An upsert writes only the changed rows, to a folder of its own, and then creates a marker in
     ``_commits``. Readers go by the markers, so a job that stops midway leaves the old table. Every
-    ``max_change_sets`` upserts are folded into a new snapshot; folders older than the newest
-    snapshot are no longer read and may be expired. There must be one writer at a time.
+    ``max_change_sets`` upserts are folded into a new snapshot, and what this object wrote before
+    the previous snapshot is then deleted. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_change_sets: int = 16):
@@ -30,6 +31,7 @@ class KeyedTable:
         self._path = path
         self._key = list(key)
         self._max_change_sets = max_change_sets
+        self._own_commits: deque[str] = deque()
 
     def version(self) -> int:
         """The number of the last upsert; -1 before the first."""
@@ -41,7 +43,7 @@ class KeyedTable:
         return self.version() >= 0
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later upserts do not change the returned frame."""
+        """The table as it is now. The returned frame stays so for the next ``max_change_sets`` upserts."""
         commits = self._live_commits()
         if not commits:
             raise InputError(f"No stored table at {self._path}.")
@@ -75,13 +77,22 @@ class KeyedTable:
             deletions = deleted_keys.select(*self._key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         self._commit(changes.withColumn(_VERSION, F.lit(version).cast("long")), version, _CHANGES)
-        if len(self._live_commits()) > self._max_change_sets:
+        live = self._live_commits()
+        if len(live) > self._max_change_sets:
             self._commit(self.read(), version, _SNAPSHOT)
+            self._remove_own_commits(before=live[0])
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._path}/{name}")
         files.create_marker(self._spark, f"{self._path}/_commits/{name}")
+        self._own_commits.append(name)
+
+    def _remove_own_commits(self, before: str) -> None:
+        while self._own_commits[0] < before:
+            name = self._own_commits.popleft()
+            files.remove_own(self._spark, f"{self._path}/_commits/{name}")
+            files.remove_own(self._spark, f"{self._path}/{name}")
 
     def _live_commits(self) -> list[str]:
         """The newest snapshot and the change sets after it, oldest first."""

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,13 @@ from matchspark.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The largest Parquet size at which a lookup table is sent to every executor.
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+# The largest uncompressed size at which a lookup table is sent to every executor.
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+
+# Without compression or dictionaries, a table's size on disk tells its size in memory.
+_PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
+
+_scoped_lookups: ContextVar[list[str]] = ContextVar("scoped_lookups")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,6 +68,20 @@ def lookup_table(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_folder(spark, "lookup")
-    frame.write.parquet(path)
+    frame.write.options(**_PLAIN_PARQUET).parquet(path)
+    _scoped_lookups.get([]).append(path)
     stored = spark.read.schema(frame.schema).parquet(path)
     return F.broadcast(stored) if files.size_in_bytes(spark, path) <= BROADCAST_LIMIT_BYTES else stored
+
+
+@contextmanager
+def temporary_lookups(spark: SparkSession) -> Iterator[None]:
+    """Delete the lookup tables made in this block when it ends, so that a stream leaves no trail."""
+    paths: list[str] = []
+    token = _scoped_lookups.set(paths)
+    try:
+        yield
+    finally:
+        _scoped_lookups.reset(token)
+        for path in paths:
+            files.remove_own(spark, path)

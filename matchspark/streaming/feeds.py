@@ -15,10 +15,12 @@ from matchspark.sources import files
 from matchspark.sources.keyed_table import KeyedTable
 from matchspark.sources.schemas import TableSchema
 from matchspark.sources.tables import read_table
-from matchspark.sources.workspace import new_folder
+from matchspark.sources.workspace import new_folder, temporary_lookups
 
 REPLAY_BATCHES = 3
 
+_MIN_FILE_BYTES = 512 * 1024
+
 # State is never expired, so it is kept on disk and only its changes are checkpointed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,10 +52,11 @@ class Feed:
         A folder of enough files is read in place. Anything else is first cut into files.
         """
         table = read_table(spark, path, schema)
-        if len(_data_files(spark, path)) < batches:
+        if _count_deliveries(spark, path) < batches:
+            tasks = min(spark.sparkContext.defaultParallelism, 1 + files.size_in_bytes(spark, path) // _MIN_FILE_BYTES)
             path = new_folder(spark, "feed")
-            table.repartition(batches * table.rdd.getNumPartitions() or batches).write.parquet(path)
-        return cls(path, math.ceil(len(_data_files(spark, path)) / batches))
+            table.repartition(batches * tasks).write.parquet(path)
+        return cls(path, math.ceil(_count_deliveries(spark, path) / batches))
 
     def read(self, spark: SparkSession, schema: TableSchema) -> DataFrame:
         """The stream of the feed's rows, with the declared schema."""
@@ -64,7 +67,12 @@ class Feed:
 
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str) -> StreamingQuery:
         """Pass every batch and its number to ``handle``, which may see its last batch again after a stop."""
-        writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+
+        def handle_and_tidy_up(batch: DataFrame, batch_no: int) -> None:
+            with temporary_lookups(batch.sparkSession):
+                handle(batch, batch_no)
+
+        writer = rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy_up)
         with _default_settings(rows.sparkSession, _STATE_SETTINGS):
             return self._start(writer, f"{output_dir}/progress")
 
@@ -81,8 +89,8 @@ class Feed:
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def _data_files(spark: SparkSession, path: str) -> list[str]:
-    return [name for name in files.list_names(spark, path) if name.endswith(".parquet")]
+def _count_deliveries(spark: SparkSession, path: str) -> int:
+    return files.count_files(spark, f"{path}/*.parquet")
 
 
 @contextmanager

@@ -9,14 +9,14 @@ from matchspark.conventions import TOURNAMENT_START
 from matchspark.functions.outcomes import is_played
 from matchspark.jobs.inputs import read_aliases, read_results
 from matchspark.operators.form import FORM_LENGTH, FORM_METRICS, FORM_VALUES
-from matchspark.operators.groups import assign_fixtures, group_members, standings
+from matchspark.operators.groups import Groups
 from matchspark.operators.matches import APPEARANCE_ORDER, appearances, clean_text, in_period, resolved_matches, with_sides
 from matchspark.operators.ordered import first_rows
 from matchspark.operators.updates import UPDATE_ORDER, as_versions, current_matches, newer_versions
 from matchspark.sources.keyed_table import KeyedTable
 from matchspark.sources.schemas import MATCH_DETAILS, MATCH_RESULTS, RESULT_UPDATES, TEAM_GROUPS
 from matchspark.sources.tables import read_table, union_all
-from matchspark.sources.workspace import materialize
+from matchspark.sources.workspace import lookup_table
 from matchspark.streaming.feeds import Feed, RunningJob
 
 
@@ -69,7 +69,7 @@ def track_group_standings(
 ) -> RunningJob:
     """Keep the group tables current as updates to the results arrive; only touched groups are redone."""
     aliases = read_aliases(spark, aliases_path)
-    members = materialize(group_members(read_table(spark, groups_path, TEAM_GROUPS), aliases))
+    groups = Groups.from_draw(read_table(spark, groups_path, TEAM_GROUPS), aliases)
     versions = KeyedTable(spark, f"{output_dir}/matches", ["match_id"])
     table = KeyedTable(spark, f"{output_dir}/table", ["group_name", "team"])
 
@@ -78,17 +78,16 @@ def track_group_standings(
 
     def merge(updates: DataFrame, _: int) -> None:
         before = versions.read()
-        changes = materialize(newer_versions(before, updates))
+        changes = lookup_table(newer_versions(before, updates))
         old_and_new = before.join(changes, "match_id", "left_semi").unionByName(changes)
-        touched = members.join(with_sides(tournament(old_and_new)), "team", "left_semi")
-        redone = materialize(members.join(touched, "group_name", "left_semi"))
+        touched = groups.with_any_of(with_sides(tournament(old_and_new)))
         after = before.join(changes, "match_id", "left_anti").unionByName(changes)
         # The matches are stored last: until then, a batch that is seen again finds the same changes.
-        table.upsert(standings(assign_fixtures(tournament(after), redone), redone))
+        table.upsert(touched.standings(touched.fixtures(tournament(after))))
         versions.upsert(changes)
 
     if not versions.exists():
         initial = as_versions(in_period(read_results(spark, results_path), TOURNAMENT_START))
-        table.upsert(standings(assign_fixtures(tournament(initial), members), members))
+        table.upsert(groups.standings(groups.fixtures(tournament(initial))))
         versions.upsert(initial)
     return RunningJob((feed.for_each_batch(feed.read(spark, RESULT_UPDATES), merge, output_dir),), table.read)

@@ -7,6 +7,9 @@ import pytest
 
 from matchspark.errors import InputError
 from matchspark.operators.qualification import qualification_chances
+from matchspark.plans.groups import group_standings
+from matchspark.plans.groups_sql import GROUP_STANDINGS
+from tests.sql_check import assert_matches_sql
 
 TABLE = "group_name string, team string, points int, tie_order int"
 FIXTURES = "group_name string, home_team string, away_team string, p_draw double, p_local double, p_away double"
@@ -51,6 +54,12 @@ def test_groups_of_many_shapes(spark, places):
         np.testing.assert_allclose(computed[name], counted(points, fixtures, places), atol=1e-9, err_msg=name)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_groups_too_large_for_one_task_get_the_same_tables(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("matchspark.operators.groups._MAX_MEMBERS_PER_TASK", 2)
+    assert_matches_sql(group_standings(spark, awkward_dir), GROUP_STANDINGS, awkward_dir)
+
+
 def test_a_group_too_open_to_solve_stops_with_a_message(spark):
     league = ([0] * 9, [(*pair, [0.2, 0.4, 0.4]) for pair in combinations(range(9), 2)])
     with pytest.raises(InputError, match="36 open fixtures"):

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from matchspark.errors import InputError
-from matchspark.sources import workspace
+from matchspark.sources import files, workspace
 from matchspark.sources.csv_files import read_csv, write_csv
 from matchspark.sources.keyed_table import KeyedTable
 from matchspark.sources.schemas import LONG, MATCH_RESULTS, PAIRINGS, STRING, TEAM_RANKINGS, TableSchema
@@ -86,6 +86,13 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, configure, mo
     assert "BroadcastHashJoin" not in plan()
 
 
+def test_only_the_lookup_tables_of_a_temporary_block_are_deleted(spark):
+    kept = workspace.lookup_table(spark.range(5))
+    with workspace.temporary_lookups(spark):
+        paths = workspace.lookup_table(kept).inputFiles()
+    assert kept.count() == 5 and paths and not any(files.exists(spark, path) for path in paths)
+
+
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
@@ -95,13 +102,15 @@ class TestKeyedTable:
     def rows(spark, values):
         return spark.createDataFrame(list(values.items()), "id int, value string")
 
-    def test_upserts_and_deletions_survive_being_folded_into_snapshots(self, spark, table):
+    def test_upserts_and_deletions_survive_being_folded_into_snapshots(self, spark, table, tmp_path):
         expected = {}
         for step in range(8):
             changes, deleted = {step: "new", step // 2: f"set at {step}"}, {step - 1: None} if step > 2 else {}
             table.upsert(self.rows(spark, changes), deleted_keys=self.rows(spark, deleted))
             expected = {key: value for key, value in (expected | changes).items() if key not in deleted}
             assert sorted(table.read().collect()) == sorted(expected.items())
+        kept_versions = [int(path.name.split("-")[0]) for path in (tmp_path / "table").glob("0*")]
+        assert sorted(kept_versions) == [3, 4, 5, 6, 6, 7]
 
     def test_a_failed_upsert_leaves_the_old_table(self, spark, table):
         table.upsert(self.rows(spark, {1: "old"}))
