@@ -67,7 +67,9 @@ def histogram(forecasts: DataFrame, by: Sequence[str], bins: int = HISTOGRAM_BIN
     )
 
 
-def density(forecasts: DataFrame, by: Sequence[str], points: int = DENSITY_POINTS, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def density(
+    forecasts: DataFrame, by: Sequence[str], points: int = DENSITY_POINTS, bins: int = HISTOGRAM_BINS
+) -> DataFrame:
     """A Gaussian kernel density of the residuals, scaled to overlay a :func:`histogram` of ``bins``.
 
     The bandwidth follows Scott's rule. Residuals are pooled in narrow cells first, so the kernel is
@@ -97,7 +99,8 @@ def density(forecasts: DataFrame, by: Sequence[str], points: int = DENSITY_POINT
     reached = cells.withColumn("point", F.explode(F.sequence(first.cast("int"), last.cast("int")))).select(
         *curves.columns, "point", (F.col("n") * kernel).alias("mass")
     )
-    grid = curves.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), F.lit(0.0).alias("mass"))
+    every_point = F.explode(F.sequence(F.lit(0), F.lit(points - 1)))
+    grid = curves.select("*", every_point.alias("point"), F.lit(0.0).alias("mass"))
     return (
         reached.unionByName(grid)
         .groupBy(*curves.columns, "point")

@@ -128,11 +128,9 @@ def forecast_groups(
     scored = model.score(groups.fixtures(tournament).join(tournament.select("match_id", *FEATURES), "match_id"))
     fixtures = write_table(scored, f"{report_dir}/fixtures")
     at_start = groups.standings(fixtures).withColumn("points", F.lit(0))
-    chances = materialize(
-        qualification_chances(at_start, fixtures).select(
-            "group_name", "team", F.col("open_fixtures").alias("fixtures"), "tie_order", "expected_points", "qualify_pct"
-        )
-    )
+    forecast = qualification_chances(at_start, fixtures).withColumnRenamed("open_fixtures", "fixtures")
+    columns = ["group_name", "team", "fixtures", "tie_order", "expected_points", "qualify_pct"]
+    chances = materialize(forecast.select(columns))
     write_reports(
         report_dir,
         chances=chances.orderBy("group_name", F.desc("qualify_pct"), "tie_order"),

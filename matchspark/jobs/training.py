@@ -114,7 +114,8 @@ def evaluate_draw_rule(
     """Compare an unweighted model's likeliest classes with the rule that calls close matches draws."""
     train, test = temporal_split(usable_rows(read_features(spark, features_path)), cutoff, end)
     scored = predict(fit_outcome_model(train, settings), test, "match_id", "result")
-    predictions = write_table(scored.withColumn("predicted_by_rule", draw_margin_outcome(margin)), f"{report_dir}/predictions")
+    decided = scored.withColumn("predicted_by_rule", draw_margin_outcome(margin))
+    predictions = write_table(decided, f"{report_dir}/predictions")
     decisions = classification.by_rule(predictions, [], ["predicted", "predicted_by_rule"])
     write_reports(report_dir, **classification_reports(decisions, ["rule"], classification.SCOREBOARD_ORDER))
     return predictions
@@ -140,11 +141,13 @@ def compare_models(
         predict(model, test, "match_id", "result").withColumn("model", F.lit(name))
         for name, model in zip(candidates, models)
     )
-    predictions = write_table(scored.withColumn("margin_12", draw_margin_outcome(NARROW_DRAW_MARGIN)), f"{report_dir}/predictions")
+    decided = scored.withColumn("margin_12", draw_margin_outcome(NARROW_DRAW_MARGIN))
+    predictions = write_table(decided, f"{report_dir}/predictions")
     sizes = class_sizes(train)
     commonest = min(sizes, key=lambda code: (-sizes[code], code))
     majority = F.avg((F.col("result") == commonest).cast("double")).alias("majority_accuracy")
-    leaderboard = classification.ranked_by_accuracy(classification.forecast_scores(predictions, ["model"], majority)).select(
+    scores = classification.forecast_scores(predictions, ["model"], majority)
+    leaderboard = classification.ranked_by_accuracy(scores).select(
         "model",
         F.lit(sum(sizes.values())).cast("long").alias("n_train"),
         F.col("n").alias("n_test"),

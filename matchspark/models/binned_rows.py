@@ -98,7 +98,11 @@ class BinnedRows:
         if len(self._unapplied) < _STAGES_PER_REFRESH:
             return None
         outdated, stages = self._blocks, self._unapplied
-        self._blocks = outdated.mapInArrow(lambda batches: map(_pack, _unpack(batches, stages)), _BLOCK_SCHEMA).persist()
+
+        def apply_stages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(_pack, _unpack(batches, stages))
+
+        self._blocks = outdated.mapInArrow(apply_stages, _BLOCK_SCHEMA).persist()
         self._unapplied = []
         return outdated
 

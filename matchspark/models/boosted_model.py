@@ -62,7 +62,11 @@ class BoostedModel:
         return (
             spark.createDataFrame(gains, "feature string, gain double")
             .groupBy("feature")
-            .agg(F.lit(self.training_rows).cast("long").alias("n_train"), F.count("gain").alias("splits"), sum_or_zero("gain").alias("gain"))
+            .agg(
+                F.lit(self.training_rows).cast("long").alias("n_train"),
+                F.count("gain").alias("splits"),
+                sum_or_zero("gain").alias("gain"),
+            )
             .withColumn("gain_share", ratio_or_zero("gain", F.sum("gain").over(Window.partitionBy())))
             .withColumn("position", F.row_number().over(Window.orderBy(F.desc("splits"), "feature")))
             .drop("gain")

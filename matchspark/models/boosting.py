@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +57,10 @@ PRODUCTION = BoostingSettings()
 
 
 def fit_outcome_model(
-    train: DataFrame, settings: BoostingSettings = PRODUCTION, balanced: bool = False, features: Sequence[str] = FEATURES
+    train: DataFrame,
+    settings: BoostingSettings = PRODUCTION,
+    balanced: bool = False,
+    features: Sequence[str] = FEATURES,
 ) -> BoostedModel:
     """Fit the three outcome probabilities to ``result``; with ``balanced``, all classes weigh the same.
 
@@ -76,7 +80,8 @@ def fit_goal_model(
     """Fit both sides' expected goals with Poisson loss. The two sets of trees share their scans."""
     scores = ["home_score", "away_score"]
     count, *means = train.agg(F.count("*"), *map(F.avg, scores)).first()
-    return _boost(train, require_training_rows(count), features, scores, dict(zip(EXPECTED_GOALS, means)), PoissonLoss(), settings)
+    mean_goals = dict(zip(EXPECTED_GOALS, means))
+    return _boost(train, require_training_rows(count), features, scores, mean_goals, PoissonLoss(), settings)
 
 
 def _boost(
@@ -91,15 +96,15 @@ def _boost(
     edges_by_feature = exact_bin_edges(train, features, VALUE_BINS)
     edges = [edges_by_feature[name] for name in features]
     baseline = [math.log(max(mean, _TINY)) for mean in output_means.values()]
+    deepen = partial(Tree.deepened, min_leaf_rows=settings.min_leaf_rows, learning_rate=settings.learning_rate)
+    # A stage is one tree per output. The growing stages are listed deepest first.
     finished, growing = [], []
     with BinnedRows(train.select(feature_values([*features, *targets])), count, edges, baseline) as rows:
         while len(finished) < settings.iterations:
             if len(finished) + len(growing) < settings.iterations:
                 growing.append([Tree()] * len(baseline))
-            growing = [
-                [tree.deepened(sums, settings.min_leaf_rows, settings.learning_rate) for tree, sums in zip(stage, by_output)]
-                for stage, by_output in zip(growing, rows.histograms(loss, growing))
-            ]
+            histograms = rows.histograms(loss, growing)
+            growing = [list(map(deepen, stage, by_output)) for stage, by_output in zip(growing, histograms)]
             if growing[0][0].depth == settings.depth:
                 finished.append(growing.pop(0))
                 rows.add_stage(finished[-1])

@@ -20,7 +20,10 @@ _MIN_LEAF_HESSIAN = 1e-3
 
 def to_bins(columns: Sequence[np.ndarray], edges: Sequence[Sequence[float]]) -> np.ndarray:
     """One byte per feature and row. A value equal to an edge falls below it, and NaN is missing."""
-    binned = [np.where(np.isnan(values), MISSING_BIN, np.searchsorted(cuts, values)) for values, cuts in zip(columns, edges)]
+    binned = [
+        np.where(np.isnan(values), MISSING_BIN, np.searchsorted(own_edges, values))
+        for values, own_edges in zip(columns, edges)
+    ]
     return np.array(binned, dtype=np.uint8)
 
 
@@ -71,7 +74,8 @@ class Tree(NamedTuple):
         for histogram in histograms:
             split, children = _best_split(histogram, min_leaf_rows)
             splits.append(split)
-            values += [float(-learning_rate * sums[GRADIENT] / max(sums[HESSIAN], _MIN_LEAF_HESSIAN)) for sums in children]
+            for sums in children:
+                values.append(float(-learning_rate * sums[GRADIENT] / max(sums[HESSIAN], _MIN_LEAF_HESSIAN)))
         return Tree((*self.splits, *splits), tuple(values))
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchspark.errors import InputError
+from matchspark.functions.outcomes import is_played
 from matchspark.operators.matches import APPEARANCE_ORDER, appearances, attach_to_sides, with_differences
 from matchspark.operators.ordered import first_rows, with_position, with_previous, with_rolling_means
+from matchspark.sources.tables import union_all
 
 FORM_LENGTH = 3
 LONG_FORM_LENGTH = 30
@@ -55,6 +57,28 @@ def with_form(matches: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
     return with_differences(attach_to_sides(matches, daily_form(matches, length)), FORM_METRICS)
 
 
+def current_form(matches: DataFrame, earlier: DataFrame | None = None, length: int = FORM_LENGTH) -> DataFrame:
+    """The form of these matches' teams over their last ``length`` played matches, the newest included.
+
+    A row keeps those appearances in ``recent``, so the result for ``earlier`` deliveries can be
+    carried forward, whichever days the new matches fall on.
+    """
+    arrived = appearances(matches.where(is_played()))
+    counts = arrived.groupBy("team").agg(F.count("*").alias("played"))
+    newest = first_rows(arrived, ["team"], [F.desc(name) for name in APPEARANCE_ORDER], length)
+    parts = [counts, newest.select("team", F.array(F.struct(*APPEARANCE_ORDER, *FORM_VALUES)).alias("recent"))]
+    if earlier is not None:
+        parts.append(earlier.join(counts, "team", "left_semi"))
+    latest = F.slice(F.sort_array(F.flatten(F.collect_list("recent")), asc=False), 1, length)
+    teams = union_all(parts).groupBy("team").agg(F.sum("played").alias("played"), latest.alias("recent"))
+    recent = F.col("recent")
+    means = {
+        metric: F.aggregate(recent[name], F.lit(0.0), lambda total, value: total + value) / F.size(recent)
+        for metric, name in zip(FORM_METRICS, FORM_VALUES)
+    }
+    return teams.withColumns({"last_date": recent[0]["date"], **means})
+
+
 def match_log(matches: DataFrame) -> DataFrame:
     """Every appearance, numbered per team, with the goals and points of the team's previous one."""
     log = appearances(matches)
@@ -69,7 +93,8 @@ def legacy_form(matches: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
     The previous values are each team's own, but their rolling mean runs over all appearances in
     date order and so mixes teams.
     """
-    log = with_previous(appearances(matches).drop("opponent"), ["team"], APPEARANCE_ORDER, FORM_VALUES).drop(*FORM_VALUES)
+    sides = appearances(matches).drop("opponent")
+    log = with_previous(sides, ["team"], APPEARANCE_ORDER, FORM_VALUES).drop(*FORM_VALUES)
     means = {metric: f"prev_{name}" for metric, name in zip(FORM_METRICS, FORM_VALUES)}
     rolled = with_rolling_means(with_position(log, APPEARANCE_ORDER), means, length)
     return rolled.select("match_id", "side", "date", "team", "position", *FORM_METRICS)

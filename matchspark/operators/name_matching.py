@@ -35,7 +35,11 @@ _RESULTS = "results"
 
 
 def suggest_aliases(
-    matches: DataFrame, rankings: DataFrame, elo: DataFrame, aliases: TeamAliases, min_similarity: float = MIN_SIMILARITY
+    matches: DataFrame,
+    rankings: DataFrame,
+    elo: DataFrame,
+    aliases: TeamAliases,
+    min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
     """Entries to add to the alias table, or to replace in it, from the raw tables.
 
@@ -47,10 +51,8 @@ def suggest_aliases(
     known = names.where(F.col("source") != _RESULTS)
     teams = aliases.with_lookup_names(names.where(F.col("source") == _RESULTS).drop("source"), "team")
     looked_up = F.create_map(F.lit(RANKING_STAGE), "ranking_name", F.lit(ELO_STAGE), "final_name")
-    targets = known.select("source", F.col("team").alias("target"), F.col("key").alias("target_key"), F.col("n").alias("entries"))
-    lookups = materialize(
-        teams.select("*", F.explode(looked_up).alias("source", "target")).join(targets, ["source", "target"], "left")
-    )
+    asked = teams.select("*", F.explode(looked_up).alias("source", "target"))
+    lookups = materialize(asked.join(_as_targets(known), ["source", "target"], "left"))
     links = _best_links(lookups, known, min_similarity)
     return _entries(lookups.join(links, ["source", "key"], "left"), aliases)
 
@@ -75,12 +77,15 @@ def _names(matches: DataFrame, rankings: DataFrame, elo: DataFrame) -> DataFrame
     )
 
 
+def _as_targets(known: DataFrame) -> DataFrame:
+    """Source names as a lookup finds them, with the number of ``entries`` that each has."""
+    return known.select("source", "team", "key", "n").toDF("source", "target", "target_key", "entries")
+
+
 def _best_links(lookups: DataFrame, known: DataFrame, min_similarity: float) -> DataFrame:
     """For each source and ``key`` of the results, the source name that it most likely means."""
     found = lookups.where(F.col("entries").isNotNull()).select("source", "key", "target", "target_key", "entries")
-    main_spellings = first_rows(known, ["source", "key"], [F.desc("n"), "team"]).select(
-        "source", F.col("team").alias("target"), F.col("key").alias("target_key"), F.col("n").alias("entries")
-    )
+    main_spellings = _as_targets(first_rows(known, ["source", "key"], [F.desc("n"), "team"]))
     same_key = main_spellings.withColumn("key", F.col("target_key")).join(lookups, ["source", "key"], "left_semi")
     certain = found.unionByName(same_key).withColumns({"evidence": F.lit(SPELLING), "similarity": F.lit(1.0)})
     longer = F.greatest(F.length("key"), F.length("target_key"))
@@ -102,16 +107,15 @@ def _best_links(lookups: DataFrame, known: DataFrame, min_similarity: float) ->
 def _telling_clues(names: DataFrame) -> DataFrame:
     """The hashed clues that only one ``key`` of a source yields."""
     words, key = F.col("words"), F.col("key")
-    phrases = F.flatten(
-        F.transform(
-            words,
-            lambda word, index: F.array(
-                word, F.array_join(F.slice(words, 1, index + 1), ""), F.array_join(F.slice(words, index + 1, F.size(words)), "")
-            ),
-        )
-    )
+
+    def phrases_at(word: Column, index: Column) -> Column:
+        up_to_it, from_it = F.slice(words, 1, index + 1), F.slice(words, index + 1, F.size(words))
+        return F.array(word, F.array_join(up_to_it, ""), F.array_join(from_it, ""))
+
+    phrases = F.flatten(F.transform(words, phrases_at))
     one_letter_less = F.transform(F.sequence(F.lit(1), F.length(key) + 1), lambda at: F.overlay(key, F.lit(""), at, 1))
-    clues = F.create_map(F.lit(SHARED_WORDS), phrases, F.lit(TYPO), F.when(F.length(key) >= _MIN_TYPO_LENGTH, one_letter_less))
+    typos = F.when(F.length(key) >= _MIN_TYPO_LENGTH, one_letter_less)
+    clues = F.create_map(F.lit(SHARED_WORDS), phrases, F.lit(TYPO), typos)
     return (
         names.select("source", "key", F.explode(clues).alias("evidence", "texts"))
         .withColumn("text", F.explode("texts"))

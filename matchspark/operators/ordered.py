@@ -119,7 +119,8 @@ def _in_blocks(
 ) -> DataFrame:
     """Add window columns that look at most ``reach`` rows back. Each block borrows that many rows."""
     block_rows = max(_BLOCK_ROWS, reach)
-    own_block, last_block_reached = F.floor(F.col(position) / block_rows), F.floor((F.col(position) + reach) / block_rows)
+    own_block = F.floor(F.col(position) / block_rows)
+    last_block_reached = F.floor((F.col(position) + reach) / block_rows)
     return (
         frame.withColumn("_block", F.explode(F.sequence(own_block, last_block_reached)))
         .withColumns(columns(Window.partitionBy("_block").orderBy(position)))

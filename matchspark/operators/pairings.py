@@ -67,9 +67,8 @@ def neutral_forecasts(pairings: DataFrame, snapshots: DataFrame, score: Callable
     )
     total = sums[0] + (sums[1] + sums[2])
     values = {name: F.col(name) for name in staged} | {name: p / total for name, p in zip(NEUTRAL_PROBABILITIES, sums)}
-    return rows.select(
-        "pair_id", *PAIRING_TEAMS, "known", *(F.when(F.col("known"), value).alias(name) for name, value in values.items())
-    )
+    answers = (F.when(F.col("known"), value).alias(name) for name, value in values.items())
+    return rows.select("pair_id", *PAIRING_TEAMS, "known", *answers)
 
 
 def unknown_teams(raw_pairings: DataFrame, matches: DataFrame, aliases: TeamAliases) -> DataFrame:
@@ -109,7 +108,8 @@ def head_to_head(pairings: DataFrame, matches: DataFrame) -> DataFrame:
         own = F.when(F.col(f"team_{letter}") == F.col("first"), F.col(f"{figure}_first"))
         return own.otherwise(F.col(f"{figure}_second")).alias(f"{figure}_{letter}")
 
-    figures = ["meetings", of_team("wins", "a"), "draws", of_team("wins", "b"), of_team("goals", "a"), of_team("goals", "b")]
+    outcomes = [of_team("wins", "a"), "draws", of_team("wins", "b")]
+    figures = ["meetings", *outcomes, of_team("goals", "a"), of_team("goals", "b")]
     answered = asked.join(records, ["first", "second"], "left")
     return answered.select("pair_id", *PAIRING_TEAMS, *figures, "last_meeting").fillna(0)
 

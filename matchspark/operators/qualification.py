@@ -61,7 +61,8 @@ def qualification_chances(
         if unplayed:
             tables = _merged(tables, by, points, places)
 
-    chances = (F.sum(F.when(_qualifies(points, seat, name, places), F.col("chance"))) for seat, name in enumerate(points))
+    qualifying = (_qualifies(points, seat, name, places) for seat, name in enumerate(points))
+    chances = (F.sum(F.when(qualifies, F.col("chance"))) for qualifies in qualifying)
     by_seat = tables.groupBy(*by).agg(F.array(*chances).alias("chances"))
     pct = (100 * F.col("chances")[F.col("seat")]).alias("qualify_pct")
     by_team = seated.join(by_seat, list(by)).select(*by, "team", pct)
@@ -87,7 +88,8 @@ def live_chances(table: DataFrame, fixtures: DataFrame, forecasts: DataFrame) ->
 
 def _with_prospects(table: DataFrame, open_fixtures: DataFrame, by: Sequence[str]) -> DataFrame:
     gain = F.sum(WIN_POINTS * from_side("p_local", "p_away") + DRAW_POINTS * F.col("p_draw")).alias("gain")
-    prospects = with_sides(open_fixtures).groupBy(*by, "team").agg(F.count("*").cast("int").alias("open_fixtures"), gain)
+    left = F.count("*").cast("int").alias("open_fixtures")
+    prospects = with_sides(open_fixtures).groupBy(*by, "team").agg(left, gain)
     teams = table.join(prospects, [*by, "team"], "left").fillna(0, ["open_fixtures", "gain"])
     return teams.withColumn("expected_points", F.col("points") + F.col("gain")).drop("gain")
 
@@ -126,13 +128,16 @@ def _schedules(open_fixtures: DataFrame, seated: DataFrame, by: Sequence[str], s
     return open_fixtures.groupBy(*by).agg(F.sort_array(F.collect_list(fixture), asc=False).alias("schedule"))
 
 
-def _played(tables: DataFrame, schedules: DataFrame, by: Sequence[str], points: Sequence[str], unplayed: int) -> DataFrame:
+def _played(
+    tables: DataFrame, schedules: DataFrame, by: Sequence[str], points: Sequence[str], unplayed: int
+) -> DataFrame:
     """Branch at the next few fixtures, leaving the schedule's first ``unplayed``.
 
     ``to_play`` says how many of those each seat has. A group with no fixture left passes unchanged.
     """
     waiting = F.flatten(F.slice("schedule.seats", 1, unplayed))
-    to_play = F.transform(F.lit(list(range(len(points)))), lambda seat: F.size(waiting) - F.size(F.array_remove(waiting, seat)))
+    seats = F.lit(list(range(len(points))))
+    to_play = F.transform(seats, lambda seat: F.size(waiting) - F.size(F.array_remove(waiting, seat)))
     due = F.slice("schedule.endings", unplayed + 1, _FIXTURES_PER_MERGE)
     tables = tables.join(schedules.select(*by, due.alias("due"), to_play.alias("to_play")), list(by), "left")
     # Few bytes are about to become many rows, so the tasks must not be sized by bytes.

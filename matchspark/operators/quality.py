@@ -106,7 +106,8 @@ def coverage_by_year(features: DataFrame) -> DataFrame:
 
 def lookahead_by_year(matches: DataFrame, ratings: RatingHistory) -> DataFrame:
     """Per source and year, how the day that a nearest lookup chooses lies to the match day."""
-    days = with_sides(clean_text(in_period(matches, ERA_START))).groupBy("team", "date").agg(F.count("*").alias("sides"))
+    modern = clean_text(in_period(matches, ERA_START))
+    days = with_sides(modern).groupBy("team", "date").agg(F.count("*").alias("sides"))
     chosen = F.create_map(F.lit(RANKING_STAGE), "rank_date", F.lit(ELO_STAGE), "elo_date")
     lookups = ratings.look_up(days).select("date", "sides", F.explode(chosen).alias("source", "chosen"))
     gap, sides = F.datediff("chosen", "date"), F.col("sides")

@@ -87,15 +87,15 @@ class RatingHistory:
 
     def stored(self) -> RatingHistory:
         """The same history, cleaned once and for all, for a job that consults it many times."""
-        return replace(self, rankings=materialize(self.rankings), elo=materialize(self.elo.drop("date_format", "date_text")))
+        elo = self.elo.drop("date_format", "date_text")
+        return replace(self, rankings=materialize(self.rankings), elo=materialize(elo))
 
     def for_teams(self, days: DataFrame) -> RatingHistory:
         """Only the history of these clean teams, so that a small lookup does not shuffle all of it."""
         names = self.aliases.with_lookup_names(days.select("team"), "team")
         wanted = lookup_table(names.select(F.explode(F.array("ranking_name", "final_name")).alias("team")).distinct())
-        return replace(
-            self, rankings=self.rankings.join(wanted, "team", "left_semi"), elo=self.elo.join(wanted, "team", "left_semi")
-        )
+        rankings, elo = (history.join(wanted, "team", "left_semi") for history in (self.rankings, self.elo))
+        return replace(self, rankings=rankings, elo=elo)
 
     def look_up(self, days: DataFrame, direction: Direction = Direction.NEAREST) -> DataFrame:
         """Add the ranking and Elo columns to distinct rows of clean ``team`` and ``date``."""

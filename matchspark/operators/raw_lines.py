@@ -35,7 +35,8 @@ def numbered_lines(text: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("place_in_split"),
         F.col("value").alias("line"),
     )
-    return with_row_number(lines, ["file_name"], ["split", "place_in_split"], "line_no").select("file_name", "line_no", "line")
+    numbered = with_row_number(lines, ["file_name"], ["split", "place_in_split"], "line_no")
+    return numbered.select("file_name", "line_no", "line")
 
 
 def parse_result_lines(lines: DataFrame) -> DataFrame:

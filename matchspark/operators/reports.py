@@ -89,7 +89,8 @@ def editions(matches: DataFrame, tournament: str = WORLD_CUP) -> DataFrame:
 def form_points(matches: DataFrame) -> DataFrame:
     """One point per modern match with known form: the two form differences and the outcome."""
     axes = ["diff_avg_points", "diff_avg_goals_for"]
-    return in_period(with_form(label_matches(matches)), ERA_START).select("match_id", *axes, "result").dropna(subset=axes)
+    modern = in_period(with_form(label_matches(matches)), ERA_START)
+    return modern.select("match_id", *axes, "result").dropna(subset=axes)
 
 
 def form_grid(matches: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from matchspark.operators.matches import appearances
 from matchspark.sources.workspace import cached, lookup_table
 
 STRENGTH_ITERATIONS = 10
+_STRENGTH_SCHEMA = "team string, n_matches long, attack double, defence double"
 
 # The Elo scale: an average team has 1500, and a lead of 400 means odds of ten to one.
 ELO_BASE = 1500.0
@@ -36,22 +37,13 @@ def adjusted_strength(matches: DataFrame, iterations: int = STRENGTH_ITERATIONS)
     with cached(_meetings(matches.where(has_goal_counts()))) as meetings:
         mean_goals = meetings.agg(F.sum("scored") / F.sum("n_matches")).first()[0]
         if not mean_goals:
-            return matches.sparkSession.createDataFrame([], "team string, n_matches long, attack double, defence double")
-
-        def against(opponents: DataFrame, goals: str) -> DataFrame:
-            faced = F.sum(F.col("n_matches") * F.col("opposing"))
-            rate = (F.sum(goals) / mean_goals + 1) / (faced + 1)
-            return lookup_table(opponents.groupBy("team").agg(F.sum("n_matches").alias("n_matches"), rate.alias("rate")))
-
-        def facing(rates: DataFrame) -> DataFrame:
-            return meetings.join(rates.select(F.col("team").alias("opponent"), F.col("rate").alias("opposing")), "opponent")
-
-        attack = against(meetings.withColumn("opposing", F.lit(1.0)), "scored")
-        defence = against(facing(attack), "conceded")
-        for _ in range(iterations - 1):
-            attack = against(facing(defence), "scored")
-            defence = against(facing(attack), "conceded")
-    return attack.withColumnRenamed("rate", "attack").join(defence.select("team", F.col("rate").alias("defence")), "team")
+            return matches.sparkSession.createDataFrame([], _STRENGTH_SCHEMA)
+        facing_defences = meetings.withColumn("opposing", F.lit(1.0))
+        for _ in range(iterations):
+            attack = _rates(facing_defences, "scored", mean_goals, "attack")
+            defence = _rates(_facing(meetings, attack, "attack"), "conceded", mean_goals, "defence")
+            facing_defences = _facing(meetings, defence, "defence")
+    return attack.join(defence, ["team", "n_matches"])
 
 
 def fitted_elo(matches: DataFrame, tolerance: float = 0.001, max_iterations: int = 1000) -> DataFrame:
@@ -72,10 +64,9 @@ def fitted_elo(matches: DataFrame, tolerance: float = 0.001, max_iterations: int
         start = meetings.groupBy("team").agg(*totals)
         moves = lookup_table(start.select("team", _log_odds(earned, at_stake).alias("level"), F.lit(0.0).alias("move")))
         for iteration in range(max_iterations):
-            opposing = moves.select(F.col("team").alias("opponent"), level.alias("opposing"))
             against_opponents = F.sum(F.col("n_matches") * _win_chance(level - F.col("opposing")))
             ratings = lookup_table(
-                meetings.join(opposing, "opponent")
+                _facing(meetings, moves, "level")
                 .join(moves, "team")
                 .groupBy("team", "level", "move")
                 .agg(*totals, (against_opponents + _win_chance(level)).alias("expected"))
@@ -91,6 +82,7 @@ def fitted_elo(matches: DataFrame, tolerance: float = 0.001, max_iterations: int
 
 
 def _meetings(matches: DataFrame) -> DataFrame:
+    """Each team's totals against each opponent; it has ``earned`` 1 for a win and a half for a draw."""
     scored, conceded = F.col("goals_for"), F.col("goals_against")
     return (
         appearances(matches.where(F.col("home_team") != F.col("away_team")))
@@ -104,6 +96,16 @@ def _meetings(matches: DataFrame) -> DataFrame:
     )
 
 
+def _facing(meetings: DataFrame, teams: DataFrame, value: str) -> DataFrame:
+    """Add the opponent's value as ``opposing``."""
+    return meetings.join(teams.select("team", value).toDF("opponent", "opposing"), "opponent")
+
+
+def _rates(facing: DataFrame, goals: str, mean_goals: float, name: str) -> DataFrame:
+    rate = (F.sum(goals) / mean_goals + 1) / (F.sum(F.col("n_matches") * F.col("opposing")) + 1)
+    return lookup_table(facing.groupBy("team").agg(F.sum("n_matches").alias("n_matches"), rate.alias(name)))
+
+
 def _win_chance(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 

@@ -76,7 +76,7 @@ def rebuild_affected_features(
     sides = with_sides(clean_text(in_period(merged, spec.era_start)))
     reached = sides.join(lookup_table(_affected_team_days(matches, updates, spec)), ["team", "date"], "left_semi")
     affected_ids = lookup_table(reached.select("match_id").union(updates.select("match_id")))
-    affected = materialize(merged.join(affected_ids, "match_id", "left_semi").select(*map(column_named, matches.columns)))
+    affected = materialize(merged.join(affected_ids, "match_id", "left_semi"))
     days = lookup_table(team_days(clean_text(affected)))
     form = form_by_day(merged, spec).join(lookup_table(days.select("team").distinct()), "team", "left_semi")
     return assemble_features(affected, form.join(days, ["team", "date"], "left_semi"), ratings.for_teams(days), spec)
@@ -156,12 +156,8 @@ def _affected_team_days(matches: DataFrame, updates: DataFrame, spec: FeatureSpe
 
 def _shaped_like(frame: DataFrame, model: DataFrame) -> DataFrame:
     """The columns of ``model``. An update replaces the whole row, so those it lacks become null."""
-    return frame.select(
-        *(
-            column_named(field.name) if field.name in frame.columns else F.lit(None).cast(field.dataType).alias(field.name)
-            for field in model.schema
-        )
-    )
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in model.schema if field.name not in frame.columns}
+    return frame.withColumns(absent).select(*map(column_named, model.columns))
 
 
 def _varies(name: str) -> Column:

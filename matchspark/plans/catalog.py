@@ -8,7 +8,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from matchspark.errors import InputError
-from matchspark.plans import evaluation, features, forecasts, groups, ingest, models, quality, reports, streams, training
+from matchspark.plans import (
+    evaluation,
+    features,
+    forecasts,
+    groups,
+    ingest,
+    models,
+    quality,
+    reports,
+    streams,
+    training,
+)
 from matchspark.sources.tables import write_table
 
 Query = Callable[[SparkSession, str], DataFrame]

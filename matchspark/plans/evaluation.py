@@ -51,7 +51,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted outcomes for every forecaster and decision rule."""
     decided = with_decisions(distinct_forecasts(load(spark, data_dir, FORECAST_LOG)))
-    decisions = classification.by_rule(with_results(decided, folder.results(spark, data_dir)), _BY_MODEL, DECISION_RULES)
+    settled = with_results(decided, folder.results(spark, data_dir))
+    decisions = classification.by_rule(settled, _BY_MODEL, DECISION_RULES)
     return classification.confusion(decisions, ["model", "rule"])
 
 

@@ -112,7 +112,8 @@ WITH errors AS (
     FROM ({GOAL_RESIDUALS})
     GROUP BY model, side
 )
-SELECT model, side, metric, n, value FROM (UNPIVOT errors ON poisson_deviance, mae, mse, rmse INTO NAME metric VALUE value)
+SELECT model, side, metric, n, value
+FROM (UNPIVOT errors ON poisson_deviance, mae, mse, rmse INTO NAME metric VALUE value)
 """
 
 RESIDUAL_HISTOGRAM = f"""

@@ -30,7 +30,8 @@ def aliases_path(data_dir: str) -> str:
 
 def rating_inputs(data_dir: str) -> RatingInputs:
     """Where the rankings, the Elo history and the aliases are."""
-    return RatingInputs([table_path(data_dir, TEAM_RANKINGS)], table_path(data_dir, ELO_RATINGS), aliases_path(data_dir))
+    rankings, elo = table_path(data_dir, TEAM_RANKINGS), table_path(data_dir, ELO_RATINGS)
+    return RatingInputs([rankings], elo, aliases_path(data_dir))
 
 
 def results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ from matchspark.sources.tables import load
 def forecast_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast's outcome by likeliest class, by two draw margins and by rounded expected goals."""
     decided = with_decisions(distinct_forecasts(load(spark, data_dir, FORECAST_LOG)))
-    return decided.select(*FORECAST_KEY, "likeliest", "margin_15", "margin_12", "goals_local", "goals_away", "rounded_goals")
+    by_probability, by_goals = ["likeliest", "margin_15", "margin_12"], ["goals_local", "goals_away", "rounded_goals"]
+    return decided.select(*FORECAST_KEY, *by_probability, *by_goals)
 
 
 def poisson_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +35,13 @@ def poisson_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One outcome per forecast, drawn in proportion to its probabilities and the same on every run."""
-    return normalized_forecasts(load(spark, data_dir, FORECAST_LOG)).withColumn("sampled", sampled_outcome(FORECAST_KEY))
+    forecasts = normalized_forecasts(load(spark, data_dir, FORECAST_LOG))
+    return forecasts.withColumn("sampled", sampled_outcome(FORECAST_KEY))
 
 
 def fixture_forecast_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast of the tournament's matches as three captioned percentages."""
     matches = resolved_matches(folder.results(spark, data_dir), folder.aliases(spark, data_dir), TOURNAMENT_START)
     fixtures = matches.select("match_id", *TEAM_COLUMNS).dropna()
-    return outcome_sheet(normalized_forecasts(load(spark, data_dir, FORECAST_LOG)).join(fixtures, "match_id"), FORECAST_KEY)
+    forecasts = normalized_forecasts(load(spark, data_dir, FORECAST_LOG))
+    return outcome_sheet(forecasts.join(fixtures, "match_id"), FORECAST_KEY)

@@ -71,7 +71,9 @@ def _chances(forecasts: str) -> str:
     ),
     played AS (
         SELECT model, group_name, ending,
-            list_transform(fixtures, lambda f, i: struct_insert(f, result := ending // (3 ** (i - 1))::BIGINT % 3)) AS games
+            list_transform(
+                fixtures, lambda f, i: struct_insert(f, result := ending // (3 ** (i - 1))::BIGINT % 3)
+            ) AS games
         FROM endings
     ),
     tables AS (

@@ -77,7 +77,8 @@ def goal_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def goal_model_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes that the goal model implies for every held-out match."""
-    return goal_models.evaluate_goal_outcomes(spark, stored_features(spark, data_dir), new_folder(spark, "goal-outcomes"))
+    features_path = stored_features(spark, data_dir)
+    return goal_models.evaluate_goal_outcomes(spark, features_path, new_folder(spark, "goal-outcomes"))
 
 
 def score_upcoming_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,8 @@ def forecast_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production model's neutral-venue forecast of every requested pairing."""
     model_path, features_path = production_model(spark, data_dir)
     pairings, aliases = table_path(data_dir, PAIRINGS), aliases_path(data_dir)
-    return forecasting.answer_pairings(spark, model_path, features_path, pairings, new_folder(spark, "pairings"), aliases)
+    report_dir = new_folder(spark, "pairings")
+    return forecasting.answer_pairings(spark, model_path, features_path, pairings, report_dir, aliases)
 
 
 def group_qualification_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,9 +32,8 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     trains = F.col("date") < HOLDOUT_CUTOFF
     weight = class_weight(balanced_weights(class_sizes(rows.where(trains))))
     split = F.when(trains, "train").otherwise("test")
-    return rows.select(
-        "match_id", "date", split.alias("split"), "result", F.when(trains, weight).alias("class_weight"), *feature_values()
-    )
+    train_weight = F.when(trains, weight).alias("class_weight")
+    return rows.select("match_id", "date", split.alias("split"), "result", train_weight, *feature_values())
 
 
 def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,9 @@ class Feed:
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         return spark.readStream.schema(schema.struct).options(**limit).parquet(self.feed_path)
 
-    def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str) -> StreamingQuery:
+    def for_each_batch(
+        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str
+    ) -> StreamingQuery:
         """Pass every batch and its number to ``handle``, which may see its last batch again after a stop."""
 
         def handle_and_tidy_up(batch: DataFrame, batch_no: int) -> None:

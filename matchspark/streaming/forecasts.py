@@ -24,7 +24,12 @@ def monitor_forecasters(spark: SparkSession, feed: Feed, results_path: str, outp
 
 
 def answer_pairing_requests(
-    spark: SparkSession, feed: Feed, model_path: str, features_path: str, output_dir: str, aliases_path: str | None = None
+    spark: SparkSession,
+    feed: Feed,
+    model_path: str,
+    features_path: str,
+    output_dir: str,
+    aliases_path: str | None = None,
 ) -> RunningJob:
     """Append a neutral-venue forecast for each request. An unknown team gives a row, never an error."""
     forecaster = PairingForecaster.load(spark, model_path, features_path, aliases_path)

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from matchspark.conventions import ERA_START
 from matchspark.jobs.inputs import RatingInputs
-from matchspark.operators.matches import TEAM_COLUMNS, attach_to_sides, clean_text, in_period, team_days, with_differences
+from matchspark.operators.matches import (
+    TEAM_COLUMNS,
+    attach_to_sides,
+    clean_text,
+    in_period,
+    team_days,
+    with_differences,
+)
 from matchspark.operators.ratings import COMPARED_RATINGS, clean_elo
 from matchspark.sources.keyed_table import KeyedTable
 from matchspark.sources.schemas import DERIVED_FEATURES, ELO_RATINGS, MATCH_RESULTS

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchspark.conventions import TOURNAMENT_START
-from matchspark.functions.outcomes import is_played
 from matchspark.jobs.inputs import read_aliases, read_results
-from matchspark.operators.form import FORM_LENGTH, FORM_METRICS, FORM_VALUES
+from matchspark.operators.form import FORM_LENGTH, current_form
 from matchspark.operators.groups import Groups
-from matchspark.operators.matches import APPEARANCE_ORDER, appearances, clean_text, in_period, resolved_matches, with_sides
-from matchspark.operators.ordered import first_rows
+from matchspark.operators.matches import clean_text, in_period, resolved_matches, with_sides
 from matchspark.operators.updates import UPDATE_ORDER, as_versions, current_matches, newer_versions
 from matchspark.sources.keyed_table import KeyedTable
 from matchspark.sources.schemas import MATCH_DETAILS, MATCH_RESULTS, RESULT_UPDATES, TEAM_GROUPS
-from matchspark.sources.tables import read_table, union_all
+from matchspark.sources.tables import read_table
 from matchspark.sources.workspace import lookup_table
 from matchspark.streaming.feeds import Feed, RunningJob
 
@@ -40,32 +38,25 @@ def track_result_updates(spark: SparkSession, feed: Feed, output_dir: str) -> Ru
 def track_team_form(spark: SparkSession, feed: Feed, output_dir: str, length: int = FORM_LENGTH) -> RunningJob:
     """Keep each team's form over its last ``length`` played matches, last by date and not by arrival.
 
-    A team's stored row holds those appearances, and a batch is cut down to as many per team before
-    it is merged. Counts must not be added twice, so the table takes each batch number only once.
+    Counts must not be added twice, so the table takes each batch number only once.
     """
     table = KeyedTable(spark, f"{output_dir}/table", ["team"])
 
     def merge(matches: DataFrame, batch_no: int) -> None:
-        arrived = appearances(clean_text(matches.where(is_played())))
-        counts = arrived.groupBy("team").agg(F.count("*").alias("played"))
-        newest = first_rows(arrived, ["team"], [F.desc(name) for name in APPEARANCE_ORDER], length)
-        parts = [counts, newest.select("team", F.array(F.struct(*APPEARANCE_ORDER, *FORM_VALUES)).alias("recent"))]
-        if table.exists():
-            parts.append(table.read().join(counts, "team", "left_semi"))
-        recent = F.slice(F.sort_array(F.flatten(F.collect_list("recent")), asc=False), 1, length)
-        merged = union_all(parts).groupBy("team").agg(F.sum("played").alias("played"), recent.alias("recent"))
-        means = {
-            metric: F.aggregate(F.col("recent")[name], F.lit(0.0), lambda total, value: total + value) / F.size("recent")
-            for metric, name in zip(FORM_METRICS, FORM_VALUES)
-        }
-        table.upsert(merged.withColumns({"last_date": F.col("recent")[0]["date"], **means}), version=batch_no)
+        stored = table.read() if table.exists() else None
+        table.upsert(current_form(clean_text(matches), stored, length), version=batch_no)
 
     query = feed.for_each_batch(feed.read(spark, MATCH_RESULTS), merge, output_dir)
     return RunningJob((query,), lambda: table.read().drop("recent"))
 
 
 def track_group_standings(
-    spark: SparkSession, feed: Feed, results_path: str, groups_path: str, output_dir: str, aliases_path: str | None = None
+    spark: SparkSession,
+    feed: Feed,
+    results_path: str,
+    groups_path: str,
+    output_dir: str,
+    aliases_path: str | None = None,
 ) -> RunningJob:
     """Keep the group tables current as updates to the results arrive; only touched groups are redone."""
     aliases = read_aliases(spark, aliases_path)

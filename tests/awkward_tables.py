@@ -32,6 +32,8 @@ TOURNAMENTS = [
 ]
 VENUES = [None, "", "NA", " Park ", 'A "big",\\ ground\nnorth', "line\r\nend\r", "#1", '"', "\\"]
 
+RANKS = [None, *range(1, 9)]
+
 ALIASES = [
     ("BigLand", "BL", "ranking"),
     ("OldFen", "Fen", "ranking"),
@@ -112,12 +114,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     groups = {"A": [HOT_TEAM, "BL", *TEAMS[:3]], "B": [HOT_TEAM, *TEAMS[3:8]], "C": ["Aria", "Dune", "Nowhere"]}
     groups |= {"lone": ["Heath"], "idle": ["Zed", "Yon", "Émer"]}
     updates = [(n, pick.choice(ids[370:]), instant(), pick.random() < 0.25, *details()) for n in range(90)]
-    log = [(id_, model, instant(), *forecast()) for id_ in ids for model in ("owl", "Owl", "búho") if pick.random() < 0.95]
+    forecasters = ("owl", "Owl", "búho")
+    log = [(id_, model, instant(), *forecast()) for id_ in ids for model in forecasters if pick.random() < 0.95]
     log += [(id_, f"once {id_}", instant(), 0.2, 0.5, 0.3, 1.0, 2.0) for id_ in ids[:4]]
     return {
         "match_results": [(id_, *details()) for id_ in ids[:400]],
         "team_rankings": [
-            (n, 1 + n // 70, rating_day(), team("BL", "Fen Republic"), number(900, 903), pick.choice([None, *range(1, 9)]))
+            (n, 1 + n // 70, rating_day(), team("BL", "Fen Republic"), number(900, 903), pick.choice(RANKS))
             for n in range(210)
         ],
         "elo_ratings": with_repeats([(n, date_text(), team(), number(1000, 2000), number(-9, 9)) for n in range(300)]),

@@ -41,7 +41,8 @@ def test_a_long_alias_table_is_joined_with_the_same_result(spark, awkward_dir):
 def test_suggestions_link_spellings_words_and_typos_but_not_look_alikes(spark, tmp_path):
     day = date(2020, 1, 1)
     everywhere = ["Zambria", "North Quill", "Pell Islands"]
-    played = [*everywhere, "Big Land", "Big Land", "BIG LAND", "Cédar", "Marrow", "Westerholt", "Gambria", "Quill", "Tor Islands"]
+    look_alikes = ["Gambria", "Quill", "Tor Islands"]
+    played = [*everywhere, *look_alikes, "Big Land", "Big Land", "BIG LAND", "Cédar", "Marrow", "Westerholt"]
     ranked = [*everywhere, "BL", "CEDAR", "Marrow FA", "Westerholdt", "ZAMBRIA"]
     rated = [*everywhere, "Big Land", "Cédar", "Rep. of Marrow", "Westerholt"]
     data_dir = write_tables(

@@ -18,7 +18,8 @@ def day(number):
 
 def joined(spark, lookups, history, direction):
     """The value found for each lookup of (key, day) in a history of (key, day, value)."""
-    rows = spark.createDataFrame([(n, key, day(at)) for n, (key, at) in enumerate(lookups)], "n int, key string, on date")
+    numbered = [(n, key, day(at)) for n, (key, at) in enumerate(lookups)]
+    rows = spark.createDataFrame(numbered, "n int, key string, on date")
     entries = [(key, day(at), n, value) for n, (key, at, value) in enumerate(history)]
     past = spark.createDataFrame(entries, "key string, since date, id long, value int")
     found = asof_join(rows, past, by="key", on="on", history_on="since", sequence="id", direction=direction)

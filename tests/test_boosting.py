@@ -49,7 +49,8 @@ def split_each_leaf(values, leaves, gradient, hessian):
                 for left in (column <= threshold, ~(column > threshold)):
                     if min((leaf & left).sum(), (leaf & ~left).sum()) >= QUICK.min_leaf_rows:
                         options.append([leaf & left, leaf & ~left])
-        children += max(options, key=lambda parts: sum(gradient[part].sum() ** 2 / hessian[part].sum() for part in parts))
+        qualities = [sum(gradient[part].sum() ** 2 / hessian[part].sum() for part in parts) for parts in options]
+        children += options[np.argmax(qualities)]
     return children
 
 

@@ -24,8 +24,17 @@ def test_from_csv_files_without_ids_to_a_forecast(tmp_path, capsys):
         "results": ["date,home_team,away_team,home_score,away_score,tournament,host.city"]
         + [f"{day},{fixtures[number % 3]},Friendly,New Town" for number, day in enumerate(days)],
         "old": ["rank_date,country_full,total_points,rank", "2019-01-01,USA,1600,10", "2019-01-01,IR Iran,1500,20"],
-        "new": ["rank,country_full,rank_date,total_points", "11,USA,2019-01-01,1610", "30,Korea Republic,2019-01-01,1400"],
-        "elo": ["date,team,rating,change", "1/2/2019,United States,1800,3", "2019-01-02,Iran,1700,0", "1/2/2019,South Korea,1690,1"],
+        "new": [
+            "rank,country_full,rank_date,total_points",
+            "11,USA,2019-01-01,1610",
+            "30,Korea Republic,2019-01-01,1400",
+        ],
+        "elo": [
+            "date,team,rating,change",
+            "1/2/2019,United States,1800,3",
+            "2019-01-02,Iran,1700,0",
+            "1/2/2019,South Korea,1690,1",
+        ],
     }
     for name, lines in inputs.items():
         (tmp_path / f"{name}.csv").write_text("\n".join(lines))

@@ -80,9 +80,11 @@ def test_holdout_reports_describe_the_returned_rows(spark, features_path, usable
     assert summary.accuracy == pytest.approx((scored.predicted == scored.result).mean())
     assert summary.log_loss == pytest.approx(scored.loss.mean()) == losses(scored).mean() < 1
     assert list(read_report(tmp_path / "confusion_matrix").n) == list(np.bincount(3 * scored.result + scored.predicted))
-    assert list(read_report(tmp_path / "class_report").support) == [*np.bincount(scored.result), len(scored), len(scored)]
+    supports = [*np.bincount(scored.result), len(scored), len(scored)]
+    assert list(read_report(tmp_path / "class_report").support) == supports
     leads = np.subtract.outer(*(scored.p_local[wins].to_numpy() for wins in (scored.result == 1, scored.result != 1)))
-    assert read_report(tmp_path / "roc_auc").set_index("outcome").auc[1] == pytest.approx((np.sign(leads).mean() + 1) / 2)
+    areas = read_report(tmp_path / "roc_auc").set_index("outcome").auc
+    assert areas[1] == pytest.approx((np.sign(leads).mean() + 1) / 2)
     assert len(read_report(tmp_path / "roc_points")) == scored[CHANCES].nunique().sum() + 3
 
 
@@ -138,10 +140,11 @@ def test_each_backtest_year_learns_only_from_earlier_years(spark, features_path,
 
 
 def test_feature_tables_are_compared_on_the_matches_they_share(spark, features_path, usable, tmp_path):
-    blind = usable[usable.index % 4 > 0].assign(**dict.fromkeys(FEATURES, 0)).astype({"home_score": int, "away_score": int})
+    blind = usable[usable.index % 4 > 0].assign(**dict.fromkeys([*FEATURES, "home_score", "away_score"], 0))
     blind.reset_index().to_parquet(tmp_path / "blind.parquet")
     paths = {"full": features_path, "blind": str(tmp_path / "blind.parquet")}
-    summary = training.compare_feature_tables(spark, paths, str(tmp_path), settings=QUICK).toPandas().set_index("variant")
+    compared = training.compare_feature_tables(spark, paths, str(tmp_path), settings=QUICK)
+    summary = compared.toPandas().set_index("variant")
     test_rows = len(between(blind, date(2024, 1, 1)))
     assert set(zip(summary.n_train, summary.n_test)) == {(len(blind) - test_rows, test_rows)}
     assert summary.log_loss["full"] < 1 and summary.log_loss["blind"] == pytest.approx(np.log(3), abs=1e-3)
@@ -183,7 +186,7 @@ def test_every_upcoming_fixture_is_scored_however_incomplete(spark, features_pat
     assert (scored.p_local - scored.p_away).corr(upcoming.diff_elo) > 0.7
 
 
-def test_pairings_are_forecast_alike_in_batch_in_a_stream_and_either_way(spark, production, features_path, medium_dir, tmp_path):
+def test_pairing_forecasts_in_batch_and_in_a_stream(spark, production, features_path, medium_dir, tmp_path):
     (model_path, _), requests, aliases = production, f"{medium_dir}/pairings.parquet", folder.aliases_path(medium_dir)
     batch = forecasting.answer_pairings(spark, model_path, features_path, requests, str(tmp_path), aliases)
     answers = batch.toPandas()
@@ -200,7 +203,8 @@ def test_pairings_are_forecast_alike_in_batch_in_a_stream_and_either_way(spark,
 
     feed = Feed.replaying(spark, requests, PAIRINGS)
     for _ in range(2):
-        streamed = answer_pairing_requests(spark, feed, model_path, features_path, str(tmp_path / "live"), aliases).finish()
+        job = answer_pairing_requests(spark, feed, model_path, features_path, str(tmp_path / "live"), aliases)
+        streamed = job.finish()
     assert sorted(streamed.collect()) == sorted(batch.select(streamed.columns).collect())
 
 
@@ -216,11 +220,14 @@ def test_a_single_pairing_needs_a_model_a_table_and_known_teams(spark, productio
 
 def test_group_forecasts_follow_from_the_written_fixtures(spark, features_path, medium_dir, tmp_path):
     groups, aliases = f"{medium_dir}/team_groups.parquet", folder.aliases_path(medium_dir)
-    chances = forecasting.forecast_groups(spark, features_path, groups, str(tmp_path), aliases, settings=QUICK).toPandas()
+    forecast = forecasting.forecast_groups(spark, features_path, groups, str(tmp_path), aliases, settings=QUICK)
+    chances = forecast.toPandas()
     fixtures, totals = pd.read_parquet(tmp_path / "fixtures"), chances.groupby("group_name").sum(numeric_only=True)
     np.testing.assert_allclose(totals.qualify_pct, 200)
     np.testing.assert_allclose(totals.expected_points, (3 - fixtures.p_draw).groupby(fixtures.group_name).sum())
-    assert totals.fixtures.sum() == 2 * len(fixtures) and (fixtures.p_local - fixtures.p_away).corr(fixtures.diff_elo) > 0.7
+    assert totals.fixtures.sum() == 2 * len(fixtures)
+    assert (fixtures.p_local - fixtures.p_away).corr(fixtures.diff_elo) > 0.7
     written = read_report(tmp_path / "chances")
     assert list(zip(written.group_name, -written.qualify_pct)) == sorted(zip(written.group_name, -written.qualify_pct))
-    assert sorted(read_report(tmp_path / "members_without_fixtures").team) == sorted(chances.team[chances.fixtures == 0])
+    idle = chances.team[chances.fixtures == 0]
+    assert sorted(read_report(tmp_path / "members_without_fixtures").team) == sorted(idle)

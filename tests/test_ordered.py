@@ -32,7 +32,8 @@ def test_positions(rows):
 
 
 def test_row_numbers(rows):
-    assert_same_rows(ordered.with_row_number(rows, ["key"], ["at"], "n"), rows.withColumn("n", F.row_number().over(per_key())))
+    expected = rows.withColumn("n", F.row_number().over(per_key()))
+    assert_same_rows(ordered.with_row_number(rows, ["key"], ["at"], "n"), expected)
 
 
 def test_previous_values(rows):
@@ -42,16 +43,16 @@ def test_previous_values(rows):
 
 def test_running_totals(rows):
     whole = Window.partitionBy("key")
-    expected = rows.withColumns(
-        {"running_amount": F.sum("amount").over(whole.orderBy(F.desc("at"))), "total_amount": F.sum("amount").over(whole)}
-    )
+    running = F.sum("amount").over(whole.orderBy(F.desc("at")))
+    expected = rows.withColumns({"running_amount": running, "total_amount": F.sum("amount").over(whole)})
     assert_same_rows(ordered.with_running_totals(rows, ["key"], [F.desc("at")], ["amount"]), expected)
 
 
 @pytest.mark.parametrize("length", [1, 30])
 def test_rolling_means(rows, length):
     expected = rows.withColumn("mean", F.avg("goals").over(Window.orderBy("at").rowsBetween(1 - length, 0)))
-    assert_same_rows(ordered.with_rolling_means(ordered.with_position(rows, ["at"]), {"mean": "goals"}, length), expected)
+    placed = ordered.with_position(rows, ["at"])
+    assert_same_rows(ordered.with_rolling_means(placed, {"mean": "goals"}, length), expected)
 
 
 def test_exact_medians(spark):
@@ -62,7 +63,7 @@ def test_exact_medians(spark):
 
 
 def test_exact_bin_edges(spark):
-    table = spark.range(1, 1001).selectExpr("id AS many", "least(id, 3) AS few", "7 AS one", "CAST(NULL AS INT) AS empty")
+    table = spark.range(1, 1001).selectExpr("id AS many", "least(id, 3) AS few", "7 AS one", "int(NULL) AS empty")
     assert exact_bin_edges(table, table.columns, 4) == {"many": [250, 500, 750], "few": [1, 2], "one": [], "empty": []}
 
 

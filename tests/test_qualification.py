@@ -19,7 +19,8 @@ def chances(spark, groups, places=2):
     """Each group's percentages, in tie order, from its points and its (home, away, probabilities)."""
     table = [(name, f"t{n}", start, n + 1) for name, (points, _) in groups.items() for n, start in enumerate(points)]
     fixtures = [(name, f"t{h}", f"t{a}", *p) for name, (_, games) in groups.items() for h, a, p in games]
-    result = qualification_chances(spark.createDataFrame(table, TABLE), spark.createDataFrame(fixtures, FIXTURES), places=places)
+    frames = spark.createDataFrame(table, TABLE), spark.createDataFrame(fixtures, FIXTURES)
+    result = qualification_chances(*frames, places=places)
     return result.toPandas().sort_values("tie_order").groupby("group_name").qualify_pct.agg(list).to_dict()
 
 

@@ -15,7 +15,8 @@ def assert_ratings_explain_the_results(matches):
     games, earned, expected = Counter(), Counter(), Counter()
     for row in matches.dropna(subset=["home_score", "away_score"]).where("home_team <> away_team").collect():
         home_share = (row.home_score > row.away_score) + (row.home_score == row.away_score) / 2
-        for team, opponent, share in ((row.home_team, row.away_team, home_share), (row.away_team, row.home_team, 1 - home_share)):
+        home, away = row.home_team, row.away_team
+        for team, opponent, share in ((home, away, home_share), (away, home, 1 - home_share)):
             games[team] += 1
             earned[team] += share
             expected[team] += 1 / (1 + 10 ** ((teams[opponent].rating - teams[team].rating) / 400))

@@ -61,7 +61,8 @@ def test_unreadable_elo_rows_are_quarantined_with_their_text(spark, awkward_dir,
 def test_ranking_files_merge_in_any_order_and_any_number_of_times(spark, awkward_dir, tmp_path):
     rankings = awkward_tables()["team_rankings"]
     for file_no in (2, 3, 2, 1, 3):
-        one_file = write_tables(tmp_path / str(file_no), {"team_rankings": [row for row in rankings if row[1] == file_no]})
+        rows = [row for row in rankings if row[1] == file_no]
+        one_file = write_tables(tmp_path / str(file_no), {"team_rankings": rows})
         history = ingest.merge_rankings(spark, [f"{one_file}/team_rankings.parquet"], str(tmp_path / "history"))
     assert_matches_sql(history, ingest_sql.MERGED_RANKINGS, awkward_dir)
 
@@ -104,7 +105,8 @@ def two_leagues(path: Path, updates: list[tuple]) -> str:
 
 def correction(update_id: int, match_id: int, home_team: str) -> tuple:
     changed_at = datetime(2026, 6, 1, tzinfo=timezone.utc)
-    return update_id, match_id, changed_at, False, date(2020, 1, 1 + match_id), home_team, "Dune", 9, 0, "Cup", None, None
+    day = date(2020, 1, 1) + timedelta(match_id)
+    return update_id, match_id, changed_at, False, day, home_team, "Dune", 9, 0, "Cup", None, None
 
 
 @pytest.mark.parametrize(("spec", "reached"), [(STANDARD, [4, 5, 6, 7]), (LEAK_FREE, [4, 5, 6, 7, 8, 9])])
