@@ -88,6 +88,11 @@ def by_outcome(code: Column, draw: Column, home_win: Column, away_win: Column) -
     return F.when(code == DRAW, draw).when(code == HOME_WIN, home_win).when(code == AWAY_WIN, away_win)
 
 
+def outcome_name(code: Column) -> Column:
+    """The class in words, for the axes of a report."""
+    return by_outcome(code, F.lit("Draw"), F.lit("Home Win"), F.lit("Away Win"))
+
+
 def outcome_caption(code: Column, home_team: Column, away_team: Column) -> Column:
     """``Draw`` or ``<team> Wins``."""
     wins = F.lit(" Wins")

@@ -31,6 +31,11 @@ def plain_words(name: Column | str) -> Column:
     return F.regexp_extract_all(letters, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def percent_text(pct: Column | str) -> Column:
+    """A percentage as it is printed, such as ``41.25%``."""
+    return F.format_string("%.2f%%", pct)
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether the whole text matches; unlike ``$``, a trailing line break does not pass."""
     return text.rlike(rf"\A(?:{pattern})\z")

@@ -12,6 +12,7 @@ from matchspark.conventions import COMPARISON_CUTOFF, FEATURES, PROBABILITIES, T
 from matchspark.errors import InputError
 from matchspark.functions.outcomes import is_played
 from matchspark.functions.probabilities import draw_margin_outcome
+from matchspark.functions.text import percent_text
 from matchspark.jobs.inputs import read_aliases, read_features
 from matchspark.models.boosted_model import BoostedModel
 from matchspark.models.boosting import PRODUCTION, BoostingSettings, fit_outcome_model
@@ -80,7 +81,7 @@ def predict_pairing(
     sheet = pairing_sheet(materialize(forecaster.forecast(literal_table(spark, [(1, team_a, team_b)], PAIRINGS))))
     if sheet.isEmpty():
         raise InputError(f"{team_a} or {team_b} has no match in the feature table.")
-    return sheet.drop("pair_id")
+    return sheet.drop("pair_id").withColumn("chance", percent_text("pct"))
 
 
 def score_upcoming(

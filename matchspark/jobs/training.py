@@ -50,7 +50,7 @@ def classification_reports(
     return {
         "accuracy": classification.accuracy(matrix, by),
         "class_report": classification.class_report(matrix, by).orderBy(*by, "label"),
-        "confusion_matrix": classification.in_class_order(matrix, by, class_order),
+        "confusion_matrix": classification.for_display(matrix, by, class_order),
     }
 
 

@@ -74,7 +74,8 @@ class BoostedModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model, with its feature order, as a folder of JSON in place of any earlier one."""
-        spark.range(1, numPartitions=1).select(F.lit(json.dumps(vars(self)))).write.mode("overwrite").text(path)
+        saved = spark.range(1, numPartitions=1).select(F.lit(json.dumps(vars(self))).alias("value"))
+        saved.write.mode("overwrite").text(files.replaceable(spark, path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedModel:

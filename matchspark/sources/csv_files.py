@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, DateType, IntegralType, StringType
 from matchspark.functions.dates import parse_mixed_date
 from matchspark.functions.text import column_named, trim_whitespace
 from matchspark.session import run_together
+from matchspark.sources import files
 from matchspark.sources.schemas import STRING, TableSchema
 
 _DIALECT = {
@@ -32,7 +33,7 @@ _NOT_A_TEXT = chr(0xFFFF)
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a folder of headed CSV files in place of any earlier output. Nulls are empty cells."""
     writer = frame.write.mode("overwrite").options(**_DIALECT)
-    writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path)
+    writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(files.replaceable(frame.sparkSession, path))
 
 
 def write_reports(report_dir: str, **reports: DataFrame) -> None:

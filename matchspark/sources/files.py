@@ -6,6 +6,11 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from matchspark.errors import InputError
+
+# What Spark leaves in an output folder: parts, markers, work in progress and checksums.
+_OUTPUT_NAMES = "{part-*,_*,.*.crc,.spark-staging-*}"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -37,6 +42,20 @@ def count_files(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """Return an output path once it is known to be new, or to hold nothing but an earlier run's files.
+
+    Raises:
+        InputError: If writing there would wipe out anything else, as a mistyped path might.
+    """
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        is_output = count_files(spark, f"{path}/*") == count_files(spark, f"{path}/{_OUTPUT_NAMES}")
+        if not (is_output and file_system.getFileStatus(location).isDirectory()):
+            raise InputError(f"{path} exists and is not the output of an earlier run, so it is not replaced.")
+    return path
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which either exists or does not; fails if it is already there."""
     file_system, location = _locate(spark, path)

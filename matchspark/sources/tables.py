@@ -72,7 +72,7 @@ def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: TableSchem
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write Parquet in place of any earlier output and return the stored rows."""
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").parquet(files.replaceable(frame.sparkSession, path))
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

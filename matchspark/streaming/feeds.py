@@ -75,7 +75,10 @@ class Feed:
                 handle(batch, batch_no)
 
         writer = rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy_up)
-        with _default_settings(rows.sparkSession, _STATE_SETTINGS):
+        spark = rows.sparkSession
+        # Adaptive execution cannot resize state, so an unsized session gets one store per core.
+        stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with _default_settings(spark, _STATE_SETTINGS | stores):
             return self._start(writer, f"{output_dir}/progress")
 
     def upsert_into(self, rows: DataFrame, table: KeyedTable, output_dir: str) -> StreamingQuery:

@@ -16,7 +16,15 @@ from tests.awkward_tables import awkward_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g", "spark.log.level": "ERROR"}
+    settings = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.codegen.cache.maxEntries": "3000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.driver.memory": "4g",
+        "spark.log.level": "ERROR",
+    }
     session = build_session("local[4]", settings)
     yield session
     session.stop()

@@ -52,6 +52,7 @@ def test_from_csv_files_without_ids_to_a_forecast(tmp_path, capsys):
     assert run(f"predict {stored} --team-a USA --team-b Iran") == 0
     cells = [line.split("|") for line in capsys.readouterr().out.splitlines() if "Wins" in line]
     percentages = {label.strip(): float(pct) for _, _, label, pct, *_ in cells}
+    assert [line[-2].strip() for line in cells] == [f"{pct:.2f}%" for pct in percentages.values()]
     assert percentages["UnitedStates Wins"] > 80 > 20 > percentages["Iran Wins"]
 
 

@@ -95,7 +95,7 @@ def test_the_draw_rule_calls_more_draws(spark, features_path, usable, tmp_path):
     assert losses(scored).mean() < 0.92 * -np.log(shares[scored.result]).mean()
     assert (scored.predicted_by_rule == 0).equals((scored.p_local - scored.p_away).abs() < 0.15)
     matrix = read_report(tmp_path / "confusion_matrix").query("rule == 'predicted_by_rule'")
-    assert list(matrix.predicted) == [1, 0, 2] * 3 and matrix.n.sum() == len(scored)
+    assert list(matrix.predicted_name) == ["Home Win", "Draw", "Away Win"] * 3 and matrix.n.sum() == len(scored)
 
 
 def exact_logistic_probabilities(train, test):

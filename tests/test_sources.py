@@ -12,7 +12,7 @@ from matchspark.sources import files, workspace
 from matchspark.sources.csv_files import read_csv, write_csv
 from matchspark.sources.keyed_table import KeyedTable
 from matchspark.sources.schemas import LONG, MATCH_RESULTS, PAIRINGS, STRING, TEAM_RANKINGS, TableSchema
-from matchspark.sources.tables import read_stacked, read_table
+from matchspark.sources.tables import read_stacked, read_table, write_table
 
 HEADER = "date,home_team,away_team,home_score,away_score,tournament"
 
@@ -68,6 +68,15 @@ def test_any_text_survives_a_csv_round_trip_and_a_rerun(spark, tmp_path):
     assert read_csv(spark, str(tmp_path), schema).orderBy("id").collect() == rows
 
 
+def test_only_the_output_of_an_earlier_run_is_replaced(spark, tmp_path):
+    notes = text_file(tmp_path / "notes.txt", "not an output")
+    for write in (write_csv, write_table):
+        for path in (notes, str(tmp_path)):
+            with pytest.raises(InputError, match="is not the output of an earlier run"):
+                write(spark.range(3), path)
+    assert Path(notes).read_text() == "not an output\n"
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     named = spark.conf.get(workspace.SHARED_FOLDER_SETTING, None) or workspace.shared_folder(spark)
     first, second = workspace.new_folder(spark, "step"), workspace.new_folder(spark, "step")
