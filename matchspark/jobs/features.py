@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from matchspark.errors import InputError
 from matchspark.jobs.ingest import quarantine_elo
 from matchspark.jobs.inputs import RatingInputs, read_results
+from matchspark.operators.feature_refresh import feature_changes, rebuild_affected_features
 from matchspark.operators.features import STANDARD, FeatureSpec, build_features
 from matchspark.operators.matches import MATCH_ORDER
-from matchspark.operators.updates import UNCHANGED, feature_changes, rebuild_affected_features
+from matchspark.operators.updates import UNCHANGED
 from matchspark.session import run_together
 from matchspark.sources.csv_files import write_csv
 from matchspark.sources.keyed_table import KeyedTable

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchspark.jobs.inputs import RatingInputs, read_results
 from matchspark.operators.quality import input_defects
+from matchspark.operators.ranking_history import ranking_changes
 from matchspark.operators.ratings import clean_elo
 from matchspark.operators.raw_lines import (
     OK,
@@ -17,7 +18,7 @@ from matchspark.operators.raw_lines import (
     parse_ranking_lines,
     parse_result_lines,
 )
-from matchspark.operators.updates import as_versions, current_matches, newer_versions, ranking_changes
+from matchspark.operators.updates import as_versions, current_matches, newer_versions
 from matchspark.sources import files
 from matchspark.sources.csv_files import read_csv, write_csv
 from matchspark.sources.keyed_table import KeyedTable

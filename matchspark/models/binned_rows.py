@@ -122,7 +122,7 @@ def _joint_histogram(block: _Block, loss: Loss, growing: Sequence[Sequence[Tree]
     """
     gradients, hessians = (np.rint(part / _RESOLUTION) for part in loss.derivatives(block.scores, block.targets))
     statistics = np.empty(gradients.shape, np.complex128)
-    statistics.real, statistics.imag = gradients, np.minimum(hessians, _MAX_HESSIAN / _RESOLUTION)
+    statistics.real, statistics.imag = gradients, np.clip(hessians, 1, _MAX_HESSIAN / _RESOLUTION)
     statistics.imag += _ONE_ROW
     slots = math.prod(len(stage[0].leaf_values) for stage in growing) * BIN_SLOTS
     sums = np.zeros((len(gradients), len(block.bins), slots), np.complex128)

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchspark.errors import InputError
-from matchspark.functions.numbers import ratio_or_zero, sum_or_zero
 from matchspark.models.losses import RESPONSES
 from matchspark.models.trees import Split, Tree, add_trees, to_bins
 from matchspark.sources import files
@@ -57,20 +57,16 @@ class BoostedModel:
 
     def feature_use(self, spark: SparkSession) -> DataFrame:
         """Each feature's number of ``splits``, its share of their gain, and its position by splits."""
-        splits = (split for stage in self.stages for tree in stage for split in tree.splits if split)
-        gains = [(name, None) for name in self.features] + [(self.features[s.feature], s.gain) for s in splits]
-        return (
-            spark.createDataFrame(gains, "feature string, gain double")
-            .groupBy("feature")
-            .agg(
-                F.lit(self.training_rows).cast("long").alias("n_train"),
-                F.count("gain").alias("splits"),
-                sum_or_zero("gain").alias("gain"),
-            )
-            .withColumn("gain_share", ratio_or_zero("gain", F.sum("gain").over(Window.partitionBy())))
-            .withColumn("position", F.row_number().over(Window.orderBy(F.desc("splits"), "feature")))
-            .drop("gain")
-        )
+        splits, gains = Counter(), Counter()
+        for split in (split for stage in self.stages for tree in stage for split in tree.splits if split):
+            splits[self.features[split.feature]] += 1
+            gains[self.features[split.feature]] += split.gain
+        ranked = sorted(self.features, key=lambda name: (-splits[name], name))
+        rows = [
+            (name, self.training_rows, splits[name], gains[name] / (gains.total() or 1), position)
+            for position, name in enumerate(ranked, start=1)
+        ]
+        return spark.createDataFrame(rows, "feature string, n_train long, splits long, gain_share double, position int")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model, with its feature order, as a folder of JSON in place of any earlier one."""

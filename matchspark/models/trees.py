@@ -17,6 +17,9 @@ GRADIENT, HESSIAN, ROWS = range(3)
 
 _MIN_LEAF_HESSIAN = 1e-3
 
+# No leaf moves a raw score further than this, so one absurd score cannot make the model overflow.
+_MAX_STEP = 3.0
+
 
 def to_bins(columns: Sequence[np.ndarray], edges: Sequence[Sequence[float]]) -> np.ndarray:
     """One byte per feature and row. A value equal to an edge falls below it, and NaN is missing."""
@@ -75,7 +78,8 @@ class Tree(NamedTuple):
             split, children = _best_split(histogram, min_leaf_rows)
             splits.append(split)
             for sums in children:
-                values.append(float(-learning_rate * sums[GRADIENT] / max(sums[HESSIAN], _MIN_LEAF_HESSIAN)))
+                step = -learning_rate * sums[GRADIENT] / max(sums[HESSIAN], _MIN_LEAF_HESSIAN)
+                values.append(float(min(max(step, -_MAX_STEP), _MAX_STEP)))
         return Tree((*self.splits, *splits), tuple(values))
 
 

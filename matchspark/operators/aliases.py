@@ -7,10 +7,12 @@ Each map is applied once, to whole names. The maps need not be inverses, so team
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from matchspark.functions.text import strip_whitespace
 
@@ -63,7 +65,7 @@ class TeamAliases:
             return joined.withColumn(target, F.coalesce("_replacement", name)).drop("_name", "_replacement")
         if not entries:
             return frame.withColumn(target, name)
-        replacements = F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values())))
+        replacements = F.from_json(F.lit(json.dumps(entries)), MapType(StringType(), StringType()))
         return frame.withColumn(target, F.coalesce(F.try_element_at(replacements, name), name))
 
     def with_lookup_names(self, frame: DataFrame, clean_name: str) -> DataFrame:

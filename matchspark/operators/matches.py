@@ -105,14 +105,11 @@ def attach_to_sides(matches: DataFrame, daily: DataFrame) -> DataFrame:
     broadcast. It is shuffled once for both joins, and the date spreads a hot team over all tasks.
     """
     values = [name for name in daily.columns if name not in ("team", "date")]
+    daily = daily.select("team", "date", *values).hint("merge")
     for team, suffix in zip(TEAM_COLUMNS, ("local", "away")):
-        side = daily.select(
-            F.col("team").alias("_team"),
-            F.col("date").alias("_date"),
-            *(F.col(name).alias(f"{name}_{suffix}") for name in values),
-        )
+        side = daily.toDF("_team", "_date", *(f"{name}_{suffix}" for name in values))
         same_team_and_day = (F.col(team) == F.col("_team")) & (F.col("date") == F.col("_date"))
-        matches = matches.join(side.hint("merge"), same_team_and_day, "left").drop("_team", "_date")
+        matches = matches.join(side, same_team_and_day, "left").drop("_team", "_date")
     return matches
 
 

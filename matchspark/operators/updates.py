@@ -1,21 +1,15 @@
-"""Merging of late changes into stored results, rankings and features.
+"""Late changes to results: scores, corrections, new matches and withdrawals.
 
-Each operator returns only the rows to write, so a merge costs little when little has changed.
+An update holds the whole new row of a match. Updates may be repeated and arrive in any order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchspark.errors import InputError
-from matchspark.functions.outcomes import is_played
 from matchspark.functions.text import column_named
-from matchspark.operators.features import FeatureSpec, assemble_features, form_by_day
-from matchspark.operators.matches import TEAM_COLUMNS, clean_text, in_period, team_days, with_sides
 from matchspark.operators.ordered import first_rows
-from matchspark.operators.ratings import RatingHistory, clean_rankings
-from matchspark.sources.workspace import lookup_table, materialize
 
 KEPT, INSERTED, UPDATED, UNCHANGED = "kept", "inserted", "updated", "unchanged"
 
@@ -63,104 +57,7 @@ def apply_updates(matches: DataFrame, winners: DataFrame) -> DataFrame:
     return matches.join(winners, "match_id", "left_anti").unionByName(replacements)
 
 
-def rebuild_affected_features(
-    matches: DataFrame, updates: DataFrame, ratings: RatingHistory, spec: FeatureSpec
-) -> DataFrame:
-    """Fresh feature rows for the updated matches and for the later matches whose form they reach.
-
-    Only the history and the ratings of the teams involved are shuffled.
-    """
-    if spec.legacy_form:
-        raise InputError("Legacy form mixes teams, so any change calls for a full rebuild.")
-    merged = apply_updates(matches, materialize(winning_updates(updates)))
-    sides = with_sides(clean_text(in_period(merged, spec.era_start)))
-    reached = sides.join(lookup_table(_affected_team_days(matches, updates, spec)), ["team", "date"], "left_semi")
-    affected_ids = lookup_table(reached.select("match_id").union(updates.select("match_id")))
-    affected = materialize(merged.join(affected_ids, "match_id", "left_semi"))
-    days = lookup_table(team_days(clean_text(affected)))
-    form = form_by_day(merged, spec).join(lookup_table(days.select("team").distinct()), "team", "left_semi")
-    return assemble_features(affected, form.join(days, ["team", "date"], "left_semi"), ratings.for_teams(days), spec)
-
-
-def feature_changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The rebuilt rows that differ from the stored ones, with ``state`` inserted or updated."""
-    row = F.struct(*map(column_named, rebuilt.columns))
-    counterparts = stored.join(lookup_table(rebuilt.select("match_id")), "match_id", "left_semi")
-    return (
-        rebuilt.join(counterparts.select("match_id", row.alias("_before")), "match_id", "left")
-        .where(~F.col("_before").eqNullSafe(row))
-        .withColumn("state", F.when(F.col("_before").isNull(), INSERTED).otherwise(UPDATED))
-        .drop("_before")
-    )
-
-
-def ranking_changes(history: DataFrame | None, rankings: DataFrame) -> DataFrame:
-    """The rows that ranking files add to or change in a history of one row per team and release.
-
-    The last line of the newest file wins. A row lists the ``files`` that it has absorbed, so files
-    can be merged in any order and any number of times.
-    """
-    key = ["team", "rank_date"]
-    values = ("total_points", "rank")
-    disagree = _varies("total_points") | _varies("rank")
-    parts = (
-        clean_rankings(rankings.where(F.col("country_full").isNotNull()))
-        .groupBy(*key, "file_no")
-        .agg(
-            *(F.max_by(name, "ranking_id").alias(name) for name in values),
-            F.count("*").alias("copies"),
-            disagree.alias("revised"),
-        )
-        .withColumn("files", F.array("file_no"))
-    )
-    if history is not None:
-        absorbed = history.select(*key, F.explode("files").alias("file_no"))
-        parts = parts.join(absorbed, [*key, "file_no"], "left_anti")
-        parts = parts.unionByName(history.join(parts, key, "left_semi"))
-    return parts.groupBy(*key).agg(
-        *(F.max_by(name, "file_no").alias(name) for name in values),
-        F.max("file_no").alias("file_no"),
-        F.sum("copies").alias("copies"),
-        (F.bool_or("revised") | disagree).alias("revised"),
-        F.array_sort(F.flatten(F.collect_list("files"))).alias("files"),
-    )
-
-
-def _affected_team_days(matches: DataFrame, updates: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """The team days that any version of an updated match falls on, and the days its form can reach.
-
-    A *steady* day is untouched and holds at least one appearance that counts towards form, so a
-    change is out of reach once ``form_length`` steady days have passed.
-    """
-    columns = ["match_id", "date", *TEAM_COLUMNS, "home_score", "away_score"]
-    versions = matches.join(updates, "match_id", "left_semi").select(columns).union(updates.select(columns))
-    touched = materialize(team_days(clean_text(versions)).withColumn("changed", F.lit(True)))
-    history = with_sides(clean_text(matches)).join(lookup_table(touched.select("team").distinct()), "team", "left_semi")
-    counts = is_played() if spec.leak_free else F.lit(True)
-    days = (
-        history.select("team", "date", counts.alias("counts"))
-        .unionByName(touched, allowMissingColumns=True)
-        .groupBy("team", "date")
-        .agg((F.count("changed") > 0).alias("changed"), F.bool_or("counts").alias("counts"))
-    )
-    changed, steady_days = F.col("changed"), F.col("steady_days")
-    earlier = Window.partitionBy("team").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    steady_since_change = steady_days - F.max(F.when(changed, steady_days)).over(earlier)
-    return (
-        days.withColumn("steady_days", F.count_if(F.col("counts") & ~changed).over(earlier))
-        .withColumn("affected", changed | (steady_since_change < spec.form_length))
-        .where("affected")
-        .select("team", "date")
-    )
-
-
 def _shaped_like(frame: DataFrame, model: DataFrame) -> DataFrame:
     """The columns of ``model``. An update replaces the whole row, so those it lacks become null."""
     absent = {field.name: F.lit(None).cast(field.dataType) for field in model.schema if field.name not in frame.columns}
     return frame.withColumns(absent).select(*map(column_named, model.columns))
-
-
-def _varies(name: str) -> Column:
-    """An aggregate: whether the group holds two different values, null being one."""
-    present = F.count(name)
-    return (present > 0) & ((present < F.count("*")) | (F.min(name) != F.max(name)))

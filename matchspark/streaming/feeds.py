@@ -121,8 +121,9 @@ class RunningJob:
     def finish(self) -> DataFrame:
         """Wait until the job stops and return its table. If one query fails, the others are stopped."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            running = self.queries
+            while running:
+                running = tuple(query for query in running if not query.awaitTermination(timeout=1))
         finally:
             for query in self.queries:
                 query.stop()

@@ -124,6 +124,13 @@ def test_expected_goals_approach_the_true_means_on_unseen_rows(spark):
     assert np.abs(np.log(unseen.lambda_local / unseen.home_mean)).mean() < 0.1
 
 
+def test_an_absurd_score_and_a_goalless_side_leave_expected_goals_finite(spark, train):
+    home_scores = train.home_score.mask(train.index == 0, 2**31 - 1)
+    rows = spark.createDataFrame(train.assign(home_score=home_scores, away_score=0))
+    expected = fit_goal_model(rows, QUICK, FEATURES).score(rows).select(*EXPECTED_GOALS).toPandas()
+    assert (np.isfinite(expected) & (expected > 0)).all(axis=None)
+
+
 def test_unseen_missing_values_follow_the_majority(spark):
     rows = spark.range(300).select(F.col("id").alias("x"), F.when(F.col("id") < 80, 2).otherwise(1).alias("result"))
     fitted = fit_outcome_model(rows, BoostingSettings(3, 0.5, 1, 10), features=["x"])

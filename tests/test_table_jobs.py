@@ -12,8 +12,9 @@ from matchspark.jobs import ingest
 from matchspark.jobs.features import build_feature_table, refresh_feature_table
 from matchspark.jobs.inputs import RatingInputs
 from matchspark.jobs.reports import write_scoring_report
+from matchspark.operators.feature_refresh import rebuild_affected_features
 from matchspark.operators.features import LEAK_FREE, STANDARD, build_features
-from matchspark.operators.updates import apply_updates, rebuild_affected_features, winning_updates
+from matchspark.operators.updates import apply_updates, winning_updates
 from matchspark.plans import features_sql, folder, ingest_sql
 from matchspark.sources.schemas import MATCH_FEATURES, RESULT_UPDATES
 from matchspark.sources.tables import load, read_table
