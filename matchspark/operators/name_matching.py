@@ -105,21 +105,26 @@ def _best_links(lookups: DataFrame, known: DataFrame, min_similarity: float) ->
 
 
 def _telling_clues(names: DataFrame) -> DataFrame:
-    """The hashed clues that only one ``key`` of a source yields."""
+    """The hashed clues that only one ``key`` of a source yields.
+
+    Clues are a name's single words, its runs of first and last words, and the name less any one letter.
+    """
     words, key = F.col("words"), F.col("key")
 
     def phrases_at(word: Column, index: Column) -> Column:
         up_to_it, from_it = F.slice(words, 1, index + 1), F.slice(words, index + 1, F.size(words))
-        return F.array(word, F.array_join(up_to_it, ""), F.array_join(from_it, ""))
+        return F.array(*map(F.xxhash64, (word, F.array_join(up_to_it, ""), F.array_join(from_it, ""))))
+
+    def without_letter(place: Column) -> Column:
+        return F.xxhash64(F.overlay(key, F.lit(""), place, 1))
 
-    phrases = F.flatten(F.transform(words, phrases_at))
-    one_letter_less = F.transform(F.sequence(F.lit(1), F.length(key) + 1), lambda at: F.overlay(key, F.lit(""), at, 1))
-    typos = F.when(F.length(key) >= _MIN_TYPO_LENGTH, one_letter_less)
+    places = F.when(F.length(key) >= _MIN_TYPO_LENGTH, F.sequence(F.lit(1), F.length(key) + 1))
+    phrases, typos = F.flatten(F.transform(words, phrases_at)), F.transform(places, without_letter)
     clues = F.create_map(F.lit(SHARED_WORDS), phrases, F.lit(TYPO), typos)
     return (
-        names.select("source", "key", F.explode(clues).alias("evidence", "texts"))
-        .withColumn("text", F.explode("texts"))
-        .groupBy("source", "evidence", F.xxhash64("text").alias("clue"))
+        names.select("source", "key", F.explode(clues).alias("evidence", "clues"))
+        .withColumn("clue", F.explode("clues"))
+        .groupBy("source", "evidence", "clue")
         .agg(F.min("key").alias("key"), F.max("key").alias("other_key"))
         .where(F.col("key") == F.col("other_key"))
         .drop("other_key")
