@@ -12,7 +12,7 @@ from matchspark.operators.features import FeatureSpec, assemble_features, form_b
 from matchspark.operators.matches import TEAM_COLUMNS, clean_text, in_period, team_days, with_sides
 from matchspark.operators.ratings import RatingHistory
 from matchspark.operators.updates import INSERTED, UPDATED, apply_updates, winning_updates
-from matchspark.sources.workspace import lookup_table, materialize
+from matchspark.sources.workspace import lookup_table, materialize, scratch_table
 
 
 def rebuild_affected_features(
@@ -24,7 +24,7 @@ def rebuild_affected_features(
     """
     if spec.legacy_form:
         raise InputError("Legacy form mixes teams, so any change calls for a full rebuild.")
-    merged = apply_updates(matches, materialize(winning_updates(updates)))
+    merged = apply_updates(matches, scratch_table(winning_updates(updates)))
     sides = with_sides(clean_text(in_period(merged, spec.era_start)))
     reached = sides.join(lookup_table(_affected_team_days(matches, updates, spec)), ["team", "date"], "left_semi")
     affected_ids = lookup_table(reached.select("match_id").union(updates.select("match_id")))

@@ -13,7 +13,7 @@ from matchspark.functions.outcomes import is_played
 from matchspark.operators.matches import APPEARANCE_ORDER, appearances, attach_to_sides, with_differences
 from matchspark.operators.ordered import first_rows, with_position, with_previous, with_rolling_means
 from matchspark.sources.tables import union_all
-from matchspark.sources.workspace import lookup_table
+from matchspark.sources.workspace import scratch_table
 
 FORM_LENGTH = 3
 LONG_FORM_LENGTH = 30
@@ -65,7 +65,7 @@ def current_form(matches: DataFrame, earlier: DataFrame | None = None, length: i
     carried forward, whichever days the new matches fall on.
     """
     arrived = appearances(matches.where(is_played()))
-    counts = lookup_table(arrived.groupBy("team").agg(F.count("*").alias("played")))
+    counts = scratch_table(arrived.groupBy("team").agg(F.count("*").alias("played")))
     newest = first_rows(arrived, ["team"], [F.desc(name) for name in APPEARANCE_ORDER], length)
     parts = [counts, newest.select("team", F.array(F.struct(*APPEARANCE_ORDER, *FORM_VALUES)).alias("recent"))]
     if earlier is not None:

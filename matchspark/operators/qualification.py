@@ -20,7 +20,7 @@ from matchspark.functions.outcomes import is_played
 from matchspark.operators.groups import QUALIFYING_PLACES
 from matchspark.operators.matches import TEAM_COLUMNS, from_side, with_sides
 from matchspark.operators.ordered import first_rows
-from matchspark.sources.workspace import lookup_table
+from matchspark.sources.workspace import lookup_table, scratch_table
 
 # The possible tables grow exponentially with the open fixtures. Eight teams meeting once have 28.
 MAX_OPEN_FIXTURES = 28
@@ -43,7 +43,7 @@ def qualification_chances(
     Raises:
         InputError: If a group has more than :data:`MAX_OPEN_FIXTURES` open fixtures.
     """
-    teams = lookup_table(_with_prospects(table, open_fixtures, by))
+    teams = scratch_table(_with_prospects(table, open_fixtures, by))
     seated = _seated(teams, by, places)
     sizes = seated.groupBy(*by).agg(F.count("*").alias("seats"), F.sum("open_fixtures").alias("sides"))
     seats, sides = sizes.agg(F.max("seats"), F.max("sides")).first()
@@ -73,7 +73,7 @@ def qualification_chances(
 def chances_by_forecaster(table: DataFrame, fixtures: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Chances before a ball is kicked, by each forecaster whose normalized forecasts cover a whole group."""
     by = ["model", "group_name"]
-    forecast = lookup_table(fixtures.join(forecasts, "match_id"))
+    forecast = scratch_table(fixtures.join(forecasts, "match_id"))
     covered = forecast.groupBy(*by).count().join(fixtures.groupBy("group_name").count(), ["group_name", "count"])
     at_start = table.join(covered.select(*by), "group_name").withColumn("points", F.lit(0))
     return qualification_chances(at_start, forecast, by)
@@ -83,7 +83,7 @@ def live_chances(table: DataFrame, fixtures: DataFrame, forecasts: DataFrame) ->
     """Chances from the points so far; an open fixture follows the mean normalized forecast, or even odds."""
     unplayed = fixtures.where(~is_played()).join(forecasts, "match_id", "left")
     means = (F.coalesce(F.avg(name), F.lit(1 / len(OUTCOMES))).alias(name) for name in PROBABILITIES)
-    return qualification_chances(table, lookup_table(unplayed.groupBy("group_name", *TEAM_COLUMNS).agg(*means)))
+    return qualification_chances(table, scratch_table(unplayed.groupBy("group_name", *TEAM_COLUMNS).agg(*means)))
 
 
 def _with_prospects(table: DataFrame, open_fixtures: DataFrame, by: Sequence[str]) -> DataFrame:

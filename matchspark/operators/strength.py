@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchspark.functions.outcomes import has_goal_counts, is_played
 from matchspark.operators.matches import appearances
-from matchspark.sources.workspace import cached, lookup_table
+from matchspark.sources.workspace import cached, lookup_table, scratch_table
 
 STRENGTH_ITERATIONS = 10
 _STRENGTH_SCHEMA = "team string, n_matches long, attack double, defence double"
@@ -65,7 +65,7 @@ def fitted_elo(matches: DataFrame, tolerance: float = 0.001, max_iterations: int
         moves = lookup_table(start.select("team", _log_odds(earned, at_stake).alias("level"), F.lit(0.0).alias("move")))
         for iteration in range(max_iterations):
             against_opponents = F.sum(F.col("n_matches") * _win_chance(level - F.col("opposing")))
-            ratings = lookup_table(
+            ratings = scratch_table(
                 _facing(meetings, moves, "level")
                 .join(moves, "team")
                 .groupBy("team", "level", "move")

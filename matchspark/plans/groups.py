@@ -12,7 +12,7 @@ from matchspark.operators.qualification import chances_by_forecaster, live_chanc
 from matchspark.plans import folder
 from matchspark.sources.schemas import FORECAST_LOG, TEAM_GROUPS
 from matchspark.sources.tables import load
-from matchspark.sources.workspace import lookup_table
+from matchspark.sources.workspace import scratch_table
 
 
 def group_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +47,6 @@ def _groups_and_fixtures(spark: SparkSession, data_dir: str) -> tuple[Groups, Da
 
 def _table_fixtures_and_forecasts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     groups, fixtures = _groups_and_fixtures(spark, data_dir)
-    fixtures = lookup_table(fixtures)
+    fixtures = scratch_table(fixtures)
     log = load(spark, data_dir, FORECAST_LOG).join(fixtures, "match_id", "left_semi")
     return groups.standings(fixtures), fixtures, normalized_forecasts(log)

@@ -23,7 +23,7 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 # Without compression or dictionaries, a table's size on disk tells its size in memory.
 _PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
 
-_scoped_lookups: ContextVar[list[str]] = ContextVar("scoped_lookups")
+_scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,28 +60,36 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         held.unpersist()
 
 
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Store rows as a table. Unlike a checkpoint it has a true size, by which Spark plans its joins."""
+    return _write_scratch(frame)[0]
+
+
 def lookup_table(frame: DataFrame) -> DataFrame:
-    """Store the small side of a join and broadcast it if its measured size allows.
+    """Store the small side of a join, and broadcast it if its measured size allows.
 
-    A larger table is joined by shuffle, where adaptive execution splits hot keys. Unlike a
-    checkpoint, a written table also resets Spark's size estimate, which loops would inflate.
+    A larger table is joined by shuffle, where adaptive execution splits hot keys.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, "lookup")
-    frame.write.options(**_PLAIN_PARQUET).parquet(path)
-    _scoped_lookups.get([]).append(path)
-    stored = spark.read.schema(frame.schema).parquet(path)
-    return F.broadcast(stored) if files.size_in_bytes(spark, path) <= BROADCAST_LIMIT_BYTES else stored
+    stored, size = _write_scratch(frame)
+    return F.broadcast(stored) if size <= BROADCAST_LIMIT_BYTES else stored
 
 
 @contextmanager
-def temporary_lookups(spark: SparkSession) -> Iterator[None]:
-    """Delete the lookup tables made in this block when it ends, so that a stream leaves no trail."""
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch and lookup tables made in this block when it ends, so a stream leaves no trail."""
     paths: list[str] = []
-    token = _scoped_lookups.set(paths)
+    token = _scoped_tables.set(paths)
     try:
         yield
     finally:
-        _scoped_lookups.reset(token)
+        _scoped_tables.reset(token)
         for path in paths:
             files.remove_own(spark, path)
+
+
+def _write_scratch(frame: DataFrame) -> tuple[DataFrame, int]:
+    spark = frame.sparkSession
+    path = new_folder(spark, "scratch")
+    frame.write.options(**_PLAIN_PARQUET).parquet(path)
+    _scoped_tables.get([]).append(path)
+    return spark.read.schema(frame.schema).parquet(path), files.size_in_bytes(spark, path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from matchspark.sources import files
 from matchspark.sources.keyed_table import KeyedTable
 from matchspark.sources.schemas import TableSchema
 from matchspark.sources.tables import read_table
-from matchspark.sources.workspace import new_folder, temporary_lookups
+from matchspark.sources.workspace import new_folder, temporary_tables
 
 REPLAY_BATCHES = 3
 
@@ -29,6 +30,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_changing_settings = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -71,14 +73,14 @@ class Feed:
         """Pass every batch and its number to ``handle``, which may see its last batch again after a stop."""
 
         def handle_and_tidy_up(batch: DataFrame, batch_no: int) -> None:
-            with temporary_lookups(batch.sparkSession):
+            with temporary_tables(batch.sparkSession):
                 handle(batch, batch_no)
 
         writer = rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy_up)
         spark = rows.sparkSession
         # Adaptive execution cannot resize state, so an unsized session gets one store per core.
         stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with _default_settings(spark, _STATE_SETTINGS | stores):
+        with _changing_settings, _default_settings(spark, _STATE_SETTINGS | stores):
             return self._start(writer, f"{output_dir}/progress")
 
     def upsert_into(self, rows: DataFrame, table: KeyedTable, output_dir: str) -> StreamingQuery:

@@ -14,7 +14,7 @@ from matchspark.operators.updates import UPDATE_ORDER, as_versions, current_matc
 from matchspark.sources.keyed_table import KeyedTable
 from matchspark.sources.schemas import MATCH_DETAILS, MATCH_RESULTS, RESULT_UPDATES, TEAM_GROUPS
 from matchspark.sources.tables import read_table
-from matchspark.sources.workspace import lookup_table
+from matchspark.sources.workspace import scratch_table
 from matchspark.streaming.feeds import Feed, RunningJob
 
 
@@ -69,7 +69,7 @@ def track_group_standings(
 
     def merge(updates: DataFrame, _: int) -> None:
         before = versions.read()
-        changes = lookup_table(newer_versions(before, updates))
+        changes = scratch_table(newer_versions(before, updates))
         old_and_new = before.join(changes, "match_id", "left_semi").unionByName(changes)
         touched = groups.with_any_of(with_sides(tournament(old_and_new)))
         after = before.join(changes, "match_id", "left_anti").unionByName(changes)

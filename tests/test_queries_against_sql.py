@@ -1,5 +1,7 @@
 """Every query whose result SQL can state returns exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from matchspark.plans import (
@@ -88,15 +90,9 @@ STATEMENTS = {
     streams.stream_forecast_metrics: streams_sql.MONTHLY_METRICS,
 }
 
-
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_on_awkward_rows(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
+CHECKED_ON = {
+    "awkward": list(STATEMENTS),
+    "realistic": [
         features.match_features,
         features.refresh_match_features,
         reports.team_scoring_report,
@@ -104,14 +100,7 @@ def test_on_awkward_rows(spark, awkward_dir, query):
         groups.qualification_probabilities,
         evaluation.roc_curves,
     ],
-)
-def test_on_realistic_rows(spark, medium_dir, query):
-    assert_matches_sql(query(spark, medium_dir), STATEMENTS[query], medium_dir)
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
+    "empty": [
         features.match_features,
         features.global_form,
         ingest.export_results_csv,
@@ -123,7 +112,23 @@ def test_on_realistic_rows(spark, medium_dir, query):
         groups.live_qualification_probabilities,
         streams.stream_team_form,
     ],
-)
-def test_on_empty_tables(spark, tmp_path, query):
-    data_dir = write_tables(tmp_path, dict.fromkeys(awkward_tables(), []))
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+}
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, awkward_dir, medium_dir, tmp_path_factory):
+    """The selected comparisons, started several at a time because on so few rows a query mostly waits."""
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_tables(), []))
+    folders = {"awkward": awkward_dir, "realistic": medium_dir, "empty": empty_dir}
+
+    def check(rows, query):
+        assert_matches_sql(query(spark, folders[rows]), STATEMENTS[query], folders[rows])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["rows"], case["query"]): pool.submit(check, **case) for case in selected}
+
+
+@pytest.mark.parametrize(("rows", "query"), [(rows, query) for rows in CHECKED_ON for query in CHECKED_ON[rows]])
+def test_query_returns_what_its_sql_states(checks, rows, query):
+    checks[rows, query].result()

@@ -97,7 +97,7 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, configure, mo
 
 def test_only_the_lookup_tables_of_a_temporary_block_are_deleted(spark):
     kept = workspace.lookup_table(spark.range(5))
-    with workspace.temporary_lookups(spark):
+    with workspace.temporary_tables(spark):
         paths = workspace.lookup_table(kept).inputFiles()
     assert kept.count() == 5 and paths and not any(files.exists(spark, path) for path in paths)
 
