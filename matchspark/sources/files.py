@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return count_files(spark, path) > 0
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that it does not depend on any default."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -56,6 +62,12 @@ def replaceable(spark: SparkSession, path: str) -> str:
     return path
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which either exists or does not; fails if it is already there."""
     file_system, location = _locate(spark, path)

@@ -9,19 +9,20 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from matchspark.errors import InputError
 from matchspark.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The largest uncompressed size at which a lookup table is sent to every executor.
+# The largest size in memory at which a lookup table is sent to every executor.
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
-# Without compression or dictionaries, a table's size on disk tells its size in memory.
-_PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
+# What Spark's row format spends on a number, on the place of a longer value, and on a row's null flags.
+_SLOT_BYTES = 8
 
 _scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
 
@@ -61,8 +62,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def scratch_table(frame: DataFrame) -> DataFrame:
-    """Store rows as a table. Unlike a checkpoint it has a true size, by which Spark plans its joins."""
-    return _write_scratch(frame)[0]
+    """Store rows as a compressed table. Unlike a checkpoint it has a size, by which Spark plans its joins."""
+    return _write_scratch(frame, _scoped_tables.get([]))[0]
 
 
 def lookup_table(frame: DataFrame) -> DataFrame:
@@ -70,13 +71,42 @@ def lookup_table(frame: DataFrame) -> DataFrame:
 
     A larger table is joined by shuffle, where adaptive execution splits hot keys.
     """
-    stored, size = _write_scratch(frame)
-    return F.broadcast(stored) if size <= BROADCAST_LIMIT_BYTES else stored
+    return broadcast_if_small(scratch_table(frame))
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark rows that are cheap to read again for broadcast, if their measured size allows."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the rows take at most ``BROADCAST_LIMIT_BYTES`` in memory. They are read to find out."""
+    size = stored.agg(F.sum(_bytes_in_memory(F.struct("*"), stored.schema))).first()[0]
+    return (size or 0) <= BROADCAST_LIMIT_BYTES
+
+
+class LoopState:
+    """The table that a loop carries from one iteration to the next. Only its newest version takes up space.
+
+    The table belongs to the :func:`temporary_tables` block, if any, in which this object is made.
+    """
+
+    def __init__(self) -> None:
+        self._scope = _scoped_tables.get([])
+        self._path: str | None = None
+
+    def advance(self, frame: DataFrame) -> DataFrame:
+        """Store the next version and delete the one before, which must not be read again."""
+        stored, path = _write_scratch(frame, self._scope)
+        if self._path is not None:
+            files.remove_own(frame.sparkSession, self._path)
+        self._path = path
+        return stored
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Delete the scratch and lookup tables made in this block when it ends, so a stream leaves no trail."""
+    """Delete the scratch and lookup tables made in this block when it ends, so that a job leaves no trail."""
     paths: list[str] = []
     token = _scoped_tables.set(paths)
     try:
@@ -87,9 +117,25 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             files.remove_own(spark, path)
 
 
-def _write_scratch(frame: DataFrame) -> tuple[DataFrame, int]:
+def _write_scratch(frame: DataFrame, scope: list[str]) -> tuple[DataFrame, str]:
     spark = frame.sparkSession
     path = new_folder(spark, "scratch")
-    frame.write.options(**_PLAIN_PARQUET).parquet(path)
-    _scoped_tables.get([]).append(path)
-    return spark.read.schema(frame.schema).parquet(path), files.size_in_bytes(spark, path)
+    scope.append(path)
+    frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path), path
+
+
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    nothing = F.lit(0).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), nothing)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, nothing, lambda total, item: total + _bytes_in_memory(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        content = _bytes_in_memory(F.map_entries(value), ArrayType(entry))
+    else:
+        return F.lit(_SLOT_BYTES)
+    return F.coalesce(content, nothing) + _SLOT_BYTES
