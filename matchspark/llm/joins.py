@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchspark.sources.workspace import fits_broadcast, lookup_table
+from matchspark.sources.workspace import fits_broadcast, lookup_table, scratch_table
 
-# So many of the largest groups are joined in place. Any other group holds at most this fraction of the rows.
+# So many of the largest groups are joined in place, if they fit. No other holds more than one row in so many.
 HOT_GROUPS = 10_000
 
 
@@ -26,7 +26,10 @@ def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], size: str
     on = list(on)
     if fits_broadcast(groups):
         return rows.join(F.broadcast(groups), on, how)
-    hot = lookup_table(groups.orderBy(F.desc(size), *on).limit(HOT_GROUPS))
+    count = HOT_GROUPS
+    while not fits_broadcast(hot := scratch_table(groups.orderBy(F.desc(size), *on).limit(count))):
+        count //= 10
+    hot = F.broadcast(hot)
     return rows.join(hot, on).unionByName(rows.join(hot, on, "left_anti").join(groups, on, how))
 
 

@@ -58,7 +58,9 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 2**14) ->
     return [math.log((count / share + buckets) / trusted_total) for count, share in zip(in_trusted, raw_shares)]
 
 
-def apply_quality_rules(docs: DataFrame, log_ratios: Sequence[float], rules: QualityRules = QualityRules()) -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, log_ratios: Sequence[float], rules: QualityRules = QualityRules()
+) -> DataFrame:
     """Measure and judge every row by its own text, so null and repeated ids pass through.
 
     A null text counts as empty: all its measures are 0, and it has too few words. A document exactly at

@@ -7,7 +7,8 @@ WITH texts AS (
 words AS (SELECT kind, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS w FROM texts),
 shingles AS (
     SELECT DISTINCT kind, id,
-           unnest(list_transform(range(1, greatest(len(w) - 4, 1) + 1), lambda i: array_to_string(w[i:i + 4], ' '))) AS shingle
+           unnest(list_transform(range(1, greatest(len(w) - 3, 2)),
+                                 lambda i: array_to_string(w[i:i + 4], ' '))) AS shingle
     FROM words WHERE len(w) > 0),
 items AS (SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE kind = 'item'),
 contained AS (

@@ -59,7 +59,8 @@ def with_site_priors(docs: DataFrame, probability: str) -> DataFrame:
         )
     )
     overall, host_strength = _between_hosts(hosts, noise)
-    host_prior = _shrunk(F.col("host_total") - F.col("weighted_total"), F.col("host_n") - weight, overall, host_strength)
+    other_paths = F.col("host_total") - F.col("weighted_total"), F.col("host_n") - weight
+    host_prior = _shrunk(*other_paths, overall, host_strength)
     informed = join_groups(weighted, hosts, ["host"], "paths").withColumn("host_prior", host_prior)
     sites = scratch_table(informed.select("host", "path", "n", "total", "host_prior"))
     path_prior = _shrunk(total - own, n - 1, F.col("host_prior"), path_strength)

@@ -8,7 +8,7 @@ from matchspark.sources import workspace
 
 @pytest.fixture
 def nothing_is_small(configure, many_partitions, monkeypatch):
-    """No table is broadcast, and only two groups count as hot."""
+    """Hardly any table is broadcast, and only two groups count as hot."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(workspace, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(workspace, "BROADCAST_LIMIT_BYTES", 150)
     monkeypatch.setattr(joins, "HOT_GROUPS", 2)
