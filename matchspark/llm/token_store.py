@@ -41,9 +41,9 @@ from matchspark.sources import files
 from matchspark.sources.workspace import scratch_table, temporary_tables
 
 _ENTRY = np.dtype([("fingerprint", "<u8"), ("offset", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4")])
-_LOCATION = ("shard", "offset", "n_tokens")
+_LOCATION = {"shard": np.int32, "offset": np.int64, "n_tokens": np.int64}
 _KEY_SCHEMA = "doc_id long, copy long"
-_LOCATED_SCHEMA = f"{_KEY_SCHEMA}, shard long, offset long, n_tokens long"
+_LOCATED_SCHEMA = f"{_KEY_SCHEMA}, shard int, offset long, n_tokens long"
 
 # The perfect hash uses the seeds from 0 up.
 _FINGERPRINT_SEED, _PART_SEED = -1, -2
@@ -87,10 +87,10 @@ class TokenStore:
         copy = F.col("copy") if "copy" in keys.columns else F.lit(0)
         wanted = keys.select(F.col("doc_id").cast("long"), copy.cast("long").alias("copy")).dropna()
         located = _sorted_by_part(wanted, self.index_parts).mapInArrow(self._locate, _LOCATED_SCHEMA)
-        in_file_order = located.repartition(len(self.shard_tokens), "shard").sortWithinPartitions("shard", "offset")
+        by_shard = located.repartitionById(len(self.shard_tokens), "shard").sortWithinPartitions("shard", "offset")
         shard_starts = array_literal(accumulate(self.shard_tokens, initial=0), "long")
-        start = shard_starts[F.col("shard").cast("int")] + F.col("offset")
-        read = in_file_order.mapInArrow(self._read, f"{_LOCATED_SCHEMA}, ids binary")
+        start = shard_starts[F.col("shard")] + F.col("offset")
+        read = by_shard.mapInArrow(self._read, f"{_LOCATED_SCHEMA}, ids binary")
         return read.select("doc_id", "copy", start.alias("start"), "n_tokens", "ids")
 
     def _locate(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +100,7 @@ class TokenStore:
             for rows in slices if len(entries) else ():
                 keys = _keys_of(rows)
                 found = entries[function.slots(keys)]
-                columns = [*keys.T, *(found[name].astype(np.int64) for name in _LOCATION)]
+                columns = [*keys.T, *(found[name].astype(kind) for name, kind in _LOCATION.items())]
                 is_known = found["fingerprint"] == key_hashes(keys, _FINGERPRINT_SEED)
                 yield pa.record_batch(columns, names=["doc_id", "copy", *_LOCATION]).filter(is_known)
 
@@ -180,11 +180,11 @@ def _encoded(docs: DataFrame, encoder: TokenEncoder, last_ids: Sequence[float])
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for batch in small_batches(batches, _BATCH_BYTES):
-            shards = np.searchsorted(last_ids, batch["doc_id"].to_numpy())
+            shards = np.searchsorted(last_ids, batch["doc_id"].to_numpy()).astype(np.int32)
             ids = _as_binary(shared_encoder.value.encode(batch["text"]))
             yield pa.record_batch([shards, batch["doc_id"], ids], names=["shard", "doc_id", "ids"])
 
-    return docs.mapInArrow(encode, "shard long, doc_id long, ids binary")
+    return docs.mapInArrow(encode, "shard int, doc_id long, ids binary")
 
 
 def _write_shards(encoded: DataFrame, folder: str, shards: int, id_type: np.dtype) -> DataFrame:
@@ -201,7 +201,7 @@ def _write_shards(encoded: DataFrame, folder: str, shards: int, id_type: np.dtyp
                     yield pa.record_batch(columns, names=["doc_id", "copy", *_LOCATION])
 
     copy = F.row_number().over(Window.partitionBy("shard", "doc_id").orderBy("ids")).cast("long") - 1
-    numbered = encoded.repartition(shards, "shard").withColumn("copy", copy)
+    numbered = encoded.repartitionById(shards, "shard").withColumn("copy", copy)
     return numbered.sortWithinPartitions("shard", "doc_id", "ids").mapInArrow(write, _LOCATED_SCHEMA)
 
 
@@ -228,7 +228,7 @@ def _with_part(keyed: DataFrame, parts: int) -> DataFrame:
     def add_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch.append_column("part", pa.array(_parts_of(_keys_of(batch), parts))) for batch in batches)
 
-    return keyed.mapInArrow(add_part, ", ".join(f"{name} long" for name in [*keyed.columns, "part"]))
+    return keyed.mapInArrow(add_part, keyed.withColumn("part", F.lit(None).cast("long")).schema)
 
 
 def _sorted_by_part(keys: DataFrame, parts: int) -> DataFrame:
