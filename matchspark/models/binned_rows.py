@@ -15,13 +15,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from matchspark.models.losses import Loss
-from matchspark.models.trees import BIN_SLOTS, Tree, add_trees, to_bins
+from matchspark.models.trees import BIN_SLOTS, GRADIENT, HESSIAN, ROWS, Tree, add_trees, to_bins
 from matchspark.sources.workspace import materialize
 
 _BLOCK_SCHEMA = "rows long, bins binary, targets binary, scores binary"
-_SUM_SCHEMA = "size long, sums binary"
+_SUM_SCHEMA = StructType().add("size", "long").add("sums", "binary")
 
 _BLOCK_ROWS = 2**16
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 25_000, 4_000_000
@@ -30,16 +31,11 @@ _MIN_TASK_ROWS, _MAX_TASK_ROWS = 25_000, 4_000_000
 _FAN_IN = 32
 
 # Stored scores lag behind by at most this many stages, which each pass applies on the fly.
-_STAGES_PER_REFRESH = 12
+_STAGES_PER_REFRESH = 8
 
 # Derivatives are rounded to multiples of this, which makes their sums exact. The same rows then give
 # the same trees however they are partitioned.
-_RESOLUTION = 2.0**-14
-
-# A block's rows are counted in the fraction of its hessian sums. With hessians capped far above any
-# that goals or outcomes produce, both fit a double exactly.
-_ONE_ROW = 0.5 / _BLOCK_ROWS
-_MAX_HESSIAN = 63.0
+_RESOLUTION = 2.0**-18
 
 
 class _Block(NamedTuple):
@@ -76,22 +72,31 @@ class BinnedRows:
         """Add one finished tree per output to the rows' scores."""
         self._unapplied.append(stage)
 
-    def histograms(self, loss: Loss, growing: Sequence[Sequence[Tree]]) -> list[np.ndarray]:
-        """For each growing stage, sums by output, leaf, statistic, feature and bin, in a single pass."""
+    def histograms(self, loss: Loss, trees: Sequence[Tree], parents: np.ndarray | None) -> np.ndarray:
+        """Sums by output, leaf, statistic, feature and bin for one growing tree per output, in a single pass.
+
+        ``parents`` are the sums of the level above, if there is one. Only the smaller of two siblings is
+        summed, since the other holds the rest of their parent.
+        """
+        if parents is None:
+            return self._sum_leaves(loss, trees, np.zeros((len(trees), 1), np.intp))
+        smaller = np.array([tree.smaller_leaves(own) for tree, own in zip(trees, parents)])
+        summed, outputs = self._sum_leaves(loss, trees, smaller), np.arange(len(trees))[:, None]
+        children = np.repeat(parents - summed, 2, axis=1)
+        children[outputs, smaller] = summed
+        return children
+
+    def _sum_leaves(self, loss: Loss, trees: Sequence[Tree], leaves: np.ndarray) -> np.ndarray:
         outdated = self._refresh_scores()
         unapplied = list(self._unapplied)
 
         def sum_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _added(_joint_histogram(block, loss, growing) for block in _unpack(batches, unapplied))
+            return _added(_block_histograms(block, loss, trees, leaves) for block in _unpack(batches, unapplied))
 
-        leaves = [len(stage[0].leaf_values) for stage in growing]
-        joint = self._total(self._blocks.mapInArrow(sum_blocks, _SUM_SCHEMA))
-        joint = joint.reshape(-1, len(growing[0]), self._features, *leaves, BIN_SLOTS)
+        total = self._total(self._blocks.mapInArrow(sum_blocks, _SUM_SCHEMA))
         if outdated is not None:
             outdated.unpersist()
-        leaf_axes = range(3, 3 + len(growing))
-        others = (tuple(other for other in leaf_axes if other != axis) for axis in leaf_axes)
-        return [joint.sum(axis=axes).transpose(1, 3, 0, 2, 4) for axes in others]
+        return total.reshape(*leaves.shape, -1, self._features, BIN_SLOTS)
 
     def _refresh_scores(self) -> DataFrame | None:
         """Cache blocks with current scores if they lag too far; returns the blocks they replace."""
@@ -114,27 +119,20 @@ class BinnedRows:
         return sum(_arrays(partial_sums.toArrow().to_batches()))
 
 
-def _joint_histogram(block: _Block, loss: Loss, growing: Sequence[Sequence[Tree]]) -> np.ndarray:
-    """Sums by statistic, output, feature, the combination of leaves that a row reaches, and bin.
-
-    Scattering rows into bins is the cost of a fit, so a row's three statistics travel as one complex
-    number: the gradient in its real part, the hessian in its imaginary part, and a count below that.
-    """
-    gradients, hessians = (np.rint(part / _RESOLUTION) for part in loss.derivatives(block.scores, block.targets))
-    statistics = np.empty(gradients.shape, np.complex128)
-    statistics.real, statistics.imag = gradients, np.clip(hessians, 1, _MAX_HESSIAN / _RESOLUTION)
-    statistics.imag += _ONE_ROW
-    slots = math.prod(len(stage[0].leaf_values) for stage in growing) * BIN_SLOTS
-    sums = np.zeros((len(gradients), len(block.bins), slots), np.complex128)
-    for output, trees in enumerate(zip(*growing)):
-        cell = np.uint8(0)
-        for tree in trees:
-            cell = cell * len(tree.leaf_values) + tree.leaves(block.bins)
-        first_slot = cell.astype(np.uint16) * BIN_SLOTS
-        for feature, bins in enumerate(block.bins):
-            np.add.at(sums[output, feature], (first_slot + bins).astype(np.intp), statistics[output])
-    whole = np.floor(sums.imag)
-    return np.stack([sums.real * _RESOLUTION, whole * _RESOLUTION, (sums.imag - whole) / _ONE_ROW])
+def _block_histograms(block: _Block, loss: Loss, trees: Sequence[Tree], leaves: np.ndarray) -> np.ndarray:
+    """Sums by output, chosen leaf, statistic, feature and bin."""
+    unrounded = np.array(loss.derivatives(block.scores, block.targets), np.float64)
+    derivatives = np.rint(unrounded / _RESOLUTION) * _RESOLUTION
+    sums = np.zeros((*leaves.shape, ROWS + 1, len(block.bins), BIN_SLOTS))
+    for output, tree in enumerate(trees):
+        reached = tree.leaves(block.bins)
+        for leaf, histogram in zip(leaves[output], sums[output]):
+            rows = np.flatnonzero(reached == leaf)
+            gradients, hessians = derivatives[:, output].take(rows, axis=1)
+            for feature, bins in enumerate(block.bins.take(rows, axis=1).astype(np.intp)):
+                for statistic, amounts in ((GRADIENT, gradients), (HESSIAN, hessians), (ROWS, None)):
+                    histogram[statistic, feature] = np.bincount(bins, amounts, BIN_SLOTS)
+    return sums
 
 
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

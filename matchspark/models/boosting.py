@@ -1,12 +1,8 @@
 """Histogram gradient boosting for three outcomes and for goal counts.
 
 MLlib's boosted trees handle neither more than two classes, nor Poisson loss, nor missing features.
-They also scan the data once per tree level: 900 times for three classes at the default settings.
-
-Here one scan serves a whole iteration. Trees are grown in a staggered way: the scan that settles
-the last level and the leaf values of this iteration's trees also settles the level above for the
-next iteration's, and so on up to a root. Upper splits are thus chosen from gradients that are one
-or two small steps old, while leaf values and leaf sizes are always exact.
+Here every iteration takes the gradients of the model so far and grows one tree per output from them,
+level by level. One pass over the rows serves that level of all the iteration's trees.
 
 No rows or features are sampled, so a fit needs no seed and the same rows always give the same model.
 """
@@ -16,7 +12,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,25 +27,32 @@ from matchspark.operators.training import balanced_weights, class_sizes, feature
 
 EXPECTED_GOALS = ("lambda_local", "lambda_away")
 
-# A scan counts every combination of the growing trees' leaves, which only shallow trees allow.
-MAX_DEPTH = 4
-
 # Stands in for a class share or a mean of 0, which has no logarithm.
 _TINY = 1e-12
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The size of a boosted model. The defaults are those of the production classifier."""
+    """The size of a boosted model. The defaults are those of the production classifier.
+
+    Attributes:
+        iterations: The number of trees per output.
+        learning_rate: The share of a leaf's Newton step that is taken.
+        depth: The levels of splits in a tree.
+        min_leaf_rows: The fewest rows in a leaf.
+        max_step: The most by which one leaf moves a raw score, so that an absurd score in the data cannot make
+            the model overflow. Ordinary steps are far smaller; infinity lifts the bound.
+    """
 
     iterations: int = 100
     learning_rate: float = 0.03
     depth: int = 3
     min_leaf_rows: int = 70
+    max_step: float = 3.0
 
     def __post_init__(self) -> None:
-        if not 1 <= self.depth <= MAX_DEPTH:
-            raise InputError(f"The depth must be from 1 to {MAX_DEPTH}, not {self.depth}.")
+        if self.depth < 1 or self.max_step <= 0:
+            raise InputError(f"The depth and the largest step must be positive, not {self.depth} and {self.max_step}.")
 
 
 PRODUCTION = BoostingSettings()
@@ -61,17 +63,20 @@ def fit_outcome_model(
     settings: BoostingSettings = PRODUCTION,
     balanced: bool = False,
     features: Sequence[str] = FEATURES,
+    edges: Sequence[Sequence[float]] | None = None,
 ) -> BoostedModel:
     """Fit the three outcome probabilities to ``result``; with ``balanced``, all classes weigh the same.
 
-    ``train`` is read three times, so it should be stored. Each split learns where nulls go.
+    ``train`` is read three times, so it should be stored. Each split learns where nulls go. Several
+    fits on the same rows can share their :func:`bin_edges`.
     """
     sizes = class_sizes(train)
     count = require_training_rows(sum(sizes.values()))
     weights = balanced_weights(sizes) if balanced else {}
     loss = ClassLoss(tuple(weights.get(code, 1.0) for code in OUTCOMES))
     shares = [weight * sizes.get(code, 0) / count for code, weight in zip(OUTCOMES, loss.class_weights)]
-    return _boost(train, count, features, ["result"], dict(zip(PROBABILITIES, shares)), loss, settings)
+    binning = dict(zip(features, edges or bin_edges(train, features)))
+    return _boost(train, count, binning, ["result"], dict(zip(PROBABILITIES, shares)), loss, settings)
 
 
 def fit_goal_model(
@@ -80,32 +85,36 @@ def fit_goal_model(
     """Fit both sides' expected goals with Poisson loss. The two sets of trees share their scans."""
     scores = ["home_score", "away_score"]
     count, *means = train.agg(F.count("*"), *map(F.avg, scores)).first()
-    mean_goals = dict(zip(EXPECTED_GOALS, means))
-    return _boost(train, require_training_rows(count), features, scores, mean_goals, PoissonLoss(), settings)
+    require_training_rows(count)
+    binning = dict(zip(features, bin_edges(train, features)))
+    return _boost(train, count, binning, scores, dict(zip(EXPECTED_GOALS, means)), PoissonLoss(), settings)
+
+
+def bin_edges(train: DataFrame, features: Sequence[str] = FEATURES) -> list[list[float]]:
+    """For each feature, the values at which a tree may split it."""
+    by_feature = exact_bin_edges(train, features, VALUE_BINS)
+    return [by_feature[name] for name in features]
 
 
 def _boost(
     train: DataFrame,
     count: int,
-    features: Sequence[str],
+    binning: dict[str, Sequence[float]],
     targets: Sequence[str],
     output_means: dict[str, float],
     loss: Loss,
     settings: BoostingSettings,
 ) -> BoostedModel:
-    edges_by_feature = exact_bin_edges(train, features, VALUE_BINS)
-    edges = [edges_by_feature[name] for name in features]
+    features, edges = list(binning), list(binning.values())
     baseline = [math.log(max(mean, _TINY)) for mean in output_means.values()]
-    deepen = partial(Tree.deepened, min_leaf_rows=settings.min_leaf_rows, learning_rate=settings.learning_rate)
-    # A stage is one tree per output. The growing stages are listed deepest first.
-    finished, growing = [], []
+    limits = settings.min_leaf_rows, settings.learning_rate, settings.max_step
+    stages = []
     with BinnedRows(train.select(feature_values([*features, *targets])), count, edges, baseline) as rows:
-        while len(finished) < settings.iterations:
-            if len(finished) + len(growing) < settings.iterations:
-                growing.append([Tree()] * len(baseline))
-            histograms = rows.histograms(loss, growing)
-            growing = [list(map(deepen, stage, by_output)) for stage, by_output in zip(growing, histograms)]
-            if growing[0][0].depth == settings.depth:
-                finished.append(growing.pop(0))
-                rows.add_stage(finished[-1])
-    return BoostedModel(list(features), list(output_means), loss.response, edges, baseline, finished, count)
+        for _ in range(settings.iterations):
+            trees, histograms = [Tree()] * len(baseline), None
+            for _ in range(settings.depth):
+                histograms = rows.histograms(loss, trees, parents=histograms)
+                trees = [tree.deepened(by_leaf, *limits) for tree, by_leaf in zip(trees, histograms)]
+            stages.append(trees)
+            rows.add_stage(trees)
+    return BoostedModel(features, list(output_means), loss.response, edges, baseline, stages, count)

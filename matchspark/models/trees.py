@@ -17,9 +17,6 @@ GRADIENT, HESSIAN, ROWS = range(3)
 
 _MIN_LEAF_HESSIAN = 1e-3
 
-# No leaf moves a raw score further than this, so one absurd score cannot make the model overflow.
-_MAX_STEP = 3.0
-
 
 def to_bins(columns: Sequence[np.ndarray], edges: Sequence[Sequence[float]]) -> np.ndarray:
     """One byte per feature and row. A value equal to an edge falls below it, and NaN is missing."""
@@ -59,7 +56,7 @@ class Tree(NamedTuple):
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The index of each row's leaf."""
-        node = np.zeros(bins.shape[1], dtype=np.uint8)
+        node = np.zeros(bins.shape[1], dtype=np.min_scalar_type(len(self.splits)))
         for level in range(self.depth):
             right = np.zeros(len(node), dtype=bool)
             for index, split in enumerate(self.splits[2**level - 1 : 2 ** (level + 1) - 1]):
@@ -68,10 +65,19 @@ class Tree(NamedTuple):
             node = node + node + right.view(np.uint8)
         return node
 
-    def deepened(self, histograms: np.ndarray, min_leaf_rows: int, learning_rate: float) -> Tree:
+    def smaller_leaves(self, parents: np.ndarray) -> np.ndarray:
+        """Of every two sibling leaves the one with fewer rows, as told by their parents' histograms."""
+        every_bin = np.tile(np.arange(BIN_SLOTS, dtype=np.uint8), (parents.shape[2], 1))
+        right_is_smaller = [
+            split is None or 2 * rows[split.feature][split.goes_right(every_bin)].sum() < rows[0].sum()
+            for split, rows in zip(self.splits[-len(parents) :], parents[:, ROWS])
+        ]
+        return 2 * np.arange(len(parents)) + right_is_smaller
+
+    def deepened(self, histograms: np.ndarray, min_leaf_rows: int, learning_rate: float, max_step: float) -> Tree:
         """Split every leaf, given its histograms by statistic, feature and bin.
 
-        The new leaves take one damped Newton step.
+        The new leaves take one damped Newton step of at most ``max_step``.
         """
         splits, values = [], []
         for histogram in histograms:
@@ -79,7 +85,7 @@ class Tree(NamedTuple):
             splits.append(split)
             for sums in children:
                 step = -learning_rate * sums[GRADIENT] / max(sums[HESSIAN], _MIN_LEAF_HESSIAN)
-                values.append(float(min(max(step, -_MAX_STEP), _MAX_STEP)))
+                values.append(float(min(max(step, -max_step), max_step)))
         return Tree((*self.splits, *splits), tuple(values))
 
 

@@ -1,6 +1,7 @@
 """Boosted trees against a brute-force fit, and their laws, on synthetic rows."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from matchspark.errors import InputError
 from matchspark.models import binned_rows
 from matchspark.models.boosted_model import BoostedModel
 from matchspark.models.boosting import EXPECTED_GOALS, BoostingSettings, fit_goal_model, fit_outcome_model
-from matchspark.models.trees import to_bins
+from matchspark.models.trees import Split, Tree, to_bins
 
 FEATURES = ["strength", "form", "noise"]
 QUICK = BoostingSettings(iterations=14, learning_rate=0.3, depth=3, min_leaf_rows=40)
@@ -39,7 +40,7 @@ def model(spark, train):
     return fit_outcome_model(spark.createDataFrame(train), QUICK, balanced=True, features=FEATURES)
 
 
-def split_each_leaf(values, leaves, gradient, hessian):
+def split_each_leaf(values, leaves, gradient, hessian, min_leaf_rows):
     """Try every threshold of every feature, with missing values on either side, row by row."""
     children = []
     for leaf in leaves:
@@ -47,35 +48,72 @@ def split_each_leaf(values, leaves, gradient, hessian):
         for column in values.T:
             for threshold in np.unique(column[~np.isnan(column)]):
                 for left in (column <= threshold, ~(column > threshold)):
-                    if min((leaf & left).sum(), (leaf & ~left).sum()) >= QUICK.min_leaf_rows:
+                    if min((leaf & left).sum(), (leaf & ~left).sum()) >= min_leaf_rows:
                         options.append([leaf & left, leaf & ~left])
         qualities = [sum(gradient[part].sum() ** 2 / hessian[part].sum() for part in parts) for parts in options]
         children += options[np.argmax(qualities)]
     return children
 
 
-def brute_force_probabilities(rows):
-    """Balanced softmax boosting in which tree t gets its level d at step t + d."""
-    values, actual = rows[FEATURES].to_numpy(), np.eye(3)[rows.result]
-    weight = (len(rows) / 3 / actual.sum(axis=0))[rows.result]
-    scores = np.zeros(actual.shape)
-    trees = {(number, code): [np.ones(len(rows), bool)] for number in range(QUICK.iterations) for code in range(3)}
-    for step in range(QUICK.iterations + QUICK.depth):
-        chances = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
-        for (number, code), leaves in trees.items():
-            gradient = weight * (chances[:, code] - actual[:, code])
-            hessian = weight * chances[:, code] * (1 - chances[:, code])
-            if 0 <= step - number < QUICK.depth:
-                leaves[:] = split_each_leaf(values, leaves, gradient, hessian)
-            if step - number == QUICK.depth - 1:
-                for leaf in leaves:
-                    scores[leaf, code] -= QUICK.learning_rate * gradient[leaf].sum() / hessian[leaf].sum()
-    return chances
-
-
-def test_the_fit_equals_a_brute_force_fit(spark, train, model):
+def textbook_boosting(rows, settings, scores, respond, derivatives):
+    """Newton boosting as it is taught: each tree is grown whole from the derivatives of the trees before it."""
+    values = rows[FEATURES].to_numpy()
+    for _ in range(settings.iterations):
+        gradients, hessians = derivatives(respond(scores))
+        for output, (gradient, hessian) in enumerate(zip(gradients.T, hessians.T)):
+            leaves = [np.ones(len(rows), bool)]
+            for _ in range(settings.depth):
+                leaves = split_each_leaf(values, leaves, gradient, hessian, settings.min_leaf_rows)
+            for leaf in leaves:
+                scores[leaf, output] -= settings.learning_rate * gradient[leaf].sum() / hessian[leaf].sum()
+    return respond(scores)
+
+
+def textbook_probabilities(rows, settings):
+    actual = np.eye(3)[rows.result]
+    weight = (len(rows) / 3 / actual.sum(axis=0))[rows.result.to_numpy(), None]
+
+    def softmax(scores):
+        return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+
+    def derivatives(chances):
+        return weight * (chances - actual), weight * chances * (1 - chances)
+
+    return textbook_boosting(rows, settings, np.zeros(actual.shape), softmax, derivatives)
+
+
+def test_a_softmax_fit_equals_the_textbook(spark, train, model):
     scored = model.score(spark.createDataFrame(train)).toPandas()
-    np.testing.assert_allclose(scored[list(PROBABILITIES)], brute_force_probabilities(train), atol=1e-3)
+    np.testing.assert_allclose(scored[list(PROBABILITIES)], textbook_probabilities(train, QUICK), atol=1e-4)
+
+
+def test_a_very_rare_class_with_its_huge_weight_equals_the_textbook(spark, train):
+    settings = BoostingSettings(iterations=3, learning_rate=0.3, depth=2, min_leaf_rows=100)
+    rows = pd.concat([train[train.result > 0], train[train.result == 0][:1]])
+    frame = spark.createDataFrame(rows)
+    fitted = fit_outcome_model(frame, settings, balanced=True, features=FEATURES)
+    scored = fitted.score(frame).toPandas()[list(PROBABILITIES)]
+    np.testing.assert_allclose(scored, textbook_probabilities(rows, settings), atol=1e-4)
+
+
+def test_a_deep_poisson_fit_with_large_means_equals_the_textbook(spark, train):
+    settings = BoostingSettings(iterations=3, learning_rate=0.3, depth=6, min_leaf_rows=15, max_step=math.inf)
+    # Scores this varied leave no two splits of a small leaf exactly as good.
+    rows = train.copy()
+    rows[["home_score", "away_score"]] *= 1000
+    rows[["home_score", "away_score"]] += np.random.default_rng(0).integers(1000, size=(len(rows), 2))
+    goals, frame = rows[["home_score", "away_score"]].to_numpy(), spark.createDataFrame(rows)
+    start = np.tile(np.log(goals.mean(axis=0)), (len(rows), 1))
+    expected = textbook_boosting(rows, settings, start, np.exp, lambda means: (means - goals, means))
+    deep = fit_goal_model(frame, settings, FEATURES)
+    assert all(any(tree.splits[31:]) for stage in deep.stages for tree in stage)
+    np.testing.assert_allclose(deep.score(frame).toPandas()[list(EXPECTED_GOALS)], expected, rtol=1e-4)
+
+
+def test_a_tree_may_have_more_leaves_than_a_byte_counts():
+    splits = tuple(Split(level, 0, False, 1.0) for level in range(9) for _ in range(2**level))
+    bins = (np.arange(512) >> np.arange(8, -1, -1)[:, None] & 1).astype(np.uint8)
+    assert Tree(splits, (0.0,) * 512).leaves(bins).tolist() == list(range(512))
 
 
 def test_trees_keep_to_their_depth_and_leaf_size(train, model):
@@ -90,6 +128,7 @@ def test_partitioning_and_lost_caches_do_not_change_the_model(spark, train, mode
     monkeypatch.setattr(binned_rows, "_MAX_TASK_ROWS", 300)
     monkeypatch.setattr(binned_rows, "_BLOCK_ROWS", 128)
     monkeypatch.setattr(binned_rows, "_FAN_IN", 2)
+    monkeypatch.setattr(binned_rows, "_STAGES_PER_REFRESH", 2)
     add_stage = binned_rows.BinnedRows.add_stage
 
     def add_stage_and_lose_the_cache(rows, stage):
@@ -98,7 +137,8 @@ def test_partitioning_and_lost_caches_do_not_change_the_model(spark, train, mode
 
     monkeypatch.setattr(binned_rows.BinnedRows, "add_stage", add_stage_and_lose_the_cache)
     shuffled = spark.createDataFrame(train.sample(frac=1, random_state=0)).repartition(3)
-    assert fit_outcome_model(shuffled, QUICK, balanced=True, features=FEATURES) == model
+    refitted = fit_outcome_model(shuffled, replace(QUICK, iterations=4), balanced=True, features=FEATURES)
+    assert refitted == replace(model, stages=model.stages[:4])
 
 
 def test_a_saved_model_replaces_the_last_and_comes_back_equal(spark, model, tmp_path):
@@ -144,8 +184,8 @@ def test_too_few_rows_to_split_give_the_class_shares(spark, train):
     assert [scored[name] for name in PROBABILITIES] == pytest.approx(np.bincount(train.result[:50]) / 50, abs=1e-4)
 
 
-def test_no_rows_and_deep_trees_stop_with_a_message(spark, train):
+def test_no_rows_and_flat_trees_stop_with_a_message(spark, train):
     with pytest.raises(InputError, match="No training row"):
         fit_outcome_model(spark.createDataFrame(train).limit(0), features=FEATURES)
     with pytest.raises(InputError, match="depth"):
-        BoostingSettings(depth=9)
+        BoostingSettings(depth=0)
