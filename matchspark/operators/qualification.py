@@ -1,31 +1,40 @@
 """Exact chances of finishing in a group's qualifying places.
 
 Rather than replaying a group thousands of times, every way in which its open fixtures can end is
-weighed by its probability. A row is one possible points table, with a column for each *seat*: the
-teams still in the race, numbered in tie order. The row branches at each fixture. Every few fixtures,
-teams that can no longer qualify are blanked out and equal tables are merged, which keeps the rows
-few and spreads a large group over the cluster.
+weighed by its probability. A row is one *scenario* for one team: the points on which that team is to
+end, the number of rivals that are already sure to end ahead, and the points that each undecided team
+still needs, be it to get ahead or, for the team itself, to hit its mark. A row branches at each fixture.
+It dies once enough rivals are ahead, and every few fixtures equal scenarios are merged.
+
+A team takes up a column only from its first fixture until it is decided, so unconnected fixtures add to
+the work instead of multiplying it. Any group is answered; one that is large, closely knit and wholly
+open takes exponential time, spread over the cluster.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchspark.conventions import DRAW_POINTS, LOSS_POINTS, OUTCOMES, PROBABILITIES, WIN_POINTS
-from matchspark.errors import InputError
+from matchspark.conventions import DRAW_POINTS, OUTCOMES, PROBABILITIES, WIN_POINTS
 from matchspark.functions.outcomes import is_played
 from matchspark.operators.groups import QUALIFYING_PLACES
 from matchspark.operators.matches import TEAM_COLUMNS, from_side, with_sides
 from matchspark.operators.ordered import first_rows
-from matchspark.sources.workspace import lookup_table, scratch_table
+from matchspark.operators.schedules import SIDES, group_schedules
+from matchspark.session import run_together
+from matchspark.sources.tables import union_all
+from matchspark.sources.workspace import LoopState, broadcast_if_small, scratch_table
 
-# The possible tables grow exponentially with the open fixtures. Eight teams meeting once have 28.
-MAX_OPEN_FIXTURES = 28
+_FIXTURES_PER_MERGE = 4
+_BRANCHES_PER_TASK = 2_000_000
 
-_FIXTURES_PER_MERGE = 5
+# Groups share a plan if their needs are within a factor of two, or no more than those of five teams.
+_COMMON_SLOTS, _COMMON_FIXTURES = 5, 12
 
 
 def qualification_chances(
@@ -39,35 +48,21 @@ def qualification_chances(
             independently. They are read twice.
         by: The columns that identify a group, and the forecaster if there are several.
         places: How many teams qualify.
-
-    Raises:
-        InputError: If a group has more than :data:`MAX_OPEN_FIXTURES` open fixtures.
     """
+    by = list(by)
     teams = scratch_table(_with_prospects(table, open_fixtures, by))
-    seated = _seated(teams, by, places)
-    sizes = seated.groupBy(*by).agg(F.count("*").alias("seats"), F.sum("open_fixtures").alias("sides"))
-    seats, sides = sizes.agg(F.max("seats"), F.max("sides")).first()
-    seats, fixtures = seats or 1, (sides or 0) // 2
-    if fixtures > MAX_OPEN_FIXTURES:
-        raise InputError(f"A group has {fixtures} open fixtures; exact chances need at most {MAX_OPEN_FIXTURES}.")
-
-    points = [f"points_{seat}" for seat in range(seats)]
-    schedules = lookup_table(_schedules(open_fixtures, seated, by, seats))
-    start = (F.max(F.when(F.col("seat") == seat, F.col("points"))).alias(name) for seat, name in enumerate(points))
-    tables = seated.groupBy(*by).agg(*start, F.lit(1.0).alias("chance"))
-    # Schedules are played from their ends, so small groups hardly branch before the last merge.
-    for unplayed in reversed(range(0, fixtures, _FIXTURES_PER_MERGE)):
-        tables = _played(tables, schedules, by, points, unplayed)
-        if unplayed:
-            tables = _merged(tables, by, points, places)
-
-    qualifying = (_qualifies(points, seat, name, places) for seat, name in enumerate(points))
-    chances = (F.sum(F.when(qualifies, F.col("chance"))) for qualifies in qualifying)
-    by_seat = tables.groupBy(*by).agg(F.array(*chances).alias("chances"))
-    pct = (100 * F.col("chances")[F.col("seat")]).alias("qualify_pct")
-    by_team = seated.join(by_seat, list(by)).select(*by, "team", pct)
-    bounded = F.least(F.coalesce("qualify_pct", F.lit(0.0)), F.lit(100.0))
-    return teams.join(by_team, [*by, "team"], "left").withColumn("qualify_pct", bounded)
+    contenders = scratch_table(_contenders(teams, by, places))
+    schedules = scratch_table(group_schedules(open_fixtures, contenders, by).withColumn("shape", _shape()))
+    # Shapes are logarithms, so there are only a few.
+    shapes = schedules.groupBy("shape").agg(F.max("slots"), F.max(F.size("schedule"))).collect()
+    solvers = (
+        partial(_solved, contenders, schedules.where(F.col("shape") == shape), by, places, slots, fixtures)
+        for shape, slots, fixtures in shapes
+    )
+    unchallenged = contenders.join(schedules, by, "left_anti").select(*by, "tie_order", F.lit(1.0).alias("chance"))
+    chances = union_all([unchallenged, *run_together(*solvers)])
+    pct = F.least(100 * F.coalesce("chance", F.lit(0.0)), F.lit(100.0))
+    return teams.join(chances, [*by, "tie_order"], "left").withColumn("qualify_pct", pct).drop("chance")
 
 
 def chances_by_forecaster(table: DataFrame, fixtures: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -94,72 +89,77 @@ def _with_prospects(table: DataFrame, open_fixtures: DataFrame, by: Sequence[str
     return teams.withColumn("expected_points", F.col("points") + F.col("gain")).drop("gain")
 
 
-def _seated(teams: DataFrame, by: Sequence[str], places: int) -> DataFrame:
-    """The teams in the race, with their ``seat`` from 0.
+def _contenders(teams: DataFrame, by: Sequence[str], places: int) -> DataFrame:
+    """The teams that could still pass one of their group's present ``leaders``, or are among them.
 
-    Among teams with nothing left to play only the best ``places`` can qualify, so a group's seats
-    are bounded by its open fixtures however many members it has.
+    No other team can qualify, nor end ahead of one that does.
     """
-    still_plays = F.col("open_fixtures") > 0
-    best_finished = first_rows(teams.where(~still_plays), by, [F.desc("points"), "tie_order"], places)
-    seat = F.row_number().over(Window.partitionBy(*by).orderBy("tie_order")) - 1
-    return teams.where(still_plays).union(best_finished).withColumn("seat", seat)
-
+    standing = F.struct("points", "tie_order", "open_fixtures")
+    leading = first_rows(teams, by, [F.desc("points"), "tie_order"], places)
+    leaders = leading.groupBy(*by).agg(F.collect_list(standing).alias("leaders"))
+    most_points = F.col("points") + WIN_POINTS * F.col("open_fixtures")
+    return teams.join(leaders, list(by)).where(F.size(_leaders_ahead_of(most_points)) < places)
 
-def _schedules(open_fixtures: DataFrame, seated: DataFrame, by: Sequence[str], seats: int) -> DataFrame:
-    """Each group's open fixtures as an array. A fixture has three endings: a chance and each seat's gain."""
-    for side in ("home", "away"):
-        seating = seated.select(*by, "team", "seat").toDF(*by, f"{side}_team", side)
-        open_fixtures = open_fixtures.join(seating, [*by, f"{side}_team"])
 
-    def ending(chance: str, home_points: int, away_points: int) -> Column:
-        def gain(seat: Column) -> Column:
-            return F.when(seat == F.col("home"), home_points).when(seat == F.col("away"), away_points).otherwise(0)
+def _leaders_ahead_of(points: Column) -> Column:
+    return F.filter("leaders", lambda rival: rival.points + (rival.tie_order < F.col("tie_order")).cast("int") > points)
 
-        return F.struct(F.col(chance).alias("odds"), F.transform(F.lit(list(range(seats))), gain).alias("gains"))
 
-    endings = F.array(
-        ending("p_draw", DRAW_POINTS, DRAW_POINTS),
-        ending("p_local", WIN_POINTS, LOSS_POINTS),
-        ending("p_away", LOSS_POINTS, WIN_POINTS),
-    )
-    # Seat by seat, since a team can be ruled out soonest once its own fixtures are over.
-    fixture = F.struct(F.sort_array(F.array("home", "away")).alias("seats"), endings.alias("endings"))
-    return open_fixtures.groupBy(*by).agg(F.sort_array(F.collect_list(fixture), asc=False).alias("schedule"))
+def _shape() -> Column:
+    needs = F.col("slots") / _COMMON_SLOTS, F.size("schedule") / _COMMON_FIXTURES
+    return F.concat_ws("-", *(F.ceil(F.log2(F.greatest(need, F.lit(1)))) for need in needs))
 
 
-def _played(
-    tables: DataFrame, schedules: DataFrame, by: Sequence[str], points: Sequence[str], unplayed: int
+def _solved(
+    contenders: DataFrame, schedules: DataFrame, by: list[str], places: int, slots: int, fixtures: int
 ) -> DataFrame:
-    """Branch at the next few fixtures, leaving the schedule's first ``unplayed``.
-
-    ``to_play`` says how many of those each seat has. A group with no fixture left passes unchanged.
-    """
-    waiting = F.flatten(F.slice("schedule.seats", 1, unplayed))
-    seats = F.lit(list(range(len(points))))
-    to_play = F.transform(seats, lambda seat: F.size(waiting) - F.size(F.array_remove(waiting, seat)))
-    due = F.slice("schedule.endings", unplayed + 1, _FIXTURES_PER_MERGE)
-    tables = tables.join(schedules.select(*by, due.alias("due"), to_play.alias("to_play")), list(by), "left")
-    # Few bytes are about to become many rows, so the tasks must not be sized by bytes.
-    tables = tables.repartition(tables.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*by, *points))
-    after = {name: F.expr(f"{name} + coalesce(ending.gains[{seat}], 0)") for seat, name in enumerate(points)}
-    after["chance"] = F.expr("chance * coalesce(ending.odds, 1)")
-    for index in range(_FIXTURES_PER_MERGE):
-        tables = tables.withColumn("ending", F.explode_outer(F.get("due", index))).withColumns(after)
-    return tables
-
-
-def _merged(tables: DataFrame, by: Sequence[str], points: Sequence[str], places: int) -> DataFrame:
-    """Blank the seats that would fall short even by winning all they have left, and add up equal tables."""
-    in_the_race = (
-        F.when(_qualifies(points, seat, f"{name} + {WIN_POINTS} * to_play[{seat}]", places), F.col(name)).alias(name)
-        for seat, name in enumerate(points)
+    """The ``chance`` of the contenders in groups of one shape; those without any have no row."""
+    needs, state = [f"need_{slot}" for slot in range(slots)], LoopState()
+    key, schedules = [*by, "tie_order", "target", "ahead", *needs], broadcast_if_small(schedules)
+    targets = F.sequence("points", F.col("points") + WIN_POINTS * F.col("open_fixtures"))
+    leaders_ahead = _leaders_ahead_of(F.col("target"))
+    scenarios = (
+        contenders.join(schedules, by, "left_semi")
+        .withColumn("target", F.explode(targets))
+        .where(F.size(leaders_ahead) < places)
+        .withColumn("ahead", F.size(F.filter(leaders_ahead, lambda rival: rival.open_fixtures == 0)))
+        .withColumns({"chance": F.lit(1.0), **dict.fromkeys(needs, F.lit(None).cast("int"))})
+    )
+    # Shorter schedules start later, so that they do not wait at the end with all their branches.
+    for unplayed in reversed(range(0, fixtures, _FIXTURES_PER_MERGE)):
+        due = F.slice(F.reverse("schedule"), unplayed + 1, _FIXTURES_PER_MERGE).alias("due")
+        rows = _spread(scenarios.select(*key, "chance"), key).join(schedules.select(*by, due), by)
+        for index in reversed(range(min(fixtures - unplayed, _FIXTURES_PER_MERGE))):
+            rows = _branched(rows, F.get("due", index), needs, places)
+        merged = rows.groupBy(*(key if unplayed else [*by, "tie_order"])).agg(F.sum("chance").alias("chance"))
+        scenarios = state.advance(merged)
+    return scenarios
+
+
+def _spread(scenarios: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Few bytes are about to become many rows, so the tasks are sized by the rows to come."""
+    branches = scenarios.count() * len(OUTCOMES) ** _FIXTURES_PER_MERGE
+    return scenarios.repartition(math.ceil(branches / _BRANCHES_PER_TASK) or 1, *key)
+
+
+def _branched(rows: DataFrame, endings: Column, needs: Sequence[str], places: int) -> DataFrame:
+    """The scenarios that survive each of a fixture's ``endings``. Without a fixture, a row passes unchanged."""
+    held = " ".join(f"WHEN {slot} THEN {name}" for slot, name in enumerate(needs))
+    left, updated, passed, on_course = {}, [], [], []
+    for side in SIDES:
+        at_first = f"target - {side}_points + int({side}_order > tie_order)"
+        left[f"{side}_need"] = F.expr(f"if({side}_starts, {at_first}, CASE {side}_slot {held} END) - {side}_gain")
+        is_self, in_reach = f"{side}_order <=> tie_order", f"{side}_need <= {WIN_POINTS} * {side}_later"
+        is_undecided = f"{side}_later > 0 AND {in_reach} AND ({side}_need > 0 OR {is_self})"
+        updated.append(f"WHEN {side}_slot THEN if({is_undecided}, {side}_need, NULL)")
+        passed.append(f"if({side}_need <= 0 AND NOT {is_self}, 1, 0)")
+        on_course.append(f"(NOT {is_self} OR {side}_need >= 0 AND {in_reach})")
+    after = {name: F.expr(f"CASE {slot} {' '.join(updated)} ELSE {name} END") for slot, name in enumerate(needs)}
+    return (
+        rows.select("*", F.inline_outer(endings))
+        .withColumns(left)
+        .withColumns({"ahead": F.expr(" + ".join(["ahead", *passed])), "chance": F.expr("chance * coalesce(odds, 1)")})
+        .where(" AND ".join([f"ahead < {places}", "chance > 0", *on_course]))
+        .withColumns(after)
+        .select(*rows.columns)
     )
-    return tables.groupBy(*by, *in_the_race).agg(F.sum("chance").alias("chance"))
-
-
-def _qualifies(points: Sequence[str], seat: int, total: str, places: int) -> Column:
-    """Whether a seat that is not blank would qualify with this SQL ``total``; lower seats win ties."""
-    ahead = [f"{name} >= {total}" for name in points[:seat]] + [f"{name} > {total}" for name in points[seat + 1 :]]
-    teams_ahead = " + ".join(f"if({condition}, 1, 0)" for condition in ahead) or "0"
-    return F.expr(f"{points[seat]} IS NOT NULL AND {teams_ahead} < {places}")

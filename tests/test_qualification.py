@@ -5,7 +5,6 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
-from matchspark.errors import InputError
 from matchspark.operators.qualification import qualification_chances
 from matchspark.plans.groups import group_standings
 from matchspark.plans.groups_sql import GROUP_STANDINGS
@@ -24,14 +23,19 @@ def chances(spark, groups, places=2):
     return result.toPandas().sort_values("tie_order").groupby("group_name").qualify_pct.agg(list).to_dict()
 
 
-def counted(points, games, places):
+def all_endings(points, games):
     endings = np.array(list(product(range(3), repeat=len(games))), dtype=int)
-    final, weight = np.tile(points, (len(endings), 1)), np.full(len(endings), 100.0)
+    final, weight = np.tile(points, (len(endings), 1)), np.ones(len(endings))
     for ending, (home, away, probabilities) in zip(endings.T, games):
         final[:, home] += np.take([1, 3, 0], ending)
         final[:, away] += np.take([1, 0, 3], ending)
         weight *= np.take(probabilities, ending)
-    return weight @ (np.argsort(np.argsort(-final, kind="stable"), kind="stable") < places)
+    return final, weight
+
+
+def counted(points, games, places):
+    final, weight = all_endings(points, games)
+    return 100 * weight @ (np.argsort(np.argsort(-final, kind="stable"), kind="stable") < places)
 
 
 @pytest.mark.parametrize("places", [2, 3])
@@ -61,7 +65,39 @@ def test_groups_too_large_for_one_task_get_the_same_tables(spark, awkward_dir, m
     assert_matches_sql(group_standings(spark, awkward_dir), GROUP_STANDINGS, awkward_dir)
 
 
-def test_a_group_too_open_to_solve_stops_with_a_message(spark):
-    league = ([0] * 9, [(*pair, [0.2, 0.4, 0.4]) for pair in combinations(range(9), 2)])
-    with pytest.raises(InputError, match="36 open fixtures"):
-        chances(spark, {"league": league})
+def convolved(points, islands, places):
+    """For sets of fixtures that share no team: count each set's endings, and combine their numbers of teams ahead."""
+    ranked = []
+    for games in islands:
+        teams = sorted({team for game in games for team in game[:2]})
+        final, weight = all_endings(points, games)
+        ranked.append((teams, 1000 * final[:, teams] - np.array(teams), weight))
+    percentages = np.zeros(len(points))
+    for teams, keys, weights in ranked:
+        for (ending, column), key in np.ndenumerate(keys):
+            ahead = np.eye(len(teams))[(keys[ending] > key).sum()]
+            for _, other_keys, other_weights in (other for other in ranked if other[0] != teams):
+                ahead = np.convolve(ahead, np.bincount((other_keys > key).sum(axis=1), other_weights))
+            percentages[teams[column]] += 100 * weights[ending] * ahead[:places].sum()
+    return percentages
+
+
+def test_groups_with_many_open_fixtures_are_answered_beside_ordinary_ones(spark):
+    random = np.random.default_rng(0)
+
+    def games(teams):
+        return [(*random.permutation(pair), random.dirichlet([1, 2, 2]).tolist()) for pair in combinations(teams, 2)]
+
+    islands = [games(teams) for teams in np.split(random.permutation(26), [4, 8, 12, 15, 18, 21, 24])]
+    league = games(range(10))
+    groups = {
+        "ordinary": ([0] * 4, games(range(4))),
+        "sparse": (random.integers(0, 4, 26).tolist(), sum(islands, [])),
+        "partly decided": ([0] * 10 + [40, 41, 39, 42], [*league, *games([10, 11, 12]), *games([0, 13])]),
+    }
+    computed = chances(spark, groups)
+    assert len(groups["sparse"][1]) == 31 and all(sum(own) == pytest.approx(200) for own in computed.values())
+    np.testing.assert_allclose(computed["ordinary"], counted(*groups["ordinary"], 2), atol=1e-9)
+    np.testing.assert_allclose(computed["sparse"], convolved(groups["sparse"][0], islands, 2), atol=1e-9)
+    points, fixtures = groups["partly decided"]
+    np.testing.assert_allclose(computed["partly decided"], counted(points, fixtures[len(league) :], 2), atol=1e-9)
