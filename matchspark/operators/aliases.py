@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
+from matchspark.errors import InputError
 from matchspark.functions.text import strip_whitespace
+from matchspark.sources.workspace import lookup_table
 
 RANKING_STAGE, ELO_STAGE = "ranking", "elo"
 
@@ -49,12 +51,25 @@ class TeamAliases:
 
     @classmethod
     def from_table(cls, table: DataFrame, max_inline: int = MAX_INLINE_ALIASES) -> TeamAliases:
-        """Take the maps from rows of ``name``, ``replacement`` and ``stage``."""
+        """Take the maps from rows of ``name``, ``replacement`` and ``stage``, ignoring repeated and incomplete rows.
+
+        Raises:
+            InputError: If a stage gives one name two different replacements.
+        """
         stages = (RANKING_STAGE, ELO_STAGE)
-        rows = table.take(max_inline + 1)
+        entries = table.select("stage", "name", "replacement").dropna()
+        rows = entries.take(max_inline + 1)
         if len(rows) > max_inline:
-            return cls({stage: table.where(F.col("stage") == stage) for stage in stages})
-        return cls({stage: {row.name: row.replacement for row in rows if row.stage == stage} for stage in stages})
+            entries = lookup_table(entries.distinct())
+            conflicts = entries.groupBy("stage", "name").count().where(F.col("count") > 1).take(1)
+            maps = {stage: entries.where(F.col("stage") == stage) for stage in stages}
+        else:
+            chosen = {(row.stage, row.name): row.replacement for row in rows}
+            conflicts = [row for row in rows if chosen[row.stage, row.name] != row.replacement]
+            maps = {stage: {row.name: row.replacement for row in rows if row.stage == stage} for stage in stages}
+        if conflicts:
+            raise InputError(f"The {conflicts[0].stage} aliases give {conflicts[0].name} more than one replacement.")
+        return cls(maps)
 
     def apply(self, frame: DataFrame, stage: str, source: str, target: str) -> DataFrame:
         """Set ``target`` to the stage's replacement for the clean name in ``source``, if it has one."""

@@ -29,7 +29,7 @@ EVIDENCE = (SPELLING, SHARED_WORDS, TYPO, FOLLOWS_RANKING)
 MIN_SIMILARITY = 0.4
 
 # Shorter names that differ by one letter are often different teams: Iran and Iraq, Gambia and Zambia.
-_MIN_TYPO_LENGTH = 8
+MIN_TYPO_LENGTH = 8
 
 _RESULTS = "results"
 
@@ -40,12 +40,16 @@ def suggest_aliases(
     elo: DataFrame,
     aliases: TeamAliases,
     min_similarity: float = MIN_SIMILARITY,
+    min_typo_length: int = MIN_TYPO_LENGTH,
 ) -> DataFrame:
     """Entries to add to the alias table, or to replace in it, from the raw tables.
 
     Each has its ``stage``, ``name`` and ``replacement``, the ``evidence``, the ``similarity`` of the
     two names from 0 to 1, and the ``appearances`` at stake. A new ranking alias also changes the name
     that reaches the Elo map, so it comes with the Elo entry that keeps that lookup working.
+
+    Names less alike than ``min_similarity`` are never linked, and a difference of one letter counts as a
+    typo only in names of at least ``min_typo_length`` letters.
     """
     names = materialize(_names(matches, rankings, elo))
     known = names.where(F.col("source") != _RESULTS)
@@ -53,7 +57,7 @@ def suggest_aliases(
     looked_up = F.create_map(F.lit(RANKING_STAGE), "ranking_name", F.lit(ELO_STAGE), "final_name")
     asked = teams.select("*", F.explode(looked_up).alias("source", "target"))
     lookups = materialize(asked.join(_as_targets(known), ["source", "target"], "left"))
-    links = _best_links(lookups, known, min_similarity)
+    links = _best_links(lookups, known, min_similarity, min_typo_length)
     return _entries(lookups.join(links, ["source", "key"], "left"), aliases)
 
 
@@ -82,16 +86,17 @@ def _as_targets(known: DataFrame) -> DataFrame:
     return known.select("source", "team", "key", "n").toDF("source", "target", "target_key", "entries")
 
 
-def _best_links(lookups: DataFrame, known: DataFrame, min_similarity: float) -> DataFrame:
+def _best_links(lookups: DataFrame, known: DataFrame, min_similarity: float, min_typo_length: int) -> DataFrame:
     """For each source and ``key`` of the results, the source name that it most likely means."""
     found = lookups.where(F.col("entries").isNotNull()).select("source", "key", "target", "target_key", "entries")
     main_spellings = _as_targets(first_rows(known, ["source", "key"], [F.desc("n"), "team"]))
     same_key = main_spellings.withColumn("key", F.col("target_key")).join(lookups, ["source", "key"], "left_semi")
     certain = found.unionByName(same_key).withColumns({"evidence": F.lit(SPELLING), "similarity": F.lit(1.0)})
     longer = F.greatest(F.length("key"), F.length("target_key"))
+    target_clues = _telling_clues(known, min_typo_length).withColumnRenamed("key", "target_key")
     likely = (
-        _telling_clues(lookups)
-        .join(_telling_clues(known).withColumnRenamed("key", "target_key"), ["source", "evidence", "clue"])
+        _telling_clues(lookups, min_typo_length)
+        .join(target_clues, ["source", "evidence", "clue"])
         .join(certain.select("source", "target_key"), ["source", "target_key"], "left_anti")
         .join(main_spellings, ["source", "target_key"])
         .withColumn("similarity", 1 - F.levenshtein("key", "target_key") / longer)
@@ -104,7 +109,7 @@ def _best_links(lookups: DataFrame, known: DataFrame, min_similarity: float) ->
     return best.select("source", "key", F.struct("target", "evidence", "similarity").alias("link"))
 
 
-def _telling_clues(names: DataFrame) -> DataFrame:
+def _telling_clues(names: DataFrame, min_typo_length: int) -> DataFrame:
     """The hashed clues that only one ``key`` of a source yields.
 
     Clues are a name's single words, its runs of first and last words, and the name less any one letter.
@@ -118,7 +123,7 @@ def _telling_clues(names: DataFrame) -> DataFrame:
     def without_letter(place: Column) -> Column:
         return F.xxhash64(F.overlay(key, F.lit(""), place, 1))
 
-    places = F.when(F.length(key) >= _MIN_TYPO_LENGTH, F.sequence(F.lit(1), F.length(key) + 1))
+    places = F.when(F.length(key) >= min_typo_length, F.sequence(F.lit(1), F.length(key) + 1))
     phrases, typos = F.flatten(F.transform(words, phrases_at)), F.transform(places, without_letter)
     clues = F.create_map(F.lit(SHARED_WORDS), phrases, F.lit(TYPO), typos)
     return (

@@ -8,13 +8,15 @@ matches. The values are stored between iterations, and broadcast while they are
 from __future__ import annotations
 
 import math
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchspark.errors import InputError
 from matchspark.functions.outcomes import has_goal_counts, is_played
 from matchspark.operators.matches import appearances
-from matchspark.sources.workspace import cached, lookup_table, scratch_table
+from matchspark.sources.workspace import LoopState, broadcast_if_small, cached
 
 STRENGTH_ITERATIONS = 10
 _STRENGTH_SCHEMA = "team string, n_matches long, attack double, defence double"
@@ -26,6 +28,9 @@ ELO_PER_LOG_ODDS = 400 / math.log(10)
 _MAX_MOMENTUM = 0.97
 _MOMENTUM_DELAY = 11
 
+# Rounding errors could keep a fit from ever meeting a finer tolerance.
+_MIN_TOLERANCE = 1e-12
+
 
 def adjusted_strength(matches: DataFrame, iterations: int = STRENGTH_ITERATIONS) -> DataFrame:
     """Each team's ``attack`` and ``defence`` as multiples of the mean; a lower defence is better.
@@ -39,14 +44,15 @@ def adjusted_strength(matches: DataFrame, iterations: int = STRENGTH_ITERATIONS)
         if not mean_goals:
             return matches.sparkSession.createDataFrame([], _STRENGTH_SCHEMA)
         facing_defences = meetings.withColumn("opposing", F.lit(1.0))
+        attacks, defences = LoopState(), LoopState()
         for _ in range(iterations):
-            attack = _rates(facing_defences, "scored", mean_goals, "attack")
-            defence = _rates(_facing(meetings, attack, "attack"), "conceded", mean_goals, "defence")
+            attack = attacks.advance(_rates(facing_defences, "scored", mean_goals, "attack"))
+            defence = defences.advance(_rates(_facing(meetings, attack, "attack"), "conceded", mean_goals, "defence"))
             facing_defences = _facing(meetings, defence, "defence")
     return attack.join(defence, ["team", "n_matches"])
 
 
-def fitted_elo(matches: DataFrame, tolerance: float = 0.001, max_iterations: int = 1000) -> DataFrame:
+def fitted_elo(matches: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Elo-scale ratings under which every team is expected to earn what it did earn.
 
     This is the Bradley-Terry model. Every team also has one imagined draw against an average team,
@@ -55,17 +61,21 @@ def fitted_elo(matches: DataFrame, tolerance: float = 0.001, max_iterations: int
     gradually, to help only the schedules that converge slowly.
 
     Args:
-        tolerance: The largest gap per match that any team may be left with.
+        tolerance: The largest gap per match that any team may be left with. The fit runs until that holds.
     """
+    if not tolerance >= _MIN_TOLERANCE:
+        raise InputError(f"The tolerance must be at least {_MIN_TOLERANCE}, not {tolerance}.")
+    state = LoopState()
     earned, expected, level = F.col("earned"), F.col("expected"), F.col("level")
     at_stake = F.col("n_matches") + 1
     with cached(_meetings(matches.where(is_played()))) as meetings:
         totals = [F.sum("n_matches").alias("n_matches"), (F.sum("earned") + 0.5).alias("earned")]
         start = meetings.groupBy("team").agg(*totals)
-        moves = lookup_table(start.select("team", _log_odds(earned, at_stake).alias("level"), F.lit(0.0).alias("move")))
-        for iteration in range(max_iterations):
+        levels = state.advance(start.select("team", _log_odds(earned, at_stake).alias("level")))
+        moves = levels.withColumn("move", F.lit(0.0))
+        for iteration in count():
             against_opponents = F.sum(F.col("n_matches") * _win_chance(level - F.col("opposing")))
-            ratings = scratch_table(
+            ratings = state.advance(
                 _facing(meetings, moves, "level")
                 .join(moves, "team")
                 .groupBy("team", "level", "move")
@@ -78,7 +88,6 @@ def fitted_elo(matches: DataFrame, tolerance: float = 0.001, max_iterations: int
             gap = _log_odds(earned, at_stake) - _log_odds(expected, at_stake)
             move = gap + momentum * F.col("move")
             moves = ratings.select("team", (level + move).alias("level"), move.alias("move"))
-    raise RuntimeError(f"The ratings did not settle within {max_iterations} iterations.")
 
 
 def _meetings(matches: DataFrame) -> DataFrame:
@@ -97,13 +106,13 @@ def _meetings(matches: DataFrame) -> DataFrame:
 
 
 def _facing(meetings: DataFrame, teams: DataFrame, value: str) -> DataFrame:
-    """Add the opponent's value as ``opposing``."""
-    return meetings.join(teams.select("team", value).toDF("opponent", "opposing"), "opponent")
+    """Add the opponent's stored value as ``opposing``."""
+    return meetings.join(broadcast_if_small(teams.select("team", value)).toDF("opponent", "opposing"), "opponent")
 
 
 def _rates(facing: DataFrame, goals: str, mean_goals: float, name: str) -> DataFrame:
     rate = (F.sum(goals) / mean_goals + 1) / (F.sum(F.col("n_matches") * F.col("opposing")) + 1)
-    return lookup_table(facing.groupBy("team").agg(F.sum("n_matches").alias("n_matches"), rate.alias(name)))
+    return facing.groupBy("team").agg(F.sum("n_matches").alias("n_matches"), rate.alias(name))
 
 
 def _win_chance(log_odds: Column) -> Column:

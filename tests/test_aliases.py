@@ -5,7 +5,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from matchspark.operators.aliases import TeamAliases
+from matchspark.errors import InputError
+from matchspark.operators.aliases import MAX_INLINE_ALIASES, TeamAliases
 from matchspark.operators.features import build_features
 from matchspark.operators.quality import unmatched_names
 from matchspark.operators.ratings import RatingHistory
@@ -38,6 +39,17 @@ def test_a_long_alias_table_is_joined_with_the_same_result(spark, awkward_dir):
     assert_matches_sql(features, features_sql.MATCH_FEATURES, awkward_dir)
 
 
+@pytest.mark.parametrize("length", [MAX_INLINE_ALIASES, MAX_INLINE_ALIASES + 1])
+def test_repeated_and_conflicting_entries_are_treated_alike_at_any_length(spark, length):
+    entries = [(f"Old{number}", f"New{number}", "ranking") for number in range(length - 1)]
+    incomplete = [(None, "New0", "ranking"), ("Old0", None, "ranking")]
+    aliases = TeamAliases.from_table(literal_table(spark, [*entries, entries[0], *incomplete], TEAM_ALIASES))
+    names = spark.createDataFrame([("Old 0",), ("null",)], "team string")
+    assert sorted(aliases.resolve(names, "team").collect()) == [("New0",), ("null",)]
+    with pytest.raises(InputError, match="Old0 more than one"):
+        TeamAliases.from_table(literal_table(spark, [*entries, ("Old0", "Other", "ranking")], TEAM_ALIASES))
+
+
 def test_suggestions_link_spellings_words_and_typos_but_not_look_alikes(spark, tmp_path):
     day = date(2020, 1, 1)
     everywhere = ["Zambria", "North Quill", "Pell Islands"]
