@@ -14,6 +14,7 @@ from matchspark.errors import InputError
 from matchspark.jobs import features, forecasting, goal_models, ingest, reports, training
 from matchspark.plans.catalog import run_query
 from matchspark.session import build_session
+from matchspark.sources.workspace import temporary_tables
 from matchspark.streaming import forecasts, ratings, results
 from matchspark.streaming.feeds import RunningJob
 
@@ -27,7 +28,11 @@ COMMANDS: Mapping[str, Callable] = {
     "check-inputs": ingest.check_inputs,
     "features": features.build_feature_table,
     "refresh-features": features.refresh_feature_table,
+    "apply-rankings": features.apply_ranking_files,
     "train": training.train_production_model,
+    "train-unweighted": training.train_unweighted_model,
+    "inspect-model": training.inspect_saved_model,
+    "calibration": reports.write_calibration_report,
     "evaluate": training.evaluate_holdout,
     "evaluate-draw-rule": training.evaluate_draw_rule,
     "compare-models": training.compare_models,
@@ -39,6 +44,8 @@ COMMANDS: Mapping[str, Callable] = {
     "forecast-pairings": forecasting.answer_pairings,
     "forecast-fixtures": forecasting.score_upcoming,
     "forecast-groups": forecasting.forecast_groups,
+    "team-matches": forecasting.list_requested_matches,
+    "superseded-files": ingest.list_superseded_files,
     "report": reports.write_scoring_report,
     "stream-updates": results.track_result_updates,
     "stream-form": results.track_team_form,
@@ -55,17 +62,18 @@ _NO_DEFAULT = inspect.Parameter.empty
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command, show the start of its result and return the exit status."""
+    """Run one command, show the start of its result, delete its working tables and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
     job = COMMANDS[options["command"]]
     try:
-        job_arguments = _arguments(job, options)
-        result = job(build_session(options["master"]), **job_arguments)
-        table = result.finish() if isinstance(result, RunningJob) else result
+        job_arguments, spark = _arguments(job, options), build_session(options["master"])
+        with temporary_tables(spark):
+            result = job(spark, **job_arguments)
+            table = result.finish() if isinstance(result, RunningJob) else result
+            table.show(_PREVIEW_ROWS, truncate=40)
     except InputError as error:
         print(f"matchspark: {error}", file=sys.stderr)
         return 1
-    table.show(_PREVIEW_ROWS, truncate=40)
     return 0
 
 

@@ -8,18 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchspark.errors import InputError
-from matchspark.jobs.ingest import quarantine_elo
+from matchspark.jobs.ingest import quarantine_elo, read_lines, rejected_lines
 from matchspark.jobs.inputs import RatingInputs, read_results
-from matchspark.operators.feature_refresh import feature_changes, rebuild_affected_features
+from matchspark.operators.feature_refresh import feature_changes, rebuild_affected_features, row_digests
 from matchspark.operators.features import STANDARD, FeatureSpec, build_features
 from matchspark.operators.matches import MATCH_ORDER
+from matchspark.operators.ranking_releases import (
+    RELEASE_KEY,
+    as_added_releases,
+    as_old_releases,
+    reranked_features,
+    sides_taking,
+)
+from matchspark.operators.raw_lines import parse_ranking_lines
 from matchspark.operators.updates import UNCHANGED
 from matchspark.session import run_together
 from matchspark.sources.csv_files import write_csv
 from matchspark.sources.keyed_table import KeyedTable
-from matchspark.sources.schemas import RESULT_UPDATES
+from matchspark.sources.schemas import RANKING_LINES, RESULT_UPDATES
 from matchspark.sources.tables import read_table, write_table
-from matchspark.sources.workspace import materialize
+from matchspark.sources.workspace import materialize, scratch_table
 
 OUTPUT_FORMATS = ("csv", "parquet")
 
@@ -66,15 +74,47 @@ def refresh_feature_table(
     """Bring a stored feature table up to date with the log of all changes made to the results.
 
     The table is first built from the unchanged results if there is none. Only matches that a change
-    can reach are rebuilt, and only rows that differ are written; ``state`` tells what last happened
-    to a row.
+    can reach are rebuilt, and only rows that differ are written; ``state`` tells how a row differs
+    from that first table, in however many runs the changes were applied.
     """
     matches, ratings = read_results(spark, results_path), rating_inputs.read(spark)
     updates = read_table(spark, updates_path, RESULT_UPDATES)
     table = KeyedTable(spark, table_path, ["match_id"])
     if not table.exists():
         table.upsert(build_features(matches, ratings, spec).withColumn("state", F.lit(UNCHANGED)))
+    originals = KeyedTable(spark, f"{table_path}/originals", ["match_id"])
+    if not originals.exists():
+        originals.upsert(row_digests(table.read().drop("state")))
     rebuilt = materialize(rebuild_affected_features(matches, updates, ratings, spec))
     gone = updates.select("match_id").distinct().join(rebuilt, "match_id", "left_anti")
-    table.upsert(feature_changes(table.read(), rebuilt), deleted_keys=gone)
+    table.upsert(feature_changes(table.read(), rebuilt, originals.read()), deleted_keys=gone)
     return table.read()
+
+
+def apply_ranking_files(
+    spark: SparkSession,
+    results_path: str,
+    rating_inputs: RatingInputs,
+    lines_path: str,
+    table_path: str,
+    spec: FeatureSpec = STANDARD,
+) -> DataFrame:
+    """Add newly published ranking files to a stored feature table, and return the sides that take their rows.
+
+    The table is first built from the inputs if there is none. Its subfolders ``rankings`` and ``quarantine``
+    keep the ranking history and the unreadable lines. Files may come together, one by one or again.
+    """
+    matches, ratings = read_results(spark, results_path), rating_inputs.read(spark)
+    lines = materialize(parse_ranking_lines(read_lines(spark, lines_path, RANKING_LINES)))
+    table = KeyedTable(spark, table_path, ["match_id"])
+    history = KeyedTable(spark, f"{table_path}/rankings", RELEASE_KEY)
+    if not table.exists():
+        table.upsert(build_features(matches, ratings, spec))
+    if not history.exists():
+        history.upsert(as_old_releases(ratings.rankings))
+    KeyedTable(spark, f"{table_path}/quarantine", ["file_name", "line_no"]).upsert(rejected_lines(lines))
+    added = as_added_releases(lines)
+    history.upsert(added)
+    sides = scratch_table(sides_taking(added, history.read(), matches, ratings.aliases, spec))
+    table.upsert(reranked_features(table.read(), sides))
+    return sides

@@ -21,7 +21,13 @@ from matchspark.operators.aliases import TeamAliases
 from matchspark.operators.forecasts import outcome_sheet
 from matchspark.operators.groups import Groups
 from matchspark.operators.matches import TEAM_COLUMNS, in_period
-from matchspark.operators.pairings import NEUTRAL_PROBABILITIES, PAIRING_TEAMS, latest_snapshots, neutral_forecasts
+from matchspark.operators.pairings import (
+    NEUTRAL_PROBABILITIES,
+    PAIRING_TEAMS,
+    latest_snapshots,
+    neutral_forecasts,
+    requested_matches,
+)
 from matchspark.operators.qualification import qualification_chances
 from matchspark.operators.training import is_complete, temporal_split, usable_rows
 from matchspark.sources.csv_files import write_reports
@@ -84,6 +90,14 @@ def predict_pairing(
     return sheet.drop("pair_id").withColumn("chance", percent_text("pct"))
 
 
+def list_requested_matches(
+    spark: SparkSession, features_path: str, pairings_path: str, output_path: str, aliases_path: str | None = None
+) -> DataFrame:
+    """Write the match history behind the forecasts: every match of every requested team, from its own side."""
+    pairings = read_aliases(spark, aliases_path).resolve(read_table(spark, pairings_path, PAIRINGS), *PAIRING_TEAMS)
+    return write_table(requested_matches(pairings, read_table(spark, features_path, MATCH_FEATURES)), output_path)
+
+
 def score_upcoming(
     spark: SparkSession,
     features_path: str,

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +42,7 @@ def ingest_results(spark: SparkSession, lines_path: str, output_dir: str) -> Dat
 
     ``lines_path`` holds the CSV files themselves or a Parquet table of their numbered lines.
     """
-    return _store_parsed(parse_result_lines(_read_lines(spark, lines_path, RESULT_LINES)), output_dir)
+    return _store_parsed(parse_result_lines(read_lines(spark, lines_path, RESULT_LINES)), output_dir)
 
 
 def ingest_rankings(spark: SparkSession, lines_path: str, output_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def ingest_rankings(spark: SparkSession, lines_path: str, output_dir: str) -> Da
 
     ``lines_path`` is as for :func:`ingest_results`. ``missing_columns`` lists the incomplete headers.
     """
-    lines = _read_lines(spark, lines_path, RANKING_LINES)
+    lines = read_lines(spark, lines_path, RANKING_LINES)
     write_csv(missing_ranking_columns(lines), f"{output_dir}/missing_columns")
     return _store_parsed(parse_ranking_lines(lines), output_dir)
 
@@ -76,11 +78,13 @@ def export_results(spark: SparkSession, results_path: str, output_path: str) ->
 def merge_rankings(spark: SparkSession, ranking_paths: Sequence[str], table_path: str) -> DataFrame:
     """Merge each ranking file that it does not hold yet into a stored history, and return that.
 
-    A file is known by its ``file_no``, which is its position in ``ranking_paths`` if it has none.
+    A file is known by its ``file_no``, if it has one. Any other is known by its name and content, and is
+    newer than all files that came before it, in ``ranking_paths`` or in earlier runs.
     """
+    numbers = _file_numbers(spark, ranking_paths, f"{table_path}/files")
     table = KeyedTable(spark, table_path, ["team", "rank_date"])
     history = table.read() if table.exists() else None
-    table.upsert(ranking_changes(history, read_stacked(spark, ranking_paths, TEAM_RANKINGS)))
+    table.upsert(ranking_changes(history, read_stacked(spark, ranking_paths, TEAM_RANKINGS, numbers)))
     return table.read().drop("files")
 
 
@@ -102,16 +106,44 @@ def check_inputs(spark: SparkSession, results_path: str, rating_inputs: RatingIn
     return report
 
 
-def _read_lines(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
+def list_superseded_files(spark: SparkSession, table_path: str, output_path: str) -> DataFrame:
+    """Write the folders of a stored table that no reader needs any more, for a retention job to delete."""
+    paths = spark.createDataFrame(KeyedTable(spark, table_path, []).superseded_paths(), "string").toDF("path")
+    write_csv(paths, output_path)
+    return paths
+
+
+def read_lines(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
+    """The numbered lines of CSV files, or a Parquet table of such lines."""
     if files.exists(spark, path) and holds_csv(spark, path):
         return numbered_lines(spark.read.text(path))
     return read_table(spark, path, schema)
 
 
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that could not be read, with their text and the ``reason``."""
+    return parsed.where(F.col("status") != OK).select("file_name", "line_no", "line", F.col("status").alias("reason"))
+
+
+def _file_numbers(spark: SparkSession, paths: Sequence[str], register_path: str) -> list[int]:
+    """The lasting number of each source. One that the register does not know comes after all that it does."""
+    register = KeyedTable(spark, register_path, ["identity"])
+    numbers = dict(register.read().collect()) if register.exists() else {}
+    known, identities = set(numbers), []
+    for path in paths:
+        rows = read_table(spark, path, replace(TEAM_RANKINGS, row_id=None).requiring())
+        own_number = F.max("file_no") if "file_no" in rows.columns else F.lit(None)
+        row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")
+        checksum, number = rows.agg(F.sum(row_hash), own_number).first()
+        identities.append(f"{PurePosixPath(path).name}:{checksum}")
+        numbers.setdefault(identities[-1], max(numbers.values(), default=0) + 1 if number is None else number)
+    if new := [(identity, numbers[identity]) for identity in numbers.keys() - known]:
+        register.upsert(spark.createDataFrame(new, "identity string, file_no int").coalesce(1))
+    return [numbers[identity] for identity in identities]
+
+
 def _store_parsed(parsed: DataFrame, output_dir: str) -> DataFrame:
     lines = materialize(parsed)
-    is_ok = F.col("status") == OK
-    write_table(lines.where(is_ok).drop("status", "line"), f"{output_dir}/table")
-    rejected = lines.where(~is_ok).select("file_name", "line_no", "line", F.col("status").alias("reason"))
-    write_table(rejected, f"{output_dir}/quarantine")
+    write_table(lines.where(F.col("status") == OK).drop("status", "line"), f"{output_dir}/table")
+    write_table(rejected_lines(lines), f"{output_dir}/quarantine")
     return lines.drop("line")

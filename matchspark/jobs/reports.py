@@ -1,10 +1,17 @@
-"""The job behind the descriptive report."""
+"""The jobs behind the descriptive report and the calibration report."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matchspark.conventions import PROBABILITIES
+from matchspark.evaluation.calibration import calibration
+from matchspark.functions.probabilities import has_probabilities
 from matchspark.jobs.inputs import read_aliases, read_results
+from matchspark.operators.forecasts import distinct_forecasts, with_results
 from matchspark.operators.matches import resolved_matches
 from matchspark.operators.reports import (
     ESTABLISHED_MATCHES,
@@ -13,7 +20,10 @@ from matchspark.operators.reports import (
     form_grid,
     scoring_rates,
 )
-from matchspark.sources.csv_files import write_reports
+from matchspark.sources.csv_files import write_csv, write_reports
+from matchspark.sources.schemas import FORECAST_LOG, INT
+from matchspark.sources.tables import read_table
+from matchspark.sources.workspace import materialize
 
 
 def write_scoring_report(
@@ -34,3 +44,22 @@ def write_scoring_report(
         form_outcome_grid=form_grid(matches),
     )
     return rates
+
+
+def write_calibration_report(
+    spark: SparkSession, forecasts_path: str, report_path: str, results_path: str | None = None, bins: int = 10
+) -> DataFrame:
+    """Write how often each outcome happened against how often it was forecast, per ``model`` if there are several.
+
+    Any table of ``match_id`` and the three probabilities will do. It needs ``results_path`` unless it has a
+    ``result`` column, as the predictions of the evaluation jobs do.
+    """
+    needed = ["match_id", *PROBABILITIES] + ["result"] * (results_path is None)
+    schema = replace(FORECAST_LOG, columns={**FORECAST_LOG.columns, "result": INT}).requiring(*needed)
+    forecasts = read_table(spark, forecasts_path, schema)
+    model = F.col("model") if "model" in forecasts.columns else F.lit("forecast")
+    usable = distinct_forecasts(forecasts.select(model.alias("model"), *needed).where(has_probabilities()))
+    settled = with_results(usable, read_results(spark, results_path)) if results_path else usable.dropna()
+    report = materialize(calibration(settled, ["model"], bins))
+    write_csv(report.orderBy("model", "outcome", "bin"), report_path)
+    return report

@@ -18,6 +18,8 @@ from matchspark.conventions import (
     TRAINING_CUTOFF,
 )
 from matchspark.evaluation import classification, roc
+from matchspark.evaluation.importance import loss_without_features
+from matchspark.functions.outcomes import is_played
 from matchspark.functions.probabilities import (
     DRAW_MARGIN,
     NARROW_DRAW_MARGIN,
@@ -28,7 +30,7 @@ from matchspark.functions.probabilities import (
 from matchspark.jobs.inputs import read_features
 from matchspark.models.boosted_model import BoostedModel
 from matchspark.models.boosting import PRODUCTION, BoostingSettings, fit_outcome_model
-from matchspark.models.candidates import Scorer, candidate_fits
+from matchspark.models.candidates import Scorer, fit_candidates
 from matchspark.operators.matches import in_period
 from matchspark.operators.training import balanced_weights, class_sizes, class_weight, temporal_split, usable_rows
 from matchspark.session import run_together
@@ -80,6 +82,33 @@ def train_production_model(
     return predict(BoostedModel.load(spark, model_path), weighted, "match_id", "result", "class_weight")
 
 
+def train_unweighted_model(
+    spark: SparkSession,
+    features_path: str,
+    model_path: str,
+    cutoff: date = TRAINING_CUTOFF,
+    settings: BoostingSettings = PRODUCTION,
+) -> DataFrame:
+    """Fit and save an unweighted model on all played matches before the cutoff, and return its forecasts of them.
+
+    Incomplete matches take part, and every saved split says where a missing feature goes. Unlike the
+    production model, this one forecasts draws about as often as they happen.
+    """
+    train = in_period(read_features(spark, features_path), end=cutoff).where(is_played())
+    fit_outcome_model(train, settings).save(spark, model_path)
+    return predict(BoostedModel.load(spark, model_path), train, "match_id", "result")
+
+
+def inspect_saved_model(
+    spark: SparkSession, model_path: str, features_path: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
+    """How much a saved classifier uses each feature, and needs it on the complete matches before the cutoff."""
+    model = BoostedModel.load(spark, model_path)
+    rows = in_period(usable_rows(read_features(spark, features_path)), end=cutoff)
+    use = model.feature_use(spark).drop("n_train")
+    return use.join(materialize(loss_without_features(model, rows)), "feature").orderBy("position")
+
+
 def evaluate_holdout(
     spark: SparkSession,
     features_path: str,
@@ -135,11 +164,9 @@ def compare_models(
     (``margin_12``). ``majority_accuracy`` is what always naming the commonest class would reach.
     """
     train, test = temporal_split(usable_rows(read_features(spark, features_path)), cutoff, end)
-    candidates = candidate_fits(settings)
-    models = run_together(*(partial(fit, train) for fit in candidates.values()))
     scored = union_all(
         predict(model, test, "match_id", "result").withColumn("model", F.lit(name))
-        for name, model in zip(candidates, models)
+        for name, model in fit_candidates(train, settings).items()
     )
     decided = scored.withColumn("margin_12", draw_margin_outcome(NARROW_DRAW_MARGIN))
     predictions = write_table(decided, f"{report_dir}/predictions")

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from enum import Enum
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,59 +25,71 @@ class Direction(Enum):
     """The earliest day from the day looked up on."""
 
 
-def asof_join(
-    rows: DataFrame,
-    history: DataFrame,
-    *,
-    by: str,
-    on: str,
-    history_on: str,
-    sequence: str,
-    direction: Direction = Direction.NEAREST,
-) -> DataFrame:
-    """Add to every row the columns of one ``history`` row with the same key, or nulls.
+class History(NamedTuple):
+    """A dated table to look values up in.
 
-    Both sides are laid on one timeline per key and read in a single sorted pass, so no pairs of
-    rows are formed. The history is first reduced to one row per key and day. If ``rows`` is just
-    as distinct, a key's timeline is bounded by the calendar however hot the key is; look up the
-    distinct days of a large table and join the answer back.
+    Attributes:
+        rows: The columns named here, and the value columns to add.
+        by: The key columns, which the rows to enrich have too. A null key matches nothing.
+        on: The date column, which is added too.
+        sequence: Orders the rows of one day. Looking back finds the last of them and looking ahead
+            the first. Rows that are equal in it must be copies.
+    """
+
+    rows: DataFrame
+    by: Sequence[str]
+    on: str
+    sequence: str
+
+
+def asof_join(rows: DataFrame, *histories: History, on: str, direction: Direction = Direction.NEAREST) -> DataFrame:
+    """Add to every row the columns of one row of each history with the same key, or nulls.
+
+    All sides are laid on one timeline per key and read in a sorted pass, so no pairs of rows are
+    formed. A history is first reduced to one row per key and day. If ``rows`` is about as distinct, a
+    key's timeline is bounded by the calendar however hot the key is; look up the distinct days of a
+    large table and join the answer back.
 
     Args:
         rows: The rows to enrich; none is added or lost.
-        history: ``by``, ``history_on``, ``sequence`` and the value columns to add.
-        by: The key column of both sides. A null key matches nothing.
+        histories: Where to look. Those whose key includes that of the first need no shuffle of their own.
         on: The date column of ``rows``.
-        history_on: The date column of ``history``, which is added too.
-        sequence: Orders the history rows of one day. Looking back finds the last of them and
-            looking ahead the first. Rows that are equal in it must be copies.
-        direction: Where to look.
+        direction: Which day answers.
     """
-    values = [name for name in history.columns if name not in (by, history_on, sequence)]
-    day = F.col(history_on)
-
-    def entry(pick) -> Column:
-        # One aggregate per value, rather than one over a struct, keeps this a hash aggregation.
-        picked = F.struct(day, *(pick(name, sequence).alias(name) for name in values))
-        return F.when(day.isNotNull() & F.col(by).isNotNull(), picked)
-
-    days = history.groupBy(by, history_on).agg(entry(F.max_by).alias("_last"), entry(F.min_by).alias("_first"))
-    timeline = rows.withColumn("_is_lookup", F.lit(True)).unionByName(
-        days.withColumnRenamed(history_on, on).withColumn("_is_lookup", F.lit(False)), allowMissingColumns=True
-    )
+    timeline = rows
+    for history in histories:
+        timeline = timeline.unionByName(_daily_entries(history, on), allowMissingColumns=True)
     same_day_is_past = direction in (Direction.NEAREST, Direction.BACKWARD)
-    in_time = Window.partitionBy(by).orderBy(on, F.asc("_is_lookup") if same_day_is_past else F.desc("_is_lookup"))
-    candidates = timeline.withColumns(
-        {
-            "_past": F.expr("lag(_last) IGNORE NULLS").over(in_time),
-            "_future": F.expr("lead(_first) IGNORE NULLS").over(in_time),
+    for history in histories:
+        entry = f"_{history.on}_entry"
+        timeline, is_lookup = timeline.withColumn("_is_lookup", F.col(entry).isNull()), F.col("_is_lookup")
+        in_time = Window.partitionBy(*history.by).orderBy(on, is_lookup if same_day_is_past else is_lookup.desc())
+        candidates = {
+            "_past": F.expr(f"lag({entry}.last) IGNORE NULLS").over(in_time),
+            "_future": F.expr(f"lead({entry}.first) IGNORE NULLS").over(in_time),
         }
-    ).where("_is_lookup")
-    found = F.when(F.col(on).isNotNull(), _choose(direction, F.col(on), history_on))
-    return (
-        candidates.withColumn("_found", found)
-        .select("*", "_found.*")
-        .drop("_is_lookup", "_last", "_first", "_past", "_future", "_found")
+        timeline = (
+            timeline.withColumns(candidates)
+            .where(is_lookup)
+            .withColumn("_found", F.when(F.col(on).isNotNull(), _choose(direction, F.col(on), history.on)))
+            .select("*", "_found.*")
+            .drop(entry, "_is_lookup", "_found", *candidates)
+        )
+    return timeline
+
+
+def _daily_entries(history: History, on: str) -> DataFrame:
+    """The ``first`` and the ``last`` values of each key and day, as one column."""
+    values = [name for name in history.rows.columns if name not in (*history.by, history.on, history.sequence)]
+    # One aggregate per value, rather than one over a struct, keeps this a hash aggregation.
+    first, last = (
+        F.struct(history.on, *(pick(name, history.sequence).alias(name) for name in values))
+        for pick in (F.min_by, F.max_by)
     )
+    is_keyed = reduce(and_, (F.col(name).isNotNull() for name in (*history.by, history.on)))
+    entry = F.struct(F.when(is_keyed, first).alias("first"), F.when(is_keyed, last).alias("last"))
+    days = history.rows.groupBy(*history.by, history.on).agg(entry.alias(f"_{history.on}_entry"))
+    return days.withColumnRenamed(history.on, on)
 
 
 def _choose(direction: Direction, day: Column, history_on: str) -> Column:

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchspark.errors import InputError
 from matchspark.functions.outcomes import is_played
 from matchspark.functions.text import column_named
-from matchspark.operators.features import FeatureSpec, assemble_features, form_by_day
+from matchspark.operators.features import FeatureSpec, assemble_features, team_day_metrics
 from matchspark.operators.matches import TEAM_COLUMNS, clean_text, in_period, team_days, with_sides
 from matchspark.operators.ratings import RatingHistory
-from matchspark.operators.updates import INSERTED, UPDATED, apply_updates, winning_updates
+from matchspark.operators.updates import INSERTED, UNCHANGED, UPDATED, apply_updates, winning_updates
 from matchspark.sources.workspace import lookup_table, materialize, scratch_table
 
 
@@ -26,27 +26,40 @@ def rebuild_affected_features(
         raise InputError("Legacy form mixes teams, so any change calls for a full rebuild.")
     merged = apply_updates(matches, scratch_table(winning_updates(updates)))
     sides = with_sides(clean_text(in_period(merged, spec.era_start)))
-    reached = sides.join(lookup_table(_affected_team_days(matches, updates, spec)), ["team", "date"], "left_semi")
-    affected_ids = lookup_table(reached.select("match_id").union(updates.select("match_id")))
+    reached = sides.join(scratch_table(_affected_team_days(matches, updates, spec)), ["team", "date"], "left_semi")
+    affected_ids = scratch_table(reached.select("match_id").union(updates.select("match_id")))
     affected = materialize(merged.join(affected_ids, "match_id", "left_semi"))
-    days = lookup_table(team_days(clean_text(affected)))
-    # Spark applies the restriction to teams before the form is computed, and that to days after.
-    form = form_by_day(merged, spec).join(lookup_table(days.select("team").distinct()), "team", "left_semi")
-    return assemble_features(affected, form.join(days, ["team", "date"], "left_semi"), ratings.for_teams(days), spec)
+    days = scratch_table(team_days(clean_text(affected)))
+    metrics = team_day_metrics(merged, ratings.for_teams(days), spec, lookup_table(days.select("team").distinct()))
+    return assemble_features(affected, metrics.join(days, ["team", "date"], "left_semi"), ratings.aliases, spec)
 
 
-def feature_changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The rebuilt rows that differ from the stored ones, with ``state`` inserted or updated."""
-    row = F.struct(*map(column_named, rebuilt.columns))
-    counterparts = stored.join(lookup_table(rebuilt.select("match_id")), "match_id", "left_semi")
+def row_digests(features: DataFrame) -> DataFrame:
+    """Each ``match_id`` with a digest of its row, by which a later version can be told from it."""
+    return features.select("match_id", _digest(features).alias("_original"))
+
+
+def feature_changes(stored: DataFrame, rebuilt: DataFrame, originals: DataFrame) -> DataFrame:
+    """The rebuilt rows that differ from the stored ones.
+
+    Their ``state`` compares them with ``originals``, the :func:`row_digests` of the table before any update.
+    """
+    row, ids = F.struct(*map(column_named, rebuilt.columns)), scratch_table(rebuilt.select("match_id"))
+    state = F.when(F.col("_original").isNull(), INSERTED).when(F.col("_original") == _digest(rebuilt), UNCHANGED)
+    counterparts = stored.join(ids, "match_id", "left_semi").select("match_id", row.alias("_now"))
     return (
-        rebuilt.join(counterparts.select("match_id", row.alias("_before")), "match_id", "left")
-        .where(~F.col("_before").eqNullSafe(row))
-        .withColumn("state", F.when(F.col("_before").isNull(), INSERTED).otherwise(UPDATED))
-        .drop("_before")
+        rebuilt.join(counterparts, "match_id", "left")
+        .where(~F.col("_now").eqNullSafe(row))
+        .join(originals.join(ids, "match_id", "left_semi"), "match_id", "left")
+        .withColumn("state", state.otherwise(UPDATED))
+        .drop("_now", "_original")
     )
 
 
+def _digest(features: DataFrame) -> Column:
+    return F.unhex(F.md5(F.to_json(F.struct(*map(column_named, sorted(features.columns))))))
+
+
 def _affected_team_days(matches: DataFrame, updates: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The team days that any version of an updated match falls on, and the days its form can reach.
 

@@ -10,8 +10,16 @@ from pyspark.sql import DataFrame
 from matchspark.conventions import ERA_START
 from matchspark.errors import InputError
 from matchspark.functions.text import column_named
+from matchspark.operators.aliases import TeamAliases
 from matchspark.operators.asof import Direction
-from matchspark.operators.form import FORM_LENGTH, FORM_METRICS, LONG_FORM_LENGTH, daily_form, legacy_daily_form
+from matchspark.operators.form import (
+    FORM_LENGTH,
+    FORM_METRICS,
+    LONG_FORM_LENGTH,
+    form_before_days,
+    late_appearances,
+    legacy_daily_form,
+)
 from matchspark.operators.matches import (
     TEAM_COLUMNS,
     attach_to_sides,
@@ -45,6 +53,11 @@ class FeatureSpec:
         if self.leak_free and self.legacy_form:
             raise InputError("Legacy form reads matches of the same day, so it cannot be leak-free.")
 
+    @property
+    def direction(self) -> Direction:
+        """Where ratings are looked for."""
+        return Direction.BEFORE if self.leak_free else Direction.NEAREST
+
 
 STANDARD = FeatureSpec()
 LONG_FORM = FeatureSpec(form_length=LONG_FORM_LENGTH)
@@ -53,25 +66,27 @@ LEAK_FREE = FeatureSpec(leak_free=True)
 
 def build_features(matches: DataFrame, ratings: RatingHistory, spec: FeatureSpec = STANDARD) -> DataFrame:
     """The feature table of raw matches. No lookup adds or loses a row, and extra columns pass through."""
-    return assemble_features(matches, form_by_day(matches, spec), ratings, spec)
+    return assemble_features(matches, team_day_metrics(matches, ratings, spec), ratings.aliases, spec)
 
 
-def form_by_day(matches: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """The form that ``spec`` asks for, per team and match day, from raw matches."""
-    if spec.legacy_form:
-        return legacy_daily_form(clean_text(matches), spec.form_length)
-    return daily_form(clean_text(matches), spec.form_length, played_only=spec.leak_free)
+def team_day_metrics(
+    matches: DataFrame, ratings: RatingHistory, spec: FeatureSpec, teams: DataFrame | None = None
+) -> DataFrame:
+    """Form and ratings per team and match day, from raw matches; for the clean ``teams`` alone if given.
 
+    The two lookups and the form share one shuffle, by the final name that each of their keys leads to.
+    """
+    cleaned, length = clean_text(matches), spec.form_length
+    rows = legacy_daily_form(cleaned, length) if spec.legacy_form else late_appearances(cleaned, length, spec.leak_free)
+    if teams is not None:
+        rows = rows.join(teams, "team", "left_semi")
+    rated = ratings.look_up(rows, spec.direction)
+    return rated if spec.legacy_form else form_before_days(rated, length, spec.leak_free, within=["final_name"])
 
-def assemble_features(matches: DataFrame, form: DataFrame, ratings: RatingHistory, spec: FeatureSpec) -> DataFrame:
-    """Feature rows for raw matches, given the :func:`form_by_day` of their teams on their days.
 
-    Ratings are looked up once per team and day, not per match, and reach the wide match rows in
-    the same two joins as the form.
-    """
-    direction = Direction.BEFORE if spec.leak_free else Direction.NEAREST
-    daily = ratings.look_up(in_period(form, spec.era_start), direction)
+def assemble_features(matches: DataFrame, metrics: DataFrame, aliases: TeamAliases, spec: FeatureSpec) -> DataFrame:
+    """Feature rows for raw matches, given the :func:`team_day_metrics` of their teams on their days."""
     labelled = label_matches(in_period(matches, spec.era_start), played_only=spec.leak_free)
-    sides = attach_to_sides(labelled, daily.select("team", "date", *FORM_METRICS, *RATING_METRICS))
-    features = ratings.aliases.finalize(with_differences(sides, FORM_METRICS + COMPARED_RATINGS), *TEAM_COLUMNS)
-    return features.select(*map(column_named, matches.columns), *DERIVED_FEATURES)
+    daily = in_period(metrics, spec.era_start).select("team", "date", *FORM_METRICS, *RATING_METRICS)
+    compared = with_differences(attach_to_sides(labelled, daily), FORM_METRICS + COMPARED_RATINGS)
+    return aliases.finalize(compared, *TEAM_COLUMNS).select(*map(column_named, matches.columns), *DERIVED_FEATURES)

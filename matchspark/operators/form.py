@@ -5,7 +5,9 @@ All functions take matches whose team names are clean but not yet aliased.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchspark.errors import InputError
@@ -27,30 +29,45 @@ def daily_form(matches: DataFrame, length: int = FORM_LENGTH, played_only: bool
 
     Form is the mean over the last ``length`` appearances of earlier days. Missing goals take a
     place but are skipped in the mean; with ``played_only`` such appearances take no place.
+    """
+    return form_before_days(late_appearances(matches, length, played_only), length, played_only)
+
 
-    Only the last ``length`` appearances of a day can reach a later day's form, so the others are
-    set aside first. That bounds the per-team window by the calendar, however busy a team is.
+def late_appearances(matches: DataFrame, length: int, played_only: bool) -> DataFrame:
+    """Each team's last ``length`` appearances of each day, the only ones that can reach a later day's form.
+
+    They bound a window per team by the calendar, however busy the team is.
     """
     if length < 1:
         raise InputError(f"Form needs a length of at least 1, not {length}.")
-    played = F.col("goals_for").isNotNull() & F.col("goals_against").isNotNull()
     latest_first = [F.desc("match_id"), F.desc("side")]
-    rows = first_rows(
-        appearances(matches), ["team", "date"], [played.desc(), *latest_first] if played_only else latest_first, length
-    )
-    in_time = Window.partitionBy("team").orderBy(*APPEARANCE_ORDER)
+    order = [_has_goals().desc(), *latest_first] if played_only else latest_first
+    return first_rows(appearances(matches).drop("opponent"), ["team", "date"], order, length)
+
+
+def form_before_days(rows: DataFrame, length: int, played_only: bool, within: Sequence[str] = ()) -> DataFrame:
+    """Reduce :func:`late_appearances` to :func:`daily_form`, keeping any columns that were added per team and day.
+
+    ``within`` names columns that follow from the team and by which the rows are already partitioned.
+    """
+    of_team, played = Window.partitionBy("team", *within), _has_goals()
+    in_time, kept = of_team.orderBy(*APPEARANCE_ORDER), rows.drop("team", *APPEARANCE_ORDER, *FORM_VALUES).columns
     if played_only:
         # The frame moves by the count of played appearances, which unplayed ones leave as it is.
         played_before = F.count_if(played).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         rows = rows.withColumn("_played_before", played_before)
-        recent = Window.partitionBy("team").orderBy("_played_before").rangeBetween(-length, -1)
+        recent = of_team.orderBy("_played_before").rangeBetween(-length, -1)
         values = [F.when(played, F.col(name)) for name in FORM_VALUES]
     else:
         recent = in_time.rowsBetween(-length, -1)
         values = [F.col(name) for name in FORM_VALUES]
-    opens_day = ~F.lag("date").over(in_time).eqNullSafe(F.col("date"))
+    opens_day = (~F.lag("date").over(in_time).eqNullSafe(F.col("date"))).alias("_opens_day")
     means = (F.avg(value).over(recent).alias(metric) for value, metric in zip(values, FORM_METRICS))
-    return rows.select("team", "date", opens_day.alias("_opens_day"), *means).where("_opens_day").drop("_opens_day")
+    return rows.select("team", "date", opens_day, *means, *kept).where("_opens_day").drop("_opens_day")
+
+
+def _has_goals() -> Column:
+    return F.col("goals_for").isNotNull() & F.col("goals_against").isNotNull()
 
 
 def with_form(matches: DataFrame, length: int = FORM_LENGTH) -> DataFrame:

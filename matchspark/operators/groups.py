@@ -45,11 +45,13 @@ class Groups:
         """Each group's fixtures among the tournament's matches: the latest meeting of every two members.
 
         A meeting's groups are searched from whichever team is in fewer, so a team that has many
-        meetings and many groups does not multiply the two.
+        meetings and many groups does not multiply the two. Matches of other teams are never shuffled.
         """
         home, away = map(F.col, TEAM_COLUMNS)
         pair = {"_first": F.least(home, away), "_second": F.greatest(home, away)}
         meetings = matches.select("match_id", *FIXTURE_COLUMNS).where(home != away).withColumns(pair)
+        for team in TEAM_COLUMNS:
+            meetings = meetings.join(self.members.select(F.col("team").alias(team)), team, "left_semi")
         meetings = first_rows(meetings, list(pair), [F.desc(name) for name in MATCH_ORDER])
         memberships = self.members.groupBy("team").count()
         for team in TEAM_COLUMNS:

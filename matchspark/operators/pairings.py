@@ -10,11 +10,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchspark.conventions import FEATURES, PROBABILITIES
+from matchspark.conventions import FEATURES, HOME, PROBABILITIES
 from matchspark.functions.outcomes import is_played
 from matchspark.operators.aliases import TeamAliases
 from matchspark.operators.form import FORM_METRICS
-from matchspark.operators.matches import TEAM_COLUMNS, from_side, with_sides
+from matchspark.operators.matches import TEAM_COLUMNS, appearances, from_side, with_sides
 from matchspark.operators.ordered import first_rows
 from matchspark.sources.workspace import lookup_table
 
@@ -29,8 +29,19 @@ _ORIENTATIONS = ("ab", "ba")
 def latest_snapshots(features: DataFrame) -> DataFrame:
     """Each team's metrics as of its last row in the feature table, whichever side it played."""
     last = first_rows(with_sides(features), ["team"], [F.desc("date"), F.desc("match_id"), "side"])
-    metrics = (from_side(f"{name}_local", f"{name}_away").alias(name) for name in SNAPSHOT_METRICS)
-    return last.select("team", "match_id", "date", *metrics)
+    return last.select("team", "match_id", "date", *_own_metrics())
+
+
+def requested_matches(pairings: DataFrame, features: DataFrame) -> DataFrame:
+    """Every match of every team in the pairings, from that team's side; from home if it is on both."""
+    teams = lookup_table(pairings.select(F.explode(F.array(*PAIRING_TEAMS)).alias("team")).distinct())
+    metrics = [f"{name}_{suffix}" for name in SNAPSHOT_METRICS for suffix in ("local", "away")]
+    return (
+        appearances(features, keep=metrics)
+        .where((F.col("side") == HOME) | ~F.col("opponent").eqNullSafe(F.col("team")))
+        .join(teams, "team", "left_semi")
+        .select("team", "match_id", "date", "side", "opponent", "goals_for", "goals_against", *_own_metrics())
+    )
 
 
 def matchup_features(pairings: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -114,6 +125,10 @@ def head_to_head(pairings: DataFrame, matches: DataFrame) -> DataFrame:
     return answered.select("pair_id", *PAIRING_TEAMS, *figures, "last_meeting").fillna(0)
 
 
+def _own_metrics() -> list[Column]:
+    return [from_side(f"{name}_local", f"{name}_away").alias(name) for name in SNAPSHOT_METRICS]
+
+
 def _with_snapshots(pairings: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add each team's metrics as the structs ``_a`` and ``_b``, and whether both are ``known``."""
     for letter in "ab":

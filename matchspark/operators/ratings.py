@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,20 @@ from pyspark.sql import functions as F
 from matchspark.functions.dates import mixed_date_format, parse_mixed_date
 from matchspark.functions.numbers import finite_or_null
 from matchspark.functions.text import strip_whitespace
-from matchspark.operators.aliases import RANKING_STAGE, TeamAliases
-from matchspark.operators.asof import Direction, asof_join
-from matchspark.sources.workspace import lookup_table, materialize
+from matchspark.operators.aliases import ELO_STAGE, TeamAliases
+from matchspark.operators.asof import Direction, History, asof_join
+from matchspark.sources.indexed_table import IndexedTable
+from matchspark.sources.workspace import lookup_table
 
 RATING_METRICS = ("fifa_points", "ranking", "elo", "change")
 COMPARED_RATINGS = ("elo", "ranking", "fifa_points")
 
+_LOOKUP_NAMES = ("ranking_name", "final_name")
+
+# Of each history: its day, the order within a day, and its values.
+_RANKING_COLUMNS = ("rank_date", "ranking_id", "total_points", "rank")
+_ELO_COLUMNS = ("elo_date", "rating_id", "rating", "change")
+
 
 def clean_rankings(rankings: DataFrame) -> DataFrame:
     """Ranking rows with a clean ``team`` and no NaN points."""
@@ -46,30 +54,35 @@ def with_ranking(
     days: DataFrame, rankings: DataFrame, aliases: TeamAliases, direction: Direction = Direction.NEAREST
 ) -> DataFrame:
     """Add ``rank_date``, ``fifa_points`` and ``ranking`` from clean rankings to team days."""
-    history = rankings.select(
-        F.col("team").alias("ranking_name"),
-        "rank_date",
-        "ranking_id",
-        F.col("total_points").alias("fifa_points"),
-        F.col("rank").alias("ranking"),
-    )
-    named = aliases.apply(days, RANKING_STAGE, "team", "ranking_name")
-    return asof_join(
-        named, history, by="ranking_name", on="date", history_on="rank_date", sequence="ranking_id", direction=direction
-    ).drop("ranking_name")
+    named = aliases.with_lookup_names(days, "team")
+    return asof_join(named, _ranking_history(rankings, aliases), on="date", direction=direction).drop(*_LOOKUP_NAMES)
 
 
 def with_elo(
     days: DataFrame, elo: DataFrame, aliases: TeamAliases, direction: Direction = Direction.NEAREST
 ) -> DataFrame:
     """Add ``elo_date``, ``elo`` and ``change`` from clean Elo rows to team days."""
-    history = elo.select(
-        F.col("team").alias("final_name"), "elo_date", "rating_id", F.col("rating").alias("elo"), "change"
-    )
-    named = aliases.with_lookup_names(days, "team").drop("ranking_name")
-    return asof_join(
-        named, history, by="final_name", on="date", history_on="elo_date", sequence="rating_id", direction=direction
-    ).drop("final_name")
+    named = aliases.with_lookup_names(days, "team")
+    return asof_join(named, _elo_history(elo), on="date", direction=direction).drop(*_LOOKUP_NAMES)
+
+
+def _ranking_history(rankings: DataFrame, aliases: TeamAliases) -> History:
+    names = {"team": "ranking_name", "total_points": "fifa_points", "rank": "ranking"}
+    rows = rankings.select("team", *_RANKING_COLUMNS).withColumnsRenamed(names)
+    return History(aliases.apply(rows, ELO_STAGE, *_LOOKUP_NAMES), _LOOKUP_NAMES, "rank_date", "ranking_id")
+
+
+def _elo_history(elo: DataFrame) -> History:
+    rows = elo.select("team", *_ELO_COLUMNS).withColumnsRenamed({"team": "final_name", "rating": "elo"})
+    return History(rows, ["final_name"], "elo_date", "rating_id")
+
+
+def _ends_of_days(history: DataFrame, day: str, sequence: str, *values: str) -> DataFrame:
+    """The first and the last row of each team and day, which are the only ones that a lookup can find."""
+    columns = (sequence, *values)
+    ends = (F.struct(*(pick(name, sequence).alias(name) for name in columns)) for pick in (F.min_by, F.max_by))
+    days = history.groupBy("team", day).agg(F.array_distinct(F.array(*ends)).alias("ends"))
+    return days.select("team", day, F.inline("ends"))
 
 
 @dataclass(frozen=True)
@@ -85,18 +98,32 @@ class RatingHistory:
         """Clean both tables as they were delivered."""
         return cls(clean_rankings(rankings), clean_elo(elo), aliases)
 
-    def stored(self) -> RatingHistory:
-        """The same history, cleaned once and for all, for a job that consults it many times."""
-        elo = self.elo.drop("date_format", "date_text")
-        return replace(self, rankings=materialize(self.rankings), elo=materialize(elo))
+    def lookup_names(self, days: DataFrame) -> DataFrame:
+        """The names, as ``team``, under which the two histories know these clean teams."""
+        names = self.aliases.with_lookup_names(days.select("team"), "team")
+        return names.select(F.explode(F.array(*_LOOKUP_NAMES)).alias("team")).distinct()
 
     def for_teams(self, days: DataFrame) -> RatingHistory:
         """Only the history of these clean teams, so that a small lookup does not shuffle all of it."""
-        names = self.aliases.with_lookup_names(days.select("team"), "team")
-        wanted = lookup_table(names.select(F.explode(F.array("ranking_name", "final_name")).alias("team")).distinct())
+        wanted = lookup_table(self.lookup_names(days))
         rankings, elo = (history.join(wanted, "team", "left_semi") for history in (self.rankings, self.elo))
         return replace(self, rankings=rankings, elo=elo)
 
+    def indexed(self) -> Callable[[DataFrame], RatingHistory]:
+        """Store the history by team, and return a :meth:`for_teams` that reads only those teams' files."""
+        rankings = IndexedTable(_ends_of_days(self.rankings, *_RANKING_COLUMNS), "team")
+        elo = IndexedTable(_ends_of_days(self.elo, *_ELO_COLUMNS), "team")
+
+        def for_teams(days: DataFrame) -> RatingHistory:
+            wanted = lookup_table(self.lookup_names(days))
+            return replace(self, rankings=rankings.rows_of(wanted), elo=elo.rows_of(wanted))
+
+        return for_teams
+
     def look_up(self, days: DataFrame, direction: Direction = Direction.NEAREST) -> DataFrame:
-        """Add the ranking and Elo columns to distinct rows of clean ``team`` and ``date``."""
-        return with_elo(with_ranking(days, self.rankings, self.aliases, direction), self.elo, self.aliases, direction)
+        """Add the ranking and Elo columns, and both lookup names, to a few rows per clean ``team`` and ``date``.
+
+        The result is partitioned by ``final_name``, which a later window per team can use as it is.
+        """
+        histories = _elo_history(self.elo), _ranking_history(self.rankings, self.aliases)
+        return asof_join(self.aliases.with_lookup_names(days, "team"), *histories, on="date", direction=direction)

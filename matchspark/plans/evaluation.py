@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchspark.conventions import DRAW
-from matchspark.evaluation import classification, goals, roc
+from matchspark.evaluation import calibration, classification, goals, roc
 from matchspark.functions.outcomes import has_goal_counts, tournament_weight
 from matchspark.functions.probabilities import has_expected_goals, likeliest_outcome
 from matchspark.functions.text import strip_whitespace
@@ -96,6 +96,11 @@ def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return goals.density(materialize(_goal_forecasts(spark, data_dir)), _BY_MODEL)
 
 
+def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each outcome happened, per forecaster and tenth of the probability that it was given."""
+    return calibration.calibration(_settled(spark, data_dir), _BY_MODEL)
+
+
 def _settled(spark: SparkSession, data_dir: str) -> DataFrame:
     return settled_forecasts(load(spark, data_dir, FORECAST_LOG), folder.results(spark, data_dir))
 

@@ -129,3 +129,16 @@ SELECT model, side, bin::INT AS bin, lo, hi,
 FROM (SELECT *, unnest(range(15)) AS bin FROM ranged)
 GROUP BY model, side, bin, lo, hi
 """
+
+FORECAST_CALIBRATION = f"""
+WITH scores AS (
+    SELECT model, result, unnest([0, 1, 2]) AS outcome, unnest([p_draw, p_local, p_away]) AS score
+    FROM ({SETTLED_FORECASTS})
+),
+placed AS (SELECT *, least(floor(10 * score), 9) = bin AS inside FROM (SELECT *, unnest(range(10)) AS bin FROM scores))
+SELECT model, outcome, bin::INT AS bin, count(*) FILTER (inside) AS n,
+    count(*) FILTER (inside AND result = outcome) AS hits, avg(score) FILTER (inside) AS mean_forecast,
+    hits / nullif(n, 0) AS observed
+FROM placed
+GROUP BY model, outcome, bin
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchspark.conventions import ERA_START
-from matchspark.jobs.features import build_feature_table, refresh_feature_table
+from matchspark.jobs.features import apply_ranking_files, build_feature_table, refresh_feature_table
 from matchspark.operators import matches
 from matchspark.operators.aliases import RANKING_STAGE, team_name_map
 from matchspark.operators.features import LEAK_FREE, LONG_FORM, STANDARD, FeatureSpec
@@ -13,7 +13,7 @@ from matchspark.operators.form import legacy_form, match_log, with_form
 from matchspark.operators.ordered import with_position
 from matchspark.operators.ratings import clean_elo, clean_rankings, with_elo, with_ranking
 from matchspark.plans import folder
-from matchspark.sources.schemas import ELO_RATINGS, RESULT_UPDATES, TEAM_RANKINGS
+from matchspark.sources.schemas import ELO_RATINGS, RANKING_LINES, RESULT_UPDATES, TEAM_RANKINGS
 from matchspark.sources.tables import load, table_path
 from matchspark.sources.workspace import new_folder
 
@@ -46,6 +46,12 @@ def refresh_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_feature_table(spark, *inputs, new_folder(spark, "refreshed-features"))
 
 
+def apply_ranking_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sides of matches whose nearest ranking is now a newly published one, with their old and new values."""
+    inputs = folder.results_path(data_dir), folder.rating_inputs(data_dir), table_path(data_dir, RANKING_LINES)
+    return apply_ranking_files(spark, *inputs, new_folder(spark, "reranked-features"))
+
+
 def label_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match with clean text, its outcome and the weight of its tournament."""
     return matches.label_matches(folder.results(spark, data_dir))

@@ -1,7 +1,7 @@
 """What the feature queries return, in DuckDB SQL."""
 
 from matchspark.plans.common_sql import PLAYED, appearances, clean, final_name, finite, outcome, ranking_name
-from matchspark.plans.ingest_sql import TYPED_ELO_RATINGS, UPDATED_RESULTS
+from matchspark.plans.ingest_sql import PARSED_RANKING_LINES, TYPED_ELO_RATINGS, UPDATED_RESULTS
 
 _RANKINGS = f"""
 SELECT {clean("country_full")} AS team, rank_date AS day, ranking_id AS id,
@@ -137,6 +137,33 @@ SELECT *,
 FROM after
 """
 
+_RANKINGS_WITH_RELEASES = f"""
+SELECT team, day, row_number() OVER (ORDER BY file_name NULLS FIRST, line_no) AS id,
+    struct_pack(day, file_name, line_no, total_points, rank) AS entry
+FROM (
+    SELECT country_full AS team, rank_date AS day, file_name, line_no, total_points, rank
+    FROM ({PARSED_RANKING_LINES})
+    WHERE status = 'ok'
+    UNION ALL
+    SELECT team, day, NULL, id, NULL, NULL FROM ({_RANKINGS})
+)
+"""
+
+RERANKED_SIDES = f"""
+WITH sides AS (
+    SELECT match_id, unnest([0, 1]) AS side, m.date, unnest([m.home_team, m.away_team]) AS name,
+        unnest([after.home, after.away]) AS taken, unnest([before.home, before.away]) AS held
+    FROM match_results m
+    JOIN ({_lookups("match_results", _RANKINGS_WITH_RELEASES, ranking_name, False)}) after USING (match_id)
+    JOIN ({_lookups("match_results", _RANKINGS, ranking_name, False)}) before USING (match_id)
+)
+SELECT match_id, side, date, {final_name("name")} AS team, taken.file_name, taken.line_no, taken.day AS rank_date,
+    {finite("taken.total_points")} AS fifa_points, taken.rank AS ranking,
+    held.day AS old_rank_date, held.fifa_points AS old_fifa_points, held.ranking AS old_ranking
+FROM sides
+WHERE taken.file_name IS NOT NULL
+"""
+
 TEAM_NAMES = f"""
 WITH names AS (
     SELECT raw_name, {clean("raw_name")} AS clean_name, {ranking_name("raw_name")} AS ranking_name,

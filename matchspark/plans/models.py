@@ -6,14 +6,17 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchspark.conventions import COMPARISON_CUTOFF, MODEL_COLUMNS, TOURNAMENT_START
 from matchspark.jobs import forecasting, goal_models, training
 from matchspark.jobs.inputs import read_features
+from matchspark.models.boosted_model import BoostedModel
 from matchspark.models.boosting import fit_outcome_model
 from matchspark.models.candidates import SMALL_LEAVES, Scorer, fit_logistic, fit_random_forest
 from matchspark.operators.features import LEAK_FREE, LONG_FORM, STANDARD
 from matchspark.operators.matches import TEAM_COLUMNS
+from matchspark.operators.pairings import NEUTRAL_PROBABILITIES, PAIRING_TEAMS
 from matchspark.operators.training import temporal_split, usable_rows
 from matchspark.plans.folder import aliases_path, production_model, stored_features
 from matchspark.session import run_together
@@ -58,6 +61,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_outcome_model(train, SMALL_LEAVES).feature_use(spark)
 
 
+def saved_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the saved production model uses each feature, and how much worse it forecasts without it."""
+    return training.inspect_saved_model(spark, *production_model(spark, data_dir))
+
+
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year since 2024 as forecast from leak-free features by a model fitted on earlier years."""
     return training.backtest_by_year(spark, stored_features(spark, data_dir, LEAK_FREE), new_folder(spark, "backtest"))
@@ -89,10 +97,16 @@ def score_upcoming_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production model's neutral-venue forecast of every requested pairing."""
-    model_path, features_path = production_model(spark, data_dir)
-    pairings, aliases = table_path(data_dir, PAIRINGS), aliases_path(data_dir)
-    report_dir = new_folder(spark, "pairings")
-    return forecasting.answer_pairings(spark, model_path, features_path, pairings, report_dir, aliases)
+    return _answered_pairings(spark, data_dir, *production_model(spark, data_dir))
+
+
+def unweighted_pairing_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every requested pairing as forecast by a saved, unweighted model of all played matches."""
+    model_path, features_path = new_folder(spark, "unweighted-model"), stored_features(spark, data_dir, columns=["*"])
+    training.train_unweighted_model(spark, features_path, model_path)
+    n_train = F.lit(BoostedModel.load(spark, model_path).training_rows).cast("long").alias("n_train")
+    forecasts = _answered_pairings(spark, data_dir, model_path, features_path)
+    return forecasts.select("pair_id", *PAIRING_TEAMS, "known", n_train, *NEUTRAL_PROBABILITIES)
 
 
 def group_qualification_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +116,11 @@ def group_qualification_forecast(spark: SparkSession, data_dir: str) -> DataFram
     return forecasting.forecast_groups(spark, features_path, groups, new_folder(spark, "groups"), aliases)
 
 
+def _answered_pairings(spark: SparkSession, data_dir: str, model_path: str, features_path: str) -> DataFrame:
+    pairings, report_dir = table_path(data_dir, PAIRINGS), new_folder(spark, "pairings")
+    return forecasting.answer_pairings(spark, model_path, features_path, pairings, report_dir, aliases_path(data_dir))
+
+
 def _comparison_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     features = read_features(spark, stored_features(spark, data_dir, LONG_FORM))
     return temporal_split(usable_rows(features), COMPARISON_CUTOFF, TOURNAMENT_START)

@@ -10,7 +10,7 @@ from matchspark.functions.outcomes import is_played
 from matchspark.jobs.inputs import read_features
 from matchspark.models.trees import VALUE_BINS
 from matchspark.operators.matches import in_period
-from matchspark.operators.pairings import PAIRING_TEAMS, latest_snapshots, matchup_features
+from matchspark.operators.pairings import PAIRING_TEAMS, latest_snapshots, matchup_features, requested_matches
 from matchspark.operators.quantiles import approximate_bin_edges
 from matchspark.operators.training import (
     balanced_weights,
@@ -55,8 +55,16 @@ def team_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features of every requested pairing of known teams, once with each team at home."""
-    pairings = folder.aliases(spark, data_dir).resolve(load(spark, data_dir, PAIRINGS), *PAIRING_TEAMS)
-    return matchup_features(pairings, lookup_table(team_snapshots(spark, data_dir)))
+    return matchup_features(_pairings(spark, data_dir), lookup_table(team_snapshots(spark, data_dir)))
+
+
+def requested_team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every match since 1993 of every team in a requested pairing, with that team's ratings and form."""
+    return requested_matches(_pairings(spark, data_dir), folder.features(spark, data_dir))
+
+
+def _pairings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return folder.aliases(spark, data_dir).resolve(load(spark, data_dir, PAIRINGS), *PAIRING_TEAMS)
 
 
 def _model_columns(spark: SparkSession, data_dir: str) -> DataFrame:

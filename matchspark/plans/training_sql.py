@@ -32,24 +32,33 @@ SELECT match_id, {_each_feature("coalesce({0}::DOUBLE, (SELECT median({0}::DOUBL
 FROM features
 """
 
+_SIDE_METRICS = f"""
+WITH features AS ({MATCH_FEATURES})
+SELECT home_team AS team, match_id, date, 0 AS side, away_team AS opponent, home_score AS goals_for,
+    away_score AS goals_against, elo_local AS elo, avg_goals_for_local AS avg_goals_for,
+    avg_goals_against_local AS avg_goals_against, avg_points_local AS avg_points, ranking_local AS ranking,
+    fifa_points_local AS fifa_points, change_local AS change
+FROM features
+UNION ALL
+SELECT away_team, match_id, date, 1, home_team, away_score, home_score, elo_away, avg_goals_for_away,
+    avg_goals_against_away, avg_points_away, ranking_away, fifa_points_away, change_away
+FROM features
+"""
+
 TEAM_SNAPSHOTS = f"""
-WITH features AS ({MATCH_FEATURES}),
-sides AS (
-    SELECT home_team AS team, match_id, date, 0 AS side, elo_local AS elo, avg_goals_for_local AS avg_goals_for,
-        avg_goals_against_local AS avg_goals_against, avg_points_local AS avg_points, ranking_local AS ranking,
-        fifa_points_local AS fifa_points, change_local AS change
-    FROM features
-    UNION ALL
-    SELECT away_team, match_id, date, 1, elo_away, avg_goals_for_away, avg_goals_against_away, avg_points_away,
-        ranking_away, fifa_points_away, change_away
-    FROM features
-)
-SELECT * EXCLUDE (side)
-FROM sides
+SELECT * EXCLUDE (side, opponent, goals_for, goals_against)
+FROM ({_SIDE_METRICS})
 WHERE team IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY team ORDER BY date DESC, match_id DESC, side) = 1
 """
 
+REQUESTED_TEAM_MATCHES = f"""
+SELECT *
+FROM ({_SIDE_METRICS})
+WHERE team IN (SELECT unnest([team_a, team_b]) FROM ({RESOLVED_PAIRINGS}))
+QUALIFY row_number() OVER (PARTITION BY team, match_id ORDER BY side) = 1
+"""
+
 PAIRING_FEATURES = f"""
 WITH snapshots AS ({TEAM_SNAPSHOTS}),
 staged AS (

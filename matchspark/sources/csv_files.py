@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,9 +27,6 @@ _DIALECT = {
 # A file whose values may hold line breaks cannot be split among tasks, so files are kept small.
 _ROWS_PER_FILE = 500_000
 
-# By default Spark reads a quoted empty text as null. Naming a noncharacter instead keeps them apart.
-_NOT_A_TEXT = chr(0xFFFF)
-
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a folder of headed CSV files in place of any earlier output. Nulls are empty cells."""
@@ -47,8 +45,9 @@ def read_csv(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
     Undeclared columns stay text. A value that does not fit its column stops the job; files that
     are expected to hold such values go through the ingest jobs, which set bad lines aside.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=_NOT_A_TEXT)
-    cells = reader.csv(path)
+    # By default Spark reads a quoted empty text as null. Naming a text that no file can know keeps them apart.
+    null_text = "" if "" in schema.missing_markers else uuid.uuid4().hex
+    cells = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=null_text).csv(path)
     typed = []
     for header in cells.columns:
         name, text = header.strip(), column_named(header)

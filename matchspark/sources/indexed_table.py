@@ -1,0 +1,39 @@
+"""A table at rest that a stream consults batch after batch."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matchspark.sources.workspace import LoopState
+
+_ROWS_PER_BUCKET = 500_000
+
+# Beyond this the buckets grow instead, since each is a folder that Spark has to list.
+_MAX_BUCKETS = 2**16
+
+_BUCKET = "key_bucket"
+
+
+class IndexedTable:
+    """Rows stored once, in folders by a hash of their key, so that a few keys cost a few files and no shuffle."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        storage = LoopState()
+        staged = storage.advance(rows)
+        self._key, self._buckets = key, min(math.ceil(staged.count() / _ROWS_PER_BUCKET), _MAX_BUCKETS)
+        self._bucket = F.pmod(F.xxhash64(key), max(self._buckets, 1)).cast("int")
+        self._rows = staged
+        if self._buckets > 1:
+            placed = staged.withColumn(_BUCKET, self._bucket).repartition(self._buckets, _BUCKET)
+            self._rows = storage.advance(placed.sortWithinPartitions(_BUCKET, key), folders_by=_BUCKET)
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``keys``, which should be a lookup table."""
+        rows = self._rows
+        if self._buckets > 1:
+            wanted = keys.agg(F.concat_ws(",", F.collect_set(self._bucket.cast("string")))).first()[0]
+            rows = rows.where(f"{_BUCKET} IN ({wanted or -1})").drop(_BUCKET)
+        return rows.join(keys, self._key, "left_semi")

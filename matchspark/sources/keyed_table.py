@@ -82,6 +82,15 @@ class KeyedTable:
             self._commit(self.read(), version, _SNAPSHOT)
             self._remove_own_commits(before=live[0])
 
+    def superseded_paths(self) -> list[str]:
+        """The folders that are older than the previous snapshot, so that no reader needs them any more.
+
+        Those of earlier runs are left to the owner's retention job, since a run deletes only what it wrote.
+        """
+        snapshots = [name for name in files.list_names(self._spark, f"{self._path}/_commits") if _SNAPSHOT in name]
+        folders = (name for name in files.list_names(self._spark, self._path) if name[0].isdigit())
+        return [f"{self._path}/{name}" for name in folders if len(snapshots) > 1 and name < snapshots[-2]]
+
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._path}/{name}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +37,13 @@ def read_table(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame
     return _with_row_id(_read_checked(spark, path, schema), schema)
 
 
-def read_stacked(spark: SparkSession, paths: Sequence[str], schema: TableSchema) -> DataFrame:
+def read_stacked(
+    spark: SparkSession, paths: Sequence[str], schema: TableSchema, numbers: Sequence[int] | None = None
+) -> DataFrame:
     """Stack several sources by column name, keeping repeats.
 
-    A source without ``file_no`` takes its position among ``paths``, from 1. Row ids rise with the
-    source and the line, unless every source brings its own.
+    A source without ``file_no`` takes its entry in ``numbers``, or else its position among ``paths``
+    from 1. Row ids rise with the source and the line, unless every source brings its own.
     """
     if not paths:
         raise InputError(f"No path is given for {schema.name}.")
@@ -48,8 +51,8 @@ def read_stacked(spark: SparkSession, paths: Sequence[str], schema: TableSchema)
     if not all(schema.row_id in part.columns for part in parts):
         parts = [part.drop(schema.row_id) for part in parts]
     stacked = union_all(
-        part if "file_no" in part.columns else part.withColumn("file_no", F.lit(position))
-        for position, part in enumerate(parts, start=1)
+        part if "file_no" in part.columns else part.withColumn("file_no", F.lit(number))
+        for number, part in zip(numbers or count(1), parts)
     )
     _require_columns(stacked, schema, ", ".join(paths))
     return _with_row_id(stacked, schema)

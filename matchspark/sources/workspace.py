@@ -95,9 +95,9 @@ class LoopState:
         self._scope = _scoped_tables.get([])
         self._path: str | None = None
 
-    def advance(self, frame: DataFrame) -> DataFrame:
+    def advance(self, frame: DataFrame, folders_by: str | None = None) -> DataFrame:
         """Store the next version and delete the one before, which must not be read again."""
-        stored, path = _write_scratch(frame, self._scope)
+        stored, path = _write_scratch(frame, self._scope, folders_by)
         if self._path is not None:
             files.remove_own(frame.sparkSession, self._path)
         self._path = path
@@ -117,11 +117,11 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             files.remove_own(spark, path)
 
 
-def _write_scratch(frame: DataFrame, scope: list[str]) -> tuple[DataFrame, str]:
+def _write_scratch(frame: DataFrame, scope: list[str], folders_by: str | None = None) -> tuple[DataFrame, str]:
     spark = frame.sparkSession
     path = new_folder(spark, "scratch")
     scope.append(path)
-    frame.write.parquet(path, compression="zstd")
+    frame.write.parquet(path, partitionBy=folders_by, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path), path
 
 

@@ -22,6 +22,8 @@ REPLAY_BATCHES = 3
 
 _MIN_FILE_BYTES = 512 * 1024
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State is never expired, so it is kept on disk and only its changes are checkpointed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,24 +43,29 @@ class Feed:
         feed_path: The folder.
         files_per_batch: The most files that one batch takes; all new ones if None.
         poll_seconds: How often to look for new files. If None, the job stops once it has caught up.
+        state_stores: Among how many stores a job's state is split. That is fixed for good at the job's first
+            start, so size it for the state to come. If None, it is the session's number of shuffle partitions.
     """
 
     feed_path: str
     files_per_batch: int | None = None
     poll_seconds: int | None = None
+    state_stores: int | None = None
 
     @classmethod
     def replaying(cls, spark: SparkSession, path: str, schema: TableSchema, batches: int = REPLAY_BATCHES) -> Feed:
         """A table at rest as a feed of about ``batches`` batches, to backfill a job.
 
-        A folder of enough files is read in place. Anything else is first cut into files.
+        A folder of enough files is read in place. Anything else is first cut into files. A replay ends on the
+        cluster that it starts on, so in an unsized session it gets one state store per core.
         """
         table = read_table(spark, path, schema)
         if _count_deliveries(spark, path) < batches:
             tasks = min(spark.sparkContext.defaultParallelism, 1 + files.size_in_bytes(spark, path) // _MIN_FILE_BYTES)
             path = new_folder(spark, "feed")
             table.repartition(batches * tasks).write.parquet(path)
-        return cls(path, math.ceil(_count_deliveries(spark, path) / batches))
+        stores = int(spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+        return cls(path, math.ceil(_count_deliveries(spark, path) / batches), state_stores=stores)
 
     def read(self, spark: SparkSession, schema: TableSchema) -> DataFrame:
         """The stream of the feed's rows, with the declared schema."""
@@ -78,10 +85,12 @@ class Feed:
 
         writer = rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy_up)
         spark = rows.sparkSession
-        # Adaptive execution cannot resize state, so an unsized session gets one store per core.
-        stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with _changing_settings, _default_settings(spark, _STATE_SETTINGS | stores):
-            return self._start(writer, f"{output_dir}/progress")
+        with _changing_settings:
+            settings = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+            if self.state_stores:
+                settings[_PARTITIONS] = str(self.state_stores)
+            with _applied(spark, settings):
+                return self._start(writer, f"{output_dir}/progress")
 
     def upsert_into(self, rows: DataFrame, table: KeyedTable, output_dir: str) -> StreamingQuery:
         """Keep a table current with the changed rows of a streaming aggregate."""
@@ -101,16 +110,19 @@ def _count_deliveries(spark: SparkSession, path: str) -> int:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset, for the queries started meanwhile."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the queries started meanwhile."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)

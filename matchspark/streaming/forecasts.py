@@ -2,25 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchspark.evaluation.classification import forecast_scores
 from matchspark.functions.dates import utc_month
+from matchspark.functions.probabilities import has_probabilities
 from matchspark.jobs.forecasting import PairingForecaster
 from matchspark.jobs.inputs import read_results
-from matchspark.operators.forecasts import settled_forecasts
+from matchspark.operators.forecasts import distinct_forecasts, with_results
 from matchspark.operators.pairings import NEUTRAL_PROBABILITIES, PAIRING_TEAMS
+from matchspark.sources.indexed_table import IndexedTable
 from matchspark.sources.keyed_table import KeyedTable
 from matchspark.sources.schemas import FORECAST_LOG, PAIRINGS
+from matchspark.sources.workspace import lookup_table, scratch_table
 from matchspark.streaming.feeds import Feed, RunningJob
 
 
 def monitor_forecasters(spark: SparkSession, feed: Feed, results_path: str, output_dir: str) -> RunningJob:
-    """Keep accuracy and log loss per forecaster and UTC month of issue, against results at rest."""
-    settled = settled_forecasts(feed.read(spark, FORECAST_LOG), read_results(spark, results_path))
-    scores = forecast_scores(settled, ["model", utc_month("issued_at").alias("month")]).drop("correct")
-    table = KeyedTable(spark, f"{output_dir}/table", ["model", "month"])
-    return RunningJob((feed.upsert_into(scores, table, output_dir),), table.read)
+    """Keep accuracy and log loss per forecaster and UTC month of issue, against results at rest.
+
+    A batch reads only the results of its own matches. Its sums must not be added twice, so the table
+    takes each batch number only once.
+    """
+    by, sums = ["model", "month"], ["n", "correct", "loss"]
+    results = IndexedTable(read_results(spark, results_path).select("match_id", "home_score", "away_score"), "match_id")
+    table = KeyedTable(spark, f"{output_dir}/table", by)
+
+    def add(batch: DataFrame, batch_no: int) -> None:
+        forecasts = scratch_table(batch)
+        settled = with_results(forecasts, results.rows_of(lookup_table(forecasts.select("match_id").distinct())))
+        scores = forecast_scores(settled, ["model", utc_month("issued_at").alias("month")])
+        parts = scratch_table(scores.withColumn("loss", F.col("log_loss") * F.col("n")).select(*by, *sums))
+        if table.exists():
+            parts = parts.unionByName(table.read().join(parts, by, "left_semi"))
+        table.upsert(parts.groupBy(*by).agg(*(F.sum(name).alias(name) for name in sums)), version=batch_no)
+
+    def read() -> DataFrame:
+        return table.read().selectExpr(*by, "n", "correct / n AS accuracy", "loss / n AS log_loss")
+
+    new_forecasts = distinct_forecasts(feed.read(spark, FORECAST_LOG).where(has_probabilities()))
+    return RunningJob((feed.for_each_batch(new_forecasts, add, output_dir),), read)
 
 
 def answer_pairing_requests(

@@ -40,14 +40,16 @@ def track_latest_elo(spark: SparkSession, feed: Feed, output_dir: str) -> Runnin
 def rate_matches(spark: SparkSession, feed: Feed, ratings: RatingInputs, output_dir: str) -> RunningJob:
     """Append each modern match with the nearest ranking and Elo values of a history at rest.
 
-    Every batch has a subfolder of its own, which a batch that is seen again replaces.
+    Every batch has a subfolder of its own, which a batch that is seen again replaces. A batch reads
+    only the history of its own teams.
     """
-    history, path = ratings.read(spark).stored(), f"{output_dir}/table"
+    history_of, path = ratings.read(spark).indexed(), f"{output_dir}/table"
 
     def rate(matches: DataFrame, batch_no: int) -> None:
         fixtures = clean_text(in_period(matches, ERA_START).select("match_id", "date", *TEAM_COLUMNS))
         days = team_days(fixtures)
-        sides = attach_to_sides(fixtures, history.for_teams(days).look_up(days))
+        history = history_of(days)
+        sides = attach_to_sides(fixtures, history.look_up(days))
         rated = history.aliases.finalize(with_differences(sides, COMPARED_RATINGS), *TEAM_COLUMNS)
         added = [name for name in DERIVED_FEATURES if name in rated.columns]
         write_table(rated.select(*fixtures.columns, *added), f"{path}/batch={batch_no}")

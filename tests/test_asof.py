@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from matchspark.operators.asof import Direction, asof_join
+from matchspark.operators.asof import Direction, History, asof_join
 
 KEYS = st.sampled_from(["a", "a", "b", "c", None])
 DAYS = st.one_of(st.integers(0, 12), st.integers(0, 12), st.none())
@@ -22,7 +22,7 @@ def joined(spark, lookups, history, direction):
     rows = spark.createDataFrame(numbered, "n int, key string, on date")
     entries = [(key, day(at), n, value) for n, (key, at, value) in enumerate(history)]
     past = spark.createDataFrame(entries, "key string, since date, id long, value int")
-    found = asof_join(rows, past, by="key", on="on", history_on="since", sequence="id", direction=direction)
+    found = asof_join(rows, History(past, ["key"], "since", "id"), on="on", direction=direction)
     return [row.value for row in sorted(found.collect())]
 
 

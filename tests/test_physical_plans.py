@@ -5,8 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from matchspark.operators.aliases import TeamAliases
 from matchspark.operators.form import daily_form
+from matchspark.operators.groups import Groups
 from matchspark.plans import evaluation, features, folder, groups, reports
+from matchspark.sources import indexed_table
+from matchspark.sources.workspace import lookup_table
 
 
 def executed_plan(frame) -> str:
@@ -14,6 +18,12 @@ def executed_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame) -> list[float]:
+    frame.collect()
+    explained = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    return [float(count) for count in re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", explained)]
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -35,6 +45,31 @@ def test_both_sides_share_one_shuffle_of_the_team_days(spark, small_dir):
     assert plan.count("ReusedExchange") == 1 and plan.count("FileScan") == 4 and "Broadcast" not in plan
 
 
+def test_form_and_both_ratings_share_one_shuffle_by_team(spark, small_dir):
+    plan = executed_plan(folder.features(spark, small_dir))
+    shuffles = re.findall(r"- Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert len(shuffles) == 7 and [keys.split("#")[0] for keys in shuffles if "," not in keys] == ["final_name"]
+
+
+def test_a_small_batch_prunes_an_indexed_table_and_does_not_shuffle_it(spark, monkeypatch, configure):
+    monkeypatch.setattr(indexed_table, "_ROWS_PER_BUCKET", 100)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = indexed_table.IndexedTable(spark.range(1000).withColumn("square", F.col("id") * F.col("id")), "id")
+    rows = table.rows_of(lookup_table(spark.range(7, 9)))
+    assert sorted(rows.collect()) == [(7, 49), (8, 64)] and table.rows_of(spark.range(0)).isEmpty()
+    plan = executed_plan(rows)
+    assert re.search(r"PartitionFilters: \[[^]]*key_bucket", plan) and "hashpartitioning" not in plan
+
+
+def test_only_the_matches_of_members_reach_the_shuffle_of_fixtures(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    teams = "CAST(id AS STRING) AS home_team", "CAST(id + 1 AS STRING) AS away_team"
+    scores = "1 AS home_score", "0 AS away_score"
+    matches = spark.range(5000).selectExpr("id AS match_id", "DATE '2026-06-01' AS date", *teams, *scores)
+    draw = spark.createDataFrame([("7", "A"), ("8", "A")], "team string, group_name string")
+    assert max(shuffled_rows(Groups.from_draw(draw, TeamAliases()).fixtures(matches))) <= 2
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, small_dir, configure):
     configure("spark.sql.maxMetadataStringLength", "1000")
     plan = executed_plan(reports.world_cup_editions(spark, small_dir))
@@ -56,8 +91,4 @@ def test_a_hot_team_is_cut_down_before_any_shuffle(spark):
         "1 AS home_score",
         "0 AS away_score",
     )
-    form = daily_form(matches)
-    form.collect()
-    explained = spark._jvm.PythonSQLUtils.explainString(form._jdf.queryExecution(), "formatted")
-    shuffled_rows = [float(count) for count in re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", explained)]
-    assert shuffled_rows and max(shuffled_rows) <= 4 * 10 * 3
+    assert max(shuffled_rows(daily_form(matches))) <= 4 * 10 * 3

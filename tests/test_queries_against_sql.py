@@ -33,6 +33,7 @@ STATEMENTS = {
     features.match_features_leak_free: features_sql.LEAK_FREE_FEATURES,
     features.match_features_legacy: features_sql.LEGACY_FEATURES,
     features.refresh_match_features: features_sql.REFRESHED_FEATURES,
+    features.apply_ranking_releases: features_sql.RERANKED_SIDES,
     features.label_matches: features_sql.LABELLED_MATCHES,
     features.resolve_team_names: features_sql.TEAM_NAMES,
     features.chronological_index: features_sql.CHRONOLOGICAL_INDEX,
@@ -55,6 +56,7 @@ STATEMENTS = {
     training.training_matrix: training_sql.TRAINING_MATRIX,
     training.impute_features: training_sql.IMPUTED_FEATURES,
     training.team_snapshots: training_sql.TEAM_SNAPSHOTS,
+    training.requested_team_matches: training_sql.REQUESTED_TEAM_MATCHES,
     training.pairing_features: training_sql.PAIRING_FEATURES,
     reports.team_scoring_report: reports_sql.TEAM_SCORING_REPORT,
     reports.team_goal_totals: reports_sql.TEAM_GOAL_TOTALS,
@@ -74,6 +76,7 @@ STATEMENTS = {
     groups.live_qualification_probabilities: groups_sql.LIVE_QUALIFICATION_PROBABILITIES,
     evaluation.forecast_leaderboard: evaluation_sql.FORECAST_LEADERBOARD,
     evaluation.forecast_metrics_by_segment: evaluation_sql.FORECAST_METRICS_BY_SEGMENT,
+    evaluation.forecast_calibration: evaluation_sql.FORECAST_CALIBRATION,
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
     evaluation.draw_threshold_sweep: evaluation_sql.DRAW_THRESHOLD_SWEEP,
@@ -95,6 +98,7 @@ CHECKED_ON = {
     "realistic": [
         features.match_features,
         features.refresh_match_features,
+        features.apply_ranking_releases,
         reports.team_scoring_report,
         reports.top_attack_and_defence,
         groups.qualification_probabilities,

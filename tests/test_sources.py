@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from matchspark.errors import InputError
+from matchspark.session import run_together
 from matchspark.sources import files, workspace
 from matchspark.sources.csv_files import read_csv, write_csv
 from matchspark.sources.keyed_table import KeyedTable
@@ -60,12 +61,14 @@ def test_stacked_files_align_by_name_and_keep_repeats(spark, tmp_path):
 
 def test_any_text_survives_a_csv_round_trip_and_a_rerun(spark, tmp_path):
     pieces = ["", " ", "\t", "a", ",", '"', "\\", "\n", "\r", "#", "\0", "é", "NA", "\N{ZERO WIDTH NO-BREAK SPACE}"]
-    texts = [None, "x" * 100_000, *(a + b + c for a in pieces for b in pieces for c in pieces)]
+    texts = [None, "x" * 100_000, "\uffff", *(a + b + c for a in pieces for b in pieces for c in pieces)]
     rows = [(text, number, text) for number, text in enumerate(texts)]
     schema = TableSchema("notes", {"first": STRING, "id": LONG, "last": STRING}, missing_markers=())
     for _ in range(2):
         write_csv(spark.createDataFrame(rows, schema.struct), str(tmp_path))
     assert read_csv(spark, str(tmp_path), schema).orderBy("id").collect() == rows
+    with_markers = read_csv(spark, str(tmp_path), TableSchema("notes", schema.columns)).orderBy("id")
+    assert [row.last for row in with_markers.collect()] == [None if text in ("", "NA") else text for text in texts]
 
 
 def test_only_the_output_of_an_earlier_run_is_replaced(spark, tmp_path):
@@ -102,6 +105,26 @@ def test_only_the_lookup_tables_of_a_temporary_block_are_deleted(spark):
     assert kept.count() == 5 and paths and not any(files.exists(spark, path) for path in paths)
 
 
+def test_a_lookup_table_is_measured_by_its_values_and_not_by_its_files(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "BROADCAST_LIMIT_BYTES", 100_000)
+    nested = spark.range(50).selectExpr("map(id, array(struct(repeat('x', 2000), null))) AS notes")
+    assert workspace.fits_broadcast(nested.limit(40)) and not workspace.fits_broadcast(nested)
+
+
+def test_neither_a_loop_nor_a_finished_job_piles_up_tables(spark):
+    def count_tables():
+        return len(files.list_names(spark, f"{workspace.shared_folder(spark)}/matchspark"))
+
+    before, rows = count_tables(), spark.range(1)
+    with workspace.temporary_tables(spark):
+        state = workspace.LoopState()
+        for _ in range(4):
+            rows = state.advance(rows.selectExpr("id + 1 AS id"))
+        assert rows.collect() == [(4,)] and count_tables() == before + 1
+        run_together(lambda: workspace.scratch_table(rows))
+    assert count_tables() == before
+
+
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
@@ -121,6 +144,14 @@ class TestKeyedTable:
         kept_versions = [int(path.name.split("-")[0]) for path in (tmp_path / "table").glob("0*")]
         assert sorted(kept_versions) == [3, 4, 5, 6, 6, 7]
 
+    def test_what_earlier_runs_left_is_listed_and_no_longer_read(self, spark, tmp_path):
+        for run in range(4):
+            table = KeyedTable(spark, str(tmp_path), ["id"], max_change_sets=1)
+            table.upsert(self.rows(spark, {run: "new"}))
+        superseded = table.superseded_paths()
+        assert len(list(tmp_path.glob("0*"))) - len(superseded) == 3 and table.read().count() == 4
+        assert not any(path in file for path in superseded for file in table.read().inputFiles())
+
     def test_a_failed_upsert_leaves_the_old_table(self, spark, table):
         table.upsert(self.rows(spark, {1: "old"}))
         with pytest.raises(Exception, match="lost"):

@@ -9,13 +9,14 @@ import pytest
 
 from matchspark.errors import InputError
 from matchspark.jobs import ingest
-from matchspark.jobs.features import build_feature_table, refresh_feature_table
+from matchspark.jobs.features import apply_ranking_files, build_feature_table, refresh_feature_table
 from matchspark.jobs.inputs import RatingInputs
-from matchspark.jobs.reports import write_scoring_report
+from matchspark.jobs.reports import write_calibration_report, write_scoring_report
 from matchspark.operators.feature_refresh import rebuild_affected_features
 from matchspark.operators.features import LEAK_FREE, STANDARD, build_features
-from matchspark.operators.updates import apply_updates, winning_updates
+from matchspark.operators.updates import apply_updates
 from matchspark.plans import features_sql, folder, ingest_sql
+from matchspark.sources.keyed_table import KeyedTable
 from matchspark.sources.schemas import MATCH_FEATURES, RESULT_UPDATES
 from matchspark.sources.tables import load, read_table
 from tests.awkward_tables import ODD_DATES, RESULT_LINES, awkward_tables, write_tables
@@ -68,6 +69,40 @@ def test_ranking_files_merge_in_any_order_and_any_number_of_times(spark, awkward
     assert_matches_sql(history, ingest_sql.MERGED_RANKINGS, awkward_dir)
 
 
+def test_ranking_files_without_numbers_revise_each_other_across_runs(spark, tmp_path):
+    def deliver(name, points):
+        (tmp_path / name).write_text(f"rank_date,country_full,total_points,rank\n2020-01-02,Aria,{points},3\n")
+        return str(tmp_path / name)
+
+    def merged(store, *paths):
+        return ingest.merge_rankings(spark, paths, str(tmp_path / store)).drop("team", "rank_date").collect()
+
+    old, new = deliver("z.csv", 100), deliver("a.csv", 200)
+    assert merged("apart", old) == [(100, 3, 1, 1, False)]
+    assert merged("apart", new) == merged("apart", old) == merged("together", old, new) == [(200, 3, 2, 2, True)]
+    assert merged("apart", deliver("z.csv", 300)) == [(300, 3, 3, 3, True)]
+
+
+def test_ranking_releases_in_any_order_give_the_table_of_a_full_rebuild(spark, awkward_dir, tmp_path):
+    header, tables = "rank_date,country_full,total_points,rank", awkward_tables()
+    _, _, old_day, old_team, *_ = next(row for row in tables["team_rankings"] if row[3] == "Aria")
+    releases = {
+        "a.csv": [(old_day, old_team, 1.5, 7), (date(2026, 5, 1), "Aria", 2.5, 8), (date(2026, 5, 1), "Dune", None, 9)],
+        "b.csv": [(date(2026, 5, 1), "Aria", 3.5, None), (date(2026, 6, 9), "Dune", 4.5, 1)],
+    }
+    for name, rows in releases.items():
+        lines = (",".join(str(value or "") for value in row) for row in rows)
+        (tmp_path / name).write_text("\n".join([header, *lines, "2026-13-01,Aria,1,1"]))
+    inputs, store = (folder.results_path(awkward_dir), folder.rating_inputs(awkward_dir)), str(tmp_path / "table")
+    for name in ("b.csv", "a.csv", "b.csv"):
+        assert not apply_ranking_files(spark, *inputs, str(tmp_path / name), store).isEmpty()
+    added = [(10**15 + number, 9, *row) for number, row in enumerate(chain(*releases.values()))]
+    rebuilt_dir = write_tables(tmp_path / "rebuilt", tables | {"team_rankings": [*tables["team_rankings"], *added]})
+    assert_matches_sql(KeyedTable(spark, store, ["match_id"]).read(), features_sql.MATCH_FEATURES, rebuilt_dir)
+    quarantine = KeyedTable(spark, f"{store}/quarantine", ["file_name", "line_no"]).read()
+    assert sorted(quarantine.select("line_no", "reason").collect()) == [(4, "bad_date"), (5, "bad_date")]
+
+
 def test_updates_merge_in_any_order_and_any_number_of_times(spark, awkward_dir, tmp_path):
     updates = sorted(awkward_tables()["result_updates"], key=lambda row: row[2])
     for number, part in enumerate([updates[60:], updates[:60], updates]):
@@ -125,12 +160,21 @@ def test_a_later_refresh_undoes_what_a_superseded_update_did(spark, tmp_path):
     for run, length in enumerate([1, 2, 2]):
         data_dir = two_leagues(tmp_path / str(run), log[:length])
         inputs = folder.results_path(data_dir), folder.rating_inputs(data_dir), f"{data_dir}/result_updates.parquet"
-        tables.append(sorted(refresh_feature_table(spark, *inputs, str(tmp_path / "table")).collect()))
-    merged = apply_updates(folder.results(spark, data_dir), winning_updates(load(spark, data_dir, RESULT_UPDATES)))
-    assert [row[:-1] for row in tables[1]] == sorted(build_features(merged, folder.ratings(spark, data_dir)).collect())
+        refreshed = refresh_feature_table(spark, *inputs, str(tmp_path / "table"))
+        assert_matches_sql(refreshed, features_sql.REFRESHED_FEATURES, data_dir)
+        tables.append(sorted(refreshed.collect()))
     assert tables[0] != tables[1] == tables[2]
 
 
+def test_calibration_of_predictions_that_carry_their_results(spark, tmp_path):
+    predictions = "match_id,result,p_draw,p_local,p_away\n1,0,0.3,0.7,0\n2,1,0.35,0.65,0\n3,,0,1,0\n4,2,0,0,1\n"
+    (tmp_path / "predictions.csv").write_text(predictions)
+    write_calibration_report(spark, str(tmp_path / "predictions.csv"), str(tmp_path / "report"))
+    report = read_report(tmp_path / "report").set_index(["outcome", "bin"])
+    assert len(report) == 30 and report.n.sum() == 9 and report.hits[2, 9] == 1
+    assert list(report.loc[(0, 3), ["n", "hits", "mean_forecast", "observed"]]) == pytest.approx([2, 1, 0.325, 0.5])
+
+
 def test_the_scoring_report_writes_its_four_tables(spark, awkward_dir, tmp_path):
     rates = write_scoring_report(spark, folder.results_path(awkward_dir), str(tmp_path), min_matches=30).toPandas()
     assert sorted(read_report(tmp_path / "team_scoring").team) == sorted(rates.team) and rates.total_matches.min() > 30
