@@ -80,8 +80,12 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether the rows take at most ``BROADCAST_LIMIT_BYTES`` in memory. They are read to find out."""
-    size = stored.agg(F.sum(_bytes_in_memory(F.struct("*"), stored.schema))).first()[0]
+    """Whether the rows take at most ``BROADCAST_LIMIT_BYTES`` in memory.
+
+    One task measures them, and stops once even empty rows would be too many.
+    """
+    first_rows = stored.coalesce(1).limit(BROADCAST_LIMIT_BYTES // (2 * _SLOT_BYTES) + 1)
+    [(size,)] = first_rows.agg(F.sum(_bytes_in_memory(F.struct("*"), stored.schema))).collect()
     return (size or 0) <= BROADCAST_LIMIT_BYTES
 
 
