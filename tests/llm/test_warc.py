@@ -51,7 +51,7 @@ def test_chunk_framing_comes_off_exactly_and_a_cut_is_noticed(payload, chunk_byt
 @pytest.mark.usefixtures("nothing_is_small")
 def test_round_trip_of_odd_pages(spark, tmp_path):
     mimic = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n0\r\n\r\n\x00😀"
-    rows = [(page_id, f"https://a.example/{page_id}", prose(page_id % 7, 40 * (page_id % 7))) for page_id in range(5, 40)]
+    rows = [(number, f"https://a.example/{number}", prose(number % 7, 40 * (number % 7))) for number in range(5, 40)]
     rows += [(1, None, None), (2, "https://é.example\r\nPage-ID: 9", mimic), (3, "u", prose(9, 30_000)), rows[1]]
     rows += [(None, "u", mimic), (None, "u", "no id"), (None, "u", "no id"), (50, "u", "é"), (51, "u", "é")]
     pages = with_clashing_columns(spark.createDataFrame(rows, PAGES), "payload", "digest", "original", "copies")
