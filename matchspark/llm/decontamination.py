@@ -35,6 +35,8 @@ _SPARE_VALUES = 3
 # Shingles of more items than this, such as those of a question template, enter a sketch last.
 _TEMPLATE_ITEMS = 8
 
+_BUNDLE_ITEMS = 1024
+
 # The bit filter that tasks receive has a word for each sketch value, and at most this many (32 MB).
 _MAX_FILTER_WORDS = 2**22
 
@@ -101,9 +103,8 @@ def find_contained_items(docs: DataFrame, items: DataFrame, containment: Contain
         .where(F.col("count") >= F.col("needed"))
         .select("doc_id", "item")
     )
-    item_texts = broadcast_if_small(items.withColumnRenamed("text", "item_text"))
-    suspects = docs.join(broadcast_if_small(candidates), "doc_id").join(item_texts, "item")
-    verified = _verified(suspects.select("doc_id", "item_id", "text", "item_text"), containment)
+    suspects = docs.join(broadcast_if_small(candidates.select("doc_id")), "doc_id", "left_semi")
+    verified = _verified(suspects.join(_bundled(candidates, items), "doc_id"), containment)
     return verified.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
@@ -183,15 +184,29 @@ def _screened_hashes(docs: DataFrame, screen: _Screen, containment: Containment)
     return docs.mapInArrow(probe, "doc_id long, hash long")
 
 
+def _bundled(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """Each document's candidate ``items`` in bundles, so that a dump of a whole benchmark is not read per item."""
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("item"))
+    return (
+        candidates.join(broadcast_if_small(items), "item")
+        .withColumn("bundle", F.floor(place / _BUNDLE_ITEMS))
+        .groupBy("doc_id", "bundle")
+        .agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    )
+
+
 def _verified(suspects: DataFrame, containment: Containment) -> DataFrame:
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            texts = pa.concat_arrays([batch["text"], batch["item_text"]]).dictionary_encode()
-            sets = _plain_words(texts.dictionary).shingle_codes(containment.shingle_words)
-            documents, items = texts.indices.to_numpy().reshape(2, -1)
-            held = np.array([np.isin(sets.run(item), sets.run(doc)).sum() for doc, item in zip(documents, items)])
-            sizes = sets.sizes[items]
-            measured = batch.select(["doc_id", "item_id"]).append_column("containment", pa.array(held / sizes))
-            yield measured.filter(100 * held >= containment.min_percent * sizes)
-
-    return suspects.mapInArrow(verify, suspects.select("doc_id", "item_id").schema.add("containment", "double"))
+            item_ids, item_texts = batch["items"].flatten().flatten()
+            owners = np.repeat(np.arange(len(batch)), batch["items"].value_lengths().to_numpy())
+            sets = _plain_words(pa.concat_arrays([batch["text"], item_texts])).shingle_codes(containment.shingle_words)
+            present, wanted = sets.take(np.arange(len(batch))), sets.take(len(batch) + np.arange(len(owners)))
+            # A shingle of a document is one number: the document's row above the shingle's code.
+            is_held = np.isin(owners[wanted.owners] << 32 | wanted.values, present.owners << 32 | present.values)
+            held = wanted.sums(is_held)
+            pairs = {"doc_id": batch["doc_id"].take(owners), "item_id": item_ids, "containment": held / wanted.sizes}
+            yield pa.record_batch(pairs).filter(100 * held >= containment.min_percent * wanted.sizes)
+
+    ids = suspects.select("doc_id", F.explode("items.item_id").alias("item_id"))
+    return suspects.mapInArrow(verify, ids.schema.add("containment", "double"))

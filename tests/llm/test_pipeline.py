@@ -4,12 +4,14 @@ from collections import Counter
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from matchspark.llm.token_store import TokenStore
 from matchspark.sources import files
 from matchspark.sources.workspace import scratch_table, shared_folder
 from tests.llm.corpora import edited, junk, prose, rows_of, with_clashing_columns
+from tests.llm.test_mixing import exact_targets
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLEAN, JUNK, WORDLESS, COPIES, LEAKS = range(120), range(200, 240), [300, 301], [400, 401], [500]
@@ -18,7 +20,7 @@ CLEAN, JUNK, WORDLESS, COPIES, LEAKS = range(120), range(200, 240), [300, 301],
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     item = prose(-1, 30)
-    texts = {seed: prose(seed + 2, 20_000 if seed == 5 else 200 + seed) for seed in CLEAN}
+    texts = {seed: prose(seed + 2, 5000 if seed == 8 else 200 + seed) for seed in CLEAN}
     texts |= {seed: junk(seed, 90) for seed in JUNK}
     texts |= {300: None, 301: "", 400: texts[1], 401: edited(texts[2], 0, 2), 500: f"{prose(999, 300)} {item}"}
     texts[None] = prose(998, 100)
@@ -50,8 +52,13 @@ def test_each_stage_does_its_own_job(stage_results):
     assert good == Counter([*CLEAN, 3, 4, *COPIES, *LEAKS])
     assert distinct == Counter([*CLEAN, *LEAKS])
     assert clean == Counter(CLEAN)
-    assert set(mixed) < set(CLEAN) and set(mixed.values()) == {1, 2}
-    assert stored == mixed
+    assert stored == mixed and set(mixed.values()) == {1, 2}
+
+
+def test_the_mix_meets_every_target(stage_results):
+    words = F.sum(F.size(F.split("text", " ")))
+    sizes, taken = (dict(result.groupBy("source").agg(words).collect()) for result in stage_results[3:5])
+    assert taken == pytest.approx({source: float(target) for source, target in exact_targets(sizes).items()}, abs=200)
 
 
 def test_rows_pass_through_unchanged(stage_results):
