@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -28,13 +30,14 @@ _scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``; only a local session may do without one."""
+    """The folder named in ``spark.checkpoint.dir``. A local session without one gets its own until Python exits."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise InputError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="matchspark-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
