@@ -55,10 +55,11 @@ def test_each_stage_does_its_own_job(stage_results):
     assert stored == mixed and set(mixed.values()) == {1, 2}
 
 
-def test_the_mix_meets_every_target(stage_results):
-    words = F.sum(F.size(F.split("text", " ")))
-    sizes, taken = (dict(result.groupBy("source").agg(words).collect()) for result in stage_results[3:5])
-    assert taken == pytest.approx({source: float(target) for source, target in exact_targets(sizes).items()}, abs=200)
+def test_the_mix_meets_every_target_to_within_half_a_document(stage_results):
+    size = F.size(F.split("text", " ")).alias("size")
+    clean, mixed = (rows.select("source", size).groupBy("source") for rows in stage_results[3:5])
+    sizes, longest, taken = (dict(words.collect()) for words in (clean.sum(), clean.max(), mixed.sum()))
+    assert all(abs(taken[source] - target) <= longest[source] / 2 for source, target in exact_targets(sizes).items())
 
 
 def test_rows_pass_through_unchanged(stage_results):
