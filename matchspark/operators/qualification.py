@@ -30,10 +30,12 @@ from matchspark.session import run_together
 from matchspark.sources.tables import union_all
 from matchspark.sources.workspace import LoopState, broadcast_if_small, scratch_table
 
-_FIXTURES_PER_MERGE = 4
-_BRANCHES_PER_TASK = 2_000_000
+# Few teams under way make few scenarios, which are worth merging less often.
+_FIXTURES_PER_MERGE, _FIXTURES_PER_COMMON_MERGE = 2, 4
 
-# Groups share a plan if their needs are within a factor of two, or no more than those of five teams.
+_BRANCHES_PER_TASK = 1_000_000
+
+# Schedules share a plan if their needs are within a factor of two, or no more than those of five teams.
 _COMMON_SLOTS, _COMMON_FIXTURES = 5, 12
 
 
@@ -49,20 +51,20 @@ def qualification_chances(
         by: The columns that identify a group, and the forecaster if there are several.
         places: How many teams qualify.
     """
-    by = list(by)
+    by, team = list(by), [*by, "tie_order"]
     teams = scratch_table(_with_prospects(table, open_fixtures, by))
     contenders = scratch_table(_contenders(teams, by, places))
     schedules = scratch_table(group_schedules(open_fixtures, contenders, by).withColumn("shape", _shape()))
     # Shapes are logarithms, so there are only a few.
     shapes = schedules.groupBy("shape").agg(F.max("slots"), F.max(F.size("schedule"))).collect()
     solvers = (
-        partial(_solved, contenders, schedules.where(F.col("shape") == shape), by, places, slots, fixtures)
+        partial(_solved, contenders, schedules.where(F.col("shape") == shape), team, places, slots, fixtures)
         for shape, slots, fixtures in shapes
     )
-    unchallenged = contenders.join(schedules, by, "left_anti").select(*by, "tie_order", F.lit(1.0).alias("chance"))
+    unchallenged = contenders.join(schedules, team, "left_anti").select(*team, F.lit(1.0).alias("chance"))
     chances = union_all([unchallenged, *run_together(*solvers)])
     pct = F.least(100 * F.coalesce("chance", F.lit(0.0)), F.lit(100.0))
-    return teams.join(chances, [*by, "tie_order"], "left").withColumn("qualify_pct", pct).drop("chance")
+    return teams.join(chances, team, "left").withColumn("qualify_pct", pct).drop("chance")
 
 
 def chances_by_forecaster(table: DataFrame, fixtures: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -111,34 +113,35 @@ def _shape() -> Column:
 
 
 def _solved(
-    contenders: DataFrame, schedules: DataFrame, by: list[str], places: int, slots: int, fixtures: int
+    contenders: DataFrame, schedules: DataFrame, team: list[str], places: int, slots: int, fixtures: int
 ) -> DataFrame:
-    """The ``chance`` of the contenders in groups of one shape; those without any have no row."""
+    """The ``chance`` of the contenders whose schedules are of one shape; those without any have no row."""
     needs, state = [f"need_{slot}" for slot in range(slots)], LoopState()
-    key, schedules = [*by, "tie_order", "target", "ahead", *needs], broadcast_if_small(schedules)
+    key, schedules = [*team, "target", "ahead", *needs], broadcast_if_small(schedules)
+    stride = _FIXTURES_PER_COMMON_MERGE if slots <= _COMMON_SLOTS else _FIXTURES_PER_MERGE
     targets = F.sequence("points", F.col("points") + WIN_POINTS * F.col("open_fixtures"))
     leaders_ahead = _leaders_ahead_of(F.col("target"))
     scenarios = (
-        contenders.join(schedules, by, "left_semi")
+        contenders.join(schedules, team, "left_semi")
         .withColumn("target", F.explode(targets))
         .where(F.size(leaders_ahead) < places)
         .withColumn("ahead", F.size(F.filter(leaders_ahead, lambda rival: rival.open_fixtures == 0)))
         .withColumns({"chance": F.lit(1.0), **dict.fromkeys(needs, F.lit(None).cast("int"))})
     )
     # Shorter schedules start later, so that they do not wait at the end with all their branches.
-    for unplayed in reversed(range(0, fixtures, _FIXTURES_PER_MERGE)):
-        due = F.slice(F.reverse("schedule"), unplayed + 1, _FIXTURES_PER_MERGE).alias("due")
-        rows = _spread(scenarios.select(*key, "chance"), key).join(schedules.select(*by, due), by)
-        for index in reversed(range(min(fixtures - unplayed, _FIXTURES_PER_MERGE))):
+    for unplayed in reversed(range(0, fixtures, stride)):
+        due = F.slice(F.reverse("schedule"), unplayed + 1, stride).alias("due")
+        rows = _spread(scenarios.select(*key, "chance"), key, stride).join(schedules.select(*team, due), team)
+        for index in reversed(range(min(fixtures - unplayed, stride))):
             rows = _branched(rows, F.get("due", index), needs, places)
-        merged = rows.groupBy(*(key if unplayed else [*by, "tie_order"])).agg(F.sum("chance").alias("chance"))
+        merged = rows.groupBy(*(key if unplayed else team)).agg(F.sum("chance").alias("chance"))
         scenarios = state.advance(merged)
     return scenarios
 
 
-def _spread(scenarios: DataFrame, key: Sequence[str]) -> DataFrame:
+def _spread(scenarios: DataFrame, key: Sequence[str], fixtures: int) -> DataFrame:
     """Few bytes are about to become many rows, so the tasks are sized by the rows to come."""
-    branches = scenarios.count() * len(OUTCOMES) ** _FIXTURES_PER_MERGE
+    branches = scenarios.count() * len(OUTCOMES) ** fixtures
     return scenarios.repartition(math.ceil(branches / _BRANCHES_PER_TASK) or 1, *key)
 
 

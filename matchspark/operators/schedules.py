@@ -1,4 +1,4 @@
-"""An order for each group's open fixtures in which few teams are under way at the same time."""
+"""Orders for a group's open fixtures in which few teams are under way at the same time."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ _OUTSIDER = -1
 
 
 def group_schedules(open_fixtures: DataFrame, contenders: DataFrame, by: Sequence[str]) -> DataFrame:
-    """For each group, the ``schedule`` of its contenders' fixtures and the number of ``slots`` that it uses.
+    """For each contender, a ``schedule`` of its group's relevant fixtures, its own first, and the ``slots`` in use.
 
     A contender holds a slot from its first fixture to its last. A fixture is an array of its endings. Each
     has its ``odds`` and, per side, the team's tie ``order``, its ``points`` so far, its ``slot``, whether it
@@ -40,25 +40,27 @@ def group_schedules(open_fixtures: DataFrame, contenders: DataFrame, by: Sequenc
     groups = relevant.groupBy(*by).agg(F.sort_array(F.collect_list(listed)).alias("fixtures"))
 
     @F.pandas_udf("array<array<int>>")
-    def plan(pairs: pd.Series) -> pd.Series:
-        return pairs.map(lambda own: list(_play_order([pair.tolist() for pair in own])))
+    def plan(fixtures: pd.Series, teams: pd.Series) -> pd.Series:
+        listed_pairs = ([pair.tolist() for pair in pairs] for pairs in fixtures)
+        return pd.Series([list(_play_order(pairs, team)) for pairs, team in zip(listed_pairs, teams)])
 
     slots = F.array_max(F.transform("plan", lambda step: F.greatest(step[1], step[4]))) + 1
-    planned = groups.withColumn("plan", plan("fixtures.teams"))
-    return planned.select(*by, F.transform("plan", _endings).alias("schedule"), slots.alias("slots"))
+    by_team = contenders.select(*by, "tie_order").join(groups, list(by))
+    planned = by_team.withColumn("plan", plan("fixtures.teams", "tie_order"))
+    return planned.select(*by, "tie_order", F.transform("plan", _endings).alias("schedule"), slots.alias("slots"))
 
 
-def _play_order(pairs: Sequence[Sequence[int]]) -> Iterator[list[int]]:
+def _play_order(pairs: Sequence[Sequence[int]], first: int) -> Iterator[list[int]]:
     """Each fixture's index, then for both sides their slot, 1 if they start here, and their later fixtures.
 
-    The team under way that has the fewest fixtures left goes next, and first meets those under way too.
+    After ``first``, the team under way with the fewest fixtures left goes next, beginning with others under way.
     """
     waiting, slots = defaultdict(set), {}
     for index, pair in enumerate(pairs):
         for team in set(pair) - {_OUTSIDER}:
             waiting[team].add(index)
     while waiting:
-        next_team = min(slots or waiting, key=lambda team: (len(waiting[team]), team))
+        next_team = first if first in waiting else min(slots or waiting, key=lambda team: (len(waiting[team]), team))
         index = min(waiting[next_team], key=lambda own: (len(set(pairs[own]) - slots.keys()), own))
         step = [index]
         for team in pairs[index]:
