@@ -8,6 +8,8 @@ text. Only those counts are shuffled, and each document is then judged where it
 from __future__ import annotations
 
 import math
+import re
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,8 +19,9 @@ from pyspark.sql import functions as F
 from matchspark.functions.numbers import array_literal
 from matchspark.llm.words import WORD
 
-# Runs of letters and digits, and runs of punctuation.
-_TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+"
+# Runs of ASCII punctuation, and runs of anything else but white space. Listed characters match fastest.
+_MARKS = re.escape(string.punctuation)
+_TOKEN = f"[^{string.whitespace}{_MARKS}]+|[{_MARKS}]+"
 
 _SYMBOL = r"[#*$%&|<>]"
 
@@ -48,7 +51,12 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 2**14) ->
     any trusted text all ratios are 0. Null texts add nothing, and repeated rows count each time.
     """
     texts = trusted.select("text", F.lit(True).alias("trusted")).union(raw.select("text", F.lit(False)))
-    grams = texts.select("trusted", F.explode(_gram_buckets(F.col("text"), buckets)).alias("bucket"))
+    grams = (
+        texts.select("trusted", _tokens(F.col("text")).alias("token"))
+        .select("trusted", F.inline(F.arrays_zip("token", _followers(F.col("token")).alias("follower"))))
+        .select("trusted", F.explode(F.array(*_buckets(F.col("token"), F.col("follower"), buckets))).alias("bucket"))
+        .dropna()
+    )
     counted = grams.groupBy("bucket").agg(F.count_if("trusted"), F.count_if(~F.col("trusted")))
     in_trusted, in_raw = [0] * buckets, [0] * buckets
     for bucket, trusted_count, raw_count in counted.collect():
@@ -78,7 +86,7 @@ def apply_quality_rules(
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-        "n_dup_lines": _using(lines, lambda held: F.size(held) - _count_distinct(held)),
+        "n_dup_lines": _using(lines, _count_repeats),
         "n_repeat_words": _repeated_words(words, rules.repeat_width),
     }
     measures = F.struct(
@@ -102,57 +110,57 @@ def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda held: body(held))[0]
 
 
-def _gram_buckets(text: Column, buckets: int) -> Column:
-    """The bucket of each token and of each pair of neighbouring tokens."""
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
 
-    def with_pairs(tokens: Column) -> Column:
-        followers = F.slice(tokens, 2, F.size(tokens))
-        singles = F.transform(tokens, lambda token: F.pmod(F.hash(token), buckets))
-        return F.concat(singles, F.transform(followers, lambda token, at: F.pmod(F.hash(tokens[at], token), buckets)))
+def _followers(tokens: Column) -> Column:
+    return F.slice(tokens, 2, F.size(tokens))
 
-    return _using(F.regexp_extract_all(text, F.lit(_TOKEN), 0), with_pairs)
+
+def _buckets(token: Column, follower: Column, buckets: int) -> tuple[Column, Column]:
+    """The bucket of a token, and that of its pair with the next token, if there is one."""
+    return F.pmod(F.hash(token), buckets), F.when(follower.isNotNull(), F.pmod(F.hash(token, follower), buckets))
 
 
 def _mean_log_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
     table = array_literal(log_ratios)
 
-    def mean(grams: Column) -> Column:
-        return F.aggregate(grams, F.lit(0.0), lambda total, at: total + table[at]) / F.greatest(F.size(grams), F.lit(1))
+    def log_ratio_at(token: Column, follower: Column) -> Column:
+        single, pair = _buckets(token, follower, len(log_ratios))
+        return table[single] + F.coalesce(table[pair], F.lit(0.0))
+
+    def mean(tokens: Column) -> Column:
+        grams = F.greatest(2 * F.size(tokens) - 1, F.lit(1))
+        return _total(F.zip_with(tokens, _followers(tokens), log_ratio_at)) / grams
 
-    return _using(_gram_buckets(text, len(log_ratios)), mean)
+    return _using(_tokens(text), mean)
 
 
-def _count_distinct(values: Column) -> Column:
-    """By sorting, which takes n log n steps for any type of value."""
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
-    def count_firsts(ordered: Column) -> Column:
-        return F.size(F.filter(ordered, lambda value, at: ~value.eqNullSafe(F.get(ordered, at - 1))))
 
-    return _using(F.sort_array(values), count_firsts)
+def _count_repeats(values: Column) -> Column:
+    return F.size(values) - F.size(F.array_distinct(values))
 
 
 def _repeated_words(words: Column, width: int) -> Column:
     """The number of words covered by runs of ``width`` words that occur more than once."""
-    starts = F.sequence(F.lit(0), F.size(words) - width)
 
-    def run_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + step] for step in range(width)))
-
-    def repeated_starts(runs: Column) -> Column:
+    def repeated_starts(ordered: Column) -> Column:
         def has_twin(run: Column, at: Column) -> Column:
-            return (run.text == F.get(runs, at - 1).text) | (run.text == F.get(runs, at + 1).text)
+            return (run.text == F.get(ordered, at - 1).text) | (run.text == F.get(ordered, at + 1).text)
 
-        return F.sort_array(F.filter(runs, has_twin).start)
+        return F.sort_array(F.filter(ordered, has_twin).start)
 
-    def covered(repeated: Column) -> Column:
-        newly_covered = F.transform(repeated, lambda start, at: F.least(start - F.get(repeated, at - 1), F.lit(width)))
-        return F.aggregate(newly_covered, F.lit(0), lambda total, count: total + count)
+    def covered(starts: Column) -> Column:
+        return _total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(width))))
 
-    # Most texts repeat nothing, which hashes prove without sorting the runs themselves.
-    hashes = F.transform(starts, lambda start: F.xxhash64(run_at(start)))
-    runs = F.sort_array(F.transform(starts, lambda start: F.struct(run_at(start).alias("text"), start.alias("start"))))
-    return (
-        F.when(F.size(words) <= width, 0)
-        .when(F.size(F.array_distinct(hashes)) > F.size(words) - width, 0)
-        .otherwise(_using(_using(runs, repeated_starts), covered))
-    )
+    def count(runs: Column) -> Column:
+        ordered = F.sort_array(F.transform(runs, lambda run, at: F.struct(run.alias("text"), at.alias("start"))))
+        return F.when(_count_repeats(runs) > 0, _using(_using(ordered, repeated_starts), covered)).otherwise(0)
+
+    # Each match consumes one word and captures the run that starts with it.
+    run_ahead = rf"\G(?=({' '.join([WORD + '+'] * width)})){WORD} ?"
+    return _using(F.regexp_extract_all(F.concat_ws(" ", words), F.lit(run_ahead), 1), count)

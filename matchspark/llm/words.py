@@ -17,7 +17,8 @@ import xxhash
 
 from matchspark.llm.hashing import mix
 
-WORD = r"[^\x20\x09-\x0D]+"
+# As a pattern for Spark, whose white space is just that of ASCII.
+WORD = r"\S+"
 
 
 class Runs(NamedTuple):
