@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from matchspark.plans import folder
 from matchspark.session import build_session
+from matchspark.sources import files, workspace
 from tests.awkward_tables import awkward_tables, write_tables
 
 
@@ -51,6 +52,14 @@ def many_partitions(configure: Callable[[str, str], None]) -> None:
     configure("spark.sql.shuffle.partitions", "7")
 
 
+@pytest.fixture
+def count_work_tables(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[[], int]:
+    """Give one test a part of the shared folder that no other session writes to, and count the tables there."""
+    own = workspace.new_folder(spark, "test")
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: own)
+    return lambda: len(files.list_names(spark, f"{own}/matchspark"))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -5,7 +5,6 @@ import pytest
 
 from matchspark.conventions import PROBABILITIES
 from matchspark.plans import common_sql, evaluation, evaluation_sql, forecasts, reports
-from matchspark.sources import files, workspace
 from tests.sql_check import run_sql
 
 
@@ -57,12 +56,10 @@ def test_residual_density(spark, small_dir):
         np.testing.assert_allclose(rows.loc[key].height, heights, atol=0.005 * heights.max())
 
 
-def test_fitted_elo_ratings_settle_and_leave_one_table(spark, small_dir):
-    work_folder = f"{workspace.shared_folder(spark)}/matchspark"
-    before = files.list_names(spark, work_folder)
+def test_fitted_elo_ratings_settle_and_leave_one_table(spark, small_dir, count_work_tables):
     columns = "team string, n_matches bigint, earned double, expected double, rating double"
     rows = rows_of(reports.fitted_elo_ratings(spark, small_dir), columns, "team")
-    assert len(files.list_names(spark, work_folder)) == len(before) + 1
+    assert count_work_tables() == 1
     counted = f"(FROM ({common_sql.MODERN_RESULTS}) WHERE {common_sql.PLAYED} AND home_team <> away_team)"
     sides = run_sql(common_sql.appearances(counted), small_dir).to_pandas()
     chances = 1 / (1 + 10 ** ((sides.opponent.map(rows.rating) - sides.team.map(rows.rating)) / 400))

@@ -111,18 +111,15 @@ def test_a_lookup_table_is_measured_by_its_values_and_not_by_its_files(spark, mo
     assert workspace.fits_broadcast(nested.limit(40)) and not workspace.fits_broadcast(nested)
 
 
-def test_neither_a_loop_nor_a_finished_job_piles_up_tables(spark):
-    def count_tables():
-        return len(files.list_names(spark, f"{workspace.shared_folder(spark)}/matchspark"))
-
-    before, rows = count_tables(), spark.range(1)
+def test_neither_a_loop_nor_a_finished_job_piles_up_tables(spark, count_work_tables):
+    rows = spark.range(1)
     with workspace.temporary_tables(spark):
         state = workspace.LoopState()
         for _ in range(4):
             rows = state.advance(rows.selectExpr("id + 1 AS id"))
-        assert rows.collect() == [(4,)] and count_tables() == before + 1
+        assert rows.collect() == [(4,)] and count_work_tables() == 1
         run_together(lambda: workspace.scratch_table(rows))
-    assert count_tables() == before
+    assert count_work_tables() == 0
 
 
 class TestKeyedTable:
