@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from matchspark.llm.token_store import TokenStore
-from matchspark.sources import files
-from matchspark.sources.workspace import scratch_table, shared_folder
+from matchspark.sources.workspace import scratch_table
 from tests.llm.corpora import edited, junk, prose, rows_of, with_clashing_columns
 from tests.llm.test_mixing import exact_targets
 
@@ -68,11 +67,9 @@ def test_rows_pass_through_unchanged(stage_results):
         assert result.dtypes == documents.dtypes and set(rows_of(result)) <= set(rows_of(documents))
 
 
-def test_a_run_equals_its_stages_and_leaves_only_its_result(spark, data_dir, stage_results, tmp_path):
-    work_folder = f"{shared_folder(spark)}/matchspark"
-    before = files.list_names(spark, work_folder)
+def test_a_run_equals_its_stages_and_leaves_only_its_result(spark, data_dir, stage_results, tmp_path, count_work_tables):
     result = corpus_pipeline.run(spark, data_dir, str(tmp_path / "store"))
-    assert len(files.list_names(spark, work_folder)) == len(before) + 1
+    assert count_work_tables() == 1
     assert rows_of(result) == rows_of(stage_results[-1])
     assert TokenStore.open(spark, str(tmp_path / "store")).keys(spark).count() == result.count()
 
