@@ -25,6 +25,9 @@ _TOKEN = f"[^{string.whitespace}{_MARKS}]+|[{_MARKS}]+"
 
 _SYMBOL = r"[#*$%&|<>]"
 
+# A run of words is sorted as one number: its hash, with its start in place of so many low bits.
+_START_BITS = 31
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -80,11 +83,11 @@ def apply_quality_rules(
         first occurrence included; ``base_failed``, whether it is too short or too repetitive; ``kept``;
         and ``log_ratio``, the mean of ``log_ratios`` over its n-grams.
     """
-    text, words = F.col("text"), F.col("words")
+    text, pieces, words = F.col("text"), F.col("pieces"), F.col("words")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
+        "word_chars": F.length(text) - (F.size(pieces) - 1),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
         "n_dup_lines": _using(lines, _count_repeats),
         "n_repeat_words": _repeated_words(words, rules.repeat_width),
@@ -97,7 +100,8 @@ def apply_quality_rules(
     failed = (F.col("n_words") < rules.min_words) | repetitive
     return (
         docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text"))
-        .withColumn("words", F.regexp_extract_all(text, F.lit(WORD), 0))
+        .withColumn("pieces", _split_at_white_space(text))
+        .withColumn("words", F.array_remove(pieces, ""))
         # No filter is pushed through a generator, so filtering on the verdict does not measure twice.
         .select("doc_id", F.inline(F.array(measures)))
         .withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= rules.min_log_ratio)})
@@ -110,6 +114,13 @@ def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda held: body(held))[0]
 
 
+def _split_at_white_space(text: Column) -> Column:
+    """Split at every white space character. Splitting at a single character needs no pattern, which is faster."""
+    for character in string.whitespace.replace(" ", ""):
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return F.split(text, " ")
+
+
 def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
@@ -145,22 +156,39 @@ def _count_repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another. They must sort by that key first."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            return (key(value) == key(F.get(ordered, at - 1))) | (key(value) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return _using(F.sort_array(values), beside_an_equal)
+
+
 def _repeated_words(words: Column, width: int) -> Column:
-    """The number of words covered by runs of ``width`` words that occur more than once."""
+    """The number of words covered by runs of ``width`` words that occur more than once.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(run: Column, at: Column) -> Column:
-            return (run.text == F.get(ordered, at - 1).text) | (run.text == F.get(ordered, at + 1).text)
+    Runs are first told apart by their hashes. Only those that share one are spelled out and compared.
+    """
+    start_mask = 2**_START_BITS - 1
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def spelled_out(packed: Column) -> Column:
+        start = packed.bitwiseAND(start_mask).cast("int")
+        text = F.concat_ws(" ", *(words[start + step] for step in range(width)))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         return _total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(width))))
 
-    def count(runs: Column) -> Column:
-        ordered = F.sort_array(F.transform(runs, lambda run, at: F.struct(run.alias("text"), at.alias("start"))))
-        return F.when(_count_repeats(runs) > 0, _using(_using(ordered, repeated_starts), covered)).otherwise(0)
+    def count(hashes: Column) -> Column:
+        packed = F.transform(hashes, lambda hashed, at: hashed.bitwiseAND(~start_mask) + at)
+        suspects = F.transform(_twins(packed, lambda run: F.shiftright(run, _START_BITS)), spelled_out)
+        starts = F.sort_array(_twins(suspects, lambda run: run.text).start)
+        return F.when(_count_repeats(hashes) > 0, _using(starts, covered)).otherwise(0)
 
-    # Each match consumes one word and captures the run that starts with it.
-    run_ahead = rf"\G(?=({' '.join([WORD + '+'] * width)})){WORD} ?"
-    return _using(F.regexp_extract_all(F.concat_ws(" ", words), F.lit(run_ahead), 1), count)
+    n_runs = F.greatest(F.size(words) - width + 1, F.lit(0))
+    runs = F.arrays_zip(*(F.slice(words, step + 1, n_runs) for step in range(width)))
+    return _using(F.transform(runs, lambda run: F.xxhash64(run)), count)

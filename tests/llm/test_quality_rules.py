@@ -7,6 +7,7 @@ from statistics import fmean
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from matchspark.llm.quality_rules import QualityRules, apply_quality_rules, fit_log_ratios
 from tests.llm.corpora import DOCUMENTS, junk, physical_plan, prose, rows_of, with_clashing_columns, words_of
@@ -37,6 +38,14 @@ def test_measures_of_odd_rows(spark):
     assert not any(name in physical_plan(judged) for name in ("Python", "Arrow", "Pandas", "Exchange"))
 
 
+def test_runs_that_only_share_a_hash_are_not_repeats(spark, monkeypatch):
+    full_hash = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda run: F.shiftleft(full_hash(run), 62))
+    texts = [prose(0, 60), f"{prose(1, 7)} {prose(2, 60)} {prose(1, 7)}"]
+    judged = apply_quality_rules(spark.createDataFrame(enumerate(texts), DOCUMENTS), [0.0])
+    assert rows_of(judged.select("doc_id", "n_repeat_words")) == {(0, 0): 1, (1, 14): 1}
+
+
 def test_the_ratio_is_that_of_two_smoothed_multinomials(spark):
     def grams(text):
         tokens = regex.findall(r"\w+|[^\w\s]+", text)
