@@ -31,7 +31,7 @@ from matchspark.sources.tables import union_all
 from matchspark.sources.workspace import LoopState, broadcast_if_small, scratch_table
 
 # Few teams under way make few scenarios, which are worth merging less often.
-_FIXTURES_PER_MERGE, _FIXTURES_PER_COMMON_MERGE = 2, 4
+_FIXTURES_PER_MERGE, _FIXTURES_PER_COMMON_MERGE = 1, 4
 
 _BRANCHES_PER_TASK = 1_000_000
 
@@ -131,9 +131,14 @@ def _solved(
     # Shorter schedules start later, so that they do not wait at the end with all their branches.
     for unplayed in reversed(range(0, fixtures, stride)):
         due = F.slice(F.reverse("schedule"), unplayed + 1, stride).alias("due")
-        rows = _spread(scenarios.select(*key, "chance"), key, stride).join(schedules.select(*team, due), team)
+        later = F.flatten(F.slice(F.reverse("schedule"), 1, unplayed))
+        awaits_teams = F.exists(later, lambda ending: ending.home_starts | ending.away_starts).alias("awaits_teams")
+        steps = schedules.select(*team, due, awaits_teams)
+        rows = _spread(scenarios.select(*key, "chance"), key, stride).join(steps, team)
         for index in reversed(range(min(fixtures - unplayed, stride))):
             rows = _branched(rows, F.get("due", index), needs, places)
+        # The target only sets a team's first need. Once all have started, scenarios merge across targets.
+        rows = rows.withColumn("target", F.when(F.col("awaits_teams"), F.col("target")))
         merged = rows.groupBy(*(key if unplayed else team)).agg(F.sum("chance").alias("chance"))
         scenarios = state.advance(merged)
     return scenarios
