@@ -47,20 +47,36 @@ class QualityRules:
     min_log_ratio: float = -0.5
 
 
-def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 2**14) -> list[float]:
-    """Each bucket's log of its probability in ``trusted`` over that in ``raw``; both have a column ``text``.
+def fit_log_ratios(trusted: DataFrame | Column, raw: DataFrame, buckets: int = 2**14) -> list[float]:
+    """Each bucket's log of its probability in the trusted text over that in the raw text.
 
     The trusted counts are smoothed towards the raw distribution by one n-gram per bucket, so without
     any trusted text all ratios are 0. Null texts add nothing, and repeated rows count each time.
+
+    Args:
+        trusted: Rows with ``text``, or a condition that holds for the trusted rows of ``raw``. These then
+            count on both sides and are read only once. Where the condition is null, a row is not trusted.
+        raw: Rows with ``text``.
+        buckets: The number of buckets, which is all that is collected.
     """
-    texts = trusted.select("text", F.lit(True).alias("trusted")).union(raw.select("text", F.lit(False)))
+    if isinstance(trusted, Column):
+        texts = raw.select("text", trusted, F.lit(True))
+    else:
+        texts = trusted.select("text", F.lit(True), F.lit(False)).union(raw.select("text", F.lit(False), F.lit(True)))
+    sides, follower = ["is_trusted", "is_raw"], F.get("tokens", F.col("at") + 1)
+    hashes = {"token": F.xxhash64("token"), "follower": F.when(follower.isNotNull(), F.xxhash64(follower))}
     grams = (
-        texts.select("trusted", _tokens(F.col("text")).alias("token"))
-        .select("trusted", F.inline(F.arrays_zip("token", _followers(F.col("token")).alias("follower"))))
-        .select("trusted", F.explode(F.array(*_buckets(F.col("token"), F.col("follower"), buckets))).alias("bucket"))
-        .dropna()
+        texts.toDF("text", *sides)
+        .select(*sides, _tokens(F.col("text")).alias("tokens"))
+        .select("*", F.posexplode_outer("tokens").alias("at", "token"))
+        .where(F.col("token").isNotNull())
+        .withColumns(hashes)
+        .select(*sides, *_buckets(F.col("token"), F.col("follower"), buckets))
+        .toDF(*sides, "single", "pair")
+        .unpivot(sides, ["single", "pair"], "kind", "bucket")
+        .where(F.col("bucket").isNotNull())
     )
-    counted = grams.groupBy("bucket").agg(F.count_if("trusted"), F.count_if(~F.col("trusted")))
+    counted = grams.groupBy("bucket").agg(*map(F.count_if, sides))
     in_trusted, in_raw = [0] * buckets, [0] * buckets
     for bucket, trusted_count, raw_count in counted.collect():
         in_trusted[bucket], in_raw[bucket] = trusted_count, raw_count
@@ -125,13 +141,9 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def _followers(tokens: Column) -> Column:
-    return F.slice(tokens, 2, F.size(tokens))
-
-
 def _buckets(token: Column, follower: Column, buckets: int) -> tuple[Column, Column]:
-    """The bucket of a token, and that of its pair with the next token, if there is one."""
-    return F.pmod(F.hash(token), buckets), F.when(follower.isNotNull(), F.pmod(F.hash(token, follower), buckets))
+    """From their hashes, the bucket of a token and that of its pair with the next token, if there is one."""
+    return F.pmod(token, buckets), F.pmod(F.shiftright(token, 40).bitwiseXOR(F.shiftright(follower, 20)), buckets)
 
 
 def _mean_log_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
@@ -141,11 +153,11 @@ def _mean_log_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
         single, pair = _buckets(token, follower, len(log_ratios))
         return table[single] + F.coalesce(table[pair], F.lit(0.0))
 
-    def mean(tokens: Column) -> Column:
-        grams = F.greatest(2 * F.size(tokens) - 1, F.lit(1))
-        return _total(F.zip_with(tokens, _followers(tokens), log_ratio_at)) / grams
+    def mean(hashes: Column) -> Column:
+        grams = F.greatest(2 * F.size(hashes) - 1, F.lit(1))
+        return _total(F.zip_with(hashes, F.slice(hashes, 2, F.size(hashes)), log_ratio_at)) / grams
 
-    return _using(_tokens(text), mean)
+    return _using(F.transform(_tokens(text), lambda token: F.xxhash64(token)), mean)
 
 
 def _total(numbers: Column) -> Column:

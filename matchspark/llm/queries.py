@@ -67,8 +67,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and verdict, with the documents that are labelled good as the trusted text."""
     docs, labels = corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "labels")
-    trusted = docs.join(lookup_table(labels.where(F.col("quality") == 1).select("doc_id")), "doc_id", "left_semi")
-    return apply_quality_rules(docs, fit_log_ratios(trusted, docs))
+    good = lookup_table(labels.where(F.col("quality") == 1).select("doc_id", F.lit(True).alias("is_good")).distinct())
+    marked = docs.select("doc_id", "text").join(good, "doc_id", "left")
+    return apply_quality_rules(docs, fit_log_ratios(F.col("is_good"), marked))
 
 
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,11 @@ from matchspark.llm.quality_rules import QualityRules, apply_quality_rules, fit_
 from tests.llm.corpora import DOCUMENTS, junk, physical_plan, prose, rows_of, with_clashing_columns, words_of
 
 
-def measured(text):
+def measured(text, width=5):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
-    runs = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+    runs = [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
     counts = Counter(runs)
-    repeated = len({at + step for at, run in enumerate(runs) if counts[run] > 1 for step in range(5)})
+    repeated = len({at + step for at, run in enumerate(runs) if counts[run] > 1 for step in range(width)})
     symbols = sum(map((text or "").count, "#*$%&|<>"))
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -38,6 +38,23 @@ def test_measures_of_odd_rows(spark):
     assert not any(name in physical_plan(judged) for name in ("Python", "Arrow", "Pandas", "Exchange"))
 
 
+@pytest.mark.parametrize("width", [1, 2, 3, 8, 13])
+def test_repeated_runs_of_any_width(spark, width):
+    draw = random.Random(width)
+    texts = [" ".join(draw.choices("abc"[: 2 + at % 2], k=draw.randrange(300))) for at in range(40)]
+    judged = apply_quality_rules(spark.createDataFrame(enumerate(texts), DOCUMENTS), [0.0], QualityRules(1, width))
+    expected = Counter((at, measured(text, width)[-2]) for at, text in enumerate(texts))
+    assert rows_of(judged.select("doc_id", "n_repeat_words")) == expected
+
+
+def test_trusted_rows_may_be_a_table_or_a_condition(spark):
+    rows = [*((seed, prose(seed, 40)) for seed in range(30)), (None, junk(0, 40)), (1, None), (2, ""), (3, "one")]
+    docs, is_trusted = spark.createDataFrame(rows * 2, DOCUMENTS), F.col("doc_id") < 10
+    clashing = with_clashing_columns(docs, "is_trusted", "is_raw", "token", "tokens", "at", "bucket")
+    ratios = fit_log_ratios(is_trusted, clashing, 100)
+    assert ratios == fit_log_ratios(docs.where(is_trusted), docs, 100) and min(ratios) < 0 < max(ratios)
+
+
 def test_runs_that_only_share_a_hash_are_not_repeats(spark, monkeypatch):
     full_hash = F.xxhash64
     monkeypatch.setattr(F, "xxhash64", lambda run: F.shiftleft(full_hash(run), 62))
