@@ -2,7 +2,8 @@
 
 Both fits first sum the matches per team and opponent. Each iteration then joins the teams' current
 values to those sums and aggregates by team, so no step collects the teams or gathers one team's
-matches. The values are stored between iterations, and broadcast while they are small.
+matches. The values are stored between iterations, and broadcast while they are small; beyond that, a
+team with very many opponents is split over several tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from matchspark.errors import InputError
 from matchspark.functions.outcomes import has_goal_counts, is_played
 from matchspark.operators.matches import appearances
-from matchspark.sources.workspace import LoopState, broadcast_if_small, cached
+from matchspark.operators.skew import SkewedTable
+from matchspark.sources.workspace import LoopState, cached
 
 STRENGTH_ITERATIONS = 10
 _STRENGTH_SCHEMA = "team string, n_matches long, attack double, defence double"
@@ -44,11 +46,12 @@ def adjusted_strength(matches: DataFrame, iterations: int = STRENGTH_ITERATIONS)
         if not mean_goals:
             return matches.sparkSession.createDataFrame([], _STRENGTH_SCHEMA)
         facing_defences = meetings.withColumn("opposing", F.lit(1.0))
-        attacks, defences = LoopState(), LoopState()
+        attacks, defences, skewed = LoopState(), LoopState(), SkewedTable(meetings)
         for _ in range(iterations):
             attack = attacks.advance(_rates(facing_defences, "scored", mean_goals, "attack"))
-            defence = defences.advance(_rates(_facing(meetings, attack, "attack"), "conceded", mean_goals, "defence"))
-            facing_defences = _facing(meetings, defence, "defence")
+            facing_attacks = skewed.join(opponent=_as_opponents(attack, "attack"))
+            defence = defences.advance(_rates(facing_attacks, "conceded", mean_goals, "defence"))
+            facing_defences = skewed.join(opponent=_as_opponents(defence, "defence"))
     return attack.join(defence, ["team", "n_matches"])
 
 
@@ -72,12 +75,11 @@ def fitted_elo(matches: DataFrame, tolerance: float = 0.001) -> DataFrame:
         totals = [F.sum("n_matches").alias("n_matches"), (F.sum("earned") + 0.5).alias("earned")]
         start = meetings.groupBy("team").agg(*totals)
         levels = state.advance(start.select("team", _log_odds(earned, at_stake).alias("level")))
-        moves = levels.withColumn("move", F.lit(0.0))
+        moves, skewed = levels.withColumn("move", F.lit(0.0)), SkewedTable(meetings)
         for iteration in count():
             against_opponents = F.sum(F.col("n_matches") * _win_chance(level - F.col("opposing")))
             ratings = state.advance(
-                _facing(meetings, moves, "level")
-                .join(moves, "team")
+                skewed.join(opponent=_as_opponents(moves, "level"), team=moves)
                 .groupBy("team", "level", "move")
                 .agg(*totals, (against_opponents + _win_chance(level)).alias("expected"))
             )
@@ -105,9 +107,8 @@ def _meetings(matches: DataFrame) -> DataFrame:
     )
 
 
-def _facing(meetings: DataFrame, teams: DataFrame, value: str) -> DataFrame:
-    """Add the opponent's stored value as ``opposing``."""
-    return meetings.join(broadcast_if_small(teams.select("team", value)).toDF("opponent", "opposing"), "opponent")
+def _as_opponents(teams: DataFrame, value: str) -> DataFrame:
+    return teams.select("team", value).toDF("opponent", "opposing")
 
 
 def _rates(facing: DataFrame, goals: str, mean_goals: float, name: str) -> DataFrame:
