@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -43,9 +43,14 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
     folder = posixpath.dirname(location)
     unfinished = f"{folder}/_unfinished-{uuid.uuid4().hex}"
     file_system.create_dir(folder)
-    with file_system.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        yield stream
-    file_system.move(unfinished, location)
+    try:
+        with file_system.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+            yield stream
+        file_system.move(unfinished, location)
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(unfinished)
+        raise
 
 
 def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
