@@ -37,6 +37,7 @@ from matchspark.llm.sharing import share
 from matchspark.llm.task_files import create_file, open_file, unused_folder
 from matchspark.llm.token_encoding import TokenEncoder
 from matchspark.llm.words import Runs
+from matchspark.operators.ordered import with_running_totals
 from matchspark.sources import files
 from matchspark.sources.workspace import scratch_table, temporary_tables
 
@@ -152,18 +153,18 @@ def write_token_store(
     gives an empty store.
 
     Args:
-        docs: Rows with ``doc_id`` and ``text``. They are read three times, so they should be stored.
+        docs: Rows with ``doc_id`` and ``text``. They are read twice, so they should be stored.
         path: A new or empty folder that all executors reach.
         encoder: Turns texts into ids.
-        shard_bytes: About how much text goes into a shard. Shards are written as streams, so any size is safe.
+        shard_bytes: How much text goes into a shard, give or take a document. An id with more gets a shard of its
+            own. Shards are written as streams, so any size is safe.
         part_keys: About how many keys go into a part of the index, which one task builds in memory.
     """
     spark, folder = docs.sparkSession, unused_folder(docs.sparkSession, path)
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    count, text_bytes = docs.agg(F.count("*"), sum_or_zero(F.octet_length("text"))).first()
-    shards, parts = max(math.ceil(text_bytes / shard_bytes), 1), max(math.ceil(count / part_keys), 1)
-    last_ids = docs.approxQuantile("doc_id", [shard / shards for shard in range(shards)], 0.1 / shards)[1:]
     with temporary_tables(spark):
+        last_ids, count = _shard_ends(docs, shard_bytes)
+        shards, parts = max(len(last_ids), 1), max(math.ceil(count / part_keys), 1)
         located = scratch_table(_write_shards(_encoded(docs, encoder, last_ids), folder, shards, encoder.id_type))
         located.select("doc_id", "copy").write.parquet(f"{folder}/keys")
         _write_index(located, folder, parts)
@@ -174,7 +175,17 @@ def write_token_store(
     return TokenStore(folder, **manifest)
 
 
-def _encoded(docs: DataFrame, encoder: TokenEncoder, last_ids: Sequence[float]) -> DataFrame:
+def _shard_ends(docs: DataFrame, shard_bytes: int) -> tuple[np.ndarray, int]:
+    """The last id of each shard, by the running total of text, and the number of rows. An end id weighs a byte."""
+    weight = F.count("*") + sum_or_zero(F.octet_length("text"))
+    sizes = scratch_table(docs.groupBy("doc_id").agg(F.count("*").alias("rows"), weight.alias("bytes")))
+    placed = with_running_totals(sizes, [], ["doc_id"], ["bytes"])
+    by_shard = placed.groupBy(F.ceil(F.col("running_bytes") / shard_bytes), F.col("bytes") > shard_bytes)
+    ends = by_shard.agg(F.max("doc_id").alias("last_id"), F.sum("rows").alias("rows")).toArrow()
+    return np.sort(ends["last_id"].to_numpy()), int(ends["rows"].to_numpy().sum())
+
+
+def _encoded(docs: DataFrame, encoder: TokenEncoder, last_ids: np.ndarray) -> DataFrame:
     shared_encoder = share(docs.sparkSession, encoder)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

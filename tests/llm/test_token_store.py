@@ -90,6 +90,15 @@ def test_round_trip_over_many_shards_and_parts(spark, configure, tmp_path, encod
     assert all(reader.get(absent) is None for absent in range(400, 500)) and reader.get(300, 1) is None
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_shards_are_even_when_long_texts_have_neighbouring_large_ids(spark, tmp_path, encoder):
+    rows = [(2**62 + at, "the " * (500 if at < 40 else 5)) for at in range(400)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    tokens = write_token_store(docs, str(tmp_path / "store"), encoder, shard_bytes=20_000).shard_tokens
+    assert sum(tokens) == 40 * 501 + 360 * 6 and len(tokens) == 5 and max(tokens) <= 5000 + 501
+    assert write_token_store(docs.repartition(3), str(tmp_path / "again"), encoder, 20_000).shard_tokens == tokens
+
+
 def test_an_empty_store_is_neither_missing_nor_replaced(spark, tmp_path, encoder):
     path, nothing = str(tmp_path / "store"), spark.createDataFrame([], DOCUMENTS)
     with pytest.raises(InputError, match="No finished token store"):
@@ -105,7 +114,7 @@ def test_a_lost_task_leaves_no_half_file_and_its_repeat_succeeds(tmp_path):
     with pytest.raises(ConnectionError), create_file(target.as_uri()) as stream:
         stream.write(b"ha")
         raise ConnectionError
-    assert not target.exists()
+    assert not list(target.parent.iterdir())
     for _ in range(2):
         with create_file(target.as_uri()) as stream:
             stream.write(b"whole")
