@@ -27,6 +27,7 @@ from matchspark.llm.batches import small_batches
 from matchspark.llm.joins import join_groups
 from matchspark.llm.sharing import share
 from matchspark.llm.words import Runs, Words
+from matchspark.operators.skew import SkewedTable
 from matchspark.sources.workspace import broadcast_if_small, lookup_table, scratch_table
 
 # A sketch has this many values more than a document may lack, so a chance phrase makes no candidate.
@@ -96,8 +97,8 @@ def find_contained_items(docs: DataFrame, items: DataFrame, containment: Contain
     items = scratch_table(items.select("item_id", F.unhex(F.md5("text")).alias("item"), "text").distinct())
     sketches = scratch_table(_item_sketches(items.select("item", "text").distinct(), containment))
     candidates = scratch_table(
-        _screened_hashes(docs, _screen(sketches), containment)
-        .join(broadcast_if_small(sketches.select("hash", "item", "needed")), "hash")
+        SkewedTable(_screened_hashes(docs, _screen(sketches), containment))
+        .join(hash=sketches.select("hash", "item", "needed"))
         .groupBy("doc_id", "item", "needed")
         .count()
         .where(F.col("count") >= F.col("needed"))
@@ -188,7 +189,8 @@ def _bundled(candidates: DataFrame, items: DataFrame) -> DataFrame:
     """Each document's candidate ``items`` in bundles, so that a dump of a whole benchmark is not read per item."""
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("item"))
     return (
-        candidates.join(broadcast_if_small(items), "item")
+        SkewedTable(candidates)
+        .join(item=items)
         .withColumn("bundle", F.floor(place / _BUNDLE_ITEMS))
         .groupBy("doc_id", "bundle")
         .agg(F.collect_list(F.struct("item_id", "text")).alias("items"))

@@ -3,12 +3,14 @@
 import pytest
 
 from matchspark.llm import joins
+from matchspark.operators import skew
 from matchspark.sources import workspace
 
 
 @pytest.fixture
 def nothing_is_small(configure, many_partitions, monkeypatch):
-    """Hardly any table is broadcast, and only two groups count as hot."""
+    """Hardly any table is broadcast, only two groups are joined in place, and a few rows make a key hot."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(workspace, "BROADCAST_LIMIT_BYTES", 150)
     monkeypatch.setattr(joins, "HOT_GROUPS", 2)
+    monkeypatch.setattr(skew, "PART_ROWS", 3)
