@@ -14,6 +14,7 @@ from matchspark.llm.near_duplicates import find_near_duplicates
 from matchspark.llm.quality_classifier import classify_quality
 from matchspark.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from matchspark.llm.secret_scan import PATTERN_KINDS, RANDOM_KIND, find_secrets
+from matchspark.llm.sharding import plan_shards
 from matchspark.llm.token_encoding import TokenEncoder
 from matchspark.llm.token_store import TokenStore, write_token_store
 from matchspark.llm.vocabularies import read_vocabulary
@@ -23,6 +24,7 @@ from matchspark.sources.workspace import lookup_table, new_folder, scratch_table
 
 PRODUCTION_MIXTURE = Mixture(weights=(5, 2, 1), budget=1.5, max_copies=2)
 PRODUCTION_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 1
+PRODUCTION_SHARDS = 40
 
 # The documents carry no URL: their source stands for the host, and their language for its section.
 DOCUMENT_SITE = {"host": "source", "path": "lang"}
@@ -113,5 +115,15 @@ def warc_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select(*described, "refers_to")
 
 
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and slot, when shards are balanced by bytes and equal texts stay together.
+
+    Such shards are cut anew when one is added, so no document has a ``grown_shard``.
+    """
+    plan = plan_shards(corpus_table(spark, data_dir, "documents"), PRODUCTION_SHARDS)
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return plan.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
 def _listed(spans: Column, *fields: str) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields))), ",")
