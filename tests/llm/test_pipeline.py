@@ -67,7 +67,7 @@ def test_rows_pass_through_unchanged(stage_results):
         assert result.dtypes == documents.dtypes and set(rows_of(result)) <= set(rows_of(documents))
 
 
-def test_a_run_equals_its_stages_and_leaves_only_its_result(spark, data_dir, stage_results, tmp_path, count_work_tables):
+def test_a_run_equals_its_stages_and_leaves_one_table(spark, data_dir, stage_results, tmp_path, count_work_tables):
     result = corpus_pipeline.run(spark, data_dir, str(tmp_path / "store"))
     assert count_work_tables() == 1
     assert rows_of(result) == rows_of(stage_results[-1])
