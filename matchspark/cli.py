@@ -15,7 +15,7 @@ from matchspark.jobs import features, forecasting, goal_models, ingest, reports,
 from matchspark.plans.catalog import run_query
 from matchspark.session import build_session
 from matchspark.sources.workspace import temporary_tables
-from matchspark.streaming import forecasts, ratings, results
+from matchspark.streaming import forecasts, ratings, results, standings
 from matchspark.streaming.feeds import RunningJob
 
 COMMANDS: Mapping[str, Callable] = {
@@ -27,10 +27,16 @@ COMMANDS: Mapping[str, Callable] = {
     "export-results": ingest.export_results,
     "check-inputs": ingest.check_inputs,
     "features": features.build_feature_table,
+    "create-store": features.create_feature_store,
+    "update-store": features.update_feature_store,
+    "export-store": features.export_store_table,
     "refresh-features": features.refresh_feature_table,
     "apply-rankings": features.apply_ranking_files,
     "train": training.train_production_model,
     "train-unweighted": training.train_unweighted_model,
+    "train-candidate": training.train_candidate,
+    "retrain": forecasting.update_and_retrain,
+    "drift": reports.write_drift_report,
     "inspect-model": training.inspect_saved_model,
     "calibration": reports.write_calibration_report,
     "evaluate": training.evaluate_holdout,
@@ -49,7 +55,7 @@ COMMANDS: Mapping[str, Callable] = {
     "report": reports.write_scoring_report,
     "stream-updates": results.track_result_updates,
     "stream-form": results.track_team_form,
-    "stream-standings": results.track_group_standings,
+    "stream-standings": standings.track_group_standings,
     "stream-elo": ratings.track_latest_elo,
     "stream-ratings": ratings.rate_matches,
     "stream-metrics": forecasts.monitor_forecasters,

@@ -2,36 +2,53 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchspark.errors import InputError
-from matchspark.jobs.ingest import quarantine_elo, read_lines, rejected_lines
+from matchspark.jobs.feature_store import FeatureStore
+from matchspark.jobs.ingest import quarantine_elo, read_lines
 from matchspark.jobs.inputs import RatingInputs, read_results
-from matchspark.operators.feature_refresh import feature_changes, rebuild_affected_features, row_digests
 from matchspark.operators.features import STANDARD, FeatureSpec, build_features
 from matchspark.operators.matches import MATCH_ORDER
-from matchspark.operators.ranking_releases import (
-    RELEASE_KEY,
-    as_added_releases,
-    as_old_releases,
-    reranked_features,
-    sides_taking,
-)
-from matchspark.operators.raw_lines import parse_ranking_lines
-from matchspark.operators.updates import UNCHANGED
 from matchspark.session import run_together
 from matchspark.sources.csv_files import write_csv
-from matchspark.sources.keyed_table import KeyedTable
-from matchspark.sources.schemas import RANKING_LINES, RESULT_UPDATES
+from matchspark.sources.schemas import ELO_RATINGS, RANKING_LINES, RESULT_UPDATES
 from matchspark.sources.tables import read_table, write_table
-from matchspark.sources.workspace import materialize, scratch_table
+from matchspark.sources.workspace import materialize
 
 OUTPUT_FORMATS = ("csv", "parquet")
 
 
+@dataclass(frozen=True)
+class Deliveries:
+    """Where the new data for a feature store is. At least one path is needed.
+
+    Attributes:
+        updates_path: Changes to results.
+        ranking_files_path: Ranking files as CSV, or a Parquet table of their numbered lines.
+        elo_path: Elo rows. Within a team's day, ``rating_id`` places them among the stored ones, or replaces one.
+    """
+
+    updates_path: str | None = None
+    ranking_files_path: str | None = None
+    elo_path: str | None = None
+
+    def __post_init__(self) -> None:
+        if not (self.updates_path or self.ranking_files_path or self.elo_path):
+            raise InputError("Name result updates, ranking files or Elo rows to take in.")
+
+    def read(self, spark: SparkSession) -> tuple[DataFrame | None, ...]:
+        """The updates, the ranking lines and the Elo rows, as far as they are given."""
+        return (
+            read_table(spark, self.updates_path, RESULT_UPDATES) if self.updates_path else None,
+            read_lines(spark, self.ranking_files_path, RANKING_LINES) if self.ranking_files_path else None,
+            read_table(spark, self.elo_path, ELO_RATINGS) if self.elo_path else None,
+        )
+
+
 def build_feature_table(
     spark: SparkSession,
     results_path: str,
@@ -63,6 +80,24 @@ def build_feature_table(
     return run_together(build, partial(quarantine_elo, ratings.elo, quarantine_path))[0]
 
 
+def create_feature_store(
+    spark: SparkSession, results_path: str, rating_inputs: RatingInputs, store_path: str, spec: FeatureSpec = STANDARD
+) -> DataFrame:
+    """Store the results, the ratings and their feature table, and return that. A store that exists stays as it is."""
+    return _store_of(spark, results_path, rating_inputs, store_path, spec).read()
+
+
+def update_feature_store(spark: SparkSession, store_path: str, deliveries: Deliveries) -> DataFrame:
+    """Take result updates, new ranking files or new Elo rows into a store, and return its feature table.
+
+    Deliveries may come in any order, together or apart, and again. What is unreadable in them goes to the store's
+    quarantines. Readers see all tables as they were before the run or as they are after it.
+    """
+    store = FeatureStore(spark, store_path)
+    store.update(*deliveries.read(spark))
+    return store.read()
+
+
 def refresh_feature_table(
     spark: SparkSession,
     results_path: str,
@@ -71,24 +106,15 @@ def refresh_feature_table(
     table_path: str,
     spec: FeatureSpec = STANDARD,
 ) -> DataFrame:
-    """Bring a stored feature table up to date with the log of all changes made to the results.
+    """Take result updates into a feature store, and return its table with what happened to each row.
 
-    The table is first built from the unchanged results if there is none. Only matches that a change
-    can reach are rebuilt, and only rows that differ are written; ``state`` tells how a row differs
-    from that first table, in however many runs the changes were applied.
+    The store is first created from the inputs if there is none. ``state`` tells how a row differs from
+    that first table, in however many runs the changes were applied.
     """
-    matches, ratings = read_results(spark, results_path), rating_inputs.read(spark)
     updates = read_table(spark, updates_path, RESULT_UPDATES)
-    table = KeyedTable(spark, table_path, ["match_id"])
-    if not table.exists():
-        table.upsert(build_features(matches, ratings, spec).withColumn("state", F.lit(UNCHANGED)))
-    originals = KeyedTable(spark, f"{table_path}/originals", ["match_id"])
-    if not originals.exists():
-        originals.upsert(row_digests(table.read().drop("state")))
-    rebuilt = materialize(rebuild_affected_features(matches, updates, ratings, spec))
-    gone = updates.select("match_id").distinct().join(rebuilt, "match_id", "left_anti")
-    table.upsert(feature_changes(table.read(), rebuilt, originals.read()), deleted_keys=gone)
-    return table.read()
+    store = _store_of(spark, results_path, rating_inputs, table_path, spec)
+    store.update(updates)
+    return store.features_with_state()
 
 
 def apply_ranking_files(
@@ -99,22 +125,22 @@ def apply_ranking_files(
     table_path: str,
     spec: FeatureSpec = STANDARD,
 ) -> DataFrame:
-    """Add newly published ranking files to a stored feature table, and return the sides that take their rows.
+    """Take newly published ranking files into a feature store, and return the sides that take their rows.
 
-    The table is first built from the inputs if there is none. Its subfolders ``rankings`` and ``quarantine``
-    keep the ranking history and the unreadable lines. Files may come together, one by one or again.
+    The store is first created from the inputs if there is none. Files may come together, one by one or again.
     """
-    matches, ratings = read_results(spark, results_path), rating_inputs.read(spark)
-    lines = materialize(parse_ranking_lines(read_lines(spark, lines_path, RANKING_LINES)))
-    table = KeyedTable(spark, table_path, ["match_id"])
-    history = KeyedTable(spark, f"{table_path}/rankings", RELEASE_KEY)
-    if not table.exists():
-        table.upsert(build_features(matches, ratings, spec))
-    if not history.exists():
-        history.upsert(as_old_releases(ratings.rankings))
-    KeyedTable(spark, f"{table_path}/quarantine", ["file_name", "line_no"]).upsert(rejected_lines(lines))
-    added = as_added_releases(lines)
-    history.upsert(added)
-    sides = scratch_table(sides_taking(added, history.read(), matches, ratings.aliases, spec))
-    table.upsert(reranked_features(table.read(), sides))
-    return sides
+    lines = read_lines(spark, lines_path, RANKING_LINES)
+    return _store_of(spark, results_path, rating_inputs, table_path, spec).update(ranking_lines=lines)
+
+
+def export_store_table(spark: SparkSession, store_path: str, name: str, output_path: str) -> DataFrame:
+    """Write one table of a feature store, such as ``match_features`` or ``ranking_quarantine``, as headed CSV."""
+    table = FeatureStore(spark, store_path).read(name)
+    write_csv(table, output_path)
+    return table
+
+
+def _store_of(
+    spark: SparkSession, results_path: str, rating_inputs: RatingInputs, path: str, spec: FeatureSpec
+) -> FeatureStore:
+    return FeatureStore.create(path, read_results(spark, results_path), rating_inputs.read(spark), spec)

@@ -13,10 +13,11 @@ from matchspark.errors import InputError
 from matchspark.functions.outcomes import is_played
 from matchspark.functions.probabilities import draw_margin_outcome
 from matchspark.functions.text import percent_text
+from matchspark.jobs.features import Deliveries, update_feature_store
 from matchspark.jobs.inputs import read_aliases, read_features
-from matchspark.models.boosted_model import BoostedModel
+from matchspark.jobs.training import save_production_model
 from matchspark.models.boosting import PRODUCTION, BoostingSettings, fit_outcome_model
-from matchspark.models.candidates import SMALL_LEAVES
+from matchspark.models.candidates import SMALL_LEAVES, Scorer, load_model
 from matchspark.operators.aliases import TeamAliases
 from matchspark.operators.forecasts import outcome_sheet
 from matchspark.operators.groups import Groups
@@ -40,7 +41,7 @@ from matchspark.sources.workspace import lookup_table, materialize
 class PairingForecaster:
     """A saved model and every team's latest metrics, ready to answer batch or streaming requests."""
 
-    model: BoostedModel
+    model: Scorer
     snapshots: DataFrame
     aliases: TeamAliases
 
@@ -49,13 +50,14 @@ class PairingForecaster:
         cls, spark: SparkSession, model_path: str, features_path: str, aliases_path: str | None = None
     ) -> PairingForecaster:
         """Load the model and the feature table; raises ``InputError`` if either is missing."""
-        model = BoostedModel.load(spark, model_path)
+        model = load_model(spark, model_path)
         snapshots = lookup_table(latest_snapshots(read_table(spark, features_path, MATCH_FEATURES)))
-        return cls(model, snapshots, read_aliases(spark, aliases_path))
+        return cls(model, snapshots, read_aliases(spark, aliases_path, features_path))
 
-    def forecast(self, pairings: DataFrame) -> DataFrame:
+    def forecast(self, pairings: DataFrame, with_features: bool = False) -> DataFrame:
         """The neutral-venue forecast of every pairing, whose names may be as typed."""
-        return neutral_forecasts(self.aliases.resolve(pairings, *PAIRING_TEAMS), self.snapshots, self.model.score)
+        resolved = self.aliases.resolve(pairings, *PAIRING_TEAMS)
+        return neutral_forecasts(resolved, self.snapshots, self.model.score, with_features)
 
 
 def pairing_sheet(forecasts: DataFrame) -> DataFrame:
@@ -73,10 +75,38 @@ def answer_pairings(
 ) -> DataFrame:
     """Forecast the requested pairings without refitting; write their ``outcomes`` and the ``unknown`` ones."""
     forecaster = PairingForecaster.load(spark, model_path, features_path, aliases_path)
-    forecasts = write_table(forecaster.forecast(read_table(spark, pairings_path, PAIRINGS)), f"{report_dir}/forecasts")
-    unknown = forecasts.where(~F.col("known")).select("pair_id", *PAIRING_TEAMS)
-    write_reports(report_dir, outcomes=pairing_sheet(forecasts), unknown=unknown)
-    return forecasts
+    return _published(forecaster.forecast(read_table(spark, pairings_path, PAIRINGS)), report_dir)
+
+
+def update_and_retrain(
+    spark: SparkSession,
+    store_path: str,
+    deliveries: Deliveries,
+    model_path: str,
+    pairings_path: str,
+    report_dir: str,
+    cutoff: date = TRAINING_CUTOFF,
+    settings: BoostingSettings = PRODUCTION,
+) -> DataFrame:
+    """Take new results and ratings into a feature store, retrain the production model, and answer the pairings.
+
+    Training and forecasting read the stored features. Each answer comes with the features behind it, with ``team_a``
+    at home, and with the model's ``n_train`` rows. After a stop at any point, the same call completes the cycle.
+    """
+    pairings = read_table(spark, pairings_path, PAIRINGS)
+    update_feature_store(spark, store_path, deliveries)
+    save_production_model(spark, store_path, model_path, cutoff, settings)
+    forecaster = PairingForecaster.load(spark, model_path, store_path)
+    n_train = F.lit(forecaster.model.training_rows).cast("long").alias("n_train")
+    columns = ["pair_id", *PAIRING_TEAMS, "known", n_train, *FEATURES, *NEUTRAL_PROBABILITIES]
+    return _published(forecaster.forecast(pairings, with_features=True).select(columns), report_dir)
+
+
+def _published(forecasts: DataFrame, report_dir: str) -> DataFrame:
+    stored = write_table(forecasts, f"{report_dir}/forecasts")
+    unknown = stored.where(~F.col("known")).select("pair_id", *PAIRING_TEAMS)
+    write_reports(report_dir, outcomes=pairing_sheet(stored), unknown=unknown)
+    return stored
 
 
 def predict_pairing(
@@ -94,7 +124,8 @@ def list_requested_matches(
     spark: SparkSession, features_path: str, pairings_path: str, output_path: str, aliases_path: str | None = None
 ) -> DataFrame:
     """Write the match history behind the forecasts: every match of every requested team, from its own side."""
-    pairings = read_aliases(spark, aliases_path).resolve(read_table(spark, pairings_path, PAIRINGS), *PAIRING_TEAMS)
+    aliases = read_aliases(spark, aliases_path, features_path)
+    pairings = aliases.resolve(read_table(spark, pairings_path, PAIRINGS), *PAIRING_TEAMS)
     return write_table(requested_matches(pairings, read_table(spark, features_path, MATCH_FEATURES)), output_path)
 
 
@@ -136,7 +167,8 @@ def forecast_groups(
 
     An unweighted model fitted before ``cutoff`` forecasts all fixtures, whether played or not.
     """
-    groups = Groups.from_draw(read_table(spark, groups_path, TEAM_GROUPS), read_aliases(spark, aliases_path))
+    aliases = read_aliases(spark, aliases_path, features_path)
+    groups = Groups.from_draw(read_table(spark, groups_path, TEAM_GROUPS), aliases)
     features = read_features(spark, features_path, *TEAM_COLUMNS)
     model = fit_outcome_model(in_period(usable_rows(features), end=cutoff), settings)
     tournament = in_period(features, start)

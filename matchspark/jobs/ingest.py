@@ -33,6 +33,7 @@ from matchspark.sources.schemas import (
     TEAM_RANKINGS,
     TableSchema,
 )
+from matchspark.sources.table_set import TableSet
 from matchspark.sources.tables import holds_csv, read_stacked, read_table, write_table
 from matchspark.sources.workspace import materialize
 
@@ -107,8 +108,8 @@ def check_inputs(spark: SparkSession, results_path: str, rating_inputs: RatingIn
 
 
 def list_superseded_files(spark: SparkSession, table_path: str, output_path: str) -> DataFrame:
-    """Write the folders of a stored table that no reader needs any more, for a retention job to delete."""
-    paths = spark.createDataFrame(KeyedTable(spark, table_path, []).superseded_paths(), "string").toDF("path")
+    """Write the folders of a store that no reader needs any more, for a retention job to delete."""
+    paths = spark.createDataFrame(TableSet(spark, table_path).superseded_paths(), "string").toDF("path")
     write_csv(paths, output_path)
     return paths
 

@@ -11,12 +11,15 @@ from matchspark.conventions import MODEL_COLUMNS
 from matchspark.operators.aliases import TeamAliases
 from matchspark.operators.ratings import RatingHistory
 from matchspark.sources.schemas import ELO_RATINGS, MATCH_FEATURES, MATCH_RESULTS, TEAM_ALIASES, TEAM_RANKINGS
+from matchspark.sources.table_set import TableSet
 from matchspark.sources.tables import holds_csv, read_stacked, read_table
 from matchspark.sources.workspace import materialize
 
 
-def read_aliases(spark: SparkSession, path: str | None) -> TeamAliases:
-    """The name maps of an alias table or, without one, the built-in maps for national teams."""
+def read_aliases(spark: SparkSession, path: str | None, beside: str | None = None) -> TeamAliases:
+    """The name maps of an alias table, or those of the input ``beside`` if that is a store, or the built-in ones."""
+    if not path and beside and TableSet(spark, beside).exists():
+        path = beside
     return TeamAliases.from_table(read_table(spark, path, TEAM_ALIASES)) if path else TeamAliases()
 
 
@@ -24,7 +27,7 @@ def read_features(spark: SparkSession, path: str, *extra: str) -> DataFrame:
     """The columns of a feature table that models need, plus ``extra``, in a form cheap to read often."""
     columns = (*MODEL_COLUMNS, *extra)
     features = read_table(spark, path, MATCH_FEATURES.requiring(*columns)).select(*columns)
-    return materialize(features) if holds_csv(spark, path) else features
+    return materialize(features) if holds_csv(spark, path) or TableSet(spark, path).exists() else features
 
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:

@@ -1,18 +1,20 @@
-"""The jobs behind the descriptive report and the calibration report."""
+"""The jobs behind the descriptive report and the reports on calibration and drift."""
 
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchspark.conventions import PROBABILITIES
+from matchspark.conventions import HOLDOUT_CUTOFF, PROBABILITIES
 from matchspark.evaluation.calibration import calibration
+from matchspark.evaluation.drift import drift_by_year
 from matchspark.functions.probabilities import has_probabilities
-from matchspark.jobs.inputs import read_aliases, read_results
+from matchspark.jobs.inputs import read_aliases, read_features, read_results
 from matchspark.operators.forecasts import distinct_forecasts, with_results
-from matchspark.operators.matches import resolved_matches
+from matchspark.operators.matches import in_period, resolved_matches
 from matchspark.operators.reports import (
     ESTABLISHED_MATCHES,
     best_attacks_and_defences,
@@ -20,6 +22,7 @@ from matchspark.operators.reports import (
     form_grid,
     scoring_rates,
 )
+from matchspark.operators.training import usable_rows
 from matchspark.sources.csv_files import write_csv, write_reports
 from matchspark.sources.schemas import FORECAST_LOG, INT
 from matchspark.sources.tables import read_table
@@ -35,7 +38,7 @@ def write_scoring_report(
 ) -> DataFrame:
     """Write the four tables of the descriptive report and return the teams' scoring rates."""
     matches = read_results(spark, results_path)
-    rates = scoring_rates(resolved_matches(matches, read_aliases(spark, aliases_path)), min_matches)
+    rates = scoring_rates(resolved_matches(matches, read_aliases(spark, aliases_path, results_path)), min_matches)
     write_reports(
         report_dir,
         team_scoring=rates.orderBy("team"),
@@ -63,3 +66,16 @@ def write_calibration_report(
     report = materialize(calibration(settled, ["model"], bins))
     write_csv(report.orderBy("model", "outcome", "bin"), report_path)
     return report
+
+
+def write_drift_report(
+    spark: SparkSession, features_path: str, report_path: str, cutoff: date = HOLDOUT_CUTOFF
+) -> DataFrame:
+    """Write how far each feature has moved, year by year from the cutoff, from the training matches before it.
+
+    Rising shares of missing values point to a stale input, and rising distances to a model that needs retraining.
+    """
+    features = read_features(spark, features_path)
+    report = materialize(drift_by_year(in_period(usable_rows(features), end=cutoff), in_period(features, cutoff)))
+    write_csv(report.orderBy("year", "feature"), report_path)
+    return report

@@ -17,6 +17,7 @@ from matchspark.conventions import (
     TOURNAMENT_START,
     TRAINING_CUTOFF,
 )
+from matchspark.errors import InputError
 from matchspark.evaluation import classification, roc
 from matchspark.evaluation.importance import loss_without_features
 from matchspark.functions.outcomes import is_played
@@ -30,7 +31,7 @@ from matchspark.functions.probabilities import (
 from matchspark.jobs.inputs import read_features
 from matchspark.models.boosted_model import BoostedModel
 from matchspark.models.boosting import PRODUCTION, BoostingSettings, fit_outcome_model
-from matchspark.models.candidates import Scorer, fit_candidates
+from matchspark.models.candidates import Scorer, fit_candidate, fit_candidates, load_model
 from matchspark.operators.matches import in_period
 from matchspark.operators.training import balanced_weights, class_sizes, class_weight, temporal_split, usable_rows
 from matchspark.session import run_together
@@ -99,6 +100,24 @@ def train_unweighted_model(
     return predict(BoostedModel.load(spark, model_path), train, "match_id", "result")
 
 
+def train_candidate(
+    spark: SparkSession,
+    features_path: str,
+    model_path: str,
+    candidate: str,
+    cutoff: date = TRAINING_CUTOFF,
+    end: date | None = None,
+    settings: BoostingSettings = PRODUCTION,
+) -> DataFrame:
+    """Fit and save one of the compared classifiers, read it back, and return its forecasts from the cutoff to ``end``.
+
+    ``candidate`` is a name from the leaderboard. Every job that forecasts from a saved model takes the result.
+    """
+    train, later = temporal_split(usable_rows(read_features(spark, features_path)), cutoff, end)
+    fit_candidate(candidate, train, settings).save(spark, model_path)
+    return predict(load_model(spark, model_path), later, "match_id", "result")
+
+
 def inspect_saved_model(
     spark: SparkSession, model_path: str, features_path: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
@@ -157,16 +176,18 @@ def compare_models(
     cutoff: date = COMPARISON_CUTOFF,
     end: date = TOURNAMENT_START,
     settings: BoostingSettings = PRODUCTION,
+    winner_path: str | None = None,
 ) -> DataFrame:
     """Fit all candidates on the same rows and rank them by accuracy on the same later matches.
 
     The reports cover each model's likeliest class (rule ``predicted``) and the narrow draw rule
     (``margin_12``). ``majority_accuracy`` is what always naming the commonest class would reach.
+    The leading model, of whatever kind, is saved to ``winner_path`` if that is given.
     """
     train, test = temporal_split(usable_rows(read_features(spark, features_path)), cutoff, end)
+    models = fit_candidates(train, settings)
     scored = union_all(
-        predict(model, test, "match_id", "result").withColumn("model", F.lit(name))
-        for name, model in fit_candidates(train, settings).items()
+        predict(model, test, "match_id", "result").withColumn("model", F.lit(name)) for name, model in models.items()
     )
     decided = scored.withColumn("margin_12", draw_margin_outcome(NARROW_DRAW_MARGIN))
     predictions = write_table(decided, f"{report_dir}/predictions")
@@ -185,6 +206,10 @@ def compare_models(
     )
     decisions = classification.by_rule(predictions, ["model"], ["predicted", "margin_12"])
     write_reports(report_dir, leaderboard=leaderboard, **classification_reports(decisions, ["model", "rule"]))
+    if winner_path:
+        if (winner := leaderboard.where(F.col("position") == 1).first()) is None:
+            raise InputError(f"No complete match lies between {cutoff} and {end}, so no model can win.")
+        models[winner.model].save(spark, winner_path)
     return leaderboard
 
 

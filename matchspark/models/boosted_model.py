@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from matchspark.errors import InputError
 from matchspark.models.losses import RESPONSES
+from matchspark.models.storage import read_description, write_description
 from matchspark.models.trees import Split, Tree, add_trees, to_bins
-from matchspark.sources import files
 
 
 @dataclass(frozen=True)
@@ -70,22 +70,25 @@ class BoostedModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model, with its feature order, as a folder of JSON in place of any earlier one."""
-        saved = spark.range(1, numPartitions=1).select(F.lit(json.dumps(vars(self))).alias("value"))
-        saved.write.mode("overwrite").text(files.replaceable(spark, path))
+        write_description(spark, path, vars(self))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedModel:
         """Read a saved model.
 
         Raises:
-            InputError: If there is none at the path.
+            InputError: If there is none at the path, or it is of another kind.
         """
-        saved = spark.read.text(path).first() if files.exists(spark, path) else None
-        if saved is None:
-            raise InputError(f"No model found at {path}. Train one first.")
-        fields = json.loads(saved.value)
+        fields = read_description(spark, path)
+        if "stages" not in fields:
+            raise InputError(f"The model at {path} is not made of boosted trees.")
+        return cls.described_by(fields)
+
+    @classmethod
+    def described_by(cls, fields: Mapping[str, Any]) -> BoostedModel:
+        """The model that was saved with this description."""
         stages = [
             [Tree(tuple(split and Split(*split) for split in splits), tuple(values)) for splits, values in stage]
-            for stage in fields.pop("stages")
+            for stage in fields["stages"]
         ]
-        return cls(stages=stages, **fields)
+        return cls(**{**fields, "stages": stages})

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
@@ -71,6 +72,18 @@ class TeamAliases:
             raise InputError(f"The {conflicts[0].stage} aliases give {conflicts[0].name} more than one replacement.")
         return cls(maps)
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The rows that :meth:`from_table` takes these maps from."""
+
+        def rows(entries: Mapping[str, str] | DataFrame) -> DataFrame:
+            if isinstance(entries, DataFrame):
+                return entries.select("name", "replacement")
+            return spark.range(1, numPartitions=1).select(F.explode(_as_map(entries)).alias("name", "replacement"))
+
+        stages = (RANKING_STAGE, ELO_STAGE)
+        tables = (rows(self._stages.get(stage, {})).withColumn("stage", F.lit(stage)) for stage in stages)
+        return reduce(DataFrame.union, tables)
+
     def apply(self, frame: DataFrame, stage: str, source: str, target: str) -> DataFrame:
         """Set ``target`` to the stage's replacement for the clean name in ``source``, if it has one."""
         entries, name = self._stages.get(stage, {}), F.col(source)
@@ -80,14 +93,18 @@ class TeamAliases:
             return joined.withColumn(target, F.coalesce("_replacement", name)).drop("_name", "_replacement")
         if not entries:
             return frame.withColumn(target, name)
-        replacements = F.from_json(F.lit(json.dumps(entries)), MapType(StringType(), StringType()))
-        return frame.withColumn(target, F.coalesce(F.try_element_at(replacements, name), name))
+        return frame.withColumn(target, F.coalesce(F.try_element_at(_as_map(entries), name), name))
 
     def with_lookup_names(self, frame: DataFrame, clean_name: str) -> DataFrame:
         """Add ``ranking_name`` and ``final_name`` for a column of clean names."""
         ranked = self.apply(frame, RANKING_STAGE, clean_name, "ranking_name")
         return self.apply(ranked, ELO_STAGE, "ranking_name", "final_name")
 
+    def lookup_names(self, teams: DataFrame) -> DataFrame:
+        """The names, as ``team``, under which the rankings or the Elo history know each clean ``team``."""
+        names = self.with_lookup_names(teams.select("team"), "team")
+        return names.select(F.explode(F.array("ranking_name", "final_name")).alias("team")).distinct()
+
     def finalize(self, frame: DataFrame, *columns: str) -> DataFrame:
         """Replace clean names by final names."""
         for column in columns:
@@ -118,3 +135,7 @@ def team_name_map(matches: DataFrame, aliases: TeamAliases) -> DataFrame:
     return aliases.with_lookup_names(spellings, "clean_name").select(
         "raw_name", "clean_name", "ranking_name", "final_name", "appearances", merged.alias("merged")
     )
+
+
+def _as_map(entries: Mapping[str, str]) -> Column:
+    return F.from_json(F.lit(json.dumps(entries)), MapType(StringType(), StringType()))

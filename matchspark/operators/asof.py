@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchspark.sources.workspace import lookup_table
+
 
 class Direction(Enum):
     """Which day of a history answers a lookup."""
@@ -78,6 +80,17 @@ def asof_join(rows: DataFrame, *histories: History, on: str, direction: Directio
     return timeline
 
 
+def within_reach(rows: DataFrame, history: DataFrame, added: DataFrame, by: str, on: str) -> DataFrame:
+    """The rows whose lookup of their ``date`` may find one of the rows that were ``added`` to a history.
+
+    Those cannot be found from the key's last day before them, nor from any earlier day.
+    """
+    firsts = lookup_table(added.groupBy(by).agg(F.min(on).alias("_first")))
+    last_before = F.max(F.when(F.col(on) < F.col("_first"), F.col(on))).alias("_since")
+    reach = lookup_table(history.select(by, on).join(firsts, by).groupBy(by).agg(last_before))
+    return rows.join(reach, by).where("_since IS NULL OR date > _since").drop("_since")
+
+
 def _daily_entries(history: History, on: str) -> DataFrame:
     """The ``first`` and the ``last`` values of each key and day, as one column."""
     values = [name for name in history.rows.columns if name not in (*history.by, history.on, history.sequence)]

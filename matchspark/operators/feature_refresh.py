@@ -1,65 +1,87 @@
-"""Bringing a feature table up to date by rebuilding only the rows that result updates can reach."""
+"""Bringing a feature table up to date by rebuilding only the rows that a change can reach."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchspark.errors import InputError
 from matchspark.functions.outcomes import is_played
 from matchspark.functions.text import column_named
+from matchspark.operators.asof import within_reach
 from matchspark.operators.features import FeatureSpec, assemble_features, team_day_metrics
 from matchspark.operators.matches import TEAM_COLUMNS, clean_text, in_period, team_days, with_sides
 from matchspark.operators.ratings import RatingHistory
-from matchspark.operators.updates import INSERTED, UNCHANGED, UPDATED, apply_updates, winning_updates
+from matchspark.operators.skew import HotKeys
+from matchspark.operators.updates import INSERTED, UNCHANGED, UPDATED
 from matchspark.sources.workspace import lookup_table, materialize, scratch_table
 
+_DAY = ["team", "date"]
 
-def rebuild_affected_features(
-    matches: DataFrame, updates: DataFrame, ratings: RatingHistory, spec: FeatureSpec
-) -> DataFrame:
-    """Fresh feature rows for the updated matches and for the later matches whose form they reach.
 
-    Only the history and the ratings of the teams involved are shuffled.
+def reached_by_updates(matches: DataFrame, winners: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The ``match_id`` of the updated matches and of the later ones whose form they reach; some of them repeatedly.
+
+    ``matches`` are raw and not yet updated, and ``winners`` is a stored table of at most one update per match.
     """
     if spec.legacy_form:
         raise InputError("Legacy form mixes teams, so any change calls for a full rebuild.")
-    merged = apply_updates(matches, scratch_table(winning_updates(updates)))
-    sides = with_sides(clean_text(in_period(merged, spec.era_start)))
-    reached = sides.join(scratch_table(_affected_team_days(matches, updates, spec)), ["team", "date"], "left_semi")
-    affected_ids = scratch_table(reached.select("match_id").union(updates.select("match_id")))
-    affected = materialize(merged.join(affected_ids, "match_id", "left_semi"))
+    sides, days = _modern_sides(matches, spec), lookup_table(_affected_team_days(matches, winners, spec))
+    reached = HotKeys.of(sides, _DAY).join(sides, days, _DAY, "left_semi", spread_by=["match_id"])
+    return reached.select("match_id").union(winners.select("match_id"))
+
+
+def reached_by_elo(matches: DataFrame, added: DataFrame, ratings: RatingHistory, spec: FeatureSpec) -> DataFrame:
+    """The ``match_id`` of the raw matches that may take one of the ``added`` rows of an Elo history."""
+    sides = ratings.aliases.finalize(_modern_sides(matches, spec), "team")
+    return within_reach(sides, ratings.elo, added, "team", "elo_date").select("match_id")
+
+
+def rebuilt_features(
+    matches: DataFrame, ids: DataFrame, ratings_of: Callable[[DataFrame], RatingHistory], spec: FeatureSpec
+) -> DataFrame:
+    """Fresh feature rows for the raw matches with these ids. Only the history of their teams is shuffled.
+
+    ``ratings_of`` gives ratings that cover each clean ``team`` of a table.
+    """
+    affected = scratch_table(matches.join(lookup_table(ids), "match_id", "left_semi"))
     days = scratch_table(team_days(clean_text(affected)))
-    metrics = team_day_metrics(merged, ratings.for_teams(days), spec, lookup_table(days.select("team").distinct()))
-    return assemble_features(affected, metrics.join(days, ["team", "date"], "left_semi"), ratings.aliases, spec)
+    teams = lookup_table(days.select("team").distinct())
+    ratings = ratings_of(teams)
+    metrics = team_day_metrics(matches, ratings, spec, teams)
+    return assemble_features(affected, metrics.join(days, _DAY, "left_semi"), ratings.aliases, spec)
 
 
 def row_digests(features: DataFrame) -> DataFrame:
-    """Each ``match_id`` with a digest of its row, by which a later version can be told from it."""
-    return features.select("match_id", _digest(features).alias("_original"))
+    """Each ``match_id`` with a ``digest`` of its row, by which a later version can be told from it."""
+    return features.select("match_id", _digest(features).alias("digest"))
 
 
-def feature_changes(stored: DataFrame, rebuilt: DataFrame, originals: DataFrame) -> DataFrame:
-    """The rebuilt rows that differ from the stored ones.
+def differing_rows(fresh: DataFrame, digests: DataFrame) -> DataFrame:
+    """The fresh rows that are not among those with these :func:`row_digests`."""
+    known = digests.withColumnRenamed("digest", "_digest")
+    return fresh.withColumn("_digest", _digest(fresh)).join(known, known.columns, "left_anti").drop("_digest")
 
-    Their ``state`` compares them with ``originals``, the :func:`row_digests` of the table before any update.
-    """
-    row, ids = F.struct(*map(column_named, rebuilt.columns)), scratch_table(rebuilt.select("match_id"))
-    state = F.when(F.col("_original").isNull(), INSERTED).when(F.col("_original") == _digest(rebuilt), UNCHANGED)
-    counterparts = stored.join(ids, "match_id", "left_semi").select("match_id", row.alias("_now"))
-    return (
-        rebuilt.join(counterparts, "match_id", "left")
-        .where(~F.col("_now").eqNullSafe(row))
-        .join(originals.join(ids, "match_id", "left_semi"), "match_id", "left")
-        .withColumn("state", state.otherwise(UPDATED))
-        .drop("_now", "_original")
-    )
+
+def with_state(features: DataFrame, originals: DataFrame) -> DataFrame:
+    """Add each row's ``state``, given the first ``digest`` of all that were ever touched; null if they were absent."""
+    original = F.col("_original")
+    is_as_before = original.isNull() | (original.digest == _digest(features))
+    state = F.when(is_as_before, UNCHANGED).when(original.digest.isNull(), INSERTED).otherwise(UPDATED)
+    known = originals.select("match_id", F.struct("digest").alias("_original"))
+    return features.join(known, "match_id", "left").withColumn("state", state).drop("_original")
 
 
 def _digest(features: DataFrame) -> Column:
     return F.unhex(F.md5(F.to_json(F.struct(*map(column_named, sorted(features.columns))))))
 
 
+def _modern_sides(matches: DataFrame, spec: FeatureSpec) -> DataFrame:
+    return with_sides(clean_text(in_period(matches, spec.era_start)))
+
+
 def _affected_team_days(matches: DataFrame, updates: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The team days that any version of an updated match falls on, and the days its form can reach.
 

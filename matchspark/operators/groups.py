@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,35 +36,17 @@ class Groups:
         largest = members.groupBy("group_name").count().agg(F.max("count")).first()[0]
         return cls(members, largest or 0)
 
-    def with_any_of(self, teams: DataFrame) -> Groups:
-        """Only the groups that hold at least one ``team`` of these rows."""
-        touched = self.members.join(teams, "team", "left_semi")
-        return replace(self, members=lookup_table(self.members.join(touched, "group_name", "left_semi")))
-
     def fixtures(self, matches: DataFrame) -> DataFrame:
-        """Each group's fixtures among the tournament's matches: the latest meeting of every two members.
+        """Each group's fixtures among the tournament's matches: the latest meeting of every two members."""
+        return self._in_order(self._by_group(_latest_meetings(self._between_members(matches))))
 
-        A meeting's groups are searched from whichever team is in fewer, so a team that has many
-        meetings and many groups does not multiply the two. Matches of other teams are never shuffled.
-        """
-        home, away = map(F.col, TEAM_COLUMNS)
-        pair = {"_first": F.least(home, away), "_second": F.greatest(home, away)}
-        meetings = matches.select("match_id", *FIXTURE_COLUMNS).where(home != away).withColumns(pair)
-        for team in TEAM_COLUMNS:
-            meetings = meetings.join(self.members.select(F.col("team").alias(team)), team, "left_semi")
-        meetings = first_rows(meetings, list(pair), [F.desc(name) for name in MATCH_ORDER])
-        memberships = self.members.groupBy("team").count()
-        for team in TEAM_COLUMNS:
-            meetings = meetings.join(memberships.toDF(team, f"_{team}_groups"), team)
-        start_at_home = F.col("_home_team_groups") <= F.col("_away_team_groups")
-        fixtures = (
-            meetings.withColumn("team", F.when(start_at_home, home).otherwise(away))
-            .join(self.members, "team")
-            .withColumn("team", F.when(start_at_home, away).otherwise(home))
-            .join(self.members, ["group_name", "team"], "left_semi")
-        )
-        numbered = self._numbered(fixtures, MATCH_ORDER, "fixture_no")
-        return numbered.select("group_name", "match_id", "fixture_no", *FIXTURE_COLUMNS)
+    def meetings(self, matches: DataFrame) -> DataFrame:
+        """Every match of two members, once for each ``group_name`` that holds both."""
+        return self._by_group(self._between_members(matches))
+
+    def fixtures_among(self, meetings: DataFrame) -> DataFrame:
+        """The :meth:`fixtures` of the groups whose :meth:`meetings` these are."""
+        return self._in_order(_latest_meetings(meetings, "group_name"))
 
     def standings(self, fixtures: DataFrame) -> DataFrame:
         """Every member's points from its played fixtures, and its position in the group.
@@ -92,7 +74,38 @@ class Groups:
         qualified = F.col("position") <= QUALIFYING_PLACES
         return table.select("group_name", "team", *counts, "tie_order", "position", qualified.alias("qualified"))
 
+    def _between_members(self, matches: DataFrame) -> DataFrame:
+        """Drop the matches of other teams before anything is shuffled."""
+        meetings = matches.select("match_id", *FIXTURE_COLUMNS).where("home_team != away_team")
+        for team in TEAM_COLUMNS:
+            meetings = meetings.join(self.members.select(F.col("team").alias(team)), team, "left_semi")
+        return meetings
+
+    def _by_group(self, meetings: DataFrame) -> DataFrame:
+        """Search from whichever team is in fewer groups, so that many meetings and many groups do not multiply."""
+        home, away = map(F.col, TEAM_COLUMNS)
+        memberships = self.members.groupBy("team").count()
+        for team in TEAM_COLUMNS:
+            meetings = meetings.join(memberships.toDF(team, f"_{team}_groups"), team)
+        start_at_home = F.col("_home_team_groups") <= F.col("_away_team_groups")
+        return (
+            meetings.withColumn("team", F.when(start_at_home, home).otherwise(away))
+            .join(self.members, "team")
+            .withColumn("team", F.when(start_at_home, away).otherwise(home))
+            .join(self.members, ["group_name", "team"], "left_semi")
+            .select("group_name", "match_id", *FIXTURE_COLUMNS)
+        )
+
+    def _in_order(self, fixtures: DataFrame) -> DataFrame:
+        numbered = self._numbered(fixtures, MATCH_ORDER, "fixture_no")
+        return numbered.select("group_name", "match_id", "fixture_no", *FIXTURE_COLUMNS)
+
     def _numbered(self, rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
         if self.largest <= _MAX_MEMBERS_PER_TASK:
             return rows.withColumn(name, F.row_number().over(Window.partitionBy("group_name").orderBy(*order)))
         return with_row_number(rows, ["group_name"], order, name).withColumn(name, F.col(name).cast("int"))
+
+
+def _latest_meetings(meetings: DataFrame, *within: str) -> DataFrame:
+    pair = {"_first": F.least(*TEAM_COLUMNS), "_second": F.greatest(*TEAM_COLUMNS)}
+    return first_rows(meetings.withColumns(pair), [*within, *pair], [F.desc(name) for name in MATCH_ORDER])

@@ -17,6 +17,7 @@ from matchspark.conventions import AWAY, ERA_START, HOME
 from matchspark.functions.outcomes import is_played, match_outcome, match_points, tournament_weight
 from matchspark.functions.text import column_named, strip_whitespace
 from matchspark.operators.aliases import TeamAliases
+from matchspark.operators.skew import HotKeys
 
 TEAM_COLUMNS = ("home_team", "away_team")
 
@@ -102,14 +103,16 @@ def attach_to_sides(matches: DataFrame, daily: DataFrame) -> DataFrame:
     """Join values that are unique per ``team`` and ``date`` as ``<name>_local`` and ``<name>_away``.
 
     ``daily`` has more rows than the matches, though Spark's estimate says fewer, so it is never
-    broadcast. It is shuffled once for both joins, and the date spreads a hot team over all tasks.
+    broadcast. It is shuffled once for both joins. The date spreads a hot team over all tasks, and
+    a day that is still too busy for one is cut into parts.
     """
-    values = [name for name in daily.columns if name not in ("team", "date")]
+    values, key = [name for name in daily.columns if name not in ("team", "date")], ["_team", "_date"]
     daily = daily.select("team", "date", *values).hint("merge")
+    busy_days = HotKeys.of(matches, *([team, "date"] for team in TEAM_COLUMNS))
     for team, suffix in zip(TEAM_COLUMNS, ("local", "away")):
-        side = daily.toDF("_team", "_date", *(f"{name}_{suffix}" for name in values))
-        same_team_and_day = (F.col(team) == F.col("_team")) & (F.col("date") == F.col("_date"))
-        matches = matches.join(side, same_team_and_day, "left").drop("_team", "_date")
+        side = daily.toDF(*key, *(f"{name}_{suffix}" for name in values))
+        asking = matches.withColumns({"_team": F.col(team), "_date": F.col("date")})
+        matches = busy_days.join(asking, side, key, "left", spread_by=["match_id"]).drop(*key)
     return matches
 
 

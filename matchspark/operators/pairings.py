@@ -16,6 +16,7 @@ from matchspark.operators.aliases import TeamAliases
 from matchspark.operators.form import FORM_METRICS
 from matchspark.operators.matches import TEAM_COLUMNS, appearances, from_side, with_sides
 from matchspark.operators.ordered import first_rows
+from matchspark.operators.skew import HotKeys
 from matchspark.sources.workspace import lookup_table
 
 PAIRING_TEAMS = ("team_a", "team_b")
@@ -58,12 +59,15 @@ def matchup_features(pairings: DataFrame, snapshots: DataFrame) -> DataFrame:
     return _with_snapshots(pairings, snapshots).where("known").select("pair_id", F.inline(F.array(*stagings)))
 
 
-def neutral_forecasts(pairings: DataFrame, snapshots: DataFrame, score: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def neutral_forecasts(
+    pairings: DataFrame, snapshots: DataFrame, score: Callable[[DataFrame], DataFrame], with_features: bool = False
+) -> DataFrame:
     """Forecast every pairing, cancelling home advantage by averaging over both orientations.
 
     ``score`` adds the three outcome probabilities to rows of features. Both orientations are scored
     within the pairing's row, so nothing is regrouped and ``pairings`` may be a stream. A pairing
-    with an unknown team stays, with ``known`` false and no probabilities.
+    with an unknown team stays, with ``known`` false and no probabilities. ``with_features`` adds
+    the features as they are with ``team_a`` at home.
     """
     rows = _with_snapshots(pairings, snapshots)
     staged = []
@@ -78,6 +82,8 @@ def neutral_forecasts(pairings: DataFrame, snapshots: DataFrame, score: Callable
     )
     total = sums[0] + (sums[1] + sums[2])
     values = {name: F.col(name) for name in staged} | {name: p / total for name, p in zip(NEUTRAL_PROBABILITIES, sums)}
+    if with_features:
+        values = _features("a", "b") | values
     answers = (F.when(F.col("known"), value).alias(name) for name, value in values.items())
     return rows.select("pair_id", *PAIRING_TEAMS, "known", *answers)
 
@@ -121,7 +127,8 @@ def head_to_head(pairings: DataFrame, matches: DataFrame) -> DataFrame:
 
     outcomes = [of_team("wins", "a"), "draws", of_team("wins", "b")]
     figures = ["meetings", *outcomes, of_team("goals", "a"), of_team("goals", "b")]
-    answered = asked.join(records, ["first", "second"], "left")
+    pair = ["first", "second"]
+    answered = HotKeys.of(asked, pair).join(asked, records, pair, "left", spread_by=["pair_id"])
     return answered.select("pair_id", *PAIRING_TEAMS, *figures, "last_meeting").fillna(0)
 
 
@@ -131,9 +138,10 @@ def _own_metrics() -> list[Column]:
 
 def _with_snapshots(pairings: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add each team's metrics as the structs ``_a`` and ``_b``, and whether both are ``known``."""
+    hot_teams = HotKeys.of(pairings, *([team] for team in PAIRING_TEAMS))
     for letter in "ab":
         side = snapshots.select(F.col("team").alias(f"team_{letter}"), F.struct(*SNAPSHOT_METRICS).alias(f"_{letter}"))
-        pairings = pairings.join(side, f"team_{letter}", "left")
+        pairings = hot_teams.join(pairings, side, [f"team_{letter}"], "left", spread_by=["pair_id"])
     return pairings.withColumn("known", F.col("_a").isNotNull() & F.col("_b").isNotNull())
 
 

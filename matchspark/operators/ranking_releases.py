@@ -1,4 +1,9 @@
-"""What newly published rankings change in a feature table, matches that were played before them included."""
+"""What newly published rankings change in a history and in a feature table, earlier matches included.
+
+A *delivery* is a file as it was once handed over, known by its ``file_name`` and a checksum of its ``content``. Sources
+publish release after release under one name, so a new delivery adds to those before it. Only where it lists a team and
+day again does it correct them, and their rows of that team and day are retracted.
+"""
 
 from __future__ import annotations
 
@@ -7,45 +12,67 @@ from pyspark.sql import functions as F
 
 from matchspark.conventions import AWAY, HOME
 from matchspark.operators.aliases import RANKING_STAGE, TeamAliases
-from matchspark.operators.asof import History, asof_join
+from matchspark.operators.asof import History, asof_join, within_reach
 from matchspark.operators.features import FeatureSpec
 from matchspark.operators.matches import clean_text, in_period, with_differences, with_sides
 from matchspark.operators.ratings import clean_rankings
 from matchspark.operators.raw_lines import OK
-from matchspark.sources.workspace import lookup_table
+from matchspark.operators.skew import HotKeys
+from matchspark.sources.workspace import lookup_table, scratch_table
+
+DELIVERY_KEY = ("file_name", "content")
 
 # Identifies a row of the stored history, and orders the rows of a day: added ones come after all old ones.
-RELEASE_KEY = ("is_added", "file_name", "line_no")
+RELEASE_KEY = ("is_added", "file_name", "line_no", "content")
 
 _RELEASE_COLUMNS = (*RELEASE_KEY, "team", "rank_date", "total_points", "rank")
 _VALUES = {"total_points": "fifa_points", "rank": "ranking"}
 
 
+def deliveries_of(lines: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``content`` of each file among numbered lines, however they are partitioned."""
+    checksum = F.sum(F.xxhash64("line_no", "line").cast("decimal(38)"))
+    return lines.groupBy("file_name").agg(F.concat_ws(":", F.count("*"), checksum).alias("content"))
+
+
 def as_old_releases(rankings: DataFrame) -> DataFrame:
     """Clean rankings as the first rows of a stored history."""
-    key = dict(zip(RELEASE_KEY, [F.lit(False), F.lit(""), F.col("ranking_id")]))
+    key = dict(zip(RELEASE_KEY, [F.lit(False), F.lit(""), F.col("ranking_id"), F.lit("")]))
     return rankings.withColumns(key).select(*_RELEASE_COLUMNS)
 
 
 def as_added_releases(parsed_lines: DataFrame) -> DataFrame:
-    """The readable lines of new files as rows of a stored history."""
+    """The readable lines of deliveries as rows of a stored history."""
     readable = clean_rankings(parsed_lines.where(F.col("status") == OK))
     return readable.withColumn("is_added", F.lit(True)).select(*_RELEASE_COLUMNS)
 
 
+def as_rankings(history: DataFrame) -> DataFrame:
+    """A stored history as the clean rankings that lookups take."""
+    return history.withColumn("ranking_id", F.struct(*RELEASE_KEY)).drop(*RELEASE_KEY)
+
+
+def corrected_by(added: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows of a history that new deliveries replace: those of the same file name, team and day."""
+    listing = F.struct("file_name", "team", "rank_date").alias("_listing")
+    listed = lookup_table(added.select(listing).distinct())
+    return history.where("is_added").select("*", listing).join(listed, "_listing", "left_semi").drop("_listing")
+
+
 def sides_taking(
     added: DataFrame, history: DataFrame, matches: DataFrame, aliases: TeamAliases, spec: FeatureSpec
 ) -> DataFrame:
     """The sides of raw matches whose ranking in ``history`` is one of its ``added`` rows.
 
-    Each comes with that row and, as ``old_`` columns, with what it had before any row was added. Only the
-    matches and the rankings of the teams in ``added`` are shuffled.
+    Each comes with that row and, as ``old_`` columns, with what it had before any row was added. Only the rankings of
+    the teams in ``added`` are shuffled, and only their matches since the release before.
     """
-    by = ["ranking_name"]
-    teams = lookup_table(added.select(F.col("team").alias("ranking_name")).distinct())
-    releases = history.withColumnsRenamed({"team": "ranking_name", **_VALUES}).join(teams, by, "left_semi")
+    by, names = ["ranking_name"], {"team": "ranking_name", **_VALUES}
+    added = added.withColumnsRenamed(names)
+    releases = history.withColumnsRenamed(names).join(lookup_table(added.select(by).distinct()), by, "left_semi")
     sides = with_sides(clean_text(in_period(matches, spec.era_start))).select("match_id", "side", "date", "team")
-    sides = aliases.apply(sides, RANKING_STAGE, "team", "ranking_name").join(teams, by, "left_semi")
+    sides = aliases.apply(sides, RANKING_STAGE, "team", *by)
+    sides = scratch_table(within_reach(sides, releases, added, *by, "rank_date"))
     old_names = {name: f"old_{name}" for name in ("rank_date", *_VALUES.values())}
     old = releases.where(~F.col("is_added")).select(*by, "line_no", *old_names).withColumnsRenamed(old_names)
     found = asof_join(
@@ -55,8 +82,8 @@ def sides_taking(
         on="date",
         direction=spec.direction,
     )
-    taken = found.where("is_added").join(added, list(RELEASE_KEY), "left_semi")
-    return aliases.finalize(sides.join(taken, [*by, "date"]), "team").select(
+    taken, day = found.where("is_added").join(added, list(RELEASE_KEY), "left_semi"), [*by, "date"]
+    return aliases.finalize(HotKeys.of(sides, day).join(sides, taken, day, "inner", ["match_id"]), "team").select(
         "match_id", "side", "date", "team", "file_name", "line_no", *old_names, *old_names.values()
     )
 
@@ -65,7 +92,7 @@ def reranked_features(features: DataFrame, sides: DataFrame) -> DataFrame:
     """The feature rows of the matches in :func:`sides_taking`, with the new values and their differences."""
     suffixes = {HOME: "local", AWAY: "away"}
     of_side = (F.when(F.col("side") == side, F.struct(*_VALUES.values())) for side in suffixes)
-    by_match = sides.groupBy("match_id").agg(F.array(*map(F.max, of_side)).alias("_sides"))
+    by_match = lookup_table(sides.groupBy("match_id").agg(F.array(*map(F.max, of_side)).alias("_sides")))
     values = {
         f"{name}_{suffix}": F.nvl2(F.col("_sides")[side], F.col("_sides")[side][name], F.col(f"{name}_{suffix}"))
         for side, suffix in suffixes.items()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -13,8 +12,6 @@ from matchspark.functions.numbers import finite_or_null
 from matchspark.functions.text import strip_whitespace
 from matchspark.operators.aliases import ELO_STAGE, TeamAliases
 from matchspark.operators.asof import Direction, History, asof_join
-from matchspark.sources.indexed_table import IndexedTable
-from matchspark.sources.workspace import lookup_table
 
 RATING_METRICS = ("fifa_points", "ranking", "elo", "change")
 COMPARED_RATINGS = ("elo", "ranking", "fifa_points")
@@ -98,28 +95,11 @@ class RatingHistory:
         """Clean both tables as they were delivered."""
         return cls(clean_rankings(rankings), clean_elo(elo), aliases)
 
-    def lookup_names(self, days: DataFrame) -> DataFrame:
-        """The names, as ``team``, under which the two histories know these clean teams."""
-        names = self.aliases.with_lookup_names(days.select("team"), "team")
-        return names.select(F.explode(F.array(*_LOOKUP_NAMES)).alias("team")).distinct()
-
-    def for_teams(self, days: DataFrame) -> RatingHistory:
-        """Only the history of these clean teams, so that a small lookup does not shuffle all of it."""
-        wanted = lookup_table(self.lookup_names(days))
-        rankings, elo = (history.join(wanted, "team", "left_semi") for history in (self.rankings, self.elo))
+    def reduced(self) -> RatingHistory:
+        """Only the rows that a lookup can find, so that the calendar bounds a team's history."""
+        rankings, elo = _ends_of_days(self.rankings, *_RANKING_COLUMNS), _ends_of_days(self.elo, *_ELO_COLUMNS)
         return replace(self, rankings=rankings, elo=elo)
 
-    def indexed(self) -> Callable[[DataFrame], RatingHistory]:
-        """Store the history by team, and return a :meth:`for_teams` that reads only those teams' files."""
-        rankings = IndexedTable(_ends_of_days(self.rankings, *_RANKING_COLUMNS), "team")
-        elo = IndexedTable(_ends_of_days(self.elo, *_ELO_COLUMNS), "team")
-
-        def for_teams(days: DataFrame) -> RatingHistory:
-            wanted = lookup_table(self.lookup_names(days))
-            return replace(self, rankings=rankings.rows_of(wanted), elo=elo.rows_of(wanted))
-
-        return for_teams
-
     def look_up(self, days: DataFrame, direction: Direction = Direction.NEAREST) -> DataFrame:
         """Add the ranking and Elo columns, and both lookup names, to a few rows per clean ``team`` and ``date``.
 

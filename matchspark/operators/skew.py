@@ -1,34 +1,95 @@
-"""Joins in which one key may hold any share of the rows, and the other side may be too large to broadcast."""
+"""Joins in which one key may hold any share of the rows, and the other side may be too large to broadcast.
+
+The rows of a hot key are salted into parts, and that key's rows of the other side are sent to every part.
+"""
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchspark.sources.workspace import fits_broadcast, lookup_table, scratch_table
+from matchspark.sources.workspace import fits_broadcast, scratch_table
 
-# A key with more rows than this is cut into parts. The parts grow if more keys than so many could be hot.
+# A key with more rows than this is cut into parts. Beyond so many of the largest, no key has a share that matters.
 PART_ROWS = 1_000_000
-_MAX_HOT_KEYS = 100_000
+_MAX_HOT_KEYS = 10_000
+
+# Keys are measured on a sample that holds about this many rows of a full part. It decides the plan, never a result.
+_SAMPLED_PER_PART = 200
+
+_SALT = "_salt"
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of the keys that are too large for one task, by the number of parts that they are cut into."""
+
+    hashes: Mapping[int, Sequence[int]] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: Sequence[str]) -> HotKeys:
+        """Measure one key, or several of the same types, in one scan. Keys with nulls count like any other.
+
+        A stream cannot be measured, and has no hot keys.
+        """
+        if rows.isStreaming:
+            return cls()
+        share = min(1.0, _SAMPLED_PER_PART / PART_ROWS)
+        key_hashes = F.array(*(F.xxhash64(*key) for key in keys))
+        sampled = rows.sample(share, seed=0).select(F.explode(key_hashes).alias("key"))
+        sized = sampled.groupBy("key").agg((F.count("*") / share / PART_ROWS).alias("parts")).where("parts > 1")
+        hashes = defaultdict(list)
+        for key_hash, parts in sized.orderBy(F.desc("parts")).limit(_MAX_HOT_KEYS).collect():
+            hashes[2 ** math.ceil(math.log2(parts))].append(key_hash)
+        return cls(hashes)
+
+    def join(
+        self, rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
+    ) -> DataFrame:
+        """The same rows as ``rows.join(table, on, how)``, in a plan that is the same too if no key is hot.
+
+        Args:
+            rows: The side that was measured.
+            table: The other side, which may repeat a key.
+            on: The key.
+            how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+            spread_by: Columns in which the rows of one key mostly differ. They decide a row's part, so a task
+                that is run again sends its rows to the same places.
+        """
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"A {how} join would repeat the unmatched rows of a hot key.")
+        if not self.hashes:
+            return rows.join(table, list(on), how)
+        parts = self._parts(on)
+        salted = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), parts))
+        copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
+        return salted.join(copied, [*on, _SALT], how).drop(_SALT)
 
-_PARTS, _SALT = "_parts", "_salt"
+    def _parts(self, key: Sequence[str]) -> Column:
+        key_hash = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
+        listed = {parts: ", ".join(map(str, hashes)) for parts, hashes in self.hashes.items()}
+        cases = " ".join(f"WHEN {key_hash} IN ({hashes}) THEN {parts}" for parts, hashes in listed.items())
+        return F.expr(f"CASE {cases} ELSE 1 END")
 
 
 class SkewedTable:
-    """The large side of inner joins. Its hot keys are measured when first needed, and only once."""
+    """The large side of repeated inner joins. Its hot keys are measured when first needed, and only once."""
 
     def __init__(self, rows: DataFrame):
         """Take rows that mostly differ from each other, since equal rows go to the same part."""
         self._rows = rows
-        self._hot_keys: dict[str, DataFrame] = {}
+        self._hot_keys: dict[str, HotKeys] = {}
 
     def join(self, **tables: DataFrame) -> DataFrame:
         """Join stored tables, each on the column that it is passed as. They may repeat a key.
 
-        A table is broadcast if its measured size allows. Otherwise the rows of each hot key are salted into
-        parts, and that key's rows of the table are sent to every part.
+        A table is broadcast if its measured size allows, and otherwise joined around the hot keys.
         """
         is_small = {key: fits_broadcast(table) for key, table in tables.items()}
         rows = self._rows if all(is_small.values()) else self._stored
@@ -42,10 +103,5 @@ class SkewedTable:
 
     def _salted_join(self, rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
         if key not in self._hot_keys:
-            part_rows = max(PART_ROWS, self._stored.count() / _MAX_HOT_KEYS)
-            sized = self._stored.groupBy(key).agg(F.ceil(F.count("*") / part_rows).alias(_PARTS))
-            self._hot_keys[key] = lookup_table(sized.where(F.col(_PARTS) > 1))
-        hot, parts = self._hot_keys[key], F.coalesce(_PARTS, F.lit(1))
-        salted = rows.join(hot, key, "left").withColumn(_SALT, F.pmod(F.xxhash64(*self._rows.columns), parts))
-        copies = table.join(hot, key, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
-        return salted.drop(_PARTS).join(copies.drop(_PARTS), [key, _SALT]).drop(_SALT)
+            self._hot_keys[key] = HotKeys.of(self._stored, [key])
+        return self._hot_keys[key].join(rows, table, [key], "inner", spread_by=self._rows.columns)

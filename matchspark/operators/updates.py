@@ -5,17 +5,21 @@ An update holds the whole new row of a match. Updates may be repeated and arrive
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchspark.functions.text import column_named
 from matchspark.operators.ordered import first_rows
+from matchspark.sources.schemas import RESULT_UPDATES
 
 KEPT, INSERTED, UPDATED, UNCHANGED = "kept", "inserted", "updated", "unchanged"
 
 # Of two updates to one match, the greater in this order wins.
 UPDATE_ORDER = ("changed_at", "update_id")
 
+# What must be kept of a match's last update, be it a withdrawal, to turn away older ones.
+STAMP = ("match_id", *UPDATE_ORDER)
+
 
 def as_versions(matches: DataFrame) -> DataFrame:
     """Matches as a store holds them: with their ``origin`` and the update that last set them."""
@@ -51,10 +55,26 @@ def newer_versions(versions: DataFrame, updates: DataFrame) -> DataFrame:
     return _shaped_like(changed, versions)
 
 
+def no_stamps(spark: SparkSession) -> DataFrame:
+    """The stamps of matches that have never been updated: an empty table."""
+    return spark.createDataFrame([], RESULT_UPDATES.struct).select(*STAMP).limit(0)
+
+
+def unseen_updates(updates: DataFrame, stamps: DataFrame) -> DataFrame:
+    """The :func:`winning_updates` that are newer than their match's stamp, if it has one."""
+    seen = stamps.select("match_id", F.struct(*UPDATE_ORDER).alias("_seen"))
+    is_newer = F.col("_seen").isNull() | (F.struct(*UPDATE_ORDER) > F.col("_seen"))
+    return winning_updates(updates).join(seen, "match_id", "left").where(is_newer).drop("_seen")
+
+
+def replacements(winners: DataFrame, matches: DataFrame) -> DataFrame:
+    """The rows that :func:`winning_updates` put into a table of matches."""
+    return _shaped_like(winners.where(~F.col("withdrawn")), matches)
+
+
 def apply_updates(matches: DataFrame, winners: DataFrame) -> DataFrame:
     """The matches after :func:`winning_updates` have replaced, added or withdrawn them."""
-    replacements = _shaped_like(winners.where(~F.col("withdrawn")), matches)
-    return matches.join(winners, "match_id", "left_anti").unionByName(replacements)
+    return replacements(winners, matches).unionByName(matches.join(winners, "match_id", "left_anti"))
 
 
 def _shaped_like(frame: DataFrame, model: DataFrame) -> DataFrame:

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchspark.conventions import ERA_START
-from matchspark.jobs.features import apply_ranking_files, build_feature_table, refresh_feature_table
+from matchspark.jobs.features import (
+    Deliveries,
+    apply_ranking_files,
+    build_feature_table,
+    refresh_feature_table,
+    update_feature_store,
+)
 from matchspark.operators import matches
 from matchspark.operators.aliases import RANKING_STAGE, team_name_map
 from matchspark.operators.features import LEAK_FREE, LONG_FORM, STANDARD, FeatureSpec
@@ -52,6 +58,13 @@ def apply_ranking_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_ranking_files(spark, *inputs, new_folder(spark, "reranked-features"))
 
 
+def maintain_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table of a store that took the new ranking files in one run and the result updates in another."""
+    store = folder.new_store(spark, data_dir)
+    update_feature_store(spark, store, Deliveries(ranking_files_path=table_path(data_dir, RANKING_LINES)))
+    return update_feature_store(spark, store, Deliveries(updates_path=table_path(data_dir, RESULT_UPDATES)))
+
+
 def label_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match with clean text, its outcome and the weight of its tournament."""
     return matches.label_matches(folder.results(spark, data_dir))

@@ -83,13 +83,13 @@ def _lookups(results: str, history: str, name, leak_free: bool) -> str:
     """
 
 
-def _rankings(results: str, leak_free: bool = False) -> str:
+def _rankings(results: str, leak_free: bool = False, history: str = _RANKINGS) -> str:
     return f"""
     SELECT match_id, date, home_team, away_team,
         home.day AS rank_date_local, home.fifa_points AS fifa_points_local, home.ranking AS ranking_local,
         away.day AS rank_date_away, away.fifa_points AS fifa_points_away, away.ranking AS ranking_away,
         home.ranking - away.ranking AS diff_ranking, home.fifa_points - away.fifa_points AS diff_fifa_points
-    FROM ({_lookups(results, _RANKINGS, ranking_name, leak_free)})
+    FROM ({_lookups(results, history, ranking_name, leak_free)})
     """
 
 
@@ -103,7 +103,9 @@ def _elo(results: str, leak_free: bool = False) -> str:
     """
 
 
-def _features(results: str = "match_results", length: int = 3, leak_free: bool = False) -> str:
+def _features(
+    results: str = "match_results", length: int = 3, leak_free: bool = False, rankings: str = _RANKINGS
+) -> str:
     counted = PLAYED if leak_free else "true"
     return f"""
     SELECT match_id, m.date, elo.home_team, elo.away_team, home_score, away_score, tournament, venue, neutral,
@@ -113,7 +115,7 @@ def _features(results: str = "match_results", length: int = 3, leak_free: bool =
         elo_local, change_local, elo_away, change_away, diff_elo, diff_ranking, diff_fifa_points
     FROM ({_labelled(results)}) m
     JOIN ({_form(results, length, counted)}) form USING (match_id)
-    JOIN ({_rankings(results, leak_free)}) ranking USING (match_id)
+    JOIN ({_rankings(results, leak_free, rankings)}) ranking USING (match_id)
     JOIN ({_elo(results, leak_free)}) elo USING (match_id)
     """
 
@@ -139,16 +141,21 @@ FROM after
 
 _RANKINGS_WITH_RELEASES = f"""
 SELECT team, day, row_number() OVER (ORDER BY file_name NULLS FIRST, line_no) AS id,
-    struct_pack(day, file_name, line_no, total_points, rank) AS entry
+    struct_pack(day, file_name, line_no, fifa_points, ranking) AS entry
 FROM (
-    SELECT country_full AS team, rank_date AS day, file_name, line_no, total_points, rank
+    SELECT country_full AS team, rank_date AS day, file_name, line_no, {finite("total_points")} AS fifa_points,
+        rank AS ranking
     FROM ({PARSED_RANKING_LINES})
     WHERE status = 'ok'
     UNION ALL
-    SELECT team, day, NULL, id, NULL, NULL FROM ({_RANKINGS})
+    SELECT team, day, NULL, id, entry.fifa_points, entry.ranking FROM ({_RANKINGS})
 )
 """
 
+UPDATED_AND_RERANKED_FEATURES = f"""
+WITH updated_results AS ({UPDATED_RESULTS}) {_features("updated_results", rankings=_RANKINGS_WITH_RELEASES)}
+"""
+
 RERANKED_SIDES = f"""
 WITH sides AS (
     SELECT match_id, unnest([0, 1]) AS side, m.date, unnest([m.home_team, m.away_team]) AS name,
@@ -158,7 +165,7 @@ WITH sides AS (
     JOIN ({_lookups("match_results", _RANKINGS, ranking_name, False)}) before USING (match_id)
 )
 SELECT match_id, side, date, {final_name("name")} AS team, taken.file_name, taken.line_no, taken.day AS rank_date,
-    {finite("taken.total_points")} AS fifa_points, taken.rank AS ranking,
+    taken.fifa_points, taken.ranking,
     held.day AS old_rank_date, held.fifa_points AS old_fifa_points, held.ranking AS old_ranking
 FROM sides
 WHERE taken.file_name IS NOT NULL

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from matchspark.conventions import MODEL_COLUMNS
+from matchspark.jobs.features import create_feature_store
 from matchspark.jobs.inputs import RatingInputs, read_aliases, read_results
 from matchspark.jobs.training import save_production_model
 from matchspark.operators.aliases import TeamAliases
@@ -68,6 +69,13 @@ def stored_features(
     return path
 
 
+def new_store(spark: SparkSession, data_dir: str) -> str:
+    """Create a feature store from the results and ratings as they were first delivered, and return its path."""
+    path = new_folder(spark, "feature-store")
+    create_feature_store(spark, results_path(data_dir), rating_inputs(data_dir), path)
+    return path
+
+
 def production_model(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     """Store the whole feature table and train the production model on it; returns the two paths."""
     model_path, features_path = new_folder(spark, "model"), stored_features(spark, data_dir, columns=["*"])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +9,18 @@ from pyspark.sql import functions as F
 
 from matchspark.conventions import COMPARISON_CUTOFF, MODEL_COLUMNS, TOURNAMENT_START
 from matchspark.jobs import forecasting, goal_models, training
+from matchspark.jobs.features import Deliveries
 from matchspark.jobs.inputs import read_features
 from matchspark.models.boosted_model import BoostedModel
 from matchspark.models.boosting import fit_outcome_model
-from matchspark.models.candidates import SMALL_LEAVES, Scorer, fit_logistic, fit_random_forest
+from matchspark.models.candidates import SMALL_LEAVES
 from matchspark.operators.features import LEAK_FREE, LONG_FORM, STANDARD
 from matchspark.operators.matches import TEAM_COLUMNS
 from matchspark.operators.pairings import NEUTRAL_PROBABILITIES, PAIRING_TEAMS
 from matchspark.operators.training import temporal_split, usable_rows
-from matchspark.plans.folder import aliases_path, production_model, stored_features
+from matchspark.plans.folder import aliases_path, new_store, production_model, stored_features
 from matchspark.session import run_together
-from matchspark.sources.schemas import PAIRINGS, TEAM_GROUPS
+from matchspark.sources.schemas import PAIRINGS, RANKING_LINES, RESULT_UPDATES, TEAM_GROUPS
 from matchspark.sources.tables import table_path
 from matchspark.sources.workspace import new_folder
 
@@ -46,13 +46,13 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_forest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The random forest candidate's forecast of every held-out match."""
-    return _candidate_outcomes(spark, data_dir, fit_random_forest)
+    """The saved random forest candidate's forecast of every held-out match."""
+    return _candidate_outcomes(spark, data_dir, "random_forest")
 
 
 def logistic_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logistic regression candidate's forecast of every held-out match."""
-    return _candidate_outcomes(spark, data_dir, fit_logistic)
+    """The saved logistic regression candidate's forecast of every held-out match."""
+    return _candidate_outcomes(spark, data_dir, "logistic")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +100,13 @@ def forecast_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _answered_pairings(spark, data_dir, *production_model(spark, data_dir))
 
 
+def retrain_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every requested pairing as forecast by a production model that was retrained on the updated store."""
+    deliveries = Deliveries(table_path(data_dir, RESULT_UPDATES), table_path(data_dir, RANKING_LINES))
+    store, model_path, pairings = new_store(spark, data_dir), new_folder(spark, "model"), table_path(data_dir, PAIRINGS)
+    return forecasting.update_and_retrain(spark, store, deliveries, model_path, pairings, new_folder(spark, "answers"))
+
+
 def unweighted_pairing_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested pairing as forecast by a saved, unweighted model of all played matches."""
     model_path, features_path = new_folder(spark, "unweighted-model"), stored_features(spark, data_dir, columns=["*"])
@@ -126,6 +133,6 @@ def _comparison_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return temporal_split(usable_rows(features), COMPARISON_CUTOFF, TOURNAMENT_START)
 
 
-def _candidate_outcomes(spark: SparkSession, data_dir: str, fit: Callable[[DataFrame], Scorer]) -> DataFrame:
-    train, test = _comparison_split(spark, data_dir)
-    return training.predict(fit(train), test, "match_id", "result")
+def _candidate_outcomes(spark: SparkSession, data_dir: str, candidate: str) -> DataFrame:
+    features_path, model_path = stored_features(spark, data_dir, LONG_FORM), new_folder(spark, candidate)
+    return training.train_candidate(spark, features_path, model_path, candidate, COMPARISON_CUTOFF, TOURNAMENT_START)

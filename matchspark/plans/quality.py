@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchspark.jobs.ingest import check_inputs
+from matchspark.jobs.reports import write_drift_report
 from matchspark.operators.name_matching import suggest_aliases
 from matchspark.operators.pairings import unknown_teams
 from matchspark.operators.quality import coverage_by_year, lookahead_by_year, unmatched_names
@@ -43,6 +44,11 @@ def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage_by_year(folder.features(spark, data_dir))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year since 2024, how far each model feature lies from its distribution in the training matches."""
+    return write_drift_report(spark, folder.stored_features(spark, data_dir), new_folder(spark, "drift"))
+
+
 def rating_lookahead_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and year, how often the nearest rating dates from the match day or later."""
     return lookahead_by_year(folder.results(spark, data_dir), folder.ratings(spark, data_dir))

@@ -1,8 +1,10 @@
 """What the quality queries return, in DuckDB SQL."""
 
+from matchspark.conventions import FEATURES
 from matchspark.plans.common_sql import MODERN_RESULTS, clean, final_name, finite, ranking_name
 from matchspark.plans.features_sql import MATCH_ELO, MATCH_FEATURES, MATCH_RANKINGS
 from matchspark.plans.ingest_sql import TYPED_ELO_RATINGS
+from matchspark.plans.training_sql import TRAINING_MATRIX
 
 
 def _repeats(*key: str) -> str:
@@ -98,3 +100,30 @@ FROM lookups
 WHERE team IS NOT NULL
 GROUP BY ALL
 """
+
+_FEATURE_VALUES = f"""
+unnest({list(FEATURES)}) AS feature, round(unnest([{", ".join(FEATURES)}]::DOUBLE[]), 6) + 0 AS value
+"""
+
+FEATURE_DRIFT = f"""
+WITH train AS (SELECT * FROM ({TRAINING_MATRIX}) WHERE split = 'train'),
+baseline AS (SELECT {_FEATURE_VALUES} FROM train),
+compared AS (SELECT year(date)::INT AS year, {_FEATURE_VALUES} FROM ({MATCH_FEATURES}) WHERE date >= DATE '2024-01-01'),
+pooled AS (
+    SELECT *, false AS trained FROM compared WHERE value IS NOT NULL
+    UNION ALL SELECT *, true FROM (SELECT DISTINCT year FROM compared), baseline
+),
+gaps AS (
+    SELECT year, feature, abs(
+        count_if(trained) OVER up_to / nullif(count_if(trained) OVER whole, 0)
+        - count_if(NOT trained) OVER up_to / nullif(count_if(NOT trained) OVER whole, 0)) AS gap
+    FROM pooled
+    WINDOW whole AS (PARTITION BY year, feature), up_to AS (PARTITION BY year, feature ORDER BY value)
+)
+SELECT year, feature, (SELECT count(*) FROM train) AS n_train, count(value) AS n, count(*) - count(value) AS n_missing,
+    count(*) FILTER (value < least OR value > most) AS n_outside, any_value(distance) AS distance
+FROM compared
+LEFT JOIN (SELECT feature, min(value) AS least, max(value) AS most FROM baseline GROUP BY ALL) USING (feature)
+LEFT JOIN (SELECT year, feature, max(gap) AS distance FROM gaps GROUP BY ALL) USING (year, feature)
+GROUP BY year, feature
+"""

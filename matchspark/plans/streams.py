@@ -11,7 +11,8 @@ from matchspark.sources.workspace import new_folder
 from matchspark.streaming.feeds import Feed
 from matchspark.streaming.forecasts import answer_pairing_requests, monitor_forecasters
 from matchspark.streaming.ratings import rate_matches, track_latest_elo
-from matchspark.streaming.results import track_group_standings, track_result_updates, track_team_form
+from matchspark.streaming.results import track_result_updates, track_team_form
+from matchspark.streaming.standings import track_group_standings
 
 
 def stream_result_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +13,15 @@ from pyspark.sql.types import DataType, DateType, IntegralType, StringType
 
 from matchspark.functions.dates import parse_mixed_date
 from matchspark.functions.text import column_named, trim_whitespace
+from matchspark.operators.ordered import with_position
 from matchspark.session import run_together
 from matchspark.sources import files
+from matchspark.sources.csv_records import read_records
 from matchspark.sources.schemas import STRING, TableSchema
 
+# Where a table's rows lie in their files, if they do not come in that order and have no ids of their own.
+FILE_ORDER = "_file_order"
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -24,9 +31,18 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose values may hold line breaks cannot be split among tasks, so files are kept small.
+# A file that one task can take is read in a single pass, so files are kept small.
 _ROWS_PER_FILE = 500_000
 
+# Files that cannot be split, whatever their size.
+_PACKED_SUFFIX = ".gz"
+
+# How far into a file its kind of line end is looked for.
+_HEADER_BYTES = 2**20
+
+# from_csv takes this character for the end of a line.
+_NONCHARACTER = "\uffff"
+
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a folder of headed CSV files in place of any earlier output. Nulls are empty cells."""
@@ -44,17 +60,54 @@ def read_csv(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
 
     Undeclared columns stay text. A value that does not fit its column stops the job; files that
     are expected to hold such values go through the ingest jobs, which set bad lines aside.
+
+    A file beyond ``spark.sql.files.maxPartitionBytes`` is read by several tasks, even if its values hold line breaks.
+    Its rows then come with :data:`FILE_ORDER` if they lack the schema's row id.
     """
     # By default Spark reads a quoted empty text as null. Naming a text that no file can know keeps them apart.
-    null_text = "" if "" in schema.missing_markers else uuid.uuid4().hex
-    cells = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=null_text).csv(path)
+    options = _DIALECT | {"nullValue": "" if "" in schema.missing_markers else uuid.uuid4().hex}
+    cells = spark.read.options(**options, multiLine=True, enforceSchema=False).csv(path)
     typed = []
     for header in cells.columns:
         name, text = header.strip(), column_named(header)
         if schema.missing_markers:
             text = F.when(~text.isin(*schema.missing_markers), text)
         typed.append(_convert(text, schema.columns.get(name, STRING), f"{schema.name}.{name}").alias(name))
-    return cells.select(*typed)
+    if not _needs_splitting(spark, path):
+        return cells.select(*typed)
+    records = read_records(spark, path, _line_end(spark, cells))
+    if schema.row_id in (None, *map(str.strip, cells.columns)):
+        return _parsed(records.drop("line_no"), cells.columns, options).select(*typed)
+    return _parsed(_in_file_order(records), cells.columns, options).select(*typed, FILE_ORDER)
+
+
+def _needs_splitting(spark: SparkSession, path: str) -> bool:
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    is_large = (F.col("length") > split_bytes) & ~F.col("path").endswith(_PACKED_SUFFIX)
+    return files.listing(spark, path).where(is_large).count() > 0
+
+
+def _line_end(spark: SparkSession, cells: DataFrame) -> str:
+    first_file = min(name for name in cells.inputFiles() if not name.endswith(_PACKED_SUFFIX))
+    found = re.search(rb"\r\n|\r|\n", files.read_bytes(spark, unquote(first_file), _HEADER_BYTES))
+    return found[0].decode() if found else "\n"
+
+
+def _in_file_order(records: DataFrame) -> DataFrame:
+    """Number the records from 0, which takes a sort only if they are not one to a line."""
+    first, last, count = records.agg(F.min("line_no"), F.max("line_no"), F.count("*")).fillna(0).first()
+    if last - first == count - 1:
+        return records.select("record", (F.col("line_no") - first).alias(FILE_ORDER))
+    return with_position(records, ["line_no"], FILE_ORDER).drop("line_no")
+
+
+def _parsed(records: DataFrame, headers: list[str], options: dict) -> DataFrame:
+    """Replace each ``record`` by its cells."""
+    stand_in, others = F.lit(uuid.uuid4().hex), records.drop("record").columns
+    layout = ", ".join(f"cell_{at} string" for at in range(len(headers)))
+    row = F.from_csv(F.replace("record", F.lit(_NONCHARACTER), stand_in), layout, options)
+    cells = (F.replace(f"row.cell_{at}", stand_in, F.lit(_NONCHARACTER)).alias(name) for at, name in enumerate(headers))
+    return records.withColumn("row", row).select(*cells, *others)
 
 
 def _convert(text: Column, kind: DataType, label: str) -> Column:

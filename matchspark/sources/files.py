@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from matchspark.errors import InputError
 
@@ -68,10 +70,28 @@ def create_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which either exists or does not; fails if it is already there."""
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of every data file under a path. None of them is opened."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).drop("content")
+
+
+def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
+    """A small file, or the first ``limit`` bytes of any."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+
+
+def publish(spark: SparkSession, path: str, content: bytes) -> bool:
+    """Make a small file appear whole or not at all. Returns False, and leaves it, if one is already there."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(content)
+    published = not file_system.exists(location) and file_system.rename(draft, location)
+    if not published:
+        file_system.delete(draft, False)
+    return published
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

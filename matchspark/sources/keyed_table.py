@@ -2,62 +2,29 @@
 
 from __future__ import annotations
 
-import uuid
-from collections import deque
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from matchspark.errors import InputError
-from matchspark.sources import files
+from matchspark.sources.table_set import Change, NewTable, TableSet
 
-# Commits sort by name, so a snapshot follows the change set of the same version that it absorbs.
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
-_VERSION, _DELETED = "_version", "_deleted"
+_NAME = "rows"
 
 
-class KeyedTable:
-    """Rows with a unique, non-null key, kept as a snapshot and the change sets made since.
-
-    An upsert writes only the changed rows, to a folder of its own, and then creates a marker in
-    ``_commits``. Readers go by the markers, so a job that stops midway leaves the old table. Every
-    ``max_change_sets`` upserts are folded into a new snapshot, and what this object wrote before
-    the previous snapshot is then deleted. There must be one writer at a time.
-    """
+class KeyedTable(TableSet):
+    """A :class:`TableSet` of a single table, whose rows have a unique, non-null key."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_change_sets: int = 16):
-        self._spark = spark
-        self._path = path
-        self._key = list(key)
-        self._max_change_sets = max_change_sets
-        self._own_commits: deque[str] = deque()
+        super().__init__(spark, path, max_change_sets)
+        self._key = key
 
     def version(self) -> int:
         """The number of the last upsert; -1 before the first."""
-        commits = self._live_commits()
-        return int(commits[-1].split("-")[0]) if commits else -1
-
-    def exists(self) -> bool:
-        """Whether anything has been stored yet."""
-        return self.version() >= 0
+        return self.current().number
 
     def read(self) -> DataFrame:
-        """The table as it is now. The returned frame stays so for the next ``max_change_sets`` upserts."""
-        commits = self._live_commits()
-        if not commits:
-            raise InputError(f"No stored table at {self._path}.")
-        snapshot_path, *change_paths = (f"{self._path}/{commit}" for commit in commits)
-        snapshot = self._spark.read.parquet(snapshot_path)
-        if not change_paths:
-            return snapshot
-        layout = snapshot.withColumns({_DELETED: F.lit(False), _VERSION: F.lit(0).cast("long")}).schema
-        changes = self._spark.read.schema(layout).parquet(*change_paths)
-        untouched = snapshot.join(changes, self._key, "left_anti")
-        if len(change_paths) > 1:
-            newest_first = Window.partitionBy(*self._key).orderBy(F.desc(_VERSION))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return untouched.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED, _VERSION, "_age"))
+        """The table as it is now."""
+        return self.current().read(_NAME)
 
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None, version: int | None = None) -> None:
         """Replace or add ``rows`` and remove ``deleted_keys``, in one step.
@@ -65,46 +32,7 @@ class KeyedTable:
         A caller that numbers its changes, as a stream does its batches, passes ``version``; a
         version that the table has already reached is skipped.
         """
-        last = self.version()
-        version = last + 1 if version is None else version
-        if version <= last:
-            return
-        if last < 0:
-            self._commit(rows, version, _SNAPSHOT)
-            return
-        changes = rows.withColumn(_DELETED, F.lit(False))
-        if deleted_keys is not None:
-            deletions = deleted_keys.select(*self._key, F.lit(True).alias(_DELETED))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self._commit(changes.withColumn(_VERSION, F.lit(version).cast("long")), version, _CHANGES)
-        live = self._live_commits()
-        if len(live) > self._max_change_sets:
-            self._commit(self.read(), version, _SNAPSHOT)
-            self._remove_own_commits(before=live[0])
-
-    def superseded_paths(self) -> list[str]:
-        """The folders that are older than the previous snapshot, so that no reader needs them any more.
-
-        Those of earlier runs are left to the owner's retention job, since a run deletes only what it wrote.
-        """
-        snapshots = [name for name in files.list_names(self._spark, f"{self._path}/_commits") if _SNAPSHOT in name]
-        folders = (name for name in files.list_names(self._spark, self._path) if name[0].isdigit())
-        return [f"{self._path}/{name}" for name in folders if len(snapshots) > 1 and name < snapshots[-2]]
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._path}/{name}")
-        files.create_marker(self._spark, f"{self._path}/_commits/{name}")
-        self._own_commits.append(name)
-
-    def _remove_own_commits(self, before: str) -> None:
-        while self._own_commits[0] < before:
-            name = self._own_commits.popleft()
-            files.remove_own(self._spark, f"{self._path}/_commits/{name}")
-            files.remove_own(self._spark, f"{self._path}/{name}")
-
-    def _live_commits(self) -> list[str]:
-        """The newest snapshot and the change sets after it, oldest first."""
-        commits = files.list_names(self._spark, f"{self._path}/_commits")
-        snapshots = [index for index, name in enumerate(commits) if name.split("-")[1] == _SNAPSHOT]
-        return commits[snapshots[-1] :] if snapshots else []
+        base = self.current()
+        if version is None or version > base.number:
+            change = Change(rows, deleted_keys) if base.tables else NewTable(rows, self._key)
+            self.commit(base, {_NAME: change}, version)

@@ -1,8 +1,9 @@
-"""Reading of checked tables from Parquet or CSV, and writing of Parquet."""
+"""Reading of checked tables from Parquet, CSV or a store, and writing of Parquet."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import reduce
 from itertools import count
 
@@ -12,8 +13,9 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, NumericType
 
 from matchspark.errors import InputError
 from matchspark.sources import files
-from matchspark.sources.csv_files import read_csv
+from matchspark.sources.csv_files import FILE_ORDER, read_csv
 from matchspark.sources.schemas import TableSchema
+from matchspark.sources.table_set import TableSet
 
 _CSV_SUFFIXES = (".csv", ".csv.gz")
 
@@ -29,7 +31,7 @@ def load(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
-    """Read Parquet or, going by the file names, headed CSV.
+    """Read Parquet, headed CSV (going by the file names), or the current table of this name in a store.
 
     Raises:
         InputError: If the path or a required column is missing, or a column has the wrong type.
@@ -49,13 +51,17 @@ def read_stacked(
         raise InputError(f"No path is given for {schema.name}.")
     parts = [_read_checked(spark, path, schema.requiring()) for path in paths]
     if not all(schema.row_id in part.columns for part in parts):
-        parts = [part.drop(schema.row_id) for part in parts]
+        ordered = replace(schema.requiring(), row_id=FILE_ORDER)
+        for index, (path, part) in enumerate(zip(paths, parts)):
+            if schema.row_id in part.columns:
+                part = _read_checked(spark, path, ordered).drop(schema.row_id)
+            parts[index] = _with_row_id(part, schema, start=index * (2**62 // len(paths)))
     stacked = union_all(
         part if "file_no" in part.columns else part.withColumn("file_no", F.lit(number))
         for number, part in zip(numbers or count(1), parts)
     )
     _require_columns(stacked, schema, ", ".join(paths))
-    return _with_row_id(stacked, schema)
+    return stacked
 
 
 def holds_csv(spark: SparkSession, path: str) -> bool:
@@ -82,7 +88,10 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 def _read_checked(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
     if not files.exists(spark, path):
         raise InputError(f"{schema.name} not found at {path}.")
-    frame = read_csv(spark, path, schema) if holds_csv(spark, path) else spark.read.parquet(path)
+    if (stored := TableSet(spark, path).current()).tables:
+        frame = stored.read(schema.name)
+    else:
+        frame = read_csv(spark, path, schema) if holds_csv(spark, path) else spark.read.parquet(path)
     _require_columns(frame, schema, path)
     casts = {}
     for field in frame.schema:
@@ -110,8 +119,9 @@ def _widens_to(stored: DataType, declared: DataType) -> bool:
     return isinstance(declared, IntegralType) and isinstance(stored, IntegralType)
 
 
-def _with_row_id(frame: DataFrame, schema: TableSchema) -> DataFrame:
-    # Taken straight from a file scan, these ids are the same each time the scan is run or retried.
+def _with_row_id(frame: DataFrame, schema: TableSchema, start: int = 0) -> DataFrame:
     if schema.row_id is None or schema.row_id in frame.columns:
         return frame
-    return frame.select(F.monotonically_increasing_id().alias(schema.row_id), "*")
+    # Taken straight from a file scan, these ids are the same each time the scan is run or retried.
+    place = F.col(FILE_ORDER) if FILE_ORDER in frame.columns else F.monotonically_increasing_id()
+    return frame.select((place + start).alias(schema.row_id), "*").drop(FILE_ORDER)

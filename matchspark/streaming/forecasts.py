@@ -7,31 +7,38 @@ from pyspark.sql import functions as F
 
 from matchspark.evaluation.classification import forecast_scores
 from matchspark.functions.dates import utc_month
+from matchspark.functions.outcomes import is_played
 from matchspark.functions.probabilities import has_probabilities
 from matchspark.jobs.forecasting import PairingForecaster
 from matchspark.jobs.inputs import read_results
 from matchspark.operators.forecasts import distinct_forecasts, with_results
 from matchspark.operators.pairings import NEUTRAL_PROBABILITIES, PAIRING_TEAMS
-from matchspark.sources.indexed_table import IndexedTable
 from matchspark.sources.keyed_table import KeyedTable
+from matchspark.sources.lasting_copy import lasting_copy
 from matchspark.sources.schemas import FORECAST_LOG, PAIRINGS
-from matchspark.sources.workspace import lookup_table, scratch_table
+from matchspark.sources.table_set import NewTable
+from matchspark.sources.workspace import scratch_table
 from matchspark.streaming.feeds import Feed, RunningJob
 
 
 def monitor_forecasters(spark: SparkSession, feed: Feed, results_path: str, output_dir: str) -> RunningJob:
     """Keep accuracy and log loss per forecaster and UTC month of issue, against results at rest.
 
-    A batch reads only the results of its own matches. Its sums must not be added twice, so the table
-    takes each batch number only once.
+    The scores are stored by match in ``results``, and only again if their files have changed, so a batch reads
+    little more than its own matches. Its sums must not be added twice, so the table takes each batch number only once.
     """
+
+    def played_matches() -> dict[str, NewTable]:
+        played = read_results(spark, results_path).where(is_played()).select("match_id", "home_score", "away_score")
+        return {"scores": NewTable(played, index="match_id")}
+
     by, sums = ["model", "month"], ["n", "correct", "loss"]
-    results = IndexedTable(read_results(spark, results_path).select("match_id", "home_score", "away_score"), "match_id")
+    results = lasting_copy(spark, f"{output_dir}/results", [results_path], played_matches)
     table = KeyedTable(spark, f"{output_dir}/table", by)
 
     def add(batch: DataFrame, batch_no: int) -> None:
         forecasts = scratch_table(batch)
-        settled = with_results(forecasts, results.rows_of(lookup_table(forecasts.select("match_id").distinct())))
+        settled = with_results(forecasts, results.rows_of("scores", forecasts))
         scores = forecast_scores(settled, ["model", utc_month("issued_at").alias("month")])
         parts = scratch_table(scores.withColumn("loss", F.col("log_loss") * F.col("n")).select(*by, *sums))
         if table.exists():

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchspark.conventions import ERA_START
-from matchspark.jobs.inputs import RatingInputs
+from matchspark.jobs.inputs import RatingInputs, read_aliases
 from matchspark.operators.matches import (
     TEAM_COLUMNS,
     attach_to_sides,
@@ -15,10 +15,13 @@ from matchspark.operators.matches import (
     team_days,
     with_differences,
 )
-from matchspark.operators.ratings import COMPARED_RATINGS, clean_elo
+from matchspark.operators.ratings import COMPARED_RATINGS, RatingHistory, clean_elo
 from matchspark.sources.keyed_table import KeyedTable
+from matchspark.sources.lasting_copy import lasting_copy
 from matchspark.sources.schemas import DERIVED_FEATURES, ELO_RATINGS, MATCH_RESULTS
+from matchspark.sources.table_set import NewTable
 from matchspark.sources.tables import write_table
+from matchspark.sources.workspace import scratch_table
 from matchspark.streaming.feeds import Feed, RunningJob
 
 
@@ -40,17 +43,24 @@ def track_latest_elo(spark: SparkSession, feed: Feed, output_dir: str) -> Runnin
 def rate_matches(spark: SparkSession, feed: Feed, ratings: RatingInputs, output_dir: str) -> RunningJob:
     """Append each modern match with the nearest ranking and Elo values of a history at rest.
 
-    Every batch has a subfolder of its own, which a batch that is seen again replaces. A batch reads
-    only the history of its own teams.
+    The history is stored by team in ``history``, and only again if its files have changed, so a batch reads little
+    more than its own teams. Every batch has a subfolder of the table, which a batch that is seen again replaces.
     """
-    history_of, path = ratings.read(spark).indexed(), f"{output_dir}/table"
+
+    def histories() -> dict[str, NewTable]:
+        reduced = ratings.read(spark).reduced()
+        return {"rankings": NewTable(reduced.rankings, index="team"), "elo": NewTable(reduced.elo, index="team")}
+
+    stored = lasting_copy(spark, f"{output_dir}/history", [*ratings.ranking_paths, ratings.elo_path], histories)
+    aliases, path = read_aliases(spark, ratings.aliases_path), f"{output_dir}/table"
 
     def rate(matches: DataFrame, batch_no: int) -> None:
         fixtures = clean_text(in_period(matches, ERA_START).select("match_id", "date", *TEAM_COLUMNS))
-        days = team_days(fixtures)
-        history = history_of(days)
+        days = scratch_table(team_days(fixtures))
+        teams = aliases.lookup_names(days)
+        history = RatingHistory(stored.rows_of("rankings", teams), stored.rows_of("elo", teams), aliases)
         sides = attach_to_sides(fixtures, history.look_up(days))
-        rated = history.aliases.finalize(with_differences(sides, COMPARED_RATINGS), *TEAM_COLUMNS)
+        rated = aliases.finalize(with_differences(sides, COMPARED_RATINGS), *TEAM_COLUMNS)
         added = [name for name in DERIVED_FEATURES if name in rated.columns]
         write_table(rated.select(*fixtures.columns, *added), f"{path}/batch={batch_no}")
 

@@ -5,16 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchspark.conventions import TOURNAMENT_START
-from matchspark.jobs.inputs import read_aliases, read_results
 from matchspark.operators.form import FORM_LENGTH, current_form
-from matchspark.operators.groups import Groups
-from matchspark.operators.matches import clean_text, in_period, resolved_matches, with_sides
-from matchspark.operators.updates import UPDATE_ORDER, as_versions, current_matches, newer_versions
+from matchspark.operators.matches import clean_text
+from matchspark.operators.updates import UPDATE_ORDER
 from matchspark.sources.keyed_table import KeyedTable
-from matchspark.sources.schemas import MATCH_DETAILS, MATCH_RESULTS, RESULT_UPDATES, TEAM_GROUPS
-from matchspark.sources.tables import read_table
-from matchspark.sources.workspace import scratch_table
+from matchspark.sources.schemas import MATCH_DETAILS, MATCH_RESULTS, RESULT_UPDATES
 from matchspark.streaming.feeds import Feed, RunningJob
 
 
@@ -48,37 +43,3 @@ def track_team_form(spark: SparkSession, feed: Feed, output_dir: str, length: in
 
     query = feed.for_each_batch(feed.read(spark, MATCH_RESULTS), merge, output_dir)
     return RunningJob((query,), lambda: table.read().drop("recent"))
-
-
-def track_group_standings(
-    spark: SparkSession,
-    feed: Feed,
-    results_path: str,
-    groups_path: str,
-    output_dir: str,
-    aliases_path: str | None = None,
-) -> RunningJob:
-    """Keep the group tables current as updates to the results arrive; only touched groups are redone."""
-    aliases = read_aliases(spark, aliases_path)
-    groups = Groups.from_draw(read_table(spark, groups_path, TEAM_GROUPS), aliases)
-    versions = KeyedTable(spark, f"{output_dir}/matches", ["match_id"])
-    table = KeyedTable(spark, f"{output_dir}/table", ["group_name", "team"])
-
-    def tournament(stored: DataFrame) -> DataFrame:
-        return resolved_matches(current_matches(stored), aliases, TOURNAMENT_START)
-
-    def merge(updates: DataFrame, _: int) -> None:
-        before = versions.read()
-        changes = scratch_table(newer_versions(before, updates))
-        old_and_new = before.join(changes, "match_id", "left_semi").unionByName(changes)
-        touched = groups.with_any_of(with_sides(tournament(old_and_new)))
-        after = before.join(changes, "match_id", "left_anti").unionByName(changes)
-        # The matches are stored last: until then, a batch that is seen again finds the same changes.
-        table.upsert(touched.standings(touched.fixtures(tournament(after))))
-        versions.upsert(changes)
-
-    if not versions.exists():
-        initial = as_versions(in_period(read_results(spark, results_path), TOURNAMENT_START))
-        table.upsert(groups.standings(groups.fixtures(tournament(initial))))
-        versions.upsert(initial)
-    return RunningJob((feed.for_each_batch(feed.read(spark, RESULT_UPDATES), merge, output_dir),), table.read)

@@ -9,8 +9,6 @@ from matchspark.operators.aliases import TeamAliases
 from matchspark.operators.form import daily_form
 from matchspark.operators.groups import Groups
 from matchspark.plans import evaluation, features, folder, groups, reports
-from matchspark.sources import indexed_table
-from matchspark.sources.workspace import lookup_table
 
 
 def executed_plan(frame) -> str:
@@ -51,16 +49,6 @@ def test_form_and_both_ratings_share_one_shuffle_by_team(spark, small_dir):
     assert len(shuffles) == 7 and [keys.split("#")[0] for keys in shuffles if "," not in keys] == ["final_name"]
 
 
-def test_a_small_batch_prunes_an_indexed_table_and_does_not_shuffle_it(spark, monkeypatch, configure):
-    monkeypatch.setattr(indexed_table, "_ROWS_PER_BUCKET", 100)
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    table = indexed_table.IndexedTable(spark.range(1000).withColumn("square", F.col("id") * F.col("id")), "id")
-    rows = table.rows_of(lookup_table(spark.range(7, 9)))
-    assert sorted(rows.collect()) == [(7, 49), (8, 64)] and table.rows_of(spark.range(0)).isEmpty()
-    plan = executed_plan(rows)
-    assert re.search(r"PartitionFilters: \[[^]]*key_bucket", plan) and "hashpartitioning" not in plan
-
-
 def test_only_the_matches_of_members_reach_the_shuffle_of_fixtures(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     teams = "CAST(id AS STRING) AS home_team", "CAST(id + 1 AS STRING) AS away_team"

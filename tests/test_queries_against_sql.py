@@ -34,6 +34,7 @@ STATEMENTS = {
     features.match_features_legacy: features_sql.LEGACY_FEATURES,
     features.refresh_match_features: features_sql.REFRESHED_FEATURES,
     features.apply_ranking_releases: features_sql.RERANKED_SIDES,
+    features.maintain_feature_store: features_sql.UPDATED_AND_RERANKED_FEATURES,
     features.label_matches: features_sql.LABELLED_MATCHES,
     features.resolve_team_names: features_sql.TEAM_NAMES,
     features.chronological_index: features_sql.CHRONOLOGICAL_INDEX,
@@ -52,6 +53,7 @@ STATEMENTS = {
     quality.unmatched_team_names: quality_sql.UNMATCHED_TEAM_NAMES,
     quality.unknown_pairing_teams: quality_sql.UNKNOWN_PAIRING_TEAMS,
     quality.feature_coverage: quality_sql.FEATURE_COVERAGE,
+    quality.feature_drift: quality_sql.FEATURE_DRIFT,
     quality.rating_lookahead_audit: quality_sql.RATING_LOOKAHEAD_AUDIT,
     training.training_matrix: training_sql.TRAINING_MATRIX,
     training.impute_features: training_sql.IMPUTED_FEATURES,
@@ -99,6 +101,9 @@ CHECKED_ON = {
         features.match_features,
         features.refresh_match_features,
         features.apply_ranking_releases,
+        features.maintain_feature_store,
+        quality.feature_drift,
+        streams.stream_group_standings,
         reports.team_scoring_report,
         reports.top_attack_and_defence,
         groups.qualification_probabilities,
@@ -107,6 +112,8 @@ CHECKED_ON = {
     "empty": [
         features.match_features,
         features.global_form,
+        features.maintain_feature_store,
+        quality.feature_drift,
         ingest.export_results_csv,
         quality.input_quality_report,
         training.training_matrix,
@@ -115,6 +122,7 @@ CHECKED_ON = {
         reports.adjusted_team_strength,
         groups.live_qualification_probabilities,
         streams.stream_team_form,
+        streams.stream_group_standings,
     ],
 }
 

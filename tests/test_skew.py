@@ -8,8 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchspark.operators import skew
+from matchspark.operators.matches import attach_to_sides
+from matchspark.operators.pairings import SNAPSHOT_METRICS, matchup_features
 from matchspark.operators.strength import adjusted_strength, fitted_elo
+from matchspark.plans import features, features_sql, reports, reports_sql, training, training_sql
 from matchspark.sources import workspace
+from tests.sql_check import assert_matches_sql
 
 MATCHES = "match_id long, date date, home_team string, away_team string, home_score int, away_score int"
 
@@ -18,6 +22,7 @@ MATCHES = "match_id long, date date, home_team string, away_team string, home_sc
 def force_salting(configure, monkeypatch):
     def force():
         configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+        configure("spark.sql.adaptive.skewJoin.enabled", "false")
         monkeypatch.setattr(workspace, "BROADCAST_LIMIT_BYTES", 100)
         monkeypatch.setattr(skew, "PART_ROWS", 10)
 
@@ -39,6 +44,58 @@ def test_a_hot_key_is_spread_and_no_pair_is_lost_or_doubled(spark, force_salting
     assert skew.SkewedTable(rows.limit(0)).join(key=table).isEmpty()
 
 
+def largest_share_of_a_task(rows):
+    by_task = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+    return max(by_task.values()) / sum(by_task.values())
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hot_compound_keys_that_are_matched_unmatched_or_null(spark, many_partitions, force_salting, how):
+    force_salting()
+    team = "CASE id % 4 WHEN 0 THEN 'hot' WHEN 1 THEN 'unknown' WHEN 2 THEN string(id % 100) END AS team"
+    rows = spark.range(4000).selectExpr("id", team, "int(id % 4 = 2) * (id % 7) AS day")
+    entries = [("hot", 0), ("hot", 0), ("hot", 1), (None, 0), *((str(team), 3) for team in range(50))]
+    table, key = spark.createDataFrame(entries, "team string, day long").withColumn("value", F.lit(1)), ["team", "day"]
+    joined = skew.HotKeys.of(rows, key).join(rows, table, key, how, spread_by=["id"])
+    assert Counter(joined.collect()) == Counter(rows.join(table, key, how).collect())
+    assert largest_share_of_a_task(joined) < 0.24 < largest_share_of_a_task(rows.join(table, key, how))
+
+
+def test_a_sample_finds_the_hot_key_and_a_full_join_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(skew, "PART_ROWS", 30_000)
+    rows = spark.range(1_000_000).selectExpr("id", "if(id % 3 = 0, -1, id % 500) AS key")
+    hot = skew.HotKeys.of(rows, ["key"])
+    assert hot.hashes == {16: [rows.select(F.xxhash64("key")).first()[0]]}
+    with pytest.raises(ValueError, match="full join"):
+        hot.join(rows, rows, ["key"], "full", spread_by=["id"])
+
+
+def test_a_busy_day_and_a_much_requested_team_span_several_tasks(spark, many_partitions, force_salting):
+    force_salting()
+    teams = spark.range(3000).selectExpr("id", "string(id) AS first", "string(if(id % 3 = 0, 0, id)) AS second")
+    day, metrics = "DATE '2020-01-01' AS date", [f"double(id) AS {name}" for name in SNAPSHOT_METRICS]
+    matches = teams.selectExpr("id AS match_id", "first AS home_team", "second AS away_team", day)
+    attached = attach_to_sides(matches, teams.selectExpr("first AS team", day, *metrics))
+    staged = matchup_features(teams.toDF("pair_id", "team_a", "team_b"), teams.selectExpr("first AS team", *metrics))
+    assert attached.where("elo_away = 0").count() == 1000 and staged.count() == 6000
+    assert largest_share_of_a_task(attached) < 0.22 and largest_share_of_a_task(staged) < 0.22
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (features.maintain_feature_store, features_sql.UPDATED_AND_RERANKED_FEATURES),
+        (training.pairing_features, training_sql.PAIRING_FEATURES),
+        (reports.pairing_head_to_head, reports_sql.PAIRING_HEAD_TO_HEAD),
+    ],
+    ids=["store", "pairings", "head-to-head"],
+)
+def test_queries_are_the_same_when_their_keys_are_salted(spark, awkward_dir, force_salting, monkeypatch, query, sql):
+    force_salting()
+    monkeypatch.setattr(skew, "PART_ROWS", 3)
+    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+
+
 @pytest.mark.parametrize(("fit", "effort"), [(adjusted_strength, 2), (fitted_elo, 0.1)])
 def test_strengths_are_the_same_when_the_teams_are_not_broadcast(spark, force_salting, fit, effort):
     draw = random.Random(0)

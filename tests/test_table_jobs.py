@@ -9,14 +9,14 @@ import pytest
 
 from matchspark.errors import InputError
 from matchspark.jobs import ingest
+from matchspark.jobs.feature_store import QUARANTINE, FeatureStore
 from matchspark.jobs.features import apply_ranking_files, build_feature_table, refresh_feature_table
 from matchspark.jobs.inputs import RatingInputs
 from matchspark.jobs.reports import write_calibration_report, write_scoring_report
-from matchspark.operators.feature_refresh import rebuild_affected_features
+from matchspark.operators.feature_refresh import reached_by_updates, rebuilt_features
 from matchspark.operators.features import LEAK_FREE, STANDARD, build_features
 from matchspark.operators.updates import apply_updates
 from matchspark.plans import features_sql, folder, ingest_sql
-from matchspark.sources.keyed_table import KeyedTable
 from matchspark.sources.schemas import MATCH_FEATURES, RESULT_UPDATES
 from matchspark.sources.tables import load, read_table
 from tests.awkward_tables import ODD_DATES, RESULT_LINES, awkward_tables, write_tables
@@ -98,8 +98,8 @@ def test_ranking_releases_in_any_order_give_the_table_of_a_full_rebuild(spark, a
         assert not apply_ranking_files(spark, *inputs, str(tmp_path / name), store).isEmpty()
     added = [(10**15 + number, 9, *row) for number, row in enumerate(chain(*releases.values()))]
     rebuilt_dir = write_tables(tmp_path / "rebuilt", tables | {"team_rankings": [*tables["team_rankings"], *added]})
-    assert_matches_sql(KeyedTable(spark, store, ["match_id"]).read(), features_sql.MATCH_FEATURES, rebuilt_dir)
-    quarantine = KeyedTable(spark, f"{store}/quarantine", ["file_name", "line_no"]).read()
+    assert_matches_sql(FeatureStore(spark, store).read(), features_sql.MATCH_FEATURES, rebuilt_dir)
+    quarantine = FeatureStore(spark, store).read(QUARANTINE)
     assert sorted(quarantine.select("line_no", "reason").collect()) == [(4, "bad_date"), (5, "bad_date")]
 
 
@@ -151,7 +151,9 @@ def test_a_refresh_rebuilds_only_the_matches_that_a_change_reaches(spark, tmp_pa
     matches, updates = folder.results(spark, data_dir), load(spark, data_dir, RESULT_UPDATES)
     ratings = folder.ratings(spark, data_dir)
     full = sorted(build_features(apply_updates(matches, updates), ratings, spec).collect())
-    assert sorted(rebuild_affected_features(matches, updates, ratings, spec).collect()) == [full[n] for n in reached]
+    ids = reached_by_updates(matches, updates, spec)
+    rebuilt = rebuilt_features(apply_updates(matches, updates), ids, lambda _: ratings, spec)
+    assert sorted(rebuilt.collect()) == [full[n] for n in reached]
 
 
 def test_a_later_refresh_undoes_what_a_superseded_update_did(spark, tmp_path):
