@@ -7,7 +7,8 @@ sets are partitioned by size, and each partition's upper bound tunes its MinHash
 An item's sketch is its k least shingle hashes. A document that contains the item lacks at most a known
 number of its shingles, and k is chosen a little above that number for the partition's largest size. The
 document must then hold the remaining few values of the sketch, so the filter misses nothing, whatever
-the document's length. Its candidates are verified on the words themselves.
+the document's length. Its candidates are verified on the words themselves. Items that are shorter than a shingle
+form partitions of their own, for which documents are also read in shingles of just that width.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ _BUNDLE_ITEMS = 1024
 # The bit filter that tasks receive has a word for each sketch value, and at most this many (32 MB).
 _MAX_FILTER_WORDS = 2**22
 
+# The scripts that put no spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 _WORD_BYTES = np.frombuffer(bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)), np.uint8)
 
 
@@ -67,11 +71,13 @@ class _Screen(NamedTuple):
         least_sizes: By rising partition, the fewest shingles with which a document can contain an item.
         ceilings: The largest sketch value of each partition and those before it.
         bits: A bit for each sketch value, at the place that its low bits give.
+        widths: The numbers of words in the items' shingles.
     """
 
     least_sizes: np.ndarray
     ceilings: np.ndarray
     bits: np.ndarray
+    widths: list[int]
 
     def passes(self, shingles: Runs) -> np.ndarray:
         """Whether each hash may be in the sketch of an item that its document is large enough for."""
@@ -85,10 +91,12 @@ class _Screen(NamedTuple):
 def find_contained_items(docs: DataFrame, items: DataFrame, containment: Containment = Containment()) -> DataFrame:
     """Find every pair of a document (``doc_id``, ``text``) and an item (``item_id``, ``text``) that it contains.
 
-    Texts are compared in lower case, as their runs of letters and digits. A pair exactly at the threshold
-    counts. An item that is shorter than a shingle is found only in a document of just those words, and
-    texts without words match nothing. Rows that share an id are each searched, and the pair keeps its best
-    match. Items without an id are reported under a null id; documents without one are left out.
+    Texts of any length are compared whole and in lower case, as their runs of letters and digits; in scripts without
+    spaces, such as Chinese, each character is a word. A pair exactly at the threshold counts. An item that is shorter
+    than a shingle is contained wherever its words occur in a row, so leave out items as bare as "Yes". Texts without
+    words match nothing. Rows that share an id are each searched, and the pair keeps its best match. Items without an id
+    are reported under a null id; documents without one are left out. Other columns are ignored, and an empty table on
+    either side gives no pairs.
 
     Returns:
         ``doc_id``, ``item_id`` and ``containment``, the exact share of the item's shingles in the document.
@@ -97,7 +105,7 @@ def find_contained_items(docs: DataFrame, items: DataFrame, containment: Contain
     items = scratch_table(items.select("item_id", F.unhex(F.md5("text")).alias("item"), "text").distinct())
     sketches = scratch_table(_item_sketches(items.select("item", "text").distinct(), containment))
     candidates = scratch_table(
-        SkewedTable(_screened_hashes(docs, _screen(sketches), containment))
+        SkewedTable(_screened_hashes(docs, _screen(sketches)))
         .join(hash=sketches.select("hash", "item", "needed"))
         .groupBy("doc_id", "item", "needed")
         .count()
@@ -124,22 +132,31 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, containment: Containmen
 def _plain_words(texts: pa.Array) -> Words:
     """The runs of letters and digits, in lower case. ASCII punctuation is blanked by a table, which is faster."""
     texts = pc.utf8_lower(pc.replace_substring_regex(pc.fill_null(texts, ""), r"[^\x00-\x7F\pL\pM\pN]+", " "))
+    texts = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
     _, offsets, content = texts.buffers()
     blanked = pa.py_buffer(_WORD_BYTES.take(np.frombuffer(content, np.uint8)))
     return Words.of(pa.Array.from_buffers(texts.type, len(texts), [None, offsets, blanked], offset=texts.offset))
 
 
+def _by_width(word_counts: np.ndarray, containment: Containment) -> Iterator[tuple[int, np.ndarray]]:
+    """Each width of shingle among items of so many words, with the places of its items."""
+    widths = np.minimum(word_counts, containment.shingle_words)
+    return ((width, np.flatnonzero(widths == width)) for width in np.unique(widths[widths > 0]).tolist())
+
+
 def _item_sketches(items: DataFrame, containment: Containment) -> DataFrame:
     """One row per item and sketch value, with the number of such values that a candidate ``needed`` to hold."""
 
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            shingles = _plain_words(batch["text"]).shingle_hashes(containment.shingle_words)
-            owners = shingles.owners
-            columns = [batch["item"].take(owners), shingles.sizes[owners], shingles.values.view(np.int64)]
-            yield pa.record_batch(columns, names=["item", "size", "hash"])
-
-    shingles = scratch_table(items.mapInArrow(shingle, "item binary, size long, hash long"))
+            words = _plain_words(batch["text"])
+            for width, rows in _by_width(words.codes.sizes, containment):
+                shingles = words.shingle_hashes(width).take(rows)
+                owners, hashes = shingles.owners, shingles.values.view(np.int64)
+                columns = [batch["item"].take(rows[owners]), shingles.sizes[owners], hashes]
+                yield pa.record_batch([*columns, np.full_like(hashes, width)], names=["item", "size", "hash", "width"])
+
+    shingles = scratch_table(items.mapInArrow(shingle, "item binary, size long, hash long, width long"))
     templates = scratch_table(shingles.groupBy("hash").count().where(F.col("count") > _TEMPLATE_ITEMS))
     size, upper_bound = F.col("size"), F.pow(2, F.ceil(F.log2("size"))).cast("long")
     sketch_size = F.least(containment.may_lack(upper_bound) + _SPARE_VALUES, size)
@@ -151,6 +168,7 @@ def _item_sketches(items: DataFrame, containment: Containment) -> DataFrame:
         .select(
             "hash",
             "item",
+            "width",
             upper_bound.alias("partition"),
             (size - containment.may_lack(size)).alias("least_size"),
             (sketch_size - containment.may_lack(size)).alias("needed"),
@@ -169,18 +187,18 @@ def _screen(sketches: DataFrame) -> _Screen:
         .toArrow()
     )
     bits[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return _Screen(least_sizes, np.maximum.accumulate(ceilings), bits)
+    return _Screen(least_sizes, np.maximum.accumulate(ceilings), bits, sketches.agg(F.collect_set("width")).first()[0])
 
 
-def _screened_hashes(docs: DataFrame, screen: _Screen, containment: Containment) -> DataFrame:
+def _screened_hashes(docs: DataFrame, screen: _Screen) -> DataFrame:
     shared_screen = share(docs.sparkSession, screen)
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            shingles = _plain_words(batch["text"]).shingle_hashes(containment.shingle_words)
-            passed = shared_screen.value.passes(shingles)
-            columns = [batch["doc_id"].take(shingles.owners[passed]), shingles.values[passed].view(np.int64)]
-            yield pa.record_batch(columns, names=["doc_id", "hash"])
+            for shingles in map(_plain_words(batch["text"]).shingle_hashes, shared_screen.value.widths):
+                passed = shared_screen.value.passes(shingles)
+                columns = [batch["doc_id"].take(shingles.owners[passed]), shingles.values[passed].view(np.int64)]
+                yield pa.record_batch(columns, names=["doc_id", "hash"])
 
     return docs.mapInArrow(probe, "doc_id long, hash long")
 
@@ -202,13 +220,15 @@ def _verified(suspects: DataFrame, containment: Containment) -> DataFrame:
         for batch in small_batches(batches):
             item_ids, item_texts = batch["items"].flatten().flatten()
             owners = np.repeat(np.arange(len(batch)), batch["items"].value_lengths().to_numpy())
-            sets = _plain_words(pa.concat_arrays([batch["text"], item_texts])).shingle_codes(containment.shingle_words)
-            present, wanted = sets.take(np.arange(len(batch))), sets.take(len(batch) + np.arange(len(owners)))
-            # A shingle of a document is one number: the document's row above the shingle's code.
-            is_held = np.isin(owners[wanted.owners] << 32 | wanted.values, present.owners << 32 | present.values)
-            held = wanted.sums(is_held)
-            pairs = {"doc_id": batch["doc_id"].take(owners), "item_id": item_ids, "containment": held / wanted.sizes}
-            yield pa.record_batch(pairs).filter(100 * held >= containment.min_percent * wanted.sizes)
+            words = _plain_words(pa.concat_arrays([batch["text"], item_texts]))
+            for width, chosen in _by_width(words.codes.sizes[len(batch) :], containment):
+                sets, rows = words.shingle_codes(width), owners[chosen]
+                present, wanted = sets.take(np.arange(len(batch))), sets.take(len(batch) + chosen)
+                # A shingle of a document is one number: the document's row above the shingle's code.
+                is_held = np.isin(rows[wanted.owners] << 32 | wanted.values, present.owners << 32 | present.values)
+                held, pairs = wanted.sums(is_held), [batch["doc_id"].take(rows), item_ids.take(chosen)]
+                shares = pa.record_batch([*pairs, held / wanted.sizes], names=["doc_id", "item_id", "containment"])
+                yield shares.filter(100 * held >= containment.min_percent * wanted.sizes)
 
     ids = suspects.select("doc_id", F.explode("items.item_id").alias("item_id"))
     return suspects.mapInArrow(verify, ids.schema.add("containment", "double"))

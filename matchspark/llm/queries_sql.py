@@ -4,12 +4,17 @@ CONTAMINATED_DOCUMENTS = r"""
 WITH texts AS (
     SELECT 'document' AS kind, doc_id AS id, text FROM documents
     UNION ALL SELECT 'item', item_id, text FROM benchmark),
-words AS (SELECT kind, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS w FROM texts),
+words AS (
+    SELECT kind, id, regexp_extract_all(regexp_replace(
+        lower(text), '[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]', ' \0 ', 'g'),
+        '[\pL\pM\pN]+') AS w
+    FROM texts),
+widths AS (SELECT DISTINCT least(len(w), 5) AS width FROM words WHERE kind = 'item' AND len(w) > 0),
 shingles AS (
     SELECT DISTINCT kind, id,
-           unnest(list_transform(range(1, greatest(len(w) - 3, 2)),
-                                 lambda i: array_to_string(w[i:i + 4], ' '))) AS shingle
-    FROM words WHERE len(w) > 0),
+           unnest(list_transform(range(len(w) - width + 1),
+                                 lambda i: array_to_string(w[i + 1:i + width], ' '))) AS shingle
+    FROM words, widths WHERE kind = 'document' OR width = least(len(w), 5)),
 items AS (SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE kind = 'item'),
 contained AS (
     SELECT id AS doc_id, count(*) / size AS containment

@@ -11,13 +11,15 @@ ITEMS = "item_id long, text string"
 
 def every_pair(docs, items, containment):
     def plain(text):
-        return shingles_of(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()), containment.shingle_words)
+        return regex.findall(r"\p{Han}|(?:(?!\p{Han})[\p{L}\p{M}\p{N}])+", (text or "").lower())
 
     best = {}
-    for doc_id, held in ((doc_id, plain(text)) for doc_id, text in docs if doc_id is not None):
-        for item_id, wanted in ((item_id, plain(text)) for item_id, text in items):
-            if wanted and 100 * len(held & wanted) >= containment.min_percent * len(wanted):
-                best[doc_id, item_id] = max(best.get((doc_id, item_id), 0), len(held & wanted) / len(wanted))
+    for doc_id, spaced in ((doc_id, f" {' '.join(plain(text))} ") for doc_id, text in docs if doc_id is not None):
+        for item_id, words in ((item_id, plain(text)) for item_id, text in items):
+            wanted = shingles_of(words, containment.shingle_words)
+            held = sum(f" {' '.join(shingle)} " in spaced for shingle in wanted)
+            if wanted and 100 * held >= containment.min_percent * len(wanted):
+                best[doc_id, item_id] = max(best.get((doc_id, item_id), 0), held / len(wanted))
     return best
 
 
@@ -43,6 +45,16 @@ def test_items_of_all_sizes_whole_edited_and_scattered(spark):
     assert searched(*frames, Containment()) == expected
 
 
+def test_items_shorter_than_a_shingle_and_without_spaces_inside_long_documents(spark):
+    texts = ["Zugzwang", "Ohm's", "Name three moons.", "Who painted this ceiling?", "这条河有多长？", "这条河"]
+    near_misses = ["zugzwangs", "name the three moons", "who painted this", "这条路有多长"]
+    items = list(enumerate(texts))
+    docs = [(at, f"{prose(at, 3000)} 请问{text}谢谢 {prose(-at, 99)}") for at, text in enumerate(texts + near_misses)]
+    expected = dict.fromkeys([*((at, at) for at, _ in items), (4, 5)], 1.0)
+    frames = spark.createDataFrame(docs, DOCUMENTS), spark.createDataFrame(items, ITEMS)
+    assert searched(*frames, Containment()) == every_pair(docs, items, Containment()) == expected
+
+
 def test_odd_rows_case_and_punctuation(spark):
     item = "Über die Brücke — she said: “it’s 42 metres”, didn't she?"
     items = [(1, item), (1, item), (2, item), (None, "so short"), (3, None), (4, " ?! "), (5, "x " * 9), (5, "y y y")]
@@ -51,7 +63,7 @@ def test_odd_rows_case_and_punctuation(spark):
     frames = spark.createDataFrame(docs, DOCUMENTS), spark.createDataFrame(items, ITEMS)
     clashing = (with_clashing_columns(frame, "item", "hash", "count", "containment", "item_text") for frame in frames)
     expected = every_pair(docs, items, Containment(3, 50))
-    assert set(expected) == {(1, 1), (1, 2), (2, None), (6, 5)}
+    assert set(expected) == {(1, 1), (1, 2), (2, None), (3, None), (6, 5)}
     assert searched(*clashing, Containment(3, 50)) == expected
 
 
