@@ -27,7 +27,8 @@ from matchspark.sources.workspace import scratch_table
 _COUNTS = [(name, pa.int64()) for name in ("n_turns", "n_messages", "n_merged", "n_relabelled", "n_inserted", "cost")]
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _PART = [("conv_id", pa.int64()), ("part", pa.int64())]
-_RENDERED = pa.schema([*_PART, *_COUNTS, ("text", pa.string()), ("spans", pa.list_(_SPAN))])
+_MARKS = [("continues_message", pa.bool_()), ("is_last_part", pa.bool_())]
+_RENDERED = pa.schema([*_PART, *_COUNTS, ("text", pa.string()), ("spans", pa.list_(_SPAN)), *_MARKS])
 _MATRIX = pa.schema([*_PART, ("matrix", pa.list_(pa.list_(pa.float64())))])
 _BORDERS = pa.schema([*_PART, ("first_state", pa.int64()), ("last_state", pa.int64())])
 
@@ -64,13 +65,15 @@ def format_chats(
 
     Turns are ordered by ``turn`` with nulls last, then by role and text. Identical rows are one turn. A null
     text is empty, and a null or unknown role is relabelled. Rows without a ``conv_id`` belong to no
-    conversation and are left out. Among equally cheap repairs, the same one is always chosen.
+    conversation and are left out. Among equally cheap repairs, the same one is always chosen. A text
+    of any length stays whole, other columns are ignored, and an empty table gives an empty one.
 
     Returns:
         One row per conversation and ``part`` of at most ``part_turns`` turns, numbered from 0, whose ``text``
-        values end to end are the whole conversation. Each has its ``n_turns``, ``n_messages``, ``n_merged``,
+        consists of closed messages. Each has its ``n_turns``, the ``n_messages`` that begin in it, ``n_merged``,
         ``n_relabelled``, ``n_inserted``, the ``cost`` of its repairs, and the ``spans`` to train on, in code
-        points with exclusive ends. Inserted messages are never trained on.
+        points with exclusive ends. Inserted messages are never trained on. ``continues_message`` tells that the
+        first message is the rest of a merged one from the part before, and ``is_last_part`` that no part follows.
     """
     if part_turns < 2:
         raise InputError(f"A part needs room for at least 2 turns, not {part_turns}.")
@@ -143,21 +146,26 @@ def _rendered(part: dict, automaton: Automaton, template: ChatTemplate) -> dict:
     given = _given_states((turn["role"] for turn in turns), automaton, part["last_state"] == automaton.end)
     path = cheapest_path(automaton.costs[given], part["first_state"], part["last_state"])
     counts = Counter(n_turns=len(turns), cost=int(automaton.costs[given, path[:-1], path[1:]].sum()))
-    pieces: list[tuple[str, bool]] = []
+    messages: list[tuple[str, list[str]]] = []
     for (before, state), claimed, turn in zip(pairwise(path), given, [*turns, None]):
-        role, fillers = automaton.states[state], automaton.fillers[before, state]
-        if before:
-            was_trained = automaton.states[before] in template.trained_roles
-            pieces.append((template.joiner if fillers is None else template.closing, was_trained))
-        pieces += ((template.opening.format(role=filler) + template.closing, False) for filler in fillers or ())
+        fillers = automaton.fillers[before, state]
+        messages += ((filler, []) for filler in fillers or ())
         if turn is not None:
-            if fillers is not None:
-                pieces.append((template.opening.format(role=role), False))
-            pieces.append((template.defused(turn["text"]), role in template.trained_roles))
+            if fillers is not None or not messages:
+                messages.append((automaton.states[state], []))
+            messages[-1][1].append(template.defused(turn["text"]))
         counts.update(n_merged=int(fillers is None), n_inserted=len(fillers or ()), n_relabelled=int(state != claimed))
     counts["n_messages"] = counts["n_turns"] - counts["n_merged"] + counts["n_inserted"]
-    text = "".join(piece for piece, _ in pieces)
-    return {"conv_id": part["conv_id"], "part": part["part"], **counts, "text": text, "spans": _trained_spans(pieces)}
+    pieces = list(_pieces(messages, template))
+    marks = dict(continues_message=automaton.fillers[path[0], path[1]] is None, is_last_part=path[-1] == automaton.end)
+    return {**part, **counts, **marks, "text": "".join(piece for piece, _ in pieces), "spans": _trained_spans(pieces)}
+
+
+def _pieces(messages: Iterable[tuple[str, list[str]]], template: ChatTemplate) -> Iterator[tuple[str, bool]]:
+    """The text of messages, given by their roles and turns, in pieces that are trained on or not."""
+    for role, texts in messages:
+        yield template.opening.format(role=role), False
+        yield template.joiner.join(texts) + template.closing, bool(texts) and role in template.trained_roles
 
 
 def _trained_spans(pieces: Iterable[tuple[str, bool]]) -> list[tuple[int, int]]:

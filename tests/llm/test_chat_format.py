@@ -3,7 +3,7 @@
 import math
 import random
 import re
-from functools import cache
+from functools import cache, reduce
 from itertools import groupby, pairwise, product
 
 import pytest
@@ -69,6 +69,19 @@ def test_every_short_conversation_gets_a_cheapest_repair(spark, rules):
         assert chat.n_messages == len(messages(chat.text))
 
 
+def rejoined(text, part):
+    if part.continues_message:
+        return text.removesuffix("<|im_end|>\n") + "\n\n" + part.text.partition("\n")[2]
+    return text + part.text
+
+
+def test_a_legal_conversation_beyond_one_part_is_cut_between_messages(spark):
+    first, second = format_chats(spark.createDataFrame(turns_of(["ua" * 513]), TURNS)).orderBy("part").collect()
+    assert len(messages(first.text)) == 1024 and messages(second.text) == [("user", "[1024]"), ("assistant", "[1025]")]
+    assert first.text[slice(*first.spans[-1])] == "[1023]<|im_end|>\n"
+    assert [(part.continues_message, part.is_last_part) for part in (first, second)] == [(False, False), (False, True)]
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_long_conversations_in_parts_cost_no_more_than_whole(spark):
     draw = random.Random(0)
@@ -78,9 +91,11 @@ def test_long_conversations_in_parts_cost_no_more_than_whole(spark):
     whole = {chat.conv_id: chat.cost for chat in format_chats(turns).collect()}
     parts = format_chats(turns, part_turns=6).orderBy("conv_id", "part").collect()
     assert max(part.n_turns for part in parts) == 6 and {part.conv_id for part in parts} == set(whole)
+    assert any(part.continues_message for part in parts)
     for conv_id, own in groupby(parts, key=lambda part: part.conv_id):
         own = list(own)
-        assert_legal_and_complete("".join(part.text for part in own), conversations[conv_id])
+        assert all(messages(part.text) for part in own) and [part for part in own if part.is_last_part] == own[-1:]
+        assert_legal_and_complete(reduce(rejoined, own, ""), conversations[conv_id])
         assert sum(part.cost for part in own) == whole[conv_id]
 
 
