@@ -5,8 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Mapping
-from typing import BinaryIO
+from collections.abc import Iterable, Mapping
 
 _LINE_END = b"\r\n"
 _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
@@ -28,27 +27,6 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"".join(["\r\n".join(lines).encode(), 2 * _LINE_END, block, 2 * _LINE_END])
 
 
-def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Each record's fields, under their names in lower case, and its block.
-
-    Raises:
-        DamagedRecord: Where the stream stops being a series of records.
-    """
-    for line in iter(stream.readline, b""):
-        if line.isspace():
-            continue
-        if not line.startswith(b"WARC/"):
-            raise DamagedRecord("no record starts here")
-        fields = _fields(iter(lambda: stream.readline().rstrip(_LINE_END), b""))
-        length = number(fields.get("content-length"))
-        if length is None:
-            raise DamagedRecord("a record has no length")
-        block = stream.read(length)
-        if len(block) < length:
-            raise DamagedRecord("a record is cut short")
-        yield fields, block
-
-
 def number(text: str | None) -> int | None:
     """The count that a field states, if it states one."""
     return int(text) if text and re.fullmatch("[0-9]{1,18}", text) else None
@@ -73,7 +51,7 @@ def parse_response(message: bytes) -> tuple[int, dict[str, str], bytes]:
     status = re.match(rb"HTTP/[0-9.]+ +([0-9]{3})", head)
     if not (status and separator):
         raise DamagedRecord("no HTTP response")
-    fields = _fields(head.split(_LINE_END)[1:])
+    fields = named_fields(head.split(_LINE_END)[1:])
     is_chunked = fields.get("transfer-encoding", "").lower().endswith("chunked")
     return int(status[1]), fields, _without_chunking(body) if is_chunked and body else body
 
@@ -91,7 +69,8 @@ def _without_chunking(body: bytes) -> bytes:
     raise DamagedRecord("broken chunk framing")
 
 
-def _fields(lines: Iterable[bytes]) -> dict[str, str]:
+def named_fields(lines: Iterable[bytes]) -> dict[str, str]:
+    """The values of header lines, which may be folded, under their names in lower case."""
     fields, name = {}, None
     for line in (line.decode(errors="replace") for line in lines):
         if name and line.startswith((" ", "\t")):

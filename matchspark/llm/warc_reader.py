@@ -1,14 +1,12 @@
 """Reading WARC archives whose records may be cut into segments, across any number of files.
 
-Each file is streamed by one task. Whole records are decoded where they are read. Only segments are
+Each file is streamed once, by one task. Whole records are decoded where they are read. Only segments are
 shuffled: by the id of their first record, so that a group is never more than one record.
 """
 
 from __future__ import annotations
 
-import gzip
 import io
-import zlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -18,8 +16,9 @@ from pyspark.sql import functions as F
 from matchspark.llm.batches import map_rows
 from matchspark.llm.joins import join_groups
 from matchspark.llm.task_files import open_file
-from matchspark.llm.warc_format import DamagedRecord, number, parse_records, parse_response, payload_digest
-from matchspark.sources.workspace import scratch_table
+from matchspark.llm.warc_format import DamagedRecord, number, parse_response, payload_digest
+from matchspark.llm.warc_stream import archive_records
+from matchspark.sources.workspace import lookup_table, scratch_table
 
 # The columns that come straight from a record's fields.
 _FIELDS = {
@@ -32,19 +31,19 @@ _FIELDS = {
     "payload_digest": "warc-payload-digest",
 }
 _DESCRIPTION = [(name, pa.string()) for name in (*_FIELDS, "file", "problem")]
-_SEGMENT = pa.schema(
-    [*_DESCRIPTION, ("block", pa.binary()), ("origin", pa.string()), ("number", pa.int64()), ("total", pa.int64())]
-)
+_SEGMENT = [("block", pa.binary()), ("origin", pa.string()), ("number", pa.int64()), ("total", pa.int64())]
 _RECORD = pa.schema([*_DESCRIPTION, ("status", pa.int32()), ("payload", pa.binary())])
+_SCANNED = pa.schema([*_RECORD, *_SEGMENT])
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, max_block_bytes: int = 2**28) -> DataFrame:
     """Read all ``.warc`` and ``.warc.gz`` files of a folder, with one row per whole record.
 
     Segments may lie in any files and in any order, and one that is delivered twice counts once. Damage never
     stops the job: the row has no payload, and its ``problem`` names a missing or conflicting segment, a wrong
-    total length, broken chunk framing or a wrong digest. A file that breaks off gives its records so far
-    and one such row.
+    total length, broken chunk framing or a wrong digest. Each stretch of a file that is no record gives one such
+    row, and the records after it are read. A single record or segment that claims more than ``max_block_bytes``
+    counts as such a stretch, which bounds a task's memory. A folder without archives gives an empty table.
 
     Returns:
         ``record_id``, ``record_type``, ``page_id``, ``url``, ``date``, ``content_type``, ``payload_digest``
@@ -53,8 +52,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     # Without its column of contents, this source only lists the files and deals them out by size.
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path).select("path")
-    whole = map_rows(archives, lambda row: map(_decoded, _scan(row["path"], segmented=False)), _RECORD)
-    segments = map_rows(archives, lambda row: _scan(row["path"], segmented=True), _SEGMENT)
+    scanned = scratch_table(map_rows(archives, lambda row: _scan(row["path"], max_block_bytes), _SCANNED))
+    whole, segments = scanned.where("origin IS NULL").select(_RECORD.names), scanned.where("origin IS NOT NULL")
     records = whole.union(map_rows(_reassembled(segments), lambda row: [_decoded(row)], _RECORD))
     return records.withColumns({"page_id": F.col("page_id").try_cast("long"), "date": F.try_to_timestamp("date")})
 
@@ -70,9 +69,9 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     original = F.struct(F.isnull("page_id"), F.col("page_id").alias("refers_to"), *columns)
     originals = (
         records.where((F.col("record_type") == "response") & F.col("problem").isNull())
-        .groupBy("payload_digest")
+        .join(lookup_table(revisits.groupBy("payload_digest").agg(F.count("*").alias("n_revisits"))), "payload_digest")
+        .groupBy("payload_digest", "n_revisits")
         .agg(F.min(original).alias("original"))
-        .join(revisits.groupBy("payload_digest").agg(F.count("*").alias("n_revisits")), "payload_digest")
         .select("payload_digest", "n_revisits", *(f"original.{name}" for name in ("refers_to", *columns)))
     )
     resolved = join_groups(revisits, scratch_table(originals), ["payload_digest"], "n_revisits", "left")
@@ -96,22 +95,20 @@ def _reassembled(segments: DataFrame) -> DataFrame:
     return whole.drop("record_id", "number").withColumnRenamed("origin", "record_id")
 
 
-def _scan(path: str, segmented: bool) -> Iterator[dict]:
-    """A file's segments, or else its whole records and any damage."""
+def _scan(path: str, max_block_bytes: int) -> Iterator[dict]:
+    """A file's segments as they are, its whole records decoded, and any damage."""
     with open_file(path) as source:
-        stream = io.BufferedReader(source, 2**20)
-        is_packed = stream.peek(2).startswith(b"\x1f\x8b")
-        try:
-            for fields, block in parse_records(gzip.GzipFile(fileobj=stream) if is_packed else stream):
-                place = number(fields.get("warc-segment-number"))
-                origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
-                if bool(place and origin) == segmented:
-                    total = number(fields.get("warc-segment-total-length"))
-                    row = {"file": path, "block": block, "origin": origin, "number": place, "total": total}
-                    yield row | {column: fields.get(name) for column, name in _FIELDS.items()}
-        except (DamagedRecord, EOFError, gzip.BadGzipFile, zlib.error) as damage:
-            if not segmented:
-                yield {"file": path, "problem": f"unreadable from here on: {damage}"}
+        for found in archive_records(io.BufferedReader(source, 2**20), max_block_bytes):
+            if isinstance(found, DamagedRecord):
+                yield {"file": path, "problem": f"unreadable stretch: {found}"}
+                continue
+            fields, block = found
+            row = {"file": path, "block": block} | {column: fields.get(name) for column, name in _FIELDS.items()}
+            place, total = (number(fields.get(f"warc-segment-{name}")) for name in ("number", "total-length"))
+            if place and (origin := fields.get("warc-segment-origin-id") or row["record_id"]):
+                yield row | {"origin": origin, "number": place, "total": total}
+            else:
+                yield _decoded(row) | {"block": None}
 
 
 def _decoded(record: dict) -> dict:

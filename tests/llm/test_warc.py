@@ -3,6 +3,8 @@
 import base64
 import gzip
 import hashlib
+import io
+import random
 from collections import Counter
 from datetime import datetime, timezone
 
@@ -12,6 +14,7 @@ from hypothesis import strategies as st
 
 from matchspark.llm.warc_format import DamagedRecord, format_response, parse_response
 from matchspark.llm.warc_reader import read_archives, resolve_revisits
+from matchspark.llm.warc_stream import archive_records
 from matchspark.llm.warc_writer import ArchiveLayout, write_archives
 from matchspark.sources.workspace import scratch_table
 from tests.llm.corpora import prose, rows_of, with_clashing_columns
@@ -96,10 +99,57 @@ def test_scattered_repeated_and_damaged_segments(spark, tmp_path):
         "plain": b"5\r\n",
         "info": b"notes",
         "orphan": None,
-        None: "unreadable from here on",
+        None: "unreadable stretch",
     }
 
 
+SOUND = [record(prose(at, 30 * at).encode(), type="resource", record_id=at) for at in range(100)]
+
+DAMAGE = {
+    "absurd length": record(b"abc").replace(b"Length: 3", b"Length: 999999999999999"),
+    "length beyond the file": record(b"abc").replace(b"Length: 3", b"Length: 99999999"),
+    "length into later records": record(b"abc").replace(b"Length: 3", b"Length: 5000"),
+    "short length": record(b"abc").replace(b"Length: 3", b"Length: 1"),
+    "no length": record(b"abc").replace(b"Length: 3", b"Length: x"),
+    "cut head": b"WARC/1.1\r\nWARC-Type: response\r\n",
+    "noise": random.Random(0).randbytes(200_000),
+}
+
+
+def ids_and_damage(content):
+    found = archive_records(io.BytesIO(content), 2**28)
+    return ["damage" if isinstance(one, DamagedRecord) else int(one[0]["warc-record-id"]) for one in found]
+
+
+@pytest.mark.parametrize("damage", DAMAGE.values(), ids=DAMAGE)
+def test_a_damaged_record_costs_no_other(damage):
+    records = [SOUND[0], damage, *SOUND[1:]]
+    for content in (b"".join(records), b"".join(map(gzip.compress, records)), gzip.compress(b"".join(records))):
+        assert ids_and_damage(content) == [0, "damage", *range(1, 100)]
+
+
+@pytest.mark.parametrize("place", [0, 50, 100])
+def test_a_damaged_gzip_member_costs_no_other(place):
+    members, other = list(map(gzip.compress, SOUND)), gzip.compress(record(prose(-1, 500).encode()))
+    for damage in (b"junk", DAMAGE["noise"], other[:200], other[:-8] + bytes(8), other[:10] + b"\xff" * 50):
+        content = b"".join([*members[:place], damage, *members[place:]])
+        assert ids_and_damage(content) == [*range(place), "damage", *range(place, 100)]
+
+
+def test_long_heads_and_blocks_that_hold_an_archive_are_no_damage():
+    records = [record(b"".join(SOUND), record_id=0, target_uri="x" * 300_000), record(DAMAGE["noise"], record_id=1)]
+    assert ids_and_damage(b"".join(records)) == ids_and_damage(b"".join(map(gzip.compress, records))) == [0, 1]
+    assert ids_and_damage(b"") == []
+
+
+def test_damage_gives_rows_and_each_archive_is_unpacked_once(spark, tmp_path):
+    members = list(map(gzip.compress, [DAMAGE["absurd length"], *SOUND]))
+    (tmp_path / "a.warc.gz").write_bytes(b"".join([*members[:9], b"\x1f\x8b\x08 junk", *members[9:]]))
+    records = read_archives(spark, str(tmp_path))
+    (tmp_path / "a.warc.gz").write_bytes(b"")
+    assert records.selectExpr("count(payload)", "count(problem)").first() == (100, 2)
+
+
 def test_no_pages(spark, tmp_path):
     write_archives(spark.createDataFrame([], PAGES), str(tmp_path / "none"))
     assert resolve_revisits(read_archives(spark, str(tmp_path / "none"))).isEmpty()
