@@ -1,13 +1,17 @@
 """A document quality classifier whose evidence is weighed against what is known of the document's site.
 
-The classifier is a logistic regression on the shape of a text: how it repeats itself and what its words
-are made of. These measures mean the same in any language that puts spaces between words.
+The classifier is a logistic regression on the shape of a text (how it repeats itself and what its words are made of)
+and on its hashed words and letter trigrams (see :mod:`.lexicon`). Labels seldom include well-formed gibberish, so a
+second regression learns to tell good texts from copies whose letters are shuffled, and a text must pass both.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+import sys
+import zlib
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +21,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchspark.llm.batches import small_batches
+from matchspark.llm.batches import map_rows, small_batches
+from matchspark.llm.lexicon import LEXICAL_FEATURES, Lexicon, fold_of
+from matchspark.llm.sharing import share
 from matchspark.llm.site_priors import with_site_priors
 from matchspark.llm.words import Words
-from matchspark.sources.workspace import scratch_table
+from matchspark.sources.workspace import lookup_table, scratch_table
 
 # Kinds of word whose share of a text is measured.
 _WORD_KINDS = {
@@ -34,11 +40,17 @@ _WORD_KINDS = {
     "short": r"^\pL{1,3}$",
     "overlong": r"^.{25}",
 }
-SHAPE_FEATURES = ("echoed_words", "reused_words", "reused_pairs", *_WORD_KINDS)
+TEXT_FEATURES = ("echoed_words", "reused_words", "reused_pairs", *_WORD_KINDS, *LEXICAL_FEATURES)
 
 # Added to a text's words when taking shares, so that a handful of words is no extreme case.
 _SMOOTHING_WORDS = 5
 
+_GIBBERISH, _BAD, _GOOD = -1, 0, 1
+
+# One good example in so many is also shown as gibberish, if it has enough characters to tell. With only a few such
+# copies, the lexicon is still too small to know a word from one of them.
+_GOOD_PER_SHUFFLED, _MIN_SHUFFLED_CHARACTERS, _MIN_SHUFFLED_EXAMPLES = 5, 100, 5
+
 
 def classify_quality(
     docs: DataFrame,
@@ -47,16 +59,18 @@ def classify_quality(
     path: Column | str,
     min_probability: float = 0.5,
     regularization: float = 1e-3,
+    max_examples: int = 20_000,
 ) -> DataFrame:
     """Give every row its posterior probability of being of good quality.
 
-    The classifier is fitted on all labelled documents. Its likelihood ratio for a text updates a prior that
-    comes from the other documents of the same path and host (see :func:`with_site_priors`). Texts are read
-    once and never shuffled.
+    The classifier's likelihood ratio for a text updates a prior that comes from all other documents of the same path
+    and host (see :func:`with_site_priors`). Texts are scored whole, however long, and only examples are shuffled. The
+    good examples should cover every language to keep, since any other looks like gibberish.
 
-    A text without words has probability 0. Null hosts are one site, and so are a host's null paths. Rows
-    with null or repeated ids are scored like any other. Labels other than 0 and 1 are ignored, a repeated
-    label counts once, and without examples of both classes all texts with words have probability 1.
+    A text without words has probability 0. Null hosts are one site, and so are a host's null paths. Rows with null or
+    repeated ids are scored like any other. Other columns are ignored, and an empty table gives an empty one. Labels
+    other than 0 and 1 are ignored, and a repeated label counts once. If no document is labelled good, unlabelled ones
+    stand in. If the examples are still all good or all bad, every text has probability 1 or 0.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
@@ -65,14 +79,17 @@ def classify_quality(
         path: Its section of the site.
         min_probability: Documents at or above this are kept.
         regularization: The strength of the classifier's L2 penalty.
+        max_examples: The most labelled documents that the classifier is fitted on. They are drawn by a hash of the id.
 
     Returns:
         ``doc_id``, ``text_probability`` (the classifier alone), ``host_prior``, ``path_prior``,
         ``probability`` and ``kept``.
     """
     sites = [F.xxhash64(host).alias("host"), F.xxhash64(path).alias("path")]
-    shapes = scratch_table(text_shapes(docs.select("doc_id", *sites, "text")))
-    log_odds, training_log_odds = _fit(shapes, labels, regularization)
+    examples = _examples(docs, labels, max_examples)
+    lexicon = Lexicon.fit(examples.withColumn("fold", fold_of("text")))
+    log_odds, training_log_odds = _fit(examples, lexicon, regularization)
+    shapes = scratch_table(text_features(docs.select("doc_id", *sites, "text"), lexicon))
     log_odds = F.when(F.col("has_words"), log_odds).otherwise(-math.inf)
     scored = shapes.select("doc_id", "host", "path", log_odds.alias("log_odds"))
     pooled = with_site_priors(scored.withColumn("text_probability", _logistic(F.col("log_odds"))), "text_probability")
@@ -82,22 +99,54 @@ def classify_quality(
     return pooled.select("doc_id", "text_probability", "host_prior", "path_prior", *verdict)
 
 
-def text_shapes(docs: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``has_words`` and the ``SHAPE_FEATURES``, each a share of the text's words."""
-    schema = docs.drop("text").schema.add("has_words", "boolean")
-    for name in SHAPE_FEATURES:
+def text_features(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Replace ``text`` by ``has_words`` and the ``TEXT_FEATURES``, each a share of the text's words."""
+    schema, shared_lexicon = docs.drop("text").schema.add("has_words", "boolean"), share(docs.sparkSession, lexicon)
+    for name in TEXT_FEATURES:
         schema.add(name, "float")
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 2**22):
+        for batch in small_batches(batches):
             words = Words.of(batch["text"])
-            measured = batch.drop_columns("text").append_column("has_words", pa.array(words.codes.sizes > 0))
-            for name, count in zip(SHAPE_FEATURES, _shape_counts(words)):
-                share = count / (words.codes.sizes + _SMOOTHING_WORDS)
-                measured = measured.append_column(name, pa.array(share, pa.float32()))
+            counts = [*_shape_counts(words), *shared_lexicon.value.counts(words, batch["fold"].to_numpy())]
+            measured = batch.drop_columns(["text", "fold"]).append_column("has_words", pa.array(words.codes.sizes > 0))
+            for name, count in zip(TEXT_FEATURES, counts):
+                shares = count / (words.codes.sizes + _SMOOTHING_WORDS)
+                measured = measured.append_column(name, pa.array(shares, pa.float32()))
             yield measured
 
-    return docs.mapInArrow(measure, schema)
+    return docs.withColumn("fold", fold_of("text")).mapInArrow(measure, schema)
+
+
+def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """The ``label`` and one ``text`` of each document to learn from."""
+
+    def texts_of(labelled: DataFrame) -> DataFrame:
+        drawn = lookup_table(labelled.distinct().orderBy(F.xxhash64("doc_id"), "label").limit(limit))
+        texts = docs.select("doc_id", "text").join(drawn, "doc_id").groupBy("doc_id", "label").agg(F.max("text"))
+        return scratch_table(texts.toDF("doc_id", "label", "text").drop("doc_id"))
+
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("long").alias("label"))
+    examples = texts_of(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    if examples.where(F.col("label") == _GOOD).isEmpty():
+        unlabelled = docs.select("doc_id").join(known, "doc_id", "left_anti")
+        return examples.union(texts_of(unlabelled.withColumn("label", F.lit(_GOOD))))
+    return examples
+
+
+def _gibberish(examples: DataFrame) -> DataFrame:
+    """Copies of good examples in which the lower-case letters change places and all else stays."""
+
+    def shuffled(row: dict) -> list[dict]:
+        characters = np.frombuffer(row["text"].encode("utf-32-le"), "<U1").copy()
+        is_lower, generator = np.strings.islower(characters), np.random.default_rng(zlib.crc32(row["text"].encode()))
+        characters[is_lower] = generator.permutation(characters[is_lower])
+        text = characters.tobytes().decode("utf-32-le")
+        return [{"label": _GIBBERISH, "text": text}] if is_lower.mean() > 0.5 else []
+
+    is_drawn = (F.length("text") >= _MIN_SHUFFLED_CHARACTERS) & (F.hash("text") % _GOOD_PER_SHUFFLED == 0)
+    schema = pa.schema([("label", pa.int64()), ("text", pa.string())])
+    return map_rows(examples.where((F.col("label") == _GOOD) & is_drawn), shuffled, schema)
 
 
 def _shape_counts(words: Words) -> Iterator[np.ndarray]:
@@ -110,17 +159,26 @@ def _shape_counts(words: Words) -> Iterator[np.ndarray]:
         yield codes.sums(is_of_kind[codes.values])
 
 
-def _fit(shapes: DataFrame, labels: DataFrame, regularization: float) -> tuple[Column, float]:
-    """The fitted log odds of good quality, and the log odds among the training documents."""
-    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("double").alias("label"))
-    train = scratch_table(shapes.where("has_words").join(known.distinct(), "doc_id").select("label", *SHAPE_FEATURES))
-    good, bad = train.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-    if not (good and bad):
-        return F.lit(math.inf), 0.0
-    vectors = train.select("label", array_to_vector(F.array(*SHAPE_FEATURES)).alias("features"))
-    model = LogisticRegression(regParam=regularization).fit(vectors)
-    terms = (float(weight) * F.col(name) for name, weight in zip(SHAPE_FEATURES, model.coefficients.toArray()))
-    return sum(terms, F.lit(model.intercept)), math.log(good / bad)
+def _fit(examples: DataFrame, lexicon: Lexicon, regularization: float) -> tuple[Column, float]:
+    """The fitted log odds that a text is good rather than bad or gibberish, and those odds among the examples."""
+    train = scratch_table(text_features(examples.union(_gibberish(examples)), lexicon).where("has_words"))
+    sizes = Counter(dict(train.groupBy("label").count().collect()))
+    faults = {_BAD: TEXT_FEATURES} if sizes[_BAD] else {}
+    if sizes[_GIBBERISH] >= _MIN_SHUFFLED_EXAMPLES:
+        faults[_GIBBERISH] = ("rare_words", "rare_spellings")
+    if not (sizes[_GOOD] and faults):
+        return F.lit(-math.inf if faults else math.inf), 0.0
+
+    def odds_of(fault: int, features: Sequence[str]) -> Column:
+        label = (F.col("label") == fault).cast("double").alias("label")
+        rows = train.where(F.col("label").isin(_GOOD, fault))
+        vectors = rows.select(label, array_to_vector(F.array(*features)).alias("features"))
+        model = LogisticRegression(regParam=regularization).fit(vectors)
+        terms = (float(weight) * F.col(name) for name, weight in zip(features, model.coefficients.toArray()))
+        return F.exp(sum(terms, F.lit(model.intercept)))
+
+    odds_against = sum(odds_of(fault, features) for fault, features in faults.items())
+    return -F.log(odds_against + sys.float_info.min), math.log(sizes[_GOOD] / sum(map(sizes.get, faults)))
 
 
 def _logistic(log_odds: Column) -> Column:

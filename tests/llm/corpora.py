@@ -28,6 +28,12 @@ def junk(seed, words):
     return styles[seed % len(styles)]
 
 
+def as_gibberish(text):
+    """Deliberately corrupted text: every letter becomes a random consonant of the same case."""
+    draw, consonants = random.Random(text), "bcdfghjklmnpqrstvwxz"
+    return re.sub(r"[^\W\d_]", lambda it: draw.choice(consonants.upper() if it[0].isupper() else consonants), text)
+
+
 def edited(text, seed, edits):
     """The text with so many words replaced."""
     draw, words = random.Random(seed), text.split()

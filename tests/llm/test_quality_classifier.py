@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from matchspark.llm.quality_classifier import classify_quality
 from matchspark.llm.site_priors import url_host, url_section, with_site_priors
-from tests.llm.corpora import junk, prose, rows_of, with_clashing_columns
+from tests.llm.corpora import as_gibberish, junk, prose, rows_of, with_clashing_columns
 
 PAGES, LABELS = "doc_id long, text string, url string", "doc_id long, quality int"
 
 
-def classified(spark, rows, labels):
+def classified(spark, rows, labels, **options):
     docs = with_clashing_columns(spark.createDataFrame(rows, PAGES), "host", "path", "kept", "probability", "quality")
-    return classify_quality(docs, spark.createDataFrame(labels, LABELS), url_host("url"), url_section("url"))
+    labels = spark.createDataFrame(labels, LABELS)
+    return classify_quality(docs, labels, url_host("url"), url_section("url"), **options)
 
 
 def test_held_out_documents_and_odd_rows(spark):
@@ -61,8 +62,65 @@ def test_priors_beat_both_raw_and_pooled_shares(spark):
     np.testing.assert_allclose(hot.path_prior, hot.raw, atol=0.005)
 
 
-def test_nothing_to_learn_from_and_nothing_to_judge(spark):
+def test_gibberish_and_the_words_of_spam_are_told_from_prose_of_the_same_shape(spark):
+    def spam(seed):
+        words = prose(seed, 60).split()
+        return " ".join(["kalolo", "mimiba", "sunrika"][at % 3] if at % 7 == 3 else it for at, it in enumerate(words))
+
+    texts = [*(prose(seed, 60) for seed in range(400)), *map(spam, range(400, 500))]
+    texts += [as_gibberish(prose(seed, 60)) for seed in range(500, 550)]
+    labels = [(doc_id, int(doc_id < 400)) for doc_id in range(0, 500, 2)]
+    verdicts = classified(spark, [(*row, None) for row in enumerate(texts)], labels)
+    assert sorted(row.doc_id for row in verdicts.where("kept").collect()) == list(range(400))
+
+
+def priors_by_definition(docs):
+    """The host and path prior of each document, from means of groups instead of running sums."""
+
+    def strength(levels):
+        between = sum((n * (means - np.average(means, weights=n)) ** 2).sum() for n, means in levels)
+        freedom, scale = sum(len(n) - 1 for n, _ in levels), sum(n.sum() - (n**2).sum() / n.sum() for n, _ in levels)
+        return max(noise * scale / (between - noise * freedom), 1)
+
+    by_path = docs.groupby(["host", "path"]).text_probability
+    noise = ((docs.text_probability - by_path.transform("mean")) ** 2).sum() / (len(docs) - by_path.ngroups)
+    paths = by_path.agg(n="size", share="mean").reset_index()
+    path_strength = strength([(own.n, own.share) for _, own in paths.groupby("host")])
+    paths["weight"] = 1 / (1 / paths.n + 1 / path_strength)
+    hosts = [(own.weight.sum(), np.average(own.share, weights=own.weight)) for _, own in paths.groupby("host")]
+    sizes, shares = np.transpose(hosts)
+    host_strength = strength([(sizes, shares)])
+    overall = np.average(shares, weights=sizes / (sizes + host_strength))
+    for at, doc in docs.iterrows():
+        others = paths[(paths.host == doc.host) & (paths.path != doc.path)]
+        host_prior = np.average([overall, *others.share], weights=[host_strength, *others.weight])
+        peers = docs.text_probability[(docs.host == doc.host) & (docs.path == doc.path)].drop(at)
+        yield host_prior, (peers.sum() + path_strength * host_prior) / (len(peers) + path_strength)
+
+
+def test_priors_and_posteriors_equal_their_definitions(spark):
+    sites = [(host, path) for host in range(5) for path in range(3) for _ in range(10 + 7 * path)]
+    docs = pd.DataFrame(sites, columns=["host", "path"])
+    is_good = np.random.default_rng(0).random(len(docs)) < 0.05 + 0.15 * docs.host + 0.15 * docs.path
+    urls = [f"https://h{host}.example/{path}/" for host, path in sites]
+    rows = [(at, (prose if is_good[at] else junk)(at, 9), url) for at, url in enumerate(urls)]
+    judged = classified(spark, rows, list(enumerate(map(int, is_good)))).orderBy("doc_id").toPandas()
+    expected = list(priors_by_definition(docs.assign(text_probability=judged.text_probability)))
+    np.testing.assert_allclose(judged[["host_prior", "path_prior"]], expected)
+    odds = judged[["probability", "text_probability", "path_prior"]].map(lambda share: share / (1 - share))
+    training_odds = is_good.sum() / (~is_good).sum()
+    np.testing.assert_allclose(odds.probability, odds.path_prior * odds.text_probability / training_odds, rtol=1e-6)
+
+
+def test_with_bad_labels_alone_unlabelled_documents_stand_in_for_good_ones(spark):
+    rows = [(seed, (prose if seed < 100 else junk)(seed, 60), None) for seed in range(140)]
+    verdicts = classified(spark, rows, [(seed, 0) for seed in range(100, 136)])
+    assert sorted(row.doc_id for row in verdicts.where("kept").collect()) == list(range(100))
+
+
+def test_nothing_to_learn_from_a_verdict_right_at_the_threshold_and_nothing_to_judge(spark):
     rows = [(1, junk(1, 20), None), (2, "", None)]
-    for labels in ([], [(1, 0)]):
-        assert rows_of(classified(spark, rows, labels).select("doc_id", "probability")) == {(1, 1.0): 1, (2, 0.0): 1}
+    for labels, probability in (([], 1.0), ([(1, 1)], 1.0), ([(1, 0)], 0.0)):
+        verdicts = classified(spark, rows, labels, min_probability=1).select("doc_id", "probability", "kept")
+        assert rows_of(verdicts) == {(1, probability, probability == 1): 1, (2, 0.0, False): 1}
     assert classified(spark, [], [(1, 0), (2, 1)]).isEmpty()

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from matchspark.llm import queries, queries_sql
 from matchspark.llm.vocabularies import read_vocabulary
-from tests.llm.corpora import words_of
+from tests.llm.corpora import as_gibberish, words_of
 from tests.llm.test_mixing import exact_targets
 from tests.llm.test_quality_rules import measured
 from tests.llm.test_secret_scan import pattern_spans
@@ -64,19 +64,30 @@ def test_secret_scan(spark, medium_dir, documents):
     assert scanned.n_assign.any()
 
 
-def test_quality_rules(spark, medium_dir, documents):
-    judged = by_document(queries.quality_rules(spark, medium_dir), documents)
+def with_half_the_labels(folder, documents):
+    """Write a data folder that shows every second label, and return which documents' labels are held out."""
+    is_shown = documents.doc_id % 2 == 0
+    documents.drop(columns=["quality", "toxic"]).to_parquet(folder / "documents.parquet", index=False)
+    documents.loc[is_shown, ["doc_id", "quality"]].dropna().to_parquet(folder / "labels.parquet", index=False)
+    return ~is_shown & documents.quality.notna()
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_quality_rules_on_labels_that_they_have_not_seen(spark, tmp_path, documents):
+    held_out = with_half_the_labels(tmp_path, documents)
+    judged = by_document(queries.quality_rules(spark, str(tmp_path)), documents)
     assert list(judged.iloc[:, 1:7].itertuples(index=False)) == list(map(measured, documents.text))
-    assert judged.kept[(documents.quality == 1) & ~judged.base_failed].mean() > 0.99
-    assert judged.kept[documents.quality == 0].mean() < 0.1 and not judged.kept[judged.base_failed].any()
+    assert judged.kept[held_out & (documents.quality == 1) & ~judged.base_failed].mean() > 0.99
+    assert judged.kept[held_out & (documents.quality == 0)].mean() < 0.1 and not judged.kept[judged.base_failed].any()
 
 
-def test_quality_classifier_on_labels_that_it_has_not_seen(spark, tmp_path, documents):
-    is_shown = documents.doc_id % 2 == 0
-    documents.drop(columns=["quality", "toxic"]).to_parquet(tmp_path / "documents.parquet", index=False)
-    documents.loc[is_shown, ["doc_id", "quality"]].dropna().to_parquet(tmp_path / "labels.parquet", index=False)
+def test_quality_classifier_on_labels_that_it_has_not_seen_and_on_gibberish(spark, tmp_path, documents):
+    is_garbled = documents.quality.isna() & (documents.doc_id % 6 == 1) & (documents.n_chars > 200)
+    documents = documents.assign(text=documents.text.mask(is_garbled, documents.text[is_garbled].map(as_gibberish)))
+    held_out = with_half_the_labels(tmp_path, documents)
     judged = by_document(queries.quality_classifier(spark, str(tmp_path)), documents)
-    assert (judged.kept == documents.quality)[~is_shown & documents.quality.notna()].mean() > 0.98
+    assert (judged.kept == documents.quality)[held_out].mean() > 0.98
+    assert is_garbled.sum() > 50 and not judged.kept[is_garbled].any()
 
 
 def test_token_shards(spark, medium_dir, documents):
