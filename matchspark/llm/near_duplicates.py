@@ -5,6 +5,8 @@
    most of even the largest group of copies with a few comparisons per document.
 3. A bucket whose other members still lie in several components is settled in full: all who are outside
    its largest component meet everybody else. No candidate is left out, however large the bucket.
+4. Where that would make a crowd meet in pairs, as pages of one template would, its members are first
+   sorted into exact buckets by their rarest shingles.
 
 Only the texts of documents that share a bucket are ever stored or compared.
 """
@@ -23,7 +25,8 @@ from matchspark.llm.batches import small_batches
 from matchspark.llm.components import connected_components
 from matchspark.llm.joins import join_groups, without_documents
 from matchspark.llm.minhash import Similarity, signatures
-from matchspark.llm.pair_verification import verified_links
+from matchspark.llm.pair_verification import crowded_arenas, verified_links
+from matchspark.llm.prefix_filter import rare_shingle_buckets
 from matchspark.llm.words import Words
 from matchspark.sources.workspace import broadcast_if_small, lookup_table, scratch_table
 
@@ -33,7 +36,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Every link is confirmed on the words themselves, and a pair exactly at the threshold is linked. A null,
     empty or blank text has no shingles and no links. Rows that share a ``doc_id`` are one document, for
-    which the text with the most shingles stands. Rows without an id are left out.
+    which the text with the most shingles stands. Rows without an id are left out. Texts of any
+    length are compared whole, other columns are ignored, and an empty table gives an empty one.
 
     Returns:
         Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of its group) and
@@ -48,7 +52,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     members = scratch_table(_bucket_members(distinct_sets, similarity))
     candidates = scratch_table(_candidate_texts(texts, sketches, members))
     first_stars = connected_components(verified_links(_seats_around_firsts(members), candidates, similarity))
-    late_links = verified_links(_seats_of_unsettled(members, first_stars), candidates, similarity)
+    late_links = verified_links(_late_seats(members, first_stars, candidates, similarity), candidates, similarity)
     stars = connected_components(first_stars.union(late_links))
     return (
         sets.join(broadcast_if_small(stars), "node", "left")
@@ -128,6 +132,18 @@ def _seats_around_firsts(members: DataFrame) -> DataFrame:
     return seats.withColumns({"is_probe": F.col("doc_id") == F.col("arena"), "component": F.col("doc_id")})
 
 
+def _late_seats(members: DataFrame, stars: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Where the members of buckets still have to meet, once each has met the first."""
+    others = members.where((F.col("doc_id") != F.col("first")) & (F.col("members") > 2))
+    seats = scratch_table(_seats_of_unsettled(others, stars))
+    crowded = lookup_table(crowded_arenas(seats))
+    if crowded.isEmpty():
+        return seats
+    crowd = lookup_table(seats.join(crowded, "arena", "left_semi").select("doc_id").distinct())
+    sorted_out = _seats_of_unsettled(rare_shingle_buckets(texts.join(crowd, "doc_id", "left_semi"), similarity), stars)
+    return seats.join(crowded, "arena", "left_anti").unionByName(sorted_out).distinct()
+
+
 def _seats_of_unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
     """An arena for each component that is the largest in an unsettled bucket, with those buckets' members.
 
@@ -135,12 +151,10 @@ def _seats_of_unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
     """
     labels = stars.select(F.col("node").alias("doc_id"), F.col("root").alias("component"))
     sizes = scratch_table(labels.groupBy("component").agg(F.count("*").alias("size")))
-    others = (
-        members.where((F.col("doc_id") != F.col("first")) & (F.col("members") > 2))
-        .join(broadcast_if_small(labels), "doc_id", "left")
-        .select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+    labelled = members.join(broadcast_if_small(labels), "doc_id", "left").select(
+        "bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
     )
-    sized = scratch_table(join_groups(others, sizes, ["component"], "size", "left"))
+    sized = scratch_table(join_groups(labelled, sizes, ["component"], "size", "left"))
     unsettled = scratch_table(
         sized.groupBy("bucket")
         .agg(

@@ -47,17 +47,22 @@ def verified_links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -
     return seated.groupBy(*_TILE).applyInArrow(link_tile, "first long, second long")
 
 
+def crowded_arenas(seats: DataFrame) -> DataFrame:
+    """Each ``arena`` whose probes fill several blocks, so that its tiles outgrow its documents."""
+    return seats.groupBy("arena").agg(_blocks_for(F.col("is_probe")).alias("blocks")).where("blocks > 1").drop("blocks")
+
+
+def _blocks_for(chosen: Column) -> Column:
+    return F.ceil(F.sum(chosen.cast("long") * (F.col("n_shingles") + _SHINGLES_PER_DOCUMENT)) / BLOCK_SHINGLES)
+
+
 def _tiled(seats: DataFrame) -> DataFrame:
     """One row per seat and tile. Probes fill the first blocks of an arena and the others the rest."""
     is_probe, block, probe_blocks = F.col("is_probe"), F.col("block"), F.col("probe_blocks")
-
-    def blocks_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(chosen.cast("long") * (F.col("n_shingles") + _SHINGLES_PER_DOCUMENT)) / BLOCK_SHINGLES)
-
     arenas = scratch_table(
         seats.groupBy("arena").agg(
-            blocks_for(is_probe).alias("probe_blocks"),
-            blocks_for(~is_probe).alias("other_blocks"),
+            _blocks_for(is_probe).alias("probe_blocks"),
+            _blocks_for(~is_probe).alias("other_blocks"),
             F.count("*").alias("seats"),
         )
     )
