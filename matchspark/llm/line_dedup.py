@@ -23,7 +23,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 5, min_chars: int =
     dropped positions is too large to broadcast.
 
     A null or empty text is one empty line, and a text that loses all its lines becomes empty. Rows that
-    share a ``doc_id`` count as one document but are each returned; a null id is the smallest id.
+    share a ``doc_id`` count as one document but are each returned; a null id is the smallest id. Texts
+    and lines of any length are read whole, other columns are ignored, and an empty table gives an empty one.
 
     Returns:
         Per row: ``doc_id``, the remaining ``text``, ``n_lines`` (before dropping) and ``n_dropped``.

@@ -49,7 +49,8 @@ def plan_mixture(docs: DataFrame, mixture: Mixture, block_rows: int = 4096) -> D
     a document, and its expected number of documents too. The outcome does not depend on partitioning.
 
     A null text has size 0. Null is a source of its own, and nothing is taken from a source without words.
-    Rows with null or repeated ids are drawn like any others.
+    Rows with null or repeated ids are drawn like any others. A text is never cut, so a very long one
+    widens its source's miss. Other columns are ignored, and an empty table gives an empty one.
 
     Returns:
         Per row: ``doc_id``, ``size``, ``source_size``, the source's ``target``, the words ``taken``,

@@ -91,7 +91,8 @@ def apply_quality_rules(
     """Measure and judge every row by its own text, so null and repeated ids pass through.
 
     A null text counts as empty: all its measures are 0, and it has too few words. A document exactly at
-    a limit is kept.
+    a limit is kept. A text of any length is measured whole, other columns are ignored, and an empty table
+    gives an empty one.
 
     Returns:
         ``doc_id``; ``n_words``; ``word_chars``, the code points in words; ``n_symbols``; ``n_dup_lines``,

@@ -90,6 +90,7 @@ def find_secrets(docs: DataFrame, test: EfficiencyTest = EfficiencyTest()) -> Da
     string; and ``random``, a string that fails the efficiency test.
 
     A null or empty text has no spans. Rows are scanned one by one, so null and repeated ids pass through.
+    A text may have any length, other columns are ignored, and an empty table gives an empty one.
 
     Returns:
         ``doc_id``, ``text`` and ``spans``: ``kind``, ``start`` and exclusive ``end`` in code points, ordered

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -82,5 +83,23 @@ def test_named_weights_choose_and_repeat_whole_rows(spark):
     assert rows_of(mixed.select("source")) == {("a",): 20, (None,): 12}
 
 
+def test_a_flight_ends_in_a_corner_of_the_balanced_samples():
+    sizes, chances = np.array([3, 14, 15, 92, 65, 35]), np.array([0.2, 0.7, 0.5, 0.4, 0.9, 0.3])
+    constraints, corners = np.array([np.ones(6), sizes]), []
+    for free, decided in product(map(list, combinations(range(6), 2)), product([0.0, 1.0], repeat=6)):
+        corner = np.array(decided)
+        corner[free] += np.linalg.solve(constraints[:, free], constraints @ (chances - corner))
+        corners += [corner] * bool(((corner > -1e-9) & (corner < 1 + 1e-9)).all())
+    for seed in range(300):
+        flown = fly(sizes, chances, np.random.default_rng(seed).random(6))
+        assert np.abs(corners - flown).max(axis=1).min() < 1e-8
+
+
+def test_a_very_long_text_is_taken_whole_or_not_at_all(spark):
+    rows = [(0, "w " * 500_000, "a"), *((doc_id, "w " * 10, "a") for doc_id in range(1, 50))]
+    plan = plan_mixture(spark.createDataFrame(rows, SOURCED), MIXTURE).orderBy("doc_id").collect()
+    assert plan[0].taken in (500_000, 1_000_000) and abs(sum(row.taken for row in plan) - plan[0].target) <= 250_000
+
+
 def test_no_documents(spark):
     assert plan_mixture(spark.createDataFrame([], SOURCED), MIXTURE).isEmpty()

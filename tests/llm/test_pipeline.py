@@ -19,7 +19,7 @@ CLEAN, JUNK, WORDLESS, COPIES, LEAKS = range(120), range(200, 240), [300, 301],
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     item = prose(-1, 30)
-    texts = {seed: prose(seed + 2, 5000 if seed == 8 else 200 + seed) for seed in CLEAN}
+    texts = {seed: prose(seed + 2, 60_000 if seed == 8 else 200 + seed) for seed in CLEAN}
     texts |= {seed: junk(seed, 90) for seed in JUNK}
     texts |= {300: None, 301: "", 400: texts[1], 401: edited(texts[2], 0, 2), 500: f"{prose(999, 300)} {item}"}
     texts[None] = prose(998, 100)
@@ -67,7 +67,8 @@ def test_rows_pass_through_unchanged(stage_results):
         assert result.dtypes == documents.dtypes and set(rows_of(result)) <= set(rows_of(documents))
 
 
-def test_a_run_equals_its_stages_and_leaves_one_table(spark, data_dir, stage_results, tmp_path, count_work_tables):
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_run_without_broadcasts_equals_its_stages(spark, data_dir, stage_results, tmp_path, count_work_tables):
     result = corpus_pipeline.run(spark, data_dir, str(tmp_path / "store"))
     assert count_work_tables() == 1
     assert rows_of(result) == rows_of(stage_results[-1])

@@ -9,12 +9,14 @@ import random
 import re
 import string
 import uuid
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from matchspark.errors import InputError
 from matchspark.llm.secret_scan import EfficiencyTest, find_secrets, redact
+from matchspark.llm.vocabularies import read_vocabulary
 from tests.llm.corpora import DOCUMENTS, physical_plan, prose, with_clashing_columns
 
 
@@ -61,6 +63,30 @@ def test_random_strings_are_found(spark, alphabet, least_share):
     assert random_share(spark, strings) >= least_share
 
 
+def merged_tokens(text, ranks):
+    """Byte-pair encoding by its definition: join the best-ranked neighbours until no pair is in the vocabulary."""
+    tokens = [bytes([byte]) for byte in text.encode()]
+    while ranked := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(tokens)) if a + b in ranks]:
+        at = min(ranked)[1]
+        tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
+    return tokens
+
+
+def test_random_spans_equal_a_plain_count_of_tokens(spark):
+    lines, draw = read_vocabulary(EfficiencyTest().vocabulary).splitlines(), random.Random(2)
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, lines)}
+    pieces = ["station", "Report", "ing", "_x", "zq", "X", "7", "Kw", "40", "j"]
+    strings = ["q1" + "".join(draw.choices(pieces, k=draw.randint(5, 25))) for _ in range(600)]
+    expected, start = [], 2
+    for text in strings:
+        runs = re.findall("[A-Za-z]+|[0-9]+", text)
+        chars, tokens = sum(map(len, runs)), sum(len(merged_tokens(run, ranks)) for run in runs)
+        expected += [("random", start, start + len(text))] * (20 <= chars < 1.9 * tokens)
+        start += len(text) + 1
+    [row] = find_secrets(spark.createDataFrame([(1, " ".join(["😀", *strings]))], DOCUMENTS)).collect()
+    assert row.spans == expected and 100 < len(expected) < 400
+
+
 def test_digests_identifiers_and_words_are_left_alone(spark):
     seeds = [bytes([number]) for number in range(30)]
     harmless = [hashlib.new(name, seed).hexdigest() for seed in seeds for name in ("md5", "sha1", "sha256", "sha512")]
