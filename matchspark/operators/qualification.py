@@ -8,7 +8,8 @@ It dies once enough rivals are ahead, and every few fixtures equal scenarios are
 
 A team takes up a column only from its first fixture until it is decided, so unconnected fixtures add to
 the work instead of multiplying it. Any group is answered; one that is large, closely knit and wholly
-open takes exponential time, spread over the cluster.
+open takes exponential time, spread over the cluster. Groups of the usual size need none of this, and
+have their endings listed in one step.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ from matchspark.operators.groups import QUALIFYING_PLACES
 from matchspark.operators.matches import TEAM_COLUMNS, from_side, with_sides
 from matchspark.operators.ordered import first_rows
 from matchspark.operators.schedules import SIDES, group_schedules
+from matchspark.operators.small_groups import listed_chances, small_groups
 from matchspark.session import run_together
 from matchspark.sources.tables import union_all
-from matchspark.sources.workspace import LoopState, broadcast_if_small, scratch_table
+from matchspark.sources.workspace import LoopState, broadcast_if_small, lookup_table, scratch_table
 
 # Few teams under way make few scenarios, which are worth merging less often.
 _FIXTURES_PER_MERGE, _FIXTURES_PER_COMMON_MERGE = 1, 4
@@ -47,22 +49,16 @@ def qualification_chances(
     Args:
         table: One row per ``by`` and ``team``, with its ``points`` so far and its ``tie_order``.
         open_fixtures: ``by``, both teams and three probabilities that sum to 1. The fixtures end
-            independently. They are read twice.
+            independently. They are read several times.
         by: The columns that identify a group, and the forecaster if there are several.
         places: How many teams qualify.
     """
     by, team = list(by), [*by, "tie_order"]
     teams = scratch_table(_with_prospects(table, open_fixtures, by))
-    contenders = scratch_table(_contenders(teams, by, places))
-    schedules = scratch_table(group_schedules(open_fixtures, contenders, by).withColumn("shape", _shape()))
-    # Shapes are logarithms, so there are only a few.
-    shapes = schedules.groupBy("shape").agg(F.max("slots"), F.max(F.size("schedule"))).collect()
-    solvers = (
-        partial(_solved, contenders, schedules.where(F.col("shape") == shape), team, places, slots, fixtures)
-        for shape, slots, fixtures in shapes
-    )
-    unchallenged = contenders.join(schedules, team, "left_anti").select(*team, F.lit(1.0).alias("chance"))
-    chances = union_all([unchallenged, *run_together(*solvers)])
+    small = lookup_table(small_groups(teams, by))
+    chances = listed_chances(*(rows.join(small, by, "left_semi") for rows in (teams, open_fixtures)), by, places)
+    if not (others := teams.join(small, by, "left_anti")).isEmpty():
+        chances = chances.unionByName(_chances_by_scenarios(others, open_fixtures, by, places))
     pct = F.least(100 * F.coalesce("chance", F.lit(0.0)), F.lit(100.0))
     return teams.join(chances, team, "left").withColumn("qualify_pct", pct).drop("chance")
 
@@ -91,6 +87,19 @@ def _with_prospects(table: DataFrame, open_fixtures: DataFrame, by: Sequence[str
     return teams.withColumn("expected_points", F.col("points") + F.col("gain")).drop("gain")
 
 
+def _chances_by_scenarios(teams: DataFrame, open_fixtures: DataFrame, by: list[str], places: int) -> DataFrame:
+    team, contenders = [*by, "tie_order"], scratch_table(_contenders(teams, by, places))
+    schedules = scratch_table(group_schedules(open_fixtures, contenders, by).withColumn("shape", _shape()))
+    # Shapes are logarithms, so there are only a few.
+    shapes = schedules.groupBy("shape").agg(F.max("slots"), F.max(F.size("schedule"))).collect()
+    solvers = (
+        partial(_solved, contenders, schedules.where(F.col("shape") == shape), team, places, slots, fixtures)
+        for shape, slots, fixtures in shapes
+    )
+    unchallenged = contenders.join(schedules, team, "left_anti").select(*team, F.lit(1.0).alias("chance"))
+    return union_all([unchallenged, *run_together(*solvers)])
+
+
 def _contenders(teams: DataFrame, by: Sequence[str], places: int) -> DataFrame:
     """The teams that could still pass one of their group's present ``leaders``, or are among them.
 

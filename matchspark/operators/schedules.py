@@ -13,7 +13,8 @@ from matchspark.conventions import DRAW_POINTS, LOSS_POINTS, WIN_POINTS
 
 SIDES = ("home", "away")
 
-_GAINS = {
+# The points that the home and the away team take from each ending, under the name of its probability.
+GAINS = {
     "p_draw": (DRAW_POINTS, DRAW_POINTS),
     "p_local": (WIN_POINTS, LOSS_POINTS),
     "p_away": (LOSS_POINTS, WIN_POINTS),
@@ -35,7 +36,7 @@ def group_schedules(open_fixtures: DataFrame, contenders: DataFrame, by: Sequenc
         named = standings.toDF(*by, f"{side}_team", f"{side}_order", f"{side}_points")
         open_fixtures = open_fixtures.join(named, [*by, f"{side}_team"], "left")
     orders = [f"{side}_order" for side in SIDES]
-    listed = F.struct(F.array(*orders).alias("teams"), F.array("home_points", "away_points").alias("points"), *_GAINS)
+    listed = F.struct(F.array(*orders).alias("teams"), F.array("home_points", "away_points").alias("points"), *GAINS)
     relevant = open_fixtures.dropna(how="all", subset=orders).fillna(_OUTSIDER, orders)
     groups = relevant.groupBy(*by).agg(F.sort_array(F.collect_list(listed)).alias("fixtures"))
 
@@ -83,6 +84,6 @@ def _endings(step: Column) -> Column:
         sides += (value.alias(f"{side}_{name}") for name, value in own.items())
     endings = (
         F.struct(fixture[odds].alias("odds"), *sides, F.lit(home).alias("home_gain"), F.lit(away).alias("away_gain"))
-        for odds, (home, away) in _GAINS.items()
+        for odds, (home, away) in GAINS.items()
     )
     return F.array(*endings)

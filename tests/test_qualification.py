@@ -38,9 +38,10 @@ def counted(points, games, places):
     return 100 * weight @ (np.argsort(np.argsort(-final, kind="stable"), kind="stable") < places)
 
 
-@pytest.mark.parametrize("places", [2, 3])
+@pytest.mark.parametrize(("places", "listed_teams"), [(2, 0), (3, 0), (2, 8), (3, 8)])
 @pytest.mark.usefixtures("many_partitions")
-def test_groups_of_many_shapes(spark, places):
+def test_groups_of_many_shapes(spark, monkeypatch, places, listed_teams):
+    monkeypatch.setattr("matchspark.operators.small_groups.MAX_TEAMS", listed_teams)
     random = np.random.default_rng(places)
 
     def games(pairs):
@@ -50,6 +51,7 @@ def test_groups_of_many_shapes(spark, places):
         "lone": ([0], []),
         "finished": ([4, 9, 4, 0], []),
         "four": ([0] * 4, games(combinations(range(4), 2))),
+        "five": ([0, 1, 0, 0, 2], games(combinations(range(5), 2))),
         "all drawn": ([0] * 4, [(*pair, [1.0, 0.0, 0.0]) for pair in combinations(range(4), 2)]),
         "six under way": ([3, 0, 1, 1, 0, 3], games(list(combinations(range(6), 2))[3:])),
         "large, nearly over": (random.integers(20, 24, 40).tolist(), games([(30, 31), (5, 39), (5, 31)])),
