@@ -3,7 +3,7 @@
 A block is one DataFrame row that holds some thousands of training rows: a byte per feature, their
 targets and their raw scores. A pass sums gradient histograms in every task and adds them up in a
 tree of shuffles, so what is collected has the same size for any number of rows. Tasks keep no state;
-a lost block is rebuilt from the checkpoint by applying the trees again.
+a lost block is rebuilt from the last checkpoint by applying the later trees again.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ _FAN_IN = 32
 # Stored scores lag behind by at most this many stages, which each pass applies on the fly.
 _STAGES_PER_REFRESH = 8
 
+# A lost block is rebuilt through fewer refreshes than this.
+_REFRESHES_PER_CHECKPOINT = 5
+
 # Derivatives are rounded to multiples of this, which makes their sums exact. The same rows then give
 # the same trees however they are partitioned.
 _RESOLUTION = 2.0**-18
@@ -53,6 +56,7 @@ class BinnedRows:
         self._tasks = max(min(cores, math.ceil(count / _MIN_TASK_ROWS)), math.ceil(count / _MAX_TASK_ROWS))
         self._features = len(edges)
         self._unapplied: list[Sequence[Tree]] = []
+        self._refreshes = 0
 
         def bin_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in _gathered(batches):
@@ -107,7 +111,9 @@ class BinnedRows:
         def apply_stages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return map(_pack, _unpack(batches, stages))
 
-        self._blocks = outdated.mapInArrow(apply_stages, _BLOCK_SCHEMA).persist()
+        self._refreshes += 1
+        blocks = outdated.mapInArrow(apply_stages, _BLOCK_SCHEMA)
+        self._blocks = (blocks if self._refreshes % _REFRESHES_PER_CHECKPOINT else materialize(blocks)).persist()
         self._unapplied = []
         return outdated
 
