@@ -5,7 +5,8 @@ Run it as ``spark-submit --conf spark.checkpoint.dir=FOLDER corpus_pipeline.py D
 A stage takes the session, the documents that the stage before has kept, and the data folder, which also
 holds ``labels`` and ``benchmark``. All but the last return rows of ``docs`` unchanged, with all their columns.
 The three filters decide by ``doc_id``: they drop rows without one, and treat rows that share one alike. An
-empty table gives an empty table. For null, empty and tied values, see the operator that a stage calls.
+empty table gives an empty table, no text is ever cut, and further columns may have any name. For null, empty
+and tied values, see the operator that a stage calls.
 """
 
 from __future__ import annotations
