@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return count_files(spark, path) > 0
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is at exactly this path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its file system and from the root, so that it does not depend on any default."""
     file_system, location = _locate(spark, path)

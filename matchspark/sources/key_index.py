@@ -29,6 +29,8 @@ _MAX_FOLDERS = 2**16
 # Keeps a scan's filter small enough to be compiled.
 _KEYS_PER_SCAN = 128
 
+_TINY_PAGES = 16
+
 _HASH, _FOLDER, _HASH_BITS = "_key_hash", "key_folder", 46
 
 
@@ -53,6 +55,11 @@ class KeyIndex:
             writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path, partitionBy=_FOLDER)
         return index
 
+    @property
+    def is_tiny(self) -> bool:
+        """Whether reading all rows costs less than working out which to read."""
+        return self.folders == 1 and self.rows <= _TINY_PAGES * PAGE_ROWS
+
     def rows_near(self, keys: DataFrame, path: str, schema: StructType) -> DataFrame:
         """A part of the table that holds all rows of these distinct, stored keys."""
         layout = StructType(list(schema)).add(_HASH, "long").add(_FOLDER, "long")

@@ -89,10 +89,13 @@ class Version:
     def rows_of(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of an indexed table whose key occurs in ``keys``. Few keys read little and shuffle nothing."""
         entry = self._entry(name)
-        index, changes = KeyIndex(**entry.index), self.changes(name)
-        keys = lookup_table(keys.select(index.column).distinct())
+        index = KeyIndex(**entry.index)
+        keys = keys.select(index.column).distinct()
+        if index.is_tiny:
+            return self.read(name).join(keys, index.column, "left_semi")
+        keys = lookup_table(keys)
         nearby = index.rows_near(keys, f"{self.path}/{entry.snapshot}", StructType.fromJson(entry.schema))
-        return _merged(nearby, changes, entry.key).join(keys, index.column, "left_semi")
+        return _merged(nearby, self.changes(name), entry.key).join(keys, index.column, "left_semi")
 
     def changes(self, name: str) -> DataFrame | None:
         """The last change to each key since the table's snapshot, if there is any."""
@@ -175,6 +178,8 @@ class TableSet:
         return [f"{self._path}/{name}" for name in unread if name[:12].isdigit() and int(name[:12]) <= version.number]
 
     def _manifests(self) -> list[str]:
+        if not files.is_folder(self._spark, self._path):
+            return []
         return [name for name in files.list_names(self._spark, f"{self._path}/{_MANIFESTS}") if name.endswith(".json")]
 
     def _written(self, draft: Version, name: str, table: NewTable | Change) -> _Entry:

@@ -17,7 +17,7 @@ def test_every_command_has_help(command, capsys):
     assert f"matchspark {command}" in capsys.readouterr().out
 
 
-def test_from_csv_files_without_ids_to_a_forecast(tmp_path, capsys):
+def test_from_csv_files_without_ids_to_a_forecast_and_a_store(tmp_path, capsys):
     days = [date(2020, 1, 1) + timedelta(number) for number in range(60)]
     fixtures = ["United States,Iran,2,0", "Iran,United States,0,1", "Iran,South Korea,1,1"]
     inputs = {
@@ -55,6 +55,13 @@ def test_from_csv_files_without_ids_to_a_forecast(tmp_path, capsys):
     assert [line[-2].strip() for line in cells] == [f"{pct:.2f}%" for pct in percentages.values()]
     assert percentages["UnitedStates Wins"] > 80 > 20 > percentages["Iran Wins"]
 
+    (tmp_path / "new.csv").write_text("rank_date,country_full,total_points,rank\n2020-01-01,USA,1700,2\n")
+    assert run(f"create-store {sources.replace('{}/new.csv', '')} --store-path {{}}/store") == 0
+    assert run("update-store --store-path {}/store --ranking-files-path {}/new.csv") == 0
+    assert run("export-store --store-path {}/store --name match_features --output-path {}/features") == 0
+    first = read_report(tmp_path / "features").sort_values("date").iloc[0]
+    assert list(first[["home_team", "host.city", "diff_ranking", "diff_elo"]]) == ["UnitedStates", "NewTown", -18, 100]
+
 
 def test_errors_end_with_a_message_and_a_status(tmp_path, capsys):
     assert main(["query", "--name", "label_matches", "--data-dir", str(tmp_path)]) == 1
