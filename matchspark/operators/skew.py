@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchspark.sources.workspace import fits_broadcast, scratch_table
 
@@ -66,15 +67,16 @@ class HotKeys:
             raise ValueError(f"A {how} join would repeat the unmatched rows of a hot key.")
         if not self.hashes:
             return rows.join(table, list(on), how)
-        parts = self._parts(on)
+        parts = self._parts(rows.select(*on).schema)
         salted = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), parts))
         copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
         return salted.join(copied, [*on, _SALT], how).drop(_SALT)
 
-    def _parts(self, key: Sequence[str]) -> Column:
-        key_hash = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
+    def _parts(self, key: StructType) -> Column:
+        # Equal keys hash alike only if they are of the same types.
+        values = ", ".join(f"try_cast(`{column.name}` AS {column.dataType.simpleString()})" for column in key)
         listed = {parts: ", ".join(map(str, hashes)) for parts, hashes in self.hashes.items()}
-        cases = " ".join(f"WHEN {key_hash} IN ({hashes}) THEN {parts}" for parts, hashes in listed.items())
+        cases = " ".join(f"WHEN xxhash64({values}) IN ({hashes}) THEN {parts}" for parts, hashes in listed.items())
         return F.expr(f"CASE {cases} ELSE 1 END")
 
 

@@ -29,4 +29,4 @@ def _listing_checksum(spark: SparkSession, path: str) -> str | None:
     if not files.exists(spark, path):
         return None
     checksum = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38)"))
-    return files.listing(spark, path).agg(checksum.cast("string")).first()[0]
+    return f"{TableSet(spark, path).current().number}:{files.listing(spark, path).agg(checksum).first()[0]}"

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchspark.errors import InputError
+from matchspark.functions.text import column_named
 from matchspark.session import run_together
 from matchspark.sources import files
 from matchspark.sources.key_index import KeyIndex
@@ -47,7 +48,7 @@ class NewTable(NamedTuple):
 
 
 class Change(NamedTuple):
-    """Rows to replace or add, and the keys of others to delete."""
+    """Rows to replace or add, which are cast to the table's types, and the keys of others to delete."""
 
     rows: DataFrame
     deleted_keys: DataFrame | None = None
@@ -69,6 +70,10 @@ class _Entry:
     def parts(self) -> list[str]:
         return [self.snapshot, *self.changes]
 
+    @property
+    def change_schema(self) -> StructType:
+        return StructType.fromJson(self.schema).add(_DELETED, "boolean").add(_VERSION, "long")
+
 
 @dataclass(frozen=True)
 class Version:
@@ -102,8 +107,8 @@ class Version:
         entry = self._entry(name)
         if not entry.changes:
             return None
-        layout = StructType.fromJson(entry.schema).add(_DELETED, "boolean").add(_VERSION, "long")
-        changes = self.spark.read.schema(layout).parquet(*(f"{self.path}/{folder}" for folder in entry.changes))
+        paths = (f"{self.path}/{folder}" for folder in entry.changes)
+        changes = self.spark.read.schema(entry.change_schema).parquet(*paths)
         age = F.row_number().over(Window.partitionBy(*entry.key).orderBy(F.desc(_VERSION)))
         return changes.withColumn("_age", age).where("_age = 1").drop("_age") if len(entry.changes) > 1 else changes
 
@@ -196,7 +201,8 @@ class TableSet:
         if table.deleted_keys is not None:
             deletions = table.deleted_keys.select(*entry.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        folder = self._write_changes(draft, name, changes.withColumn(_VERSION, F.lit(draft.number).cast("long")))
+        typed = (column_named(column.name).cast(column.dataType) for column in entry.change_schema.toNullable())
+        folder = self._write_changes(draft, name, changes.withColumn(_VERSION, F.lit(draft.number)).select(*typed))
         return self._folded(replace(draft, tables={name: replace(entry, changes=[*entry.changes, folder])}), name)
 
     def _folded(self, draft: Version, name: str) -> _Entry:

@@ -55,7 +55,7 @@ def test_hot_compound_keys_that_are_matched_unmatched_or_null(spark, many_partit
     team = "CASE id % 4 WHEN 0 THEN 'hot' WHEN 1 THEN 'unknown' WHEN 2 THEN string(id % 100) END AS team"
     rows = spark.range(4000).selectExpr("id", team, "int(id % 4 = 2) * (id % 7) AS day")
     entries = [("hot", 0), ("hot", 0), ("hot", 1), (None, 0), *((str(team), 3) for team in range(50))]
-    table, key = spark.createDataFrame(entries, "team string, day long").withColumn("value", F.lit(1)), ["team", "day"]
+    table, key = spark.createDataFrame(entries, "team string, day int").withColumn("value", F.lit(1)), ["team", "day"]
     joined = skew.HotKeys.of(rows, key).join(rows, table, key, how, spread_by=["id"])
     assert Counter(joined.collect()) == Counter(rows.join(table, key, how).collect())
     assert largest_share_of_a_task(joined) < 0.24 < largest_share_of_a_task(rows.join(table, key, how))

@@ -45,6 +45,21 @@ def test_the_slower_of_two_writers_is_refused(spark, tables, tmp_path):
     assert contents(tables.current())["left"] == [(0, 1), (1, 0)]
 
 
+def test_changes_take_the_types_of_their_table_or_are_refused(spark, tables):
+    tables.commit(tables.current(), {"left": Change(spark.sql("SELECT '8' AS value, 1 AS id"))})
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        tables.commit(tables.current(), {"left": Change(spark.sql("SELECT 'many' AS value, 1 AS id"))})
+    assert contents(tables.current())["left"] == [(0, 0), (1, 8)]
+
+
+def test_changes_too_large_to_broadcast_are_folded_at_once(spark, tables, monkeypatch):
+    monkeypatch.setattr("matchspark.sources.table_set.BROADCAST_LIMIT_BYTES", 100)
+    before = tables.current()
+    after = tables.commit(before, {"left": Change(numbers(spark, 1, 3, 7))})
+    assert after.changes("left") is None and contents(after)["left"] == [(0, 0), (1, 7), (2, 7)]
+    assert contents(before)["left"] == [(0, 0), (1, 0)]
+
+
 def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path), max_change_sets=2)
     first = version = tables.commit(tables.current(), {"rows": NewTable(numbers(spark, 0, 50_000), ["id"], "id")})
