@@ -34,6 +34,9 @@ _DIALECT = {
 # A file that one task can take is read in a single pass, so files are kept small.
 _ROWS_PER_FILE = 500_000
 
+# Finding the records costs several passes, which pays only for a file of more splits than this.
+_MIN_SPLITS = 4
+
 # Files that cannot be split, whatever their size.
 _PACKED_SUFFIX = ".gz"
 
@@ -61,8 +64,8 @@ def read_csv(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
     Undeclared columns stay text. A value that does not fit its column stops the job; files that
     are expected to hold such values go through the ingest jobs, which set bad lines aside.
 
-    A file beyond ``spark.sql.files.maxPartitionBytes`` is read by several tasks, even if its values hold line breaks.
-    Its rows then come with :data:`FILE_ORDER` if they lack the schema's row id.
+    A file beyond four times ``spark.sql.files.maxPartitionBytes`` is split among tasks, even if its values hold line
+    breaks. Its rows then come with :data:`FILE_ORDER` if they lack the schema's row id.
     """
     # By default Spark reads a quoted empty text as null. Naming a text that no file can know keeps them apart.
     options = _DIALECT | {"nullValue": "" if "" in schema.missing_markers else uuid.uuid4().hex}
@@ -83,7 +86,7 @@ def read_csv(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
 
 def _needs_splitting(spark: SparkSession, path: str) -> bool:
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    is_large = (F.col("length") > split_bytes) & ~F.col("path").endswith(_PACKED_SUFFIX)
+    is_large = (F.col("length") > _MIN_SPLITS * split_bytes) & ~F.col("path").endswith(_PACKED_SUFFIX)
     return files.listing(spark, path).where(is_large).count() > 0
 
 

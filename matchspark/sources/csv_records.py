@@ -41,8 +41,9 @@ def read_records(spark: SparkSession, path: str, line_end: str) -> DataFrame:
         joined = records.join(spanned, "line_no").groupBy("file", "first").agg(F.array_join(in_order["record"], "\n"))
         single = records.join(spanned, "line_no", "left_anti")
         records = scratch_table(joined.toDF(*records.columns)).unionByName(single)
-    header_lines = lookup_table(lines.where(F.col("line") != "").groupBy("file").agg(F.min("line_no").alias("line_no")))
-    if records.join(header_lines, "line_no", "left_semi").select("record").distinct().count() > 1:
+    header_lines = lookup_table(lines.where("has_text").groupBy("file").agg(F.min("line_no").alias("line_no")))
+    headers = records.join(header_lines, "line_no", "left_semi").select("record").distinct()
+    if header_lines.count() > 1 and headers.count() > 1:
         raise InputError(f"The CSV files at {path} do not share one header.")
     return records.where(F.col("record") != "").join(header_lines, "line_no", "left_anti").drop("file")
 
@@ -59,7 +60,7 @@ def _numbered_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
         text.alias("line"),
     )
     opens, closes = (line.contains('"') & line.rlike(rf"\A{pattern}") for pattern in (_ENDS_INSIDE, _CLOSES))
-    lines = scratch_table(lines.withColumns({"opens": opens, "stays": ~closes}))
+    lines = scratch_table(lines.withColumns({"opens": opens, "stays": ~closes, "has_text": line != ""}))
     splits = lines.groupBy(*_SPLIT).agg(F.max("place").alias("last_place"), F.count("*").alias("lines"))
     shift = (F.col("running_lines") - F.col("last_place")).alias("shift")
     shifts = lookup_table(with_running_totals(splits, [], _SPLIT, ["lines"]).select(*_SPLIT, shift))

@@ -20,7 +20,7 @@ from matchspark.sources.workspace import scratch_table, temporary_tables
 
 PAGE_ROWS, FOLDER_ROWS = 512, 4_000_000
 
-# The most keys that are sought one by one. More of them, or enough to hit a quarter of all pages, only prune folders.
+# The most keys that are sought one by one. More of them, or enough to hit an eighth of all pages, only prune folders.
 MAX_SOUGHT_KEYS = 8192
 
 # Beyond this the folders grow instead, since Spark has to list them.
@@ -64,7 +64,7 @@ class KeyIndex:
         """A part of the table that holds all rows of these distinct, stored keys."""
         layout = StructType(list(schema)).add(_HASH, "long").add(_FOLDER, "long")
         table, places = keys.sparkSession.read.schema(layout).parquet(path), keys.withColumns(self._places())
-        limit = min(MAX_SOUGHT_KEYS, self.rows // (4 * PAGE_ROWS))
+        limit = min(MAX_SOUGHT_KEYS, self.rows // (8 * PAGE_ROWS))
         sought = sorted(places.select(_HASH, _FOLDER).coalesce(1).take(limit + 1))
         if 0 < len(sought) <= limit:
             chunks = (zip(*sought[at : at + _KEYS_PER_SCAN]) for at in range(0, len(sought), _KEYS_PER_SCAN))
