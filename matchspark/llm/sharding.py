@@ -6,7 +6,7 @@ the least feasible capacity, and that capacity's walk makes the cuts.
 
 The borders between groups are stored in blocks of bounded size, and a walk jumps from cut to cut inside the
 block that it has reached. It thus takes at most one small job per shard or per block, whichever are fewer, and
-the driver holds only the walks' positions and the final cuts. Everything runs on built-in functions.
+only the walks' positions and the final cuts are collected. Everything runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from matchspark.errors import InputError
 from matchspark.functions.numbers import array_literal
 from matchspark.llm.joins import join_groups
 from matchspark.operators.ordered import with_running_totals
-from matchspark.sources.workspace import materialize, scratch_table
+from matchspark.sources.workspace import scratch_table
 
 # What a stored document takes beside its text: an id and a length.
 RECORD_OVERHEAD_BYTES = 16
@@ -31,7 +32,7 @@ RECORD_OVERHEAD_BYTES = 16
 BLOCK_ROWS = 2**14
 
 # All midpoints that so many halvings could ask for are walked side by side, since they share their reads.
-HALVINGS_AT_ONCE = 10
+HALVINGS_AT_ONCE = 7
 
 _WALKS = "array<struct<capacity: long, closed: long, row: long, offset: long, cuts: array<long>>>"
 
@@ -149,7 +150,8 @@ class _Borders:
             F.array_append(F.sort_array(F.collect_list("row")), F.max("end_row")).alias("rows"),
             F.array_append(F.sort_array(F.collect_list("offset")), F.max("end")).alias("offsets"),
         )
-        return cls(groups, materialize(blocks), *groups.agg(F.max("end_row"), F.max("end")).fillna(0).first())
+        blocks = scratch_table(blocks.orderBy("block"))
+        return cls(groups, blocks, *groups.agg(F.max("end_row"), F.max("end")).fillna(0).first())
 
     def shard_starts(self, shards: int) -> list[int]:
         """The first row of each shard. Where the walk needs fewer shards, the last groups take one each."""
@@ -161,7 +163,8 @@ class _Borders:
         return sorted(starts) or [0]
 
     def _least_capacity(self, shards: int) -> int:
-        too_small, enough = -1, self.total_bytes
+        # Two shards in a row hold more than the capacity, so twice an even share is enough.
+        too_small, enough = -1, 2 * self.total_bytes // shards + 1
         while enough - too_small > 1:
             for walk in self._walk(_midpoints(too_small, enough, HALVINGS_AT_ONCE), shards):
                 if walk["closed"] + (walk["row"] < self.total_rows) <= shards:
@@ -179,11 +182,18 @@ class _Borders:
             return walk["closed"] < shards and walk["offset"] + walk["capacity"] < self.total_bytes
 
         while moving := [walk | {"cuts": []} for walk in walks.values() if is_under_way(walk)]:
-            visited = self.blocks.withColumn("walks", F.from_json(F.lit(json.dumps(moving)), _WALKS))
+            reached = self._blocks_around(walk["offset"] + walk["capacity"] for walk in moving)
+            visited = reached.withColumn("walks", F.from_json(F.lit(json.dumps(moving)), _WALKS))
             for moved in visited.select(F.inline(through_block)).collect():
                 walks[moved.capacity] = moved.asDict() | {"cuts": walks[moved.capacity]["cuts"] + moved.cuts}
         return list(walks.values())
 
+    def _blocks_around(self, offsets: Iterable[int]) -> DataFrame:
+        """The blocks that hold these bytes, by a filter that lets the scan skip all files without any."""
+        block_bytes = self.total_bytes * BLOCK_ROWS // self.total_rows + 1
+        stretches = (list(near) for _, near in groupby(sorted(offsets), lambda offset: offset // block_bytes))
+        return self.blocks.where(" OR ".join(f"start <= {near[-1]} AND end > {near[0]}" for near in stretches))
+
 
 def _midpoints(low: int, high: int, halvings: int) -> list[int]:
     """Every number strictly between the two that a bisection can try in so many steps."""
@@ -215,7 +225,6 @@ def _through_block(shards: int, note_cuts: bool) -> Column:
         return F.when((reach(walk) < end) & (walk.closed < shards), closed).otherwise(walk)
 
     def onward(walk: Column) -> Column:
-        # Two shards in a row hold more than the capacity, which bounds the cuts within a block.
         most_cuts = F.least(F.floor(2 * (end - start) / (walk.capacity + 1)) + 3, F.lit(shards))
         return F.aggregate(F.sequence(F.lit(1), most_cuts), walk, close_shard)
 
