@@ -139,9 +139,15 @@ def _late_seats(members: DataFrame, stars: DataFrame, texts: DataFrame, similari
     crowded = lookup_table(crowded_arenas(seats))
     if crowded.isEmpty():
         return seats
-    crowd = lookup_table(seats.join(crowded, "arena", "left_semi").select("doc_id").distinct())
-    sorted_out = _seats_of_unsettled(rare_shingle_buckets(texts.join(crowd, "doc_id", "left_semi"), similarity), stars)
-    return seats.join(crowded, "arena", "left_anti").unionByName(sorted_out).distinct()
+
+    def seated_with(chosen: DataFrame, column: str) -> DataFrame:
+        return lookup_table(seats.join(chosen, chosen.columns, "left_semi").select(column).distinct())
+
+    # The members of a crowd also fill many smaller arenas, which are sorted out with it.
+    replaced = seated_with(seated_with(crowded, "doc_id"), "arena")
+    crowd = texts.join(seated_with(replaced, "doc_id"), "doc_id", "left_semi")
+    sorted_out = _seats_of_unsettled(rare_shingle_buckets(crowd, similarity), stars)
+    return seats.join(replaced, "arena", "left_anti").unionByName(sorted_out).distinct()
 
 
 def _seats_of_unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
