@@ -161,7 +161,9 @@ def _shape_counts(words: Words) -> Iterator[np.ndarray]:
 
 def _fit(examples: DataFrame, lexicon: Lexicon, regularization: float) -> tuple[Column, float]:
     """The fitted log odds that a text is good rather than bad or gibberish, and those odds among the examples."""
-    train = scratch_table(text_features(examples.union(_gibberish(examples)), lexicon).where("has_words"))
+    # Two Python steps in one stage would leave every executor with twice the workers, so the first is stored.
+    gibberish = scratch_table(_gibberish(examples))
+    train = scratch_table(text_features(examples.union(gibberish), lexicon).where("has_words"))
     sizes = Counter(dict(train.groupBy("label").count().collect()))
     faults = {_BAD: TEXT_FEATURES} if sizes[_BAD] else {}
     if sizes[_GIBBERISH] >= _MIN_SHUFFLED_EXAMPLES:
