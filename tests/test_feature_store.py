@@ -1,9 +1,12 @@
 """However a feature store is fed, stopped and restarted, it holds a full rebuild. All deliveries are made up."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 from itertools import chain
+from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 
@@ -60,52 +63,43 @@ def inputs_of(data_dir):
     return folder.results_path(data_dir), folder.rating_inputs(data_dir)
 
 
-@pytest.fixture(scope="module")
-def data_dir(tmp_path_factory):
-    lines = [(name, at, line) for name, rows in RELEASES.items() for at, line in enumerate(lines_of(rows), 1)]
-    return write_tables(tmp_path_factory.mktemp("data"), awkward_tables() | {"ranking_lines": lines})
-
-
-@pytest.fixture(scope="module")
-def deliveries(data_dir):
-    return Deliveries(f"{data_dir}/result_updates.parquet", f"{data_dir}/ranking_lines.parquet")
+class Setting(NamedTuple):
+    """What a scenario starts from: a fresh store of a data folder, that folder's new data, and room for files."""
 
+    store: str
+    data_dir: str
+    deliveries: Deliveries
+    work: Path
 
-@pytest.fixture(scope="module")
-def first_store(spark, data_dir):
-    return folder.new_store(spark, data_dir).removeprefix("file:")
 
-
-@pytest.fixture
-def store(first_store, tmp_path):
-    return str(shutil.copytree(first_store, tmp_path / "store"))
-
-
-def test_deliveries_in_pieces_with_the_newest_first(spark, data_dir, store, tmp_path):
+def deliveries_in_pieces_with_the_newest_first(spark, setting):
+    store, data_dir, _, work = setting
     updates = sorted(awkward_tables()["result_updates"], key=lambda row: (row[2], row[0]))
     for part, name in [(updates[60:], "b.csv"), (updates[:60], "a.csv")]:
-        part_dir = write_tables(tmp_path / name.upper()[0], {"result_updates": part})
+        part_dir = write_tables(work / name.upper()[0], {"result_updates": part})
         update_feature_store(spark, store, Deliveries(updates_path=f"{part_dir}/result_updates.parquet"))
-        update_feature_store(spark, store, Deliveries(ranking_files_path=deliver(tmp_path / name, RELEASES[name])))
+        update_feature_store(spark, store, Deliveries(ranking_files_path=deliver(work / name, RELEASES[name])))
     assert_matches_sql(read_table(spark, store, MATCH_FEATURES), features_sql.UPDATED_AND_RERANKED_FEATURES, data_dir)
     current_results = f"SELECT * EXCLUDE origin FROM ({ingest_sql.UPDATED_RESULTS})"
     assert_matches_sql(read_results(spark, store), current_results, data_dir)
-    export_store_table(spark, store, QUARANTINE, str(tmp_path / "rejected"))
-    rejected = read_report(tmp_path / "rejected").sort_values("file_name")
+    export_store_table(spark, store, QUARANTINE, str(work / "rejected"))
+    rejected = read_report(work / "rejected").sort_values("file_name")
     assert list(zip(rejected.line_no, rejected.line, rejected.reason)) == [
         (number, "2026-13-01,Aria,1,1", "bad_date") for number in (6, 7)
     ]
 
 
-def test_a_stop_leaves_the_old_store_a_rerun_completes_and_a_repeat_writes_nothing(
-    spark, data_dir, store, deliveries, monkeypatch
-):
-    def stop(*_):
-        raise KeyboardInterrupt
+def a_stop_leaves_the_old_store_a_rerun_completes_and_a_repeat_writes_nothing(spark, setting):
+    store, data_dir, deliveries, _ = setting
+    before, publish = TableSet(spark, store).current(), files.publish
 
-    before = TableSet(spark, store).current()
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(files, "publish", stop)
+    def stop_before_the_manifest(session, path, content):
+        if path.startswith(store):
+            raise InterruptedError
+        return publish(session, path, content)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "publish", stop_before_the_manifest)
         update_feature_store(spark, store, deliveries)
     assert TableSet(spark, store).current() == before
     assert_matches_sql(FeatureStore(spark, store).read(), features_sql.MATCH_FEATURES, data_dir)
@@ -118,7 +112,8 @@ def test_a_stop_leaves_the_old_store_a_rerun_completes_and_a_repeat_writes_nothi
     assert written and old_rows & set(features.collect()) and not old_rows & set(written)
 
 
-def test_a_refresh_keeps_the_rankings_that_were_applied(spark, data_dir, store, deliveries):
+def a_refresh_keeps_the_rankings_that_were_applied(spark, setting):
+    store, data_dir, deliveries, _ = setting
     updates, lines = deliveries.updates_path, deliveries.ranking_files_path
     sides = apply_ranking_files(spark, *inputs_of(data_dir), lines, store)
     assert_matches_sql(sides, features_sql.RERANKED_SIDES, data_dir)
@@ -127,22 +122,24 @@ def test_a_refresh_keeps_the_rankings_that_were_applied(spark, data_dir, store,
     assert {row.state for row in refreshed.join(sides, "match_id").collect()} == {"updated"}
 
 
-def test_a_file_name_that_is_used_again_adds_releases_and_corrects_listed_ones(spark, store, tmp_path):
+def a_file_name_that_is_used_again_adds_releases_and_corrects_listed_ones(spark, setting):
+    store, _, _, work = setting
     kept, wrong = [(MAY, "Aria", 2.5, 8), (JUNE, "Dune", 9.5, 4)], [(JUNE, "BL", 4.5, 1)] * 2
     newer = [(JUNE, "BL", 7.5, 2), (date(2026, 6, 5), "Aria", 8.5, 3)]
     for rows in (kept + wrong, newer, kept + wrong):
-        download = Deliveries(ranking_files_path=deliver(tmp_path / "ranking.csv", rows))
+        download = Deliveries(ranking_files_path=deliver(work / "ranking.csv", rows))
         features = update_feature_store(spark, store, download)
-    assert_matches_sql(features, features_sql.MATCH_FEATURES, with_releases(tmp_path / "rebuilt", kept + newer))
+    assert_matches_sql(features, features_sql.MATCH_FEATURES, with_releases(work / "rebuilt", kept + newer))
     assert {2.5, 7.5, 8.5, 9.5} <= set(chain(*features.select("fifa_points_local", "fifa_points_away").collect()))
     history = FeatureStore(spark, store).read(RANKINGS).where("is_added")
     assert sorted(history.select("rank_date", "team", "total_points", "rank").collect()) == sorted(kept + newer)
 
 
-def test_elo_rows_that_come_late_with_other_deliveries_and_again(spark, data_dir, deliveries, tmp_path):
-    tables, store = awkward_tables(), str(tmp_path / "store")
+def elo_rows_that_come_late_with_other_deliveries_and_again(spark, setting):
+    _, data_dir, deliveries, work = setting
+    tables, store = awkward_tables(), str(work / "other")
     thirds = [tables | {"elo_ratings": [row for row in tables["elo_ratings"] if row[0] % 3 == at]} for at in range(3)]
-    first, second, third = (write_tables(tmp_path / str(at), rows) for at, rows in enumerate(thirds))
+    first, second, third = (write_tables(work / str(at), rows) for at, rows in enumerate(thirds))
     create_feature_store(spark, *inputs_of(second), store)
     update_feature_store(spark, store, replace(deliveries, elo_path=f"{third}/elo_ratings.parquet"))
     for _ in range(2):
@@ -153,12 +150,13 @@ def test_elo_rows_that_come_late_with_other_deliveries_and_again(spark, data_dir
     assert opened.version == 2
 
 
-@pytest.mark.parametrize("spec", [LEAK_FREE, FeatureSpec(form_length=30, era_start=date(2010, 6, 4))])
-def test_a_store_remembers_how_it_builds_features_and_its_built_in_aliases(spark, data_dir, deliveries, tmp_path, spec):
+def a_store_remembers_its_kind_of_features_and_its_built_in_aliases(spark, setting, spec):
+    _, data_dir, deliveries, work = setting
+
     def ratings(data):
         return RatingInputs([f"{data}/team_rankings.parquet"], f"{data}/elo_ratings.parquet")
 
-    store, rebuilt_dir = str(tmp_path / "store"), with_releases(tmp_path / "rebuilt", chain(*RELEASES.values()))
+    store, rebuilt_dir = str(work / "other"), with_releases(work / "rebuilt", chain(*RELEASES.values()))
     create_feature_store(spark, folder.results_path(data_dir), ratings(data_dir), store, spec)
     matches = apply_updates(folder.results(spark, data_dir), winning_updates(load(spark, data_dir, RESULT_UPDATES)))
     rebuilt = build_features(matches, ratings(rebuilt_dir).read(spark), spec)
@@ -167,27 +165,65 @@ def test_a_store_remembers_how_it_builds_features_and_its_built_in_aliases(spark
         create_feature_store(spark, *inputs_of(data_dir), store, STANDARD)
 
 
-def test_the_update_cycle_forecasts_as_any_job_does_from_the_store(spark, data_dir, store, deliveries, tmp_path):
-    model, pairings, quick = str(tmp_path / "model"), f"{data_dir}/pairings.parquet", BoostingSettings(2, 0.5, 2, 5)
-    cycle = update_and_retrain(spark, store, deliveries, model, pairings, str(tmp_path / "cycle"), settings=quick)
-    plain = answer_pairings(spark, model, store, pairings, str(tmp_path / "plain"))
+def the_update_cycle_forecasts_as_any_job_does_from_the_store(spark, setting):
+    store, data_dir, deliveries, work = setting
+    model, pairings, quick = str(work / "model"), f"{data_dir}/pairings.parquet", BoostingSettings(2, 0.5, 2, 5)
+    cycle = update_and_retrain(spark, store, deliveries, model, pairings, str(work / "cycle"), settings=quick)
+    plain = answer_pairings(spark, model, store, pairings, str(work / "plain"))
     shared = [name for name in plain.columns if name in cycle.columns]
     assert sorted(cycle.select(shared).collect()) == sorted(plain.select(shared).collect())
     assert cycle.where("team_a = 'BL'").isEmpty()
     assert not cycle.where("known AND diff_elo IS NULL AND p_a > 0").isEmpty()
     unknown = [row.pair_id for row in cycle.where("NOT known AND coalesce(ranking_local, p_a) IS NULL").collect()]
-    assert unknown and sorted(read_report(tmp_path / "cycle" / "unknown").pair_id) == sorted(unknown)
+    assert unknown and sorted(read_report(work / "cycle" / "unknown").pair_id) == sorted(unknown)
     with pytest.raises(InputError, match="No training row"):
-        update_and_retrain(spark, store, deliveries, model, pairings, str(tmp_path), cutoff=date(1980, 1, 1))
+        update_and_retrain(spark, store, deliveries, model, pairings, str(work), cutoff=date(1980, 1, 1))
 
 
-def test_what_is_missing_is_named(spark, store, deliveries, tmp_path):
+def what_is_missing_is_named(spark, setting):
+    store, _, deliveries, work = setting
     with pytest.raises(InputError, match="No feature store found"):
-        update_feature_store(spark, str(tmp_path / "absent"), deliveries)
+        update_feature_store(spark, str(work / "absent"), deliveries)
     with pytest.raises(InputError, match="Name result updates, ranking files or Elo rows"):
         Deliveries()
     with pytest.raises(InputError, match="ranking_lines not found"):
-        update_feature_store(spark, store, Deliveries(deliveries.updates_path, str(tmp_path / "absent.csv")))
+        update_feature_store(spark, store, Deliveries(deliveries.updates_path, str(work / "absent.csv")))
     with pytest.raises(InputError, match="No stored table pairings"):
         read_table(spark, store, PAIRINGS)
     assert FeatureStore(spark, store).version == 0 and FeatureStore(spark, store).read(RESULTS).count() == 400
+
+
+SCENARIOS = [
+    (deliveries_in_pieces_with_the_newest_first, ()),
+    (a_stop_leaves_the_old_store_a_rerun_completes_and_a_repeat_writes_nothing, ()),
+    (a_refresh_keeps_the_rankings_that_were_applied, ()),
+    (a_file_name_that_is_used_again_adds_releases_and_corrects_listed_ones, ()),
+    (elo_rows_that_come_late_with_other_deliveries_and_again, ()),
+    (the_update_cycle_forecasts_as_any_job_does_from_the_store, ()),
+    (what_is_missing_is_named, ()),
+    (a_store_remembers_its_kind_of_features_and_its_built_in_aliases, (LEAK_FREE,)),
+    (a_store_remembers_its_kind_of_features_and_its_built_in_aliases, (FeatureSpec(30, era_start=date(2010, 6, 4)),)),
+]
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, tmp_path_factory):
+    """The selected scenarios, each on its own copy of one store. They run side by side, since they mostly wait."""
+    lines = [(name, at, line) for name, rows in RELEASES.items() for at, line in enumerate(lines_of(rows), 1)]
+    data_dir = write_tables(tmp_path_factory.mktemp("data"), awkward_tables() | {"ranking_lines": lines})
+    deliveries = Deliveries(f"{data_dir}/result_updates.parquet", f"{data_dir}/ranking_lines.parquet")
+    create_feature_store(spark, *inputs_of(data_dir), f"{data_dir}/store")
+
+    def setting():
+        work = tmp_path_factory.mktemp("scenario")
+        return Setting(str(shutil.copytree(f"{data_dir}/store", work / "store")), data_dir, deliveries, work)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        cases = ((case["scenario"], case["options"]) for case in selected)
+        yield {(scenario, options): pool.submit(scenario, spark, setting(), *options) for scenario, options in cases}
+
+
+@pytest.mark.parametrize(("scenario", "options"), SCENARIOS)
+def test_scenario(outcomes, scenario, options):
+    outcomes[scenario, options].result()

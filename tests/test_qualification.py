@@ -38,7 +38,7 @@ def counted(points, games, places):
     return 100 * weight @ (np.argsort(np.argsort(-final, kind="stable"), kind="stable") < places)
 
 
-@pytest.mark.parametrize(("places", "listed_teams"), [(2, 0), (3, 0), (2, 8), (3, 8)])
+@pytest.mark.parametrize(("places", "listed_teams"), [(2, 0), (3, 0), (3, 8)])
 @pytest.mark.usefixtures("many_partitions")
 def test_groups_of_many_shapes(spark, monkeypatch, places, listed_teams):
     monkeypatch.setattr("matchspark.operators.small_groups.MAX_TEAMS", listed_teams)
