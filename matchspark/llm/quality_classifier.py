@@ -64,7 +64,7 @@ def classify_quality(
     """Give every row its posterior probability of being of good quality.
 
     The classifier's likelihood ratio for a text updates a prior that comes from all other documents of the same path
-    and host (see :func:`with_site_priors`). Texts are scored whole, however long, and only examples are shuffled. The
+    and host (see :func:`with_site_priors`). Texts are scored whole, however long, where they are read. The
     good examples should cover every language to keep, since any other looks like gibberish.
 
     A text without words has probability 0. Null hosts are one site, and so are a host's null paths. Rows with null or
@@ -123,8 +123,11 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
     def texts_of(labelled: DataFrame) -> DataFrame:
         drawn = lookup_table(labelled.distinct().orderBy(F.xxhash64("doc_id"), "label").limit(limit))
-        texts = docs.select("doc_id", "text").join(drawn, "doc_id").groupBy("doc_id", "label").agg(F.max("text"))
-        return scratch_table(texts.toDF("doc_id", "label", "text").drop("doc_id"))
+        rows = scratch_table(docs.select("doc_id", "text").join(drawn, "doc_id"))
+        documents = rows.groupBy("doc_id", "label")
+        if not documents.count().where(F.col("count") > 1).isEmpty():
+            rows = scratch_table(documents.agg(F.max("text").alias("text")))
+        return rows.select("label", "text")
 
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("long").alias("label"))
     examples = texts_of(known.join(docs.select("doc_id"), "doc_id", "left_semi"))

@@ -193,6 +193,8 @@ def _encoded(docs: DataFrame, encoder: TokenEncoder, last_ids: np.ndarray) -> Da
         for batch in small_batches(batches, _BATCH_BYTES):
             shards = np.searchsorted(last_ids, batch["doc_id"].to_numpy()).astype(np.int32)
             ids = _as_binary(shared_encoder.value.encode(batch["text"]))
+            # Arrow would otherwise keep every outgrown copy of the encoder's list of words.
+            pa.default_memory_pool().release_unused()
             yield pa.record_batch([shards, batch["doc_id"], ids], names=["shard", "doc_id", "ids"])
 
     return docs.mapInArrow(encode, "shard int, doc_id long, ids binary")
