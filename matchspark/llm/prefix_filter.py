@@ -3,6 +3,9 @@
 Put all shingles in order from the rarest to the commonest. The first that two near copies have in common must leave
 both with enough further shingles to reach the threshold, so it lies early in both (Xiao et al., 2008). A template's
 shingles come last, and pages that share nothing else never meet.
+
+That holds for any fixed order, so shingles are counted in a hashed table of fixed size, and each task picks its
+documents' early shingles by that table. A collision can make a bucket larger, but cannot lose a pair.
 """
 
 from __future__ import annotations
@@ -12,15 +15,18 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchspark.llm.batches import small_batches
 from matchspark.llm.joins import join_groups
 from matchspark.llm.minhash import Similarity
-from matchspark.llm.words import Words
+from matchspark.llm.sharing import share
+from matchspark.llm.words import Runs, Words
 from matchspark.sources.workspace import scratch_table
 
+_CELLS = 2**20
+
 
 def rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of ``bucket``, ``doc_id`` and ``n_shingles``, in which any two near copies share a bucket."""
@@ -29,14 +35,7 @@ def rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def can_reach(other_size: Column) -> Column:
         return (100 + percent) * F.col("remaining") >= percent * (size + other_size)
 
-    shingles = scratch_table(_shingles(texts, similarity.shingle_words))
-    shared = scratch_table(shingles.groupBy("bucket").count().where(F.col("count") > 1))
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket")
-    early = scratch_table(
-        join_groups(shingles, shared, ["bucket"], "count")
-        .withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
-        .where(100 * F.col("remaining") >= percent * size)
-    )
+    early = scratch_table(_early_shingles(texts.select("doc_id", "text"), similarity))
     # The smaller document of a pair needs at least the overlap that a partner of its own size would.
     smallest = F.min(F.when(can_reach(size), size)).alias("smallest")
     buckets = early.groupBy("bucket").agg(smallest, F.count("*").alias("members")).dropna().where("members > 1")
@@ -44,11 +43,38 @@ def rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return members.where(can_reach(F.col("smallest"))).select("bucket", "doc_id", "n_shingles")
 
 
-def _shingles(texts: DataFrame, width: int) -> DataFrame:
-    def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _early_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingles that may be a document's first in common with a near copy, and how many are ``remaining`` there."""
+    frequencies = share(texts.sparkSession, _frequencies(texts, similarity))
+
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 2**20):
+            sets = _shingles(batch, similarity)
+            owners, counts = sets.owners, frequencies.value[sets.values % _CELLS]
+            order = np.lexsort((sets.values, counts, owners))
+            sizes, remaining = sets.sizes[owners], sets.offsets[owners + 1] - np.arange(len(owners))
+            columns = [batch["doc_id"].take(owners), sizes, sets.values[order].view(np.int64), remaining]
+            is_early = (100 * remaining >= similarity.min_percent * sizes) & (counts[order] > 0)
+            yield pa.record_batch(columns, names=["doc_id", "n_shingles", "bucket", "remaining"]).filter(is_early)
+
+    return texts.mapInArrow(pick, "doc_id long, n_shingles long, bucket long, remaining long")
+
+
+def _frequencies(texts: DataFrame, similarity: Similarity) -> np.ndarray:
+    """The number of documents' shingles in each cell; 0 where there is only one, which no other document shares."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_CELLS, np.int64)
         for batch in small_batches(batches, 2**20):
-            sets = Words.of(pc.ascii_lower(batch["text"])).shingle_hashes(width)
-            columns = [batch["doc_id"].take(sets.owners), sets.sizes[sets.owners], sets.values.view(np.int64)]
-            yield pa.record_batch(columns, names=["doc_id", "n_shingles", "bucket"])
+            np.add.at(counts, _shingles(batch, similarity).values % _CELLS, 1)
+        cells = np.flatnonzero(counts)
+        yield pa.record_batch([cells.astype(np.int32), counts[cells]], names=["cell", "n"])
+
+    sums = texts.mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").cast("float").alias("n"))
+    shared, frequencies = sums.where(F.col("n") > 1).toArrow(), np.zeros(_CELLS, np.float32)
+    frequencies[shared["cell"].to_numpy()] = shared["n"].to_numpy()
+    return frequencies
+
 
-    return texts.select("doc_id", "text").mapInArrow(shingle, "doc_id long, n_shingles long, bucket long")
+def _shingles(batch: pa.RecordBatch, similarity: Similarity) -> Runs:
+    return Words.of(pc.ascii_lower(batch["text"])).shingle_hashes(similarity.shingle_words)
