@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +93,13 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_LIMIT_BYTES
 
 
+class Buckets(NamedTuple):
+    """Rows stored by a hash of one column. Joins and groupings on that column then leave them where they are."""
+
+    column: str
+    number: int
+
+
 class LoopState:
     """The table that a loop carries from one iteration to the next. Only its newest version takes up space.
 
@@ -104,9 +112,15 @@ class LoopState:
 
     def advance(self, frame: DataFrame, folders_by: str | None = None) -> DataFrame:
         """Store the next version and delete the one before, which must not be read again."""
-        stored, path = _write_scratch(frame, self._scope, folders_by)
+        return self._replace_by(*_write_scratch(frame, self._scope, folders_by))
+
+    def advance_in(self, buckets: Buckets, frame: DataFrame) -> DataFrame:
+        """The same in buckets. Rows that come from such buckets are not shuffled again."""
+        return self._replace_by(*_write_buckets(frame, self._scope, buckets))
+
+    def _replace_by(self, stored: DataFrame, path: str) -> DataFrame:
         if self._path is not None:
-            files.remove_own(frame.sparkSession, self._path)
+            files.remove_own(stored.sparkSession, self._path)
         self._path = path
         return stored
 
@@ -132,6 +146,19 @@ def _write_scratch(frame: DataFrame, scope: list[str], folders_by: str | None =
     return spark.read.schema(frame.schema).parquet(path), path
 
 
+def _write_buckets(frame: DataFrame, scope: list[str], buckets: Buckets) -> tuple[DataFrame, str]:
+    spark = frame.sparkSession
+    path, name = new_folder(spark, "scratch"), f"matchspark_{uuid.uuid4().hex}"
+    scope.append(path)
+    writer = frame.repartition(buckets.number, buckets.column).write.bucketBy(buckets.number, buckets.column)
+    # Spark learns of buckets only through its catalog. A frame keeps them once it is made, so the entry can go.
+    writer.saveAsTable(name, "parquet", path=files.qualified(spark, path), compression="zstd")
+    try:
+        return spark.table(name), path
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _bytes_in_memory(value: Column, kind: DataType) -> Column:
     nothing = F.lit(0).cast("long")
     if isinstance(kind, StringType | BinaryType):

@@ -1,4 +1,6 @@
-"""How much of its files a plan reads."""
+"""How much of its files a plan reads, and what it shuffles."""
+
+import re
 
 from pyspark.sql import DataFrame
 
@@ -20,3 +22,10 @@ def _rows_scanned(plan, folder: str) -> int:
         return _rows_scanned(plan.plan(), folder)
     children = plan.children()
     return sum(_rows_scanned(children.apply(at), folder) for at in range(children.size()))
+
+
+def shuffled_columns(frame: DataFrame) -> set[str]:
+    """The names of the columns that a frame's plan sends through a shuffle."""
+    mode = frame.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", frame._jdf.queryExecution().explainString(mode))
+    return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
