@@ -5,14 +5,15 @@ A store is a folder of:
 ``shards/N.bin``
     Nothing but little-endian token ids, of 16 bits if the vocabulary allows and else of 32. The shards, end to
     end, hold the documents in ascending ``doc_id`` order, so a trainer can map them straight into memory.
+``shard_table``
+    A Parquet table of each ``shard`` with its ``n_tokens`` and its ``start``, the tokens in all shards before it.
 ``keys``
     A Parquet table of all keys: ``doc_id`` and ``copy``, which numbers the rows of one id from 0.
 ``index/N.idx``
     For the keys that hash to part N: a minimal perfect hash as three NumPy arrays, then one fixed-size entry
     per slot, with the key's fingerprint, its shard, and its offset and length in tokens.
 ``manifest``
-    The id type, the number of index parts and the tokens per shard. It is written last: without it there
-    is no store.
+    The id type and the numbers of shards and index parts. It is written last: without it there is no store.
 """
 
 from __future__ import annotations
@@ -20,9 +21,8 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchspark.errors import InputError
-from matchspark.functions.numbers import array_literal, sum_or_zero
+from matchspark.functions.numbers import sum_or_zero
 from matchspark.llm.batches import by_value, by_weight, small_batches
 from matchspark.llm.perfect_hash import PerfectHash, key_hashes
 from matchspark.llm.sharing import share
@@ -39,12 +39,16 @@ from matchspark.llm.token_encoding import TokenEncoder
 from matchspark.llm.words import Runs
 from matchspark.operators.ordered import with_running_totals
 from matchspark.sources import files
-from matchspark.sources.workspace import scratch_table, temporary_tables
+from matchspark.sources.workspace import broadcast_if_small, scratch_table, temporary_tables
+
+# Beyond so many, shards grow instead, so that their last ids stay within 4 MB. Every encoding task holds those.
+MAX_SHARDS = 2**18
 
 _ENTRY = np.dtype([("fingerprint", "<u8"), ("offset", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4")])
 _LOCATION = {"shard": np.int32, "offset": np.int64, "n_tokens": np.int64}
 _KEY_SCHEMA = "doc_id long, copy long"
 _LOCATED_SCHEMA = f"{_KEY_SCHEMA}, shard int, offset long, n_tokens long"
+_SHARD_SCHEMA = "shard int, start long, n_tokens long"
 
 # The perfect hash uses the seeds from 0 up.
 _FINGERPRINT_SEED, _PART_SEED = -1, -2
@@ -59,7 +63,7 @@ class TokenStore:
     folder: str
     id_type: str
     index_parts: int
-    shard_tokens: Sequence[int]
+    shards: int
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> TokenStore:
@@ -76,6 +80,10 @@ class TokenStore:
         """The ``doc_id`` and ``copy`` of every stored document."""
         return spark.read.schema(_KEY_SCHEMA).parquet(f"{self.folder}/keys")
 
+    def shard_table(self, spark: SparkSession) -> DataFrame:
+        """The ``start`` and ``n_tokens`` of every ``shard``."""
+        return spark.read.schema(_SHARD_SCHEMA).parquet(f"{self.folder}/shard_table")
+
     def fetch(self, keys: DataFrame) -> DataFrame:
         """Read documents by ``doc_id`` and, if ``keys`` has that column, ``copy``; otherwise their first copies.
 
@@ -88,11 +96,11 @@ class TokenStore:
         copy = F.col("copy") if "copy" in keys.columns else F.lit(0)
         wanted = keys.select(F.col("doc_id").cast("long"), copy.cast("long").alias("copy")).dropna()
         located = _sorted_by_part(wanted, self.index_parts).mapInArrow(self._locate, _LOCATED_SCHEMA)
-        by_shard = located.repartitionById(len(self.shard_tokens), "shard").sortWithinPartitions("shard", "offset")
-        shard_starts = array_literal(accumulate(self.shard_tokens, initial=0), "long")
-        start = shard_starts[F.col("shard")] + F.col("offset")
-        read = by_shard.mapInArrow(self._read, f"{_LOCATED_SCHEMA}, ids binary")
-        return read.select("doc_id", "copy", start.alias("start"), "n_tokens", "ids")
+        starts = broadcast_if_small(self.shard_table(keys.sparkSession).select("shard", "start"))
+        placed = located.join(starts, "shard").selectExpr(*located.columns, "start + offset AS start")
+        by_shard = placed.repartitionById(self.shards, "shard").sortWithinPartitions("shard", "offset")
+        read = by_shard.mapInArrow(self._read, f"{_LOCATED_SCHEMA}, start long, ids binary")
+        return read.select("doc_id", "copy", "start", "n_tokens", "ids")
 
     def _locate(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, slices in by_value(batches, "part"):
@@ -157,7 +165,8 @@ def write_token_store(
         path: A new or empty folder that all executors reach.
         encoder: Turns texts into ids.
         shard_bytes: How much text goes into a shard, give or take a document. An id with more gets a shard of its
-            own. Shards are written as streams, so any size is safe.
+            own. A corpus of more than ``MAX_SHARDS`` times as much gets larger shards. They are written as streams,
+            so any size is safe.
         part_keys: About how many keys go into a part of the index, which one task builds in memory.
     """
     spark, folder = docs.sparkSession, unused_folder(docs.sparkSession, path)
@@ -168,9 +177,8 @@ def write_token_store(
         located = scratch_table(_write_shards(_encoded(docs, encoder, last_ids), folder, shards, encoder.id_type))
         located.select("doc_id", "copy").write.parquet(f"{folder}/keys")
         _write_index(located, folder, parts)
-        tokens = dict(located.groupBy("shard").sum("n_tokens").collect())
-    shard_tokens = [tokens.get(shard, 0) for shard in range(shards)]
-    manifest = {"id_type": encoder.id_type.str, "index_parts": parts, "shard_tokens": shard_tokens}
+        _shard_table(located).write.parquet(f"{folder}/shard_table")
+    manifest = {"id_type": encoder.id_type.str, "index_parts": parts, "shards": shards}
     spark.range(1, numPartitions=1).select(F.lit(json.dumps(manifest))).write.text(f"{folder}/manifest")
     return TokenStore(folder, **manifest)
 
@@ -180,7 +188,8 @@ def _shard_ends(docs: DataFrame, shard_bytes: int) -> tuple[np.ndarray, int]:
     weight = F.count("*") + sum_or_zero(F.octet_length("text"))
     sizes = scratch_table(docs.groupBy("doc_id").agg(F.count("*").alias("rows"), weight.alias("bytes")))
     placed = with_running_totals(sizes, [], ["doc_id"], ["bytes"])
-    by_shard = placed.groupBy(F.ceil(F.col("running_bytes") / shard_bytes), F.col("bytes") > shard_bytes)
+    size = F.greatest(F.lit(shard_bytes), F.ceil(F.col("total_bytes") / MAX_SHARDS))
+    by_shard = placed.groupBy(F.ceil(F.col("running_bytes") / size), F.col("bytes") > size)
     ends = by_shard.agg(F.max("doc_id").alias("last_id"), F.sum("rows").alias("rows")).toArrow()
     return np.sort(ends["last_id"].to_numpy()), int(ends["rows"].to_numpy().sum())
 
@@ -218,6 +227,12 @@ def _write_shards(encoded: DataFrame, folder: str, shards: int, id_type: np.dtyp
     return numbered.sortWithinPartitions("shard", "doc_id", "ids").mapInArrow(write, _LOCATED_SCHEMA)
 
 
+def _shard_table(located: DataFrame) -> DataFrame:
+    sizes = located.groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
+    placed = with_running_totals(sizes, [], ["shard"], ["n_tokens"])
+    return placed.selectExpr("shard", "running_n_tokens - n_tokens AS start", "n_tokens")
+
+
 def _write_index(located: DataFrame, folder: str, parts: int) -> None:
     def write_part(part: pa.Table, rows: pa.Table) -> pa.Table:
         keys = _keys_of(rows)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from matchspark.errors import InputError
-from matchspark.llm import token_encoding
+from matchspark.llm import token_encoding, token_store
 from matchspark.llm.perfect_hash import PerfectHash
 from matchspark.llm.task_files import create_file
 from matchspark.llm.token_encoding import TokenEncoder
@@ -94,9 +94,20 @@ def test_round_trip_over_many_shards_and_parts(spark, configure, tmp_path, encod
 def test_shards_are_even_when_long_texts_have_neighbouring_large_ids(spark, tmp_path, encoder):
     rows = [(2**62 + at, "the " * (500 if at < 40 else 5)) for at in range(400)]
     docs = spark.createDataFrame(rows, DOCUMENTS)
-    tokens = write_token_store(docs, str(tmp_path / "store"), encoder, shard_bytes=20_000).shard_tokens
+    shards = sorted(write_token_store(docs, str(tmp_path / "store"), encoder, 20_000).shard_table(spark).collect())
+    tokens = [path.stat().st_size // 2 for path in sorted(tmp_path.glob("store/shards/*"))]
+    assert shards == [(shard, sum(tokens[:shard]), size) for shard, size in enumerate(tokens)]
     assert sum(tokens) == 40 * 501 + 360 * 6 and len(tokens) == 5 and max(tokens) <= 5000 + 501
-    assert write_token_store(docs.repartition(3), str(tmp_path / "again"), encoder, 20_000).shard_tokens == tokens
+    again = write_token_store(docs.repartition(3), str(tmp_path / "again"), encoder, 20_000)
+    assert sorted(again.shard_table(spark).collect()) == shards
+
+
+def test_a_huge_corpus_gets_larger_shards_and_loses_nothing(spark, tmp_path, encoder, monkeypatch):
+    monkeypatch.setattr(token_store, "MAX_SHARDS", 3)
+    docs = spark.createDataFrame([(at, "the " * 5) for at in range(300)], DOCUMENTS)
+    store = write_token_store(docs, str(tmp_path / "store"), encoder, shard_bytes=10)
+    places = store.fetch(store.keys(spark)).select("doc_id", "start", "n_tokens").collect()
+    assert store.shards == 3 and sorted(places) == [(at, 6 * at, 6) for at in range(300)]
 
 
 def test_an_empty_store_is_neither_missing_nor_replaced(spark, tmp_path, encoder):
