@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchspark.sources.workspace import fits_broadcast, lookup_table, scratch_table
+from matchspark.sources.workspace import Buckets, fits_broadcast, lookup_table, scratch_table
 
 # So many of the largest groups are joined in place, if they fit. No other holds more than one row in so many.
 HOT_GROUPS = 10_000
 
+# The stored bytes of a bucket of documents. Beyond Spark's default limit on their number, buckets grow instead.
+BUCKET_BYTES, _MAX_BUCKETS = 2**25, 100_000
+
 
 def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], size: str, how: str = "inner") -> DataFrame:
     """Give rows the columns of their group, without sending a large group to one task.
@@ -37,3 +41,14 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that have a ``doc_id`` and are not among ``unwanted``."""
     ids = lookup_table(unwanted.select("doc_id"))
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti").where(F.col("doc_id").isNotNull())
+
+
+def document_buckets(docs: DataFrame, stored_bytes: int) -> Buckets | None:
+    """How to keep a stored corpus that will meet several sets of decisions, so that none shuffles its texts.
+
+    A corpus whose ids can all be broadcast needs no buckets.
+    """
+    if fits_broadcast(docs.select("doc_id")):
+        return None
+    wanted = max(math.ceil(stored_bytes / BUCKET_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
+    return Buckets("doc_id", min(wanted, _MAX_BUCKETS))

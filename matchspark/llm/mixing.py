@@ -14,7 +14,7 @@ from matchspark.llm.cube import balanced_sample
 from matchspark.llm.joins import join_groups
 from matchspark.llm.words import WORD
 from matchspark.operators.ordered import with_position
-from matchspark.sources.workspace import lookup_table, scratch_table
+from matchspark.sources.workspace import fits_broadcast, scratch_table
 
 
 @dataclass(frozen=True)
@@ -77,14 +77,22 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as :func:`plan_mixture` takes it.
 
     Rows that are equal in id, source and text cannot be told apart, so each gets the whole number of copies
-    that is nearest to their mean.
+    that is nearest to their mean. Texts are not shuffled if the plan can be broadcast, nor if their ids are distinct
+    and they lie in buckets by id.
     """
     by_row = plan_mixture(docs, mixture).groupBy("doc_id", "draw").agg(F.rint(F.avg("copies")).alias("copies"))
-    taken = lookup_table(by_row.where(F.col("copies") > 0))
-    rows = docs.select(F.struct("*").alias("row"), _draw(mixture).alias("own_draw"))
-    same_row = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("own_draw") == F.col("draw"))
+    taken = scratch_table(by_row.where(F.col("copies") > 0))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), _draw(mixture).alias("own_draw"))
+    same_row = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_draw") == F.col("draw"))
+    if fits_broadcast(taken):
+        taken = F.broadcast(taken)
+    elif docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        same_row = F.col("own_id") == F.col("doc_id")
     repeats = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return rows.join(taken, same_row).select("row", repeats).select("row.*")
+    # The id is taken from outside the struct, where Spark can see that the rows are still in their buckets.
+    mixed = rows.join(taken, same_row).select("row", "own_id", repeats)
+    columns = {name: F.col("row")[name] for name in docs.columns} | {"doc_id": F.col("own_id")}
+    return mixed.select(*(columns[name].alias(name) for name in docs.columns))
 
 
 def _draw(mixture: Mixture) -> Column:

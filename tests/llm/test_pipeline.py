@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from matchspark.llm.token_store import TokenStore
-from matchspark.sources.workspace import scratch_table
+from matchspark.sources.workspace import Buckets, LoopState, scratch_table
 from tests.llm.corpora import edited, junk, prose, rows_of, with_clashing_columns
 from tests.llm.test_mixing import exact_targets
+from tests.scans import shuffled_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLEAN, JUNK, WORDLESS, COPIES, LEAKS = range(120), range(200, 240), [300, 301], [400, 401], [500]
@@ -75,6 +76,15 @@ def test_a_run_without_broadcasts_equals_its_stages(spark, data_dir, stage_resul
     assert TokenStore.open(spark, str(tmp_path / "store")).keys(spark).count() == result.count()
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("number", [0, 3], ids=["filter", "mix"])
+def test_decisions_travel_to_texts_that_lie_in_buckets(spark, data_dir, stage_results, number):
+    docs = LoopState().advance_in(Buckets("doc_id", 3), stage_results[number])
+    result = corpus_pipeline.STAGES[number][1](spark, docs, data_dir)
+    assert {"doc_id"} <= shuffled_columns(result.repartition(3, "doc_id")) <= {"doc_id", "copies"}
+    assert rows_of(result) == rows_of(stage_results[number + 1])
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
 def test_an_empty_table_passes_every_stage(spark, data_dir, name, stage):
     assert stage(spark, spark.createDataFrame([], DOCUMENTS), data_dir).isEmpty(), name
