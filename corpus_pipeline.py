@@ -12,17 +12,19 @@ and tied values, see the operator that a stage calls.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchspark.llm.decontamination import find_contained_items
-from matchspark.llm.joins import without_documents
+from matchspark.llm.joins import document_buckets, without_documents
 from matchspark.llm.mixing import mix_sources
 from matchspark.llm.near_duplicates import drop_near_duplicates
 from matchspark.llm.quality_classifier import classify_quality
 from matchspark.llm.queries import DOCUMENT_SITE, PRODUCTION_MIXTURE, corpus_table, store_and_describe
 from matchspark.session import build_session
+from matchspark.sources import files
 from matchspark.sources.workspace import LoopState, new_folder, temporary_tables
 
 
@@ -65,14 +67,21 @@ def run(spark: SparkSession, sf_dir: str, store_path: str | None = None) -> Data
     """Apply the stages to the folder's ``documents``. The store goes to ``store_path`` or the shared folder.
 
     Each stage's result is written as Parquet and read again. Its working tables, and the result of the stage
-    before, are then deleted.
+    before, are then deleted. A large corpus is first put in buckets by ``doc_id`` and stays in them, so that each
+    stage's decisions travel to the texts. Rows without an id, which the first stage drops, get no bucket.
     """
     docs, results = corpus_table(spark, sf_dir, "documents"), LoopState()
-    for _, stage in STAGES:
-        options = {"store_path": store_path} if stage is encode else {}
+    keep = results.advance
+    if buckets := document_buckets(docs, files.size_in_bytes(spark, f"{sf_dir}/documents.parquet")):
+        keep = partial(results.advance_in, buckets)
+        docs = keep(docs.where(F.col("doc_id").isNotNull()))
+    *selections, encoding = (stage for _, stage in STAGES)
+    for stage in selections:
         with temporary_tables(spark):
-            docs = results.advance(stage(spark, docs, sf_dir, **options))
-    return docs
+            docs = keep(stage(spark, docs, sf_dir))
+    options = {"store_path": store_path} if store_path else {}
+    with temporary_tables(spark):
+        return results.advance(encoding(spark, docs, sf_dir, **options))
 
 
 if __name__ == "__main__":
