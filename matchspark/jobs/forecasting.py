@@ -39,7 +39,7 @@ from matchspark.sources.workspace import lookup_table, materialize
 
 @dataclass(frozen=True)
 class PairingForecaster:
-    """A saved model and every team's latest metrics, ready to answer batch or streaming requests."""
+    """A saved model and every team's latest metrics, ready to answer requests."""
 
     model: Scorer
     snapshots: DataFrame

@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchspark.conventions import MODEL_COLUMNS
 from matchspark.operators.aliases import TeamAliases
-from matchspark.operators.ratings import RatingHistory
+from matchspark.operators.ranking_releases import as_rankings
+from matchspark.operators.ratings import RatingHistory, clean_elo, clean_rankings
 from matchspark.sources.schemas import ELO_RATINGS, MATCH_FEATURES, MATCH_RESULTS, TEAM_ALIASES, TEAM_RANKINGS
 from matchspark.sources.table_set import TableSet
 from matchspark.sources.tables import holds_csv, read_stacked, read_table
 from matchspark.sources.workspace import materialize
 
+# The tables in which a feature store keeps its clean ratings.
+RANKINGS, ELO = "ranking_history", "elo_history"
+
 
 def read_aliases(spark: SparkSession, path: str | None, beside: str | None = None) -> TeamAliases:
     """The name maps of an alias table, or those of the input ``beside`` if that is a store, or the built-in ones."""
@@ -37,7 +41,10 @@ def read_results(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RatingInputs:
-    """Where the ranking files (oldest first), the Elo history and the aliases are, as Parquet or CSV."""
+    """Where the ranking files (oldest first), the Elo history and the aliases are, as Parquet or CSV.
+
+    For lookups, a feature store may stand for all ranking files, for the Elo history, or for both.
+    """
 
     ranking_paths: Sequence[str]
     elo_path: str
@@ -51,7 +58,26 @@ class RatingInputs:
         """The Elo history as delivered."""
         return read_table(spark, self.elo_path, ELO_RATINGS)
 
+    def read_aliases(self, spark: SparkSession) -> TeamAliases:
+        """The aliases that are named, or those of the store that holds the Elo history, or the built-in ones."""
+        return read_aliases(spark, self.aliases_path or (self.elo_path if _holds(spark, self.elo_path, ELO) else None))
+
     def read(self, spark: SparkSession) -> RatingHistory:
         """All three, ready for lookups."""
-        aliases = read_aliases(spark, self.aliases_path)
-        return RatingHistory.from_raw(self.read_rankings(spark), self.read_elo(spark), aliases)
+        if len(self.ranking_paths) == 1 and _holds(spark, self.ranking_paths[0], RANKINGS):
+            rankings = as_rankings(TableSet(spark, self.ranking_paths[0]).current().read(RANKINGS))
+        else:
+            rankings = clean_rankings(self.read_rankings(spark))
+        if _holds(spark, self.elo_path, ELO):
+            elo = TableSet(spark, self.elo_path).current().read(ELO)
+        else:
+            elo = clean_elo(self.read_elo(spark))
+        return RatingHistory(rankings, elo, self.read_aliases(spark))
+
+    def name_a_store(self, spark: SparkSession) -> bool:
+        """Whether any ratings come from a feature store, and not as they were delivered."""
+        return any(_holds(spark, path, ELO) for path in (*self.ranking_paths, self.elo_path))
+
+
+def _holds(spark: SparkSession, path: str, table: str) -> bool:
+    return table in TableSet(spark, path).current().tables

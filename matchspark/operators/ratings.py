@@ -90,11 +90,6 @@ class RatingHistory:
     elo: DataFrame
     aliases: TeamAliases
 
-    @classmethod
-    def from_raw(cls, rankings: DataFrame, elo: DataFrame, aliases: TeamAliases) -> RatingHistory:
-        """Clean both tables as they were delivered."""
-        return cls(clean_rankings(rankings), clean_elo(elo), aliases)
-
     def reduced(self) -> RatingHistory:
         """Only the rows that a lookup can find, so that the calendar bounds a team's history."""
         rankings, elo = _ends_of_days(self.rankings, *_RANKING_COLUMNS), _ends_of_days(self.elo, *_ELO_COLUMNS)

@@ -15,7 +15,7 @@ from matchspark.errors import InputError
 from matchspark.sources import files
 from matchspark.sources.keyed_table import KeyedTable
 from matchspark.sources.schemas import TableSchema
-from matchspark.sources.tables import read_table
+from matchspark.sources.tables import read_table, write_table
 from matchspark.sources.workspace import new_folder, temporary_tables
 
 REPLAY_BATCHES = 3
@@ -96,6 +96,23 @@ class Feed:
         """Keep a table current with the changed rows of a streaming aggregate."""
         return self.for_each_batch(rows, lambda changed, _: table.upsert(changed), output_dir)
 
+    def append_answers(self, rows: DataFrame, answer: Callable[[DataFrame], DataFrame], output_dir: str) -> RunningJob:
+        """Append what ``answer`` makes of each batch, which it may measure and read several times like any table.
+
+        Every batch has a subfolder of the table, which a batch that is seen again replaces.
+        """
+        spark, path = rows.sparkSession, f"{output_dir}/table"
+
+        def append(batch: DataFrame, batch_no: int) -> None:
+            write_table(answer(batch), f"{path}/batch={batch_no}")
+
+        def read() -> DataFrame:
+            if not files.exists(spark, path):
+                return answer(spark.createDataFrame([], rows.schema))
+            return spark.read.parquet(path).drop("batch")
+
+        return RunningJob((self.for_each_batch(rows, append, output_dir),), read)
+
     def append_to(self, rows: DataFrame, path: str) -> StreamingQuery:
         """Append the rows to a Parquet folder exactly once."""
         return self._start(rows.writeStream.format("parquet").option("path", path), f"{path}_progress")

@@ -9,15 +9,16 @@ from matchspark.evaluation.classification import forecast_scores
 from matchspark.functions.dates import utc_month
 from matchspark.functions.outcomes import is_played
 from matchspark.functions.probabilities import has_probabilities
-from matchspark.jobs.forecasting import PairingForecaster
-from matchspark.jobs.inputs import read_results
+from matchspark.jobs.inputs import read_aliases, read_results
+from matchspark.models.candidates import load_model
 from matchspark.operators.forecasts import distinct_forecasts, with_results
-from matchspark.operators.pairings import NEUTRAL_PROBABILITIES, PAIRING_TEAMS
+from matchspark.operators.pairings import NEUTRAL_PROBABILITIES, PAIRING_TEAMS, latest_snapshots, neutral_forecasts
 from matchspark.sources.keyed_table import KeyedTable
 from matchspark.sources.lasting_copy import lasting_copy
-from matchspark.sources.schemas import FORECAST_LOG, PAIRINGS
+from matchspark.sources.schemas import FORECAST_LOG, MATCH_FEATURES, PAIRINGS
 from matchspark.sources.table_set import NewTable
-from matchspark.sources.workspace import scratch_table
+from matchspark.sources.tables import read_table
+from matchspark.sources.workspace import lookup_table, scratch_table
 from matchspark.streaming.feeds import Feed, RunningJob
 
 
@@ -60,8 +61,23 @@ def answer_pairing_requests(
     output_dir: str,
     aliases_path: str | None = None,
 ) -> RunningJob:
-    """Append a neutral-venue forecast for each request. An unknown team gives a row, never an error."""
-    forecaster = PairingForecaster.load(spark, model_path, features_path, aliases_path)
-    forecasts = forecaster.forecast(feed.read(spark, PAIRINGS))
-    answers, path = forecasts.select("pair_id", *PAIRING_TEAMS, "known", *NEUTRAL_PROBABILITIES), f"{output_dir}/table"
-    return RunningJob((feed.append_to(answers, path),), lambda: spark.read.schema(answers.schema).parquet(path))
+    """Append a neutral-venue forecast for each request. An unknown team gives a row, never an error.
+
+    Each team's latest metrics are stored by team in ``teams``, and only again if the feature table has changed. A batch
+    reads little more than those of its own teams, and the requests for a much-wanted team are spread over many tasks.
+    """
+
+    def team_metrics() -> dict[str, NewTable]:
+        features = read_table(spark, features_path, MATCH_FEATURES)
+        return {"metrics": NewTable(latest_snapshots(features), index="team")}
+
+    model, aliases = load_model(spark, model_path), read_aliases(spark, aliases_path, features_path)
+    stored = lasting_copy(spark, f"{output_dir}/teams", [features_path], team_metrics)
+
+    def answer(requests: DataFrame) -> DataFrame:
+        pairings = aliases.resolve(requests, *PAIRING_TEAMS)
+        teams = pairings.select(F.explode(F.array(*PAIRING_TEAMS)).alias("team"))
+        forecasts = neutral_forecasts(pairings, lookup_table(stored.rows_of("metrics", teams)), model.score)
+        return forecasts.select("pair_id", *PAIRING_TEAMS, "known", *NEUTRAL_PROBABILITIES)
+
+    return feed.append_answers(feed.read(spark, PAIRINGS), answer, output_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchspark.conventions import ERA_START
-from matchspark.jobs.inputs import RatingInputs, read_aliases
+from matchspark.jobs.inputs import RatingInputs
 from matchspark.operators.matches import (
     TEAM_COLUMNS,
     attach_to_sides,
@@ -20,7 +20,6 @@ from matchspark.sources.keyed_table import KeyedTable
 from matchspark.sources.lasting_copy import lasting_copy
 from matchspark.sources.schemas import DERIVED_FEATURES, ELO_RATINGS, MATCH_RESULTS
 from matchspark.sources.table_set import NewTable
-from matchspark.sources.tables import write_table
 from matchspark.sources.workspace import scratch_table
 from matchspark.streaming.feeds import Feed, RunningJob
 
@@ -44,7 +43,7 @@ def rate_matches(spark: SparkSession, feed: Feed, ratings: RatingInputs, output_
     """Append each modern match with the nearest ranking and Elo values of a history at rest.
 
     The history is stored by team in ``history``, and only again if its files have changed, so a batch reads little
-    more than its own teams. Every batch has a subfolder of the table, which a batch that is seen again replaces.
+    more than its own teams. It may be that of a feature store, whose updates count from the next start.
     """
 
     def histories() -> dict[str, NewTable]:
@@ -52,9 +51,9 @@ def rate_matches(spark: SparkSession, feed: Feed, ratings: RatingInputs, output_
         return {"rankings": NewTable(reduced.rankings, index="team"), "elo": NewTable(reduced.elo, index="team")}
 
     stored = lasting_copy(spark, f"{output_dir}/history", [*ratings.ranking_paths, ratings.elo_path], histories)
-    aliases, path = read_aliases(spark, ratings.aliases_path), f"{output_dir}/table"
+    aliases = ratings.read_aliases(spark)
 
-    def rate(matches: DataFrame, batch_no: int) -> None:
+    def rate(matches: DataFrame) -> DataFrame:
         fixtures = clean_text(in_period(matches, ERA_START).select("match_id", "date", *TEAM_COLUMNS))
         days = scratch_table(team_days(fixtures))
         teams = aliases.lookup_names(days)
@@ -62,7 +61,6 @@ def rate_matches(spark: SparkSession, feed: Feed, ratings: RatingInputs, output_
         sides = attach_to_sides(fixtures, history.look_up(days))
         rated = aliases.finalize(with_differences(sides, COMPARED_RATINGS), *TEAM_COLUMNS)
         added = [name for name in DERIVED_FEATURES if name in rated.columns]
-        write_table(rated.select(*fixtures.columns, *added), f"{path}/batch={batch_no}")
+        return rated.select(*fixtures.columns, *added)
 
-    query = feed.for_each_batch(feed.read(spark, MATCH_RESULTS), rate, output_dir)
-    return RunningJob((query,), lambda: spark.read.parquet(path).drop("batch"))
+    return feed.append_answers(feed.read(spark, MATCH_RESULTS), rate, output_dir)
