@@ -29,6 +29,7 @@ COMMANDS: Mapping[str, Callable] = {
     "features": features.build_feature_table,
     "create-store": features.create_feature_store,
     "update-store": features.update_feature_store,
+    "audit-store": features.audit_feature_store,
     "export-store": features.export_store_table,
     "refresh-features": features.refresh_feature_table,
     "apply-rankings": features.apply_ranking_files,

@@ -2,7 +2,8 @@
 
 Every update starts from what the store holds, and changes all its tables in one commit. The features therefore always
 equal a full rebuild from the stored results and ratings, whatever was delivered in whichever order. Any job that takes
-the path of a feature table, of results or of aliases also takes the path of a store.
+the path of a feature table, of results or of aliases also takes the path of a store, and so does any that looks up
+ratings.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from matchspark.errors import InputError
 from matchspark.jobs.ingest import rejected_lines
+from matchspark.jobs.inputs import ELO, RANKINGS
 from matchspark.operators import feature_refresh as refresh
 from matchspark.operators import ranking_releases as releases
 from matchspark.operators.aliases import TeamAliases
@@ -28,8 +30,7 @@ from matchspark.sources.tables import union_all
 from matchspark.sources.workspace import lookup_table, scratch_table
 
 RESULTS, FEATURES, ALIASES = MATCH_RESULTS.name, MATCH_FEATURES.name, TEAM_ALIASES.name
-RANKINGS, QUARANTINE = "ranking_history", "ranking_quarantine"
-ELO, ELO_QUARANTINE = "elo_history", "elo_quarantine"
+QUARANTINE, ELO_QUARANTINE = "ranking_quarantine", "elo_quarantine"
 
 # The update that last set each changed match, the ranking files seen, and a digest of each changed feature row as it
 # was first built.
@@ -98,17 +99,24 @@ class FeatureStore:
         return refresh.with_state(self.read(), lookup_table(self.read(_ORIGINALS)))
 
     def update(
-        self, updates: DataFrame | None = None, ranking_lines: DataFrame | None = None, elo: DataFrame | None = None
+        self,
+        updates: DataFrame | None = None,
+        ranking_lines: DataFrame | None = None,
+        elo: DataFrame | None = None,
+        aliases: TeamAliases | None = None,
     ) -> DataFrame | None:
-        """Take in result updates, the numbered lines of ranking files, raw Elo rows, or several of them in one step.
+        """Take in result updates, the numbered lines of ranking files, raw Elo rows and other aliases, in one step.
 
         Only the matches that a change can reach are worked on, and only rows that differ are written. An update that
-        is no newer than its match's last, and a file or Elo row that was delivered before, change nothing.
+        is no newer than its match's last, and a file or Elo row that was delivered before, change nothing. Aliases
+        replace the stored ones as a whole, so an entry that they lack is withdrawn.
 
         Returns:
             The sides that now take a row of these ranking files, if any were given.
         """
         draft = _Draft(self._version, self.aliases, self.spec)
+        if aliases is not None:
+            draft.replace_aliases(aliases)
         delivered = None if ranking_lines is None else draft.add_rankings(ranking_lines)
         if updates is not None:
             draft.add_updates(updates)
@@ -117,24 +125,52 @@ class FeatureStore:
         sides = None if delivered is None else draft.sides_taking(delivered)
         if draft.changes:
             self._version = self._tables.commit(self._version, draft.changes | draft.feature_changes(sides))
+        if ALIASES in draft.changes:
+            self.aliases = aliases
         return sides
 
+    def audit(self, repair: bool = False) -> DataFrame:
+        """The matches whose stored row is not what a full rebuild from the store's own inputs gives, and why.
+
+        With ``repair`` those rows are then put right in one commit.
+        """
+        ratings = RatingHistory(releases.as_rankings(self.read(RANKINGS)), self.read(ELO), self.aliases)
+        rebuilt = build_features(self.read(RESULTS), ratings, self.spec)
+        found = scratch_table(refresh.discrepancies(self.read(), rebuilt))
+        if repair and not found.isEmpty():
+            draft = _Draft(self._version, self.aliases, self.spec)
+            draft.rebuild(found)
+            self._version = self._tables.commit(self._version, draft.feature_changes(None))
+        return found
+
 
 class _Draft:
     """The next version of a store: the ``changes`` to its inputs so far, and those inputs as they will then be."""
 
     def __init__(self, stored: Version, aliases: TeamAliases, spec: FeatureSpec):
-        self.changes: dict[str, Change] = {}
+        self.changes: dict[str, Change | NewTable] = {}
         self._stored, self._aliases, self._spec = stored, aliases, spec
         self._matches, self._history = stored.read(RESULTS), stored.read(RANKINGS)
         self._stale_ids: list[DataFrame] = []
 
+    def rebuild(self, matches: DataFrame) -> None:
+        """Have the feature rows of these matches made anew, or deleted if they should have none."""
+        self._stale_ids.append(matches.select(_MATCH_KEY))
+
+    def replace_aliases(self, aliases: TeamAliases) -> None:
+        """Must come first, since the other changes look teams up."""
+        old, new = self._stored.read(ALIASES), aliases.as_table(self._stored.spark)
+        if not old.subtract(new).union(new.subtract(old)).isEmpty():
+            self.changes[ALIASES] = NewTable(new)
+            self.rebuild(refresh.reached_by_aliases(self._matches, self._aliases, aliases, self._spec))
+            self._aliases = aliases
+
     def add_updates(self, updates: DataFrame) -> None:
         winners = scratch_table(unseen_updates(updates, self._stored.read(_STAMPS)))
         if not winners.isEmpty():
             self.changes[_STAMPS] = Change(winners.select(*STAMP))
             self.changes[RESULTS] = Change(replacements(winners, self._matches), winners.where("withdrawn"))
-            self._stale_ids.append(refresh.reached_by_updates(self._matches, winners, self._spec))
+            self.rebuild(refresh.reached_by_updates(self._matches, winners, self._spec))
             self._matches = apply_updates(self._matches, winners)
 
     def add_rankings(self, lines: DataFrame) -> DataFrame:
@@ -161,7 +197,7 @@ class _Draft:
         added = scratch_table(usable.subtract(known.elo.select(usable.columns)))
         if not added.isEmpty():
             self.changes[ELO] = Change(added)
-            self._stale_ids.append(refresh.reached_by_elo(self._matches, added, known, self._spec))
+            self.rebuild(refresh.reached_by_elo(self._matches, added, known, self._spec))
 
     def sides_taking(self, rankings: DataFrame) -> DataFrame:
         return scratch_table(releases.sides_taking(rankings, self._history, self._matches, self._aliases, self._spec))
@@ -171,15 +207,14 @@ class _Draft:
         features = self._stored.read(FEATURES)
         fresh, gone = features.limit(0), features.select(_MATCH_KEY).limit(0)
         if self._stale_ids:
-            ids = union_all(self._stale_ids)
+            ids = scratch_table(union_all(self._stale_ids).distinct())
             fresh = scratch_table(refresh.rebuilt_features(self._matches, ids, self._ratings_of_clean, self._spec))
-        if _STAMPS in self.changes:
-            gone = self.changes[_STAMPS].rows.select(_MATCH_KEY).join(fresh, _MATCH_KEY, "left_anti")
+            gone = ids.join(fresh, _MATCH_KEY, "left_anti")
         if RANKINGS in self.changes:
             reranked = releases.reranked_features(features, reranked_sides.join(fresh, _MATCH_KEY, "left_anti"))
             fresh = fresh.unionByName(scratch_table(reranked))
         touched = lookup_table(fresh.select(_MATCH_KEY).union(gone))
-        before = scratch_table(refresh.row_digests(features.join(touched, _MATCH_KEY, "left_semi")))
+        before = scratch_table(refresh.stored_digests(features.join(touched, _MATCH_KEY, "left_semi")))
         first_touched = touched.join(self._stored.read(_ORIGINALS), _MATCH_KEY, "left_anti")
         return {
             FEATURES: Change(refresh.differing_rows(fresh, before), gone.join(before, _MATCH_KEY, "left_semi")),

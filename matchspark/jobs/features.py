@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matchspark.errors import InputError
 from matchspark.jobs.feature_store import FeatureStore
 from matchspark.jobs.ingest import quarantine_elo, read_lines
-from matchspark.jobs.inputs import RatingInputs, read_results
+from matchspark.jobs.inputs import RatingInputs, read_aliases, read_results
+from matchspark.operators.aliases import TeamAliases
 from matchspark.operators.features import STANDARD, FeatureSpec, build_features
 from matchspark.operators.matches import MATCH_ORDER
 from matchspark.session import run_together
@@ -30,22 +31,25 @@ class Deliveries:
         updates_path: Changes to results.
         ranking_files_path: Ranking files as CSV, or a Parquet table of their numbered lines.
         elo_path: Elo rows. Within a team's day, ``rating_id`` places them among the stored ones, or replaces one.
+        aliases_path: A whole alias table, to replace the stored one.
     """
 
     updates_path: str | None = None
     ranking_files_path: str | None = None
     elo_path: str | None = None
+    aliases_path: str | None = None
 
     def __post_init__(self) -> None:
-        if not (self.updates_path or self.ranking_files_path or self.elo_path):
-            raise InputError("Name result updates, ranking files or Elo rows to take in.")
+        if not (self.updates_path or self.ranking_files_path or self.elo_path or self.aliases_path):
+            raise InputError("Name result updates, ranking files or Elo rows to take in, or other aliases.")
 
-    def read(self, spark: SparkSession) -> tuple[DataFrame | None, ...]:
-        """The updates, the ranking lines and the Elo rows, as far as they are given."""
+    def read(self, spark: SparkSession) -> tuple[DataFrame | TeamAliases | None, ...]:
+        """The updates, the ranking lines, the Elo rows and the aliases, as far as they are given."""
         return (
             read_table(spark, self.updates_path, RESULT_UPDATES) if self.updates_path else None,
             read_lines(spark, self.ranking_files_path, RANKING_LINES) if self.ranking_files_path else None,
             read_table(spark, self.elo_path, ELO_RATINGS) if self.elo_path else None,
+            read_aliases(spark, self.aliases_path) if self.aliases_path else None,
         )
 
 
@@ -88,7 +92,7 @@ def create_feature_store(
 
 
 def update_feature_store(spark: SparkSession, store_path: str, deliveries: Deliveries) -> DataFrame:
-    """Take result updates, new ranking files or new Elo rows into a store, and return its feature table.
+    """Take result updates, ranking files, Elo rows or other aliases into a store, and return its feature table.
 
     Deliveries may come in any order, together or apart, and again. What is unreadable in them goes to the store's
     quarantines. Readers see all tables as they were before the run or as they are after it.
@@ -133,6 +137,16 @@ def apply_ranking_files(
     return _store_of(spark, results_path, rating_inputs, table_path, spec).update(ranking_lines=lines)
 
 
+def audit_feature_store(spark: SparkSession, store_path: str, output_path: str, repair: bool = False) -> DataFrame:
+    """Compare a store's feature table with a full rebuild from its own inputs, and write the differing matches as CSV.
+
+    A sound store gives no row. With ``repair`` the listed matches are rebuilt, so that the next audit finds none.
+    """
+    found = FeatureStore(spark, store_path).audit(repair)
+    write_csv(found, output_path)
+    return found
+
+
 def export_store_table(spark: SparkSession, store_path: str, name: str, output_path: str) -> DataFrame:
     """Write one table of a feature store, such as ``match_features`` or ``ranking_quarantine``, as headed CSV."""
     table = FeatureStore(spark, store_path).read(name)
@@ -143,4 +157,6 @@ def export_store_table(spark: SparkSession, store_path: str, name: str, output_p
 def _store_of(
     spark: SparkSession, results_path: str, rating_inputs: RatingInputs, path: str, spec: FeatureSpec
 ) -> FeatureStore:
+    if rating_inputs.name_a_store(spark):
+        raise InputError("A feature store is created from ratings as they were delivered, not from another store.")
     return FeatureStore.create(path, read_results(spark, results_path), rating_inputs.read(spark), spec)

@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from matchspark.errors import InputError
 from matchspark.functions.outcomes import is_played
 from matchspark.functions.text import column_named
+from matchspark.operators.aliases import TeamAliases
 from matchspark.operators.asof import within_reach
 from matchspark.operators.features import FeatureSpec, assemble_features, team_day_metrics
 from matchspark.operators.matches import TEAM_COLUMNS, clean_text, in_period, team_days, with_sides
 from matchspark.operators.ratings import RatingHistory
-from matchspark.operators.skew import HotKeys
+from matchspark.operators.skew import HotKeys, SkewedTable
 from matchspark.operators.updates import INSERTED, UNCHANGED, UPDATED
-from matchspark.sources.workspace import lookup_table, materialize, scratch_table
+from matchspark.sources.workspace import broadcast_if_small, lookup_table, materialize, scratch_table
 
 _DAY = ["team", "date"]
 
+# The digest of a match that is stored more than once. No row has it.
+_REPEATED = b""
+
 
 def reached_by_updates(matches: DataFrame, winners: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The ``match_id`` of the updated matches and of the later ones whose form they reach; some of them repeatedly.
@@ -39,14 +43,25 @@ def reached_by_elo(matches: DataFrame, added: DataFrame, ratings: RatingHistory,
     return within_reach(sides, ratings.elo, added, "team", "elo_date").select("match_id")
 
 
+def reached_by_aliases(matches: DataFrame, old: TeamAliases, new: TeamAliases, spec: FeatureSpec) -> DataFrame:
+    """The ``match_id`` of the raw matches with a team that the new aliases look up under another name.
+
+    Form follows a team's own spelling, so no other match can change.
+    """
+    sides = _modern_sides(matches, spec)
+    teams = scratch_table(sides.select("team").distinct())
+    renamed = new.with_lookup_names(teams, "team").subtract(old.with_lookup_names(teams, "team"))
+    return SkewedTable(sides.select("match_id", "team")).join(team=scratch_table(renamed)).select("match_id")
+
+
 def rebuilt_features(
     matches: DataFrame, ids: DataFrame, ratings_of: Callable[[DataFrame], RatingHistory], spec: FeatureSpec
 ) -> DataFrame:
-    """Fresh feature rows for the raw matches with these ids. Only the history of their teams is shuffled.
+    """Fresh feature rows for the raw matches with these stored ids. Only the history of their teams is shuffled.
 
     ``ratings_of`` gives ratings that cover each clean ``team`` of a table.
     """
-    affected = scratch_table(matches.join(lookup_table(ids), "match_id", "left_semi"))
+    affected = scratch_table(matches.join(broadcast_if_small(ids), "match_id", "left_semi"))
     days = scratch_table(team_days(clean_text(affected)))
     teams = lookup_table(days.select("team").distinct())
     ratings = ratings_of(teams)
@@ -59,12 +74,34 @@ def row_digests(features: DataFrame) -> DataFrame:
     return features.select("match_id", _digest(features).alias("digest"))
 
 
+def stored_digests(features: DataFrame) -> DataFrame:
+    """One of the :func:`row_digests` per match, which equals that of no row if the match has several."""
+    digest = F.when(F.count("*") == 1, F.max("digest")).otherwise(F.lit(_REPEATED))
+    return row_digests(features).groupBy("match_id").agg(digest.alias("digest"))
+
+
 def differing_rows(fresh: DataFrame, digests: DataFrame) -> DataFrame:
-    """The fresh rows that are not among those with these :func:`row_digests`."""
+    """The fresh rows that are not among those with these :func:`stored_digests`."""
     known = digests.withColumnRenamed("digest", "_digest")
     return fresh.withColumn("_digest", _digest(fresh)).join(known, known.columns, "left_anti").drop("_digest")
 
 
+def discrepancies(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The matches in which a stored table departs from a rebuilt one. Only digests are shuffled.
+
+    Returns:
+        ``match_id`` and the ``problem`` of its stored row: ``missing``, ``surplus``, ``repeated`` or ``stale``.
+    """
+    held = stored_digests(stored).withColumnRenamed("digest", "held")
+    problem = (
+        F.when(F.isnull("held"), "missing")
+        .when(F.isnull("digest"), "surplus")
+        .when(F.col("held") == F.lit(_REPEATED), "repeated")
+        .when(F.col("held") != F.col("digest"), "stale")
+    )
+    return held.join(row_digests(rebuilt), "match_id", "full").select("match_id", problem.alias("problem")).dropna()
+
+
 def with_state(features: DataFrame, originals: DataFrame) -> DataFrame:
     """Add each row's ``state``, given the first ``digest`` of all that were ever touched; null if they were absent."""
     original = F.col("_original")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchspark.conventions import ERA_START
+from matchspark.jobs.feature_store import FeatureStore
 from matchspark.jobs.features import (
     Deliveries,
     apply_ranking_files,
@@ -13,7 +16,7 @@ from matchspark.jobs.features import (
     update_feature_store,
 )
 from matchspark.operators import matches
-from matchspark.operators.aliases import RANKING_STAGE, team_name_map
+from matchspark.operators.aliases import RANKING_STAGE, TeamAliases, team_name_map
 from matchspark.operators.features import LEAK_FREE, LONG_FORM, STANDARD, FeatureSpec
 from matchspark.operators.form import legacy_form, match_log, with_form
 from matchspark.operators.ordered import with_position
@@ -65,6 +68,15 @@ def maintain_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_feature_store(spark, store, Deliveries(updates_path=table_path(data_dir, RESULT_UPDATES)))
 
 
+def apply_alias_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table of a store that began without aliases and then took them, with what happened to each row."""
+    ratings = folder.rating_inputs(data_dir).read(spark)
+    unaliased = replace(ratings, aliases=TeamAliases({}))
+    store = FeatureStore.create(new_folder(spark, "store"), folder.results(spark, data_dir), unaliased)
+    store.update(aliases=ratings.aliases)
+    return store.features_with_state()
+
+
 def label_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match with clean text, its outcome and the weight of its tournament."""
     return matches.label_matches(folder.results(spark, data_dir))

@@ -139,6 +139,15 @@ SELECT *,
 FROM after
 """
 
+REALIASED_FEATURES = f"""
+WITH before AS (WITH team_aliases AS (SELECT '' AS name, '' AS replacement, '' AS stage) FROM ({MATCH_FEATURES})),
+after AS ({MATCH_FEATURES})
+SELECT *,
+    CASE WHEN match_id IN (SELECT match_id FROM (FROM after EXCEPT FROM before)) THEN 'updated' ELSE 'unchanged' END
+        AS state
+FROM after
+"""
+
 _RANKINGS_WITH_RELEASES = f"""
 SELECT team, day, row_number() OVER (ORDER BY file_name NULLS FIRST, line_no) AS id,
     struct_pack(day, file_name, line_no, fifa_points, ranking) AS entry

@@ -9,12 +9,15 @@ from pathlib import Path
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchspark.errors import InputError
 from matchspark.jobs.feature_store import ELO_QUARANTINE, FEATURES, QUARANTINE, RANKINGS, RESULTS, FeatureStore
 from matchspark.jobs.features import (
     Deliveries,
     apply_ranking_files,
+    audit_feature_store,
+    build_feature_table,
     create_feature_store,
     export_store_table,
     refresh_feature_table,
@@ -23,13 +26,16 @@ from matchspark.jobs.features import (
 from matchspark.jobs.forecasting import answer_pairings, update_and_retrain
 from matchspark.jobs.inputs import RatingInputs, read_results
 from matchspark.models.boosting import BoostingSettings
+from matchspark.operators.aliases import MAX_INLINE_ALIASES
 from matchspark.operators.features import LEAK_FREE, STANDARD, FeatureSpec, build_features
 from matchspark.operators.updates import apply_updates, winning_updates
 from matchspark.plans import features_sql, folder, ingest_sql
 from matchspark.sources import files
 from matchspark.sources.schemas import MATCH_FEATURES, PAIRINGS, RESULT_UPDATES
-from matchspark.sources.table_set import TableSet
+from matchspark.sources.table_set import NewTable, TableSet
 from matchspark.sources.tables import load, read_table
+from matchspark.streaming.feeds import Feed
+from matchspark.streaming.ratings import rate_matches
 from tests.awkward_tables import ODD_DATES, awkward_tables, write_tables
 from tests.reports import read_report
 from tests.sql_check import assert_matches_sql
@@ -180,6 +186,53 @@ def the_update_cycle_forecasts_as_any_job_does_from_the_store(spark, setting):
         update_and_retrain(spark, store, deliveries, model, pairings, str(work), cutoff=date(1980, 1, 1))
 
 
+def aliases_are_withdrawn_and_come_back_with_other_deliveries(spark, setting):
+    store, data_dir, deliveries, work = setting
+    tables = awkward_tables()
+    other = [*tables["team_aliases"][1::2], ("Aria", "Dune", "elo")]
+    other += [(f"unused{at}", "Aria", "ranking") for at in range(MAX_INLINE_ALIASES)]
+    other_dir = write_tables(work / "other", tables | {"team_aliases": other})
+    for _ in range(2):
+        features = update_feature_store(spark, store, Deliveries(aliases_path=folder.aliases_path(other_dir)))
+    assert_matches_sql(features, features_sql.MATCH_FEATURES, other_dir)
+    stored = TableSet(spark, store).current()
+    assert stored.number == 1 and 0 < stored.changes(FEATURES).count() < features.count()
+    features = update_feature_store(spark, store, replace(deliveries, aliases_path=folder.aliases_path(data_dir)))
+    assert_matches_sql(features, features_sql.UPDATED_AND_RERANKED_FEATURES, data_dir)
+
+
+def an_audit_names_each_kind_of_damage_and_repairs_it(spark, setting):
+    store, data_dir, deliveries, work = setting
+    features, tables = update_feature_store(spark, store, deliveries), TableSet(spark, store)
+    lost, twice, altered = sorted(row.match_id for row in features.collect())[:3]
+
+    def row(match_id):
+        return features.where(F.col("match_id") == match_id)
+
+    # Deliberately corrupted rows.
+    wrong = row(altered).withColumn("diff_elo", F.lit(0.125)).union(row(lost).withColumn("match_id", F.lit(-7)))
+    damaged = features.where(~F.col("match_id").isin(lost, altered)).union(row(twice)).union(wrong)
+    tables.commit(tables.current(), {FEATURES: NewTable(damaged, ["match_id"])})
+    expected = {lost: "missing", twice: "repeated", altered: "stale", -7: "surplus"}
+    for repair, problems, version in [(False, expected, 2), (True, expected, 3), (True, {}, 3)]:
+        assert dict(audit_feature_store(spark, store, str(work / "audit"), repair).collect()) == problems
+        assert tables.current().number == version
+    assert_matches_sql(FeatureStore(spark, store).read(), features_sql.UPDATED_AND_RERANKED_FEATURES, data_dir)
+
+
+def other_features_and_the_rating_stream_take_the_updated_ratings(spark, setting):
+    store, data_dir, deliveries, work = setting
+    features = update_feature_store(spark, store, replace(deliveries, updates_path=None))
+    ratings, rebuilt_dir = RatingInputs([store], store), with_releases(work / "rebuilt", chain(*RELEASES.values()))
+    leak_free = build_feature_table(spark, store, ratings, str(work / "leak-free"), spec=LEAK_FREE)
+    assert_matches_sql(leak_free, features_sql.LEAK_FREE_FEATURES, rebuilt_dir)
+    read_results(spark, store).write.parquet(str(work / "feed"))
+    rated = rate_matches(spark, Feed(str(work / "feed")), ratings, str(work / "rated")).finish()
+    assert sorted(rated.collect()) == sorted(features.select(rated.columns).collect())
+    with pytest.raises(InputError, match="not from another store"):
+        create_feature_store(spark, store, ratings, str(work / "other"))
+
+
 def what_is_missing_is_named(spark, setting):
     store, _, deliveries, work = setting
     with pytest.raises(InputError, match="No feature store found"):
@@ -200,6 +253,9 @@ SCENARIOS = [
     (a_file_name_that_is_used_again_adds_releases_and_corrects_listed_ones, ()),
     (elo_rows_that_come_late_with_other_deliveries_and_again, ()),
     (the_update_cycle_forecasts_as_any_job_does_from_the_store, ()),
+    (aliases_are_withdrawn_and_come_back_with_other_deliveries, ()),
+    (an_audit_names_each_kind_of_damage_and_repairs_it, ()),
+    (other_features_and_the_rating_stream_take_the_updated_ratings, ()),
     (what_is_missing_is_named, ()),
     (a_store_remembers_its_kind_of_features_and_its_built_in_aliases, (LEAK_FREE,)),
     (a_store_remembers_its_kind_of_features_and_its_built_in_aliases, (FeatureSpec(30, era_start=date(2010, 6, 4)),)),

@@ -35,6 +35,7 @@ STATEMENTS = {
     features.refresh_match_features: features_sql.REFRESHED_FEATURES,
     features.apply_ranking_releases: features_sql.RERANKED_SIDES,
     features.maintain_feature_store: features_sql.UPDATED_AND_RERANKED_FEATURES,
+    features.apply_alias_changes: features_sql.REALIASED_FEATURES,
     features.label_matches: features_sql.LABELLED_MATCHES,
     features.resolve_team_names: features_sql.TEAM_NAMES,
     features.chronological_index: features_sql.CHRONOLOGICAL_INDEX,
