@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 
@@ -19,6 +21,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = 2**21) ->
     """Batches with about ``max_bytes`` in their column ``text``. A longer text is never cut."""
     for batch in batches:
         yield from by_weight(batch, pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), max_bytes)
+    _release_spare_memory()
 
 
 def by_weight(batch: pa.RecordBatch, weights: np.ndarray, max_weight: int) -> Iterator[pa.RecordBatch]:
@@ -56,6 +59,13 @@ def map_rows(frame: DataFrame, rows_from: Callable[[dict], Iterable[dict]], sche
     return frame.mapInArrow(convert, from_arrow_schema(schema))
 
 
+def _release_spare_memory() -> None:
+    """Spark keeps idle workers alive, and their allocators would keep all that the last task has freed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _cut(batch: pa.RecordBatch, sorted_labels: np.ndarray) -> Iterator[tuple[int, pa.RecordBatch]]:
     labels, starts = np.unique(sorted_labels, return_index=True)
     for label, (start, end) in zip(labels.tolist(), pairwise([*starts.tolist(), len(batch)])):
