@@ -82,12 +82,13 @@ class EfficiencyTest:
         return chars < self.max_chars_per_token * sum(len(encoding().encode_ordinary(part)) for part in parts)
 
 
-def find_secrets(docs: DataFrame, test: EfficiencyTest = EfficiencyTest()) -> DataFrame:
+def find_secrets(docs: DataFrame, test: EfficiencyTest = EfficiencyTest(), whole_matches: bool = False) -> DataFrame:
     """Scan every whole text, without any shuffle.
 
     Four kinds of span are found, each without overlaps of its own: ``assign``, the value given to a
     password, secret, token or API key; ``access``, a cloud access key; ``hex``, a long hexadecimal
-    string; and ``random``, a string that fails the efficiency test.
+    string; and ``random``, a string that fails the efficiency test. With ``whole_matches`` an ``assign``
+    span starts at the name that the value is given to.
 
     A null or empty text has no spans. Rows are scanned one by one, so null and repeated ids pass through.
     A text may have any length, other columns are ignored, and an empty table gives an empty one.
@@ -104,7 +105,10 @@ def find_secrets(docs: DataFrame, test: EfficiencyTest = EfficiencyTest()) -> Da
         for batch in batches:
             # One pass of an automaton clears most texts before any becomes a Python string.
             flags = pc.match_substring_regex(batch["text"], suspicious).to_pylist()
-            spans = [_spans(text.as_py(), test, encoding) if flag else [] for text, flag in zip(batch["text"], flags)]
+            spans = [
+                _spans(text.as_py(), test, encoding, whole_matches) if flag else []
+                for text, flag in zip(batch["text"], flags)
+            ]
             yield batch.append_column("spans", pa.array(spans, _SPANS))
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -123,9 +127,11 @@ def redact(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     return F.aggregate(spans, nothing_done, advance, lambda state: F.concat(state.done, F.substr(text, state.at + 1)))
 
 
-def _spans(text: str, test: EfficiencyTest, encoding: Callable[[], tiktoken.Encoding]) -> list[tuple[str, int, int]]:
+def _spans(
+    text: str, test: EfficiencyTest, encoding: Callable[[], tiktoken.Encoding], whole_matches: bool
+) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, min_chars) in zip(PATTERN_KINDS, _PATTERNS)
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[group]) >= min_chars

@@ -57,13 +57,23 @@ def test_chat_formatting(spark, medium_dir):
 
 def test_secret_scan(spark, medium_dir, documents):
     scanned = by_document(queries.secret_scan(spark, medium_dir), documents)
-    for row, spans in zip(scanned.itertuples(), map(pattern_spans, documents.text)):
+    for row, spans in zip(scanned.itertuples(), (pattern_spans(text, whole_matches=True) for text in documents.text)):
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert (row.spans, row.base_sha256) == (listed, hashlib.sha256(listed.encode()).hexdigest())
         assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(listed.count, ("assign", "access", "hex")))
     assert scanned.n_assign.any()
 
 
+def test_secret_scan_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = [f"😀 Api_Key = '{'ab' * 12}'", "token=AKIA" + "X" * 16, "password: short", None]
+    pd.DataFrame({"doc_id": range(4), "text": texts}).to_parquet(tmp_path / "documents.parquet")
+    scanned = sorted(queries.secret_scan(spark, str(tmp_path)).collect())
+    listed = [b"assign:2:37,hex:13:37", b"assign:0:26,access:6:26", b"", b""]
+    assert [row.base_sha256 for row in scanned] == [hashlib.sha256(spans).hexdigest() for spans in listed]
+    assert [row[1:4] for row in scanned] == [(1, 0, 1), (1, 1, 0), (0, 0, 0), (0, 0, 0)]
+
+
 def with_half_the_labels(folder, documents):
     """Write a data folder that shows every second label, and return which documents' labels are held out."""
     is_shown = documents.doc_id % 2 == 0

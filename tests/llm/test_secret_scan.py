@@ -20,14 +20,19 @@ from matchspark.llm.vocabularies import read_vocabulary
 from tests.llm.corpora import DOCUMENTS, physical_plan, prose, with_clashing_columns
 
 
-def pattern_spans(text):
+def pattern_spans(text, whole_matches=False):
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [
-        ("assign", 6, (match.span(2) for match in re.finditer(assignment, text or "", re.IGNORECASE | re.ASCII))),
-        ("access", 20, (match.span() for match in re.finditer("AKIA[A-Z0-9]+", text or ""))),
-        ("hex", 24, (match.span() for match in re.finditer("[0-9a-f]+", text or ""))),
+        ("assign", 2, 6, re.finditer(assignment, text or "", re.IGNORECASE | re.ASCII)),
+        ("access", 0, 20, re.finditer("AKIA[A-Z0-9]+", text or "")),
+        ("hex", 0, 24, re.finditer("[0-9a-f]+", text or "")),
+    ]
+    spans = [
+        (kind, *match.span(0 if whole_matches else group))
+        for kind, group, least, matches in found
+        for match in matches
+        if len(match[group]) >= least
     ]
-    spans = [(kind, start, end) for kind, least, matches in found for start, end in matches if end - start >= least]
     return sorted(spans, key=lambda span: span[1])
 
 
