@@ -14,6 +14,7 @@ from matchspark.jobs.inputs import RatingInputs, read_aliases, read_results
 from matchspark.operators.aliases import TeamAliases
 from matchspark.operators.features import STANDARD, FeatureSpec, build_features
 from matchspark.operators.matches import MATCH_ORDER
+from matchspark.operators.ordered import in_order
 from matchspark.session import run_together
 from matchspark.sources.csv_files import write_csv
 from matchspark.sources.schemas import ELO_RATINGS, RANKING_LINES, RESULT_UPDATES
@@ -76,9 +77,9 @@ def build_feature_table(
         features = build_features(matches, ratings, spec)
         if output_format == "parquet":
             return write_table(features, output_path)
-        # A sort reads its input twice, the first time to sample it.
+        # A sort reads its input twice, the first time to measure it.
         features = materialize(features)
-        write_csv(features.orderBy(*MATCH_ORDER), output_path)
+        write_csv(in_order(features, MATCH_ORDER), output_path)
         return features
 
     return run_together(build, partial(quarantine_elo, ratings.elo, quarantine_path))[0]

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchspark.operators.skew import HotKeys
 from matchspark.sources.workspace import lookup_table
 
 
@@ -48,9 +49,9 @@ def asof_join(rows: DataFrame, *histories: History, on: str, direction: Directio
     """Add to every row the columns of one row of each history with the same key, or nulls.
 
     All sides are laid on one timeline per key and read in a sorted pass, so no pairs of rows are
-    formed. A history is first reduced to one row per key and day. If ``rows`` is about as distinct, a
-    key's timeline is bounded by the calendar however hot the key is; look up the distinct days of a
-    large table and join the answer back.
+    formed. The history of a hot key is first reduced to the ends of each day. If ``rows`` is about as
+    distinct, that key's timeline is bounded by the calendar however hot it is; look up the distinct days
+    of a large table and join the answer back.
 
     Args:
         rows: The rows to enrich; none is added or lost.
@@ -60,23 +61,35 @@ def asof_join(rows: DataFrame, *histories: History, on: str, direction: Directio
     """
     timeline = rows
     for history in histories:
-        timeline = timeline.unionByName(_daily_entries(history, on), allowMissingColumns=True)
+        timeline = timeline.unionByName(_entries(history, on), allowMissingColumns=True)
     same_day_is_past = direction in (Direction.NEAREST, Direction.BACKWARD)
     for history in histories:
-        entry = f"_{history.on}_entry"
-        timeline, is_lookup = timeline.withColumn("_is_lookup", F.col(entry).isNull()), F.col("_is_lookup")
-        in_time = Window.partitionBy(*history.by).orderBy(on, is_lookup if same_day_is_past else is_lookup.desc())
+        entry, values = f"_{history.on}_entry", _values(history)
+        is_keyed = reduce(and_, (F.col(name).isNotNull() for name in (*history.by, on)))
+        is_lookup, sequence = F.col("_is_lookup"), F.col("_sequence")
+        dated = F.struct(F.col(on).alias(history.on), *(F.col(entry)[name].alias(name) for name in values))
+        marks = {
+            "_is_lookup": F.col(entry).isNull(),
+            "_sequence": F.col(entry)[history.sequence],
+            "_day": F.when(F.col(entry).isNotNull(), F.col(on)),
+            "_values": F.when(F.col(entry)[history.sequence].isNotNull(), dated),
+        }
+        within_day = is_lookup if same_day_is_past else is_lookup.desc()
+        in_time = Window.partitionBy(*history.by).orderBy(on, within_day, sequence)
         candidates = {
-            "_past": F.expr(f"lag({entry}.last) IGNORE NULLS").over(in_time),
-            "_future": F.expr(f"lead({entry}.first) IGNORE NULLS").over(in_time),
+            f"{side}{name}": F.expr(f"{step}({name}) IGNORE NULLS").over(in_time)
+            for side, step in (("_past", "lag"), ("_future", "lead"))
+            for name in ("_day", "_values")
         }
-        timeline = (
-            timeline.withColumns(candidates)
-            .where(is_lookup)
-            .withColumn("_found", F.when(F.col(on).isNotNull(), _choose(direction, F.col(on), history.on)))
-            .select("*", "_found.*")
-            .drop(entry, "_is_lookup", "_found", *candidates)
+        looks_ahead = _looks_ahead(direction, F.col(on))
+        day, row = (
+            F.when(is_keyed, F.when(looks_ahead, F.col(f"_future{name}")).otherwise(F.col(f"_past{name}")))
+            for name in ("_day", "_values")
         )
+        # A day on which no row has a place in the sequence is found, but has no values.
+        found = {history.on: day} | {name: F.when(row[history.on] == day, row[name]) for name in values}
+        timeline = timeline.withColumns(marks).withColumns(candidates).where(is_lookup)
+        timeline = timeline.withColumns(found).drop(entry, *marks, *candidates)
     return timeline
 
 
@@ -91,25 +104,34 @@ def within_reach(rows: DataFrame, history: DataFrame, added: DataFrame, by: str,
     return rows.join(reach, by).where("_since IS NULL OR date > _since").drop("_since")
 
 
-def _daily_entries(history: History, on: str) -> DataFrame:
-    """The ``first`` and the ``last`` values of each key and day, as one column."""
-    values = [name for name in history.rows.columns if name not in (*history.by, history.on, history.sequence)]
+def ends_of_days(history: DataFrame, day: Sequence[str], sequence: str, *values: str) -> DataFrame:
+    """The first and the last row of each key and date in ``day``, which are the only ones that a lookup can find."""
+    columns = (sequence, *values)
     # One aggregate per value, rather than one over a struct, keeps this a hash aggregation.
-    first, last = (
-        F.struct(history.on, *(pick(name, history.sequence).alias(name) for name in values))
-        for pick in (F.min_by, F.max_by)
-    )
-    is_keyed = reduce(and_, (F.col(name).isNotNull() for name in (*history.by, history.on)))
-    entry = F.struct(F.when(is_keyed, first).alias("first"), F.when(is_keyed, last).alias("last"))
-    days = history.rows.groupBy(*history.by, history.on).agg(entry.alias(f"_{history.on}_entry"))
-    return days.withColumnRenamed(history.on, on)
-
-
-def _choose(direction: Direction, day: Column, history_on: str) -> Column:
-    past, future = F.col("_past"), F.col("_future")
-    if direction is Direction.FORWARD:
-        return future
+    ends = (F.struct(*(pick(name, sequence).alias(name) for name in columns)) for pick in (F.min_by, F.max_by))
+    days = history.groupBy(*day).agg(F.array_distinct(F.array(*ends)).alias("ends"))
+    return days.select(*day, F.inline("ends"))
+
+
+def without_hot_days(history: History) -> DataFrame:
+    """The rows of a history, with those of its hot keys reduced to the :func:`ends_of_days`."""
+    day, columns = [*history.by, history.on], [history.sequence, *_values(history)]
+    hot_keys = HotKeys.of(history.rows, history.by)
+    return hot_keys.thin(history.rows, history.by, lambda rows: ends_of_days(rows, day, *columns))
+
+
+def _values(history: History) -> list[str]:
+    return [name for name in history.rows.columns if name not in (*history.by, history.on, history.sequence)]
+
+
+def _entries(history: History, on: str) -> DataFrame:
+    """The key and the day of each row, and the rest of it as one column."""
+    entry = F.struct(history.sequence, *_values(history)).alias(f"_{history.on}_entry")
+    return without_hot_days(history).select(*history.by, F.col(history.on).alias(on), entry)
+
+
+def _looks_ahead(direction: Direction, day: Column) -> Column:
     if direction is not Direction.NEAREST:
-        return past
-    future_is_closer = F.datediff(future[history_on], day) < F.datediff(day, past[history_on])
-    return F.when(past.isNull() | future_is_closer, future).otherwise(past)
+        return F.lit(direction is Direction.FORWARD)
+    past, future = F.col("_past_day"), F.col("_future_day")
+    return past.isNull() | (F.datediff(future, day) < F.datediff(day, past))

@@ -16,8 +16,8 @@ from matchspark.operators.form import (
     FORM_LENGTH,
     FORM_METRICS,
     LONG_FORM_LENGTH,
+    bounded_appearances,
     form_before_days,
-    late_appearances,
     legacy_daily_form,
 )
 from matchspark.operators.matches import (
@@ -77,7 +77,10 @@ def team_day_metrics(
     The two lookups and the form share one shuffle, by the final name that each of their keys leads to.
     """
     cleaned, length = clean_text(matches), spec.form_length
-    rows = legacy_daily_form(cleaned, length) if spec.legacy_form else late_appearances(cleaned, length, spec.leak_free)
+    if spec.legacy_form:
+        rows = legacy_daily_form(cleaned, length)
+    else:
+        rows = bounded_appearances(cleaned, length, spec.leak_free)
     if teams is not None:
         rows = rows.join(teams, "team", "left_semi")
     rated = ratings.look_up(rows, spec.direction)

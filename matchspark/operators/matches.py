@@ -17,6 +17,7 @@ from matchspark.conventions import AWAY, ERA_START, HOME
 from matchspark.functions.outcomes import is_played, match_outcome, match_points, tournament_weight
 from matchspark.functions.text import column_named, strip_whitespace
 from matchspark.operators.aliases import TeamAliases
+from matchspark.operators.periods import PERIOD, Periods
 from matchspark.operators.skew import HotKeys
 
 TEAM_COLUMNS = ("home_team", "away_team")
@@ -103,17 +104,28 @@ def attach_to_sides(matches: DataFrame, daily: DataFrame) -> DataFrame:
     """Join values that are unique per ``team`` and ``date`` as ``<name>_local`` and ``<name>_away``.
 
     ``daily`` has more rows than the matches, though Spark's estimate says fewer, so it is never
-    broadcast. It is shuffled once for both joins. The date spreads a hot team over all tasks, and
-    a day that is still too busy for one is cut into parts.
+    broadcast. Each table is shuffled once for both joins, into periods, which spread a hot team over
+    all tasks. Days that are too busy for one are spread by team, and a team's day is cut into parts.
     """
-    values, key = [name for name in daily.columns if name not in ("team", "date")], ["_team", "_date"]
-    daily = daily.select("team", "date", *values).hint("merge")
-    busy_days = HotKeys.of(matches, *([team, "date"] for team in TEAM_COLUMNS))
+    if matches.isStreaming:
+        return _join_sides(matches, daily, HotKeys())
+    periods = Periods.of(matches)
+    if not periods.busy_days:
+        return _join_sides(periods.deal(matches), periods.deal(daily), HotKeys(), PERIOD)
+    is_busy = periods.is_busy()
+    calm = _join_sides(periods.deal(matches.where(~is_busy)), periods.deal(daily.where(~is_busy)), HotKeys(), PERIOD)
+    hot_keys = HotKeys.of(matches.where(is_busy), *([team, "date"] for team in TEAM_COLUMNS))
+    return calm.unionByName(_join_sides(matches.where(is_busy), daily.where(is_busy), hot_keys))
+
+
+def _join_sides(matches: DataFrame, daily: DataFrame, hot_keys: HotKeys, *within: str) -> DataFrame:
+    values, key = daily.drop("team", "date", *within).columns, ["_team", "_date"]
+    daily = daily.select("team", "date", *within, *values).hint("merge")
     for team, suffix in zip(TEAM_COLUMNS, ("local", "away")):
-        side = daily.toDF(*key, *(f"{name}_{suffix}" for name in values))
+        side = daily.toDF(*key, *within, *(f"{name}_{suffix}" for name in values))
         asking = matches.withColumns({"_team": F.col(team), "_date": F.col("date")})
-        matches = busy_days.join(asking, side, key, "left", spread_by=["match_id"]).drop(*key)
-    return matches
+        matches = hot_keys.join(asking, side, [*key, *within], "left", spread_by=["match_id"]).drop(*key)
+    return matches.drop(*within)
 
 
 def with_differences(frame: DataFrame, metrics: Iterable[str]) -> DataFrame:

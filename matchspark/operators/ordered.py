@@ -8,7 +8,7 @@ only its total or its last rows into the slices that follow.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -36,6 +36,17 @@ def with_position(frame: DataFrame, order: Sequence[Column | str], name: str = "
     return numbered.withColumn(name, array_literal(starts, "long")[slice_no] + row_in_slice)
 
 
+def in_order(stored: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort checkpointed rows, without a shuffle if their partitions already follow each other in the first column."""
+    leading = F.col(order[0])
+    measures = F.min(leading).alias("low"), F.max(leading).alias("high"), F.bool_or(leading.isNull()).alias("nulls")
+    # One range per partition is collected.
+    ranges = sorted(stored.withColumn(_SLICE, F.spark_partition_id()).groupBy(_SLICE).agg(*measures).collect())
+    if any(part.nulls for part in ranges) or any(earlier.high >= later.low for earlier, later in pairwise(ranges)):
+        return stored.orderBy(*order)
+    return stored.sortWithinPartitions(*order)
+
+
 def with_row_number(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number each group's rows from 1. ``by`` must not be null, and ``order`` must be total within it."""
     placed = with_position(frame, [*by, *order], _POSITION)

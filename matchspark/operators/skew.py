@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -72,6 +72,13 @@ class HotKeys:
         copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
         return salted.join(copied, [*on, _SALT], how).drop(_SALT)
 
+    def thin(self, rows: DataFrame, on: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Pass the rows of hot keys through ``reduce``, and spare all others the shuffle that it takes."""
+        if not self.hashes:
+            return rows
+        is_hot = self._parts(rows.select(*on).schema) > 1
+        return rows.where(~is_hot).unionByName(reduce(rows.where(is_hot)))
+
     def _parts(self, key: StructType) -> Column:
         # Equal keys hash alike only if they are of the same types.
         values = ", ".join(f"try_cast(`{column.name}` AS {column.dataType.simpleString()})" for column in key)

@@ -46,7 +46,8 @@ def test_both_sides_share_one_shuffle_of_the_team_days(spark, small_dir):
 def test_form_and_both_ratings_share_one_shuffle_by_team(spark, small_dir):
     plan = executed_plan(folder.features(spark, small_dir))
     shuffles = re.findall(r"- Exchange hashpartitioning\((.*?), \d+\)", plan)
-    assert len(shuffles) == 7 and [keys.split("#")[0] for keys in shuffles if "," not in keys] == ["final_name"]
+    assert len(shuffles) == 1 and [keys.split("#")[0] for keys in shuffles if "," not in keys] == ["final_name"]
+    assert plan.count("- Exchange ") == 3
 
 
 def test_only_the_matches_of_members_reach_the_shuffle_of_fixtures(spark, configure):
