@@ -11,7 +11,7 @@ from matchspark.functions.dates import mixed_date_format, parse_mixed_date
 from matchspark.functions.numbers import finite_or_null
 from matchspark.functions.text import strip_whitespace
 from matchspark.operators.aliases import ELO_STAGE, TeamAliases
-from matchspark.operators.asof import Direction, History, asof_join
+from matchspark.operators.asof import Direction, History, asof_join, ends_of_days, without_hot_days
 
 RATING_METRICS = ("fifa_points", "ranking", "elo", "change")
 COMPARED_RATINGS = ("elo", "ranking", "fifa_points")
@@ -75,11 +75,9 @@ def _elo_history(elo: DataFrame) -> History:
 
 
 def _ends_of_days(history: DataFrame, day: str, sequence: str, *values: str) -> DataFrame:
-    """The first and the last row of each team and day, which are the only ones that a lookup can find."""
-    columns = (sequence, *values)
-    ends = (F.struct(*(pick(name, sequence).alias(name) for name in columns)) for pick in (F.min_by, F.max_by))
-    days = history.groupBy("team", day).agg(F.array_distinct(F.array(*ends)).alias("ends"))
-    return days.select("team", day, F.inline("ends"))
+    """The rows that a lookup can find, each team's together and in date order, in which they take the least space."""
+    rows = without_hot_days(History(history.select("team", day, sequence, *values), ["team"], day, sequence))
+    return ends_of_days(rows.repartition("team"), ["team", day], sequence, *values).sortWithinPartitions("team", day)
 
 
 @dataclass(frozen=True)
