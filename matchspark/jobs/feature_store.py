@@ -24,6 +24,7 @@ from matchspark.operators.features import STANDARD, FeatureSpec, build_features
 from matchspark.operators.ratings import RatingHistory, clean_elo
 from matchspark.operators.raw_lines import parse_ranking_lines
 from matchspark.operators.updates import STAMP, apply_updates, no_stamps, replacements, unseen_updates
+from matchspark.sources.id_set import IdSet
 from matchspark.sources.schemas import MATCH_FEATURES, MATCH_RESULTS, TEAM_ALIASES
 from matchspark.sources.table_set import Change, NewTable, TableSet, Version
 from matchspark.sources.tables import union_all
@@ -96,7 +97,7 @@ class FeatureStore:
 
     def features_with_state(self) -> DataFrame:
         """The feature table with each row's ``state`` against the table that the store was created with."""
-        return refresh.with_state(self.read(), lookup_table(self.read(_ORIGINALS)))
+        return refresh.with_state(self.read(), scratch_table(self.read(_ORIGINALS)))
 
     def update(
         self,
@@ -211,10 +212,11 @@ class _Draft:
             fresh = scratch_table(refresh.rebuilt_features(self._matches, ids, self._ratings_of_clean, self._spec))
             gone = ids.join(fresh, _MATCH_KEY, "left_anti")
         if RANKINGS in self.changes:
-            reranked = releases.reranked_features(features, reranked_sides.join(fresh, _MATCH_KEY, "left_anti"))
+            reached = IdSet(reranked_sides, *_MATCH_KEY).keep(features)
+            reranked = releases.reranked_features(reached, reranked_sides.join(fresh, _MATCH_KEY, "left_anti"))
             fresh = fresh.unionByName(scratch_table(reranked))
-        touched = lookup_table(fresh.select(_MATCH_KEY).union(gone))
-        before = scratch_table(refresh.stored_digests(features.join(touched, _MATCH_KEY, "left_semi")))
+        touched = scratch_table(fresh.select(_MATCH_KEY).union(gone))
+        before = scratch_table(refresh.stored_digests(IdSet(touched, *_MATCH_KEY).keep(features)))
         first_touched = touched.join(self._stored.read(_ORIGINALS), _MATCH_KEY, "left_anti")
         return {
             FEATURES: Change(refresh.differing_rows(fresh, before), gone.join(before, _MATCH_KEY, "left_semi")),

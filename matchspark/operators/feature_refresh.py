@@ -17,7 +17,8 @@ from matchspark.operators.matches import TEAM_COLUMNS, clean_text, in_period, te
 from matchspark.operators.ratings import RatingHistory
 from matchspark.operators.skew import HotKeys, SkewedTable
 from matchspark.operators.updates import INSERTED, UNCHANGED, UPDATED
-from matchspark.sources.workspace import broadcast_if_small, lookup_table, materialize, scratch_table
+from matchspark.sources.id_set import IdSet
+from matchspark.sources.workspace import fits_broadcast, lookup_table, materialize, scratch_table
 
 _DAY = ["team", "date"]
 
@@ -55,15 +56,17 @@ def reached_by_aliases(matches: DataFrame, old: TeamAliases, new: TeamAliases, s
 
 
 def rebuilt_features(
-    matches: DataFrame, ids: DataFrame, ratings_of: Callable[[DataFrame], RatingHistory], spec: FeatureSpec
+    matches: DataFrame, ids: DataFrame, ratings_of: Callable[[DataFrame | None], RatingHistory], spec: FeatureSpec
 ) -> DataFrame:
     """Fresh feature rows for the raw matches with these stored ids. Only the history of their teams is shuffled.
 
-    ``ratings_of`` gives ratings that cover each clean ``team`` of a table.
+    ``ratings_of`` gives ratings that cover each clean ``team`` of a table, or all teams for ``None``. Teams that are
+    too many to broadcast are not picked out, since that would itself shuffle every history.
     """
-    affected = scratch_table(matches.join(broadcast_if_small(ids), "match_id", "left_semi"))
+    affected = scratch_table(IdSet(ids, "match_id").keep(matches))
     days = scratch_table(team_days(clean_text(affected)))
-    teams = lookup_table(days.select("team").distinct())
+    teams = scratch_table(days.select("team").distinct())
+    teams = F.broadcast(teams) if fits_broadcast(teams) else None
     ratings = ratings_of(teams)
     metrics = team_day_metrics(matches, ratings, spec, teams)
     return assemble_features(affected, metrics.join(days, _DAY, "left_semi"), ratings.aliases, spec)
@@ -108,7 +111,10 @@ def with_state(features: DataFrame, originals: DataFrame) -> DataFrame:
     is_as_before = original.isNull() | (original.digest == _digest(features))
     state = F.when(is_as_before, UNCHANGED).when(original.digest.isNull(), INSERTED).otherwise(UPDATED)
     known = originals.select("match_id", F.struct("digest").alias("_original"))
-    return features.join(known, "match_id", "left").withColumn("state", state).drop("_original")
+    touched = IdSet(originals, "match_id")
+    known = F.broadcast(known) if fits_broadcast(originals) else known
+    compared = touched.keep(features).join(known, "match_id", "left").withColumn("state", state).drop("_original")
+    return compared.unionByName(touched.remove(features).withColumn("state", F.lit(UNCHANGED)))
 
 
 def _digest(features: DataFrame) -> Column:
@@ -126,7 +132,7 @@ def _affected_team_days(matches: DataFrame, updates: DataFrame, spec: FeatureSpe
     change is out of reach once ``form_length`` steady days have passed.
     """
     columns = ["date", *TEAM_COLUMNS]
-    versions = matches.join(updates, "match_id", "left_semi").select(columns).union(updates.select(columns))
+    versions = IdSet(updates, "match_id").keep(matches).select(columns).union(updates.select(columns))
     touched = materialize(team_days(clean_text(versions)).withColumn("changed", F.lit(True)))
     history = with_sides(clean_text(matches)).join(lookup_table(touched.select("team").distinct()), "team", "left_semi")
     counts = is_played() if spec.leak_free else F.lit(True)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matchspark.functions.text import column_named
 from matchspark.operators.ordered import first_rows
+from matchspark.sources.id_set import IdSet
 from matchspark.sources.schemas import RESULT_UPDATES
 
 KEPT, INSERTED, UPDATED, UNCHANGED = "kept", "inserted", "updated", "unchanged"
@@ -74,7 +75,7 @@ def replacements(winners: DataFrame, matches: DataFrame) -> DataFrame:
 
 def apply_updates(matches: DataFrame, winners: DataFrame) -> DataFrame:
     """The matches after :func:`winning_updates` have replaced, added or withdrawn them."""
-    return replacements(winners, matches).unionByName(matches.join(winners, "match_id", "left_anti"))
+    return replacements(winners, matches).unionByName(IdSet(winners, "match_id").remove(matches))
 
 
 def _shaped_like(frame: DataFrame, model: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from matchspark.errors import InputError
 from matchspark.functions.text import column_named
 from matchspark.session import run_together
 from matchspark.sources import files
+from matchspark.sources.id_set import IdSet
 from matchspark.sources.key_index import KeyIndex
 from matchspark.sources.workspace import BROADCAST_LIMIT_BYTES, lookup_table
 
@@ -32,6 +33,9 @@ _VERSION, _DELETED = "_version", "_deleted"
 # Changes that are too large to broadcast cost every reader a shuffle. From this share of a table on, they are folded.
 _LARGE_SHARE = 1 / 8
 
+# Changes of up to this size are not worth measuring, since Spark broadcasts their keys by itself.
+_SMALL_CHANGE_BYTES = 256 * 1024
+
 
 class NewTable(NamedTuple):
     """A table's first rows.
@@ -89,7 +93,11 @@ class Version:
         """A whole table; raises ``InputError`` if there is none of that name."""
         entry = self._entry(name)
         snapshot = self.spark.read.schema(StructType.fromJson(entry.schema)).option("recursiveFileLookup", True)
-        return _merged(snapshot.parquet(f"{self.path}/{entry.snapshot}"), self.changes(name), entry.key)
+        rows, changes = snapshot.parquet(f"{self.path}/{entry.snapshot}"), self.changes(name)
+        sizes = (files.size_in_bytes(self.spark, f"{self.path}/{folder}") for folder in entry.changes)
+        if len(entry.key) == 1 and sum(sizes) > _SMALL_CHANGE_BYTES:
+            return _newer(changes).unionByName(IdSet(changes, *entry.key).remove(rows))
+        return _merged(rows, changes, entry.key)
 
     def rows_of(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of an indexed table whose key occurs in ``keys``. Few keys read little and shuffle nothing."""
@@ -239,5 +247,8 @@ class TableSet:
 def _merged(snapshot: DataFrame, changes: DataFrame | None, key: Sequence[str]) -> DataFrame:
     if changes is None:
         return snapshot
-    newer = changes.where(~F.col(_DELETED)).drop(_DELETED, _VERSION)
-    return newer.unionByName(snapshot.join(changes, list(key), "left_anti"))
+    return _newer(changes).unionByName(snapshot.join(changes, list(key), "left_anti"))
+
+
+def _newer(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(_DELETED)).drop(_DELETED, _VERSION)
