@@ -13,6 +13,7 @@ from matchspark.errors import InputError
 from matchspark.models import binned_rows
 from matchspark.models.boosted_model import BoostedModel
 from matchspark.models.boosting import EXPECTED_GOALS, BoostingSettings, fit_goal_model, fit_outcome_model
+from matchspark.models.losses import PoissonLoss
 from matchspark.models.trees import Split, Tree, to_bins
 
 FEATURES = ["strength", "form", "noise"]
@@ -110,6 +111,20 @@ def test_a_deep_poisson_fit_with_large_means_equals_the_textbook(spark, train):
     np.testing.assert_allclose(deep.score(frame).toPandas()[list(EXPECTED_GOALS)], expected, rtol=1e-4)
 
 
+@pytest.mark.parametrize(("mean", "counting_sweeps"), [(3.9, 0), (5000, 2)])
+def test_a_full_block_is_summed_exactly_in_one_sweep_per_feature(monkeypatch, mean, counting_sweeps):
+    random, size = np.random.default_rng(0), binned_rows._BLOCK_ROWS
+    bins = np.uint8([random.integers(256, size=size), np.zeros(size)])
+    scores = np.float32([np.log(mean) + random.normal(0, 0.01, size)])
+    block = binned_rows._Block(bins, np.float32([random.poisson(mean, size)]), scores)
+    rounded = np.rint(np.float64(PoissonLoss().derivatives(scores, block.targets))[:, 0] * 2**18) / 2**18
+    expected = [[np.bincount(own, amounts, 256) for own in bins] for amounts in (*rounded, None)]
+    sweeps, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *args, **options: sweeps.append(1) or bincount(*args, **options))
+    [[sums]] = binned_rows._block_histograms(block, PoissonLoss(), [Tree()], np.zeros((1, 1), np.intp))
+    assert np.array_equal(sums, expected) and len(sweeps) == counting_sweeps
+
+
 def test_a_tree_may_have_more_leaves_than_a_byte_counts():
     splits = tuple(Split(level, 0, False, 1.0) for level in range(9) for _ in range(2**level))
     bins = (np.arange(512) >> np.arange(8, -1, -1)[:, None] & 1).astype(np.uint8)
