@@ -58,4 +58,6 @@ class Periods:
             day = F.least(F.greatest(F.unix_date("date"), F.lit(eve)), F.lit(self.starts[-1]))
             period = F.expr(f"flatten(array({runs}))")[day - eve]
         # Behind a generator the period is not folded away, nor copied into the filters that joins imply.
-        return rows.withColumn(PERIOD, F.explode(F.array(period))).repartitionById(len(self.starts) + 1, PERIOD)
+        rows = rows.withColumn(PERIOD, F.explode(F.array(period)))
+        # Spark takes a lone partition to have no key, and would shuffle it again for each join.
+        return rows.repartitionById(max(len(self.starts) + 1, 2), PERIOD)
