@@ -223,11 +223,15 @@ class _Draft:
             _ORIGINALS: Change(first_touched.join(before, _MATCH_KEY, "left")),
         }
 
-    def _ratings_of_clean(self, teams: DataFrame) -> RatingHistory:
+    def _ratings_of_clean(self, teams: DataFrame | None) -> RatingHistory:
+        if teams is None:
+            return self._with_added_elo(self._history, self._stored.read(ELO))
         return self._ratings(lookup_table(self._aliases.lookup_names(teams)))
 
     def _ratings(self, names: DataFrame) -> RatingHistory:
-        rankings, elo = self._history.join(names, "team", "left_semi"), self._stored.rows_of(ELO, names)
+        return self._with_added_elo(self._history.join(names, "team", "left_semi"), self._stored.rows_of(ELO, names))
+
+    def _with_added_elo(self, rankings: DataFrame, elo: DataFrame) -> RatingHistory:
         if ELO in self.changes:
             elo = elo.join(self.changes[ELO].rows, _ELO_KEY, "left_anti").unionByName(self.changes[ELO].rows)
         return RatingHistory(releases.as_rankings(rankings), elo, self._aliases)
