@@ -21,7 +21,7 @@ from matchspark.operators import feature_refresh as refresh
 from matchspark.operators import ranking_releases as releases
 from matchspark.operators.aliases import TeamAliases
 from matchspark.operators.features import STANDARD, FeatureSpec, build_features
-from matchspark.operators.ratings import RatingHistory, clean_elo
+from matchspark.operators.ratings import RatingHistory, bounded_elo, clean_elo, findable_elo
 from matchspark.operators.raw_lines import parse_ranking_lines
 from matchspark.operators.updates import STAMP, apply_updates, no_stamps, replacements, unseen_updates
 from matchspark.sources.id_set import IdSet
@@ -70,7 +70,7 @@ class FeatureStore:
             no_lines = spark.createDataFrame([], _QUARANTINE_COLUMNS).limit(0)
             first = {
                 FEATURES: NewTable(features, _MATCH_KEY),
-                ELO: NewTable(ratings.reduced().elo.dropna(subset=_ELO_KEY), _ELO_KEY, index="team"),
+                ELO: NewTable(bounded_elo(ratings.elo), _ELO_KEY, index="team", condense=findable_elo),
                 ELO_QUARANTINE: NewTable(_unreadable(ratings.elo), ["checksum"]),
                 RESULTS: NewTable(matches, _MATCH_KEY),
                 RANKINGS: NewTable(releases.as_old_releases(ratings.rankings), releases.RELEASE_KEY),
@@ -153,10 +153,14 @@ class _Draft:
         self._stored, self._aliases, self._spec = stored, aliases, spec
         self._matches, self._history = stored.read(RESULTS), stored.read(RANKINGS)
         self._stale_ids: list[DataFrame] = []
+        self._revisions: list[DataFrame] = []
+        # The form of all stale matches, if it has been worked out already.
+        self._stale_form: DataFrame | None = None
 
     def rebuild(self, matches: DataFrame) -> None:
         """Have the feature rows of these matches made anew, or deleted if they should have none."""
         self._stale_ids.append(matches.select(_MATCH_KEY))
+        self._stale_form = None
 
     def replace_aliases(self, aliases: TeamAliases) -> None:
         """Must come first, since the other changes look teams up."""
@@ -167,11 +171,15 @@ class _Draft:
             self._aliases = aliases
 
     def add_updates(self, updates: DataFrame) -> None:
+        """Must come before any other rebuild, since it knows the form of the updated matches alone."""
         winners = scratch_table(unseen_updates(updates, self._stored.read(_STAMPS)))
         if not winners.isEmpty():
             self.changes[_STAMPS] = Change(winners.select(*STAMP))
             self.changes[RESULTS] = Change(replacements(winners, self._matches), winners.where("withdrawn"))
-            self.rebuild(refresh.reached_by_updates(self._matches, winners, self._spec))
+            sides = scratch_table(refresh.reached_by_updates(self._matches, winners, self._spec).dropna(subset="side"))
+            self._revisions.append(sides.drop("team", "date"))
+            self.rebuild(winners)
+            self._stale_form = IdSet(winners, *_MATCH_KEY).keep(sides).drop(*_MATCH_KEY, "side").distinct()
             self._matches = apply_updates(self._matches, winners)
 
     def add_rankings(self, lines: DataFrame) -> DataFrame:
@@ -204,24 +212,34 @@ class _Draft:
         return scratch_table(releases.sides_taking(rankings, self._history, self._matches, self._aliases, self._spec))
 
     def feature_changes(self, reranked_sides: DataFrame | None) -> dict[str, Change]:
-        """Stale rows are rebuilt. Those that only take another ranking keep their other values."""
+        """Stale rows are rebuilt. Those in which a side only takes other form or ratings keep their other values."""
         features = self._stored.read(FEATURES)
-        fresh, gone = features.limit(0), features.select(_MATCH_KEY).limit(0)
+        rows, gone = features.limit(0), features.select(_MATCH_KEY).limit(0)
+        originals = refresh.row_digests(rows)
+        if revisions := self._all_revisions(reranked_sides):
+            stale = scratch_table(union_all(self._stale_ids)) if self._stale_ids else None
+            revised = scratch_table(refresh.revised_features(features, revisions, stale))
+            if not revised.where(refresh.IS_REPEATED).isEmpty():
+                self.rebuild(revised.where(refresh.IS_REPEATED))
+            revised = revised.where(~F.col(refresh.IS_REPEATED))
+            rows = revised.drop(refresh.IS_REPEATED, refresh.OLD_DIGEST)
+            originals = revised.select(*_MATCH_KEY, F.col(refresh.OLD_DIGEST).alias("digest"))
         if self._stale_ids:
             ids = scratch_table(union_all(self._stale_ids).distinct())
-            fresh = scratch_table(refresh.rebuilt_features(self._matches, ids, self._ratings_of_clean, self._spec))
-            gone = ids.join(fresh, _MATCH_KEY, "left_anti")
+            fresh = refresh.rebuilt_features(self._matches, ids, self._ratings_of_clean, self._spec, self._stale_form)
+            fresh = scratch_table(fresh)
+            before = scratch_table(refresh.stored_digests(IdSet(ids, *_MATCH_KEY).keep(features)))
+            rows = rows.unionByName(refresh.differing_rows(fresh, before))
+            gone = before.select(_MATCH_KEY).join(fresh, _MATCH_KEY, "left_anti")
+            originals = originals.unionByName(ids.join(before, _MATCH_KEY, "left"))
+        first_touched = originals.join(self._stored.read(_ORIGINALS), _MATCH_KEY, "left_anti")
+        return {FEATURES: Change(rows, gone), _ORIGINALS: Change(first_touched)}
+
+    def _all_revisions(self, reranked_sides: DataFrame | None) -> list[DataFrame]:
+        revisions = list(self._revisions)
         if RANKINGS in self.changes:
-            reached = IdSet(reranked_sides, *_MATCH_KEY).keep(features)
-            reranked = releases.reranked_features(reached, reranked_sides.join(fresh, _MATCH_KEY, "left_anti"))
-            fresh = fresh.unionByName(scratch_table(reranked))
-        touched = scratch_table(fresh.select(_MATCH_KEY).union(gone))
-        before = scratch_table(refresh.stored_digests(IdSet(touched, *_MATCH_KEY).keep(features)))
-        first_touched = touched.join(self._stored.read(_ORIGINALS), _MATCH_KEY, "left_anti")
-        return {
-            FEATURES: Change(refresh.differing_rows(fresh, before), gone.join(before, _MATCH_KEY, "left_semi")),
-            _ORIGINALS: Change(first_touched.join(before, _MATCH_KEY, "left")),
-        }
+            revisions.append(releases.new_rankings(reranked_sides))
+        return revisions
 
     def _ratings_of_clean(self, teams: DataFrame | None) -> RatingHistory:
         if teams is None:

@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchspark.operators.skew import HotKeys
-from matchspark.sources.workspace import lookup_table
+from matchspark.sources.id_set import narrowed_to
+from matchspark.sources.workspace import lookup_table, scratch_table
+
+# The calendar is cut into as many spans as can be marked in one positive number of 64 bits.
+_SPANS, _SPAN = 63, "_span"
+
+# Fewer lookups than this take their keys' whole histories, which costs less than cutting those down.
+MANY_LOOKUPS = 1000
 
 
 class Direction(Enum):
@@ -104,6 +111,29 @@ def within_reach(rows: DataFrame, history: DataFrame, added: DataFrame, by: str,
     return rows.join(reach, by).where("_since IS NULL OR date > _since").drop("_since")
 
 
+def rows_around(history: DataFrame, days: DataFrame, by: str, on: str) -> DataFrame:
+    """A part of a history that holds all that the lookups of ``days`` can find, in any direction.
+
+    A lookup of a ``date`` needs its own span of the calendar and, on either side, the next span in which its key has a
+    row. Both tables should be stored. Of the history, only a number per key and task is shuffled.
+    """
+    if days.count() < MANY_LOOKUPS:
+        return history
+    fractions = [span / _SPANS for span in range(1, _SPANS)]
+    starts = sorted(set(history.agg(F.percentile_approx(F.unix_date(on), fractions, 500)).first()[0] or [0]))
+
+    def with_span(rows: DataFrame, day: str) -> DataFrame:
+        return rows.dropna(subset=[by, day]).withColumn(_SPAN, F.expr(_span_of(f"unix_date({day})", starts)))
+
+    dated, bit = with_span(history, on), F.expr(f"shiftleft(1L, {_SPAN})")
+    held = dated.groupBy(by).agg(F.bit_or(bit).alias("_held"))
+    before, after = F.col("_held").bitwiseAND(bit - 1), F.col("_held").bitwiseAND(-2 * bit)
+    spans = F.array(F.length(F.bin(before)) - 1, _SPAN, F.bit_count(after.bitwiseAND(-after) - 1))
+    asked = with_span(days, "date").select(by, _SPAN).distinct()
+    needed = scratch_table(asked.join(held, by).select(by, F.explode(spans).alias(_SPAN)))
+    return narrowed_to(needed, dated).drop(_SPAN)
+
+
 def ends_of_days(history: DataFrame, day: Sequence[str], sequence: str, *values: str) -> DataFrame:
     """The first and the last row of each key and date in ``day``, which are the only ones that a lookup can find."""
     columns = (sequence, *values)
@@ -120,6 +150,15 @@ def without_hot_days(history: History) -> DataFrame:
     return hot_keys.thin(history.rows, history.by, lambda rows: ends_of_days(rows, day, *columns))
 
 
+def _span_of(day: str, starts: Sequence[int], first: int = 0) -> str:
+    """A binary search for the number of ascending ``starts`` up to the day."""
+    if not starts:
+        return str(first)
+    half = len(starts) // 2
+    earlier, later = _span_of(day, starts[:half], first), _span_of(day, starts[half + 1 :], first + half + 1)
+    return f"if({day} < {starts[half]}, {earlier}, {later})"
+
+
 def _values(history: History) -> list[str]:
     return [name for name in history.rows.columns if name not in (*history.by, history.on, history.sequence)]
 

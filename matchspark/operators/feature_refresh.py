@@ -1,41 +1,52 @@
-"""Bringing a feature table up to date by rebuilding only the rows that a change can reach."""
+"""Bringing a feature table up to date by working out only the values that a change can reach."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchspark.conventions import AWAY, HOME
 from matchspark.errors import InputError
-from matchspark.functions.outcomes import is_played
 from matchspark.functions.text import column_named
 from matchspark.operators.aliases import TeamAliases
 from matchspark.operators.asof import within_reach
 from matchspark.operators.features import FeatureSpec, assemble_features, team_day_metrics
-from matchspark.operators.matches import TEAM_COLUMNS, clean_text, in_period, team_days, with_sides
-from matchspark.operators.ratings import RatingHistory
+from matchspark.operators.form import FORM_METRICS, form_near_changes
+from matchspark.operators.matches import TEAM_COLUMNS, clean_text, in_period, team_days, with_differences, with_sides
+from matchspark.operators.ratings import COMPARED_RATINGS, RatingHistory
 from matchspark.operators.skew import HotKeys, SkewedTable
-from matchspark.operators.updates import INSERTED, UNCHANGED, UPDATED
-from matchspark.sources.id_set import IdSet
-from matchspark.sources.workspace import fits_broadcast, lookup_table, materialize, scratch_table
+from matchspark.operators.updates import INSERTED, UNCHANGED, UPDATED, apply_updates
+from matchspark.sources.id_set import IdSet, narrowed_to
+from matchspark.sources.tables import union_all
+from matchspark.sources.workspace import fits_broadcast, scratch_table
 
 _DAY = ["team", "date"]
+_SUFFIXES = {HOME: "local", AWAY: "away"}
 
 # The digest of a match that is stored more than once. No row has it.
 _REPEATED = b""
 
+# What a revised row remembers of the stored one.
+OLD_DIGEST, IS_REPEATED = "_old_digest", "_is_repeated"
+
+RatingsOf = Callable[[DataFrame | None], RatingHistory]
+
 
 def reached_by_updates(matches: DataFrame, winners: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The ``match_id`` of the updated matches and of the later ones whose form they reach; some of them repeatedly.
 
-    ``matches`` are raw and not yet updated, and ``winners`` is a stored table of at most one update per match.
+    ``matches`` are raw and not yet updated, and ``winners`` is a stored table of at most one update per match. Each
+    reached ``side`` comes with its ``team``, ``date`` and new form. Each update also has a row without a side.
     """
     if spec.legacy_form:
         raise InputError("Legacy form mixes teams, so any change calls for a full rebuild.")
-    sides, days = _modern_sides(matches, spec), lookup_table(_affected_team_days(matches, winners, spec))
-    reached = HotKeys.of(sides, _DAY).join(sides, days, _DAY, "left_semi", spread_by=["match_id"])
-    return reached.select("match_id").union(winners.select("match_id"))
+    updated, columns = apply_updates(matches, winners), ["match_id", "date", *TEAM_COLUMNS]
+    versions = IdSet(winners, "match_id").keep(matches).select(columns).union(winners.select(columns))
+    form = form_near_changes(clean_text(updated), clean_text(versions), spec.form_length, spec.leak_free)
+    sides = _on_days(_modern_sides(updated, spec), scratch_table(in_period(form, spec.era_start)))
+    return sides.unionByName(winners.select("match_id"), allowMissingColumns=True)
 
 
 def reached_by_elo(matches: DataFrame, added: DataFrame, ratings: RatingHistory, spec: FeatureSpec) -> DataFrame:
@@ -56,20 +67,48 @@ def reached_by_aliases(matches: DataFrame, old: TeamAliases, new: TeamAliases, s
 
 
 def rebuilt_features(
-    matches: DataFrame, ids: DataFrame, ratings_of: Callable[[DataFrame | None], RatingHistory], spec: FeatureSpec
+    matches: DataFrame, ids: DataFrame, ratings_of: RatingsOf, spec: FeatureSpec, form: DataFrame | None = None
 ) -> DataFrame:
     """Fresh feature rows for the raw matches with these stored ids. Only the history of their teams is shuffled.
 
-    ``ratings_of`` gives ratings that cover each clean ``team`` of a table, or all teams for ``None``. Teams that are
-    too many to broadcast are not picked out, since that would itself shuffle every history.
+    ``ratings_of`` gives ratings that cover each clean ``team`` of a table, or all teams for ``None``. With the ``form``
+    of each of these matches' teams on its ``date``, no other match is shuffled.
     """
     affected = scratch_table(IdSet(ids, "match_id").keep(matches))
-    days = scratch_table(team_days(clean_text(affected)))
-    teams = scratch_table(days.select("team").distinct())
-    teams = F.broadcast(teams) if fits_broadcast(teams) else None
-    ratings = ratings_of(teams)
-    metrics = team_day_metrics(matches, ratings, spec, teams)
-    return assemble_features(affected, metrics.join(days, _DAY, "left_semi"), ratings.aliases, spec)
+    days = scratch_table(team_days(clean_text(affected)) if form is None else form)
+    teams = _few_teams(days)
+    ratings = ratings_of(teams).around(days)
+    if form is None:
+        metrics = team_day_metrics(matches, ratings, spec, teams).join(days, _DAY, "left_semi")
+    else:
+        metrics = ratings.look_up(days, spec.direction)
+    return assemble_features(affected, metrics, ratings.aliases, spec)
+
+
+def revised_features(features: DataFrame, revisions: Sequence[DataFrame], skipped: DataFrame | None) -> DataFrame:
+    """The feature rows that new values for some of their sides change, apart from those of the ``skipped`` matches.
+
+    A revision is a stored table of ``match_id``, ``side`` and any of that side's metrics or its ``team``. Rows come
+    with their :data:`OLD_DIGEST`. Where :data:`IS_REPEATED` holds, several rows share the id, and must be rebuilt.
+    """
+    names = {f"_revision_{at}": table.drop("match_id", "side").columns for at, table in enumerate(revisions)}
+    sides = union_all(
+        table.select("match_id", "side", F.struct(*names[part]).alias(part)) for part, table in zip(names, revisions)
+    )
+    if skipped is not None:
+        sides = IdSet(skipped, "match_id").remove(sides)
+    parts, values = {}, {}
+    for side, suffix in _SUFFIXES.items():
+        for part in names:
+            own = f"{part}_{suffix}"
+            parts[own] = F.max(F.when(F.col("side") == side, F.col(part))).alias(own)
+            for name in names[part]:
+                column = TEAM_COLUMNS[side] if name == "team" else f"{name}_{suffix}"
+                values[column] = F.when(F.isnull(own), values.get(column, F.col(column))).otherwise(F.col(own)[name])
+    reached = IdSet(sides, "match_id").keep(features).join(sides.groupBy("match_id").agg(*parts.values()), "match_id")
+    marks = {IS_REPEATED: F.count("*").over(Window.partitionBy("match_id")) > 1, OLD_DIGEST: _digest(features)}
+    revised = with_differences(reached.withColumns(marks).withColumns(values), FORM_METRICS + COMPARED_RATINGS)
+    return revised.where(F.col(IS_REPEATED) | (F.col(OLD_DIGEST) != _digest(features))).drop(*parts)
 
 
 def row_digests(features: DataFrame) -> DataFrame:
@@ -107,14 +146,17 @@ def discrepancies(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
 
 def with_state(features: DataFrame, originals: DataFrame) -> DataFrame:
     """Add each row's ``state``, given the first ``digest`` of all that were ever touched; null if they were absent."""
-    original = F.col("_original")
-    is_as_before = original.isNull() | (original.digest == _digest(features))
-    state = F.when(is_as_before, UNCHANGED).when(original.digest.isNull(), INSERTED).otherwise(UPDATED)
-    known = originals.select("match_id", F.struct("digest").alias("_original"))
-    touched = IdSet(originals, "match_id")
-    known = F.broadcast(known) if fits_broadcast(originals) else known
-    compared = touched.keep(features).join(known, "match_id", "left").withColumn("state", state).drop("_original")
-    return compared.unionByName(touched.remove(features).withColumn("state", F.lit(UNCHANGED)))
+    digests = row_digests(IdSet(originals, "match_id").keep(features))
+    compared = digests.join(originals.withColumnRenamed("digest", "original"), "match_id")
+    updated = IdSet(scratch_table(compared.where("digest != original").select("match_id")), "match_id")
+    inserted = IdSet(originals.where(F.isnull("digest")), "match_id")
+    states = {
+        UPDATED: updated.keep(features),
+        INSERTED: inserted.keep(features),
+        UNCHANGED: inserted.remove(updated.remove(features)),
+    }
+    columns = "match_id", *map(column_named, features.drop("match_id").columns)
+    return union_all(rows.select(*columns).withColumn("state", F.lit(state)) for state, rows in states.items())
 
 
 def _digest(features: DataFrame) -> Column:
@@ -122,32 +164,17 @@ def _digest(features: DataFrame) -> Column:
 
 
 def _modern_sides(matches: DataFrame, spec: FeatureSpec) -> DataFrame:
-    return with_sides(clean_text(in_period(matches, spec.era_start)))
+    return with_sides(clean_text(in_period(matches, spec.era_start))).select("match_id", "side", *_DAY)
 
 
-def _affected_team_days(matches: DataFrame, updates: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """The team days that any version of an updated match falls on, and the days its form can reach.
+def _on_days(sides: DataFrame, days: DataFrame) -> DataFrame:
+    """The sides that fall on one of these stored team days, with its values."""
+    if fits_broadcast(days):
+        return sides.join(F.broadcast(days), _DAY)
+    return HotKeys.of(sides, _DAY).join(narrowed_to(days.select(_DAY), sides), days, _DAY, "inner", ["match_id"])
 
-    A *steady* day is untouched and holds at least one appearance that counts towards form, so a
-    change is out of reach once ``form_length`` steady days have passed.
-    """
-    columns = ["date", *TEAM_COLUMNS]
-    versions = IdSet(updates, "match_id").keep(matches).select(columns).union(updates.select(columns))
-    touched = materialize(team_days(clean_text(versions)).withColumn("changed", F.lit(True)))
-    history = with_sides(clean_text(matches)).join(lookup_table(touched.select("team").distinct()), "team", "left_semi")
-    counts = is_played() if spec.leak_free else F.lit(True)
-    days = (
-        history.select("team", "date", counts.alias("counts"))
-        .unionByName(touched, allowMissingColumns=True)
-        .groupBy("team", "date")
-        .agg((F.count("changed") > 0).alias("changed"), F.bool_or("counts").alias("counts"))
-    )
-    changed, steady_days = F.col("changed"), F.col("steady_days")
-    earlier = Window.partitionBy("team").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    steady_since_change = steady_days - F.max(F.when(changed, steady_days)).over(earlier)
-    return (
-        days.withColumn("steady_days", F.count_if(F.col("counts") & ~changed).over(earlier))
-        .withColumn("affected", changed | (steady_since_change < spec.form_length))
-        .where("affected")
-        .select("team", "date")
-    )
+
+def _few_teams(days: DataFrame) -> DataFrame | None:
+    """The teams of these days, unless they are too many to broadcast: picking those out would shuffle every history."""
+    teams = scratch_table(days.select("team").distinct())
+    return F.broadcast(teams) if fits_broadcast(teams) else None

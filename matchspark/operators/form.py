@@ -10,11 +10,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchspark.conventions import AWAY
 from matchspark.errors import InputError
 from matchspark.functions.outcomes import is_played
-from matchspark.operators.matches import APPEARANCE_ORDER, TEAM_COLUMNS, appearances, attach_to_sides, with_differences
+from matchspark.operators.matches import (
+    APPEARANCE_ORDER,
+    TEAM_COLUMNS,
+    appearances,
+    attach_to_sides,
+    with_differences,
+    with_sides,
+)
 from matchspark.operators.ordered import first_rows, with_position, with_previous, with_rolling_means
 from matchspark.operators.skew import HotKeys
+from matchspark.sources.id_set import narrowed_to
 from matchspark.sources.tables import union_all
 from matchspark.sources.workspace import scratch_table
 
@@ -77,6 +86,29 @@ def form_before_days(rows: DataFrame, length: int, played_only: bool, within: Se
     return rows.select("team", "date", opens_day, *means, *kept).where("_opens_day").drop("_opens_day")
 
 
+def form_near_changes(matches: DataFrame, versions: DataFrame, length: int, played_only: bool) -> DataFrame:
+    """The :func:`daily_form` of the days that changed matches fall on or reach, from one shuffle of their teams.
+
+    ``matches`` hold the changes, and ``versions`` are the old and the new rows of the changed ones. Each version leaves
+    a mark in its teams' timelines, which is out of reach once ``length`` appearances that count have followed it.
+    """
+    marks = scratch_table(with_sides(versions).select("team", "date", "match_id"))
+    rows = narrowed_to(marks.select("team"), bounded_appearances(matches, length, played_only))
+    marks = marks.withColumns({"side": F.lit(AWAY + 1), "_marked_day": F.col("date")})
+    in_time = Window.partitionBy("team").orderBy(*APPEARANCE_ORDER)
+    earlier, is_mark = in_time.rowsBetween(Window.unboundedPreceding, -1), F.col("_marked_day").isNotNull()
+    since_mark = F.col("_counted") - F.max(F.when(is_mark, F.col("_counted"))).over(earlier)
+    next_marked_day = F.expr("lead(_marked_day) IGNORE NULLS").over(in_time)
+    timeline = (
+        rows.unionByName(marks, allowMissingColumns=True)
+        .withColumn("_counted", F.count_if(_has_goals() if played_only else ~is_mark).over(earlier))
+        .withColumn("_is_reached", (since_mark < length) | (next_marked_day == F.col("date")))
+        .where(~is_mark)
+        .drop("_counted", "_marked_day")
+    )
+    return form_before_days(timeline, length, played_only).where("_is_reached").drop("_is_reached")
+
+
 def _has_goals() -> Column:
     return F.col("goals_for").isNotNull() & F.col("goals_against").isNotNull()
 

@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchspark.conventions import AWAY, HOME
 from matchspark.operators.aliases import RANKING_STAGE, TeamAliases
 from matchspark.operators.asof import History, asof_join, within_reach
 from matchspark.operators.features import FeatureSpec
-from matchspark.operators.matches import clean_text, in_period, with_differences, with_sides
+from matchspark.operators.matches import clean_text, in_period, with_sides
 from matchspark.operators.ratings import clean_rankings
 from matchspark.operators.raw_lines import OK
 from matchspark.operators.skew import HotKeys
@@ -88,14 +87,6 @@ def sides_taking(
     )
 
 
-def reranked_features(features: DataFrame, sides: DataFrame) -> DataFrame:
-    """The feature rows of the matches in :func:`sides_taking`, with the new values and their differences."""
-    suffixes = {HOME: "local", AWAY: "away"}
-    of_side = (F.when(F.col("side") == side, F.struct(*_VALUES.values())) for side in suffixes)
-    by_match = lookup_table(sides.groupBy("match_id").agg(F.array(*map(F.max, of_side)).alias("_sides")))
-    values = {
-        f"{name}_{suffix}": F.nvl2(F.col("_sides")[side], F.col("_sides")[side][name], F.col(f"{name}_{suffix}"))
-        for side, suffix in suffixes.items()
-        for name in _VALUES.values()
-    }
-    return with_differences(features.join(by_match, "match_id").withColumns(values), _VALUES.values()).drop("_sides")
+def new_rankings(sides: DataFrame) -> DataFrame:
+    """The values that :func:`sides_taking` put into a feature table, by ``match_id`` and ``side``."""
+    return sides.select("match_id", "side", *_VALUES.values())

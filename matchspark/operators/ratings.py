@@ -11,7 +11,7 @@ from matchspark.functions.dates import mixed_date_format, parse_mixed_date
 from matchspark.functions.numbers import finite_or_null
 from matchspark.functions.text import strip_whitespace
 from matchspark.operators.aliases import ELO_STAGE, TeamAliases
-from matchspark.operators.asof import Direction, History, asof_join, ends_of_days, without_hot_days
+from matchspark.operators.asof import Direction, History, asof_join, ends_of_days, rows_around, without_hot_days
 
 RATING_METRICS = ("fifa_points", "ranking", "elo", "change")
 COMPARED_RATINGS = ("elo", "ranking", "fifa_points")
@@ -63,6 +63,18 @@ def with_elo(
     return asof_join(named, _elo_history(elo), on="date", direction=direction).drop(*_LOOKUP_NAMES)
 
 
+def bounded_elo(elo: DataFrame) -> DataFrame:
+    """The columns of clean Elo rows that lookups use, with the rows of hot teams bounded by the calendar."""
+    return without_hot_days(History(elo.select("team", *_ELO_COLUMNS), ["team"], *_ELO_COLUMNS[:2]))
+
+
+def findable_elo(elo: DataFrame) -> DataFrame:
+    """The rows of :func:`bounded_elo` that a lookup can find. Any further columns must follow from the team."""
+    day, sequence, *values = _ELO_COLUMNS
+    ends = ends_of_days(elo, elo.drop(sequence, *values).columns, sequence, *values)
+    return ends.dropna(subset=["team", day, sequence])
+
+
 def _ranking_history(rankings: DataFrame, aliases: TeamAliases) -> History:
     names = {"team": "ranking_name", "total_points": "fifa_points", "rank": "ranking"}
     rows = rankings.select("team", *_RANKING_COLUMNS).withColumnsRenamed(names)
@@ -93,6 +105,13 @@ class RatingHistory:
         rankings, elo = _ends_of_days(self.rankings, *_RANKING_COLUMNS), _ends_of_days(self.elo, *_ELO_COLUMNS)
         return replace(self, rankings=rankings, elo=elo)
 
+    def around(self, days: DataFrame) -> RatingHistory:
+        """Parts of both histories that give the same answers for these stored rows of clean ``team`` and ``date``."""
+        named = self.aliases.with_lookup_names(days, "team")
+        of_rankings, of_elo = (named.select(F.col(name).alias("team"), "date") for name in _LOOKUP_NAMES)
+        rankings = rows_around(self.rankings, of_rankings, "team", "rank_date")
+        return replace(self, rankings=rankings, elo=rows_around(self.elo, of_elo, "team", "elo_date"))
+
     def look_up(self, days: DataFrame, direction: Direction = Direction.NEAREST) -> DataFrame:
         """Add the ranking and Elo columns, and both lookup names, to a few rows per clean ``team`` and ``date``.
 

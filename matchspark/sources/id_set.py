@@ -12,6 +12,9 @@ from matchspark.sources import workspace
 _WORD_SHIFT, _RANGE_SHIFT, _RANGE_BYTES = 6, 9, 80
 _RANGE, _WORDS = "_id_range", [f"_id_word_{place}" for place in range(2 ** (_RANGE_SHIFT - _WORD_SHIFT))]
 
+# With this many places for the hash of each key, one row in about as many is kept by chance.
+_SLOTS_PER_KEY, _SLOT = 16, "_key_slot"
+
 
 class IdSet:
     """The values of one column of a stored table. They may repeat, and null is never among them.
@@ -55,3 +58,14 @@ class IdSet:
 
     def _bit(self) -> Column:
         return F.col(self._column).cast("long").bitwiseAND(2**_WORD_SHIFT - 1).cast("int")
+
+
+def narrowed_to(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """All rows that equal one of the stored ``keys`` in its columns, and some others, without moving any.
+
+    The keys' hashes are broadcast as one bitmap of bounded size, so the more keys crowd it, the more others stay.
+    """
+    most_slots = max(workspace.BROADCAST_LIMIT_BYTES // _RANGE_BYTES, 1) << _RANGE_SHIFT
+    key_hash = F.xxhash64(*(F.col(column.name).cast(column.dataType) for column in keys.schema))
+    slot = F.pmod(key_hash, F.lit(min(_SLOTS_PER_KEY * keys.count() + 1, most_slots)))
+    return IdSet(keys.select(slot.alias(_SLOT)), _SLOT).keep(rows.withColumn(_SLOT, slot)).drop(_SLOT)

@@ -7,8 +7,8 @@ one folder. Spark prunes the other folders, and Parquet's row-group statistics a
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,9 @@ _KEYS_PER_SCAN = 128
 
 _TINY_PAGES = 16
 
+# Condensing takes more memory than sorting, so tasks share a folder's range of hashes in parts of about this size.
+_PART_ROWS, _PART = 500_000, "_key_part"
+
 _HASH, _FOLDER, _HASH_BITS = "_key_hash", "key_folder", 46
 
 
@@ -47,14 +50,32 @@ class KeyIndex:
         """Write the rows to a new folder. Those of a hot key are spread over several tasks and files."""
         with temporary_tables(rows.sparkSession):
             staged = scratch_table(rows)
-            count = staged.count()
-            index = cls(column, count, min(math.ceil(count / FOLDER_ROWS) or 1, _MAX_FOLDERS))
+            index = cls._sized(column, staged.count())
             within_key = F.xxhash64(*map(column_named, rows.columns))
             placed = staged.withColumns(index._places()).repartitionByRange(index.folders, _HASH, within_key)
-            writer = placed.sortWithinPartitions(_FOLDER, _HASH).write
-            writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path, partitionBy=_FOLDER)
+            _write_pages(placed.sortWithinPartitions(_FOLDER, _HASH), path)
         return index
 
+    @classmethod
+    def write_condensed(
+        cls, rows: DataFrame, column: str, path: str, condense: Callable[[DataFrame], DataFrame]
+    ) -> KeyIndex:
+        """Write what ``condense`` leaves of rows that have no hot key, with one shuffle for both steps.
+
+        ``condense`` gets the rows with a further column that follows from the key, and should group by that too.
+        """
+        index = cls._sized(column, rows.count())
+        parts = index.folders * max(math.ceil(index.rows / index.folders / _PART_ROWS), 2)
+        part = replace(index, folders=min(parts, _MAX_FOLDERS))._places()[_FOLDER].cast("int")
+        dealt = rows.withColumn(_PART, part).repartitionById(min(parts, _MAX_FOLDERS), _PART)
+        placed = condense(dealt).drop(_PART).withColumns(index._places())
+        _write_pages(placed.sortWithinPartitions(_FOLDER, _HASH, *map(column_named, rows.columns)), path)
+        return replace(index, rows=rows.sparkSession.read.schema(rows.schema).parquet(path).count())
+
+    @classmethod
+    def _sized(cls, column: str, rows: int) -> KeyIndex:
+        return cls(column, rows, min(math.ceil(rows / FOLDER_ROWS) or 1, _MAX_FOLDERS))
+
     @property
     def is_tiny(self) -> bool:
         """Whether reading all rows costs less than working out which to read."""
@@ -79,6 +100,11 @@ class KeyIndex:
         return {_HASH: key_hash, _FOLDER: F.shiftright(key_hash * self.folders, _HASH_BITS)}
 
 
+def _write_pages(placed: DataFrame, path: str) -> None:
+    writer = placed.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+    writer.parquet(path, partitionBy=_FOLDER, compression="zstd")
+
+
 def _in_folders(folders: Sequence[int]) -> str:
     return f"{_FOLDER} IN ({', '.join(map(str, {-1, *folders}))})"
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any, NamedTuple
@@ -44,11 +44,13 @@ class NewTable(NamedTuple):
         rows: The rows, whose columns the table keeps for good.
         key: The columns, unique and not null, by which rows are later changed.
         index: A column by which rows are looked up. In a table that changes, it must be part of the key.
+        condense: With an index, what to keep of each of its keys' rows; see :meth:`KeyIndex.write_condensed`.
     """
 
     rows: DataFrame
     key: Sequence[str] = ()
     index: str | None = None
+    condense: Callable[[DataFrame], DataFrame] | None = None
 
 
 class Change(NamedTuple):
@@ -199,10 +201,12 @@ class TableSet:
         if isinstance(table, NewTable):
             folder = self._new_folder(draft, name, "snapshot")
             path, index = f"{self._path}/{folder}", None
-            if table.index:
+            if table.condense:
+                index = asdict(KeyIndex.write_condensed(table.rows, table.index, path, table.condense))
+            elif table.index:
                 index = asdict(KeyIndex.write(table.rows, table.index, path))
             else:
-                table.rows.write.parquet(path)
+                table.rows.write.parquet(path, compression="zstd")
             replaced = draft.tables[name].parts if name in draft.tables else ()
             return _Entry(table.rows.schema.jsonValue(), list(table.key), folder, index, draft.number, retired=replaced)
         entry, changes = draft.tables[name], table.rows.withColumn(_DELETED, F.lit(False))
@@ -228,7 +232,7 @@ class TableSet:
 
     def _write_changes(self, draft: Version, name: str, changes: DataFrame) -> str:
         folder = self._new_folder(draft, name, "changes")
-        changes.write.parquet(f"{self._path}/{folder}")
+        changes.write.parquet(f"{self._path}/{folder}", compression="zstd")
         return folder
 
     def _new_folder(self, draft: Version, name: str, kind: str) -> str:
