@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchspark.operators.aliases import RANKING_STAGE, TeamAliases
-from matchspark.operators.asof import History, asof_join, within_reach
+from matchspark.operators.asof import History, asof_join, rows_around, within_reach
 from matchspark.operators.features import FeatureSpec
 from matchspark.operators.matches import clean_text, in_period, with_sides
 from matchspark.operators.ratings import clean_rankings
@@ -63,8 +63,8 @@ def sides_taking(
 ) -> DataFrame:
     """The sides of raw matches whose ranking in ``history`` is one of its ``added`` rows.
 
-    Each comes with that row and, as ``old_`` columns, with what it had before any row was added. Only the rankings of
-    the teams in ``added`` are shuffled, and only their matches since the release before.
+    Each comes with that row and, as ``old_`` columns, with what it had before any row was added. Of the teams in
+    ``added``, only the matches since the release before are shuffled, and only the rankings around those.
     """
     by, names = ["ranking_name"], {"team": "ranking_name", **_VALUES}
     added = added.withColumnsRenamed(names)
@@ -74,6 +74,7 @@ def sides_taking(
     sides = scratch_table(within_reach(sides, releases, added, *by, "rank_date"))
     old_names = {name: f"old_{name}" for name in ("rank_date", *_VALUES.values())}
     old = releases.where(~F.col("is_added")).select(*by, "line_no", *old_names).withColumnsRenamed(old_names)
+    releases, old = rows_around(releases, sides, *by, "rank_date"), rows_around(old, sides, *by, "old_rank_date")
     found = asof_join(
         sides.select(*by, "date").distinct(),
         History(releases.withColumn("order", F.struct(*RELEASE_KEY)), by, "rank_date", "order"),
