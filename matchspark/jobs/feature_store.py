@@ -156,6 +156,7 @@ class _Draft:
         self._revisions: list[DataFrame] = []
         # The form of all stale matches, if it has been worked out already.
         self._stale_form: DataFrame | None = None
+        self._old_aliases = aliases
 
     def rebuild(self, matches: DataFrame) -> None:
         """Have the feature rows of these matches made anew, or deleted if they should have none."""
@@ -167,7 +168,6 @@ class _Draft:
         old, new = self._stored.read(ALIASES), aliases.as_table(self._stored.spark)
         if not old.subtract(new).union(new.subtract(old)).isEmpty():
             self.changes[ALIASES] = NewTable(new)
-            self.rebuild(refresh.reached_by_aliases(self._matches, self._aliases, aliases, self._spec))
             self._aliases = aliases
 
     def add_updates(self, updates: DataFrame) -> None:
@@ -239,6 +239,10 @@ class _Draft:
         revisions = list(self._revisions)
         if RANKINGS in self.changes:
             revisions.append(releases.new_rankings(reranked_sides))
+        if ALIASES in self.changes:
+            renamed = refresh.reached_by_aliases(self._matches, self._old_aliases, self._aliases, self._spec)
+            rerated = refresh.rerated_sides(scratch_table(renamed), self._ratings_of_clean, self._spec)
+            revisions.append(scratch_table(rerated))
         return revisions
 
     def _ratings_of_clean(self, teams: DataFrame | None) -> RatingHistory:

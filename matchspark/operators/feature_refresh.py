@@ -15,7 +15,7 @@ from matchspark.operators.asof import within_reach
 from matchspark.operators.features import FeatureSpec, assemble_features, team_day_metrics
 from matchspark.operators.form import FORM_METRICS, form_near_changes
 from matchspark.operators.matches import TEAM_COLUMNS, clean_text, in_period, team_days, with_differences, with_sides
-from matchspark.operators.ratings import COMPARED_RATINGS, RatingHistory
+from matchspark.operators.ratings import COMPARED_RATINGS, RATING_METRICS, RatingHistory
 from matchspark.operators.skew import HotKeys, SkewedTable
 from matchspark.operators.updates import INSERTED, UNCHANGED, UPDATED, apply_updates
 from matchspark.sources.id_set import IdSet, narrowed_to
@@ -56,14 +56,22 @@ def reached_by_elo(matches: DataFrame, added: DataFrame, ratings: RatingHistory,
 
 
 def reached_by_aliases(matches: DataFrame, old: TeamAliases, new: TeamAliases, spec: FeatureSpec) -> DataFrame:
-    """The ``match_id`` of the raw matches with a team that the new aliases look up under another name.
+    """The sides of raw matches whose team the new aliases look up under another name.
 
-    Form follows a team's own spelling, so no other match can change.
+    Form follows a team's own spelling, so only the names and the ratings of these sides can change.
     """
     sides = _modern_sides(matches, spec)
     teams = scratch_table(sides.select("team").distinct())
     renamed = new.with_lookup_names(teams, "team").subtract(old.with_lookup_names(teams, "team"))
-    return SkewedTable(sides.select("match_id", "team")).join(team=scratch_table(renamed)).select("match_id")
+    return SkewedTable(sides).join(team=scratch_table(renamed.select("team")))
+
+
+def rerated_sides(sides: DataFrame, ratings_of: RatingsOf, spec: FeatureSpec) -> DataFrame:
+    """The ``match_id``, ``side``, final name and ratings of stored sides. Their opponents' history stays in place."""
+    days = scratch_table(sides.select(_DAY).distinct())
+    ratings = ratings_of(_few_teams(days)).around(days)
+    rated = scratch_table(ratings.look_up(days, spec.direction).select(*_DAY, "final_name", *RATING_METRICS))
+    return _on_days(sides, rated).select("match_id", "side", F.col("final_name").alias("team"), *RATING_METRICS)
 
 
 def rebuilt_features(
