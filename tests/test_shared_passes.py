@@ -1,0 +1,39 @@
+"""Boosted models that differ in their leaf size share passes, and equal those that are fitted alone."""
+
+from dataclasses import replace
+
+from matchspark.models.binned_rows import BinnedRows
+from matchspark.models.boosting import BoostingSettings, fit_outcome_model, fit_outcome_models
+from matchspark.models.trees import Tree
+
+SETTINGS = BoostingSettings(iterations=3, learning_rate=0.3, depth=2)
+OPTIONS = {"features": ["strength"], "edges": [list(range(9))]}
+
+
+def made_up_matches(spark):
+    return spark.range(1000).selectExpr("id % 10 AS strength", "int((id % 10 + id % 7) div 6) AS result")
+
+
+def fitted_alone(train, sizes):
+    return [fit_outcome_model(train, replace(SETTINGS, min_leaf_rows=size), **OPTIONS) for size in sizes]
+
+
+def test_leaf_sizes_that_choose_alike_take_the_passes_of_one_fit(spark, monkeypatch):
+    train, passes, histograms = made_up_matches(spark), [], BinnedRows.histograms
+    expected = fitted_alone(train, [50, 70])
+    monkeypatch.setattr(BinnedRows, "histograms", lambda *args, **named: passes.append(1) or histograms(*args, **named))
+    assert fit_outcome_models(train, [50, 70], SETTINGS, **OPTIONS) == expected
+    assert len(passes) == SETTINGS.iterations * SETTINGS.depth
+
+
+def test_leaf_sizes_go_their_own_ways_from_their_first_different_split(spark, monkeypatch):
+    train, deepened, calls = made_up_matches(spark), Tree.deepened, []
+    expected = fitted_alone(train, [50, 350])
+    assert expected[0] != expected[1] and fit_outcome_models(train, [50, 350], SETTINGS, **OPTIONS) == expected
+
+    def disagree_once_in_the_second_iteration(*arguments):
+        calls.append(1)
+        return Tree() if len(calls) == 20 else deepened(*arguments)
+
+    monkeypatch.setattr(Tree, "deepened", disagree_once_in_the_second_iteration)
+    assert fit_outcome_models(train, [50, 70], SETTINGS, **OPTIONS) == [expected[0]] * 2
