@@ -1,40 +1,47 @@
 """Training rows spread over the cluster as blocks of binned features, and the passes over them.
 
-A block is one DataFrame row that holds some thousands of training rows: a byte per feature, their
-targets and their raw scores. A pass sums gradient histograms in every task and adds them up in a
-tree of shuffles, so what is collected has the same size for any number of rows. Tasks keep no state;
-a lost block is rebuilt from the last checkpoint by applying the later trees again.
+A block holds some thousands of training rows: a byte per feature, their targets and their raw scores.
+A pass sums gradient histograms in every task and adds them up in a tree of shuffles, so what is
+collected has the same size for any number of rows. Tasks keep no state; a lost block is rebuilt from
+the last checkpoint by applying the later trees again.
+
+The blocks are cached as an RDD, whose bytes go to Python as they are. A cached DataFrame would be
+decoded into rows and encoded for Arrow again in each of a fit's hundreds of passes.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 
 from matchspark.models.losses import Loss
 from matchspark.models.trees import BIN_SLOTS, GRADIENT, HESSIAN, ROWS, Tree, add_trees, to_bins
-from matchspark.sources.workspace import materialize
+from matchspark.sources.workspace import shared_folder
 
-_BLOCK_SCHEMA = "rows long, bins binary, targets binary, scores binary"
-_SUM_SCHEMA = StructType().add("size", "long").add("sums", "binary")
+_PIECE_SCHEMA = "rows long, bins binary, targets binary"
 
 _BLOCK_ROWS = 2**16
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 25_000, 4_000_000
 
+# Rows are binned where they lie, and dealt to the tasks in pieces. A block is joined from this many.
+_PIECES_PER_BLOCK = 32
+
 # The number of partial sums that one task, or the final collection, adds up.
 _FAN_IN = 32
 
 # Stored scores lag behind by at most this many stages, which each pass applies on the fly.
-_STAGES_PER_REFRESH = 8
+_STAGES_PER_REFRESH = 5
 
 # A lost block is rebuilt through fewer refreshes than this.
-_REFRESHES_PER_CHECKPOINT = 5
+_REFRESHES_PER_CHECKPOINT = 8
 
 # Derivatives are rounded to multiples of this, which makes their sums exact. The same rows then give
 # the same trees however they are partitioned.
@@ -63,14 +70,18 @@ class BinnedRows:
         self._features = len(edges)
         self._unapplied: list[Sequence[Tree]] = []
         self._refreshes = 0
+        piece_rows = math.ceil(min(_BLOCK_ROWS, count / self._tasks) / _PIECES_PER_BLOCK)
 
         def bin_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in _gathered(batches):
+            for table in _gathered(batches, piece_rows):
                 columns = [column.to_numpy() for column in table.columns]
-                scores = np.repeat(np.float32(baseline)[:, None], table.num_rows, axis=1)
-                yield _pack(_Block(to_bins(columns, edges), np.float32(columns[len(edges) :]), scores))
+                bins, targets = to_bins(columns, edges).tobytes(), np.float32(columns[len(edges) :]).tobytes()
+                yield pa.RecordBatch.from_pydict({"rows": [len(table)], "bins": [bins], "targets": [targets]})
 
-        self._blocks = materialize(rows.repartition(self._tasks).mapInArrow(bin_rows, _BLOCK_SCHEMA)).persist()
+        shared_folder(rows.sparkSession)
+        pieces = rows.mapInArrow(bin_rows, _PIECE_SCHEMA).repartition(self._tasks).rdd
+        self._blocks = _cached(pieces.mapPartitions(lambda own: _joined(iter(own), baseline)))
+        self._blocks.checkpoint()
 
     def __enter__(self) -> BinnedRows:
         return self
@@ -100,35 +111,40 @@ class BinnedRows:
         outdated = self._refresh_scores()
         unapplied = list(self._unapplied)
 
-        def sum_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _added(_block_histograms(block, loss, trees, leaves) for block in _unpack(batches, unapplied))
+        def sum_blocks(blocks: Iterable[_Block]) -> Iterator[np.ndarray]:
+            yield sum(_block_histograms(_advanced(block, unapplied), loss, trees, leaves) for block in blocks)
 
-        total = self._total(self._blocks.mapInArrow(sum_blocks, _SUM_SCHEMA))
+        total = self._total(self._blocks.mapPartitions(sum_blocks))
         if outdated is not None:
             outdated.unpersist()
         return total.reshape(*leaves.shape, -1, self._features, BIN_SLOTS)
 
-    def _refresh_scores(self) -> DataFrame | None:
+    def _refresh_scores(self) -> RDD | None:
         """Cache blocks with current scores if they lag too far; returns the blocks they replace."""
         if len(self._unapplied) < _STAGES_PER_REFRESH:
             return None
         outdated, stages = self._blocks, self._unapplied
-
-        def apply_stages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(_pack, _unpack(batches, stages))
-
+        self._blocks, self._unapplied = _cached(outdated.map(lambda block: _advanced(block, stages))), []
         self._refreshes += 1
-        blocks = outdated.mapInArrow(apply_stages, _BLOCK_SCHEMA)
-        self._blocks = (blocks if self._refreshes % _REFRESHES_PER_CHECKPOINT else materialize(blocks)).persist()
-        self._unapplied = []
+        if self._refreshes % _REFRESHES_PER_CHECKPOINT == 0:
+            self._blocks.checkpoint()
         return outdated
 
-    def _total(self, partial_sums: DataFrame) -> np.ndarray:
+    def _total(self, partial_sums: RDD) -> np.ndarray:
         parts = self._tasks
         while parts > _FAN_IN:
             parts = math.ceil(parts / _FAN_IN)
-            partial_sums = partial_sums.repartition(parts).mapInArrow(lambda sums: _added(_arrays(sums)), _SUM_SCHEMA)
-        return sum(_arrays(partial_sums.toArrow().to_batches()))
+            partial_sums = _added_into(parts, partial_sums)
+        return sum(partial_sums.collect())
+
+
+def _cached(blocks: RDD) -> RDD:
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+
+
+def _added_into(parts: int, sums: RDD) -> RDD:
+    dealt = sums.mapPartitionsWithIndex(lambda task, own: ((task % parts, array) for array in own))
+    return dealt.reduceByKey(add, parts, partitionFunc=int).values()
 
 
 def _block_histograms(block: _Block, loss: Loss, trees: Sequence[Tree], leaves: np.ndarray) -> np.ndarray:
@@ -171,43 +187,29 @@ def _sum_by_bin(
         histogram[HESSIAN] -= histogram[ROWS] * _ROW_MARK
 
 
-def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows regrouped into tables of a block's size."""
+def _gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows regrouped into tables of this size."""
     pending = None
     for batch in batches:
         arrived = pa.Table.from_batches([batch])
         pending = arrived if pending is None else pa.concat_tables([pending, arrived])
-        while len(pending) >= _BLOCK_ROWS:
-            yield pending.slice(0, _BLOCK_ROWS)
-            pending = pending.slice(_BLOCK_ROWS)
+        while len(pending) >= size:
+            yield pending.slice(0, size)
+            pending = pending.slice(size)
     if pending:
         yield pending
 
 
-def _pack(block: _Block) -> pa.RecordBatch:
-    arrays = {name: [array.tobytes()] for name, array in block._asdict().items()}
-    return pa.RecordBatch.from_pydict({"rows": [block.bins.shape[1]], **arrays})
-
-
-def _unpack(batches: Iterable[pa.RecordBatch], stages: Sequence[Sequence[Tree]]) -> Iterator[_Block]:
-    """The stored blocks, with ``stages`` added to their scores."""
-    for batch in batches:
-        for rows, *arrays in zip(*batch.columns):
-            bins, targets, scores = (
-                np.frombuffer(array.as_buffer(), kind).reshape(-1, rows.as_py())
-                for array, kind in zip(arrays, (np.uint8, np.float32, np.float32))
-            )
-            yield _Block(bins, targets, add_trees(scores, stages, bins))
-
-
-def _arrays(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for size, sums in zip(*batch.columns):
-            yield np.frombuffer(pa.decompress(sums.as_buffer(), size.as_py()))
+def _joined(pieces: Iterator[Row], baseline: Sequence[float]) -> Iterator[_Block]:
+    """Blocks of a task's pieces, with the scores before the first tree."""
+    while group := list(islice(pieces, _PIECES_PER_BLOCK)):
+        bins, targets = (
+            np.hstack([np.frombuffer(piece[name], kind).reshape(-1, piece.rows) for piece in group])
+            for name, kind in (("bins", np.uint8), ("targets", np.float32))
+        )
+        yield _Block(bins, targets, np.repeat(np.float32(baseline)[:, None], bins.shape[1], axis=1))
 
 
-def _added(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """One row with the sum of the arrays, or none if there are none."""
-    total = sum(arrays)
-    if isinstance(total, np.ndarray):
-        yield pa.RecordBatch.from_pydict({"size": [total.nbytes], "sums": [pa.compress(total, asbytes=True)]})
+def _advanced(block: _Block, stages: Sequence[Sequence[Tree]]) -> _Block:
+    """The block with ``stages`` added to its scores."""
+    return block._replace(scores=add_trees(block.scores, stages, block.bins))
