@@ -17,7 +17,8 @@ from matchspark.operators.form import FORM_METRICS
 from matchspark.operators.matches import TEAM_COLUMNS, appearances, from_side, with_sides
 from matchspark.operators.ordered import first_rows
 from matchspark.operators.skew import HotKeys
-from matchspark.sources.workspace import lookup_table
+from matchspark.sources.id_set import narrowed_to
+from matchspark.sources.workspace import lookup_table, scratch_table
 
 PAIRING_TEAMS = ("team_a", "team_b")
 NEUTRAL_PROBABILITIES = ("p_draw", "p_a", "p_b")
@@ -29,8 +30,19 @@ _ORIENTATIONS = ("ab", "ba")
 
 def latest_snapshots(features: DataFrame) -> DataFrame:
     """Each team's metrics as of its last row in the feature table, whichever side it played."""
-    last = first_rows(with_sides(features), ["team"], [F.desc("date"), F.desc("match_id"), "side"])
-    return last.select("team", "match_id", "date", *_own_metrics())
+    return _last_of_teams(with_sides(features))
+
+
+def stored_snapshots(features: DataFrame) -> DataFrame:
+    """The :func:`latest_snapshots` of a stored table. Little more than each team's last day is sorted."""
+    sides = with_sides(features)
+    last_days = scratch_table(sides.groupBy("team").agg(F.max("date").alias("date")))
+    return _last_of_teams(narrowed_to(last_days, sides))
+
+
+def _last_of_teams(sides: DataFrame) -> DataFrame:
+    own = sides.select("team", "match_id", "date", "side", *_own_metrics())
+    return first_rows(own, ["team"], [F.desc("date"), F.desc("match_id"), "side"]).drop("side")
 
 
 def requested_matches(pairings: DataFrame, features: DataFrame) -> DataFrame:

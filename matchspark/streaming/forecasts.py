@@ -12,7 +12,7 @@ from matchspark.functions.probabilities import has_probabilities
 from matchspark.jobs.inputs import read_aliases, read_results
 from matchspark.models.candidates import load_model
 from matchspark.operators.forecasts import distinct_forecasts, with_results
-from matchspark.operators.pairings import NEUTRAL_PROBABILITIES, PAIRING_TEAMS, latest_snapshots, neutral_forecasts
+from matchspark.operators.pairings import NEUTRAL_PROBABILITIES, PAIRING_TEAMS, neutral_forecasts, stored_snapshots
 from matchspark.sources.keyed_table import KeyedTable
 from matchspark.sources.lasting_copy import lasting_copy
 from matchspark.sources.schemas import FORECAST_LOG, MATCH_FEATURES, PAIRINGS
@@ -69,7 +69,7 @@ def answer_pairing_requests(
 
     def team_metrics() -> dict[str, NewTable]:
         features = read_table(spark, features_path, MATCH_FEATURES)
-        return {"metrics": NewTable(latest_snapshots(features), index="team")}
+        return {"metrics": NewTable(stored_snapshots(features), index="team")}
 
     model, aliases = load_model(spark, model_path), read_aliases(spark, aliases_path, features_path)
     stored = lasting_copy(spark, f"{output_dir}/teams", [features_path], team_metrics)
