@@ -25,8 +25,8 @@ from matchspark.operators.matches import (
     attach_to_sides,
     clean_text,
     in_period,
-    label_matches,
     with_differences,
+    with_labels,
 )
 from matchspark.operators.ratings import COMPARED_RATINGS, RATING_METRICS, RatingHistory
 from matchspark.sources.schemas import DERIVED_FEATURES
@@ -89,7 +89,8 @@ def team_day_metrics(
 
 def assemble_features(matches: DataFrame, metrics: DataFrame, aliases: TeamAliases, spec: FeatureSpec) -> DataFrame:
     """Feature rows for raw matches, given the :func:`team_day_metrics` of their teams on their days."""
-    labelled = label_matches(in_period(matches, spec.era_start), played_only=spec.leak_free)
+    cleaned = clean_text(in_period(matches, spec.era_start))
     daily = in_period(metrics, spec.era_start).select("team", "date", *FORM_METRICS, *RATING_METRICS)
-    compared = with_differences(attach_to_sides(labelled, daily), FORM_METRICS + COMPARED_RATINGS)
+    labelled = with_labels(attach_to_sides(cleaned, daily), played_only=spec.leak_free)
+    compared = with_differences(labelled, FORM_METRICS + COMPARED_RATINGS)
     return aliases.finalize(compared, *TEAM_COLUMNS).select(*map(column_named, matches.columns), *DERIVED_FEATURES)

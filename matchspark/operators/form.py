@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchspark.conventions import AWAY
 from matchspark.errors import InputError
-from matchspark.functions.outcomes import is_played
+from matchspark.functions.outcomes import is_played, match_points
 from matchspark.operators.matches import (
     APPEARANCE_ORDER,
     TEAM_COLUMNS,
@@ -70,6 +70,8 @@ def form_before_days(rows: DataFrame, length: int, played_only: bool, within: Se
 
     ``within`` names columns that follow from the team and by which the rows are already partitioned.
     """
+    # Worked out here, the points need not be carried through the shuffle.
+    rows = rows.withColumn("points", match_points(F.col("goals_for"), F.col("goals_against")))
     of_team, played = Window.partitionBy("team", *within), _has_goals()
     in_time, kept = of_team.orderBy(*APPEARANCE_ORDER), rows.drop("team", *APPEARANCE_ORDER, *FORM_VALUES).columns
     if played_only:

@@ -62,10 +62,13 @@ def label_matches(matches: DataFrame, played_only: bool = False) -> DataFrame:
 
     A match without both scores is labelled a draw or, with ``played_only``, not at all.
     """
+    return with_labels(clean_text(matches), played_only)
+
+
+def with_labels(cleaned: DataFrame, played_only: bool = False) -> DataFrame:
+    """The columns of :func:`label_matches`, for matches whose text is clean already."""
     result = F.when(is_played(), match_outcome()) if played_only else match_outcome()
-    return clean_text(matches).withColumns(
-        {"result": result, "tournament_weight": tournament_weight(F.col("tournament"))}
-    )
+    return cleaned.withColumns({"result": result, "tournament_weight": tournament_weight(F.col("tournament"))})
 
 
 def from_side(at_home: str, away: str) -> Column:

@@ -117,5 +117,19 @@ class RatingHistory:
 
         The result is partitioned by ``final_name``, which a later window per team can use as it is.
         """
-        histories = _elo_history(self.elo), _ranking_history(self.rankings, self.aliases)
-        return asof_join(self.aliases.with_lookup_names(days, "team"), *histories, on="date", direction=direction)
+        rankings = _ranking_history(self.rankings, self.aliases)
+        rankings = rankings._replace(rows=_abridged(rankings.rows, "ranking_name"), by=["final_name", "ranking_name"])
+        named = _abridged(self.aliases.with_lookup_names(days, "team"), "team", "ranking_name")
+        found = asof_join(named, _elo_history(self.elo), rankings, on="date", direction=direction)
+        return _spelled_out(found, "team", "ranking_name")
+
+
+def _abridged(rows: DataFrame, *names: str) -> DataFrame:
+    """Empty the names that equal ``final_name``, as most do, so that a shuffle carries it once. Others get a prefix."""
+    short = (F.when(F.col(name) == F.col("final_name"), "").otherwise(F.concat(F.lit("="), name)) for name in names)
+    return rows.withColumns(dict(zip(names, short)))
+
+
+def _spelled_out(rows: DataFrame, *names: str) -> DataFrame:
+    full = (F.when(F.col(name) == "", F.col("final_name")).otherwise(F.substr(name, F.lit(2))) for name in names)
+    return rows.withColumns(dict(zip(names, full)))
