@@ -25,9 +25,9 @@ from matchspark.operators.matches import TEAM_COLUMNS, in_period
 from matchspark.operators.pairings import (
     NEUTRAL_PROBABILITIES,
     PAIRING_TEAMS,
-    latest_snapshots,
     neutral_forecasts,
     requested_matches,
+    stored_snapshots,
 )
 from matchspark.operators.qualification import qualification_chances
 from matchspark.operators.training import is_complete, temporal_split, usable_rows
@@ -51,7 +51,7 @@ class PairingForecaster:
     ) -> PairingForecaster:
         """Load the model and the feature table; raises ``InputError`` if either is missing."""
         model = load_model(spark, model_path)
-        snapshots = lookup_table(latest_snapshots(read_table(spark, features_path, MATCH_FEATURES)))
+        snapshots = lookup_table(stored_snapshots(read_table(spark, features_path, MATCH_FEATURES)))
         return cls(model, snapshots, read_aliases(spark, aliases_path, features_path))
 
     def forecast(self, pairings: DataFrame, with_features: bool = False) -> DataFrame:
