@@ -52,7 +52,9 @@ def reached_by_updates(matches: DataFrame, winners: DataFrame, spec: FeatureSpec
 def reached_by_elo(matches: DataFrame, added: DataFrame, ratings: RatingHistory, spec: FeatureSpec) -> DataFrame:
     """The ``match_id`` of the raw matches that may take one of the ``added`` rows of an Elo history."""
     sides = ratings.aliases.finalize(_modern_sides(matches, spec), "team")
-    return within_reach(sides, ratings.elo, added, "team", "elo_date").select("match_id")
+    # With the added rows, the history also names the teams that had no rating so far.
+    history = ratings.elo.select("team", "elo_date").union(added.select("team", "elo_date"))
+    return within_reach(sides, history, added, "team", "elo_date").select("match_id")
 
 
 def reached_by_aliases(matches: DataFrame, old: TeamAliases, new: TeamAliases, spec: FeatureSpec) -> DataFrame:
