@@ -11,6 +11,7 @@ decoded into rows and encoded for Arrow again in each of a fit's hundreds of pas
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
@@ -51,6 +52,9 @@ _RESOLUTION = 2.0**-18
 # A whole block's marks still fit the 53 bits of a double at that resolution.
 _ROW_MARK = 2.0**52 * _RESOLUTION / _BLOCK_ROWS
 
+# Python's garbage collector looks through this many objects in a few milliseconds.
+_FEW_OBJECTS = 10_000
+
 
 class _Block(NamedTuple):
     bins: np.ndarray
@@ -112,6 +116,7 @@ class BinnedRows:
         unapplied = list(self._unapplied)
 
         def sum_blocks(blocks: Iterable[_Block]) -> Iterator[np.ndarray]:
+            _freeze_imports()
             yield sum(_block_histograms(_advanced(block, unapplied), loss, trees, leaves) for block in blocks)
 
         total = self._total(self._blocks.mapPartitions(sum_blocks))
@@ -142,6 +147,15 @@ def _cached(blocks: RDD) -> RDD:
     return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
+def _freeze_imports() -> None:
+    """Exempt a worker's loaded libraries from the garbage collection that follows each of its tasks.
+
+    Looking through them takes longer than a small pass. Frozen objects are still freed with their last reference.
+    """
+    if len(gc.get_objects()) > _FEW_OBJECTS:
+        gc.freeze()
+
+
 def _added_into(parts: int, sums: RDD) -> RDD:
     dealt = sums.mapPartitionsWithIndex(lambda task, own: ((task % parts, array) for array in own))
     return dealt.reduceByKey(add, parts, partitionFunc=int).values()
