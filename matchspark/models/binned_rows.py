@@ -164,34 +164,27 @@ def _added_into(parts: int, sums: RDD) -> RDD:
 def _block_histograms(block: _Block, loss: Loss, trees: Sequence[Tree], leaves: np.ndarray) -> np.ndarray:
     """Sums by output, chosen leaf, statistic, feature and bin."""
     sums = np.zeros((*leaves.shape, ROWS + 1, len(block.bins), BIN_SLOTS))
-    # One complex number carries all of a row's statistics, so a feature takes one sweep rather than three.
-    amounts = np.empty(block.bins.shape[1], np.complex128)
-    parts = amounts.view(np.float64)
-    for output, (gradients, hessians) in enumerate(zip(*loss.derivatives(block.scores, block.targets))):
-        amounts.real, amounts.imag = gradients, hessians
-        parts *= 1 / _RESOLUTION
-        np.rint(parts, out=parts)
-        parts *= _RESOLUTION
-        if has_row_marks := amounts.imag.sum() < _ROW_MARK:
-            amounts.imag += _ROW_MARK
+    for output, derivatives in enumerate(zip(*loss.derivatives(block.scores, block.targets))):
         reached = trees[output].leaves(block.bins)
         for leaf, histogram in zip(leaves[output], sums[output]):
-            rows = np.flatnonzero(reached == leaf) if trees[output].splits else None
-            _sum_by_bin(block.bins, amounts, rows, has_row_marks, histogram)
+            columns = block.bins, *derivatives
+            if trees[output].splits:
+                rows = np.flatnonzero(reached == leaf)
+                columns = [values.take(rows, axis=-1, mode="clip") for values in columns]
+            _sum_by_bin(*columns, histogram)
     return sums
 
 
-def _sum_by_bin(
-    bins: np.ndarray, amounts: np.ndarray, rows: np.ndarray | None, has_row_marks: bool, histogram: np.ndarray
-) -> None:
-    """Fill a histogram by statistic, feature and bin from the given rows, or else from all."""
-
-    def chosen(values: np.ndarray) -> np.ndarray:
-        return values if rows is None else values.take(rows, mode="clip")
-
-    amounts, totals = chosen(amounts), np.zeros((len(bins), BIN_SLOTS), np.complex128)
+def _sum_by_bin(bins: np.ndarray, gradients: np.ndarray, hessians: np.ndarray, histogram: np.ndarray) -> None:
+    """Fill a histogram by statistic, feature and bin from the rows of one leaf."""
+    # Scaling by a power of two is exact, so single precision rounds to the same values as double.
+    gradients, hessians = (np.rint(values * (1 / _RESOLUTION)) * _RESOLUTION for values in (gradients, hessians))
+    has_row_marks = hessians.sum(dtype=np.float64) < _ROW_MARK
+    # One complex number carries all of a row's statistics, so a feature takes one sweep rather than three.
+    amounts, totals = gradients.astype(np.complex128), np.zeros((len(bins), BIN_SLOTS), np.complex128)
+    np.add(hessians, np.float64(_ROW_MARK if has_row_marks else 0), out=amounts.imag)
     for feature, own_bins in enumerate(bins):
-        slots = chosen(own_bins).astype(np.intp)
+        slots = own_bins.astype(np.intp)
         np.add.at(totals[feature], slots, amounts)
         if not has_row_marks:
             histogram[ROWS, feature] = np.bincount(slots, minlength=BIN_SLOTS)

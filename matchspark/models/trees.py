@@ -57,12 +57,15 @@ class Tree(NamedTuple):
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The index of each row's leaf."""
         node = np.zeros(bins.shape[1], dtype=np.min_scalar_type(len(self.splits)))
+        all_left, turns = np.zeros(len(node), dtype=bool), []
         for level in range(self.depth):
-            right = np.zeros(len(node), dtype=bool)
-            for index, split in enumerate(self.splits[2**level - 1 : 2 ** (level + 1) - 1]):
-                if split is not None:
-                    right |= (node == index) & split.goes_right(bins)
-            node = node + node + right.view(np.uint8)
+            splits = self.splits[2**level - 1 : 2 ** (level + 1) - 1]
+            answers = [all_left if split is None else split.goes_right(bins) for split in splits]
+            # Each earlier turn picks one of every two answers, which leaves that of the row's own node.
+            for turn in reversed(turns):
+                answers = [left ^ (turn & (left ^ right)) for left, right in zip(answers[::2], answers[1::2])]
+            turns += answers
+            node = node + node + turns[-1].view(np.uint8)
         return node
 
     def smaller_leaves(self, parents: np.ndarray) -> np.ndarray:
