@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchspark.conventions import PROBABILITIES
 from matchspark.functions.probabilities import log_loss
 from matchspark.models.boosted_model import BoostedModel
 
@@ -15,12 +16,10 @@ def loss_without_features(model: BoostedModel, rows: DataFrame) -> DataFrame:
     The rows are read twice: once for the means, and once to score all their variants side by side.
     """
     count, *means = rows.agg(F.count("*"), *map(F.avg, model.features)).first()
+    scored = model.score_variants(rows, means)
+    forecasts = ([F.col(name)[variant] for name in PROBABILITIES] for variant in range(1 + len(means)))
+    base_loss, *losses = (F.avg(log_loss(F.col("result"), forecast)) for forecast in forecasts)
     means = {name: F.lit(mean).cast("double") for name, mean in zip(model.features, means)}
-    blanked = F.col("_blanked")
-    variants = rows.withColumn("_blanked", F.explode(F.lit(["", *means]))).withColumns(
-        {name: F.when(blanked == name, mean).otherwise(F.col(name)) for name, mean in means.items()}
-    )
-    base_loss, *losses = (F.avg(F.when(blanked == name, F.col("_loss"))) for name in ["", *means])
     report = (
         F.struct(
             F.lit(name).alias("feature"),
@@ -31,5 +30,4 @@ def loss_without_features(model: BoostedModel, rows: DataFrame) -> DataFrame:
         )
         for (name, mean), loss in zip(means.items(), losses)
     )
-    scored = model.score(variants).withColumn("_loss", log_loss(F.col("result")))
     return scored.agg(F.array(*report).alias("features")).select(F.inline("features"))

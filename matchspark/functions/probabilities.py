@@ -50,9 +50,10 @@ def probability_of(code: Column) -> Column:
     return by_outcome(code, *_probabilities())
 
 
-def log_loss(actual: Column) -> Column:
+def log_loss(actual: Column, probabilities: Sequence[Column] | None = None) -> Column:
     """Minus the logarithm of the actual outcome's probability, clipped so that it stays finite."""
-    return -F.log(F.least(F.greatest(probability_of(actual), F.lit(_EPSILON)), F.lit(1 - _EPSILON)))
+    chance = by_outcome(actual, *(probabilities or _probabilities()))
+    return -F.log(F.least(F.greatest(chance, F.lit(_EPSILON)), F.lit(1 - _EPSILON)))
 
 
 def likeliest_outcome() -> Column:

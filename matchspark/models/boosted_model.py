@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchspark.errors import InputError
 from matchspark.models.losses import RESPONSES
 from matchspark.models.storage import read_description, write_description
-from matchspark.models.trees import Split, Tree, add_trees, to_bins
+from matchspark.models.trees import Split, Tree, add_trees, add_trees_to_variants, to_bins
 
 
 @dataclass(frozen=True)
@@ -51,9 +52,28 @@ class BoostedModel:
             scores = add_trees(np.repeat(baseline, len(features), axis=1), stages, bins)
             return pd.DataFrame(respond(scores).T, columns=outputs)
 
+        return self._with_outputs(rows, forecast)
+
+    def score_variants(self, rows: DataFrame, stand_ins: Sequence[float | None]) -> DataFrame:
+        """Add the outputs as arrays: of the row as it is, and then with each feature in turn set to its stand-in."""
+        edges, baseline, stages = self.edges, np.array(self.baseline)[:, None], self.stages
+        respond, outputs = RESPONSES[self.response], list(self.outputs)
+        stand_in_bins = to_bins(np.array(stand_ins, np.float64)[:, None], edges)
+
+        @F.arrow_udf(", ".join(f"{name} array<double>" for name in outputs))
+        def forecast(features: pa.Array) -> pa.Array:
+            bins = to_bins([column.to_numpy(zero_copy_only=False) for column in features.flatten()], edges)
+            scores = add_trees_to_variants(np.repeat(baseline, len(features), axis=1), stages, bins, stand_in_bins)
+            starts = len(scores) * np.arange(len(features) + 1, dtype=np.int32)
+            arrays = [pa.ListArray.from_arrays(starts, own.T.ravel()) for own in respond(scores.swapaxes(0, 1))]
+            return pa.StructArray.from_arrays(arrays, outputs)
+
+        return self._with_outputs(rows, forecast)
+
+    def _with_outputs(self, rows: DataFrame, forecast: Callable[[Column], Column]) -> DataFrame:
         inputs = F.struct(*(F.col(name).cast("double").alias(name) for name in self.features))
         scored = rows.withColumn("_forecast", forecast(inputs))
-        return scored.withColumns({name: F.col("_forecast")[name] for name in outputs}).drop("_forecast")
+        return scored.withColumns({name: F.col("_forecast")[name] for name in self.outputs}).drop("_forecast")
 
     def feature_use(self, spark: SparkSession) -> DataFrame:
         """Each feature's number of ``splits``, its share of their gain, and its position by splits."""

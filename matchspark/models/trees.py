@@ -101,6 +101,27 @@ def add_trees(scores: np.ndarray, stages: Sequence[Sequence[Tree]], bins: np.nda
     return scores
 
 
+def add_trees_to_variants(
+    scores: np.ndarray, stages: Sequence[Sequence[Tree]], bins: np.ndarray, stand_ins: np.ndarray
+) -> np.ndarray:
+    """:func:`add_trees` for the rows as they are, and then with each feature in turn set to its stand-in bin.
+
+    A tree is walked again only for the features that it splits on.
+    """
+    variants = [bins.copy() for _ in stand_ins]
+    for feature, stand_in in enumerate(stand_ins):
+        variants[feature][feature] = stand_in
+    scores = np.repeat(scores[None], 1 + len(variants), axis=0)
+    for output, trees in enumerate(zip(*stages)):
+        for tree in trees:
+            values, used = np.array(tree.leaf_values, scores.dtype), {split.feature for split in tree.splits if split}
+            usual = values.take(tree.leaves(bins), mode="clip")
+            scores[0, output] += usual
+            for feature, own in enumerate(scores[1:, output]):
+                own += values.take(tree.leaves(variants[feature]), mode="clip") if feature in used else usual
+    return scores
+
+
 def _best_split(histogram: np.ndarray, min_leaf_rows: int) -> tuple[Split | None, tuple[np.ndarray, np.ndarray]]:
     """The split that lowers the loss most, if any does, and the sums of its two children."""
     total = histogram[:, 0].sum(axis=1)

@@ -76,8 +76,8 @@ def new_store(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def production_model(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Store the whole feature table and train the production model on it; returns the two paths."""
-    model_path, features_path = new_folder(spark, "model"), stored_features(spark, data_dir, columns=["*"])
+def production_model(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",)) -> tuple[str, str]:
+    """Store the feature table, whole by default, and train the production model on it; returns the two paths."""
+    model_path, features_path = new_folder(spark, "model"), stored_features(spark, data_dir, columns=columns)
     save_production_model(spark, features_path, model_path)
     return model_path, features_path

@@ -63,7 +63,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the saved production model uses each feature, and how much worse it forecasts without it."""
-    return training.inspect_saved_model(spark, *production_model(spark, data_dir))
+    return training.inspect_saved_model(spark, *production_model(spark, data_dir, MODEL_COLUMNS))
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
