@@ -43,7 +43,8 @@ class HotKeys:
             return cls()
         share = min(1.0, _SAMPLED_PER_PART / PART_ROWS)
         key_hashes = F.array(*(F.xxhash64(*key) for key in keys))
-        sampled = rows.sample(share, seed=0).select(F.explode(key_hashes).alias("key"))
+        # Unlike a sample, a filter moves down to the scan, so only the chosen rows have their keys worked out.
+        sampled = rows.where(F.rand(seed=0) < share).select(F.explode(key_hashes).alias("key"))
         sized = sampled.groupBy("key").agg((F.count("*") / share / PART_ROWS).alias("parts")).where("parts > 1")
         hashes = defaultdict(list)
         for key_hash, parts in sized.orderBy(F.desc("parts")).limit(_MAX_HOT_KEYS).collect():
