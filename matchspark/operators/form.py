@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchspark.conventions import AWAY
@@ -33,6 +33,9 @@ LONG_FORM_LENGTH = 30
 FORM_VALUES = ("goals_for", "goals_against", "points")
 FORM_METRICS = tuple(f"avg_{name}" for name in FORM_VALUES)
 
+# Running totals take four updates per row, and a sliding frame as many as it is long.
+_MAX_SLIDING_LENGTH = 4
+
 
 def daily_form(matches: DataFrame, length: int = FORM_LENGTH, played_only: bool = False) -> DataFrame:
     """Each team's form going into each of its match days.
@@ -78,16 +81,28 @@ def form_before_days(rows: DataFrame, length: int, played_only: bool, within: Se
         # The frame moves by the count of played appearances, which unplayed ones leave as it is.
         played_before = F.count_if(played).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         rows = rows.withColumn("_played_before", played_before)
-        recent = of_team.orderBy("_played_before").rangeBetween(-length, -1)
+        between = of_team.orderBy("_played_before").rangeBetween
         values = [F.when(played, F.col(name)) for name in FORM_VALUES]
     else:
-        recent = in_time.rowsBetween(-length, -1)
+        between = in_time.rowsBetween
         values = [F.col(name) for name in FORM_VALUES]
     opens_day = (~F.lag("date").over(in_time).eqNullSafe(F.col("date"))).alias("_opens_day")
-    means = (F.avg(value).over(recent).alias(metric) for value, metric in zip(values, FORM_METRICS))
+    means = (_recent_mean(value, between, length).alias(metric) for value, metric in zip(values, FORM_METRICS))
     return rows.select("team", "date", opens_day, *means, *kept).where("_opens_day").drop("_opens_day")
 
 
+def _recent_mean(value: Column, between: Callable[[int, int], WindowSpec], length: int) -> Column:
+    """The mean of whole numbers over the ``length`` places before the row.
+
+    A sliding frame is summed anew for every row, so a long one is taken as the difference of two running totals.
+    """
+    if length <= _MAX_SLIDING_LENGTH:
+        return F.avg(value).over(between(-length, -1))
+    earlier, outdated = (between(Window.unboundedPreceding, end) for end in (-1, -length - 1))
+    total = F.sum(value).over(earlier) - F.coalesce(F.sum(value).over(outdated), F.lit(0))
+    return F.try_divide(total, F.count(value).over(earlier) - F.count(value).over(outdated))
+
+
 def form_near_changes(matches: DataFrame, versions: DataFrame, length: int, played_only: bool) -> DataFrame:
     """The :func:`daily_form` of the days that changed matches fall on or reach, from one shuffle of their teams.
 
