@@ -214,7 +214,14 @@ def _joined(pieces: Iterator[Row], baseline: Sequence[float]) -> Iterator[_Block
             np.hstack([np.frombuffer(piece[name], kind).reshape(-1, piece.rows) for piece in group])
             for name, kind in (("bins", np.uint8), ("targets", np.float32))
         )
-        yield _Block(bins, targets, np.repeat(np.float32(baseline)[:, None], bins.shape[1], axis=1))
+        yield _Block(bins, _narrowed(targets), np.repeat(np.float32(baseline)[:, None], bins.shape[1], axis=1))
+
+
+def _narrowed(targets: np.ndarray) -> np.ndarray:
+    """The targets in a byte each if that holds them exactly, since every pass has to fetch them."""
+    with np.errstate(invalid="ignore"):
+        narrow = targets.astype(np.uint8)
+    return narrow if np.array_equal(narrow, targets) else targets
 
 
 def _advanced(block: _Block, stages: Sequence[Sequence[Tree]]) -> _Block:
