@@ -69,6 +69,9 @@ def asof_join(rows: DataFrame, *histories: History, on: str, direction: Directio
     timeline = rows
     for history in histories:
         timeline = timeline.unionByName(_entries(history, on), allowMissingColumns=True)
+    if histories:
+        # Left to the first window, the shuffle would carry that window's marks as well.
+        timeline = timeline.repartition(*histories[0].by)
     same_day_is_past = direction in (Direction.NEAREST, Direction.BACKWARD)
     for history in histories:
         entry, values = f"_{history.on}_entry", _values(history)
