@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchspark.functions.text import matches_whole
+from matchspark.functions.text import matches_whole, strip_whitespace
 
 _YEAR = "((?!0000)[0-9]{4})"
 _ISO = _YEAR + "-([0-9]{2})-([0-9]{2})"
@@ -33,6 +33,17 @@ def parse_mixed_date(text: Column) -> Column:
     return F.regexp_replace(text, _ANY_TEXT, _YEAR_MONTH_DAY).try_cast("date")
 
 
+def parse_spaced_date(text: Column) -> Column:
+    """:func:`parse_mixed_date` of a text without its white space. The two usual shapes need no rewriting."""
+    year, month_and_day = F.substring_index(text, "/", -1), F.substring_index(text, "/", 2)
+    year_first = F.concat_ws("-", year, F.replace(month_and_day, F.lit("/"), F.lit("-")))
+    return (
+        F.when(matches_whole(text, _ISO), text.try_cast("date"))
+        .when(matches_whole(text, _MONTH_FIRST), year_first.try_cast("date"))
+        .otherwise(parse_mixed_date(strip_whitespace(text)))
+    )
+
+
 def mixed_date_format(text: Column, parsed: Column) -> Column:
     """Name the format in which :func:`parse_mixed_date` read ``text`` as ``parsed``."""
     return (

@@ -14,7 +14,7 @@ from __future__ import annotations
 import gc
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import accumulate, islice, pairwise
 from operator import add
 from typing import NamedTuple
 
@@ -55,6 +55,9 @@ _ROW_MARK = 2.0**52 * _RESOLUTION / _BLOCK_ROWS
 # Python's garbage collector looks through this many objects in a few milliseconds.
 _FEW_OBJECTS = 10_000
 
+# More than the temporary arrays of one block take.
+_WORKING_BYTES = 2**24
+
 
 class _Block(NamedTuple):
     bins: np.ndarray
@@ -117,7 +120,8 @@ class BinnedRows:
 
         def sum_blocks(blocks: Iterable[_Block]) -> Iterator[np.ndarray]:
             _freeze_imports()
-            yield sum(_block_histograms(_advanced(block, unapplied), loss, trees, leaves) for block in blocks)
+            _keep_freed_memory()
+            yield sum(_block_histograms(block, loss, trees, leaves, unapplied) for block in blocks)
 
         total = self._total(self._blocks.mapPartitions(sum_blocks))
         if outdated is not None:
@@ -156,22 +160,35 @@ def _freeze_imports() -> None:
         gc.freeze()
 
 
+def _keep_freed_memory() -> None:
+    """Let each block reuse the memory of the one before, rather than fault it in from the system page by page.
+
+    The GNU C library keeps up to twice as much free memory as the largest allocation that it has given back.
+    """
+    np.empty(_WORKING_BYTES, np.uint8)
+
+
 def _added_into(parts: int, sums: RDD) -> RDD:
     dealt = sums.mapPartitionsWithIndex(lambda task, own: ((task % parts, array) for array in own))
     return dealt.reduceByKey(add, parts, partitionFunc=int).values()
 
 
-def _block_histograms(block: _Block, loss: Loss, trees: Sequence[Tree], leaves: np.ndarray) -> np.ndarray:
-    """Sums by output, chosen leaf, statistic, feature and bin."""
+def _block_histograms(
+    block: _Block, loss: Loss, trees: Sequence[Tree], leaves: np.ndarray, unapplied: Sequence[Sequence[Tree]] = ()
+) -> np.ndarray:
+    """Sums by output, chosen leaf, statistic, feature and bin. Only the rows of those leaves are scored."""
     sums = np.zeros((*leaves.shape, ROWS + 1, len(block.bins), BIN_SLOTS))
-    for output, derivatives in enumerate(zip(*loss.derivatives(block.scores, block.targets))):
-        reached = trees[output].leaves(block.bins)
-        for leaf, histogram in zip(leaves[output], sums[output]):
-            columns = block.bins, *derivatives
-            if trees[output].splits:
-                rows = np.flatnonzero(reached == leaf)
-                columns = [values.take(rows, axis=-1, mode="clip") for values in columns]
-            _sum_by_bin(*columns, histogram)
+    spans = [slice(None)] * leaves.size
+    if any(tree.splits for tree in trees):
+        reached = [tree.leaves(block.bins) for tree in trees]
+        chosen = [np.flatnonzero(reached[output] == leaf) for (output, _), leaf in np.ndenumerate(leaves)]
+        spans = [slice(*ends) for ends in pairwise(accumulate(map(len, chosen), initial=0))]
+        rows = np.concatenate(chosen)
+        block = _Block(*(values.take(rows, axis=-1, mode="clip") for values in block))
+    bins, targets, scores = _advanced(block, unapplied)
+    gradients, hessians = loss.derivatives(scores, targets)
+    for (output, leaf), span in zip(np.ndindex(leaves.shape), spans):
+        _sum_by_bin(bins[:, span], gradients[output, span], hessians[output, span], sums[output, leaf])
     return sums
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from matchspark.errors import InputError
 from matchspark.models.losses import RESPONSES
 from matchspark.models.storage import read_description, write_description
-from matchspark.models.trees import Split, Tree, add_trees, add_trees_to_variants, to_bins
+from matchspark.models.trees import Split, Tree, add_trees, to_bins
+from matchspark.models.variant_scores import VariantScores
 
 
 @dataclass(frozen=True)
@@ -56,16 +57,15 @@ class BoostedModel:
 
     def score_variants(self, rows: DataFrame, stand_ins: Sequence[float | None]) -> DataFrame:
         """Add the outputs as arrays: of the row as it is, and then with each feature in turn set to its stand-in."""
-        edges, baseline, stages = self.edges, np.array(self.baseline)[:, None], self.stages
-        respond, outputs = RESPONSES[self.response], list(self.outputs)
-        stand_in_bins = to_bins(np.array(stand_ins, np.float64)[:, None], edges)
+        edges, respond, outputs = self.edges, RESPONSES[self.response], list(self.outputs)
+        variants = VariantScores(self.baseline, self.stages, to_bins(np.array(stand_ins, np.float64)[:, None], edges))
 
         @F.arrow_udf(", ".join(f"{name} array<double>" for name in outputs))
         def forecast(features: pa.Array) -> pa.Array:
             bins = to_bins([column.to_numpy(zero_copy_only=False) for column in features.flatten()], edges)
-            scores = add_trees_to_variants(np.repeat(baseline, len(features), axis=1), stages, bins, stand_in_bins)
-            starts = len(scores) * np.arange(len(features) + 1, dtype=np.int32)
-            arrays = [pa.ListArray.from_arrays(starts, own.T.ravel()) for own in respond(scores.swapaxes(0, 1))]
+            scores = variants.of(bins)
+            starts = scores.shape[-1] * np.arange(len(features) + 1, dtype=np.int32)
+            arrays = [pa.ListArray.from_arrays(starts, own.ravel()) for own in respond(scores)]
             return pa.StructArray.from_arrays(arrays, outputs)
 
         return self._with_outputs(rows, forecast)

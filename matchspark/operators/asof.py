@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from enum import Enum
 from functools import reduce
@@ -21,6 +22,9 @@ _SPANS, _SPAN = 63, "_span"
 # Fewer lookups than this take their keys' whole histories, which costs less than cutting those down.
 MANY_LOOKUPS = 1000
 
+# A task sorts about this many rows of the histories. A larger sort costs more for each row, and then spills.
+_TASK_ENTRIES = 150_000
+
 
 class Direction(Enum):
     """Which day of a history answers a lookup."""
@@ -66,12 +70,12 @@ def asof_join(rows: DataFrame, *histories: History, on: str, direction: Directio
         on: The date column of ``rows``.
         direction: Which day answers.
     """
-    timeline = rows
-    for history in histories:
-        timeline = timeline.unionByName(_entries(history, on), allowMissingColumns=True)
+    timeline, measured = rows, [HotKeys.of(history.rows, history.by) for history in histories]
+    for history, hot_keys in zip(histories, measured):
+        timeline = timeline.unionByName(_entries(history, hot_keys, on), allowMissingColumns=True)
     if histories:
         # Left to the first window, the shuffle would carry that window's marks as well.
-        timeline = timeline.repartition(*histories[0].by)
+        timeline = _dealt(timeline, histories[0].by, sum(keys.total_rows for keys in measured))
     same_day_is_past = direction in (Direction.NEAREST, Direction.BACKWARD)
     for history in histories:
         entry, values = f"_{history.on}_entry", _values(history)
@@ -148,11 +152,21 @@ def ends_of_days(history: DataFrame, day: Sequence[str], sequence: str, *values:
 
 def without_hot_days(history: History) -> DataFrame:
     """The rows of a history, with those of its hot keys reduced to the :func:`ends_of_days`."""
+    return _thinned(history, HotKeys.of(history.rows, history.by))
+
+
+def _thinned(history: History, hot_keys: HotKeys) -> DataFrame:
     day, columns = [*history.by, history.on], [history.sequence, *_values(history)]
-    hot_keys = HotKeys.of(history.rows, history.by)
     return hot_keys.thin(history.rows, history.by, lambda rows: ends_of_days(rows, day, *columns))
 
 
+def _dealt(timeline: DataFrame, by: Sequence[str], entries: int) -> DataFrame:
+    """Partition by key. Adaptive execution sizes tasks by compressed bytes, which gives sorts too many such rows."""
+    cores = timeline.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(entries / _TASK_ENTRIES / cores)
+    return timeline.repartition(waves * cores, *by) if waves > 1 else timeline.repartition(*by)
+
+
 def _span_of(day: str, starts: Sequence[int], first: int = 0) -> str:
     """A binary search for the number of ascending ``starts`` up to the day."""
     if not starts:
@@ -166,10 +180,10 @@ def _values(history: History) -> list[str]:
     return [name for name in history.rows.columns if name not in (*history.by, history.on, history.sequence)]
 
 
-def _entries(history: History, on: str) -> DataFrame:
+def _entries(history: History, hot_keys: HotKeys, on: str) -> DataFrame:
     """The key and the day of each row, and the rest of it as one column."""
     entry = F.struct(history.sequence, *_values(history)).alias(f"_{history.on}_entry")
-    return without_hot_days(history).select(*history.by, F.col(history.on).alias(on), entry)
+    return _thinned(history, hot_keys).select(*history.by, F.col(history.on).alias(on), entry)
 
 
 def _looks_ahead(direction: Direction, day: Column) -> Column:

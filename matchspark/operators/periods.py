@@ -35,7 +35,10 @@ class Periods:
         sizes = dict(rows.groupBy(F.unix_date("date")).count().collect())
         calm = {day: size for day, size in sizes.items() if day is not None and size <= skew.PART_ROWS}
         per_core = math.ceil(sum(calm.values()) / rows.sparkSession.sparkContext.defaultParallelism)
-        period_rows, starts, filled = min(max(per_core, _MIN_PERIOD_ROWS), _MAX_PERIOD_ROWS), [], 0
+        # A session that keeps its small partitions apart keeps small periods apart too.
+        merges_small = rows.sparkSession.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true"
+        fewest = _MIN_PERIOD_ROWS if merges_small else 1
+        period_rows, starts, filled = min(max(per_core, fewest), _MAX_PERIOD_ROWS), [], 0
         for day in sorted(calm):
             if filled >= period_rows:
                 starts.append(day)

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchspark.functions.dates import mixed_date_format, parse_mixed_date
+from matchspark.functions.dates import mixed_date_format, parse_spaced_date
 from matchspark.functions.numbers import finite_or_null
 from matchspark.functions.text import strip_whitespace
 from matchspark.operators.aliases import ELO_STAGE, TeamAliases
@@ -35,7 +35,7 @@ def clean_elo(elo: DataFrame) -> DataFrame:
 
     The date as delivered is kept in ``date_text``, and ``date_format`` says how it was read.
     """
-    dated = elo.withColumn("_text", strip_whitespace("date")).withColumn("elo_date", parse_mixed_date(F.col("_text")))
+    dated = elo.withColumns({"_text": strip_whitespace("date"), "elo_date": parse_spaced_date(F.col("date"))})
     return dated.select(
         "rating_id",
         "elo_date",

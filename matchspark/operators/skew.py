@@ -24,14 +24,20 @@ _MAX_HOT_KEYS = 10_000
 # Keys are measured on a sample that holds about this many rows of a full part. It decides the plan, never a result.
 _SAMPLED_PER_PART = 200
 
-_SALT = "_salt"
+_SALT, _KEY = "_salt", "_thinned_key"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys that are too large for one task, by the number of parts that they are cut into."""
+    """The keys of a table that are too large for one task.
+
+    Attributes:
+        hashes: Their hashes, by the number of parts that they are cut into.
+        total_rows: About how many rows all keys have, hot or not; 0 if they fit one part together.
+    """
 
     hashes: Mapping[int, Sequence[int]] = field(default_factory=dict)
+    total_rows: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: Sequence[str]) -> HotKeys:
@@ -45,11 +51,12 @@ class HotKeys:
         key_hashes = F.array(*(F.xxhash64(*key) for key in keys))
         # Unlike a sample, a filter moves down to the scan, so only the chosen rows have their keys worked out.
         sampled = rows.where(F.rand(seed=0) < share).select(F.explode(key_hashes).alias("key"))
-        sized = sampled.groupBy("key").agg((F.count("*") / share / PART_ROWS).alias("parts")).where("parts > 1")
-        hashes = defaultdict(list)
-        for key_hash, parts in sized.orderBy(F.desc("parts")).limit(_MAX_HOT_KEYS).collect():
+        sized = sampled.rollup("key").agg((F.count("*") / share / PART_ROWS).alias("parts")).where("parts > 1")
+        sizes = dict(sized.orderBy(F.desc("parts")).limit(_MAX_HOT_KEYS + 1).collect())
+        total_parts, hashes = sizes.pop(None, 0), defaultdict(list)
+        for key_hash, parts in sizes.items():
             hashes[2 ** math.ceil(math.log2(parts))].append(key_hash)
-        return cls(hashes)
+        return cls(hashes, round(total_parts * PART_ROWS))
 
     def join(
         self, rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
@@ -78,7 +85,10 @@ class HotKeys:
         if not self.hashes:
             return rows
         is_hot = self._parts(rows.select(*on).schema) > 1
-        return rows.where(~is_hot).unionByName(reduce(rows.where(is_hot)))
+        # Behind a generator a derived key is worked out once, and not again for the filter that most rows pass.
+        keyed = rows.withColumn(_KEY, F.explode(F.array(F.struct(*on))))
+        keyed = keyed.withColumns({name: F.col(_KEY)[name] for name in on}).drop(_KEY)
+        return keyed.where(~is_hot).unionByName(reduce(rows.where(is_hot)))
 
     def _parts(self, key: StructType) -> Column:
         # Equal keys hash alike only if they are of the same types.

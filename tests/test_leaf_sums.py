@@ -33,3 +33,20 @@ def test_only_the_rows_of_a_summed_leaf_are_rounded(monkeypatch):
     monkeypatch.setattr(np, "rint", lambda values, **options: sizes.append(values.size) or rint(values, **options))
     [[sums]] = binned_rows._block_histograms(block, PoissonLoss(), [TREE], np.array([[4]]))
     assert np.array_equal(sums, expected) and sum(sizes) == 2 * inside.sum() > 0
+
+
+def test_only_the_rows_of_summed_leaves_are_scored(monkeypatch):
+    random, loss, leaves = np.random.default_rng(2), PoissonLoss(), np.array([[0, 3], [4, 7]])
+    block = binned_rows._Block(BINS, *np.float32([random.poisson(2, (2, 2000)), random.normal(size=(2, 2000))]))
+    stages = [[TREE._replace(leaf_values=tuple(random.normal(0, 0.1, 8))) for _ in range(2)]] * 2
+    scores = binned_rows._advanced(block, stages).scores
+    exact = np.rint(np.float64(loss.derivatives(scores, block.targets)) * 2**18) / 2**18
+    scored, add_trees = [], binned_rows.add_trees
+    monkeypatch.setattr(binned_rows, "add_trees", lambda own, *rest: scored.append(own.shape) or add_trees(own, *rest))
+    sums = binned_rows._block_histograms(block, loss, [TREE] * 2, leaves, stages)
+    assert scored == [(2, np.isin(TREE.leaves(BINS), leaves).sum())]
+    for (output, place), leaf in np.ndenumerate(leaves):
+        inside = TREE.leaves(BINS) == leaf
+        statistics = (*exact[:, output, inside], None)
+        expected = [[np.bincount(own[inside], amounts, 256) for own in BINS] for amounts in statistics]
+        assert np.array_equal(sums[output, place], expected)

@@ -1,5 +1,8 @@
 """A lookup shuffles each rating in one form only. All matches and ratings are made up."""
 
+from pyspark.sql import functions as F
+
+from matchspark.operators import asof, skew
 from matchspark.operators.features import LONG_FORM, build_features
 from tests.league import league
 from tests.scans import shuffled_columns
@@ -8,3 +11,23 @@ from tests.scans import shuffled_columns
 def test_a_timeline_is_marked_after_its_shuffle(spark):
     shuffled = shuffled_columns(build_features(*league(spark), LONG_FORM))
     assert "final_name" in shuffled and not shuffled & {"_is_lookup", "_sequence", "_day", "_values"}
+
+
+def test_a_longer_history_is_sorted_in_more_tasks(spark):
+    def looked_up(entries):
+        past = spark.range(entries).selectExpr("id div 100 AS k", "date_from_unix_date(int(id % 100)) AS at", "id")
+        days = spark.range(1).selectExpr("7L AS k", "date_from_unix_date(42) AS date")
+        history = asof.History(past.withColumn("value", F.col("id")), ["k"], "at", "id")
+        return asof.asof_join(days, history, on="date").rdd
+
+    short, long = looked_up(1000), looked_up(1_500_000)
+    assert short.getNumPartitions() <= 2 and long.getNumPartitions() >= 10
+    assert [row.value for row in short.collect() + long.collect()] == [742, 742]
+
+
+def test_thinning_works_out_the_key_of_a_calm_row_once(spark, monkeypatch):
+    monkeypatch.setattr(skew, "PART_ROWS", 100)
+    rows = spark.range(600).selectExpr("id", "regexp_replace(string(greatest(id, 500)), '0', '') AS key")
+    thinned = skew.HotKeys.of(rows, ["key"]).thin(rows, ["key"], lambda hot: hot.where("false"))
+    assert thinned._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+    assert thinned.collect() == rows.where("id > 500").collect()
